@@ -1,0 +1,34 @@
+"""Plain line files, such as the JSON-lines logs that evaluation tools write."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runloom.operators.ordered import number_rows
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``file``, ``modified_at``, ``line_no`` (from 0, in file order) and ``line``.
+
+    Large files are read in parallel splits. A line's place follows from the offset of its split and its order
+    within that split.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line"),
+    )
+    numbered = number_rows(lines, ["file"], ["split_start", "read_order"], "line_no")
+    return numbered.select("file", "modified_at", "line_no", "line")
+
+
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read one ``RUN_ID.jsonl`` file per run into the shape of the ``eval_log`` table."""
+    stem = F.regexp_extract("file", r"([^/]*?)(\.jsonl[^/]*)?\z", 1)
+    return read_numbered_lines(spark, path).select(
+        F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B"))).alias("run_id"),
+        "line_no",
+        F.convert_timezone(None, F.lit("UTC"), "modified_at").alias("logged_at"),
+        "line",
+    )
