@@ -7,6 +7,12 @@ from runloom.functions.common import ColumnOrName, to_column
 
 MEMBERS = "map<string,variant>"
 
+# Options under which JSON keeps a timestamp's microseconds.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def parse_document(text: ColumnOrName) -> Column:
     """Parse text that is exactly one JSON value; anything else gives null.

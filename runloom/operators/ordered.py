@@ -9,15 +9,17 @@ sample decides only how the work is divided: the result is always that of the pl
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from runloom.functions.common import ColumnOrName, or_else, to_column
+from runloom.functions.variant import EXACT_TIMES
 from runloom.session import block_rows, is_small, parallelism
 from runloom.sources.scratch import materialize
 
 # There are never more cuts than this, which bounds the cut list and the summaries that go to every task.
-MAX_CUTS = 32_767
+MAX_CUTS = 16_384
 BLOCKS_PER_TASK = 4
 SAMPLES_PER_BLOCK = 16
 
@@ -79,13 +81,11 @@ def running(
     """
     if not is_small(df):
         df = materialize(df)
-        place = F.struct(F.xxhash64(*keys).alias("group"), _position(order).alias("position"))
-        cuts = _choose_cuts(df, place)
-        if cuts is not None:
-            df = _assign_blocks(df, place, *cuts)
+        blocks = cut_into_blocks(df, keys, order)
+        if blocks is not None:
             for columns in passes:
-                df = _run_in_blocks(df, keys, order, columns)
-            return df.drop("_block", "_is_cut")
+                blocks = _run_in_blocks(blocks, keys, order, columns)
+            return blocks.drop("_block", "_is_cut")
     for columns in passes:
         df = df.withColumns({name: _windowed(spec, keys, order) for name, spec in columns.items()})
     return df
@@ -126,6 +126,13 @@ def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     return df.withColumn(name, place).where(F.col(name) <= n)
 
 
+def cut_into_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame | None:
+    """Add ``_block``, which rises along ``order`` within the groups marked ``_is_cut``; None if no group is large."""
+    place = F.struct(F.xxhash64(*keys).alias("group"), _position(order).alias("position"))
+    cuts = _choose_cuts(df, place)
+    return _assign_blocks(df, place, cuts) if cuts else None
+
+
 def _position(order: Sequence[ColumnOrName]) -> Column:
     return F.struct(*(to_column(column).alias(f"_{i}") for i, column in enumerate(order)))
 
@@ -138,31 +145,33 @@ def _windowed(spec: Running | Neighbour, keys: Sequence[str], order: Sequence[Co
     return spec.aggregate(spec.value).over(window.rowsBetween(Window.unboundedPreceding, end))
 
 
-def _choose_cuts(df: DataFrame, place: Column) -> tuple[Column, int] | None:
-    """The sorted places at which large groups are cut, and their number; None if no group is large."""
+def _choose_cuts(df: DataFrame, place: Column) -> list[Row]:
+    """Where to cut the large groups: at most ``MAX_CUTS`` rows, each with a ``group`` and a ``place`` as JSON."""
     spark = df.sparkSession
     n_rows = df.count()
     size = max(block_rows(spark), n_rows // min(BLOCKS_PER_TASK * parallelism(spark), MAX_CUTS // 2))
     if n_rows <= size:
-        return None
+        return []
     spacing = min(SAMPLES_PER_BLOCK, size)
     sample = df.select(place.alias("place")).sample(spacing / size, seed=0)
     rank = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
-    cuts = sample.withColumn("is_cut", F.pmod(rank, F.lit(spacing)) == 0).where("is_cut").limit(MAX_CUTS)
-    cut_list = materialize(cuts.agg(F.sort_array(F.collect_list("place")).alias("cuts")))
-    n_cuts = cut_list.select(F.size("cuts")).first()[0]
-    return (cut_list.scalar(), n_cuts) if n_cuts else None
-
-
-def _assign_blocks(df: DataFrame, place: Column, cuts: Column, n_cuts: int) -> DataFrame:
-    """Add ``_block``, the number of cuts up to the row, found by binary search, and mark the cut groups."""
-    block = F.col("_block")
-    df = df.withColumns({"_at": place, "_block": F.lit(0)})
-    for bit in reversed(range(n_cuts.bit_length())):
-        further = block + (1 << bit)
-        df = df.withColumn("_block", F.when(F.get(cuts, further - 1) <= F.col("_at"), further).otherwise(block))
-    neighbours = [F.get(cuts, block + offset)["group"] for offset in (-1, 0)]
-    return df.withColumn("_is_cut", F.col("_at.group").isin(neighbours)).drop("_at")
+    cuts = sample.withColumn("ends_block", F.pmod(rank, F.lit(spacing)) == 0).where("ends_block")
+    return cuts.select("place.group", F.to_json("place", EXACT_TIMES).alias("place")).take(MAX_CUTS)
+
+
+def _assign_blocks(df: DataFrame, place: Column, cuts: Sequence[Row]) -> DataFrame:
+    """Mark the rows of cut groups, and give each its ``_block``: the number of cuts up to it, by binary search."""
+    df = df.withColumn("_at", place)
+    as_json = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
+    places = F.sort_array(F.from_json(as_json, ArrayType(df.schema["_at"].dataType), EXACT_TIMES))
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(block: Column, stride: Column) -> Column:
+        return F.when(F.get(places, block + stride - 1) <= F.col("_at"), block + stride).otherwise(block)
+
+    is_cut = F.col("_at.group").isin({cut.group for cut in cuts})
+    block = F.when(is_cut, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+    return df.withColumns({"_is_cut": is_cut, "_block": block}).drop("_at")
 
 
 def _run_in_blocks(

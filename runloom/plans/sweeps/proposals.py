@@ -103,7 +103,7 @@ def parameter_models(ranked: DataFrame, parameters: DataFrame, population: int)
         F.sum("other").alias("n_other"),
         F.sort_array(F.flatten(F.collect_list("elite"))).alias("elite"),
     )
-    return models.select(*PARAM_KEY, "n_completed", "elite", _density("good"), _density("other"))
+    return models.select(*PARAM_KEY, "elite", _density("good"), _density("other"))
 
 
 def _sum(values: Column, term) -> Column:
@@ -208,11 +208,13 @@ def propose_trials(sweeps: DataFrame, runs: DataFrame, history: DataFrame, confi
     parameters = parameters.withColumn("param", F.col("parameter.param")).drop("space", "objectives")
 
     completed = final_points(history, ended_trials(searching, runs)).where(F.isnotnull("losses"))
-    ranked = rank_trials(materialize(completed.select("sweep_id", "run_id", "params", "losses")))
-    models = parameter_models(ranked, parameters.select(*PARAM_KEY, "parameter"), config.population)
+    completed = materialize(completed.select("sweep_id", "run_id", "params", "losses"))
+    models = parameter_models(rank_trials(completed), parameters.select(*PARAM_KEY, "parameter"), config.population)
+    experience = completed.groupBy("sweep_id").agg(F.count("*").alias("n_completed"))
+    informed = parameters.join(experience, "sweep_id", "left").join(models, PARAM_KEY, "left")
 
     strategy = F.when(F.col("n_completed") >= config.n_startup_trials, F.col("sampler")).otherwise("random")
-    slots = count_up(parameters.join(models, PARAM_KEY, "left"), "n_new", "slot").withColumns(
+    slots = count_up(informed, "n_new", "slot").withColumns(
         {"trial_no": or_else("last_no", -1) + 1 + F.col("slot"), "strategy": strategy}
     )
     proposals = slots.withColumn("u", Proposer(config).position())

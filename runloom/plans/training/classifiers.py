@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runloom.functions.scores import GARMENT_CLASSES, argmax, class_name
 from runloom.operators.rows import spread
 from runloom.plans.training import splits
-from runloom.plans.training.features import is_whole_image
+from runloom.plans.training.features import edge_maps, is_whole_image
 from runloom.plans.training.training_log import TrainingConfig, log_metrics
 from runloom.sources.scratch import materialize
 from runloom.sources.tables import read_table, read_tables
@@ -24,8 +24,8 @@ MIN_PROBABILITY = 1e-15
 
 @dataclass(frozen=True, kw_only=True)
 class ImageTrainingConfig(TrainingConfig):
-    epochs: int = 10
-    weight_decay: float = 0.1
+    epochs: int = 20
+    weight_decay: float = 0.02
     validation_percent: int = splits.VALIDATION_PERCENT
 
 
@@ -50,7 +50,7 @@ def image_subsets(images: DataFrame, validation_percent: int) -> DataFrame:
 def classify_images(images: DataFrame, config: ImageTrainingConfig) -> DataFrame:
     """Fit a multinomial logistic regression to the ``train`` subset, and replace all ``pixels`` by ``probabilities``."""
     n_classes = len(GARMENT_CLASSES)
-    examples = spread(images).withColumn("features", array_to_vector(F.col("pixels").cast("array<double>"))).drop("pixels")
+    examples = spread(images).withColumn("features", array_to_vector(edge_maps(F.col("pixels")))).drop("pixels")
     training = examples.where((F.col("subset") == "train") & F.col("label").between(0, n_classes - 1))
     if training.isEmpty():
         return examples.withColumn("probabilities", F.lit([1 / n_classes] * n_classes)).drop("features")

@@ -2,6 +2,9 @@
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ TOKENIZER_BATCH = 1000
 IMAGE_SIDE = 28
 N_PIXELS = IMAGE_SIDE**2
 MAX_PIXEL = 255
+POOL_SIDE = 4
 
 # A float holds this many binary digits exactly, so a draw below 1 stays below 1.
 FLOAT_BITS = 24
@@ -71,6 +75,28 @@ def image_feature_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.select("image_id", "split", "label", rows.alias("features"))
 
 
+def edge_maps(pixels: Column) -> Column:
+    """A fixed convolution and pooling layer, which lets a linear model recognise shapes that are slightly shifted.
+
+    A 3 × 3 median removes specks, and brightness is evened out. The picture and its edges in four directions are
+    then each reduced to the maximum of every ``POOL_SIDE`` × ``POOL_SIDE`` patch.
+    """
+
+    @F.pandas_udf("array<float>")
+    def convolve(batch: pd.Series) -> pd.Series:
+        images = np.stack(batch.to_numpy()).reshape(-1, IMAGE_SIDE, IMAGE_SIDE)
+        around = sliding_window_view(np.pad(images, ((0, 0), (1, 1), (1, 1))), (3, 3), axis=(1, 2))
+        clean = np.sort(around.reshape(*images.shape, 9))[..., 4].astype(np.float32)
+        clean /= np.maximum(clean.max(axis=(1, 2), keepdims=True), 1)
+        down, across = np.gradient(clean, axis=(1, 2))
+        n_patches = IMAGE_SIDE // POOL_SIDE
+        maps = np.stack([clean, down, -down, across, -across], axis=1)
+        pooled = maps.reshape(len(images), -1, POOL_SIDE, n_patches, POOL_SIDE).max(axis=(2, 4), initial=0)
+        return pd.Series(list(pooled.reshape(len(images), -1)))
+
+    return convolve(pixels)
+
+
 def fake_examples(keys: DataFrame, key: str, n_features: int, n_classes: int, seed: int) -> DataFrame:
     """A uniformly drawn ``label`` and ``features`` for each ``key``, determined by the seed and that key alone."""
     features = F.transform(

@@ -18,20 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from runloom.functions.variant import EXACT_TIMES
 from runloom.sources.files import Folder
 
 # File types, each with the Spark format and the options under which values survive a write and a read.
 FILE_TYPES = {
     "parquet": ("parquet", {}),
     "orc": ("orc", {}),
-    "jsonl": (
-        "json",
-        {
-            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-            "mode": "FAILFAST",
-        },
-    ),
+    "jsonl": ("json", {**EXACT_TIMES, "mode": "FAILFAST"}),
 }
 
 # A version made of this many folders is folded into one by the next append or upsert.
