@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runloom.functions.common import ColumnOrName, to_column
-from runloom.session import is_small, parallelism
+from runloom.session import input_bytes, parallelism
+
+# Spark makes no input split smaller than this.
+MIN_SPLIT_BYTES = 4 << 20
 
 MIN_STRETCH = 256
 
@@ -22,8 +25,9 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Use all cores for costly work on each row, even if the input is too small to be read in several splits."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df
+    """Use all cores for costly work on each row, even if the input is too small to give each core a split."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if input_bytes(df) < cores * MIN_SPLIT_BYTES else df
 
 
 def count_up(df: DataFrame, count: ColumnOrName, name: str) -> DataFrame:

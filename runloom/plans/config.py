@@ -1,11 +1,12 @@
 """Settings of a job, and settings of the platform runs that a job reads."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runloom.sources.scratch import new_folder
+from runloom.sources.scratch import shared_root
 from runloom.sources.store import Store
 
 
@@ -16,7 +17,7 @@ class JobConfig:
     output_dir: str | None = None
 
     def open_store(self, spark: SparkSession) -> Store:
-        return Store(spark, self.output_dir or new_folder(spark, "output"))
+        return Store(spark, self.output_dir or f"{shared_root(spark)}/runloom-output-{uuid4().hex}")
 
 
 def with_settings(runs: DataFrame, schema: str, *jobs: str) -> DataFrame:

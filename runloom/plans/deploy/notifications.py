@@ -1,7 +1,5 @@
 """Tell other systems about runs: dispatch workflows, and post chat cards about deployed models."""
 
-import time
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +13,7 @@ from runloom.operators.rows import union_all
 from runloom.plans.config import JobConfig, with_settings
 from runloom.plans.tracking.artifacts import resolve_artifacts
 from runloom.sources.scratch import reusable
+from runloom.sources.store import Store
 from runloom.sources.tables import read_table, read_tables
 
 RETRY_SETTINGS = "retry struct<attempts: int, backoff: struct<multiplier: double, max: double>>"
@@ -28,9 +27,6 @@ class DeliveryConfig(JobConfig):
 
     sender: Sender | None = None
 
-    def transport(self) -> tuple[Sender, Callable[[float], None]]:
-        return (self.sender, time.sleep) if self.sender else (stand_ins.flaky_sender, stand_ins.no_wait)
-
 
 @dataclass(frozen=True, kw_only=True)
 class NoticeConfig(DeliveryConfig):
@@ -46,6 +42,22 @@ def _retry_policy() -> Column:
     ).alias("retry")
 
 
+def send_and_log(store: Store, name: str, requests: DataFrame, sender: Sender | None, *shown: str) -> DataFrame:
+    """Deliver the ``requests`` marked ``is_valid``, and upsert how each ended, with the columns ``shown``, into a log.
+
+    A request that the log already has as delivered is not sent again, so a rerun retries only the others.
+    """
+    if store.latest_version(name):
+        requests = requests.join(store.read(name).where(F.col("status") == "delivered"), "idempotency_key", "left_anti")
+    valid = requests.where("is_valid")
+    sent = deliver(valid, sender) if sender else deliver(valid, stand_ins.flaky_sender, stand_ins.no_wait)
+    unsent = requests.where(~F.col("is_valid")).select(
+        "idempotency_key", F.lit("invalid").alias("status"), F.lit(0).alias("n_attempts")
+    )
+    entries = union_all([sent, unsent]).select("idempotency_key", "status", *shown, "n_attempts", "error_type")
+    return store.upsert(name, entries, ["idempotency_key"])
+
+
 def dispatch_requests(runs: DataFrame) -> DataFrame:
     """One request per webhook run, ready for ``deliver`` where ``is_valid``."""
     has_owner = F.col("job") == "workflow_dispatch"
@@ -67,20 +79,8 @@ def workflow_dispatch_delivery(spark: SparkSession, data_dir: str, config: Deliv
     The run id is the idempotency key. Access tokens are the sender's business and appear in no payload or log.
     """
     requests = dispatch_requests(read_table(spark, data_dir, "runs"))
-    sent = deliver(requests.where("is_valid"), *config.transport())
-    invalid = requests.where(~F.col("is_valid")).select(
-        "idempotency_key", F.lit("invalid").alias("status"), F.lit(0).alias("n_attempts")
-    )
-    deliveries = union_all([sent, invalid]).select(
-        F.col("idempotency_key").alias("run_id"),
-        "status",
-        F.col("address").alias("endpoint"),
-        "ref",
-        "payload",
-        "n_attempts",
-        "error_type",
-    )
-    return config.open_store(spark).publish("dispatch_log", deliveries).drop("error_type")
+    log = send_and_log(config.open_store(spark), "dispatch_log", requests, config.sender, "address", "ref", "payload")
+    return log.withColumnsRenamed({"idempotency_key": "run_id", "address": "endpoint"}).drop("error_type")
 
 
 def notice_cards(notices: DataFrame, hub_url: str) -> DataFrame:
@@ -114,7 +114,7 @@ def notice_cards(notices: DataFrame, hub_url: str) -> DataFrame:
 def deploy_notice_cards(spark: SparkSession, data_dir: str, config: NoticeConfig = NoticeConfig()) -> DataFrame:
     """Build and send a chat card for every deployment notice, with the artifact's details and a link to it.
 
-    Notices whose artifact is not found are quarantined. A card without a webhook is built, and logged as unsent.
+    Notices whose artifact is not found are quarantined. A card without a webhook is built, and logged as invalid.
     """
     runs, artifact_events = read_tables(spark, data_dir, "runs", "artifact_events")
     store = config.open_store(spark)
@@ -126,11 +126,10 @@ def deploy_notice_cards(spark: SparkSession, data_dir: str, config: NoticeConfig
     )
     posts = requests.join(cards.select("run_id", "card"), "run_id").select(
         F.col("run_id").alias("idempotency_key"),
+        (~is_blank("webhook_url")).alias("is_valid"),
         F.col("webhook_url").alias("address"),
         F.col("card").alias("payload"),
         _retry_policy(),
     )
-    sent = deliver(posts.where(~is_blank("address")), *config.transport())
-    unsent = posts.where(is_blank("address")).withColumns({"status": F.lit("no_webhook"), "n_attempts": F.lit(0)})
-    store.publish("notice_log", union_all([sent, unsent]).drop("address", "payload", "retry"))
+    send_and_log(store, "notice_log", posts, config.sender)
     return cards.drop("card")

@@ -14,6 +14,7 @@ from runloom.operators.external import Retry, map_batches
 from runloom.operators.rows import spread, with_computed
 from runloom.plans.config import JobConfig
 from runloom.plans.evals.samples import with_messages
+from runloom.session import parallelism
 from runloom.sources.tables import read_table
 
 # For each kind of reply: the key that a choice must have, and where its text is.
@@ -61,10 +62,13 @@ def extract_completions(replies: DataFrame) -> DataFrame:
 
 
 def complete(prompts: DataFrame, request: Column, model: ChatModel, options: Mapping[str, Any]) -> DataFrame:
-    """Add the model's ``completions`` and ``total_tokens``; ``request`` is a struct with each row's ``messages``."""
+    """Add the model's ``completions`` and ``total_tokens``; ``request`` is a struct with each row's ``messages``.
+
+    A model call costs far more than moving its prompt, so the prompts are first dealt out evenly.
+    """
     merged, call = {**options, **model.fixed_options}, model.call
     replies = map_batches(
-        prompts.withColumn("_request", request),
+        prompts.repartition(parallelism(prompts.sparkSession)).withColumn("_request", request),
         "_request",
         "response",
         "string",

@@ -27,7 +27,8 @@ class EvaluationConfig(ResultsConfig):
 
 def prompts_for(requests: DataFrame, sample_lines: DataFrame) -> DataFrame:
     """The conversations that each run sends: its samples, under its system prompt if it has one."""
-    samples = with_messages(lines_for(requests, sample_lines.drop("response"))).where(size_of("messages") > 0)
+    parsed = with_messages(sample_lines).select("path", "line_no", "ideal", "messages")
+    samples = lines_for(requests, reusable(parsed)).where(size_of("messages") > 0)
     overridden = F.when(F.col("override_prompt").isNotNull(), chat.override_system_prompt("messages", "override_prompt"))
     return samples.select("run_id", "eval", "model", "position", "ideal", F.coalesce(overridden, "messages").alias("messages"))
 
@@ -71,7 +72,7 @@ def eval_run_end_to_end(spark: SparkSession, data_dir: str, config: EvaluationCo
     requests = reusable(registry.with_sample_path(settings, registry.registry_entries(config_files)))
     store.publish("unknown_evals", requests.where(F.col("path").isNull()).select("run_id", "eval"))
 
-    prompts = prompts_for(requests, sample_lines)
+    prompts = prompts_for(requests.drop("requested_prompt", "registry_version"), sample_lines)
     answers = materialize(complete(prompts, F.struct("model", "messages"), config.model, config.options))
     logs = store.publish("results", evaluation_log(answers), "jsonl")
     table = publish_sample_table(store, log.parse_log(logs), runs, config.rates)

@@ -1,4 +1,7 @@
-"""The eval registry: files that map an eval's name to an id, and that id to arguments such as sample files."""
+"""What evaluation runs refer to: registered evals with their sample files, and model specs.
+
+A registry file maps an eval's name to an id, and that id to arguments such as sample files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,10 +9,11 @@ from pyspark.sql import functions as F
 from runloom.functions import variant
 from runloom.functions.common import or_else
 from runloom.functions.names import base_name
+from runloom.operators.ordered import number_rows
 from runloom.operators.rows import with_computed
 from runloom.plans.config import files_of_kind
 from runloom.plans.evals import log
-from runloom.sources.tables import read_tables
+from runloom.sources.tables import read_table, read_tables
 
 # A key with this ending is the id of one version of an eval, not a name that users may ask for.
 VERSION_SUFFIX = r"[\p{L}\p{N}_][.-]v[0-9]\z"
@@ -90,3 +94,22 @@ def eval_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("path").alias("sample_path"),
         or_else("count", 0).alias("n_lines"),
     )
+
+
+def eval_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version the model spec, a name and a system prompt, that each evaluation run used.
+
+    Within a project, equal specs share a version, and versions count from 0 in order of first use. That makes runs
+    comparable without repeating their prompts.
+    """
+    runs, project = read_table(spark, data_dir, "runs"), ["entity", "project"]
+    spec = F.concat(F.sha2(F.col("model"), 256), F.sha2(or_else("requested_prompt", ""), 256))
+    uses = (
+        log.eval_settings(runs, "llm_eval")
+        .where(F.isnotnull("model"))
+        .join(runs.select("run_id", *project, "created_at"), "run_id")
+        .withColumn("digest", F.sha2(spec, 256))
+    )
+    specs = uses.groupBy(*project, "digest").agg(F.min(F.struct("created_at", "run_id")).alias("first_use"))
+    versions = number_rows(specs, project, ["first_use"], "version")
+    return uses.join(versions, [*project, "digest"]).select("run_id", *project, "model", "digest", "version")

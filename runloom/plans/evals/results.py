@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runloom.functions import chat, variant
 from runloom.functions.common import or_else
 from runloom.functions.pricing import TOKEN_RATES, Rates, completion_cost
-from runloom.operators.frames import levels_side_by_side, merge_frames, stringify_nested
+from runloom.operators.frames import expand_struct, levels_side_by_side, merge_frames, stringify_nested
 from runloom.operators.ordered import rank_rows
 from runloom.plans.config import JobConfig
 from runloom.plans.evals import log
@@ -53,7 +53,7 @@ def sample_table(lines: DataFrame, runs: DataFrame, rates: Rates) -> DataFrame:
     levels = levels_side_by_side(log.events_of(lines, "sampling"), SAMPLE_KEY, "line_no", GRADING_LEVELS)
     scorings = [log.events_of(lines, name).withColumnRenamed("line_no", f"{name}_line") for name in SCORING_TYPES]
     uses = [F.bool_or(F.col("is_event") & (F.col("event_type") == name)).alias(f"uses_{name}") for name in SCORING_TYPES]
-    context = lines.groupBy("run_id").agg(log.first_logged("spec"), *uses).select("*", "spec.*").drop("spec")
+    context = expand_struct(lines.groupBy("run_id").agg(log.first_logged("spec"), *uses), "spec")
     settings = log.eval_settings(runs).select("run_id", "model", "override_prompt", "registry_version")
 
     table = merge_frames([levels, *scorings], SAMPLE_KEY, "left").join(context.join(settings, "run_id", "left"), "run_id")

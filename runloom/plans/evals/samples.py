@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions import chat, variant
-from runloom.functions.common import quotient
 from runloom.operators.ordered import number_rows
 from runloom.operators.rows import count_up, spread, with_computed
 from runloom.plans.config import JobConfig
@@ -12,8 +11,6 @@ from runloom.plans.evals import log, registry
 from runloom.sources.scratch import materialize, reusable
 from runloom.sources.tables import read_table, read_tables
 
-LINES_PER_PAGE = 64
-
 # A JSON list of whole numbers is written with these characters only.
 INTEGER_LIST = r"\A\s*\[[-0-9,\s]*\]\s*\z"
 
@@ -25,18 +22,17 @@ def with_messages(sample_lines: DataFrame) -> DataFrame:
 
 
 def lines_for(requests: DataFrame, sample_lines: DataFrame) -> DataFrame:
-    """Give each request the first ``max_samples`` lines of its ``path`` (all, unless positive), with their ``position``.
+    """Give each request the first ``max_samples`` lines of its ``path`` (all, unless positive), by ``position``.
 
-    Requests and lines meet page by page. So a request for ten samples does not touch the rest of a huge file, and
-    a file that many runs use is spread over many tasks.
+    Each request is first expanded to the positions that it wants, and each position then fetches its one line. So a
+    request for ten samples never meets the rest of a huge file, and a file that many runs use is shared by all tasks.
     """
     limit = F.when(F.col("max_samples") > 0, F.col("max_samples"))
-    sized = requests.join(sample_lines.groupBy("path").agg(F.count("*").alias("_wanted")), "path")
-    sized = sized.withColumn("_wanted", F.least("_wanted", limit))
-    pages = count_up(sized, quotient(F.col("_wanted") - 1, LINES_PER_PAGE) + 1, "_page")
-    numbered = number_rows(sample_lines, ["path"], ["line_no"], "position", start=1)
-    paged = numbered.withColumn("_page", quotient(F.col("position") - 1, LINES_PER_PAGE))
-    return pages.join(paged, ["path", "_page"]).where("position <= _wanted").drop("_page", "_wanted")
+    sized = requests.join(sample_lines.groupBy("path").agg(F.count("*").alias("n_lines")), "path")
+    wanted = count_up(sized, F.least("n_lines", limit), "position").drop("n_lines", "max_samples")
+    numbered = number_rows(sample_lines, ["path"], ["line_no"], "position")
+    # Spark cannot estimate how far the requests expand; the hint keeps it from broadcasting them.
+    return wanted.join(numbered.hint("merge"), ["path", "position"]).withColumn("position", F.col("position") + 1)
 
 
 def sample_limit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,18 +60,17 @@ def eval_dataset_prompt_override(spark: SparkSession, data_dir: str, config: Job
         .where(~log.is_meta(F.col("eval_name")))
     )
     requests = registry.sample_files(overriding).select("run_id", "path", "requested_prompt").distinct()
-    lines = with_messages(lines_for(requests.withColumn("max_samples", F.lit(0)), sources))
-    lines = materialize(lines.withColumn("messages", chat.override_system_prompt("messages", "requested_prompt")))
+    requests = materialize(requests.withColumn("max_samples", F.lit(0)))
+    samples = materialize(with_messages(sources.join(requests.select("path").distinct(), "path", "left_semi")))
 
     key = ["run_id", "path", "line_no"]
-    is_conversation = F.col("messages").isNotNull()
-    conversations = lines.where(is_conversation).select(*key, F.col("messages").alias("input"), "ideal", "response")
-    rewritten = store.publish("rewritten_samples", conversations.sortWithinPartitions(*key), "jsonl")
-    rejected, _ = store.publish_all(
-        rejected_samples=lines.where(~is_conversation).select(*key, "input"),
-        runs_without_samples=overriding.select("run_id", "eval_name").join(
-            lines.select("run_id").distinct(), "run_id", "left_anti"
-        ),
+    new_input = chat.override_system_prompt("messages", "requested_prompt").alias("input")
+    conversations = lines_for(requests, samples.where(F.isnotnull("messages")).drop("input"))
+    served = requests.join(samples.select("path").distinct(), "path", "left_semi")
+    rewritten, rejected, _ = store.concurrently(
+        lambda: store.publish("rewritten_samples", conversations.select(*key, new_input, "ideal", "response"), "jsonl"),
+        lambda: store.publish("rejected_samples", lines_for(requests, samples.where(F.isnull("messages"))).select(*key, "input")),
+        lambda: store.publish("runs_without_samples", overriding.join(served, "run_id", "left_anti").select("run_id", "eval_name")),
     )
     return rewritten.select(*key, F.lit(True).alias("ok"), F.col("input").alias("messages")).unionByName(
         rejected.select(*key, F.lit(False).alias("ok")), allowMissingColumns=True

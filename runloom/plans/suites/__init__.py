@@ -1,7 +1,7 @@
 """Benchmark suites: their inputs, model servers, task outcomes and leaderboards."""
 
 from runloom.plans.suites.inputs import eligible_task_list, model_provider_resolution, suite_input_audit
-from runloom.plans.suites.leaderboard import leaderboard_column_merge, leaderboard_ranking
+from runloom.plans.suites.leaderboard import leaderboard_column_merge, leaderboard_ranking, leaderboard_table
 from runloom.plans.suites.outcomes import checkpoint_suite_status, suite_task_outcomes
 from runloom.plans.suites.servers import health_check_gaps
 
@@ -11,6 +11,7 @@ __all__ = [
     "health_check_gaps",
     "leaderboard_column_merge",
     "leaderboard_ranking",
+    "leaderboard_table",
     "model_provider_resolution",
     "suite_input_audit",
     "suite_task_outcomes",

@@ -92,3 +92,15 @@ def rank_models(entries: DataFrame) -> DataFrame:
 def leaderboard_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the models on every evaluation and metric of their project's leaderboard."""
     return rank_models(leaderboard_entries(*read_tables(spark, data_dir, "task_results", "runs")))
+
+
+def leaderboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay each project's leaderboard out for reading: a row per evaluation and model, with a cell per metric.
+
+    ``place`` ranks an evaluation's models by their mean rank over the metrics that they have.
+    """
+    board = [*PROJECT, "evaluation_ref"]
+    cells = F.sort_array(F.collect_list(F.struct("metric_path", "value", "model_rank")))
+    rows = leaderboard_ranking(spark, data_dir).groupBy(*board, "model")
+    rows = rows.agg(cells.alias("cells"), F.avg("model_rank").alias("mean_rank"))
+    return rank_rows(rows, board, F.col("mean_rank"), ["model"], "place")

@@ -22,12 +22,18 @@ from runloom.plans.sweeps.search import (
 )
 from runloom.plans.sweeps.studies import study_summary, sweep_best_models, sweep_study_resume, sweep_trial_outcomes
 from runloom.plans.sweeps.surrogate import trial_value_surrogate
-from runloom.plans.sweeps.tradeoffs import pareto_front, pareto_front_ranks, study_summary_multi_objective
+from runloom.plans.sweeps.tradeoffs import (
+    evolutionary_selection,
+    pareto_front,
+    pareto_front_ranks,
+    study_summary_multi_objective,
+)
 from runloom.plans.sweeps.validation import sweep_config_validation
 
 __all__ = [
     "alive_runs_by_worker",
     "conditional_trials",
+    "evolutionary_selection",
     "grid_trials",
     "halton_trials",
     "misconfigured_run_streaks",

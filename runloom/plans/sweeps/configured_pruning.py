@@ -110,19 +110,21 @@ def peer_checks(history: DataFrame, trials: DataFrame, settings: PrunerSettings)
     )
 
 
-def peer_verdicts(checks: DataFrame) -> list[DataFrame]:
-    """The trials pruned under each poll's thresholds. One pass handles the n-th poll of all sweeps that have one."""
-    verdicts = []
-    for poll in range(1, (checks.agg(F.max("poll")).first()[0] or 1) + 1):
-        alive = checks.where(F.col("n_polls") >= poll)
-        if verdicts:
-            alive = alive.join(union_all(verdicts), "run_id", "left_anti")
-        peers = alive.where(F.col("known_after") < poll)
-        limits = exact_quantiles(peers, PEER_GROUP, "loss", {"limit": F.col("quantile")}).where("n_values >= min_peers")
-        behind = alive.where(F.col("poll") == poll).join(limits, PEER_GROUP).where(F.col("judged_loss") > F.col("limit"))
-        threshold = (F.col("limit") * F.col("sign")).alias("threshold")
-        verdicts.append(materialize(pruning.first_verdicts(behind, "report_no", "step", threshold)))
-    return verdicts
+def peer_verdicts(checks: DataFrame) -> DataFrame:
+    """The trials that the peer rules prune. One pass handles the n-th poll of all sweeps that have one."""
+    last_poll = checks.agg(or_else(F.max("poll"), 0)).first()[0]
+    pruned = materialize(_judge_poll(checks, 1))
+    for poll in range(2, last_poll + 1):
+        alive = checks.where(F.col("n_polls") >= poll).join(pruned, "run_id", "left_anti")
+        pruned = materialize(pruned.union(_judge_poll(alive, poll)).hint("rebalance"))
+    return pruned
+
+
+def _judge_poll(alive: DataFrame, poll: int) -> DataFrame:
+    peers = alive.where(F.col("known_after") < poll)
+    limits = exact_quantiles(peers, PEER_GROUP, "loss", {"limit": F.col("quantile")}).where("n_values >= min_peers")
+    behind = alive.where(F.col("poll") == poll).join(limits, PEER_GROUP).where(F.col("judged_loss") > F.col("limit"))
+    return pruning.first_verdicts(behind, "report_no", "step", (F.col("limit") * F.col("sign")).alias("threshold"))
 
 
 def configured_verdicts(history: DataFrame, trials: DataFrame, settings: PrunerSettings) -> DataFrame:
@@ -132,7 +134,7 @@ def configured_verdicts(history: DataFrame, trials: DataFrame, settings: PrunerS
     verdicts = [
         pruning.threshold_verdicts(history, trials.where(pruner == "threshold"), settings.bounds),
         pruning.patient_verdicts(history, trials.where(pruner == "patient"), settings.patience),
-        *peer_verdicts(materialize(peer_checks(history, trials.where(pruner.isin(*PEER_PRUNERS)), settings))),
+        peer_verdicts(materialize(peer_checks(history, trials.where(pruner.isin(*PEER_PRUNERS)), settings))),
     ]
     bound = F.when(F.col("reason") == "below", settings.bounds.lower).when(F.col("reason") == "above", settings.bounds.upper)
     return trials.join(union_all(verdicts), ["run_id", "sweep_id"], "left").select(

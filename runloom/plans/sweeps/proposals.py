@@ -16,7 +16,7 @@ from runloom.operators import ordered
 from runloom.operators.rows import count_up, union_all
 from runloom.plans.config import JobConfig
 from runloom.plans.sweeps import spaces
-from runloom.plans.sweeps.tradeoffs import with_fronts
+from runloom.plans.sweeps.tradeoffs import POPULATION, with_crowding, with_fronts
 from runloom.plans.sweeps.trials import ended_trials, final_points, objective_list
 from runloom.plans.sweeps.validation import validate_sweeps
 from runloom.sources.scratch import materialize
@@ -45,25 +45,10 @@ class ProposalConfig(JobConfig):
     n_trials: int = 4
     n_startup_trials: int = 10
     n_candidates: int = 24
-    population: int = 50
+    population: int = POPULATION
     seed: int = 42
 
 
-def with_crowding(trials: DataFrame) -> DataFrame:
-    """Add ``crowding``, the room around a trial within its ``front`` (Deb et al., 2002); infinite at the ends."""
-    values = trials.select("run_id", "sweep_id", "front", F.posexplode("losses").alias("objective", "loss"))
-    around = {
-        "lower": ordered.previous("loss"),
-        "higher": ordered.following("loss"),
-        "lowest": ordered.lowest("loss").over_group(),
-        "highest": ordered.highest("loss").over_group(),
-    }
-    gap = F.col("higher") - F.col("lower")
-    room = F.when(gap.isNull(), float("inf")).otherwise(or_else(F.try_divide(gap, F.col("highest") - F.col("lowest")), 0))
-    spaced = ordered.running(values, ["sweep_id", "front", "objective"], ["loss", "run_id"], around)
-    return trials.join(spaced.groupBy("run_id").agg(F.round(F.sum(room), 12).alias("crowding")), "run_id")
-
-
 def rank_trials(completed: DataFrame) -> DataFrame:
     """Add each trial's ``place`` among the ``n_completed`` of its sweep: by loss, or by front and then crowding."""
     is_single = F.size("losses") == 1

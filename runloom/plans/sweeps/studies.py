@@ -92,7 +92,7 @@ def advance_studies(store: Store, history: DataFrame, trials: DataFrame) -> Data
     The state has one row per trial with reports. Earlier history is not read again; without a saved state the
     studies start from nothing.
     """
-    saved = [store.read("study_state")] if store.versions("study_state") else []
+    saved = [store.read("study_state")] if store.latest_version("study_state") else []
     if saved and (taken_until := saved[0].agg(F.max("logged_at")).first()[0]):
         history = history.where(F.col("logged_at") > timestamp(taken_until))
     arrivals = reports_of(history, trials, "sweep_id", "logged_at").withColumn("n_reports", F.lit(1).cast("bigint"))

@@ -15,7 +15,7 @@ HELD_OUT_DIGITS = ("0", "1", "2", "3")
 
 # A number is described by this many shifted tilings of its logarithm, each with tiles one decade wide.
 TILINGS = 4
-N_FEATURES = 1 << 16
+N_FEATURES = 1 << 14
 
 
 def trial_features() -> Column:

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runloom.operators import pareto
+from runloom.functions.common import or_else
+from runloom.operators import ordered, pareto
 from runloom.plans.config import JobConfig
 from runloom.plans.sweeps.studies import SUMMARY_DECIMALS, SUMMARY_TRIALS, latest_trials
 from runloom.plans.sweeps.trials import ended_trials, final_points, multi_objective_sweeps, sign_of
-from runloom.sources.scratch import materialize
+from runloom.sources.scratch import materialize, reusable
 from runloom.sources.tables import read_tables
 
+POPULATION = 50
+
 
 def _read_points(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     sweeps, runs, history = read_tables(spark, data_dir, "sweeps", "runs", "metric_history")
@@ -27,6 +30,21 @@ def with_fronts(trials: DataFrame) -> DataFrame:
     return trials.join(fronts, ["sweep_id", "losses"])
 
 
+def with_crowding(trials: DataFrame) -> DataFrame:
+    """Add ``crowding``, the room around a trial within its ``front`` (Deb et al., 2002); infinite at the ends."""
+    values = trials.select("run_id", "sweep_id", "front", F.posexplode("losses").alias("objective", "loss"))
+    around = {
+        "lower": ordered.previous("loss"),
+        "higher": ordered.following("loss"),
+        "lowest": ordered.lowest("loss").over_group(),
+        "highest": ordered.highest("loss").over_group(),
+    }
+    gap = F.col("higher") - F.col("lower")
+    room = F.when(gap.isNull(), float("inf")).otherwise(or_else(F.try_divide(gap, F.col("highest") - F.col("lowest")), 0))
+    spaced = ordered.running(values, ["sweep_id", "front", "objective"], ["loss", "run_id"], around)
+    return trials.join(spaced.groupBy("run_id").agg(F.round(F.sum(room), 12).alias("crowding")), "run_id")
+
+
 def pareto_front(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best trade-offs of every multi-objective sweep: the trials that no other trial dominates."""
     trials = _read_points(spark, data_dir, "losses")
@@ -39,6 +57,14 @@ def pareto_front_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fronts(_read_points(spark, data_dir, "losses")).select("run_id", "sweep_id", "front")
 
 
+def evolutionary_selection(spark: SparkSession, data_dir: str, population: int = POPULATION) -> DataFrame:
+    """Choose the parents of each multi-objective sweep's next generation: by front, then the least crowded first."""
+    trials = with_crowding(reusable(with_fronts(_read_points(spark, data_dir, "losses"))))
+    merits = trials.select("run_id", "sweep_id", "front", "crowding")
+    placed = ordered.number_rows(merits, ["sweep_id"], ["front", -F.col("crowding"), "run_id"], "place", start=1)
+    return placed.withColumn("selected", F.col("place") <= population)
+
+
 def study_summary_multi_objective(spark: SparkSession, data_dir: str, config: JobConfig = JobConfig()) -> DataFrame:
     """Summarise the final objective values of the last completed trials of every multi-objective sweep.
 

@@ -44,7 +44,7 @@ def line_series(history: DataFrame, runs: DataFrame, metric: str) -> DataFrame:
 def report_line_series(spark: SparkSession, data_dir: str, config: SeriesConfig = SeriesConfig()) -> DataFrame:
     """Store a metric's curve for every run, unthinned, so that ``read_line_series`` can read it by project."""
     series = line_series(*read_tables(spark, data_dir, "metric_history", "runs"), config.metric)
-    filed = series.withColumn("folder", _project_folder("entity", "project")).hint("rebalance", "folder")
+    filed = series.withColumn("folder", _project_folder("entity", "project"))
     filed = filed.sortWithinPartitions("folder", "entity", "project", "run_id", "step")
     return config.open_store(spark).publish("line_series", filed, partition_by=["folder"]).drop("folder")
 

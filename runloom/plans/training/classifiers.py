@@ -3,9 +3,8 @@
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +15,15 @@ from runloom.plans.training import splits
 from runloom.plans.training.features import edge_maps, is_whole_image
 from runloom.plans.training.training_log import TrainingConfig, log_metrics
 from runloom.sources.scratch import materialize
+from runloom.sources.store import Store
 from runloom.sources.tables import read_table, read_tables
 
 # Keeps the loss finite for a class that the model rules out.
 MIN_PROBABILITY = 1e-15
 
+# A word, or any other single character that is not white space.
+TOKEN_PATTERN = r"\p{L}+|\S"
+
 
 @dataclass(frozen=True, kw_only=True)
 class ImageTrainingConfig(TrainingConfig):
@@ -31,32 +34,42 @@ class ImageTrainingConfig(TrainingConfig):
 
 @dataclass(frozen=True, kw_only=True)
 class TextTrainingConfig(TrainingConfig):
-    """Every ``held_out_every``-th document id is kept from training."""
+    """A document whose id is divisible by ``held_out_every`` is kept from training."""
 
     epochs: int = 20
     weight_decay: float = 0.0001
-    n_features: int = 1 << 16
+    n_features: int = 1 << 14
     held_out_every: int = 5
 
 
-def image_subsets(images: DataFrame, validation_percent: int) -> DataFrame:
-    """Add ``subset`` to the test images and to the labelled training images, whose tail is for validation."""
-    labelled = splits.training_images(images).where(F.isnotnull("label"))
-    subset = splits.tail_subset(F.col("n_rows"), validation_percent).alias("subset")
-    divided = splits.with_positions(labelled, "split", "image_id").select(*images.columns, subset)
-    return divided.unionByName(images.where(F.col("split") == "test").withColumn("subset", F.col("split")))
-
+def fit_and_score(
+    store: Store, estimator: LogisticRegression, training: DataFrame, scoring: DataFrame, n_classes: int
+) -> DataFrame:
+    """Fit and save a model, and replace the ``features`` of ``scoring`` by the saved copy's ``probabilities``.
 
-def classify_images(images: DataFrame, config: ImageTrainingConfig) -> DataFrame:
-    """Fit a multinomial logistic regression to the ``train`` subset, and replace all ``pixels`` by ``probabilities``."""
-    n_classes = len(GARMENT_CLASSES)
-    examples = spread(images).withColumn("features", array_to_vector(edge_maps(F.col("pixels")))).drop("pixels")
-    training = examples.where((F.col("subset") == "train") & F.col("label").between(0, n_classes - 1))
+    The column ``model`` tells where that copy lies. With nothing to learn from, all classes are equally likely.
+    """
+    kept = [name for name in scoring.columns if name != "features"]
     if training.isEmpty():
-        return examples.withColumn("probabilities", F.lit([1 / n_classes] * n_classes)).drop("features")
-    model = LogisticRegression(family="multinomial", maxIter=config.epochs, regParam=config.weight_decay).fit(training)
-    scored = model.transform(examples).select(*examples.columns, vector_to_array("probability").alias("probabilities"))
-    return scored.drop("features")
+        location, probabilities = None, F.lit([1 / n_classes] * n_classes)
+    else:
+        location, probabilities = f"{store.root}/_models/{uuid4().hex}", vector_to_array("probability")
+        estimator.fit(training).save(location)
+        scoring = LogisticRegressionModel.load(location).transform(scoring)
+    return scoring.select(*kept, probabilities.alias("probabilities"), F.lit(location).cast("string").alias("model"))
+
+
+def image_subsets(images: DataFrame, validation_percent: int) -> DataFrame:
+    """The test images and the labelled training images, whose tail is for validation, each with its ``subset``.
+
+    Only ids are sorted to find where the tail starts; the pixels stay where they are.
+    """
+    is_labelled = (F.col("split") == "train") & F.isnotnull("label")
+    positions = splits.with_positions(images.where(is_labelled).select("split", "image_id"), "split", "image_id")
+    tail = positions.where(splits.tail_subset(F.col("n_rows"), validation_percent) == "validation")
+    tail_start = F.lit(tail.agg(F.min("image_id")).first()[0])
+    subset = F.when(is_labelled & (F.col("image_id") >= tail_start), "validation").otherwise(F.col("split"))
+    return images.where(is_labelled | (F.col("split") == "test")).withColumn("subset", subset)
 
 
 def image_classifier_training(
@@ -64,40 +77,39 @@ def image_classifier_training(
 ) -> DataFrame:
     """Train a ten-class image classifier, and name the predicted class of every validation and test image.
 
-    Malformed images are set aside. Loss and accuracy are logged for the training and the validation subset.
+    The model is a multinomial logistic regression on pooled edge maps. Malformed images are set aside. Loss and
+    accuracy are logged for the training and the validation subset.
     """
-    store = config.open_store(spark)
+    store, n_classes = config.open_store(spark), len(GARMENT_CLASSES)
     images = read_table(spark, data_dir, "images")
-    subsets = materialize(image_subsets(images.where(is_whole_image()), config.validation_percent))
+    subsets = spread(image_subsets(images.where(is_whole_image()), config.validation_percent))
+    examples = materialize(subsets.select("image_id", "subset", "label", edge_maps(F.col("pixels")).alias("features")))
+    examples = examples.withColumn("features", array_to_vector("features"))
+    training = examples.where((F.col("subset") == "train") & F.col("label").between(0, n_classes - 1))
+    estimator = LogisticRegression(family="multinomial", maxIter=config.epochs, regParam=config.weight_decay)
+    scored = fit_and_score(store, estimator, training, examples, n_classes)
     predictions, _ = store.publish_all(
-        image_predictions=classify_images(subsets, config).withColumn("predicted", argmax("probabilities")),
+        image_predictions=scored.withColumn("predicted", argmax("probabilities")),
         malformed_images=images.where(~is_whole_image()),
     )
-    measures = {
-        "loss": -F.log(F.greatest(F.get("probabilities", "label"), F.lit(MIN_PROBABILITY))),
-        "acc": _is_right(),
-    }
-    averages = {
-        prefix + name: F.avg(F.when(F.col("subset") == subset, measure))
+
+    loss = -F.log(F.greatest(F.get("probabilities", "label"), F.lit(MIN_PROBABILITY)))
+    averages = [
+        F.avg(F.when(F.col("subset") == subset, measure)).alias(prefix + name)
         for subset, prefix in (("train", ""), ("validation", "val_"))
-        for name, measure in measures.items()
-    }
-    summary = predictions.agg(*(average.alias(name) for name, average in averages.items()))
-    log_metrics(store, config.run_id, summary.withColumn("step", F.lit(config.epochs)), list(averages))
+        for name, measure in (("loss", loss), ("acc", _is_right()))
+    ]
+    log_metrics(store, config.run_id, predictions.agg(F.lit(config.epochs).alias("step"), *averages))
     return predictions.where(F.col("subset") != "train").select(
         "image_id", "subset", "label", "predicted", class_name("predicted", GARMENT_CLASSES).alias("class_name")
     )
 
 
-def fit_text_classifier(training: DataFrame, config: TextTrainingConfig) -> PipelineModel:
-    """A logistic regression from the hashed words and punctuation marks of a whole ``text`` to its ``label``."""
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\p{L}+|\S", gaps=False),
-        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=config.n_features),
-        Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(family="binomial", maxIter=config.epochs, regParam=config.weight_decay, standardization=False),
-    ]
-    return Pipeline(stages=stages).fit(spread(training))
+def text_features(documents: DataFrame, n_features: int) -> DataFrame:
+    """Replace the whole ``text`` by ``features``: the hashed counts of its words and marks, scaled to unit length."""
+    tokens = documents.withColumn("tokens", F.regexp_extract_all(F.lower("text"), F.lit(TOKEN_PATTERN), 0))
+    counts = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=n_features).transform(tokens)
+    return Normalizer(inputCol="counts", outputCol="features").transform(counts).drop("text", "tokens", "counts")
 
 
 def text_classifier_training(
@@ -107,21 +119,18 @@ def text_classifier_training(
     store = config.open_store(spark)
     documents, labels = read_tables(spark, data_dir, "documents", "labels")
     labelled = documents.where(F.isnotnull("text")).join(labels.where(F.col("quality").isin(0, 1)), "doc_id")
-    examples = materialize(labelled.select("doc_id", "text", F.col("quality").alias("label")))
+    labelled = spread(labelled.select("doc_id", "text", F.col("quality").alias("label")))
+    examples = materialize(text_features(labelled, config.n_features))
     is_held_out = F.pmod("doc_id", F.lit(config.held_out_every)) == 0
-
-    location = f"{store.root}/_models/text_classifier-{uuid4().hex}"
-    fit_text_classifier(examples.where(~is_held_out), config).save(location)
-    score = vector_to_array("probability")[1]
-    scored = PipelineModel.load(location).transform(spread(examples.where(is_held_out)))
-    predictions = store.publish(
-        "text_predictions",
-        scored.select(
-            "doc_id", "label", score.alias("score"), (score > 0.5).cast("int").alias("predicted"), F.lit(location).alias("model")
-        ),
+    estimator = LogisticRegression(
+        family="binomial", maxIter=config.epochs, regParam=config.weight_decay, standardization=False
     )
-    summary = predictions.agg(F.avg(_is_right()).alias("val_acc")).withColumn("step", F.lit(config.epochs))
-    log_metrics(store, config.run_id, summary, ["val_acc"])
+    scored = fit_and_score(store, estimator, examples.where(~is_held_out), examples.where(is_held_out), n_classes=2)
+    score = F.col("probabilities")[1]
+    verdicts = {"score": score, "predicted": (score > 0.5).cast("int")}
+    predictions = store.publish("text_predictions", scored.withColumns(verdicts).drop("probabilities"))
+    accuracy = predictions.agg(F.lit(config.epochs).alias("step"), F.avg(_is_right()).alias("val_acc"))
+    log_metrics(store, config.run_id, accuracy)
     return predictions.drop("model")
 
 

@@ -79,5 +79,5 @@ def data_parallel_training(spark: SparkSession, data_dir: str, config: DataParal
     epochs = spark.createDataFrame(progress)
     store = config.open_store(spark)
     store.publish("linear_model", spark.createDataFrame(model))
-    log_metrics(store, config.run_id, epochs.withColumnRenamed("epoch", "step"), ["loss"])
+    log_metrics(store, config.run_id, epochs.select(F.col("epoch").alias("step"), "loss"))
     return epochs

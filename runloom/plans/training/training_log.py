@@ -1,6 +1,5 @@
 """The metric history that training jobs write, in the shape of the ``metric_history`` input table."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -18,9 +17,10 @@ class TrainingConfig(JobConfig):
     run_id: str | None = None
 
 
-def log_metrics(store: Store, run_id: str | None, rows: DataFrame, metrics: Sequence[str]) -> None:
-    """Append the columns ``metrics`` of each row, at the row's ``step``, to the history; nulls are left out."""
-    values = rows.select(F.col("step").cast("bigint"), *(F.col(name).cast("double") for name in metrics))
-    history = values.unpivot("step", list(metrics), "metric", "value").where(F.isnotnull("value"))
+def log_metrics(store: Store, run_id: str | None, rows: DataFrame) -> None:
+    """Append wide ``rows``, each a ``step`` and a column per metric, to the long history; nulls are left out."""
+    numbers = rows.withColumns({name: F.col(name).cast("double") for name in rows.columns if name != "step"})
+    history = numbers.withColumn("step", F.col("step").cast("bigint")).unpivot("step", None, "metric", "value")
+    history = history.where(F.isnotnull("value"))
     logged_at = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("logged_at")
     store.append("metric_history", history.select(F.lit(run_id or uuid4().hex).alias("run_id"), "*", logged_at))

@@ -50,11 +50,12 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS, "50000"))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads is so little that none of its groups can overload a task.
-
-    The size comes from Spark's statistics and costs no job. A source of unknown size counts as large.
-    """
-    limit = int(df.sparkSession.conf.get(SMALL_INPUT_BYTES, str(8 << 20)))
+def input_bytes(df: DataFrame) -> int:
+    """The size of the largest source that ``df`` reads, by Spark's statistics. One of unknown size counts as huge."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return all(sources.apply(i).stats().sizeInBytes() <= limit for i in range(sources.size()))
+    return max(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` reads so little that none of its groups can overload a task. Finding out costs no job."""
+    return input_bytes(df) <= int(df.sparkSession.conf.get(SMALL_INPUT_BYTES, str(8 << 20)))

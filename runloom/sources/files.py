@@ -9,15 +9,13 @@ class Folder:
     """A folder on shared storage; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries."""
-        if not self._fs.exists(self._path):
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -27,28 +25,28 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Add a file that readers see either whole or not at all."""
-        draft = f"_draft-{uuid4().hex}"
-        stream = self._fs.create(self._child(draft), False)
+        """Add a file that readers see either whole or not at all. An existing file is never replaced."""
+        draft = self._child(f"_draft-{uuid4().hex}")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
-
-    def move(self, source: str, target: str) -> None:
-        """Rename an entry; both names are relative to the folder. An existing target is never replaced."""
-        destination = self._child(target)
-        self._fs.mkdirs(destination.getParent())
-        if self._fs.exists(destination) or not self._fs.rename(self._child(source), destination):
-            raise FileExistsError(f"cannot create {destination.toString()}")
-
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._fs.exists(self._path):
-            raise FileExistsError(self._path.toString())
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+        if self.has(name) or not self._fs.rename(draft, self._child(name)):
+            raise FileExistsError(f"cannot create {name} in {self.path}")
 
     def _child(self, name: str):
         return self._new_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name within ``parent``. It goes with ``remove``, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/runloom-scratch-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

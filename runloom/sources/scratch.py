@@ -2,13 +2,18 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runloom.session import is_small
-from runloom.sources.files import Folder
+from runloom.sources.files import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,21 +28,21 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a fresh folder under the shared root."""
-    return f"{shared_root(spark)}/runloom-{label}-{uuid4().hex}"
-
-
 @cache
-def _session_folder(spark: SparkSession) -> str:
-    path = new_folder(spark, "scratch")
-    Folder(spark, path).create_temporary()
-    return path
+def _session_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_root(spark))
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """The path of a fresh shared folder that lasts until the application ends."""
-    return f"{_session_folder(spark)}/{uuid4().hex}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Intermediate tables last until the application ends. Those made within this context go when it is left."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -46,7 +51,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     A Parquet table, unlike an RDD checkpoint, gives later steps column pruning and a true size to plan with.
     """
     spark = spark or df.sparkSession
-    path = scratch_folder(spark)
+    path = f"{(_scope.get() or _session_folder(spark)).path}/{uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

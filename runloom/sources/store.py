@@ -7,10 +7,11 @@ changes nothing, and no version is ever rewritten or removed. A dataset has one
 
 import json
 import re
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -56,17 +57,22 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def versions(self, name: str) -> list[int]:
-        """The dataset's completely written versions, ascending; empty if there is no such dataset."""
-        matches = (re.fullmatch(r"v(\d+)\.json", entry) for entry in self._manifests(name).names())
-        return sorted(int(match[1]) for match in matches if match)
+    def latest_version(self, name: str) -> int:
+        """The dataset's highest completely written version; 0 if there is no such dataset.
+
+        Versions count from 1 without gaps, so a binary search finds it even after years of micro-batches.
+        """
+        manifests, beyond = self._manifests(name), 1
+        while manifests.has(f"v{beyond}.json"):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not manifests.has(f"v{n}.json")) - 1
 
     def resolve(self, name: str, label: str = "latest") -> int:
         """The version that ``label`` means: ``latest``, or ``v`` and a number."""
-        versions = self.versions(name)
-        if label == "latest" and versions:
-            return versions[-1]
-        if re.fullmatch(r"v\d+", label) and int(label[1:]) in versions:
+        latest = self.latest_version(name)
+        if label == "latest" and latest:
+            return latest
+        if re.fullmatch(r"v[0-9]+", label) and 1 <= int(label[1:]) <= latest:
             return int(label[1:])
         raise UnknownVersion(f"dataset {name!r} has no version {label!r}")
 
@@ -79,7 +85,7 @@ class Store:
 
     def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
         """The latest version or, before there is one, an empty table that the optimizer knows to be empty."""
-        if self.versions(name):
+        if self.latest_version(name):
             return self.read(name)
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return self.spark.range(0).limit(0).select(*(F.lit(None).cast(it.dataType).alias(it.name) for it in fields))
@@ -97,13 +103,14 @@ class Store:
         return self._commit(name, [part], file_type, df.schema)
 
     def publish_all(self, **datasets: DataFrame) -> list[DataFrame]:
-        """Publish several independent datasets side by side."""
+        """Publish several independent datasets as Parquet, side by side."""
+        return self.concurrently(*(partial(self.publish, name, df) for name, df in datasets.items()))
+
+    def concurrently(self, *writes: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Run writes to different datasets side by side, so that a small one does not leave the cluster idle."""
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.publish), name, df)
-                for name, df in datasets.items()
-            ]
-            return [write.result() for write in writes]
+            started = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
+            return [write.result() for write in started]
 
     def append(self, name: str, df: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows to the latest version and return all rows; see ``upsert`` for ``batch_id``."""
@@ -115,10 +122,9 @@ class Store:
         Only ``df`` is written. A ``batch_id`` that the dataset has already taken is skipped, so a stream may
         deliver a batch again after a failure.
         """
-        versions = self.versions(name)
         parts = []
-        if versions:
-            latest = self._manifest(name, versions[-1])
+        if version := self.latest_version(name):
+            latest = self._manifest(name, version)
             if batch_id is not None and latest.batch_id is not None and batch_id <= latest.batch_id:
                 return self._load(name, latest)
             parts = latest.parts
@@ -157,7 +163,7 @@ class Store:
         key: Sequence[str] = (),
         batch_id: int | None = None,
     ) -> DataFrame:
-        version = max(self.versions(name), default=0) + 1
+        version = self.latest_version(name) + 1
         manifest = Manifest(version, parts, file_type, schema.jsonValue(), list(key), batch_id)
         self._manifests(name).create_text(f"v{version}.json", json.dumps(asdict(manifest)))
         return self._load(name, manifest)

@@ -110,7 +110,7 @@ def follow_run_lifecycle(points: DataFrame, trials: DataFrame, store: Store) ->
         store.upsert("trial_states", advanced, ["run_id"], batch_id)
         changed = store.last_change("trial_states")
         # Trials that end without ever logging get their record with the first batch.
-        affected = trials.join(changed, "run_id", "left_semi") if store.versions("closing_records") else trials
+        affected = trials.join(changed, "run_id", "left_semi") if store.latest_version("closing_records") else trials
         store.upsert("closing_records", closing_records(affected, changed), ["run_id"], batch_id)
 
     values = objective_rows(points, trials).select("run_id", "sign", "step", "value").dropDuplicates(["run_id", "step"])

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from runloom.functions import seeded
 from runloom.functions.common import or_else
 from runloom.plans.config import JobConfig
+from runloom.sources.scratch import scratch_scope
 from runloom.sources.store import Store
 from runloom.sources.tables import SCHEMAS, read_table
 
@@ -19,9 +20,16 @@ class ReplayConfig(JobConfig):
     n_deliveries: int = 3
 
 
-def batch_writer(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def batch_writer(
+    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
     """A writer that hands every micro-batch to ``apply``. Its checkpoint lies with the tables that it maintains."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            apply(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
 
 

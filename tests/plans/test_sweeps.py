@@ -10,9 +10,10 @@ import pytest
 from runloom.plans import sweeps
 from runloom.plans.config import JobConfig
 from runloom.plans.sweeps.configured_pruning import PrunerSettings
-from runloom.plans.sweeps.proposals import ProposalConfig, with_crowding
+from runloom.plans.sweeps.proposals import ProposalConfig
 from runloom.plans.sweeps.search import RandomSearchConfig, enumerate_tree
 from runloom.plans.sweeps.studies import ResumeConfig
+from runloom.plans.sweeps.tradeoffs import with_crowding
 from tests.support import assert_same_rows, at, data_dir, rows_of
 
 LOSS = {"metric": "loss", "goal": "minimize"}
@@ -59,7 +60,7 @@ def test_a_resumed_study_relies_on_its_saved_state_and_not_on_earlier_history(sp
     history = curve("r", 5.0, 4.0, 3.0, 2.0, 1.0)
     config = ResumeConfig(stop_at=str(at(2)), output_dir=store.root)
     first = sweeps.sweep_study_resume(spark, tables(**study, metric_history=history[:3] * 2), config)
-    assert rows_of(first) == [("s", 1, 1, 3, 2, "r", 3.0)] and store.versions("study_state") == [1, 2]
+    assert rows_of(first) == [("s", 1, 1, 3, 2, "r", 3.0)] and store.latest_version("study_state") == 2
     second = sweeps.sweep_study_resume(spark, tables(**study, metric_history=history[2:]), config)
     assert rows_of(second) == [("s", 1, 1, 5, 3, "r", 1.0)]
 

@@ -46,7 +46,7 @@ def test_a_failed_write_adds_no_version(store, pairs):
     store.publish("data", pairs(("a", 1)))
     with pytest.raises(Exception, match="halfway"):
         store.publish("data", pairs(("b", 2)).withColumn("value", F.raise_error("halfway").cast("int")))
-    assert store.versions("data") == [1] and rows_of(store.read("data")) == [("a", 1)]
+    assert store.latest_version("data") == 1 and rows_of(store.read("data")) == [("a", 1)]
 
 
 def test_upserts_replace_by_key_skip_repeated_batches_and_stay_compact(monkeypatch, store, pairs):

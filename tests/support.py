@@ -88,7 +88,7 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     columns, expected = run_sql(sql, folder)
-    assert df.columns == columns
+    assert df.columns == columns and expected
     assert_same_rows(df.collect(), expected)
 
 

@@ -34,7 +34,7 @@ def test_settings_reach_nested_configs_and_name_functions(spark, tables, store):
     folder = tables(sample_lines=[{"path": "a", "line_no": 0, "input": [{"role": "user", "content": "one two"}]}])
     settings = yaml.safe_load((ROOT / "examples/evaluation.yaml").read_text())
     assert rows_of(run_job(spark, "batch_completion", folder, store.root, settings), "completion") == [("one",)]
-    assert store.versions("sampling_events") == [1]
+    assert store.latest_version("sampling_events") == 1
 
 
 def test_unknown_settings_are_rejected(spark, store):

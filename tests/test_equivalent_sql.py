@@ -1,16 +1,26 @@
-"""Every job whose result SQL can state returns exactly that, and plans no cross join."""
+"""Every job whose result SQL can state returns exactly that on odd tables, and plans no cross join."""
 
 import pytest
 
 from runloom.catalog import JOBS
 from runloom.plans.equivalents import equivalent_sql, sql_files
-from tests.support import assert_matches_sql, data_dir
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, write_tables
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in sql_files()])
-def test_job_matches_its_sql(spark, name):
-    folder = data_dir("sf0.01")
+def test_job_matches_its_sql(spark, folder, name):
     result = JOBS[name](spark, folder)
     assert_matches_sql(result, equivalent_sql(name), folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["artifact_alias_resolution", "epoch_shard_manifest", "misconfigured_run_streaks"])
+def test_splitting_hot_groups_changes_no_result(spark, folder, tiny_blocks, name):
+    assert_matches_sql(JOBS[name](spark, folder), equivalent_sql(name), folder)

@@ -1,0 +1,143 @@
+"""Streams under chosen deliveries: in order, late, repeated, and with a crash in the middle of a batch."""
+
+import math
+from pathlib import Path
+
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from runloom.plans.sweeps.trials import read_study
+from runloom.sources.scratch import materialize
+from runloom.sources.store import Store
+from runloom.sources.tables import SCHEMAS, read_table, read_tables
+from runloom.streaming import evals, metrics, servers, sweeps
+from runloom.streaming.runner import batch_writer
+from tests.support import at, rows_of
+
+SWEEP = [{"sweep_id": "s", "metric": "loss", "goal": "minimize"}]
+
+
+@pytest.fixture
+def feed(spark, tables, tmp_path):
+    """Set up a job on a table's stream; the result delivers rows and runs the job from its checkpoint."""
+
+    def connect(table, follow):
+        inbox = tmp_path / "inbox"
+        inbox.mkdir()
+        writer = follow(spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))).trigger(availableNow=True)
+
+        def deliver(*rows):
+            if rows:
+                read_table(spark, tables(**{table: rows}), table).write.mode("append").parquet(str(inbox))
+            writer.start().awaitTermination()
+
+        return deliver
+
+    return connect
+
+
+def points(values):
+    return [{"run_id": "run", "step": step, "value": value} for step, value in values.items()]
+
+
+def test_a_bounded_history_drops_repeats_and_what_is_older_than_its_horizon(feed, store):
+    deliver = feed("metric_history", lambda stream: metrics.follow_metric_history(stream, store, "1 hour"))
+    recent, late, too_late = (
+        {"run_id": "run", "step": step, "logged_at": at(seconds)} for step, seconds in enumerate((9000, 8000, 0))
+    )
+    deliver(recent, recent)
+    deliver(recent, late, too_late)
+    assert rows_of(store.read("metric_points"), "step") == [(0,), (1,)]
+
+
+def test_a_late_nan_corrects_the_closing_record(spark, tables, feed, store):
+    _, trials = read_study(spark, tables(sweeps=SWEEP, runs=[{"run_id": "run", "sweep_id": "s"}]))
+    deliver = feed("metric_history", lambda stream: metrics.follow_run_lifecycle(stream, trials, store))
+    for values, record in [
+        ({0: 5.0, 6: 1.0}, ("COMPLETE", 2, 1.0, 1.0)),
+        ({4: math.nan, 6: 1.0}, ("PRUNED", 1, 5.0, 5.0)),
+        ({2: 7.0, 9: 0.0}, ("PRUNED", 2, 5.0, 7.0)),
+    ]:
+        deliver(*points(values))
+        assert rows_of(store.read("closing_records")) == [("run", *record)]
+
+
+def test_a_verdict_stands_against_later_steps_but_not_against_earlier_ones(spark, tables, feed, store):
+    _, trials = read_study(spark, tables(sweeps=SWEEP, runs=[{"run_id": "run", "sweep_id": "s", "state": "running"}]))
+    thresholds = spark.createDataFrame([("s", 1, 9.0), ("s", 4, 2.0)], "sweep_id string, step bigint, threshold double")
+    deliver = feed("metric_history", lambda stream: metrics.follow_pruning(stream, trials, thresholds, store))
+    for values, verdict in [
+        ({1: 3.0}, (1, 3.0, None)),
+        ({4: 8.0}, (4, 3.0, 2.0)),
+        ({7: 0.5}, (4, 3.0, 2.0)),
+        ({2: 2.0}, (7, 0.5, None)),
+    ]:
+        deliver(*points(values))
+        assert rows_of(store.read("pruning_verdicts"), "step", "best_value", "threshold") == [verdict]
+
+
+def test_streaks_carry_over_batches_and_a_late_good_trial_withdraws_the_stop(spark, tables, feed, store):
+    history = [{"run_id": "r2", "step": 0, "value": math.nan}]
+    static = read_tables(spark, tables(sweeps=SWEEP, metric_history=history), "sweeps", "metric_history")
+    deliver = feed("runs", lambda stream: sweeps.follow_misconfigured_runs(stream, *static, store))
+    for numbers, state, stops in [((1, 3), (2, 2), []), ((4, 5), (3, 3), ["r4"]), ((2,), (5, 3), ["r5"])]:
+        deliver(*({"run_id": f"r{n}", "sweep_id": "s", "finished_at": at(n)} for n in numbers))
+        assert rows_of(store.read("breaker_states"), "n_runs", "streak") == [state]
+        assert [run_id for (run_id,) in rows_of(store.read("stopped_sweeps"), "run_id")] == stops
+
+
+def test_a_late_unknown_command_fails_the_sweep_and_is_recorded_once(feed, store):
+    deliver = feed("agent_commands", lambda stream: sweeps.follow_sweep_commands(stream, store))
+    first, unknown, second = (
+        {"command_id": i, "sweep_id": "s", "type": kind, "run_id": f"r{i}"} for i, kind in enumerate(["run", "?", "run"])
+    )
+    deliver(first, second)
+    assert rows_of(store.read("sweep_states"), "state", "n_started") == [("open", 2)]
+    deliver(unknown, unknown, first)
+    assert rows_of(store.read("sweep_states"), "state", "n_started", "n_ignored") == [("failed", 1, 1)]
+    assert rows_of(store.read("unknown_commands"), "command_id") == [(1,)]
+
+
+def test_any_probe_moves_the_clock_and_a_late_success_undoes_a_timeout(spark, tables, feed, store):
+    runs = read_table(spark, tables(runs=[{"run_id": "run", "job": "suite_checkpoint"}]), "runs")
+    deliver = feed("server_probes", lambda stream: servers.follow_health_checks(stream, runs, store))
+    for run_id, seconds, code, status in [
+        ("run", 5, None, ("waiting", None, 1)),
+        ("other", 900, 200, ("timed_out", None, 1)),
+        ("run", 899, 204, ("healthy", 899, 1)),
+    ]:
+        deliver({"probe_id": seconds, "run_id": run_id, "probed_at": at(seconds), "status_code": code})
+        assert rows_of(store.read("server_statuses")) == [("run", *status)]
+
+
+def test_totals_survive_a_crash_between_two_tables(feed, store, monkeypatch):
+    def line(line_no, event_type, **data):
+        return {"run_id": "run", "line_no": line_no, "line": {"sample_id": "a", "type": event_type, "data": data}}
+
+    def crash_at_the_samples(self, name, *arguments):
+        if name == "live_samples":
+            raise OSError("crash")
+        return upsert(self, name, *arguments)
+
+    upsert = Store.upsert
+    deliver = feed("eval_log", lambda stream: evals.follow_eval_logs(stream, store))
+    # The cut-off line is made up for the test.
+    broken = {"run_id": "run", "line_no": 9, "line": '{"sample'}
+    deliver(line(5, "sampling", usage_total_tokens=7), line(6, "metrics", choice="Y"), broken)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        patch.setattr(Store, "upsert", crash_at_the_samples)
+        deliver(line(1, "sampling", usage_total_tokens=100), line(2, "match", correct=False), broken)
+    deliver()
+    assert rows_of(store.read("live_totals")) == [("run", 1, 1, 0, 100, False)]
+    assert rows_of(store.read("live_samples"), "sampling_line", "match_line") == [(1, 2)]
+    assert rows_of(store.read("broken_lines"), "line_no") == [(9,)]
+
+
+def test_a_batch_leaves_no_intermediate_tables_behind(feed, store):
+    files = []
+    deliver = feed(
+        "metric_history",
+        lambda stream: batch_writer(stream, store, "job", lambda batch, _: files.extend(materialize(batch).inputFiles())),
+    )
+    deliver(*points({0: 1.0}))
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
