@@ -14,8 +14,8 @@ EXACT_TIMES = {
 }
 
 
-def parse_document(text: ColumnOrName) -> Column:
-    """Parse text that is exactly one JSON value; anything else gives null.
+def parse_document(text: ColumnOrName, data_type: str = "variant") -> Column:
+    """Parse text that is exactly one JSON value, as ``data_type``; anything else gives null.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed inside a list
     whose second element is the text's own hash: trailing content either breaks that list or displaces the hash.
@@ -23,7 +23,7 @@ def parse_document(text: ColumnOrName) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), to_column(text), F.lit(","), seal, F.lit("]")))
     return F.transform(
-        F.array(sealed), lambda pair: F.when(field(pair, "[1]") == seal, field(pair, "[0]", "variant"))
+        F.array(sealed), lambda pair: F.when(field(pair, "[1]") == seal, field(pair, "[0]", data_type))
     )[0]
 
 

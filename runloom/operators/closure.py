@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runloom.operators.joins import many_to_many_join
 from runloom.sources.scratch import materialize
 
 
@@ -18,7 +19,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     reach = 1
     while not (frontier := paths.where(F.col("depth") == reach)).isEmpty():
         onward = paths.select(F.col("source").alias("via"), "target", (F.col("depth") + reach).alias("depth"))
-        longer = frontier.select("source", F.col("target").alias("via")).join(onward, "via").drop("via")
+        longer = many_to_many_join(frontier.select("source", F.col("target").alias("via")), onward, "via").drop("via")
         candidates = paths.unionByName(longer.where(differs))
         paths = materialize(candidates.groupBy("source", "target").agg(F.min("depth").alias("depth")))
         reach *= 2

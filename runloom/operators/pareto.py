@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions.common import or_else, quotient
 from runloom.operators import ordered
+from runloom.operators.joins import hot_join
 from runloom.operators.rows import union_all
 from runloom.session import block_rows
 from runloom.sources.scratch import materialize
@@ -79,7 +80,7 @@ def _rank_blocks(blocks: DataFrame, key: str, size: int) -> DataFrame:
 
 def _raise_fronts(block: DataFrame, witnesses: DataFrame, key: str, size: int) -> DataFrame:
     """Put each point of ``block`` behind the witnesses that dominate it, a bounded share of them per task."""
-    witnesses = witnesses.join(block.select(key).distinct(), key, "left_semi")
+    witnesses = hot_join(witnesses, block.select(key).distinct(), key, "left_semi")
     most = witnesses.groupBy(key).count().agg(or_else(F.max("count"), 1)).first()[0]
     n_shares = math.ceil(most / size)
     shares = witnesses.withColumn("share", F.pmod(F.xxhash64("place"), F.lit(n_shares)))

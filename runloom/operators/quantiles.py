@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions.common import or_else, quotient
 from runloom.operators import ordered
+from runloom.operators.joins import hot_join
 from runloom.operators.rows import union_all
 from runloom.sources.scratch import materialize
 
@@ -79,7 +80,7 @@ def peer_quantile_as_of(
     n_ranks = peers.agg(F.max("_place")).first()[0] or 1
     found = _select_ranks(arrivals, searches, keys, member, q, n_ranks)
     quantiles = (
-        found.join(peers.select(*keys, "_rank", value), [*keys, "_rank"])
+        hot_join(found, peers.select(*keys, "_rank", value), [*keys, "_rank"])
         .groupBy(*keys, member)
         .agg(interpolate(F.min(value), F.max(value), F.max("_fraction")).alias(name))
     )

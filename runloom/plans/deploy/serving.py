@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions.common import is_finite, or_else
 from runloom.functions.names import whole_number
+from runloom.operators.joins import hot_join
 from runloom.operators.ordered import number_rows
 from runloom.operators.quantiles import exact_quantiles
 from runloom.plans.config import with_settings
@@ -43,7 +44,7 @@ def latency_summary(runs: DataFrame, history: DataFrame) -> DataFrame:
         .distinct()
     )
     keys = ["run_id", "variant"]
-    measured = number_rows(timings, keys, ["step"], "place").join(warm_ups, "run_id")
+    measured = hot_join(number_rows(timings, keys, ["step"], "place"), warm_ups, "run_id")
     measured = measured.where(F.col("place") >= or_else("warmup_rounds", 0))
     before, after = (
         F.max(F.when(F.col("variant") == variant, F.col("mean"))).over(Window.partitionBy("run_id"))

@@ -15,6 +15,8 @@ LINE_KEY = ["run_id", "line_no"]
 SAMPLE_KEY = ["run_id", "sample_id"]
 BROKEN_KINDS = ("corrupt", "incomplete")
 
+RECORD = "struct<spec: variant, final_report: variant, type: string, sample_id: string, data: variant>"
+
 # The declared payload of each event type: column name, then its key within ``data`` and its type.
 PAYLOADS = {
     "sampling": {
@@ -35,25 +37,24 @@ def parse_log(log: DataFrame) -> DataFrame:
 
     A line is parsed once, and only the columns that a job goes on to use are extracted.
     """
-    parsed = with_computed(log, "record", variant.parse_document("line"))
-    parts = {name: variant.field("record", name, "variant") for name in ("spec", "final_report", "data")}
-    parsed = parsed.withColumns(
+    parts = {name: F.col("record")[name] for name in ("spec", "final_report", "data")}
+    parsed = with_computed(log, "record", variant.parse_document("line", RECORD)).withColumns(
         {
             **{name: F.when(variant.is_present(part), part) for name, part in parts.items()},
-            "event_type": variant.field("record", "type"),
-            "sample_id": variant.field("record", "sample_id"),
+            "event_type": F.col("record.type"),
+            "sample_id": F.col("record.sample_id"),
         }
     )
     is_event = F.col("event_type").isNotNull() & F.col("sample_id").isNotNull() & F.col("data").isNotNull()
     kind = (
-        F.when(~variant.is_object("record"), "corrupt")
+        F.when(F.isnull("record"), "corrupt")
         .when(F.col("spec").isNotNull(), "spec")
         .when(F.col("final_report").isNotNull(), "final_report")
         .when(is_event, "event")
         .otherwise("incomplete")
     )
     payloads = {
-        name: F.when(F.col("event_type") == event_type, variant.field("record", f"data.{key}", data_type))
+        name: F.when(F.col("event_type") == event_type, variant.field(parts["data"], key, data_type))
         for event_type, columns in PAYLOADS.items()
         for name, (key, data_type) in columns.items()
     }

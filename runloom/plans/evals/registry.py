@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from runloom.functions import variant
 from runloom.functions.common import or_else
 from runloom.functions.names import base_name
+from runloom.operators.joins import hot_join
 from runloom.operators.ordered import number_rows
 from runloom.operators.rows import with_computed
 from runloom.plans.config import files_of_kind
@@ -66,13 +67,13 @@ def with_sample_path(requests: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy(F.col("eval_name").alias("eval"))
         .agg(F.min_by(path, "registry_path").alias("path"))
     )
-    return requests.join(paths, "eval", "left")
+    return hot_join(requests, paths, "eval", "left")
 
 
 def eval_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the eval that each run asked for: by its name, by its file's stem, or not at all."""
     runs, config_files = read_tables(spark, data_dir, "runs", "config_files")
-    resolved = log.eval_settings(runs, "llm_eval").join(eval_names(registry_entries(config_files)), "eval", "left")
+    resolved = hot_join(log.eval_settings(runs, "llm_eval"), eval_names(registry_entries(config_files)), "eval", "left")
     return resolved.select(
         "run_id",
         F.col("eval").alias("requested"),
@@ -85,7 +86,7 @@ def eval_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def eval_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sample files behind every registered eval, with their numbers of lines."""
     config_files, sample_lines = read_tables(spark, data_dir, "config_files", "sample_lines")
-    files = sample_files(registry_entries(config_files)).join(sample_lines.groupBy("path").count(), "path", "left")
+    files = hot_join(sample_files(registry_entries(config_files)), sample_lines.groupBy("path").count(), "path", "left")
     return files.select(
         "registry_path",
         "eval_name",
@@ -112,4 +113,4 @@ def eval_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     specs = uses.groupBy(*project, "digest").agg(F.min(F.struct("created_at", "run_id")).alias("first_use"))
     versions = number_rows(specs, project, ["first_use"], "version")
-    return uses.join(versions, [*project, "digest"]).select("run_id", *project, "model", "digest", "version")
+    return hot_join(uses, versions, [*project, "digest"]).select("run_id", *project, "model", "digest", "version")

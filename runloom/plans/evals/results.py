@@ -9,6 +9,7 @@ from runloom.functions import chat, variant
 from runloom.functions.common import or_else
 from runloom.functions.pricing import TOKEN_RATES, Rates, completion_cost
 from runloom.operators.frames import expand_struct, levels_side_by_side, merge_frames, stringify_nested
+from runloom.operators.joins import hot_join
 from runloom.operators.ordered import rank_rows
 from runloom.plans.config import JobConfig
 from runloom.plans.evals import log
@@ -56,7 +57,8 @@ def sample_table(lines: DataFrame, runs: DataFrame, rates: Rates) -> DataFrame:
     context = expand_struct(lines.groupBy("run_id").agg(log.first_logged("spec"), *uses), "spec")
     settings = log.eval_settings(runs).select("run_id", "model", "override_prompt", "registry_version")
 
-    table = merge_frames([levels, *scorings], SAMPLE_KEY, "left").join(context.join(settings, "run_id", "left"), "run_id")
+    table = merge_frames([levels, *scorings], SAMPLE_KEY, "left")
+    table = hot_join(table, context.join(settings, "run_id", "left"), "run_id")
     for name in SCORING_TYPES:
         table = table.where(F.col(f"{name}_line").isNotNull() | ~F.col(f"uses_{name}")).drop(f"uses_{name}")
     for level in GRADING_LEVELS:
@@ -184,7 +186,7 @@ def prompt_experiment_grid(spark: SparkSession, data_dir: str, config: JobConfig
     hovers = events.groupBy(*SAMPLE_KEY).agg(first["messages"], first["sampled"]).select(*SAMPLE_KEY, hover)
     scores = events.where(F.col("score").isNotNull()).select(*SAMPLE_KEY, "line_no", "score").distinct()
     settings = log.eval_settings(read_table(spark, data_dir, "runs")).select("run_id", *grid)
-    points = scores.join(settings, "run_id").join(hovers, SAMPLE_KEY, "left")
+    points = hot_join(hot_join(scores, settings, "run_id"), hovers, SAMPLE_KEY, "left")
     return (
         config.open_store(spark)
         .publish("score_points", points)
@@ -213,5 +215,5 @@ def approx_distinct_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     models = log.eval_settings(read_table(spark, data_dir, "runs")).where(F.col("model").isNotNull())
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("fingerprint", SKETCH_BITS))
     return (
-        calls.join(models, "run_id").groupBy("model").agg(F.count("*").alias("n_calls"), estimate.alias("approx_prompts"))
+        hot_join(calls, models, "run_id").groupBy("model").agg(F.count("*").alias("n_calls"), estimate.alias("approx_prompts"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions import chat, variant
+from runloom.operators.joins import hot_join
 from runloom.operators.ordered import number_rows
 from runloom.operators.rows import count_up, spread, with_computed
 from runloom.plans.config import JobConfig
@@ -28,11 +29,11 @@ def lines_for(requests: DataFrame, sample_lines: DataFrame) -> DataFrame:
     request for ten samples never meets the rest of a huge file, and a file that many runs use is shared by all tasks.
     """
     limit = F.when(F.col("max_samples") > 0, F.col("max_samples"))
-    sized = requests.join(sample_lines.groupBy("path").agg(F.count("*").alias("n_lines")), "path")
+    sized = hot_join(requests, sample_lines.groupBy("path").agg(F.count("*").alias("n_lines")), "path")
     wanted = count_up(sized, F.least("n_lines", limit), "position").drop("n_lines", "max_samples")
     numbered = number_rows(sample_lines, ["path"], ["line_no"], "position")
     # Spark cannot estimate how far the requests expand; the hint keeps it from broadcasting them.
-    return wanted.join(numbered.hint("merge"), ["path", "position"]).withColumn("position", F.col("position") + 1)
+    return hot_join(wanted, numbered.hint("merge"), ["path", "position"]).withColumn("position", F.col("position") + 1)
 
 
 def sample_limit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +57,17 @@ def eval_dataset_prompt_override(spark: SparkSession, data_dir: str, config: Job
     overriding = (
         log.eval_settings(runs, "llm_eval")
         .where(F.col("requested_prompt").isNotNull())
-        .join(registry.eval_names(registry.registry_entries(config_files)), "eval")
+        .transform(hot_join, registry.eval_names(registry.registry_entries(config_files)), "eval")
         .where(~log.is_meta(F.col("eval_name")))
     )
     requests = registry.sample_files(overriding).select("run_id", "path", "requested_prompt").distinct()
     requests = materialize(requests.withColumn("max_samples", F.lit(0)))
-    samples = materialize(with_messages(sources.join(requests.select("path").distinct(), "path", "left_semi")))
+    samples = materialize(with_messages(hot_join(sources, requests.select("path").distinct(), "path", "left_semi")))
 
     key = ["run_id", "path", "line_no"]
     new_input = chat.override_system_prompt("messages", "requested_prompt").alias("input")
     conversations = lines_for(requests, samples.where(F.isnotnull("messages")).drop("input"))
-    served = requests.join(samples.select("path").distinct(), "path", "left_semi")
+    served = hot_join(requests, samples.select("path").distinct(), "path", "left_semi")
     rewritten, rejected, _ = store.concurrently(
         lambda: store.publish("rewritten_samples", conversations.select(*key, new_input, "ideal", "response"), "jsonl"),
         lambda: store.publish("rejected_samples", lines_for(requests, samples.where(F.isnull("messages"))).select(*key, "input")),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions import variant
 from runloom.functions.common import is_blank
+from runloom.operators.joins import hot_join
 from runloom.plans.config import JobConfig, files_of_kind, listed_names, with_settings
 from runloom.sources.tables import read_table, read_tables
 
@@ -39,7 +40,7 @@ def input_violations(runs: DataFrame, allowed_tasks: DataFrame) -> DataFrame:
         for name, problem, broken in rules
     ]
     violations = suites.select("run_id", F.inline(F.array(*checks))).where("broken").drop("broken")
-    unknown = suites.select("run_id", F.explode("tasks").alias("task")).join(allowed_tasks, "task", "left_anti")
+    unknown = hot_join(suites.select("run_id", F.explode("tasks").alias("task")), allowed_tasks, "task", "left_anti")
     not_allowed = unknown.select("run_id", F.lit("tasks").alias("field"), F.lit("not_allowed").alias("problem"))
     return violations.unionByName(not_allowed.distinct())
 
@@ -66,7 +67,7 @@ def resolve_providers(models: DataFrame, native_providers: DataFrame) -> DataFra
     base_url_var = F.when(resolved.startswith(GATEWAY_PREFIX), F.concat(service, F.lit("_BASE_URL")))
     return (
         models.withColumn("provider", provider)
-        .join(natives, "provider", "left")
+        .transform(hot_join, natives, "provider", "left")
         .select("run_id", status.alias("status"), "provider", full_name.alias("resolved_name"))
         .withColumn("base_url_var", base_url_var)
     )
@@ -83,7 +84,7 @@ def eligible_tasks(catalogs: DataFrame, blocked_tasks: DataFrame) -> DataFrame:
     """Per catalog, the sorted ``tasks`` that are named, need no sandbox and are not blocked."""
     items = catalogs.select("path", F.inline(F.from_json("body", CATALOG))).where(F.isnull("metadata.sandbox"))
     names = items.select("path", F.explode("tasks.name").alias("task")).where(F.col("task") != "")
-    lists = names.join(blocked_tasks, "task", "left_anti").groupBy("path").agg(F.collect_list("task").alias("tasks"))
+    lists = hot_join(names, blocked_tasks, "task", "left_anti").groupBy("path").agg(F.collect_list("task").alias("tasks"))
     tasks = F.sort_array(F.coalesce("tasks", F.array()))
     return catalogs.join(lists, "path", "left").select("path", tasks.alias("tasks"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions import variant
 from runloom.functions.common import or_else, timestamp
+from runloom.operators.joins import hot_join
 from runloom.operators.ordered import number_rows, rank_rows
 from runloom.plans.config import JobConfig, with_settings
 from runloom.sources.scratch import materialize
@@ -32,7 +33,7 @@ def leaderboard_entries(task_results: DataFrame, runs: DataFrame) -> DataFrame:
     scorers = variant.field(F.try_parse_json("summary"), SCORER, f"map<string,{variant.MEMBERS}>")
     return (
         task_results.where(F.col("success") & F.isnotnull("evaluation_ref"))
-        .join(opted_in.select("run_id", *PROJECT), "run_id")
+        .transform(hot_join, opted_in.select("run_id", *PROJECT), "run_id")
         .select("*", F.explode(scorers).alias("scorer", "values"))
         .select("*", F.explode("values").alias("name", "value"))
         .where(~F.col("name").contains(ERROR_MARK))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions.common import seconds_between
+from runloom.operators.joins import hot_join
 from runloom.operators.ordered import previous, running
 from runloom.sources.tables import read_tables
 
@@ -27,7 +28,7 @@ def startup_windows(runs: DataFrame, seconds: int = STARTUP_SECONDS) -> DataFram
 def startup_probes(probes: DataFrame, windows: DataFrame) -> DataFrame:
     """The probes that fall within their run's start-up window."""
     within = (F.col("probed_at") >= F.col("created_at")) & (F.col("probed_at") < F.col("deadline"))
-    return probes.join(windows, "run_id").where(within).select(*probes.columns)
+    return hot_join(probes, windows, "run_id").where(within).select(*probes.columns)
 
 
 def probe_gaps(probes: DataFrame, max_gap_seconds: float) -> DataFrame:
@@ -47,4 +48,4 @@ def probe_gaps(probes: DataFrame, max_gap_seconds: float) -> DataFrame:
 def health_check_gaps(spark: SparkSession, data_dir: str, max_gap_seconds: float = 15) -> DataFrame:
     """Find the stretches in which a model server, due for a check every five seconds, went unchecked."""
     probes, runs = read_tables(spark, data_dir, "server_probes", "runs")
-    return probe_gaps(probes.join(checkpoint_runs(runs), "run_id", "left_semi"), max_gap_seconds)
+    return probe_gaps(hot_join(probes, checkpoint_runs(runs), "run_id", "left_semi"), max_gap_seconds)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions.common import is_blank, or_else
+from runloom.operators.joins import hot_join
 from runloom.plans.config import JobConfig
 from runloom.plans.sweeps.trials import is_alive
 from runloom.sources.scratch import materialize
@@ -40,7 +41,7 @@ def dispatch(commands: DataFrame) -> DataFrame:
         closing,
         F.when(order > F.col("started_at"), "duplicate").otherwise("start"),
     )
-    joined = commands.join(closings, "sweep_id", "left").join(starts, ["sweep_id", "run_id"], "left")
+    joined = hot_join(hot_join(commands, closings, "sweep_id", "left"), starts, ["sweep_id", "run_id"], "left")
     return joined.select(*commands.columns, action.alias("action"))
 
 
@@ -82,7 +83,7 @@ def unstarted_runs(commands: DataFrame, runs: DataFrame) -> DataFrame:
             F.min_by("worker_id", command_order()).alias("worker_id"),
         )
     )
-    return ordered_runs.join(runs, "run_id", "left_anti").select(ordered_runs.columns)
+    return hot_join(ordered_runs, runs, "run_id", "left_anti").select(ordered_runs.columns)
 
 
 def unstarted_commanded_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions.common import or_else
 from runloom.operators import ordered
+from runloom.operators.joins import hot_join
 from runloom.operators.quantiles import exact_quantiles
 from runloom.operators.rows import union_all
 from runloom.plans.sweeps import pruning
@@ -91,7 +92,7 @@ def peer_checks(history: DataFrame, trials: DataFrame, settings: PrunerSettings)
     min_peers = or_else(by_pruner(median=settings.median_min_trials, percentile=settings.percentile_min_trials), 1)
     return (
         followed.where(or_else(is_rung, True))
-        .join(poll_times(trials, settings), "sweep_id")
+        .transform(hot_join, poll_times(trials, settings), "sweep_id")
         .select(
             "run_id",
             "sweep_id",
@@ -115,7 +116,7 @@ def peer_verdicts(checks: DataFrame) -> DataFrame:
     last_poll = checks.agg(or_else(F.max("poll"), 0)).first()[0]
     pruned = materialize(_judge_poll(checks, 1))
     for poll in range(2, last_poll + 1):
-        alive = checks.where(F.col("n_polls") >= poll).join(pruned, "run_id", "left_anti")
+        alive = hot_join(checks.where(F.col("n_polls") >= poll), pruned, "run_id", "left_anti")
         pruned = materialize(pruned.union(_judge_poll(alive, poll)).hint("rebalance"))
     return pruned
 
@@ -123,7 +124,7 @@ def peer_verdicts(checks: DataFrame) -> DataFrame:
 def _judge_poll(alive: DataFrame, poll: int) -> DataFrame:
     peers = alive.where(F.col("known_after") < poll)
     limits = exact_quantiles(peers, PEER_GROUP, "loss", {"limit": F.col("quantile")}).where("n_values >= min_peers")
-    behind = alive.where(F.col("poll") == poll).join(limits, PEER_GROUP).where(F.col("judged_loss") > F.col("limit"))
+    behind = hot_join(alive.where(F.col("poll") == poll), limits, PEER_GROUP).where(F.col("judged_loss") > F.col("limit"))
     return pruning.first_verdicts(behind, "report_no", "step", (F.col("limit") * F.col("sign")).alias("threshold"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions.common import or_else, size_of
 from runloom.operators import ordered
+from runloom.operators.joins import hot_join
 from runloom.plans.sweeps.trials import read_study
 from runloom.sources.scratch import reusable
 from runloom.sources.tables import read_tables
@@ -61,11 +62,11 @@ def missing_metrics(sweeps: DataFrame, runs: DataFrame, history: DataFrame) -> D
     listed = F.array_distinct(F.filter("objectives.name", lambda name: name != ""))
     wanted = F.when(F.isnotnull("metric"), F.array("metric")).otherwise(F.sort_array(listed))
     wishes = sweeps.select("sweep_id", wanted.alias("wanted")).where(size_of("wanted") > 0)
-    trials = runs.select("run_id", "sweep_id").join(wishes, "sweep_id")
-    series = reusable(history.groupBy("run_id", "metric").agg(F.max("step").alias("step")).join(trials, "run_id"))
+    trials = hot_join(runs.select("run_id", "sweep_id"), wishes, "sweep_id")
+    series = reusable(hot_join(history.groupBy("run_id", "metric").agg(F.max("step").alias("step")), trials, "run_id"))
     served = series.where(F.array_contains("wanted", F.col("metric"))).select("run_id")
     return (
-        series.join(served, "run_id", "left_anti")
+        hot_join(series, served, "run_id", "left_anti")
         .groupBy("run_id", "sweep_id", "wanted")
         .agg(F.sort_array(F.collect_list("metric")).alias("logged"), F.max("step").alias("last_step"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from runloom.functions import seeded
 from runloom.functions.common import or_else
 from runloom.operators import ordered
+from runloom.operators.joins import hot_join
 from runloom.operators.rows import count_up, union_all
 from runloom.plans.config import JobConfig
 from runloom.plans.sweeps import spaces
@@ -65,7 +66,7 @@ def parameter_models(ranked: DataFrame, parameters: DataFrame, population: int)
     observed = (
         ranked.select("sweep_id", "place", "n_completed", F.inline("params"))
         .withColumnRenamed("name", "param")
-        .join(parameters, PARAM_KEY)
+        .transform(hot_join, parameters, PARAM_KEY)
         .withColumns(
             {
                 "u": spaces.unit_position(parameter, F.col("value")),

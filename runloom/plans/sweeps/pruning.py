@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions.common import quotient
 from runloom.operators import ordered
+from runloom.operators.joins import hot_join
 from runloom.operators.quantiles import exact_quantiles, peer_quantile_as_of
 from runloom.operators.rows import union_all
 from runloom.plans.sweeps.trials import is_alive, loss, objective_rows, read_study, reports_of
@@ -138,10 +139,10 @@ def percentile_verdicts(history: DataFrame, trials: DataFrame, percentile: float
     live, completed = reports.where(is_alive()), reports.where(~is_alive())
     started = completed.where(F.col("report_no") == 0).groupBy("sweep_id").count().where(F.col("count") >= min_trials)
     keys = ["sweep_id", "sign", "report_no"]
-    asked = live.select(*keys).distinct().join(started, "sweep_id", "left_semi")
+    asked = hot_join(live.select(*keys).distinct(), started, "sweep_id", "left_semi")
     q = F.when(F.col("sign") > 0, percentile / 100).otherwise(1 - percentile / 100)
-    thresholds = exact_quantiles(completed.join(asked, keys, "left_semi"), keys, "value", {"threshold": q})
-    verdicts = first_behind_threshold(live.join(thresholds, keys), "report_no")
+    thresholds = exact_quantiles(hot_join(completed, asked, keys, "left_semi"), keys, "value", {"threshold": q})
+    verdicts = first_behind_threshold(hot_join(live, thresholds, keys), "report_no")
     return (
         trials.where(F.col("state") == "running")
         .join(verdicts, ["run_id", "sweep_id"], "left")
@@ -164,7 +165,7 @@ def median_verdicts(history: DataFrame, trials: DataFrame, min_trials: int) -> D
     enough, one_more = F.get("finishes", max(min_trials, 1) - 1), F.get("finishes", max(min_trials, 1))
     opens_at = F.when(F.col("finished_at") <= enough, one_more).otherwise(enough)
     asking = (
-        reports.join(openings, "sweep_id")
+        hot_join(reports, openings, "sweep_id")
         .where(enough.isNotNull())
         .withColumn("asked_at", F.when(F.col("logged_at") > opens_at, F.col("logged_at")))
         .drop("finishes", "logged_at", "step")

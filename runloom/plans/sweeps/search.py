@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions import seeded
 from runloom.functions.common import or_else, quotient
+from runloom.operators.joins import hot_join
 from runloom.operators.rows import count_up, spread, union_all
 from runloom.plans.config import JobConfig
 from runloom.plans.sweeps import spaces
@@ -23,7 +24,7 @@ FIXED_LEARNING_RATE = MappingProxyType({"learning_rate": 0.001})
 STEP_SLACK = 1e-9
 
 # A tree maps each parameter to its values or, if it decides on further parameters, each value to their tree.
-Tree = Mapping[str, "Iterable | Mapping[object, Tree]"]
+Tree = Mapping[str, Iterable | Mapping[object, "Tree"]]
 
 # The example space: the dataset decides the batch sizes, and only small batches are tried with randomisation.
 SMALL_BATCHES: Tree = {"batch_size": range(16, 65), "randomize": (True, False)}
@@ -153,7 +154,7 @@ def shared_distributions(runs: DataFrame) -> DataFrame:
     n_trials = F.count("*").alias("n_trials")
     seen = finished.select("sweep_id", F.inline(F.array_distinct(pairs))).dropna()
     counts = seen.groupBy("sweep_id", "param", "dist").agg(n_trials)
-    return counts.join(finished.groupBy("sweep_id").agg(n_trials), ["sweep_id", "n_trials"], "left_semi").select(counts.columns)
+    return hot_join(counts, finished.groupBy("sweep_id").agg(n_trials), ["sweep_id", "n_trials"], "left_semi").select(counts.columns)
 
 
 def search_space_intersection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions.common import or_else
 from runloom.operators import ordered, pareto
+from runloom.operators.joins import hot_join
 from runloom.plans.config import JobConfig
 from runloom.plans.sweeps.studies import SUMMARY_DECIMALS, SUMMARY_TRIALS, latest_trials
 from runloom.plans.sweeps.trials import ended_trials, final_points, multi_objective_sweeps, sign_of
@@ -27,7 +28,7 @@ def _loss_points(trials: DataFrame) -> DataFrame:
 def with_fronts(trials: DataFrame) -> DataFrame:
     """The trials that have ``losses``, each with the number of its non-dominated ``front`` within its sweep."""
     fronts = pareto.front_ranks(_loss_points(trials), "sweep_id").withColumnRenamed("point", "losses")
-    return trials.join(fronts, ["sweep_id", "losses"])
+    return hot_join(trials, fronts, ["sweep_id", "losses"])
 
 
 def with_crowding(trials: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def pareto_front(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best trade-offs of every multi-objective sweep: the trials that no other trial dominates."""
     trials = _read_points(spark, data_dir, "losses")
     front = pareto.first_front(_loss_points(trials), "sweep_id").withColumnRenamed("point", "losses")
-    return trials.join(front, ["sweep_id", "losses"], "left_semi").select("run_id", "sweep_id", "point")
+    return hot_join(trials, front, ["sweep_id", "losses"], "left_semi").select("run_id", "sweep_id", "point")
 
 
 def pareto_front_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions.common import is_blank, is_finite, size_of
+from runloom.operators.joins import hot_join
 from runloom.sources.tables import read_tables
 
 ALIVE_STATES = ("pending", "running")
@@ -31,7 +32,7 @@ def is_bad_objective(objective: Column) -> Column:
 def single_objective_trials(sweeps: DataFrame, runs: DataFrame) -> DataFrame:
     """The runs of sweeps with one ``metric``, together with it, its ``sign`` and the sweep's ``pruner``."""
     objectives = sweeps.where(F.isnotnull("metric")).withColumn("sign", sign_of(F.col("goal")))
-    return runs.join(objectives.select("sweep_id", "metric", "sign", "pruner"), "sweep_id")
+    return hot_join(runs, objectives.select("sweep_id", "metric", "sign", "pruner"), "sweep_id")
 
 
 def read_study(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +43,7 @@ def read_study(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def objective_rows(history: DataFrame, trials: DataFrame) -> DataFrame:
     """The history rows with a value for their trial's own metric, joined to the trial; repeats are still in."""
-    return history.where(F.isnotnull("value")).join(trials, ["run_id", "metric"])
+    return hot_join(history.where(F.isnotnull("value")), trials, ["run_id", "metric"])
 
 
 def reports_of(history: DataFrame, trials: DataFrame, *columns: str) -> DataFrame:
@@ -81,7 +82,7 @@ def multi_objective_sweeps(sweeps: DataFrame) -> DataFrame:
 
 def ended_trials(sweeps: DataFrame, runs: DataFrame) -> DataFrame:
     """The runs of ``sweeps`` that are no longer alive, with their sweep's ``objectives``."""
-    return runs.where(~is_alive()).join(sweeps.select("sweep_id", "objectives"), "sweep_id")
+    return hot_join(runs.where(~is_alive()), sweeps.select("sweep_id", "objectives"), "sweep_id")
 
 
 def final_points(history: DataFrame, trials: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def final_points(history: DataFrame, trials: DataFrame) -> DataFrame:
     )
     steps = (
         history.where(is_finite("value"))
-        .join(wanted, ["run_id", "metric"])
+        .transform(hot_join, wanted, ["run_id", "metric"])
         .groupBy("run_id", "step", "n_objectives")
         .agg(F.sort_array(F.collect_set(F.struct("place", "value")))["value"].alias("point"))
     )

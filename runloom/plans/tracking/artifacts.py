@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from runloom.functions import names
 from runloom.functions.common import or_else
 from runloom.operators import ordered
+from runloom.operators.joins import hot_join
 from runloom.operators.rows import union_all
 from runloom.plans.config import JobConfig, with_settings
 from runloom.sources.tables import read_table, read_tables
@@ -28,7 +29,7 @@ def resolve_artifacts(requests: DataFrame, artifact_events: DataFrame) -> DataFr
     details = F.struct("version", "artifact_type", "description", "aliases", "commit_hash")
     meant = F.min_by(details, F.struct(-F.col("version"), "event_id")).alias("meant")
     versions = labelled_versions(artifact_events).groupBy(*LABEL_KEY).agg(meant).select(*LABEL_KEY, "meant.*")
-    return requests.withColumns(names.split_reference("artifact")).join(versions, LABEL_KEY, "left")
+    return hot_join(requests.withColumns(names.split_reference("artifact")), versions, LABEL_KEY, "left")
 
 
 def artifact_ref_parsing(spark: SparkSession, data_dir: str) -> DataFrame:

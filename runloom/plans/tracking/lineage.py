@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions.names import versioned
 from runloom.operators.closure import shortest_paths
+from runloom.operators.joins import hot_join, many_to_many_join
 from runloom.sources.tables import read_table
 
 
@@ -17,7 +18,7 @@ def touched_versions(artifact_events: DataFrame, action: str, name: str) -> Data
 def derivations(artifact_events: DataFrame) -> DataFrame:
     """Every ``source`` version, each ``target`` that derives from it, and the fewest runs between them."""
     used, logged = touched_versions(artifact_events, "use", "source"), touched_versions(artifact_events, "log", "target")
-    return shortest_paths(used.join(logged, "run_id"))
+    return shortest_paths(many_to_many_join(used, logged, "run_id"))
 
 
 def artifact_upstream_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +32,9 @@ def downstream_impact(artifact_events: DataFrame, artifact_type: str) -> DataFra
     nodes = artifact_events.where(F.col("artifact_type") == artifact_type)
     nodes = nodes.select(versioned("artifact", "version").alias("source")).distinct()
     itself = nodes.select("source", F.col("source").alias("target"), F.lit(0).alias("depth"))
-    affected = derivations(artifact_events).join(nodes, "source", "left_semi").unionByName(itself)
+    affected = hot_join(derivations(artifact_events), nodes, "source", "left_semi").unionByName(itself)
     versions = affected.groupBy("source").agg((F.count("*") - 1).alias("n_descendants"), F.max("depth").alias("max_depth"))
-    users = affected.join(touched_versions(artifact_events, "use", "target"), "target")
+    users = many_to_many_join(affected, touched_versions(artifact_events, "use", "target"), "target")
     runs = users.groupBy("source").agg(F.count_distinct("run_id").alias("n_runs"))
     return versions.join(runs, "source", "left").fillna(0, "n_runs").withColumnRenamed("source", "node")
 

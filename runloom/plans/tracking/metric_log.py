@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions import variant
+from runloom.operators.joins import hot_join
 from runloom.operators.ordered import number_rows
 from runloom.plans.config import JobConfig
 from runloom.plans.evals import log
@@ -48,4 +49,4 @@ def metric_log_append(spark: SparkSession, data_dir: str, config: JobConfig = Jo
     history, summary = append_history(config.open_store(spark), logged_numbers(log.read_log(spark, data_dir)))
     last_steps = summary.select(*SERIES_KEY, F.col("step").alias("last_step"))
     is_latest = (F.col("step") == F.col("last_step")).alias("is_latest")
-    return history.join(last_steps, SERIES_KEY).select("run_id", "step", "metric", "value", is_latest)
+    return hot_join(history, last_steps, SERIES_KEY).select("run_id", "step", "metric", "value", is_latest)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions.common import ColumnOrName, is_finite
+from runloom.operators.joins import hot_join
 from runloom.operators.ordered import number_rows
 from runloom.plans.config import JobConfig
 from runloom.sources.store import Store
@@ -36,7 +37,7 @@ def line_series(history: DataFrame, runs: DataFrame, metric: str) -> DataFrame:
     points = _distinct_points(history.where((F.col("metric") == metric) & is_finite("value"))).drop("metric")
     return (
         number_rows(points, ["run_id"], ["step"], "point_no")
-        .join(runs, "run_id")
+        .transform(hot_join, runs, "run_id")
         .select("run_id", "step", "entity", "project", F.col("name").alias("run_name"), "point_no", "value")
     )
 
@@ -73,7 +74,7 @@ def latest_values(history: DataFrame) -> DataFrame:
 def report_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every run's latest value of every metric, for the bar charts of its project's report."""
     history, runs = read_tables(spark, data_dir, "metric_history", "runs")
-    latest = latest_values(history).join(runs, "run_id")
+    latest = hot_join(latest_values(history), runs, "run_id")
     return latest.select("run_id", "metric", "entity", "project", "last_step", "last_value", "n_values")
 
 
@@ -86,7 +87,7 @@ def approx_metric_percentiles(spark: SparkSession, data_dir: str, rank_error: fl
     estimates = F.percentile_approx("value", list(PERCENTILES.values()), int(1 / rank_error)).alias("estimates")
     return (
         _distinct_points(history.where(is_finite("value")))
-        .join(runs, "run_id")
+        .transform(hot_join, runs, "run_id")
         .groupBy("entity", "project", "metric")
         .agg(F.count("*").alias("n_values"), estimates)
         .withColumns({name: F.col("estimates")[place] for place, name in enumerate(PERCENTILES)})

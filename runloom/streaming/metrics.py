@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from runloom.functions.common import is_finite, or_else
 from runloom.operators import ordered
+from runloom.operators.joins import hot_join
 from runloom.operators.quantiles import exact_quantiles
 from runloom.operators.rows import union_all
 from runloom.plans.sweeps.trials import is_alive, loss, objective_rows, read_study, reports_of
+from runloom.session import is_small
 from runloom.sources.scratch import materialize, reusable
 from runloom.sources.store import Store
 from runloom.streaming.runner import Journal, ReplayConfig, batch_writer, replay
@@ -53,6 +55,17 @@ def stream_metric_history(spark: SparkSession, data_dir: str, config: ReplayConf
     )
 
 
+def new_points(points: DataFrame, trials: DataFrame) -> DataFrame:
+    """The stream's points without repeats; they include those for the metrics of ``trials``.
+
+    A stream is planned without adaptive execution, so a shuffle join within it would give a hot run to one task. The
+    real join therefore follows per batch. Only if the trials are few enough to broadcast are points sifted here.
+    """
+    if is_small(trials):
+        points = points.join(F.broadcast(trials), ["run_id", "metric"], "left_semi")
+    return points.select(*POINT_KEY, "value").dropDuplicates(POINT_KEY)
+
+
 def advance_lifecycles(states: DataFrame, journal: Journal) -> DataFrame:
     """The new states of the trials that got values.
 
@@ -75,7 +88,7 @@ def advance_lifecycles(states: DataFrame, journal: Journal) -> DataFrame:
     counts = or_else(F.col("last_step") < F.col("cut"), True)
     counted_step = F.when(counts, F.col("last_step"))
     return (
-        parts.join(cuts, "run_id", "left")
+        hot_join(parts, cuts, "run_id", "left")
         .groupBy("run_id", "sign")
         .agg(
             F.min("pruned_step").alias("pruned_step"),
@@ -105,7 +118,8 @@ def follow_run_lifecycle(points: DataFrame, trials: DataFrame, store: Store) ->
     trials = materialize(trials.select("run_id", "metric", "sign", "state"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        journal = Journal.extend(store, "trial_values", batch, batch_id)
+        values = objective_rows(materialize(batch, store.spark), trials).select("run_id", "sign", "step", "value")
+        journal = Journal.extend(store, "trial_values", values, batch_id)
         advanced = advance_lifecycles(store.read_or_empty("trial_states", LIFECYCLE_STATE), journal)
         store.upsert("trial_states", advanced, ["run_id"], batch_id)
         changed = store.last_change("trial_states")
@@ -113,8 +127,7 @@ def follow_run_lifecycle(points: DataFrame, trials: DataFrame, store: Store) ->
         affected = trials.join(changed, "run_id", "left_semi") if store.latest_version("closing_records") else trials
         store.upsert("closing_records", closing_records(affected, changed), ["run_id"], batch_id)
 
-    values = objective_rows(points, trials).select("run_id", "sign", "step", "value").dropDuplicates(["run_id", "step"])
-    return batch_writer(values, store, "run_lifecycle", apply)
+    return batch_writer(new_points(points, trials), store, "run_lifecycle", apply)
 
 
 def stream_run_lifecycle(spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig()) -> DataFrame:
@@ -131,10 +144,10 @@ def stream_run_lifecycle(spark: SparkSession, data_dir: str, config: ReplayConfi
 def step_medians(history: DataFrame, trials: DataFrame, min_trials: int) -> DataFrame:
     """The ``threshold`` of each step in sweeps with enough completed trials: the median of their values there."""
     watched = trials.where(F.col("state") == "running").select("sweep_id").distinct()
-    reports = reusable(reports_of(history, trials.where(~is_alive()).join(watched, "sweep_id"), "sweep_id"))
+    reports = reusable(reports_of(history, hot_join(trials.where(~is_alive()), watched, "sweep_id"), "sweep_id"))
     sizes = reports.groupBy("sweep_id").agg(F.count_distinct("run_id").alias("n_trials"))
     medians = exact_quantiles(reports, ["sweep_id", "step"], "value", {"threshold": 0.5})
-    return medians.join(sizes.where(F.col("n_trials") >= min_trials), "sweep_id").select("sweep_id", "step", "threshold")
+    return hot_join(medians, sizes.where(F.col("n_trials") >= min_trials), "sweep_id").select("sweep_id", "step", "threshold")
 
 
 def advance_verdicts(states: DataFrame, journal: Journal) -> DataFrame:
@@ -158,19 +171,16 @@ def advance_verdicts(states: DataFrame, journal: Journal) -> DataFrame:
 def follow_pruning(points: DataFrame, trials: DataFrame, thresholds: DataFrame, store: Store) -> DataStreamWriter:
     """Keep a row per running trial in ``pruning_verdicts``; it has a ``threshold`` if the trial is to be stopped."""
     running = materialize(trials.where(F.col("state") == "running").select("run_id", "sweep_id", "metric", "sign"))
+    thresholds = materialize(thresholds)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        journal = Journal.extend(store, "live_reports", batch, batch_id)
+        reports = objective_rows(materialize(batch, store.spark), running).drop("metric")
+        reports = hot_join(reports, thresholds, ["sweep_id", "step"], "left")
+        journal = Journal.extend(store, "live_reports", reports, batch_id)
         advanced = advance_verdicts(store.read_or_empty("pruning_verdicts", PRUNING_STATE), journal)
         store.upsert("pruning_verdicts", advanced, ["run_id"], batch_id)
 
-    reports = (
-        objective_rows(points.where(is_finite("value")), running)
-        .select("run_id", "sweep_id", "sign", "step", "value")
-        .dropDuplicates(["run_id", "step"])
-        .join(materialize(thresholds), ["sweep_id", "step"], "left")
-    )
-    return batch_writer(reports, store, "pruning", apply)
+    return batch_writer(new_points(points.where(is_finite("value")), running), store, "pruning", apply)
 
 
 def stream_prune(spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig(), min_trials: int = 5) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from runloom.functions import seeded
 from runloom.functions.common import or_else
+from runloom.operators.joins import hot_join
 from runloom.plans.config import JobConfig
 from runloom.sources.scratch import scratch_scope
 from runloom.sources.store import Store
@@ -49,7 +50,7 @@ class Journal:
 
     def new_and_earlier_of(self, keys: DataFrame) -> DataFrame:
         """The new rows, and the earlier rows that agree with a row of ``keys``."""
-        return self.new.unionByName(self.earlier.join(keys, keys.columns, "left_semi"))
+        return self.new.unionByName(hot_join(self.earlier, keys, keys.columns, "left_semi"))
 
     def resume(self, states: DataFrame, key: str, place: Column, reached: str) -> tuple[DataFrame, DataFrame]:
         """The ``states`` that the new rows can build on, and the rows that are still to be worked in.

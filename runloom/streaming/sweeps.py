@@ -60,17 +60,18 @@ def follow_misconfigured_runs(
     runs: DataFrame, sweeps: DataFrame, history: DataFrame, store: Store, limit: int = MAX_STREAK
 ) -> DataStreamWriter:
     """Keep each sweep's streak in ``breaker_states``, and one record per stopped sweep in ``stopped_sweeps``."""
+    logged = materialize(misconfiguration.logged_metrics(history))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        journal = Journal.extend(store, "trial_endings", batch, batch_id)
+        trials = single_objective_trials(sweeps, materialize(batch, store.spark))
+        journal = Journal.extend(store, "trial_endings", misconfiguration.judge_endings(trials, logged), batch_id)
         advanced = advance_breakers(store.read_or_empty("breaker_states", BREAKER_STATE), journal, limit)
         states = store.upsert("breaker_states", advanced, ["sweep_id"], batch_id)
         # A late good trial can withdraw a stop, so the list is replaced and not added to.
         store.publish("stopped_sweeps", states.where("stopped").select("sweep_id", "last.*"))
 
-    logged = materialize(misconfiguration.logged_metrics(history))
-    endings = misconfiguration.judge_endings(single_objective_trials(sweeps, runs), logged).dropDuplicates(["run_id"])
-    return batch_writer(endings, store, "misconfigured_runs", apply)
+    ended = runs.where(F.isnotnull("sweep_id") & F.isnotnull("finished_at")).select("sweep_id", *FINISH_ORDER, "state")
+    return batch_writer(ended.dropDuplicates(["run_id"]), store, "misconfigured_runs", apply)
 
 
 def stream_misconfigured_breaker(spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig()) -> DataFrame:
