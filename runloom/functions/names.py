@@ -22,7 +22,7 @@ def split_reference(reference: ColumnOrName) -> dict[str, Column]:
 
 
 def parse_reference(reference: ColumnOrName) -> dict[str, Column]:
-    """Whether a reference is ``valid`` and, if so, its ``entity``, ``project``, ``name`` and ``version`` or ``alias``."""
+    """Whether a reference is ``valid``, and its ``entity``, ``project``, ``name`` and ``version`` or ``alias``."""
     bare = without_scheme(reference)
     valid = bare.rlike(r"\A[^/:]+/[^/:]+/[^/:]+:[^/:]+\z")
     entity, project, name, label = (F.when(valid, F.split(bare, "[/:]"))[i] for i in range(4))

@@ -39,7 +39,9 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     n_blocks = F.ceil(n_left / block_rows(left.sparkSession) * n_right)
     sizes = left.groupBy(key).agg(F.count("*").alias("_n_left"))
     sizes = sizes.join(right.groupBy(key).agg(F.count("*").alias("_n_right")), key)
-    large = materialize(sizes.where(n_blocks > 1).withColumn("_n_tiles", F.least(n_blocks, F.lit(TILES_PER_TASK * n_tasks))))
+    large = materialize(
+        sizes.where(n_blocks > 1).withColumn("_n_tiles", F.least(n_blocks, F.lit(TILES_PER_TASK * n_tasks)))
+    )
 
     def tiled(side: DataFrame, is_salted: Column) -> DataFrame:
         tiles = (

@@ -17,7 +17,8 @@ from runloom.sources.store import Store
 from runloom.sources.tables import read_table, read_tables
 
 RETRY_SETTINGS = "retry struct<attempts: int, backoff: struct<multiplier: double, max: double>>"
-DISPATCH_SETTINGS = f"owner string, repo string, ref string, workflow string, inputs {variant.MEMBERS}, {RETRY_SETTINGS}"
+DISPATCH_SETTINGS = f"""
+    owner string, repo string, ref string, workflow string, inputs {variant.MEMBERS}, {RETRY_SETTINGS}"""
 NOTICE_SETTINGS = f"artifact string, title string, color string, webhook_url string, {RETRY_SETTINGS}"
 
 
@@ -45,8 +46,10 @@ def _retry_policy() -> Column:
 def send_and_log(store: Store, name: str, requests: DataFrame, sender: Sender | None, *shown: str) -> DataFrame:
     """Deliver the ``requests`` marked ``is_valid``, and upsert how each ended, with the columns ``shown``, into a log.
 
-    A request that the log already has as delivered is not sent again, so a rerun retries only the others.
+    A request that the log already has as delivered is not sent again, so a rerun retries only the others. For that
+    reason a dry run keeps a log of its own, ``NAME_dry_run``.
     """
+    name = name if sender else f"{name}_dry_run"
     if store.latest_version(name):
         requests = requests.join(store.read(name).where(F.col("status") == "delivered"), "idempotency_key", "left_anti")
     valid = requests.where("is_valid")
@@ -73,7 +76,9 @@ def dispatch_requests(runs: DataFrame) -> DataFrame:
     )
 
 
-def workflow_dispatch_delivery(spark: SparkSession, data_dir: str, config: DeliveryConfig = DeliveryConfig()) -> DataFrame:
+def workflow_dispatch_delivery(
+    spark: SparkSession, data_dir: str, config: DeliveryConfig = DeliveryConfig()
+) -> DataFrame:
     """Deliver a workflow-dispatch request for every webhook run, with bounded retries, and log how each ended.
 
     The run id is the idempotency key. Access tokens are the sender's business and appear in no payload or log.
@@ -89,9 +94,8 @@ def notice_cards(notices: DataFrame, hub_url: str) -> DataFrame:
     def facts(document: Column) -> Column:
         # Whoever knows a webhook's address can post to it, so the card does not show it.
         shown = F.map_filter(variant.members(document), lambda name, _: name != "webhook_url")
-        return F.transform(
-            F.map_entries(shown), lambda fact: F.struct(fact["key"].alias("name"), F.to_json(fact["value"]).alias("value"))
-        )
+        as_json = F.transform_values(shown, lambda _, value: F.to_json(value))
+        return F.map_entries(as_json).cast("array<struct<name: string, value: string>>")
 
     name = names.base_name("artifact")
     details = {
@@ -108,7 +112,9 @@ def notice_cards(notices: DataFrame, hub_url: str) -> DataFrame:
         facts(F.try_parse_json("config")).alias("config_facts"),
         "link",
     )
-    return notices.withColumns(details).select("run_id", "title", "color", *described, "link", F.to_json(card).alias("card"))
+    return notices.withColumns(details).select(
+        "run_id", "title", "color", *described, "link", F.to_json(card).alias("card")
+    )
 
 
 def deploy_notice_cards(spark: SparkSession, data_dir: str, config: NoticeConfig = NoticeConfig()) -> DataFrame:

@@ -50,7 +50,10 @@ def latency_summary(runs: DataFrame, history: DataFrame) -> DataFrame:
         F.max(F.when(F.col("variant") == variant, F.col("mean"))).over(Window.partitionBy("run_id"))
         for variant in LATENCY_METRICS.values()
     )
-    summary = exact_quantiles(measured, keys, "value", LATENCY_PERCENTILES).withColumn("speedup", F.try_divide(before, after))
+    summary = (
+        exact_quantiles(measured, keys, "value", LATENCY_PERCENTILES)
+        .withColumn("speedup", F.try_divide(before, after))
+    )
     return summary.withColumnsRenamed({"n_values": "n_rounds", "mean": "mean_ms"})
 
 

@@ -103,7 +103,9 @@ def batch_completion(spark: SparkSession, data_dir: str, config: CompletionConfi
     is_chat = size_of("messages") > 0
     answered = complete(samples.where(is_chat).drop("input"), F.struct("messages"), config.model, config.options)
     events, _ = config.open_store(spark).publish_all(
-        sampling_events=answered.select("path", "line_no", F.lit("sampling").alias("type"), sampling_payload().alias("data")),
+        sampling_events=answered.select(
+            "path", "line_no", F.lit("sampling").alias("type"), sampling_payload().alias("data")
+        ),
         skipped_inputs=samples.where(~is_chat).drop("messages"),
     )
     return events.select(

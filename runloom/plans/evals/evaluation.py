@@ -29,8 +29,12 @@ def prompts_for(requests: DataFrame, sample_lines: DataFrame) -> DataFrame:
     """The conversations that each run sends: its samples, under its system prompt if it has one."""
     parsed = with_messages(sample_lines).select("path", "line_no", "ideal", "messages")
     samples = lines_for(requests, reusable(parsed)).where(size_of("messages") > 0)
-    overridden = F.when(F.col("override_prompt").isNotNull(), chat.override_system_prompt("messages", "override_prompt"))
-    return samples.select("run_id", "eval", "model", "position", "ideal", F.coalesce(overridden, "messages").alias("messages"))
+    overridden = F.when(
+        F.col("override_prompt").isNotNull(), chat.override_system_prompt("messages", "override_prompt")
+    )
+    return samples.select(
+        "run_id", "eval", "model", "position", "ideal", F.coalesce(overridden, "messages").alias("messages")
+    )
 
 
 def evaluation_log(answers: DataFrame) -> DataFrame:

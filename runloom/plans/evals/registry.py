@@ -27,7 +27,9 @@ def registry_entries(config_files: DataFrame) -> DataFrame:
     def describe(entry, place):
         eval_id = variant.field(entry["value"], "id")
         args = variant.field(F.col("entries")[eval_id], "args", variant.MEMBERS)
-        return F.struct(place.alias("place"), entry["key"].alias("eval_name"), eval_id.alias("eval_id"), args.alias("args"))
+        return F.struct(
+            place.alias("place"), entry["key"].alias("eval_name"), eval_id.alias("eval_id"), args.alias("args")
+        )
 
     return files.select(F.col("path").alias("registry_path"), F.inline(F.transform(F.map_entries("entries"), describe)))
 

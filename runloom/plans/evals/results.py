@@ -53,7 +53,9 @@ def sample_table(lines: DataFrame, runs: DataFrame, rates: Rates) -> DataFrame:
     """
     levels = levels_side_by_side(log.events_of(lines, "sampling"), SAMPLE_KEY, "line_no", GRADING_LEVELS)
     scorings = [log.events_of(lines, name).withColumnRenamed("line_no", f"{name}_line") for name in SCORING_TYPES]
-    uses = [F.bool_or(F.col("is_event") & (F.col("event_type") == name)).alias(f"uses_{name}") for name in SCORING_TYPES]
+    uses = [
+        F.bool_or(F.col("is_event") & (F.col("event_type") == name)).alias(f"uses_{name}") for name in SCORING_TYPES
+    ]
     context = expand_struct(lines.groupBy("run_id").agg(log.first_logged("spec"), *uses), "spec")
     settings = log.eval_settings(runs).select("run_id", "model", "override_prompt", "registry_version")
 
@@ -126,7 +128,9 @@ def eval_run_summary(spark: SparkSession, data_dir: str, config: ResultsConfig =
     """
     raw, runs = read_tables(spark, data_dir, "eval_log", "runs")
     documents = [F.to_json("spec").alias("spec"), F.to_json(log.report_values(F.col("final_report"))).alias("report")]
-    needed = log.read_log(spark, data_dir).select(*LINE_KEY, "sample_id", "is_event", "event_type", "tokens", *documents)
+    needed = log.read_log(spark, data_dir).select(
+        *LINE_KEY, "sample_id", "is_event", "event_type", "tokens", *documents
+    )
     lines = materialize(needed.distinct())
     headers = lines.groupBy("run_id").agg(log.first_logged("spec"), log.first_logged("report"))
     summary = (
@@ -214,6 +218,5 @@ def approx_distinct_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     models = log.eval_settings(read_table(spark, data_dir, "runs")).where(F.col("model").isNotNull())
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("fingerprint", SKETCH_BITS))
-    return (
-        hot_join(calls, models, "run_id").groupBy("model").agg(F.count("*").alias("n_calls"), estimate.alias("approx_prompts"))
-    )
+    by_model = hot_join(calls, models, "run_id").groupBy("model")
+    return by_model.agg(F.count("*").alias("n_calls"), estimate.alias("approx_prompts"))

@@ -67,11 +67,13 @@ def eval_dataset_prompt_override(spark: SparkSession, data_dir: str, config: Job
     key = ["run_id", "path", "line_no"]
     new_input = chat.override_system_prompt("messages", "requested_prompt").alias("input")
     conversations = lines_for(requests, samples.where(F.isnotnull("messages")).drop("input"))
+    others = lines_for(requests, samples.where(F.isnull("messages")).select("path", "line_no", "input"))
     served = hot_join(requests, samples.select("path").distinct(), "path", "left_semi")
+    unserved = overriding.join(served, "run_id", "left_anti")
     rewritten, rejected, _ = store.concurrently(
         lambda: store.publish("rewritten_samples", conversations.select(*key, new_input, "ideal", "response"), "jsonl"),
-        lambda: store.publish("rejected_samples", lines_for(requests, samples.where(F.isnull("messages"))).select(*key, "input")),
-        lambda: store.publish("runs_without_samples", overriding.join(served, "run_id", "left_anti").select("run_id", "eval_name")),
+        lambda: store.publish("rejected_samples", others.select(*key, "input")),
+        lambda: store.publish("runs_without_samples", unserved.select("run_id", "eval_name")),
     )
     return rewritten.select(*key, F.lit(True).alias("ok"), F.col("input").alias("messages")).unionByName(
         rejected.select(*key, F.lit(False).alias("ok")), allowMissingColumns=True

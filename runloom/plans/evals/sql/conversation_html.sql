@@ -9,6 +9,8 @@ with turns as (
     from turns
 )
 select run_id, sample_id,
-       string_agg('<div class="message-bubble ' || parts[1] || ' ' || parts[3] || '"><div class="message-role">' || parts[1]
-                  || '</div><div class="message-content">' || parts[2] || '</div></div>', chr(10) order by place) as html
+       string_agg('<div class="message-bubble ' || parts[1] || ' ' || parts[3] || '"><div class="message-role">'
+           || parts[1]
+                  || '</div><div class="message-content">' || parts[2] || '</div></div>', chr(10) order by place)
+                      as html
 from escaped group by all

@@ -7,7 +7,8 @@ with lines as (
     from {{log_lines}}
 )
 select run_id, line_no, kind,
-       kind = 'event' or (kind in ('spec', 'final_report') and line_no = min(line_no) over (partition by run_id, kind)) as kept,
+       kind = 'event' or (kind in ('spec', 'final_report') and line_no = min(line_no) over (partition by run_id, kind))
+           as kept,
        case when kind = 'event' then record ->> 'type' end as event_type,
        case when kind = 'event' then record ->> 'sample_id' end as sample_id
 from lines

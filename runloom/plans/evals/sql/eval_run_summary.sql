@@ -7,4 +7,5 @@ select run_id, eval_name, model,
             when report is not null then ['final_report'] end as report_keys,
        coalesce(n, 0) as n_rows, coalesce(tokens, 0)::bigint as tokens_generated,
        tokens_generated * coalesce(rate, 0) / 1000 as total_completion_cost
-from {{first_specs}} left join reports using (run_id) left join totals using (run_id) left join {{run_settings}} using (run_id)
+from {{first_specs}} left join reports using (run_id) left join totals using (run_id) left join {{run_settings}}
+    using (run_id)

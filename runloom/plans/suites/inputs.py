@@ -15,7 +15,8 @@ NATIVE_PROVIDERS = "lists/providers"
 
 MAX_TASKS = 4
 MODEL_FIELDS = ("model_name", "base_url", "api_key_var")
-SUITE_SETTINGS = "tasks array<string>, limit variant, model struct<model_name: string, base_url: string, api_key_var: string>"
+SUITE_SETTINGS = """
+    tasks array<string>, limit variant, model struct<model_name: string, base_url: string, api_key_var: string>"""
 CATALOG = "array<struct<tasks: array<struct<name: string>>, metadata: struct<sandbox: variant>>>"
 
 # Models of providers without native support are reached through the gateway with this prefix.
@@ -84,7 +85,11 @@ def eligible_tasks(catalogs: DataFrame, blocked_tasks: DataFrame) -> DataFrame:
     """Per catalog, the sorted ``tasks`` that are named, need no sandbox and are not blocked."""
     items = catalogs.select("path", F.inline(F.from_json("body", CATALOG))).where(F.isnull("metadata.sandbox"))
     names = items.select("path", F.explode("tasks.name").alias("task")).where(F.col("task") != "")
-    lists = hot_join(names, blocked_tasks, "task", "left_anti").groupBy("path").agg(F.collect_list("task").alias("tasks"))
+    lists = (
+        hot_join(names, blocked_tasks, "task", "left_anti")
+        .groupBy("path")
+        .agg(F.collect_list("task").alias("tasks"))
+    )
     tasks = F.sort_array(F.coalesce("tasks", F.array()))
     return catalogs.join(lists, "path", "left").select("path", tasks.alias("tasks"))
 
@@ -92,6 +97,8 @@ def eligible_tasks(catalogs: DataFrame, blocked_tasks: DataFrame) -> DataFrame:
 def eligible_task_list(spark: SparkSession, data_dir: str, config: JobConfig = JobConfig()) -> DataFrame:
     """Store, for each task catalog, the sorted JSON list of tasks that users may choose from."""
     config_files = read_table(spark, data_dir, "config_files")
-    lists = eligible_tasks(files_of_kind(config_files, "task_listing"), listed_names(config_files, BLOCKED_TASKS, "task"))
+    lists = eligible_tasks(
+        files_of_kind(config_files, "task_listing"), listed_names(config_files, BLOCKED_TASKS, "task")
+    )
     entries = config.open_store(spark).publish("task_lists", lists, "jsonl").select("path", F.posexplode("tasks"))
     return entries.select("path", (F.col("pos") + 1).cast("bigint").alias("position"), F.col("col").alias("task"))

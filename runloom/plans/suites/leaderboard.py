@@ -57,7 +57,9 @@ def merge_columns(store: Store, entries: DataFrame) -> DataFrame:
     stored = store.read_or_empty("leaderboard", incoming.schema).select(incoming.columns)
     merged = stored.union(incoming).groupBy(*COLUMN_KEY).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     placed = number_rows(merged, PROJECT, ["first", "metric_path"], "position", start=1)
-    return store.publish("leaderboard", placed.withColumns({"scorer_name": F.lit(SCORER), "should_minimize": F.lit(False)}))
+    return store.publish(
+        "leaderboard", placed.withColumns({"scorer_name": F.lit(SCORER), "should_minimize": F.lit(False)})
+    )
 
 
 def leaderboard_column_merge(

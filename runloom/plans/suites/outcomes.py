@@ -75,7 +75,11 @@ def checkpoint_statuses(runs: DataFrame, probes: DataFrame, task_results: DataFr
     healthy = servers.startup_probes(probes.where(servers.is_success()), servers.startup_windows(runs, startup_seconds))
     came_up = healthy.select("run_id", F.lit(True).alias("came_up")).distinct()
     failed = F.sort_array(F.collect_list(F.when(~or_else("success", False), F.col("task"))))
-    tasks = last_attempts(task_results).groupBy("run_id").agg(F.count("*").alias("n_tasks"), failed.alias("failed_tasks"))
+    tasks = (
+        last_attempts(task_results)
+        .groupBy("run_id")
+        .agg(F.count("*").alias("n_tasks"), failed.alias("failed_tasks"))
+    )
     status = (
         F.when(F.isnull("came_up"), "server_timeout")
         .when(is_blank("artifact_path"), "no_artifact")

@@ -7,7 +7,8 @@ select run_id,
            .regexp_replace('-+', '-', 'g').substr(1, 63).regexp_replace('^-|-$', '', 'g') as endpoint,
        case when not exists (from server_probes p
                              where p.run_id = r.run_id and status_code between 200 and 299
-                               and probed_at >= created_at and probed_at < created_at + interval 900 seconds) then 'server_timeout'
+                               and probed_at >= created_at and probed_at < created_at + interval 900 seconds)
+                                   then 'server_timeout'
             when coalesce(config ->> 'artifact_path', '') = '' then 'no_artifact'
             when failed is not null then 'tasks_failed' else 'ok' end as status,
        coalesce(n, 0) as n_tasks, coalesce(failed, []) as failed_tasks

@@ -8,7 +8,8 @@ with models as (
                    else 'compatible' end as status
     from models
 )
-select run_id, status, provider, case status when 'native' then model when 'compatible' then 'openai-api/' || model end as resolved_name,
+select run_id, status, provider, case status when 'native' then model when 'compatible' then 'openai-api/'
+           || model end as resolved_name,
        case when resolved_name like 'openai-api/%'
             then replace(upper(split_part(resolved_name, '/', 2)), '-', '_') || '_BASE_URL' end as base_url_var
 from judged

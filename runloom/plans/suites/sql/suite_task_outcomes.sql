@@ -1,6 +1,7 @@
 with tasks as (
     select run_id, task, coalesce(n_attempts, 0) as n_attempts, error, error_type,
-           case when n_attempts is null then 'not_run' when success then 'succeeded' when not success then 'unsuccessful'
+           case when n_attempts is null then 'not_run' when success then 'succeeded' when not success
+               then 'unsuccessful'
                 else 'error' end as status
     from (select distinct run_id, unnest(config ->> '$.tasks[*]') as task from runs where job = 'suite_api')
     left join {{last_attempts}} using (run_id, task)

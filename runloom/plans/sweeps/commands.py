@@ -73,7 +73,10 @@ def sweep_command_dispatch(spark: SparkSession, data_dir: str, config: JobConfig
 
 def unstarted_runs(commands: DataFrame, runs: DataFrame) -> DataFrame:
     """Per sweep and ordered run that ``runs`` does not know: its number of commands, and the first of them."""
-    orders = commands.where(closing_action().isNull()).select("sweep_id", "run_id", "issued_at", "command_id", "worker_id")
+    orders = (
+        commands.where(closing_action().isNull())
+        .select("sweep_id", "run_id", "issued_at", "command_id", "worker_id")
+    )
     ordered_runs = (
         orders.distinct()
         .groupBy("sweep_id", "run_id")

@@ -124,7 +124,10 @@ def peer_verdicts(checks: DataFrame) -> DataFrame:
 def _judge_poll(alive: DataFrame, poll: int) -> DataFrame:
     peers = alive.where(F.col("known_after") < poll)
     limits = exact_quantiles(peers, PEER_GROUP, "loss", {"limit": F.col("quantile")}).where("n_values >= min_peers")
-    behind = hot_join(alive.where(F.col("poll") == poll), limits, PEER_GROUP).where(F.col("judged_loss") > F.col("limit"))
+    behind = (
+        hot_join(alive.where(F.col("poll") == poll), limits, PEER_GROUP)
+        .where(F.col("judged_loss") > F.col("limit"))
+    )
     return pruning.first_verdicts(behind, "report_no", "step", (F.col("limit") * F.col("sign")).alias("threshold"))
 
 
@@ -137,7 +140,10 @@ def configured_verdicts(history: DataFrame, trials: DataFrame, settings: PrunerS
         pruning.patient_verdicts(history, trials.where(pruner == "patient"), settings.patience),
         peer_verdicts(materialize(peer_checks(history, trials.where(pruner.isin(*PEER_PRUNERS)), settings))),
     ]
-    bound = F.when(F.col("reason") == "below", settings.bounds.lower).when(F.col("reason") == "above", settings.bounds.upper)
+    bound = (
+        F.when(F.col("reason") == "below", settings.bounds.lower)
+        .when(F.col("reason") == "above", settings.bounds.upper)
+    )
     return trials.join(union_all(verdicts), ["run_id", "sweep_id"], "left").select(
         "run_id",
         "sweep_id",
@@ -149,7 +155,9 @@ def configured_verdicts(history: DataFrame, trials: DataFrame, settings: PrunerS
     )
 
 
-def sweep_configured_pruning(spark: SparkSession, data_dir: str, settings: PrunerSettings = PrunerSettings()) -> DataFrame:
+def sweep_configured_pruning(
+    spark: SparkSession, data_dir: str, settings: PrunerSettings = PrunerSettings()
+) -> DataFrame:
     """Replay every single-objective sweep as its scheduler would have pruned it.
 
     A scheduler works out thresholds when it polls, from the trials that it has not pruned, and applies them until

@@ -57,7 +57,9 @@ def rank_trials(completed: DataFrame) -> DataFrame:
     several = with_crowding(materialize(with_fronts(completed.where(~is_single))))
     merits = union_all([single, several.withColumn("merit", F.array("front", -F.col("crowding")))])
     standings = {"place": ordered.count(), "n_completed": ordered.count().over_group()}
-    return ordered.running(merits.select("sweep_id", "run_id", "params", "merit"), ["sweep_id"], ["merit", "run_id"], standings)
+    return ordered.running(
+        merits.select("sweep_id", "run_id", "params", "merit"), ["sweep_id"], ["merit", "run_id"], standings
+    )
 
 
 def parameter_models(ranked: DataFrame, parameters: DataFrame, population: int) -> DataFrame:
@@ -140,7 +142,9 @@ class Proposer:
             return F.array_min(F.transform(good, finish))["bin"]
 
         drawn = F.transform(F.sequence(F.lit(1), F.lit(self.config.n_candidates)), candidate)
-        best = F.array_max(F.transform(drawn, lambda at: F.struct((good[at] / other[at]).alias("gain"), at.alias("bin"))))
+        best = F.array_max(
+            F.transform(drawn, lambda at: F.struct((good[at] / other[at]).alias("gain"), at.alias("bin")))
+        )
         return (best["bin"] + self._draw("within", "param")) / F.array_size(good)
 
     def gaussian(self) -> Column:
@@ -182,7 +186,10 @@ class Proposer:
 
 def propose_trials(sweeps: DataFrame, runs: DataFrame, history: DataFrame, config: ProposalConfig) -> DataFrame:
     """One row per proposed trial and parameter, for the valid sweeps with a model-based sampler and room for more."""
-    searching = spaces.with_space(validate_sweeps(sweeps)).where(F.col("valid") & F.col("sampler").isin(*MODEL_SAMPLERS))
+    searching = (
+        spaces.with_space(validate_sweeps(sweeps))
+        .where(F.col("valid") & F.col("sampler").isin(*MODEL_SAMPLERS))
+    )
     so_far = runs.groupBy("sweep_id").agg(F.count("*").alias("n_runs"), F.max("trial_no").alias("last_no"))
     n_new = F.least(F.lit(config.n_trials), F.col("run_cap") - or_else("n_runs", 0))
     searching = materialize(
@@ -208,7 +215,9 @@ def propose_trials(sweeps: DataFrame, runs: DataFrame, history: DataFrame, confi
     return proposals.withColumns(values).select("sweep_id", "trial_no", "param", *values, "sampler", "strategy")
 
 
-def sweep_model_based_trials(spark: SparkSession, data_dir: str, config: ProposalConfig = ProposalConfig()) -> DataFrame:
+def sweep_model_based_trials(
+    spark: SparkSession, data_dir: str, config: ProposalConfig = ProposalConfig()
+) -> DataFrame:
     """Propose and store each sweep's next trials with its own model-based or evolutionary sampler.
 
     ``tpe`` and ``motpe`` use a Parzen estimator, ``cma_es`` a Gaussian fitted to the better trials, and ``nsga2``

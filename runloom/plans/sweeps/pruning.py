@@ -221,4 +221,6 @@ def prune_successive_halving(spark: SparkSession, data_dir: str, ladder: Ladder
 def prune_hyperband(spark: SparkSession, data_dir: str, ladder: Ladder = HYPERBAND_LADDER) -> DataFrame:
     """Apply Hyperband to every sweep: spread the trials over brackets, and halve successively within each."""
     history, trials = read_study(spark, data_dir)
-    return halving_verdicts(history, trials.where(F.isnotnull("trial_no")).withColumn("bracket", ladder.bracket()), ladder)
+    return halving_verdicts(
+        history, trials.where(F.isnotnull("trial_no")).withColumn("bracket", ladder.bracket()), ladder
+    )

@@ -51,14 +51,18 @@ def random_trials(sweeps: DataFrame, seed: int, fixed: Mapping[str, float | str]
         values = spaces.value_at(parameter, seeded.portable_uniform(seed, "sweep_id", "trial_no", name))
         for held, value in (fixed or {}).items():
             column = "text_value" if isinstance(value, str) else "number_value"
-            values = {key: F.when(name == held, value if key == column else None).otherwise(values[key]) for key in values}
+            values = {
+                key: F.when(name == held, value if key == column else None).otherwise(values[key]) for key in values
+            }
         return F.struct(name.alias("param"), *(value.alias(key) for key, value in values.items()))
 
     trials = count_up(sweeps.select("sweep_id", "space", "run_cap"), "run_cap", "trial_no")
     return trials.select("sweep_id", "trial_no", F.transform("space", draw).alias("params"))
 
 
-def sweep_random_trials(spark: SparkSession, data_dir: str, config: RandomSearchConfig = RandomSearchConfig()) -> DataFrame:
+def sweep_random_trials(
+    spark: SparkSession, data_dir: str, config: RandomSearchConfig = RandomSearchConfig()
+) -> DataFrame:
     """Store reproducible random trials for each sweep, up to its run cap. A sweep with a broken range is rejected."""
     sweeps = spaces.with_space(read_table(spark, data_dir, "sweeps"))
     sweeps = sweeps.withColumn("broken_ranges", F.filter("space", spaces.is_broken)["param"])
@@ -89,10 +93,14 @@ def grid_of(sweeps: DataFrame) -> DataFrame:
 
     def axis(parameter: Column, place: Column) -> Column:
         stride = combinations(F.slice("space", place + 2, F.size("space")))
-        return F.struct(parameter["param"].alias("param"), spaces.choices(parameter).alias("choices"), stride.alias("stride"))
+        return F.struct(
+            parameter["param"].alias("param"), spaces.choices(parameter).alias("choices"), stride.alias("stride")
+        )
 
     listed = sweeps.where((F.size("space") > 0) & ~F.exists("space", spaces.is_range))
-    grids = listed.select("sweep_id", F.transform("space", axis).alias("axes"), combinations(F.col("space")).alias("size"))
+    grids = listed.select(
+        "sweep_id", F.transform("space", axis).alias("axes"), combinations(F.col("space")).alias("size")
+    )
     digit = F.pmod(quotient("grid_no", F.col("stride")), F.size("choices")).cast("int")
     return (
         count_up(grids, "size", "grid_no")
@@ -107,7 +115,7 @@ def grid_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enumerate_tree(df: DataFrame, tree: Tree) -> DataFrame:
-    """Repeat each row for every combination in ``tree``, with a column per parameter that is null where it is absent."""
+    """Repeat each row for every combination in ``tree``, with a column per parameter; absent ones are null."""
     for name, values in tree.items():
         if isinstance(values, range) and values:
             options = F.sequence(F.lit(values[0]), F.lit(values[-1]), F.lit(values.step))
@@ -154,7 +162,8 @@ def shared_distributions(runs: DataFrame) -> DataFrame:
     n_trials = F.count("*").alias("n_trials")
     seen = finished.select("sweep_id", F.inline(F.array_distinct(pairs))).dropna()
     counts = seen.groupBy("sweep_id", "param", "dist").agg(n_trials)
-    return hot_join(counts, finished.groupBy("sweep_id").agg(n_trials), ["sweep_id", "n_trials"], "left_semi").select(counts.columns)
+    totals = finished.groupBy("sweep_id").agg(n_trials)
+    return hot_join(counts, totals, ["sweep_id", "n_trials"], "left_semi").select(counts.columns)
 
 
 def search_space_intersection(spark: SparkSession, data_dir: str) -> DataFrame:

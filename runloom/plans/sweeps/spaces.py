@@ -48,7 +48,7 @@ def _lattice(parameter: Column) -> tuple[Column, Column]:
 
 
 def range_value(parameter: Column, u: Column, slack: float = 0.0) -> Column:
-    """The value at ``u``, from 0 to 1, of a usable range. ``slack`` lifts a ``u`` that rounding left just below a step."""
+    """A usable range's value at ``u``, from 0 to 1. ``slack`` lifts a ``u`` that rounding left just below a step."""
     low, high = parameter["min"], parameter["max"]
     step, n_values = _lattice(parameter)
     geometric = low * F.pow(F.try_divide(high, low), u)

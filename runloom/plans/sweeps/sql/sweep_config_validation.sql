@@ -7,10 +7,13 @@ with filled as (
 select sweep_id, n_objectives, pruner, sampler,
        list_sort(list_distinct([
            case when n_objectives = 0 then 'no_metric' end,
-           case when metric is null and len([o for o in objectives if coalesce(o.name, '') = '' or coalesce(o.goal, '') = '']) > 0
+           case when metric is null and len([o for o in objectives if coalesce(o.name, '') = ''
+               or coalesce(o.goal, '') = '']) > 0
                 then 'bad_objective' end,
-           case when pruner not in ('none', 'median', 'hyperband', 'patient', 'percentile', 'halving', 'threshold') then 'bad_pruner' end,
-           case when sampler not in ('brute_force', 'cma_es', 'grid', 'intersection', 'motpe', 'nsga2', 'partial_fixed', 'random', 'tpe', 'qmc')
+           case when pruner not in ('none', 'median', 'hyperband', 'patient', 'percentile', 'halving', 'threshold')
+               then 'bad_pruner' end,
+           case when sampler not in ('brute_force', 'cma_es', 'grid', 'intersection', 'motpe', 'nsga2',
+               'partial_fixed', 'random', 'tpe', 'qmc')
                 then 'bad_sampler' end,
            case when coalesce(len(parameters), 0) = 0 then 'no_parameters' end,
            case when len([r for r in ranges if r.min is null]) > 0 then 'unknown_parameter' end,

@@ -31,7 +31,7 @@ def latest_trials(trials: DataFrame, n: int) -> DataFrame:
 
 
 def best_trials(completed: DataFrame) -> DataFrame:
-    """Per sweep, ``run_id`` and ``final_value`` of the trial that ended best, and the number of trials, ``n_completed``."""
+    """Per sweep, ``run_id`` and ``final_value`` of the trial that ended best, and ``n_completed``."""
     merit = F.struct(F.col("final_value") * F.col("sign"), "run_id", "final_value")
     best = completed.groupBy("sweep_id").agg(F.min(merit).alias("best"), F.count("*").alias("n_completed"))
     return best.select("sweep_id", "best.run_id", "best.final_value", "n_completed")
@@ -114,7 +114,10 @@ def sweep_study_resume(spark: SparkSession, data_dir: str, config: ResumeConfig
     history, trials = read_study(spark, data_dir)
     stopped = advance_studies(store, history.where(F.col("logged_at") < timestamp(config.stop_at)), trials)
     finished = advance_studies(store, history, trials)
-    completed = finished.join(trials.where(~is_alive()), "run_id", "left_semi").withColumnRenamed("value", "final_value")
+    completed = (
+        finished.join(trials.where(~is_alive()), "run_id", "left_semi")
+        .withColumnRenamed("value", "final_value")
+    )
     figures = [
         read_table(spark, data_dir, "sweeps").where(F.isnotnull("metric")).select("sweep_id"),
         trials.groupBy("sweep_id").agg(F.count("*").alias("n_trials")),

@@ -41,7 +41,10 @@ def with_crowding(trials: DataFrame) -> DataFrame:
         "highest": ordered.highest("loss").over_group(),
     }
     gap = F.col("higher") - F.col("lower")
-    room = F.when(gap.isNull(), float("inf")).otherwise(or_else(F.try_divide(gap, F.col("highest") - F.col("lowest")), 0))
+    room = (
+        F.when(gap.isNull(), float("inf"))
+        .otherwise(or_else(F.try_divide(gap, F.col("highest") - F.col("lowest")), 0))
+    )
     spaced = ordered.running(values, ["sweep_id", "front", "objective"], ["loss", "run_id"], around)
     return trials.join(spaced.groupBy("run_id").agg(F.round(F.sum(room), 12).alias("crowding")), "run_id")
 

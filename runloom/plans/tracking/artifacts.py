@@ -60,7 +60,10 @@ def versions_over_time(runs: DataFrame, artifact_events: DataFrame) -> DataFrame
         {"version_at_start": highest, "version_now": highest.over_group()},
     )
     moved = or_else(F.col("version_at_start") != F.col("version_now"), False)
-    return timeline.where(F.isnotnull("run_id")).select("run_id", "version_at_start", "version_now", moved.alias("moved"))
+    return (
+        timeline.where(F.isnotnull("run_id"))
+        .select("run_id", "version_at_start", "version_now", moved.alias("moved"))
+    )
 
 
 def artifact_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

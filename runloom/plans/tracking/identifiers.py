@@ -12,7 +12,9 @@ def label_collisions(runs: DataFrame) -> DataFrame:
     """Each named run's cluster-safe ``label``, and how many different names lead to it."""
     labelled = runs.where(F.isnotnull("name")).withColumn("label", names.cluster_label("name"))
     counts = labelled.groupBy("label").agg(F.count_distinct("name").alias("n_names"))
-    return hot_join(labelled, counts, "label").select("run_id", "label", "n_names", (F.col("n_names") > 1).alias("collides"))
+    return hot_join(labelled, counts, "label").select(
+        "run_id", "label", "n_names", (F.col("n_names") > 1).alias("collides")
+    )
 
 
 def run_label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,10 @@ def decode_parents(runs: DataFrame) -> DataFrame:
     children = runs.where(F.isnotnull("parent_ref")).withColumn("parent_run_id", names.decode_run_id("parent_ref"))
     parents = runs.select(F.col("run_id").alias("parent_run_id"), F.lit(True).alias("exists"))
     status = F.when(F.isnull("parent_run_id"), "malformed").when(F.col("exists"), "known").otherwise("unknown")
-    return hot_join(children, parents, "parent_run_id", "left").select("run_id", "parent_run_id", status.alias("status"))
+    return (
+        hot_join(children, parents, "parent_run_id", "left")
+        .select("run_id", "parent_run_id", status.alias("status"))
+    )
 
 
 def parent_run_decoding(spark: SparkSession, data_dir: str) -> DataFrame:

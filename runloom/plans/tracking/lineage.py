@@ -17,7 +17,8 @@ def touched_versions(artifact_events: DataFrame, action: str, name: str) -> Data
 
 def derivations(artifact_events: DataFrame) -> DataFrame:
     """Every ``source`` version, each ``target`` that derives from it, and the fewest runs between them."""
-    used, logged = touched_versions(artifact_events, "use", "source"), touched_versions(artifact_events, "log", "target")
+    used = touched_versions(artifact_events, "use", "source")
+    logged = touched_versions(artifact_events, "log", "target")
     return shortest_paths(many_to_many_join(used, logged, "run_id"))
 
 
@@ -33,7 +34,9 @@ def downstream_impact(artifact_events: DataFrame, artifact_type: str) -> DataFra
     nodes = nodes.select(versioned("artifact", "version").alias("source")).distinct()
     itself = nodes.select("source", F.col("source").alias("target"), F.lit(0).alias("depth"))
     affected = hot_join(derivations(artifact_events), nodes, "source", "left_semi").unionByName(itself)
-    versions = affected.groupBy("source").agg((F.count("*") - 1).alias("n_descendants"), F.max("depth").alias("max_depth"))
+    versions = affected.groupBy("source").agg(
+        (F.count("*") - 1).alias("n_descendants"), F.max("depth").alias("max_depth")
+    )
     users = many_to_many_join(affected, touched_versions(artifact_events, "use", "target"), "target")
     runs = users.groupBy("source").agg(F.count_distinct("run_id").alias("n_runs"))
     return versions.join(runs, "source", "left").fillna(0, "n_runs").withColumnRenamed("source", "node")

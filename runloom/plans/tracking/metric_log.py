@@ -33,7 +33,10 @@ def append_history(store: Store, rows: DataFrame) -> tuple[DataFrame, DataFrame]
     stored = store.read_or_empty("history", rows.schema)
     added = materialize(rows.join(stored, [*SERIES_KEY, "line_no", "step"], "left_anti"))
     latest = added.drop("line_no")
-    known = store.read_or_empty("summary", latest.schema).join(latest.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
+    known = (
+        store.read_or_empty("summary", latest.schema)
+        .join(latest.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
+    )
     last_values = (
         known.unionByName(latest)
         .groupBy(*SERIES_KEY)

@@ -67,7 +67,11 @@ def latest_values(history: DataFrame) -> DataFrame:
     return (
         _distinct_points(history.where(F.isnotnull("value")))
         .groupBy("run_id", "metric")
-        .agg(F.max("step").alias("last_step"), F.max_by("value", "step").alias("last_value"), F.count("*").alias("n_values"))
+        .agg(
+            F.max("step").alias("last_step"),
+            F.max_by("value", "step").alias("last_value"),
+            F.count("*").alias("n_values"),
+        )
     )
 
 

@@ -54,7 +54,7 @@ def summed_gradient(shards: DataFrame, weights: np.ndarray) -> tuple[int, float,
 
 
 def train_softmax(examples: DataFrame, epochs: int, learning_rate: float) -> tuple[np.ndarray, pa.Table]:
-    """Make one full gradient step per epoch, from zero weights; return the weights and a row of ``PROGRESS`` per epoch."""
+    """Make one full gradient step per epoch, from zero weights; return the weights and the ``PROGRESS`` table."""
     weights, progress = np.zeros((N_PIXELS + 1, N_CLASSES)), []
     shards = spread(examples.select("pixels", "label")).persist()
     try:
@@ -70,7 +70,9 @@ def train_softmax(examples: DataFrame, epochs: int, learning_rate: float) -> tup
     return weights, pa.Table.from_pylist(progress, PROGRESS)
 
 
-def data_parallel_training(spark: SparkSession, data_dir: str, config: DataParallelConfig = DataParallelConfig()) -> DataFrame:
+def data_parallel_training(
+    spark: SparkSession, data_dir: str, config: DataParallelConfig = DataParallelConfig()
+) -> DataFrame:
     """Train one linear classifier on the sharded training images, store it, and log the loss after every epoch."""
     images = training_images(read_table(spark, data_dir, "images"))
     examples = images.where(F.col("label").between(0, N_CLASSES - 1) & is_whole_image())

@@ -31,7 +31,7 @@ Tokenizer = Callable[[list[str]], list[list[str]]]
 
 
 def pad_tokens(documents: DataFrame, max_tokens: int, tokenizer: Tokenizer | None = None) -> DataFrame:
-    """Replace ``text`` by exactly ``max_tokens`` tokens and their attention mask; ``n_tokens`` counts the whole text."""
+    """Replace ``text`` by exactly ``max_tokens`` tokens and their attention mask; ``n_tokens`` counts them all."""
     if tokenizer:
         texts = documents.fillna("", "text")
         split = map_batches(texts, "text", "tokens", "array<string>", tokenizer, TOKENIZER_BATCH, Retry(attempts=1))

@@ -36,7 +36,10 @@ class GenerationConfig(JobConfig):
 def check_requests(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The image requests that can be served, and the others with their ``problems``."""
     problems = failed_checks(
-        {"fp_bits": ~or_else("fp_bits", 0).isin(*FLOAT_WIDTHS), "scheduler": ~or_else("scheduler", "").isin(*SCHEDULERS)}
+        {
+            "fp_bits": ~or_else("fp_bits", 0).isin(*FLOAT_WIDTHS),
+            "scheduler": ~or_else("scheduler", "").isin(*SCHEDULERS),
+        }
     )
     requests = with_settings(runs, REQUEST_SETTINGS, "image_prompts").withColumn("problems", problems)
     is_valid = F.size("problems") == 0
@@ -69,10 +72,13 @@ def generate_images(requests: DataFrame, config: GenerationConfig) -> DataFrame:
     # Generating costs far more than moving prompts: even out the tasks, then let each load every model only once.
     queued = prompts.select(*shown, F.struct(*settings, "prompt", "seed").alias("request"))
     queued = queued.repartition(parallelism(requests.sparkSession)).sortWithinPartitions("request")
-    return map_batches(queued, "request", "image", "binary", config.model, config.batch_size, config.retry).drop("request")
+    painted = map_batches(queued, "request", "image", "binary", config.model, config.batch_size, config.retry)
+    return painted.drop("request")
 
 
-def prompt_image_generation(spark: SparkSession, data_dir: str, config: GenerationConfig = GenerationConfig()) -> DataFrame:
+def prompt_image_generation(
+    spark: SparkSession, data_dir: str, config: GenerationConfig = GenerationConfig()
+) -> DataFrame:
     """Generate and store an image for every prompt of every valid request, with the configured model."""
     requests, rejected = check_requests(read_table(spark, data_dir, "runs"))
     images = generate_images(requests, config)

@@ -65,7 +65,7 @@ def _score_matrix(scores: pd.Series) -> np.ndarray:
 
 
 def evaluate_metric(examples: DataFrame, keys: Sequence[str], metric: Metric) -> DataFrame:
-    """One row per group of ``keys``: ``n_examples`` and the metric's values over the group's ``scores`` and ``label``."""
+    """One row per group of ``keys``: ``n_examples`` and the metric's values over ``scores`` and ``label``."""
     examples = examples.select(*keys, "scores", "label")
     measured = (_measure_in_parts if metric.finish else _measure_whole)(examples, list(keys), metric)
     values = (F.col("values")[place].alias(name) for place, name in enumerate(metric.names))
@@ -107,7 +107,9 @@ def _measure_whole(examples: DataFrame, keys: list[str], metric: Metric) -> Data
 
     def measure(group: pd.DataFrame) -> pd.DataFrame:
         result = metric.measure(_score_matrix(group["scores"]), group["label"].to_numpy())
-        return group[keys].head(1).assign(n_examples=len(group), values=[[float(result[name]) for name in metric.names]])
+        return group[keys].head(1).assign(
+            n_examples=len(group), values=[[float(result[name]) for name in metric.names]]
+        )
 
     schema = examples.select(*keys).schema.add("n_examples", "long").add("values", ArrayType(DoubleType()))
     return examples.groupBy(*keys).applyInPandas(measure, schema)
@@ -138,7 +140,10 @@ def classifier_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_class_names(spark: SparkSession, data_dir: str, names: Sequence[str] = GARMENT_CLASSES) -> DataFrame:
     """Name the predicted and the true class of every example that has one score for each of ``names``."""
-    examples = read_table(spark, data_dir, "class_scores").where((F.size("scores") == len(names)) & are_comparable("scores"))
+    examples = (
+        read_table(spark, data_dir, "class_scores")
+        .where((F.size("scores") == len(names)) & are_comparable("scores"))
+    )
     predictions = examples.select(*EPOCH_KEY, "example_no", argmax("scores").alias("predicted"), "label").distinct()
     named = {"class_name": class_name("predicted", names), "label_name": class_name("label", names)}
     return predictions.withColumns(named).drop("label")

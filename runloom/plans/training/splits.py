@@ -50,12 +50,14 @@ def seeded_subsets(
 
 def with_positions(df: DataFrame, group: str, *order: str | Column) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the group's ``n_rows``."""
-    numbered = ordered.running(df, [group], order, {"position": ordered.count(), "n_rows": ordered.count().over_group()})
+    numbered = ordered.running(
+        df, [group], order, {"position": ordered.count(), "n_rows": ordered.count().over_group()}
+    )
     return numbered.withColumn("position", F.col("position") - 1)
 
 
 def tail_subset(n_used: Column, validation_percent: int) -> Column:
-    """By ``position``: ``train``, then the last share of the first ``n_used`` rows as ``validation``, then ``unused``."""
+    """By ``position``: ``train``, then the tail of the first ``n_used`` rows as ``validation``, then ``unused``."""
     position = F.col("position")
     n_train = quotient(n_used * (100 - validation_percent), 100)
     return F.when(position < n_train, "train").when(position < n_used, "validation").otherwise("unused")

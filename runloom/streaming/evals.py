@@ -42,7 +42,7 @@ def _contributions(samples: DataFrame, sign: int) -> DataFrame:
 
 
 def follow_eval_logs(log_lines: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep ``live_samples`` and ``live_totals`` up to date, and collect ``broken_lines``.
+    """Keep ``live_samples`` and ``live_totals`` up to date, and collect ``live_broken_lines``.
 
     Totals move by the difference that the changed samples make, so a run is never summed up again.
     """
@@ -62,7 +62,7 @@ def follow_eval_logs(log_lines: DataFrame, store: Store) -> DataStreamWriter:
         store.upsert("live_totals", totals, ["run_id"], batch_id)
         store.upsert("live_samples", samples, SAMPLE_KEY, batch_id)
         broken = changes.where(F.isnotnull("broken")).select("run_id", "broken.*")
-        store.upsert("broken_lines", broken, log.LINE_KEY, batch_id)
+        store.upsert("live_broken_lines", broken, log.LINE_KEY, batch_id)
 
     return batch_writer(log_changes(log_lines), store, "eval_logs", apply)
 

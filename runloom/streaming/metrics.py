@@ -20,9 +20,9 @@ from runloom.streaming.runner import Journal, ReplayConfig, batch_writer, replay
 POINT_KEY = ["run_id", "step", "metric"]
 
 LIFECYCLE_STATE = """
-    run_id string, sign int, pruned_step bigint, n_values bigint, best_value double, last_step bigint, last_value double"""
-PRUNING_STATE = """
-    run_id string, sweep_id string, sign int, step bigint, best_value double, threshold double"""
+    run_id string, sign int, pruned_step bigint,
+    n_values bigint, best_value double, last_step bigint, last_value double"""
+PRUNING_STATE = "run_id string, sweep_id string, sign int, step bigint, best_value double, threshold double"
 
 
 def follow_metric_history(points: DataFrame, store: Store, repeats_within: str | None = None) -> DataStreamWriter:
@@ -147,7 +147,10 @@ def step_medians(history: DataFrame, trials: DataFrame, min_trials: int) -> Data
     reports = reusable(reports_of(history, hot_join(trials.where(~is_alive()), watched, "sweep_id"), "sweep_id"))
     sizes = reports.groupBy("sweep_id").agg(F.count_distinct("run_id").alias("n_trials"))
     medians = exact_quantiles(reports, ["sweep_id", "step"], "value", {"threshold": 0.5})
-    return hot_join(medians, sizes.where(F.col("n_trials") >= min_trials), "sweep_id").select("sweep_id", "step", "threshold")
+    return (
+        hot_join(medians, sizes.where(F.col("n_trials") >= min_trials), "sweep_id")
+        .select("sweep_id", "step", "threshold")
+    )
 
 
 def advance_verdicts(states: DataFrame, journal: Journal) -> DataFrame:
@@ -161,7 +164,9 @@ def advance_verdicts(states: DataFrame, journal: Journal) -> DataFrame:
     followed = ordered.running(reports, ["run_id"], ["step"], {"best_loss": ordered.lowest(loss())})
     is_behind = F.col("best_loss") > F.col("threshold") * F.col("sign")
     state = F.struct(
-        "step", (F.col("best_loss") * F.col("sign")).alias("best_value"), F.when(is_behind, F.col("threshold")).alias("threshold")
+        "step",
+        (F.col("best_loss") * F.col("sign")).alias("best_value"),
+        F.when(is_behind, F.col("threshold")).alias("threshold"),
     )
     decisive = F.coalesce(F.min_by(state, F.when(is_behind, F.col("step"))), F.max_by(state, "step")).alias("state")
     keys = ["run_id", "sweep_id", "sign"]
@@ -183,10 +188,14 @@ def follow_pruning(points: DataFrame, trials: DataFrame, thresholds: DataFrame,
     return batch_writer(new_points(points.where(is_finite("value")), running), store, "pruning", apply)
 
 
-def stream_prune(spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig(), min_trials: int = 5) -> DataFrame:
+def stream_prune(
+    spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig(), min_trials: int = 5
+) -> DataFrame:
     """Judge running trials live against the median of their sweep's completed trials, and list those to stop."""
     store = config.open_store(spark)
     history, trials = read_study(spark, data_dir)
     medians = step_medians(history, trials, min_trials)
-    replay(spark, data_dir, "metric_history", store, config, lambda points: follow_pruning(points, trials, medians, store))
+    replay(
+        spark, data_dir, "metric_history", store, config, lambda points: follow_pruning(points, trials, medians, store)
+    )
     return store.read("pruning_verdicts").where(F.isnotnull("threshold")).drop("sign")

@@ -45,8 +45,8 @@ class Journal:
     def extend(cls, store: Store, name: str, batch: DataFrame, batch_id: int) -> "Journal":
         """Append a micro-batch to the dataset ``name``, once even if the batch is delivered again."""
         rows = store.append(name, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        new, earlier = (rows.where(test).drop("batch_id") for test in (rows.batch_id == batch_id, rows.batch_id < batch_id))
-        return cls(new, earlier)
+        new, earlier = rows.where(F.col("batch_id") == batch_id), rows.where(F.col("batch_id") < batch_id)
+        return cls(new.drop("batch_id"), earlier.drop("batch_id"))
 
     def new_and_earlier_of(self, keys: DataFrame) -> DataFrame:
         """The new rows, and the earlier rows that agree with a row of ``keys``."""

@@ -26,7 +26,11 @@ def server_statuses(windows: DataFrame, probes: DataFrame, now: Column) -> DataF
         .groupBy("run_id", "healthy_at")
         .agg(F.count_if(or_else(F.col("probed_at") < F.col("healthy_at"), True)).alias("n_failed"))
     )
-    status = F.when(F.isnotnull("healthy_at"), "healthy").when(now >= F.col("deadline"), "timed_out").otherwise("waiting")
+    status = (
+        F.when(F.isnotnull("healthy_at"), "healthy")
+        .when(now >= F.col("deadline"), "timed_out")
+        .otherwise("waiting")
+    )
     return merge_frames([windows, failures], ["run_id"], "left").select(
         "run_id",
         status.alias("status"),

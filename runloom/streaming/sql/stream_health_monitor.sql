@@ -2,7 +2,8 @@ with probes as (
     select r.run_id, created_at, probe_id, probed_at,
            min(probed_at) filter (status_code between 200 and 299) over (partition by r.run_id) as healthy_at
     from runs r
-    left join server_probes p on p.run_id = r.run_id and probed_at >= created_at and probed_at < created_at + interval 900 seconds
+    left join server_probes p on p.run_id = r.run_id and probed_at >= created_at
+        and probed_at < created_at + interval 900 seconds
     where job = 'suite_checkpoint'
 )
 select run_id,

@@ -13,17 +13,18 @@ from runloom.sources.tables import read_tables
 from runloom.streaming.runner import Journal, ReplayConfig, batch_writer, replay
 
 BREAKER_STATE = """
-    sweep_id string, stopped boolean, n_runs bigint, streak int, last struct<finished_at: timestamp_ntz, run_id: string>"""
+    sweep_id string, stopped boolean, n_runs bigint, streak int,
+    last struct<finished_at: timestamp_ntz, run_id: string>"""
 
 
 def follow_sweep_commands(stream: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep ``sweep_states`` up to date for the sweeps that get commands, and collect ``unknown_commands``."""
+    """Keep ``live_sweep_states`` up to date for the sweeps that get commands, and collect ``unknown_commands``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         journal = Journal.extend(store, "commands", batch, batch_id)
         store.append("unknown_commands", journal.new.where(commands.closing_action() == "fail_unknown_type"), batch_id)
         affected = journal.new_and_earlier_of(journal.new.select("sweep_id").distinct())
-        store.upsert("sweep_states", commands.sweep_states(commands.dispatch(affected)), ["sweep_id"], batch_id)
+        store.upsert("live_sweep_states", commands.sweep_states(commands.dispatch(affected)), ["sweep_id"], batch_id)
 
     return batch_writer(stream.drop("args", "logs").dropDuplicates(["command_id"]), store, "sweep_commands", apply)
 
@@ -42,7 +43,9 @@ def advance_breakers(states: DataFrame, journal: Journal, limit: int) -> DataFra
     """
     place = F.struct(*FINISH_ORDER)
     carried, endings = journal.resume(states, "sweep_id", place, "last")
-    so_far = carried.select("sweep_id", "last.*", F.lit(False).alias("is_good"), F.col("streak").alias("strikes"), "n_runs")
+    so_far = carried.select(
+        "sweep_id", "last.*", F.lit(False).alias("is_good"), F.col("streak").alias("strikes"), "n_runs"
+    )
     streaks = misconfiguration.with_streaks(endings.withColumn("n_runs", F.lit(1)).unionByName(so_far), limit)
     return (
         streaks.where(~F.col("after_stop"))
@@ -74,7 +77,9 @@ def follow_misconfigured_runs(
     return batch_writer(ended.dropDuplicates(["run_id"]), store, "misconfigured_runs", apply)
 
 
-def stream_misconfigured_breaker(spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig()) -> DataFrame:
+def stream_misconfigured_breaker(
+    spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig()
+) -> DataFrame:
     """Stop a sweep as soon as three of its trials in a row finish without logging its metric."""
     store = config.open_store(spark)
     sweeps, history = read_tables(spark, data_dir, "sweeps", "metric_history")

@@ -69,7 +69,9 @@ def run_config(dice, job):
     if job == "llm_eval":
         model = present(name=setting(pick("gpt-4-32k", "ada-davinci", "GPT-4")), override_prompt=setting("Be brief."))
         limit = pick(0, -1, 1, 3, 70, None, ABSENT)
-        return present(eval=setting(dice.choice(EVALS)), model=usually(model, None), registry=dice.reference(), max_samples=limit)
+        return present(
+            eval=setting(dice.choice(EVALS)), model=usually(model, None), registry=dice.reference(), max_samples=limit
+        )
     if job.startswith("suite"):
         name = pick("Native/x", "my-cloud/a/b", "openai-api/b-c/d", "OpenAI-API/b", "/x", "plain")
         return present(
@@ -82,9 +84,13 @@ def run_config(dice, job):
     if job == "image_prompts":
         prompts = usually(dice.some(lambda: pick(*TEXTS, None)), None, ABSENT)
         return present(model_id=setting("m"), prompts=prompts, fp_bits=usually(16, 8, None), scheduler=setting("ddim"))
-    texts = "framework_version python_version role bucket instance_type server_url repo_path owner repo ref workflow title color"
+    texts = "framework_version python_version role bucket instance_type server_url repo_path"
+    texts += " owner repo ref workflow title color"
     return present(
-        **{name: usually("x", setting("%s é"), None, "", ABSENT) if dice.random() < 0.5 else "x" for name in texts.split()},
+        **{
+            name: usually("x", setting("%s é"), None, "", ABSENT) if dice.random() < 0.5 else "x"
+            for name in texts.split()
+        },
         artifact=dice.reference(),
         framework=setting(pick("pytorch", "tensorflow", "ensemble")),
         model_type=setting(pick("chat", "code")),
@@ -102,7 +108,9 @@ def odd_runs(dice):
     counts = dict.fromkeys([*others.split(), "webhook", "workflow_dispatch", "chat_notice"], 40)
     for job, count in {**counts, "trial": 240, "optimize": 8}.items():
         for i in range(count):
-            parent = base64.b64encode(dice.pick(b"Run:v1:trial1:p", b"Run:v1:nobody", b"Run:v1:", b"a:b:c:\xff")).decode()
+            parent = base64.b64encode(
+                dice.pick(b"Run:v1:trial1:p", b"Run:v1:nobody", b"Run:v1:", b"a:b:c:\xff")
+            ).decode()
             param = lambda: {"name": dice.usually("lr", "x", None), "value": "1", "dist": dice.usually("log", None)}
             config = {"warmup_rounds": dice.pick(2, -1, None, 99)} if job == "optimize" else run_config(dice, job)
             yield {
@@ -116,7 +124,9 @@ def odd_runs(dice):
                 "config": dice.usually(config, config, config, None),
                 "parent_ref": dice.pick(parent, parent, parent[:-1], None),
                 "media": dice.usually(dice.some(lambda: dice.pick("a.png", "", None)), None),
-                "sweep_id": dice.usually(f"s{dice.pick(0, 1, 2, 3, dice.randrange(40))}", "s0", None) if job == "trial" else None,
+                "sweep_id": dice.usually(
+                    f"s{dice.pick(0, 1, 2, 3, dice.randrange(40))}", "s0", None
+                ) if job == "trial" else None,
                 "trial_no": dice.usually(dice.randrange(30), 0, None),
                 "worker_id": dice.pick(0, 1, None),
                 "params": dice.usually([param(), param(), param()], None, [], [None]),
@@ -125,7 +135,9 @@ def odd_runs(dice):
 
 def odd_sweeps(dice):
     def parameter():
-        low, high = dice.usually(dice.pick((1.0, 9.0), (0.1, 0.7), (2.0, 2.0)), (0.0, 5.0), (3.0, 1.0), (None, 1.0), (1.0, None))
+        low, high = dice.usually(
+            dice.pick((1.0, 9.0), (0.1, 0.7), (2.0, 2.0)), (0.0, 5.0), (3.0, 1.0), (None, 1.0), (1.0, None)
+        )
         return {
             "param": dice.pick("learning_rate", "a", "b", "c", None),
             "values": dice.pick(["x", "x", None], ["é", ""], [], None),
@@ -137,11 +149,17 @@ def odd_sweeps(dice):
             "step": dice.pick(0.1, 2.0, 0.0, -1.0, None),
         }
 
-    goals = [{"name": name, "goal": goal} for name, goal in (("loss", "minimize"), ("val_acc", "Max"), ("size", "minimize"))]
+    goals = [
+        {"name": name, "goal": goal} for name, goal in (("loss", "minimize"), ("val_acc", "Max"), ("size", "minimize"))
+    ]
     fixed = [("loss", "minimize", None), ("val_acc", None, goals), (None, None, goals[:2]), (None, "minimize", goals)]
     for i in range(36):
-        listed = dice.usually(dice.some(lambda: dice.usually(dice.choice(goals), None, {"name": "", "goal": "x"})), None)
-        metric, goal, objectives = fixed[i] if i < 4 else (dice.pick("loss", "Loss", "", None, None), "minimize", listed)
+        listed = dice.usually(
+            dice.some(lambda: dice.usually(dice.choice(goals), None, {"name": "", "goal": "x"})), None
+        )
+        metric, goal, objectives = fixed[i] if i < 4 else (
+            dice.pick("loss", "Loss", "", None, None), "minimize", listed
+        )
         yield {
             "sweep_id": f"s{i}",
             "metric": metric,
@@ -156,11 +174,19 @@ def odd_sweeps(dice):
 
 def odd_history(dice):
     timings = ("before_opt_inference_time_ms", "after_opt_inference_time_ms")
-    series = [(f"trial{i}", metric) for i in range(245) for metric in ("loss", "val_acc", "size") if dice.random() < 0.7]
+    series = [
+        (f"trial{i}", metric) for i in range(245) for metric in ("loss", "val_acc", "size") if dice.random() < 0.7
+    ]
     for run_id, metric in [*series, *((f"optimize{i}", metric) for i in range(8) for metric in timings[: 1 + (i > 0)])]:
         for step in dice.sample(range(-1, 44), dice.pick(1, 3, 12, 25, 40)):
             value = dice.randrange(10) / 4 if dice.random() < 0.95 else dice.pick(None, NAN, INF, -INF, -0.0)
-            yield {"run_id": run_id, "metric": metric, "step": step, "value": value, "logged_at": at(86400 * dice.randrange(70))}
+            yield {
+                "run_id": run_id,
+                "metric": metric,
+                "step": step,
+                "value": value,
+                "logged_at": at(86400 * dice.randrange(70)),
+            }
 
 
 def odd_log(dice):
@@ -179,9 +205,15 @@ def odd_log(dice):
         types = ["sampling", *dice.sample(list(payloads), dice.randint(1, 4))]
         for line_no in dice.sample(range(900), 300 if run == 0 else 16):
             kind = dice.choice(types)
-            event = {"sample_id": dice.usually(f"n{dice.randrange(3)}", "", "n3", None), "type": kind, "data": payloads[kind]()}
+            event = {
+                "sample_id": dice.usually(f"n{dice.randrange(3)}", "", "n3", None),
+                "type": kind,
+                "data": payloads[kind](),
+            }
             spec = {"spec": dice.usually(present(eval_name=dice.setting(f"e{line_no}")), None)}
-            report = {"final_report": pick({"z": 1, "score": 0.5, "t": True, "n": {"x": 1}}, {}, 0.5, "done", [1], None)}
+            report = {
+                "final_report": pick({"z": 1, "score": 0.5, "t": True, "n": {"x": 1}}, {}, 0.5, "done", [1], None)
+            }
             record = dice.usually(event, spec, spec, report, {**event, "data": None}, {**spec, **report})
             yield {"run_id": f"llm_eval{run}", "line_no": line_no, "line": dice.damaged(record)}
 
@@ -193,20 +225,28 @@ def odd_samples(dice):
 
     for path, count in (("big.jsonl", 150), ("small.jsonl", 8), ("notes.JSONL", 3)):
         for line_no in dice.sample(range(999), count):
-            odd_inputs = ["é😀", [1, -2], [1.0], [1e30], [True], ["a", ""], ["a", 1], [{}, None], [[1]], {"role": "user"}, 7.5]
-            reply = present(object=dice.pick("chat", "text", "Chat", ABSENT), choices=dice.usually(dice.some(choice), None, ABSENT))
+            odd_inputs = [
+                "é😀", [1, -2], [1.0], [1e30], [True], ["a", ""], ["a", 1], [{}, None], [[1]], {"role": "user"}, 7.5
+            ]
+            reply = present(
+                object=dice.pick("chat", "text", "Chat", ABSENT), choices=dice.usually(dice.some(choice), None, ABSENT)
+            )
             yield {
                 "path": path,
                 "line_no": line_no,
                 "input": dice.usually(dice.damaged(dice.some(dice.message)), *map(json.dumps, odd_inputs), None),
                 "ideal": dice.pick("A", "a", "", None),
-                "response": dice.usually(dice.damaged({**reply, "usage": dice.pick({"total_tokens": 5}, {}, None)}), None),
+                "response": dice.usually(
+                    dice.damaged({**reply, "usage": dice.pick({"total_tokens": 5}, {}, None)}), None
+                ),
             }
 
 
 def odd_config_files(dice):
     def registry(depth):
-        entry = lambda: dice.pick({"name": "N", "desc": None, "sub": {"name": "n", "desc": "d"}}, {"name": None, "desc": ""})
+        entry = lambda: dice.pick(
+            {"name": "N", "desc": None, "sub": {"name": "n", "desc": "d"}}, {"name": None, "desc": ""}
+        )
         node = lambda: dice.pick(entry(), {**registry(depth - 1), "name": "group"}, [entry()], 3) if depth else entry()
         return {key: node() for key in dice.sample(["a", "b:c", "gpu_x", "sql_query", "Gpu_y"], 3)}
 
@@ -214,22 +254,32 @@ def odd_config_files(dice):
         tasks = dice.usually(dice.some(lambda: dice.usually({"name": dice.choice(TASKS)}, {}, None)), None, ABSENT)
         return present(tasks=tasks, metadata=dice.usually({"Sandbox": 1}, {"sandbox": None}, {"sandbox": False}, None))
 
-    both = {"args": {"few_shot": "small.jsonl", "samples_jsonl": "big.jsonl", "again": "big.jsonl", "n": 3, "x": "notes.JSONL"}}
+    both = {
+        "args": {
+            "few_shot": "small.jsonl", "samples_jsonl": "big.jsonl", "again": "big.jsonl", "n": 3, "x": "notes.JSONL"
+        }
+    }
     small = {"args": {"samples_jsonl": "small.jsonl", "gone": "gone.jsonl"}}
     files = {
         "eval_registry": {
             "evals/math.yaml": {"sums.v1": both, "sums": {"id": "sums.v1"}, "sums-meta": {"id": "sums.v1"}},
-            "evals/z/math.yaml": {"z": {"id": "z-v2"}, "z-v2": small, "sums": {"id": "z-v2"}, "sums.v12": {"id": "z-v2"}},
+            "evals/z/math.yaml": {
+                "z": {"id": "z-v2"}, "z-v2": small, "sums": {"id": "z-v2"}, "sums.v12": {"id": "z-v2"}
+            },
             "evals/sums.yaml": {"broken": {"id": "sums.v1"}},
             "evals/empty.yaml": {"empty.v0": small},
         },
-        "name_list": {"lists/providers": ["native", "openai-api", "native", None], "lists/blocked_tasks": ["blocked", None]},
+        "name_list": {
+            "lists/providers": ["native", "openai-api", "native", None], "lists/blocked_tasks": ["blocked", None]
+        },
         "service_template": {"templates/chat": {"a": dice.tree(4), "b": {"a": {"b": {}}, "c": [1]}, "A": "x"}},
         "model_config": {"x/x/net/config": {"a": [{"b": 1}], "version_policy": {"all": {}}, "c": None}},
         "task_listing": {f"listing{i}": dice.some(item, 8) for i in range(5)},
     }
     files["name_list"]["lists/allowed_tasks"] = ["qa", "code", "blocked", None]
-    rows = [{"path": path, "kind": kind, "body": body} for kind, bodies in files.items() for path, body in bodies.items()]
+    rows = [
+        {"path": path, "kind": kind, "body": body} for kind, bodies in files.items() for path, body in bodies.items()
+    ]
     for i, repo in enumerate(["r0", "r1", "r2", "r3", None]):
         rows.append({"path": f"registry{i}", "kind": "job_registry", "repo": repo, "body": registry(7)})
         for folder in ("a", "b:c", "a/a", "gpu_x", "Gpu_y", "sql_query"):
@@ -245,10 +295,18 @@ def odd_events(dice):
     def command(i):
         kind = pick("run", "resume") if dice.random() < 0.93 else pick("stop", "exit", "Run", None)
         run_id = f"trial{dice.randrange(236, 246)}" if dice.random() < 0.97 else pick("", None)
-        return {"command_id": i, "sweep_id": f"s{dice.randrange(14)}", "issued_at": at(dice.randrange(6)), "type": kind, "run_id": run_id}
+        return {
+            "command_id": i,
+            "sweep_id": f"s{dice.randrange(14)}",
+            "issued_at": at(dice.randrange(6)),
+            "type": kind,
+            "run_id": run_id,
+        }
 
     def result(i):
-        scorers = {"a.b": {"mean": pick(1, 0.5, None), "stderr": 0.1, "maxErr": 0}, "c": pick({"acc": pick(0.5, 1)}, {}, None)}
+        scorers = {
+            "a.b": {"mean": pick(1, 0.5, None), "stderr": 0.1, "maxErr": 0}, "c": pick({"acc": pick(0.5, 1)}, {}, None)
+        }
         return {
             "result_id": i,
             "run_id": f"{pick('suite_api', 'suite_checkpoint')}{dice.randrange(42)}",
@@ -276,7 +334,11 @@ def odd_events(dice):
         }
 
     def probe(i):
-        model = lambda: {"name": pick("m", "M", None), "version": pick("9", "10", "09", "1x", "9" * 10, None), "state": usually("READY", "ready")}
+        model = lambda: {
+            "name": pick("m", "M", None),
+            "version": pick("9", "10", "09", "1x", "9" * 10, None),
+            "state": usually("READY", "ready"),
+        }
         return {
             "probe_id": i,
             "run_id": f"{usually('suite_checkpoint', 'deploy_repository')}{dice.randrange(36)}",
@@ -286,12 +348,26 @@ def odd_events(dice):
         }
 
     def example(i):
-        scores = [pick(0.0, 1.0, 2.5, -3.0) if dice.random() < 0.97 else pick(None, NAN, INF, -INF) for _ in range(pick(5, 10))]
+        scores = [
+            pick(0.0, 1.0, 2.5, -3.0) if dice.random() < 0.97 else pick(None, NAN, INF, -INF)
+            for _ in range(pick(5, 10))
+        ]
         label = usually(dice.randrange(10), None, -1, 10)
-        return {"run_id": f"train{i % 7}", "epoch": i % 5, "example_no": i, "scores": usually(scores, scores, [], None), "label": label}
+        return {
+            "run_id": f"train{i % 7}",
+            "epoch": i % 5,
+            "example_no": i,
+            "scores": usually(scores, scores, [], None),
+            "label": label,
+        }
 
     def turn(i):
-        return {"conv_id": i % 30, "turn": pick(0, 1, 10, None), "role": pick("user", "User", None), "text": pick(*TEXTS, None)}
+        return {
+            "conv_id": i % 30,
+            "turn": pick(0, 1, 10, None),
+            "role": pick("user", "User", None),
+            "text": pick(*TEXTS, None),
+        }
 
     makers = {"agent_commands": command, "task_results": result, "artifact_events": artifact_event}
     makers |= {"server_probes": probe, "class_scores": example, "conversations": turn}
@@ -309,9 +385,16 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "sample_lines": list(odd_samples(dice)),
         "config_files": odd_config_files(dice),
         "images": [
-            {"image_id": 7 * i - 20, "split": dice.usually("train", "test", "Train"), "label": dice.pick(3, None), "pixels": pixels()}
+            {
+                "image_id": 7 * i - 20,
+                "split": dice.usually("train", "test", "Train"),
+                "label": dice.pick(3, None),
+                "pixels": pixels(),
+            }
             for i in range(30)
         ],
-        "documents": [{"doc_id": i, "text": text} for i, text in enumerate([*TEXTS, None, "[PAD] " * 512, "w\r" * 513])],
+        "documents": [
+            {"doc_id": i, "text": text} for i, text in enumerate([*TEXTS, None, "[PAD] " * 512, "w\r" * 513])
+        ],
         **odd_events(dice),
     }

@@ -33,7 +33,9 @@ def test_batches_are_bounded_and_failed_calls_repeated(spark):
     assert rows_of(mapped) == [(i, (2 * i, 4 if i < 8 else 2)) for i in range(10)]
 
 
-@pytest.mark.parametrize(("function", "message"), [(lambda values: 1 / 0, "ZeroDivision"), (lambda values: [], "0 results")])
+@pytest.mark.parametrize(
+    ("function", "message"), [(lambda values: 1 / 0, "ZeroDivision"), (lambda values: [], "0 results")]
+)
 def test_a_broken_function_fails_the_job_instead_of_losing_rows(spark, function, message):
     with pytest.raises(PythonException, match=message):
         map_batches(spark.range(0, 3, 1, 1), "id", "out", "int", function, 2, Retry(2, 0)).collect()

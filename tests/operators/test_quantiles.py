@@ -9,7 +9,9 @@ from tests.support import assert_same_rows
 
 def test_exact_quantiles_equal_numpy(spark, tiny_blocks):
     chance = random.Random(2)
-    groups = {"hot": [chance.randrange(300) / 7 for _ in range(600)], "tied": [1.0] * 90, "one": [-3.0], "two": [1.0, 2.0]}
+    groups = {
+        "hot": [chance.randrange(300) / 7 for _ in range(600)], "tied": [1.0] * 90, "one": [-3.0], "two": [1.0, 2.0]
+    }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("empty", None)]
     wanted = {"low": 0.0, "median": 0.5, "tail": 0.99, "high": 1.0}
     result = exact_quantiles(spark.createDataFrame(rows, "key string, value double"), ["key"], "value", wanted)

@@ -58,13 +58,13 @@ def test_merged_configs_are_stored_as_documents(spark, tables, store):
     assert rows_of(store.read("models_without_base_config")) == [("new", "other/zoo/net/config")]
 
 
-def test_a_rerun_sends_only_what_was_not_delivered(spark, tables, store, outbox):
+def test_a_rerun_sends_only_what_was_not_really_delivered(spark, tables, store, outbox):
     sender, sent = outbox
     request = {"repo": "o/r", "ref": "main", "workflow": "w.yml", "inputs": {}}
     request["retry"] = {"attempts": 2, "backoff": {"max": 0}}
     folder = tables(runs=runs_of("webhook", up=request, down=request, broken={**request, "ref": ""}))
-    for _ in range(2):
-        deploy.workflow_dispatch_delivery(spark, folder, DeliveryConfig(sender=sender, output_dir=store.root))
+    for chosen in (None, sender, sender):
+        deploy.workflow_dispatch_delivery(spark, folder, DeliveryConfig(sender=chosen, output_dir=store.root))
     attempts = sorted((request["idempotency_key"], request["attempt"]) for request in sent())
     assert attempts == [("down", 1), ("down", 1), ("down", 2), ("down", 2), ("up", 1)]
     log = store.read("dispatch_log")

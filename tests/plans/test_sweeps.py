@@ -20,7 +20,9 @@ LOSS = {"metric": "loss", "goal": "minimize"}
 
 
 def curve(run_id, *values, start=0):
-    return [{"run_id": run_id, "step": 10 * i, "value": value, "logged_at": at(start + i)} for i, value in enumerate(values)]
+    return [
+        {"run_id": run_id, "step": 10 * i, "value": value, "logged_at": at(start + i)} for i, value in enumerate(values)
+    ]
 
 
 def test_broken_search_spaces_are_rejected_and_fixing_a_parameter_moves_no_other(spark, tables, store):
@@ -49,8 +51,12 @@ def test_a_later_poll_updates_trials_and_keeps_the_others(spark, tables, store):
     config, sweep = JobConfig(output_dir=store.root), [{"sweep_id": "s", **LOSS}]
     runs = [{"run_id": "slow", "sweep_id": "s", "state": "running"}, {"run_id": "silent", "sweep_id": "s"}]
     sweeps.sweep_trial_outcomes(spark, tables(sweeps=sweep, runs=runs, metric_history=curve("slow", 3.0)), config)
-    later = tables(sweeps=sweep, runs=[{**runs[0], "state": "crashed"}], metric_history=curve("slow", 3.0, 1.0, 2.0, math.nan))
-    outcomes = rows_of(sweeps.sweep_trial_outcomes(spark, later, config), "run_id", "outcome", "best_value", "final_value")
+    later = tables(
+        sweeps=sweep, runs=[{**runs[0], "state": "crashed"}], metric_history=curve("slow", 3.0, 1.0, 2.0, math.nan)
+    )
+    outcomes = rows_of(
+        sweeps.sweep_trial_outcomes(spark, later, config), "run_id", "outcome", "best_value", "final_value"
+    )
     assert outcomes == [("silent", "FAIL", None, None), ("slow", "COMPLETE", 1.0, 2.0)]
     assert rows_of(store.read("trials_without_metric"), "run_id") == [("silent",)]
 
@@ -67,7 +73,10 @@ def test_a_resumed_study_relies_on_its_saved_state_and_not_on_earlier_history(sp
 
 def test_dispatch_queues_each_run_once_and_records_why_a_sweep_closed(spark, tables, store):
     steps = [("run", "a"), ("resume", "a"), ("run", "b"), ("Run", "c"), ("stop", None)]
-    commands = [{"command_id": i, "sweep_id": "s", "type": kind, "run_id": run, "args": f"{i}"} for i, (kind, run) in enumerate(steps)]
+    commands = [
+        {"command_id": i, "sweep_id": "s", "type": kind, "run_id": run, "args": f"{i}"}
+        for i, (kind, run) in enumerate(steps)
+    ]
     sweeps.sweep_command_dispatch(spark, tables(agent_commands=commands * 2), JobConfig(output_dir=store.root))
     assert rows_of(store.read("run_queue"), "run_id", "args", "state") == [("a", "0", "pending"), ("b", "2", "pending")]
     assert rows_of(store.read("sweep_states")) == [("s", "failed", 3, 2, 1, 1, "fail_unknown_type")]
@@ -75,7 +84,9 @@ def test_dispatch_queues_each_run_once_and_records_why_a_sweep_closed(spark, tab
 
 def follow_sweep(pruner, sign, trials, poll_counts):
     """One sweep under a peer rule, report by report in time order; gives each pruned trial's report and threshold."""
-    quantile, min_peers = {"median": (0.5, 5), "percentile": (0.25, 2), "halving": (1 / 4, 1), "hyperband": (1 / 3, 1)}[pruner]
+    quantile, min_peers = {
+        "median": (0.5, 5), "percentile": (0.25, 2), "halving": (1 / 4, 1), "hyperband": (1 / 3, 1)
+    }[pruner]
     ends = sorted(trial["end"] for trial in trials if trial["end"] is not None)
     polls = [ends[n - 1] for n in takewhile(lambda n: n <= len(ends), poll_counts)]
     uses_rungs = pruner in ("halving", "hyperband")
@@ -85,7 +96,9 @@ def follow_sweep(pruner, sign, trials, poll_counts):
         return sum(ticket >= end for end in (27, 39, 45)) if pruner == "hyperband" else 0
 
     pruned = {}
-    for time, no, k in sorted((trial["start"] + k, trial["no"], k) for trial in trials for k in range(len(trial["losses"]))):
+    for time, no, k in sorted(
+        (trial["start"] + k, trial["no"], k) for trial in trials for k in range(len(trial["losses"]))
+    ):
         trial = trials[no]
         poll = max((poll for poll in polls if poll < time), default=None)
         rungs = (1, 4, 16) if pruner == "halving" else (1, 3, 9, 27)[bracket(trial) :]
@@ -111,7 +124,9 @@ def test_configured_pruning_equals_following_each_sweep_report_by_report(spark,
     sweep_rows, runs, history, expected = [], [], [], []
     for pruner, sign in (("median", 1), ("percentile", -1), ("halving", -1), ("hyperband", 1)):
         goal = "minimize" if sign > 0 else "maximize"
-        sweep_rows.append({"sweep_id": pruner, "metric": "loss", "goal": goal, "pruner": None if pruner == "median" else pruner})
+        sweep_rows.append(
+            {"sweep_id": pruner, "metric": "loss", "goal": goal, "pruner": None if pruner == "median" else pruner}
+        )
         trials = []
         for no in range(n_trials):
             losses = [chance.random() for _ in range(chance.randrange(12))]
@@ -127,7 +142,9 @@ def test_configured_pruning_equals_following_each_sweep_report_by_report(spark,
         history += curve(pruner, 0.5, 9.0, 1.0, 9.0, 1.0)
     expected += [("threshold", 3, 2.0), ("patient", 4, 0.5)]
 
-    verdicts = sweeps.sweep_configured_pruning(spark, tables(sweeps=sweep_rows, runs=runs, metric_history=history), settings).collect()
+    verdicts = sweeps.sweep_configured_pruning(
+        spark, tables(sweeps=sweep_rows, runs=runs, metric_history=history), settings
+    ).collect()
     assert_same_rows([(row.run_id, row.report_no, row.threshold) for row in verdicts if row.pruned], expected)
     assert len(verdicts) == len(runs) - 1 and len(expected) > n_trials
 
@@ -155,20 +172,28 @@ def test_proposals_stay_in_their_space_and_beat_random_search(spark, tables):
     chance, runs, history, tried = random.Random(7), [], [], []
     for name in configs:
         for no in range(150):
-            values = {"rate": 10 ** chance.uniform(-4, 0), "size": 10 * chance.randint(1, 10), "kind": chance.choice("abc")}
+            values = {
+                "rate": 10 ** chance.uniform(-4, 0), "size": 10 * chance.randint(1, 10), "kind": chance.choice("abc")
+            }
             tried.append(badness(**values))
             params = [{"name": key, "value": str(value)} for key, value in values.items()]
             odd = {0: None, 1: [None, {"name": "rate", "value": "NaN"}, {"name": "kind", "value": "other"}]}
             runs.append({"run_id": f"{name}{no}", "sweep_id": name, "trial_no": no, "params": odd.get(no, params)})
             results = {"loss": tried[-1], "gain": chance.gauss(-tried[-1], 0.1)}
-            history += [{"run_id": f"{name}{no}", "step": 0, "metric": key, "value": value} for key, value in results.items()]
-    sweep_rows = [{"sweep_id": name, "parameters": space, **config} for name, config in {**configs, "new": LOSS}.items()]
+            history += [
+                {"run_id": f"{name}{no}", "step": 0, "metric": key, "value": value} for key, value in results.items()
+            ]
+    sweep_rows = [
+        {"sweep_id": name, "parameters": space, **config} for name, config in {**configs, "new": LOSS}.items()
+    ]
     folder = tables(sweeps=sweep_rows, runs=runs, metric_history=history)
 
     result = sweeps.sweep_model_based_trials(spark, folder, ProposalConfig(n_trials=40))
     proposals = {}
     for row in result.collect():
-        proposals.setdefault((row.sweep_id, row.strategy), {}).setdefault(row.trial_no, {})[row.param] = row.text_value or row.number_value
+        proposals.setdefault(
+            (row.sweep_id, row.strategy), {}
+        ).setdefault(row.trial_no, {})[row.param] = row.text_value or row.number_value
     assert {key: sorted(trials) for key, trials in proposals.items()} == {
         **{(name, name): list(range(150, 190)) for name in ("tpe", "cma_es", "motpe", "nsga2")},
         ("nearly full", "tpe"): [150],
@@ -198,13 +223,22 @@ def test_the_surrogate_beats_the_mean_on_held_out_trials(spark):
 
 
 def test_the_surrogate_ignores_held_out_history_and_copes_with_odd_parameters(spark, tables):
-    odd = [None, [], [None], [{"name": "x", "value": None}], [{"name": "x", "value": "-inf"}], [{"name": "x", "value": "0"}]]
+    odd = [
+        None,
+        [],
+        [None],
+        [{"name": "x", "value": None}],
+        [{"name": "x", "value": "-inf"}],
+        [{"name": "x", "value": "0"}],
+    ]
     runs = [{"run_id": f"r{i}", "sweep_id": "s", "params": odd[i % len(odd)]} for i in range(90)]
     held_out = {run["run_id"] for run in runs if hashlib.md5(run["run_id"].encode()).hexdigest()[0] in "0123"}
     history = [
         {"run_id": f"r{i}", "step": 0, "metric": "val_loss", "value": 1000.0 if f"r{i}" in held_out else 1 + i % 2}
         for i in range(90)
     ]
-    predicted = dict(rows_of(sweeps.trial_value_surrogate(spark, tables(runs=runs, metric_history=history)), "run_id", "predicted"))
+    predicted = dict(
+        rows_of(sweeps.trial_value_surrogate(spark, tables(runs=runs, metric_history=history)), "run_id", "predicted")
+    )
     assert set(predicted) == held_out and all(0.9 < value < 2.1 for value in predicted.values())
     assert len({(int(run_id[1:]) % len(odd), value) for run_id, value in predicted.items()}) <= len(odd)

@@ -23,7 +23,9 @@ def pictures(n):
     for i in range(n):
         pixels = chance.integers(0, 90, 784)
         pixels[i % 10 * 78 : i % 10 * 78 + 78] += 160
-        rows.append({"image_id": 3 * i, "split": "test" if i % 7 == 0 else "train", "label": i % 10, "pixels": pixels.tolist()})
+        rows.append(
+            {"image_id": 3 * i, "split": "test" if i % 7 == 0 else "train", "label": i % 10, "pixels": pixels.tolist()}
+        )
     malformed = [None, [], [1] * 783, [None] + [1] * 783]
     return rows + [{"image_id": -i, "label": 1, "pixels": pixels} for i, pixels in enumerate(malformed, 1)]
 
@@ -43,7 +45,9 @@ def test_sharded_gradient_descent_equals_one_machine(spark, tables, store):
         weights -= 0.05 * features.T @ (probabilities - targets) / len(used)
 
     config = DataParallelConfig(epochs=3, learning_rate=0.05, output_dir=store.root, run_id="run")
-    assert_same_rows(training.data_parallel_training(spark, tables(images=rows + unlabelled), config).collect(), expected)
+    assert_same_rows(
+        training.data_parallel_training(spark, tables(images=rows + unlabelled), config).collect(), expected
+    )
     assert expected[0][2] == pytest.approx(math.log(10))
     logged = rows_of(store.read("metric_history"), "run_id", "step", "metric", "value")
     assert_same_rows(logged, [("run", epoch, "loss", loss) for epoch, _, loss, _ in expected])
@@ -122,7 +126,9 @@ def test_a_batch_tokenizer_replaces_the_default(spark, tables):
 
 @pytest.fixture
 def ragged_scores(tables):
-    examples = [([1.0, 2.0], 1), ([1.0, 2.0], 1), ([3.0, 0.0, 900.0], 0), ([1.0, None], 0), ([1.0], 1), ([], 0), (None, 0)]
+    examples = [
+        ([1.0, 2.0], 1), ([1.0, 2.0], 1), ([3.0, 0.0, 900.0], 0), ([1.0, None], 0), ([1.0], 1), ([], 0), (None, 0)
+    ]
     numbers = [0, 0, 1, 2, 3, 4, 5]
     return tables(
         class_scores=[
@@ -152,7 +158,10 @@ def image_requests(tables):
     valid = {"fp_bits": 16, "scheduler": "ddim", "prompts": ["cat", None, "cat", ""], "random_seed": 7, "width": 64}
     configs = {"good": valid, "bad": {**valid, "fp_bits": 8, "scheduler": "DDIM"}, "empty": None}
     return tables(
-        runs=[{"run_id": name, "job": "image_prompts", "config": config, "media": ["a", "b"]} for name, config in configs.items()]
+        runs=[
+            {"run_id": name, "job": "image_prompts", "config": config, "media": ["a", "b"]}
+            for name, config in configs.items()
+        ]
     )
 
 

@@ -40,7 +40,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_the_http_sender_adds_its_token_only_as_a_header(monkeypatch):
     posts = []
-    monkeypatch.setattr("urllib.request.urlopen", lambda post, timeout: SimpleNamespace(close=lambda: posts.append(post)))
+    monkeypatch.setattr(
+        "urllib.request.urlopen", lambda post, timeout: SimpleNamespace(close=lambda: posts.append(post))
+    )
     # The token is made up for the test.
     monkeypatch.setenv("HOOK_TOKEN", "made-up")
     sender = HttpSender("https://ci.example", "HOOK_TOKEN")

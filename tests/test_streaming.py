@@ -89,12 +89,13 @@ def test_streaks_carry_over_batches_and_a_late_good_trial_withdraws_the_stop(spa
 def test_a_late_unknown_command_fails_the_sweep_and_is_recorded_once(feed, store):
     deliver = feed("agent_commands", lambda stream: sweeps.follow_sweep_commands(stream, store))
     first, unknown, second = (
-        {"command_id": i, "sweep_id": "s", "type": kind, "run_id": f"r{i}"} for i, kind in enumerate(["run", "?", "run"])
+        {"command_id": i, "sweep_id": "s", "type": kind, "run_id": f"r{i}"}
+        for i, kind in enumerate(["run", "?", "run"])
     )
     deliver(first, second)
-    assert rows_of(store.read("sweep_states"), "state", "n_started") == [("open", 2)]
+    assert rows_of(store.read("live_sweep_states"), "state", "n_started") == [("open", 2)]
     deliver(unknown, unknown, first)
-    assert rows_of(store.read("sweep_states"), "state", "n_started", "n_ignored") == [("failed", 1, 1)]
+    assert rows_of(store.read("live_sweep_states"), "state", "n_started", "n_ignored") == [("failed", 1, 1)]
     assert rows_of(store.read("unknown_commands"), "command_id") == [(1,)]
 
 
@@ -130,14 +131,16 @@ def test_totals_survive_a_crash_between_two_tables(feed, store, monkeypatch):
     deliver()
     assert rows_of(store.read("live_totals")) == [("run", 1, 1, 0, 100, False)]
     assert rows_of(store.read("live_samples"), "sampling_line", "match_line") == [(1, 2)]
-    assert rows_of(store.read("broken_lines"), "line_no") == [(9,)]
+    assert rows_of(store.read("live_broken_lines"), "line_no") == [(9,)]
 
 
 def test_a_batch_leaves_no_intermediate_tables_behind(feed, store):
     files = []
     deliver = feed(
         "metric_history",
-        lambda stream: batch_writer(stream, store, "job", lambda batch, _: files.extend(materialize(batch).inputFiles())),
+        lambda stream: batch_writer(
+            stream, store, "job", lambda batch, _: files.extend(materialize(batch).inputFiles())
+        ),
     )
     deliver(*points({0: 1.0}))
     assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
