@@ -70,8 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
 
     if arguments.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
     settings = yaml.safe_load(arguments.config.read_text(encoding="utf-8")) if arguments.config else None
     run_job(build_session(), arguments.job, arguments.data, arguments.output, settings or {}).show(truncate=40)

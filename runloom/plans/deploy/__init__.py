@@ -3,7 +3,7 @@
 from runloom.plans.deploy.job_registry import job_matrix, job_registry_entries
 from runloom.plans.deploy.notifications import deploy_notice_cards, workflow_dispatch_delivery
 from runloom.plans.deploy.overlays import repository_config_overlay, service_config_overlay
-from runloom.plans.deploy.requests import endpoint_deploy_plan, repository_deploy_plan, service_deploy_plan
+from runloom.plans.deploy.planning import endpoint_deploy_plan, repository_deploy_plan, service_deploy_plan
 from runloom.plans.deploy.serving import latency_benchmark_summary, ready_models
 
 __all__ = [

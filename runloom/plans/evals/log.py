@@ -71,10 +71,10 @@ def distinct_lines(log: DataFrame) -> DataFrame:
     return parse_log(log.select(*LINE_KEY, "line").distinct())
 
 
-def events_of(lines: DataFrame, event_type: str) -> DataFrame:
-    """The events of one declared type, with that type's payload columns."""
+def events_of(lines: DataFrame, event_type: str, *columns: str) -> DataFrame:
+    """The events of one declared type, with that type's payload and further ``columns``."""
     events = lines.where(F.col("is_event") & (F.col("event_type") == event_type))
-    return events.select(*SAMPLE_KEY, "line_no", *PAYLOADS[event_type])
+    return events.select(*SAMPLE_KEY, "line_no", *PAYLOADS[event_type], *columns)
 
 
 def first_payloads() -> dict[str, Column]:

@@ -17,7 +17,8 @@ from runloom.plans.evals.log import LINE_KEY
 from runloom.sources.scratch import materialize
 from runloom.sources.tables import read_table
 
-# More fields than this means that payload keys hold data; ``eval_payload_leaves`` suits such logs.
+# Beyond these numbers, types or payload keys hold data and are no schema.
+MAX_FLAT_TABLES = 100
 MAX_FLAT_FIELDS = 10_000
 
 COLUMN_TYPES = {"number": "double", "boolean": "boolean"}
@@ -58,22 +59,31 @@ def eval_payload_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eval_events_by_type(spark: SparkSession, data_dir: str, config: JobConfig = JobConfig()) -> DataFrame:
-    """Store one flat table per event type, unforeseen types included, and report which columns each run fills."""
+    """Store one flat table per event type, unforeseen types included, and report which columns each run fills.
+
+    Logs with too many types or fields for that are stored as one long table, ``event_leaves``, instead.
+    """
     keys = ["run_id", "event_type"]
     events = materialize(_with_payload_text(log.distinct_lines(read_table(spark, data_dir, "eval_log"))))
-    leaves = _leaves(events.select(*keys, "payload"))
-    tables = {
-        _table_name(event_type): _flat_table(events.where(F.col("event_type") == event_type), fields)
-        for event_type, fields in _fields_by_type(events, leaves).items()
-    }
+    leaves = _leaves(events)
+    schemas = _fields_by_type(events, leaves)
+    if schemas is None:
+        tables = {
+            "event_leaves": leaves.select(*LINE_KEY, "sample_id", "event_type", "field", "node.kind", "node.text")
+        }
+    else:
+        tables = {
+            _table_name(event_type): _flat_table(events.where(F.col("event_type") == event_type), fields)
+            for event_type, fields in schemas.items()
+        }
     config.open_store(spark).publish_all(**tables)
     counts = events.groupBy(*keys).agg(F.count("*").alias("n_events"), F.count_distinct("sample_id").alias("n_samples"))
     filled = leaves.groupBy(*keys).agg(F.sort_array(F.collect_set("field")).alias("payload_columns"))
     return counts.join(filled, keys, "left").withColumn("payload_columns", F.coalesce("payload_columns", F.array()))
 
 
-def _fields_by_type(events: DataFrame, leaves: DataFrame) -> dict[str, list[Row]]:
-    """The schema of each type's table: its fields, each with the paths that lead to it and the kinds it holds."""
+def _fields_by_type(events: DataFrame, leaves: DataFrame) -> dict[str, list[Row]] | None:
+    """Each type's fields, with the paths that lead to them and the kinds they hold; None if there are too many."""
     kinds = F.collect_set(F.nullif(F.col("node.kind"), F.lit("null"))).alias("kinds")
     fields = (
         leaves.unionByName(events.select("event_type"), allowMissingColumns=True)
@@ -81,12 +91,10 @@ def _fields_by_type(events: DataFrame, leaves: DataFrame) -> dict[str, list[Row]
         .agg(F.sort_array(F.collect_set("node.path")).alias("paths"), kinds)
         .take(MAX_FLAT_FIELDS + 1)
     )
-    if len(fields) > MAX_FLAT_FIELDS:
-        raise ValueError(f"the events have more than {MAX_FLAT_FIELDS} payload fields, too many for flat tables")
     by_type = defaultdict(list)
     for row in sorted(fields, key=lambda row: row.field or ""):
         by_type[row.event_type] += [] if row.field is None else [row]
-    return by_type
+    return by_type if len(fields) <= MAX_FLAT_FIELDS and len(by_type) <= MAX_FLAT_TABLES else None
 
 
 def _flat_table(events: DataFrame, fields: list[Row]) -> DataFrame:

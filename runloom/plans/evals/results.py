@@ -37,8 +37,9 @@ def publish_sample_table(store: Store, lines: DataFrame, runs: DataFrame, rates:
     extracted = {
         "line": F.when(set_aside, F.col("line")),
         "spec": variant.convert("spec", "struct<eval_name: string, completion_fns: array<string>>"),
+        "data": F.when(F.col("event_type").isin(*SCORING_TYPES), F.to_json("data")),
     }
-    lines = materialize(lines.withColumns(extracted).drop("data", "final_report"))
+    lines = materialize(lines.withColumns(extracted).drop("final_report"))
     table, _ = store.publish_all(
         eval_samples=stringify_nested(sample_table(lines, runs, rates)),
         unused_lines=lines.where(F.col("line").isNotNull()).select(*LINE_KEY, "kind", "event_type", "line"),
@@ -52,7 +53,10 @@ def sample_table(lines: DataFrame, runs: DataFrame, rates: Rates) -> DataFrame:
     A sample that lacks a type of scoring event which its run uses elsewhere was not scored in full and is left out.
     """
     levels = levels_side_by_side(log.events_of(lines, "sampling"), SAMPLE_KEY, "line_no", GRADING_LEVELS)
-    scorings = [log.events_of(lines, name).withColumnRenamed("line_no", f"{name}_line") for name in SCORING_TYPES]
+    scorings = [
+        log.events_of(lines, name, "data").withColumnsRenamed({"line_no": f"{name}_line", "data": f"{name}_data"})
+        for name in SCORING_TYPES
+    ]
     uses = [
         F.bool_or(F.col("is_event") & (F.col("event_type") == name)).alias(f"uses_{name}") for name in SCORING_TYPES
     ]
@@ -79,8 +83,8 @@ def sample_table(lines: DataFrame, runs: DataFrame, rates: Rates) -> DataFrame:
 def eval_sample_table(spark: SparkSession, data_dir: str, config: ResultsConfig = ResultsConfig()) -> DataFrame:
     """Turn evaluation logs into the wide, costed table of scored samples.
 
-    The stored table also has the prompts, answers and rendered transcripts of up to three grading levels, with
-    nested columns as JSON text. The result is its scores and costs.
+    The stored table also has the prompts, answers and rendered transcripts of up to three grading levels and the
+    whole payloads of the scoring events, with nested columns as JSON text. The result is its scores and costs.
     """
     raw, runs = read_tables(spark, data_dir, "eval_log", "runs")
     table = publish_sample_table(config.open_store(spark), log.distinct_lines(raw), runs, config.rates)

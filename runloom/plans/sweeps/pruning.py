@@ -14,7 +14,7 @@ from runloom.operators.joins import hot_join
 from runloom.operators.quantiles import exact_quantiles, peer_quantile_as_of
 from runloom.operators.rows import union_all
 from runloom.plans.sweeps.trials import is_alive, loss, objective_rows, read_study, reports_of
-from runloom.sources.scratch import materialize, reusable
+from runloom.sources.scratch import materialize
 
 MAX_REPORT_NO = 2**63 - 1
 
@@ -34,6 +34,28 @@ class Bounds:
         return F.when(F.col("report_no") >= self.warm_up, reason)
 
 
+@dataclass(frozen=True)
+class Percentile:
+    """A trial must stay within the best ``percent`` of the completed trials, once there are ``min_trials`` of them.
+
+    It is judged at every ``interval``-th report after ``warm_up``, if at least ``min_peers`` trials have that report.
+    """
+
+    percent: float = 25
+    min_trials: int = 2
+    warm_up: int = 0
+    interval: int = 1
+    min_peers: int = 1
+
+    def __post_init__(self):
+        if not 0 <= self.percent <= 100 or self.interval < 1:
+            raise ValueError("a percentile rule needs a percent from 0 to 100 and an interval of at least 1")
+
+    def is_due(self) -> Column:
+        since = F.col("report_no") - self.warm_up
+        return (since >= 0) & (since % self.interval == 0)
+
+
 @dataclass(frozen=True)
 class Ladder:
     """Rungs at report ``first`` and each ``eta`` times the one before, up to ``last``; one in ``eta`` passes a rung."""
@@ -97,14 +119,14 @@ def prune_threshold(spark: SparkSession, data_dir: str, bounds: Bounds = Bounds(
     return threshold_verdicts(*read_study(spark, data_dir), bounds)
 
 
-def patient_verdicts(history: DataFrame, trials: DataFrame, patience: int) -> DataFrame:
+def patient_verdicts(history: DataFrame, trials: DataFrame, patience: int, tolerance: float = 0.0) -> DataFrame:
     """Per trial, the first report at which its last ``patience`` + 1 reports are all worse than its best before them.
 
-    That is the report ``patience`` + 1 places after the one that last matched the trial's best, so running values
-    are enough and no sliding window is needed.
+    Worse means by more than ``tolerance``. That report lies ``patience`` + 1 places after the one that last matched
+    the trial's best, so running values are enough and no sliding window is needed.
     """
     place = F.col("place")
-    matched = ordered.highest(F.when(loss() == F.col("best_loss"), place))
+    matched = ordered.highest(F.when(loss() <= F.col("best_loss") + tolerance, place))
     followed = ordered.running(
         reports_of(history, trials, "sweep_id"),
         ["run_id"],
@@ -126,22 +148,22 @@ def patient_verdicts(history: DataFrame, trials: DataFrame, patience: int) -> Da
     return first_verdicts(slumps.where(F.col("length") > patience), "report_no", "step", "best_before", "best_recent")
 
 
-def prune_patient(spark: SparkSession, data_dir: str, patience: int = 3) -> DataFrame:
+def prune_patient(spark: SparkSession, data_dir: str, patience: int = 3, tolerance: float = 0.0) -> DataFrame:
     """Stop the trials that have ceased to improve for longer than ``patience`` reports."""
-    return patient_verdicts(*read_study(spark, data_dir), patience)
+    return patient_verdicts(*read_study(spark, data_dir), patience, tolerance)
 
 
-def percentile_verdicts(history: DataFrame, trials: DataFrame, percentile: float, min_trials: int) -> DataFrame:
-    """Judge every running trial against the best ``percentile`` percent of its sweep's completed trials."""
-    if not 0 <= percentile <= 100:
-        raise ValueError("a percentile lies between 0 and 100")
-    reports = reusable(progress(reports_of(history, trials.where(F.col("state") != "pending"), "sweep_id", "state")))
-    live, completed = reports.where(is_alive()), reports.where(~is_alive())
-    started = completed.where(F.col("report_no") == 0).groupBy("sweep_id").count().where(F.col("count") >= min_trials)
+def percentile_verdicts(history: DataFrame, trials: DataFrame, rule: Percentile) -> DataFrame:
+    """Judge every running trial against the completed trials of its sweep."""
+    reports = materialize(progress(reports_of(history, trials.where(F.col("state") != "pending"), "sweep_id", "state")))
+    live, completed = reports.where(is_alive() & rule.is_due()), reports.where(~is_alive())
+    sizes = completed.where(F.col("report_no") == 0).groupBy("sweep_id").count()
     keys = ["sweep_id", "sign", "report_no"]
+    started = sizes.where(F.col("count") >= rule.min_trials)
     asked = hot_join(live.select(*keys).distinct(), started, "sweep_id", "left_semi")
-    q = F.when(F.col("sign") > 0, percentile / 100).otherwise(1 - percentile / 100)
+    q = F.when(F.col("sign") > 0, rule.percent / 100).otherwise(1 - rule.percent / 100)
     thresholds = exact_quantiles(hot_join(completed, asked, keys, "left_semi"), keys, "value", {"threshold": q})
+    thresholds = thresholds.where(F.col("n_values") >= rule.min_peers)
     verdicts = first_behind_threshold(hot_join(live, thresholds, keys), "report_no")
     return (
         trials.where(F.col("state") == "running")
@@ -150,9 +172,9 @@ def percentile_verdicts(history: DataFrame, trials: DataFrame, percentile: float
     )
 
 
-def prune_percentile(spark: SparkSession, data_dir: str, percentile: float = 25, min_trials: int = 2) -> DataFrame:
+def prune_percentile(spark: SparkSession, data_dir: str, rule: Percentile = Percentile()) -> DataFrame:
     """Decide which running trials to stop because they are outside the best quarter of the completed ones."""
-    return percentile_verdicts(*read_study(spark, data_dir), percentile, min_trials)
+    return percentile_verdicts(*read_study(spark, data_dir), rule)
 
 
 def median_verdicts(history: DataFrame, trials: DataFrame, min_trials: int) -> DataFrame:

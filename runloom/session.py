@@ -11,6 +11,9 @@ SMALL_INPUT_BYTES = "spark.runloom.smallInputBytes"
 SQL_DEFAULTS = {
     # Split the hot key of a join even if the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Metric rows are narrow and compress well, so a hot run is slow long before it reaches Spark's own thresholds.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Streams accept rows however late, so their state must not be bound by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,15 +37,18 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Fill in those of ``SQL_DEFAULTS`` that the session does not set itself."""
-    for key, value in SQL_DEFAULTS.items():
+    """Fill in those of ``SQL_DEFAULTS`` that the session does not set; on one machine, also a partition per core."""
+    defaults = dict(SQL_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks to spread work over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def block_rows(spark: SparkSession) -> int:

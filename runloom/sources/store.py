@@ -29,8 +29,10 @@ FILE_TYPES = {
     "jsonl": ("json", {**EXACT_TIMES, "mode": "FAILFAST"}),
 }
 
-# A version made of this many folders is folded into one by the next append or upsert.
-MAX_PARTS = 32
+# This many folders of one size class are folded into one of the next. So a dataset has few folders however often it
+# changes, and each row is copied only a few times.
+FOLD_PARTS = 16
+
 CONCURRENT_WRITES = 8
 
 
@@ -46,8 +48,9 @@ class Manifest:
     parts: list[str]
     file_type: str
     schema: dict
-    key: list[str]
-    batch_id: int | None
+    key: Sequence[str] = ()
+    batch_id: int | None = None
+    n_writes: int = 1
 
 
 class Store:
@@ -100,7 +103,7 @@ class Store:
     ) -> DataFrame:
         """Make ``df`` the dataset's whole next version, and return that version as read from its files."""
         part = self._write(name, df, file_type, partition_by)
-        return self._commit(name, [part], file_type, df.schema)
+        return self._commit(name, Manifest(self.latest_version(name) + 1, [part], file_type, df.schema.jsonValue()))
 
     def publish_all(self, **datasets: DataFrame) -> list[DataFrame]:
         """Publish several independent datasets as Parquet, side by side."""
@@ -122,15 +125,22 @@ class Store:
         Only ``df`` is written. A ``batch_id`` that the dataset has already taken is skipped, so a stream may
         deliver a batch again after a failure.
         """
-        parts = []
-        if version := self.latest_version(name):
-            latest = self._manifest(name, version)
-            if batch_id is not None and latest.batch_id is not None and batch_id <= latest.batch_id:
-                return self._load(name, latest)
-            parts = latest.parts
-            if len(parts) >= MAX_PARTS or latest.file_type != "parquet":
-                parts = [self._write(name, self._load(name, latest))]
-        return self._commit(name, [*parts, self._write(name, df)], "parquet", df.schema, key, batch_id)
+        version = self.latest_version(name)
+        latest = self._manifest(name, version) if version else Manifest(0, [], "parquet", {}, n_writes=0)
+        if batch_id is not None and latest.batch_id is not None and batch_id <= latest.batch_id:
+            return self._load(name, latest)
+        parts = [*self._folded(name, latest), self._write(name, df, latest.file_type)]
+        changed = replace(latest, parts=parts, schema=df.schema.jsonValue(), key=key, batch_id=batch_id)
+        return self._commit(name, replace(changed, version=version + 1, n_writes=latest.n_writes + 1))
+
+    def _folded(self, name: str, manifest: Manifest) -> list[str]:
+        """The version's parts, with the newest ones folded the way that digits carry when counting its writes."""
+        parts, carry = list(manifest.parts), manifest.n_writes
+        while carry and carry % FOLD_PARTS == 0:
+            newest = self._load(name, replace(manifest, parts=parts[-FOLD_PARTS:]))
+            parts[-FOLD_PARTS:] = [self._write(name, newest, manifest.file_type)]
+            carry //= FOLD_PARTS
+        return parts
 
     def _manifests(self, name: str) -> Folder:
         return Folder(self.spark, f"{self._folder(name)}/versions")
@@ -154,18 +164,8 @@ class Store:
         df.write.format(source).options(**options).partitionBy(*partition_by).save(f"{self._folder(name)}/{part}")
         return part
 
-    def _commit(
-        self,
-        name: str,
-        parts: list[str],
-        file_type: str,
-        schema: StructType,
-        key: Sequence[str] = (),
-        batch_id: int | None = None,
-    ) -> DataFrame:
-        version = self.latest_version(name) + 1
-        manifest = Manifest(version, parts, file_type, schema.jsonValue(), list(key), batch_id)
-        self._manifests(name).create_text(f"v{version}.json", json.dumps(asdict(manifest)))
+    def _commit(self, name: str, manifest: Manifest) -> DataFrame:
+        self._manifests(name).create_text(f"v{manifest.version}.json", json.dumps(asdict(manifest)))
         return self._load(name, manifest)
 
     def _load(self, name: str, manifest: Manifest) -> DataFrame:

@@ -8,9 +8,8 @@ from runloom.functions.common import or_else
 from runloom.operators.rows import union_all
 from runloom.plans.evals import log
 from runloom.plans.evals.log import SAMPLE_KEY
-from runloom.sources.scratch import materialize
 from runloom.sources.store import Store
-from runloom.streaming.runner import ReplayConfig, batch_writer, replay
+from runloom.streaming.runner import ReplayConfig, batch_writer, replay, rows_for
 
 TOTALS = ("n_samples", "n_scored", "n_correct", "tokens")
 RUN_TOTALS = "run_id string, n_samples bigint, n_scored bigint, n_correct bigint, tokens bigint, finished boolean"
@@ -47,12 +46,11 @@ def follow_eval_logs(log_lines: DataFrame, store: Store) -> DataStreamWriter:
     Totals move by the difference that the changed samples make, so a run is never summed up again.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(batch, store.spark)
+    def apply(changes: DataFrame, batch_id: int) -> None:
         samples = changes.where(F.isnotnull("sample_id")).select(*SAMPLE_KEY, *FIRST_EVENTS)
-        replaced = store.read_or_empty("live_samples", samples.schema).join(samples, SAMPLE_KEY, "left_semi")
+        replaced = rows_for(store.read_or_empty("live_samples", samples.schema), samples.select(SAMPLE_KEY))
         runs = changes.groupBy("run_id").agg(F.bool_or("finished").alias("finished"))
-        so_far = store.read_or_empty("live_totals", RUN_TOTALS).join(runs, "run_id", "left_semi")
+        so_far = rows_for(store.read_or_empty("live_totals", RUN_TOTALS), runs.select("run_id"))
         totals = (
             union_all([so_far, runs, _contributions(samples, 1), _contributions(replaced, -1)])
             .groupBy("run_id")

@@ -118,7 +118,7 @@ def follow_run_lifecycle(points: DataFrame, trials: DataFrame, store: Store) ->
     trials = materialize(trials.select("run_id", "metric", "sign", "state"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        values = objective_rows(materialize(batch, store.spark), trials).select("run_id", "sign", "step", "value")
+        values = objective_rows(batch, trials).select("run_id", "sign", "step", "value")
         journal = Journal.extend(store, "trial_values", values, batch_id)
         advanced = advance_lifecycles(store.read_or_empty("trial_states", LIFECYCLE_STATE), journal)
         store.upsert("trial_states", advanced, ["run_id"], batch_id)
@@ -179,7 +179,7 @@ def follow_pruning(points: DataFrame, trials: DataFrame, thresholds: DataFrame,
     thresholds = materialize(thresholds)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        reports = objective_rows(materialize(batch, store.spark), running).drop("metric")
+        reports = objective_rows(batch, running).drop("metric")
         reports = hot_join(reports, thresholds, ["sweep_id", "step"], "left")
         journal = Journal.extend(store, "live_reports", reports, batch_id)
         advanced = advance_verdicts(store.read_or_empty("pruning_verdicts", PRUNING_STATE), journal)

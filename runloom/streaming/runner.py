@@ -11,7 +11,8 @@ from runloom.functions import seeded
 from runloom.functions.common import or_else
 from runloom.operators.joins import hot_join
 from runloom.plans.config import JobConfig
-from runloom.sources.scratch import scratch_scope
+from runloom.session import is_small
+from runloom.sources.scratch import materialize, scratch_scope
 from runloom.sources.store import Store
 from runloom.sources.tables import SCHEMAS, read_table
 
@@ -24,16 +25,33 @@ class ReplayConfig(JobConfig):
 def batch_writer(
     stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """A writer that hands every micro-batch to ``apply``. Its checkpoint lies with the tables that it maintains."""
+    """A writer that hands every micro-batch to ``apply``. Its checkpoint lies with the tables that it maintains.
+
+    The batch is stored first. That commits the stream's state even if ``apply`` finds, after a restart, that it has
+    nothing left to do, and it lets ``apply`` work in the main session, with adaptive execution.
+    """
 
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(store.spark):
-            apply(batch, batch_id)
+            apply(materialize(batch, store.spark), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
 
 
+def rows_for(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a stored table that agree with one of the distinct ``keys`` that a batch touches.
+
+    Against a large table the keys are worked out first. Knowing their true size, Spark broadcasts them if they are
+    few instead of shuffling the table, and if there are none the table is not read at all.
+    """
+    if not is_small(stored):
+        keys = materialize(keys)
+        if keys.isEmpty():
+            return stored.limit(0)
+    return hot_join(stored, keys, keys.columns, "left_semi")
+
+
 @dataclass(frozen=True)
 class Journal:
     """The rows that a stream has kept: those of the current batch, and the ``earlier`` ones."""
@@ -44,13 +62,13 @@ class Journal:
     @classmethod
     def extend(cls, store: Store, name: str, batch: DataFrame, batch_id: int) -> "Journal":
         """Append a micro-batch to the dataset ``name``, once even if the batch is delivered again."""
-        rows = store.append(name, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        new, earlier = rows.where(F.col("batch_id") == batch_id), rows.where(F.col("batch_id") < batch_id)
-        return cls(new.drop("batch_id"), earlier.drop("batch_id"))
+        store.append(name, batch, batch_id)
+        new, version = store.last_change(name), store.latest_version(name)
+        return cls(new, store.read(name, f"v{version - 1}") if version > 1 else new.limit(0))
 
     def new_and_earlier_of(self, keys: DataFrame) -> DataFrame:
         """The new rows, and the earlier rows that agree with a row of ``keys``."""
-        return self.new.unionByName(hot_join(self.earlier, keys, keys.columns, "left_semi"))
+        return self.new.unionByName(rows_for(self.earlier, keys))
 
     def resume(self, states: DataFrame, key: str, place: Column, reached: str) -> tuple[DataFrame, DataFrame]:
         """The ``states`` that the new rows can build on, and the rows that are still to be worked in.
@@ -60,7 +78,8 @@ class Journal:
         its rows, which is what makes any lateness harmless.
         """
         arrivals = self.new.groupBy(key).agg(F.min(place).alias("_earliest"))
-        touched = states.join(arrivals, key).withColumn("_is_late", or_else(F.col("_earliest") < F.col(reached), False))
+        touched = rows_for(states, arrivals.select(key)).join(arrivals, key)
+        touched = touched.withColumn("_is_late", or_else(F.col("_earliest") < F.col(reached), False))
         carried = touched.where(~F.col("_is_late")).select(states.columns)
         return carried, self.new_and_earlier_of(touched.where("_is_late").select(key))
 

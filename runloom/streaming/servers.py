@@ -8,7 +8,6 @@ from runloom.functions.common import or_else, seconds_between
 from runloom.operators.frames import merge_frames
 from runloom.operators.joins import hot_join
 from runloom.plans.suites import servers
-from runloom.sources.scratch import materialize
 from runloom.sources.store import Store
 from runloom.sources.tables import read_table
 from runloom.streaming.runner import Journal, ReplayConfig, batch_writer, replay
@@ -48,7 +47,6 @@ def follow_health_checks(probes: DataFrame, runs: DataFrame, store: Store) -> Da
     windows = servers.startup_windows(runs)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, store.spark)
         clock = store.append("probe_clock", batch.agg(F.max("probed_at").alias("probed_at")), batch_id)
         journal = Journal.extend(store, "startup_probes", servers.startup_probes(batch, windows), batch_id)
         stored = store.read_or_empty("server_statuses", SERVER_STATUS)

@@ -33,7 +33,7 @@ def stream_sweep_commands(spark: SparkSession, data_dir: str, config: ReplayConf
     """Follow the live commands and keep each sweep's state, starting every run only once."""
     store = config.open_store(spark)
     replay(spark, data_dir, "agent_commands", store, config, lambda stream: follow_sweep_commands(stream, store))
-    return store.read("sweep_states").drop("reason")
+    return store.read("live_sweep_states").drop("reason")
 
 
 def advance_breakers(states: DataFrame, journal: Journal, limit: int) -> DataFrame:
@@ -66,7 +66,7 @@ def follow_misconfigured_runs(
     logged = materialize(misconfiguration.logged_metrics(history))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        trials = single_objective_trials(sweeps, materialize(batch, store.spark))
+        trials = single_objective_trials(sweeps, batch)
         journal = Journal.extend(store, "trial_endings", misconfiguration.judge_endings(trials, logged), batch_id)
         advanced = advance_breakers(store.read_or_empty("breaker_states", BREAKER_STATE), journal, limit)
         states = store.upsert("breaker_states", advanced, ["sweep_id"], batch_id)

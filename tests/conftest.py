@@ -5,7 +5,8 @@ import pytest
 
 from runloom.session import BLOCK_ROWS, SMALL_INPUT_BYTES, build_session
 from runloom.sources.store import Store
-from tests.support import write_tables
+from tests.odd_tables import odd_tables
+from tests.support import data_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +56,16 @@ def tables(spark, tmp_path):
     return lambda **rows: write_tables(tmp_path / f"tables-{next(numbers)}", **rows)
 
 
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(params=["odd", "sf0.1"])
+def odd_and_large_folder(request):
+    return request.getfixturevalue("odd_folder") if request.param == "odd" else data_dir(request.param)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "output"))

@@ -10,7 +10,7 @@ from runloom.plans.equivalents import equivalent_sql
 from runloom.plans.evals.completions import ChatModel, CompletionConfig
 from runloom.plans.evals.evaluation import EvaluationConfig
 from runloom.plans.evals.results import ResultsConfig
-from tests.support import assert_same_rows, data_dir, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 QUESTION = [{"role": "user", "content": "1 < 2?"}]
 
@@ -82,6 +82,7 @@ def test_the_stored_sample_table_is_wide_and_flat(spark, logs, store):
     assert (row.completion_cost, row.override_prompt, row.completion_fns) == (1, "Be brief.", '["gpt-4"]')
     assert json.loads(row.transcript) == [*QUESTION, {"role": "assistant", "content": "yes", "correct": True}]
     assert row.modelgraded_markdown == "# user\n1 < 2?\n\n# assistant\nY\n\n" and "1 &lt; 2?" in row.html
+    assert json.loads(row.metrics_data)["detail"] == {"n": 2, "N": "x"} and row.match_data is None
     assert row.meta_modelgraded_transcript is None and not any("<" in data_type for _, data_type in table.dtypes)
     assert rows_of(store.read("unused_lines").where("run_id = 'run'"), "line_no") == [(10,), (12,)]
 
@@ -102,6 +103,12 @@ def test_each_event_type_gets_a_table_of_its_own_columns(spark, logs, store, tmp
     assert store.read(unforeseen.name).columns[-1] == "data.wait"
 
 
+def test_logs_with_too_many_types_are_stored_as_leaves(spark, logs, store, monkeypatch):
+    monkeypatch.setattr("runloom.plans.evals.payloads.MAX_FLAT_TABLES", 2)
+    assert evals.eval_events_by_type(spark, logs, JobConfig(output_dir=store.root)).count() == 3
+    assert store.read("event_leaves").count() == 13 and not store.latest_version("events_metrics")
+
+
 def test_pages_and_chart_points_are_stored(spark, logs, store):
     config = JobConfig(output_dir=store.root)
     [(html,)] = rows_of(evals.conversation_html(spark, logs, config), "html")
@@ -112,8 +119,8 @@ def test_pages_and_chart_points_are_stored(spark, logs, store):
     assert points == [(1, "Be brief.", "v3", "# user\n1 < 2?\n\n# assistant\nyes\n\n")]
 
 
-def test_distinct_prompt_estimates_are_within_five_percent(spark):
-    folder = data_dir("sf0.1")
+def test_distinct_prompt_estimates_are_within_five_percent(spark, odd_and_large_folder):
+    folder = odd_and_large_folder
     estimates = rows_of(evals.approx_distinct_prompts(spark, folder))
     exact = sorted(run_sql(equivalent_sql("exact_distinct_prompts"), folder)[1])
     assert [row[:2] for row in estimates] == [row[:2] for row in exact]

@@ -11,6 +11,7 @@ from runloom.plans import sweeps
 from runloom.plans.config import JobConfig
 from runloom.plans.sweeps.configured_pruning import PrunerSettings
 from runloom.plans.sweeps.proposals import ProposalConfig
+from runloom.plans.sweeps.pruning import Percentile
 from runloom.plans.sweeps.search import RandomSearchConfig, enumerate_tree
 from runloom.plans.sweeps.studies import ResumeConfig
 from runloom.plans.sweeps.tradeoffs import with_crowding
@@ -47,6 +48,18 @@ def test_a_tree_gives_only_the_parameters_of_the_chosen_branch(spark):
     ]
 
 
+def test_warm_up_interval_peers_and_tolerance_delay_a_verdict(spark, tables):
+    runs = [{"run_id": name, "sweep_id": "s"} for name in ("long", "short")]
+    folder = tables(
+        sweeps=[{"sweep_id": "s", **LOSS}],
+        runs=[*runs, {"run_id": "live", "sweep_id": "s", "state": "running"}],
+        metric_history=curve("long", *[1.0] * 6) + curve("short", 1.0, 9.0) + curve("live", 2.0, 2.1, 2.1, 3.0, 3.0),
+    )
+    for rule, report_no in ((Percentile(warm_up=1, interval=2), 3), (Percentile(warm_up=1, min_peers=2), None)):
+        assert rows_of(sweeps.prune_percentile(spark, folder, rule), "report_no") == [(report_no,)]
+    assert rows_of(sweeps.prune_patient(spark, folder, 1, tolerance=0.5), "run_id", "report_no") == [("live", 4)]
+
+
 def test_a_later_poll_updates_trials_and_keeps_the_others(spark, tables, store):
     config, sweep = JobConfig(output_dir=store.root), [{"sweep_id": "s", **LOSS}]
     runs = [{"run_id": "slow", "sweep_id": "s", "state": "running"}, {"run_id": "silent", "sweep_id": "s"}]

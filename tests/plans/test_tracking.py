@@ -4,7 +4,7 @@ from runloom.plans import tracking
 from runloom.plans.config import JobConfig
 from runloom.plans.equivalents import equivalent_sql
 from runloom.plans.tracking.reports import PERCENTILES, SeriesConfig, read_line_series
-from tests.support import data_dir, rows_of, run_sql
+from tests.support import rows_of, run_sql
 
 
 def test_appending_again_adds_nothing_and_a_late_call_renumbers(spark, tables, store):
@@ -31,8 +31,8 @@ def test_a_report_reads_only_its_projects(spark, tables, store):
     assert rows_of(read_line_series(store, projects[1:]), "run_id") == [("r1",), ("r2",), ("r3",)]
 
 
-def test_estimated_percentiles_are_logged_values_of_nearly_the_right_rank(spark):
-    folder = data_dir("sf0.01")
+def test_estimated_percentiles_are_logged_values_of_nearly_the_right_rank(spark, odd_and_large_folder):
+    folder = odd_and_large_folder
     groups = {tuple(key): values for *key, values in run_sql(equivalent_sql("sorted_metric_values"), folder)[1]}
     for row in tracking.approx_metric_percentiles(spark, folder).collect():
         values = groups.pop(row[:3])

@@ -50,10 +50,11 @@ def test_a_failed_write_adds_no_version(store, pairs):
 
 
 def test_upserts_replace_by_key_skip_repeated_batches_and_stay_compact(monkeypatch, store, pairs):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    monkeypatch.setattr(store_module, "FOLD_PARTS", 2)
     store.upsert("data", pairs(("a", 1), ("b", 1), (None, 1)), ["key"], batch_id=0)
     store.upsert("data", pairs(("a", None), (None, 2)), ["key"], batch_id=1)
     store.upsert("data", pairs(("a", 99)), ["key"], batch_id=1)
-    latest = store.upsert("data", pairs(("c", 3)), ["key"], batch_id=2)
-    assert rows_of(latest) == [(None, 2), ("a", None), ("b", 1), ("c", 3)]
-    assert len(store.locations("data")) == 2 and rows_of(store.last_change("data")) == [("c", 3)]
+    for batch_id, n_folders in ((2, 2), (3, 3), (4, 2)):
+        latest = store.upsert("data", pairs(("c", batch_id)), ["key"], batch_id)
+        assert rows_of(latest) == [(None, 2), ("a", None), ("b", 1), ("c", batch_id)]
+        assert len(store.locations("data")) == n_folders and rows_of(store.last_change("data")) == [("c", batch_id)]

@@ -4,23 +4,17 @@ import pytest
 
 from runloom.catalog import JOBS
 from runloom.plans.equivalents import equivalent_sql, sql_files
-from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, write_tables
-
-
-@pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in sql_files()])
-def test_job_matches_its_sql(spark, folder, name):
-    result = JOBS[name](spark, folder)
-    assert_matches_sql(result, equivalent_sql(name), folder)
+def test_job_matches_its_sql(spark, odd_folder, name):
+    result = JOBS[name](spark, odd_folder)
+    assert_matches_sql(result, equivalent_sql(name), odd_folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
 @pytest.mark.parametrize("name", ["artifact_alias_resolution", "epoch_shard_manifest", "misconfigured_run_streaks"])
-def test_splitting_hot_groups_changes_no_result(spark, folder, tiny_blocks, name):
-    assert_matches_sql(JOBS[name](spark, folder), equivalent_sql(name), folder)
+def test_splitting_hot_groups_changes_no_result(spark, odd_folder, tiny_blocks, name):
+    assert_matches_sql(JOBS[name](spark, odd_folder), equivalent_sql(name), odd_folder)

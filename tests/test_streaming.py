@@ -1,6 +1,7 @@
 """Streams under chosen deliveries: in order, late, repeated, and with a crash in the middle of a batch."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,25 @@ def feed(spark, tables, tmp_path):
     return connect
 
 
+@pytest.fixture
+def crashing_at(monkeypatch):
+    """A context in which the stream must fail when it comes to write a certain table."""
+    upsert = Store.upsert
+
+    @contextmanager
+    def crashing(table):
+        def write(store, name, *arguments):
+            if name == table:
+                raise OSError("crash")
+            return upsert(store, name, *arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+            patch.setattr(Store, "upsert", write)
+            yield
+
+    return crashing
+
+
 def points(values):
     return [{"run_id": "run", "step": step, "value": value} for step, value in values.items()]
 
@@ -86,7 +106,7 @@ def test_streaks_carry_over_batches_and_a_late_good_trial_withdraws_the_stop(spa
         assert [run_id for (run_id,) in rows_of(store.read("stopped_sweeps"), "run_id")] == stops
 
 
-def test_a_late_unknown_command_fails_the_sweep_and_is_recorded_once(feed, store):
+def test_a_late_unknown_command_fails_the_sweep_and_is_recorded_once_despite_a_crash(feed, store, crashing_at):
     deliver = feed("agent_commands", lambda stream: sweeps.follow_sweep_commands(stream, store))
     first, unknown, second = (
         {"command_id": i, "sweep_id": "s", "type": kind, "run_id": f"r{i}"}
@@ -94,7 +114,9 @@ def test_a_late_unknown_command_fails_the_sweep_and_is_recorded_once(feed, store
     )
     deliver(first, second)
     assert rows_of(store.read("live_sweep_states"), "state", "n_started") == [("open", 2)]
-    deliver(unknown, unknown, first)
+    with crashing_at("live_sweep_states"):
+        deliver(unknown, unknown, first)
+    deliver(unknown)
     assert rows_of(store.read("live_sweep_states"), "state", "n_started", "n_ignored") == [("failed", 1, 1)]
     assert rows_of(store.read("unknown_commands"), "command_id") == [(1,)]
 
@@ -111,22 +133,15 @@ def test_any_probe_moves_the_clock_and_a_late_success_undoes_a_timeout(spark, ta
         assert rows_of(store.read("server_statuses")) == [("run", *status)]
 
 
-def test_totals_survive_a_crash_between_two_tables(feed, store, monkeypatch):
+def test_totals_survive_a_crash_between_two_tables(feed, store, crashing_at):
     def line(line_no, event_type, **data):
         return {"run_id": "run", "line_no": line_no, "line": {"sample_id": "a", "type": event_type, "data": data}}
 
-    def crash_at_the_samples(self, name, *arguments):
-        if name == "live_samples":
-            raise OSError("crash")
-        return upsert(self, name, *arguments)
-
-    upsert = Store.upsert
     deliver = feed("eval_log", lambda stream: evals.follow_eval_logs(stream, store))
     # The cut-off line is made up for the test.
     broken = {"run_id": "run", "line_no": 9, "line": '{"sample'}
     deliver(line(5, "sampling", usage_total_tokens=7), line(6, "metrics", choice="Y"), broken)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-        patch.setattr(Store, "upsert", crash_at_the_samples)
+    with crashing_at("live_samples"):
         deliver(line(1, "sampling", usage_total_tokens=100), line(2, "match", correct=False), broken)
     deliver()
     assert rows_of(store.read("live_totals")) == [("run", 1, 1, 0, 100, False)]
