@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from runloom.functions.common import ColumnOrName, or_else, to_column
 from runloom.functions.variant import EXACT_TIMES
@@ -146,7 +145,7 @@ def _windowed(spec: Running | Neighbour, keys: Sequence[str], order: Sequence[Co
 
 
 def _choose_cuts(df: DataFrame, place: Column) -> list[Row]:
-    """Where to cut the large groups: at most ``MAX_CUTS`` rows, each with a ``group`` and a ``place`` as JSON."""
+    """Where to cut large groups: at most ``MAX_CUTS`` sorted rows, each with a ``group`` and a ``place`` as JSON."""
     spark = df.sparkSession
     n_rows = df.count()
     size = max(block_rows(spark), n_rows // min(BLOCKS_PER_TASK * parallelism(spark), MAX_CUTS // 2))
@@ -156,22 +155,24 @@ def _choose_cuts(df: DataFrame, place: Column) -> list[Row]:
     sample = df.select(place.alias("place")).sample(spacing / size, seed=0)
     rank = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
     cuts = sample.withColumn("ends_block", F.pmod(rank, F.lit(spacing)) == 0).where("ends_block")
-    return cuts.select("place.group", F.to_json("place", EXACT_TIMES).alias("place")).take(MAX_CUTS)
+    return cuts.orderBy("place").select("place.group", F.to_json("place", EXACT_TIMES).alias("place")).take(MAX_CUTS)
 
 
 def _assign_blocks(df: DataFrame, place: Column, cuts: Sequence[Row]) -> DataFrame:
-    """Mark the rows of cut groups, and give each its ``_block``: the number of cuts up to it, by binary search."""
-    df = df.withColumn("_at", place)
-    as_json = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
-    places = F.sort_array(F.from_json(as_json, ArrayType(df.schema["_at"].dataType), EXACT_TIMES))
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(block: Column, stride: Column) -> Column:
-        return F.when(F.get(places, block + stride - 1) <= F.col("_at"), block + stride).otherwise(block)
-
-    is_cut = F.col("_at.group").isin({cut.group for cut in cuts})
-    block = F.when(is_cut, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
-    return df.withColumns({"_is_cut": is_cut, "_block": block}).drop("_at")
+    """Mark the rows of cut groups, and give each its ``_block``: the number of cuts up to it.
+
+    The binary search is written out as one projection per bit, each with the cuts that decide that bit. Unlike a
+    loop over an array, this stays in generated code.
+    """
+    place_type = df.select(place).schema[0].dataType.simpleString()
+    df = df.withColumn("_at", place.cast(place_type))
+    df = df.withColumns({"_is_cut": F.col("_at.group").isin({cut.group for cut in cuts}), "_block": F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        deciding = ",".join(cut.place for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{deciding}]"), f"array<{place_type}>"), "_block")
+        is_beyond = F.col("_is_cut") & (middle <= F.col("_at"))
+        df = df.withColumn("_block", F.col("_block") * 2 + F.when(is_beyond, 1).otherwise(0))
+    return df.drop("_at")
 
 
 def _run_in_blocks(

@@ -1,12 +1,12 @@
 """Learn how hyperparameters relate to a trial's final loss, to predict it for trials that were not run."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions.common import is_finite
+from runloom.operators.rows import spread
 from runloom.sources.scratch import materialize
 from runloom.sources.tables import read_tables
 
@@ -38,10 +38,14 @@ def trial_features() -> Column:
     return F.array_union(params, F.array(F.concat(F.lit("sweep:"), "sweep_id")))
 
 
-def predict_values(training: DataFrame, unseen: DataFrame, penalty: float = 0.005, iterations: int = 25) -> DataFrame:
-    """Fit a ridge regression of ``actual`` on ``params`` and ``sweep_id``, and add ``predicted`` to ``unseen``."""
+def predict_values(trials: DataFrame, is_unseen: Column, penalty: float = 0.005, iterations: int = 15) -> DataFrame:
+    """Fit a ridge regression of ``actual`` on ``params`` and ``sweep_id``, and predict the unseen trials."""
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES)
+    tokenized = spread(trials).withColumn("tokens", trial_features())
+    examples = materialize(hashing.transform(tokenized).drop("tokens", "params"))
+    training, unseen = examples.where(~is_unseen), examples.where(is_unseen)
     if training.isEmpty():
-        return unseen.withColumn("predicted", F.lit(0.0))
+        return unseen.withColumn("predicted", F.lit(0.0)).drop("features")
     regression = LinearRegression(
         labelCol="actual",
         predictionCol="predicted",
@@ -50,9 +54,7 @@ def predict_values(training: DataFrame, unseen: DataFrame, penalty: float = 0.00
         standardization=False,
         solver="l-bfgs",
     )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES)
-    model = Pipeline(stages=[hashing, regression]).fit(training.withColumn("tokens", trial_features()))
-    return model.transform(unseen.withColumn("tokens", trial_features())).select(*unseen.columns, "predicted")
+    return regression.fit(training).transform(unseen).drop("features")
 
 
 def trial_value_surrogate(spark: SparkSession, data_dir: str, metric: str = "val_loss") -> DataFrame:
@@ -61,6 +63,5 @@ def trial_value_surrogate(spark: SparkSession, data_dir: str, metric: str = "val
     values = history.where((F.col("metric") == metric) & is_finite("value"))
     finals = values.groupBy("run_id").agg(F.max_by("value", "step").alias("actual"))
     finished = runs.where((F.col("state") == "finished") & F.isnotnull("sweep_id"))
-    trials = materialize(finished.select("run_id", "sweep_id", "params").join(finals, "run_id"))
-    is_held_out = F.substring(F.md5("run_id"), 1, 1).isin(*HELD_OUT_DIGITS)
-    return predict_values(trials.where(~is_held_out), trials.where(is_held_out)).drop("params")
+    trials = finished.select("run_id", "sweep_id", "params").join(finals, "run_id")
+    return predict_values(trials, F.substring(F.md5("run_id"), 1, 1).isin(*HELD_OUT_DIGITS))

@@ -34,11 +34,15 @@ class ImageTrainingConfig(TrainingConfig):
 
 @dataclass(frozen=True, kw_only=True)
 class TextTrainingConfig(TrainingConfig):
-    """A document whose id is divisible by ``held_out_every`` is kept from training."""
+    """A document whose id is divisible by ``held_out_every`` is kept from training.
 
-    epochs: int = 20
-    weight_decay: float = 0.0001
-    n_features: int = 1 << 14
+    ``l1_share`` of the weight decay is an L1 penalty, which keeps rare words out of the model.
+    """
+
+    epochs: int = 15
+    weight_decay: float = 0.02
+    l1_share: float = 0.5
+    n_features: int = 1 << 12
     held_out_every: int = 5
 
 
@@ -123,7 +127,7 @@ def text_classifier_training(
     examples = materialize(text_features(labelled, config.n_features))
     is_held_out = F.pmod("doc_id", F.lit(config.held_out_every)) == 0
     estimator = LogisticRegression(
-        family="binomial", maxIter=config.epochs, regParam=config.weight_decay, standardization=False
+        family="binomial", maxIter=config.epochs, regParam=config.weight_decay, elasticNetParam=config.l1_share
     )
     scored = fit_and_score(store, estimator, examples.where(~is_held_out), examples.where(is_held_out), n_classes=2)
     score = F.col("probabilities")[1]

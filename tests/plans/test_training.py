@@ -79,6 +79,7 @@ def test_the_text_classifier_separates_held_out_documents(spark, store):
     assert (good[:, None] > bad).mean() >= 0.9
     assert (scored.doc_id % 5 == 0).all() and (scored.predicted == (scored.score > 0.5)).all()
     accuracy = float((scored.predicted == scored.label).mean())
+    assert accuracy > scored.label.mean() + 0.05
     assert_same_rows(rows_of(store.read("metric_history"), "metric", "value"), [("val_acc", accuracy)])
 
 
