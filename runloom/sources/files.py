@@ -14,6 +14,10 @@ class Folder:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The path from the root of the file system, without scheme or host."""
+        return self._fs.makeQualified(self._path).toUri().getPath()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

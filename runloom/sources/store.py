@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runloom.functions.variant import EXACT_TIMES
+from runloom.sources.arrow_ipc import read_ipc, write_ipc
 from runloom.sources.files import Folder
 
 # File types, each with the Spark format and the options under which values survive a write and a read.
-FILE_TYPES = {
+SPARK_FORMATS = {
     "parquet": ("parquet", {}),
     "orc": ("orc", {}),
     "jsonl": ("json", {**EXACT_TIMES, "mode": "FAILFAST"}),
 }
+FILE_TYPES = (*SPARK_FORMATS, "ipc")
 
 # This many folders of one size class are folded into one of the next. So a dataset has few folders however often it
 # changes, and each row is copied only a few times.
@@ -122,13 +124,16 @@ class Store:
     def upsert(self, name: str, df: DataFrame, key: Sequence[str], batch_id: int | None = None) -> DataFrame:
         """Add rows, each replacing the stored row with its ``key``, and return all rows.
 
-        Only ``df`` is written. A ``batch_id`` that the dataset has already taken is skipped, so a stream may
-        deliver a batch again after a failure.
+        Only ``df`` is written. The ``batch_id`` that the dataset took last is skipped, so a stream may deliver that
+        batch again after a failure.
         """
         version = self.latest_version(name)
         latest = self._manifest(name, version) if version else Manifest(0, [], "parquet", {}, n_writes=0)
-        if batch_id is not None and latest.batch_id is not None and batch_id <= latest.batch_id:
-            return self._load(name, latest)
+        if batch_id is not None and latest.batch_id is not None:
+            if batch_id == latest.batch_id:
+                return self._load(name, latest)
+            if batch_id < latest.batch_id:
+                raise ValueError(f"dataset {name!r} is ahead of batch {batch_id}; the stream has lost its checkpoint")
         parts = [*self._folded(name, latest), self._write(name, df, latest.file_type)]
         changed = replace(latest, parts=parts, schema=df.schema.jsonValue(), key=key, batch_id=batch_id)
         return self._commit(name, replace(changed, version=version + 1, n_writes=latest.n_writes + 1))
@@ -158,10 +163,14 @@ class Store:
 
     def _write(self, name: str, df: DataFrame, file_type: str = "parquet", partition_by: Sequence[str] = ()) -> str:
         if file_type not in FILE_TYPES:
-            raise ValueError(f"unknown file type {file_type!r}; choose from {sorted(FILE_TYPES)}")
-        source, options = FILE_TYPES[file_type]
+            raise ValueError(f"unknown file type {file_type!r}; choose from {FILE_TYPES}")
         part = f"data/{uuid4().hex}/{name}.{file_type}"
-        df.write.format(source).options(**options).partitionBy(*partition_by).save(f"{self._folder(name)}/{part}")
+        path = f"{self._folder(name)}/{part}"
+        if file_type == "ipc":
+            write_ipc(df, path)
+        else:
+            source, options = SPARK_FORMATS[file_type]
+            df.write.format(source).options(**options).partitionBy(*partition_by).save(path)
         return part
 
     def _commit(self, name: str, manifest: Manifest) -> DataFrame:
@@ -169,12 +178,18 @@ class Store:
         return self._load(name, manifest)
 
     def _load(self, name: str, manifest: Manifest) -> DataFrame:
-        source, options = FILE_TYPES[manifest.file_type]
-        schema = StructType.fromJson(manifest.schema)
-        reader = self.spark.read.format(source).options(**options).schema(schema)
-        paths = self._paths(name, manifest)
+        schema, paths = StructType.fromJson(manifest.schema), self._paths(name, manifest)
         if not manifest.key or len(paths) == 1:
-            return reader.load(paths)
-        parts = (reader.load(path).withColumn("_part", F.lit(place)) for place, path in enumerate(paths))
+            return self._scan(paths, manifest.file_type, schema)
+        parts = (
+            self._scan([path], manifest.file_type, schema).withColumn("_part", F.lit(place))
+            for place, path in enumerate(paths)
+        )
         newest = [F.max_by(column, "_part").alias(column) for column in schema.names if column not in manifest.key]
         return reduce(DataFrame.union, parts).groupBy(*manifest.key).agg(F.max("_part"), *newest).select(schema.names)
+
+    def _scan(self, paths: list[str], file_type: str, schema: StructType) -> DataFrame:
+        if file_type == "ipc":
+            return reduce(DataFrame.union, (read_ipc(self.spark, path, schema) for path in paths))
+        source, options = SPARK_FORMATS[file_type]
+        return self.spark.read.format(source).options(**options).schema(schema).load(paths)

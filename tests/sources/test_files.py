@@ -3,8 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from runloom.operators.external import Request
+from runloom.plans.evals.registry import registry_entries, sample_files
 from runloom.sources.http import HttpSender
-from runloom.sources.jsonl import read_log_files
+from runloom.sources.raw_files import read_config_files, read_log_files, read_sample_files
 from runloom.sources.scratch import materialize, shared_root
 from runloom.sources.tables import SCHEMAS, read_table
 from tests.support import data_dir, rows_of
@@ -27,6 +28,24 @@ def test_log_lines_keep_their_order_across_splits(spark, settings, tmp_path):
     assert log.dtypes == read_table(spark, data_dir("sf0.001"), "eval_log").dtypes
 
 
+def test_a_registry_on_disk_finds_its_sample_files(spark, tmp_path):
+    # The samples, the cut-off one included, are made up for the test.
+    files = {
+        "evals/math.yaml": "sums:\n  id: a.v0\na.v0:\n  args: {samples_jsonl: my sums/all.jsonl}\n",
+        "data/my sums/all.jsonl": '{"input": "1+1", "ideal": "2"}\n{"input": [{"role": "user"}]}\n{"inp',
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(text)
+    entries = registry_entries(read_config_files(spark, str(tmp_path), "eval_registry"))
+    lines = sample_files(entries).join(read_sample_files(spark, f"{tmp_path}/data/"), "path")
+    assert rows_of(lines, "registry_path", "place", "line_no", "input", "ideal") == [
+        ("evals/math.yaml", 0, 0, '"1+1"', "2"),
+        ("evals/math.yaml", 0, 1, '[{"role":"user"}]', None),
+        ("evals/math.yaml", 0, 2, '{"inp', None),
+    ]
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     root = shared_root(spark).removeprefix("file:")
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())

@@ -1,5 +1,7 @@
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +60,13 @@ def test_upserts_replace_by_key_skip_repeated_batches_and_stay_compact(monkeypat
         latest = store.upsert("data", pairs(("c", batch_id)), ["key"], batch_id)
         assert rows_of(latest) == [(None, 2), ("a", None), ("b", 1), ("c", batch_id)]
         assert len(store.locations("data")) == n_folders and rows_of(store.last_change("data")) == [("c", batch_id)]
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        store.upsert("data", pairs(), ["key"], batch_id=0)
+
+
+def test_ipc_files_open_without_spark_and_stray_ones_are_ignored(spark, store):
+    store.publish("data", spark.range(0, 5, 1, 1), "ipc")
+    [file] = Path(store.locations("data")[0]).glob("*.arrow")
+    assert pa.ipc.open_file(file).read_all()["id"].to_pylist() == list(range(5))
+    file.with_name("part-of-a-failed-task.arrow").write_bytes(file.read_bytes())
+    assert store.read("data").count() == 5
