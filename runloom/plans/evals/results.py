@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from runloom.functions import chat, variant
 from runloom.functions.common import or_else
 from runloom.functions.pricing import TOKEN_RATES, Rates, completion_cost
-from runloom.operators.frames import expand_struct, levels_side_by_side, merge_frames, stringify_nested
+from runloom.operators.frames import expand_struct, levels_side_by_side, stringify_nested
 from runloom.operators.joins import hot_join
 from runloom.operators.ordered import rank_rows
+from runloom.operators.rows import union_all
 from runloom.plans.config import JobConfig
 from runloom.plans.evals import log
 from runloom.plans.evals.log import LINE_KEY, SAMPLE_KEY
@@ -47,26 +48,38 @@ def publish_sample_table(store: Store, lines: DataFrame, runs: DataFrame, rates:
     return table
 
 
-def sample_table(lines: DataFrame, runs: DataFrame, rates: Rates) -> DataFrame:
-    """One row per answered sample and combination of its scoring events, with all grading levels side by side.
+def scored_samples(lines: DataFrame, usage: DataFrame) -> DataFrame:
+    """One row per sample and combination of its scoring events; ``usage`` has each run's ``n_scoring_types``.
 
     A sample that lacks a type of scoring event which its run uses elsewhere was not scored in full and is left out.
+    The cases are taken apart, instead of by outer joins, so that Spark can split a sample with very many events.
     """
-    levels = levels_side_by_side(log.events_of(lines, "sampling"), SAMPLE_KEY, "line_no", GRADING_LEVELS)
-    scorings = [
+    matches, metrics = (
         log.events_of(lines, name, "data").withColumnsRenamed({"line_no": f"{name}_line", "data": f"{name}_data"})
         for name in SCORING_TYPES
+    )
+    alone = union_all([matches, metrics]).withColumn("n_scoring_types", F.lit(1))
+    unscored = log.events_of(lines, "sampling").select(*SAMPLE_KEY, F.lit(0).alias("n_scoring_types"))
+    case = ["run_id", "n_scoring_types"]
+    cases = [
+        hot_join(matches, metrics, SAMPLE_KEY),
+        hot_join(alone, usage, case, "left_semi"),
+        hot_join(unscored, usage, case, "left_semi").distinct(),
     ]
-    uses = [
-        F.bool_or(F.col("is_event") & (F.col("event_type") == name)).alias(f"uses_{name}") for name in SCORING_TYPES
-    ]
-    context = expand_struct(lines.groupBy("run_id").agg(log.first_logged("spec"), *uses), "spec")
-    settings = log.eval_settings(runs).select("run_id", "model", "override_prompt", "registry_version")
+    return union_all(cases).drop("n_scoring_types")
 
-    table = merge_frames([levels, *scorings], SAMPLE_KEY, "left")
-    table = hot_join(table, context.join(settings, "run_id", "left"), "run_id")
-    for name in SCORING_TYPES:
-        table = table.where(F.col(f"{name}_line").isNotNull() | ~F.col(f"uses_{name}")).drop(f"uses_{name}")
+
+def sample_table(lines: DataFrame, runs: DataFrame, rates: Rates) -> DataFrame:
+    """The scored samples with all their grading levels side by side, their run's settings and their cost."""
+    types_used = F.collect_set(
+        F.when(F.col("is_event") & F.col("event_type").isin(*SCORING_TYPES), F.col("event_type"))
+    )
+    logged = lines.groupBy("run_id").agg(log.first_logged("spec"), F.size(types_used).alias("n_scoring_types"))
+    settings = log.eval_settings(runs).select("run_id", "model", "override_prompt", "registry_version")
+    context = materialize(expand_struct(logged, "spec").join(settings, "run_id", "left"))
+    levels = levels_side_by_side(log.events_of(lines, "sampling"), SAMPLE_KEY, "line_no", GRADING_LEVELS)
+    table = hot_join(scored_samples(lines, context), levels, SAMPLE_KEY)
+    table = hot_join(table, context.drop("n_scoring_types"), "run_id")
     for level in GRADING_LEVELS:
         # The verdict is on the answer itself, not on what the graders said about it.
         verdict = F.lit(None) if level else log.verdict()

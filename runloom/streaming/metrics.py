@@ -15,7 +15,7 @@ from runloom.plans.sweeps.trials import is_alive, loss, objective_rows, read_stu
 from runloom.session import is_small
 from runloom.sources.scratch import materialize, reusable
 from runloom.sources.store import Store
-from runloom.streaming.runner import Journal, ReplayConfig, batch_writer, replay
+from runloom.streaming.runner import Journal, ReplayConfig, batch_writer, replay, without_repeats
 
 POINT_KEY = ["run_id", "step", "metric"]
 
@@ -35,7 +35,7 @@ def follow_metric_history(points: DataFrame, store: Store, repeats_within: str |
         distinct = points.withColumn("_at", F.col("logged_at").cast("timestamp")).withWatermark("_at", repeats_within)
         distinct = distinct.dropDuplicatesWithinWatermark(POINT_KEY).drop("_at")
     else:
-        distinct = points.dropDuplicates(POINT_KEY)
+        distinct = without_repeats(points, POINT_KEY)
     return batch_writer(distinct, store, "metric_history", partial(store.append, "metric_points"))
 
 
@@ -63,7 +63,7 @@ def new_points(points: DataFrame, trials: DataFrame) -> DataFrame:
     """
     if is_small(trials):
         points = points.join(F.broadcast(trials), ["run_id", "metric"], "left_semi")
-    return points.select(*POINT_KEY, "value").dropDuplicates(POINT_KEY)
+    return without_repeats(points.select(*POINT_KEY, "value"), POINT_KEY)
 
 
 def advance_lifecycles(states: DataFrame, journal: Journal) -> DataFrame:

@@ -1,8 +1,10 @@
-"""What the streaming jobs share: a checkpointed writer, incremental refresh, and replaying a stored table."""
+"""What the streaming jobs share: deduplication, a checkpointed writer, incremental refresh, and replays."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,6 +24,22 @@ class ReplayConfig(JobConfig):
     n_deliveries: int = 3
 
 
+def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once, however late its repeats arrive; rows that agree in ``key`` are copies.
+
+    Spark's streaming deduplication has no step before the shuffle, so a flood of copies of one row would all reach
+    one task. They are therefore thinned out first, within the batches that each task reads.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
+
+
 def batch_writer(
     stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:

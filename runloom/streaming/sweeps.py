@@ -10,7 +10,7 @@ from runloom.plans.sweeps.trials import single_objective_trials
 from runloom.sources.scratch import materialize
 from runloom.sources.store import Store
 from runloom.sources.tables import read_tables
-from runloom.streaming.runner import Journal, ReplayConfig, batch_writer, replay
+from runloom.streaming.runner import Journal, ReplayConfig, batch_writer, replay, without_repeats
 
 BREAKER_STATE = """
     sweep_id string, stopped boolean, n_runs bigint, streak int,
@@ -26,7 +26,7 @@ def follow_sweep_commands(stream: DataFrame, store: Store) -> DataStreamWriter:
         affected = journal.new_and_earlier_of(journal.new.select("sweep_id").distinct())
         store.upsert("live_sweep_states", commands.sweep_states(commands.dispatch(affected)), ["sweep_id"], batch_id)
 
-    return batch_writer(stream.drop("args", "logs").dropDuplicates(["command_id"]), store, "sweep_commands", apply)
+    return batch_writer(without_repeats(stream.drop("args", "logs"), ["command_id"]), store, "sweep_commands", apply)
 
 
 def stream_sweep_commands(spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig()) -> DataFrame:

@@ -12,8 +12,8 @@ from runloom.sources.scratch import materialize
 from runloom.sources.store import Store
 from runloom.sources.tables import SCHEMAS, read_table, read_tables
 from runloom.streaming import evals, metrics, servers, sweeps
-from runloom.streaming.runner import batch_writer
-from tests.support import at, rows_of
+from runloom.streaming.runner import batch_writer, without_repeats
+from tests.support import assert_same_rows, at, rows_of
 
 SWEEP = [{"sweep_id": "s", "metric": "loss", "goal": "minimize"}]
 
@@ -70,6 +70,14 @@ def test_a_bounded_history_drops_repeats_and_what_is_older_than_its_horizon(feed
     assert rows_of(store.read("metric_points"), "step") == [(0,), (1,)]
 
 
+def test_copies_of_one_row_are_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(0, 3000, 1, 2).selectExpr("if(id < 2990, 0, id) as id", "cast('NaN' as double) as value")
+    distinct = without_repeats(rows, ["id"])
+    assert_same_rows(distinct.collect(), [(i, math.nan) for i in (0, *range(2990, 3000))])
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("MapInArrow")
+
+
 def test_a_late_nan_corrects_the_closing_record(spark, tables, feed, store):
     _, trials = read_study(spark, tables(sweeps=SWEEP, runs=[{"run_id": "run", "sweep_id": "s"}]))
     deliver = feed("metric_history", lambda stream: metrics.follow_run_lifecycle(stream, trials, store))
