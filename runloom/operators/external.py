@@ -29,6 +29,8 @@ class Retry:
 
 @dataclass(frozen=True)
 class Outcome:
+    """What a call returned, or the error of its last attempt."""
+
     value: Any
     error: Exception | None
     n_attempts: int

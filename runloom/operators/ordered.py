@@ -46,6 +46,7 @@ class Neighbour:
 
 
 def total(value: ColumnOrName) -> Running:
+    """The sum so far; nulls count as 0."""
     return Running(or_else(value, 0), F.sum, lambda carried, own: or_else(carried, 0) + own)
 
 
@@ -55,10 +56,12 @@ def count(condition: Column | None = None) -> Running:
 
 
 def lowest(value: ColumnOrName) -> Running:
+    """The least non-null value so far."""
     return Running(to_column(value), F.min, F.least)
 
 
 def highest(value: ColumnOrName) -> Running:
+    """The greatest non-null value so far."""
     return Running(to_column(value), F.max, F.greatest)
 
 

@@ -28,6 +28,7 @@ def with_settings(runs: DataFrame, schema: str, *jobs: str) -> DataFrame:
 
 
 def files_of_kind(config_files: DataFrame, kind: str) -> DataFrame:
+    """The configuration files of one kind, such as ``eval_registry``."""
     return config_files.where(F.col("kind") == kind).drop("kind")
 
 

@@ -31,6 +31,8 @@ class DeliveryConfig(JobConfig):
 
 @dataclass(frozen=True, kw_only=True)
 class NoticeConfig(DeliveryConfig):
+    """A card links to its artifact's page under ``hub_url``."""
+
     hub_url: str = "https://hub.example"
 
 

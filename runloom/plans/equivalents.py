@@ -10,6 +10,7 @@ PACKAGE = Path(__file__).resolve().parent.parent
 
 
 def sql_files() -> dict[str, Path]:
+    """All SQL files by name."""
     return {path.stem: path for path in PACKAGE.glob("**/sql/*.sql")}
 
 

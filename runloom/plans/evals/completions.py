@@ -37,6 +37,8 @@ class ChatModel:
 
 @dataclass(frozen=True, kw_only=True)
 class CompletionConfig(JobConfig):
+    """``options`` go with every request, unless the model fixes them."""
+
     model: ChatModel = ChatModel(stand_ins.echo_model, {"max_tokens": 16})
     options: Mapping[str, Any] = field(default_factory=lambda: {"max_tokens": 64})
 

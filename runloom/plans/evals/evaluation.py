@@ -21,6 +21,8 @@ from runloom.sources.tables import read_tables
 
 @dataclass(frozen=True, kw_only=True)
 class EvaluationConfig(ResultsConfig):
+    """``model`` answers for all runs: each request carries its run's model name, and ``options``."""
+
     model: ChatModel = ChatModel(stand_ins.first_choice_model)
     options: Mapping[str, Any] = field(default_factory=dict)
 

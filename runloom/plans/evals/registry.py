@@ -3,7 +3,7 @@
 A registry file maps an eval's name to an id, and that id to arguments such as sample files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions import variant
@@ -24,7 +24,7 @@ def registry_entries(config_files: DataFrame) -> DataFrame:
     """One row per top-level key of a registry file, with its ``eval_id`` and the ``args`` of the entry so named."""
     files = with_computed(files_of_kind(config_files, "eval_registry"), "entries", F.from_json("body", variant.MEMBERS))
 
-    def describe(entry, place):
+    def describe(entry: Column, place: Column) -> Column:
         eval_id = variant.field(entry["value"], "id")
         args = variant.field(F.col("entries")[eval_id], "args", variant.MEMBERS)
         return F.struct(

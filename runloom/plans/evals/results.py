@@ -28,6 +28,8 @@ SKETCH_BITS = 14
 
 @dataclass(frozen=True, kw_only=True)
 class ResultsConfig(JobConfig):
+    """``rates`` pairs each model family with its price per thousand tokens."""
+
     rates: Rates = TOKEN_RATES
 
 

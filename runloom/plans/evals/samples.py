@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions import chat, variant
-from runloom.operators.joins import hot_join
+from runloom.operators.joins import hot_join, many_to_many_join
 from runloom.operators.ordered import number_rows
-from runloom.operators.rows import count_up, spread, with_computed
+from runloom.operators.rows import count_up, spread, union_all, with_computed
 from runloom.plans.config import JobConfig
 from runloom.plans.evals import log, registry
 from runloom.sources.scratch import materialize, reusable
 from runloom.sources.tables import read_table, read_tables
 
+RUN_LINE_KEY = ["run_id", "path", "line_no"]
+
 # A JSON list of whole numbers is written with these characters only.
 INTEGER_LIST = r"\A\s*\[[-0-9,\s]*\]\s*\z"
 
@@ -44,6 +46,20 @@ def sample_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.select("run_id", "line_no", "path", "position")
 
 
+def overriding_runs(runs: DataFrame, config_files: DataFrame) -> DataFrame:
+    """The evaluation runs whose ``requested_prompt`` applies, each with its resolved eval."""
+    requests = log.eval_settings(runs, "llm_eval").where(F.isnotnull("requested_prompt"))
+    resolved = hot_join(requests, registry.eval_names(registry.registry_entries(config_files)), "eval")
+    return resolved.where(~log.is_meta(F.col("eval_name")))
+
+
+def rewrite_samples(requests: DataFrame, conversations: DataFrame) -> DataFrame:
+    """For each run and ``path`` in ``requests``, that file's lines with the run's prompt at the head of ``input``."""
+    new_input = chat.override_system_prompt("messages", "requested_prompt").alias("input")
+    lines = many_to_many_join(requests, conversations.drop("input"), "path")
+    return lines.select(*RUN_LINE_KEY, new_input, "ideal", "response")
+
+
 def eval_dataset_prompt_override(spark: SparkSession, data_dir: str, config: JobConfig = JobConfig()) -> DataFrame:
     """Rewrite the sample files of each run's eval with that run's own system prompt.
 
@@ -54,30 +70,21 @@ def eval_dataset_prompt_override(spark: SparkSession, data_dir: str, config: Job
     runs, config_files, sample_lines = read_tables(spark, data_dir, "runs", "config_files", "sample_lines")
     store = config.open_store(spark)
     sources = store.publish("source_samples", spread(sample_lines), "jsonl")
-    overriding = (
-        log.eval_settings(runs, "llm_eval")
-        .where(F.col("requested_prompt").isNotNull())
-        .transform(hot_join, registry.eval_names(registry.registry_entries(config_files)), "eval")
-        .where(~log.is_meta(F.col("eval_name")))
-    )
-    requests = registry.sample_files(overriding).select("run_id", "path", "requested_prompt").distinct()
-    requests = materialize(requests.withColumn("max_samples", F.lit(0)))
+    overriding = overriding_runs(runs, config_files)
+    requests = materialize(registry.sample_files(overriding).select("run_id", "path", "requested_prompt").distinct())
     samples = materialize(with_messages(hot_join(sources, requests.select("path").distinct(), "path", "left_semi")))
 
-    key = ["run_id", "path", "line_no"]
-    new_input = chat.override_system_prompt("messages", "requested_prompt").alias("input")
-    conversations = lines_for(requests, samples.where(F.isnotnull("messages")).drop("input"))
-    others = lines_for(requests, samples.where(F.isnull("messages")).select("path", "line_no", "input"))
+    conversations = rewrite_samples(requests, samples.where(F.isnotnull("messages")))
+    others = many_to_many_join(requests.select("run_id", "path"), samples.where(F.isnull("messages")), "path")
     served = hot_join(requests, samples.select("path").distinct(), "path", "left_semi")
     unserved = overriding.join(served, "run_id", "left_anti")
     rewritten, rejected, _ = store.concurrently(
-        lambda: store.publish("rewritten_samples", conversations.select(*key, new_input, "ideal", "response"), "jsonl"),
-        lambda: store.publish("rejected_samples", others.select(*key, "input")),
+        lambda: store.publish("rewritten_samples", conversations.sortWithinPartitions(*RUN_LINE_KEY), "jsonl"),
+        lambda: store.publish("rejected_samples", others.select(*RUN_LINE_KEY, "input")),
         lambda: store.publish("runs_without_samples", unserved.select("run_id", "eval_name")),
     )
-    return rewritten.select(*key, F.lit(True).alias("ok"), F.col("input").alias("messages")).unionByName(
-        rejected.select(*key, F.lit(False).alias("ok")), allowMissingColumns=True
-    )
+    lines = union_all([rewritten, rejected.drop("input")])
+    return lines.select(*RUN_LINE_KEY, F.isnotnull("input").alias("ok"), F.col("input").alias("messages"))
 
 
 def classify_prompts(sample_lines: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ ERROR_MARK = "err"
 
 @dataclass(frozen=True, kw_only=True)
 class LeaderboardConfig(JobConfig):
+    """The results are merged in ``n_batches`` periods of equal length, each giving a version."""
+
     n_batches: int = 2
 
 

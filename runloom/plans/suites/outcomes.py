@@ -18,6 +18,8 @@ FAILED_STATUSES = ("unsuccessful", "error")
 
 @dataclass(frozen=True, kw_only=True)
 class CheckpointSuiteConfig(JobConfig):
+    """A server that is not healthy ``startup_seconds`` after its run was created has timed out."""
+
     startup_seconds: int = servers.STARTUP_SECONDS
 
 

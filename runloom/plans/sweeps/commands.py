@@ -15,6 +15,7 @@ STOP_TYPES = ("stop", "exit")
 
 
 def command_order() -> Column:
+    """The order in which a sweep's commands apply."""
     return F.struct("issued_at", "command_id")
 
 

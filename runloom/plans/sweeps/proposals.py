@@ -5,6 +5,7 @@ per parameter: a histogram of good and of other values, and the values of the be
 drawn from these models with seeded hashes, so a rerun proposes the same trials.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,7 +95,7 @@ def parameter_models(ranked: DataFrame, parameters: DataFrame, population: int)
     return models.select(*PARAM_KEY, "elite", _density("good"), _density("other"))
 
 
-def _sum(values: Column, term) -> Column:
+def _sum(values: Column, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
 
 
@@ -166,6 +167,7 @@ class Proposer:
         mean = F.try_divide(_sum(parents, lambda it: weight(it) * it["u"]), total)
         step = F.try_divide(_sum(parents, lambda it: pull(it) * it["u"]) - mean * _sum(parents, pull), F.sqrt(total))
         unbounded = mean + step + MIN_SPREAD * seeded.normal(self.config.seed, "sweep_id", "trial_no", "param")
+        # A draw beyond either end of the range is mirrored back into it.
         return 1 - F.abs(F.pmod(unbounded, F.lit(2.0)) - 1)
 
     def genetic(self) -> Column:

@@ -33,6 +33,7 @@ def is_bad_range(parameter: Column) -> Column:
 
 
 def is_usable_range(parameter: Column) -> Column:
+    """Whether a parameter is a range with both ends that can be drawn from."""
     return is_range(parameter) & parameter["min"].isNotNull() & parameter["max"].isNotNull() & ~is_bad_range(parameter)
 
 

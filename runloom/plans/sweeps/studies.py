@@ -21,6 +21,8 @@ SUMMARY_DECIMALS = 5
 
 @dataclass(frozen=True, kw_only=True)
 class ResumeConfig(JobConfig):
+    """History logged from ``stop_at`` on is taken only after the restart."""
+
     stop_at: str = "2025-02-15 00:00:00"
 
 

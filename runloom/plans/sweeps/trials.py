@@ -18,6 +18,7 @@ def is_alive() -> Column:
 
 
 def sign_of(goal: Column) -> Column:
+    """1 if the goal is exactly ``minimize``; any other goal maximises."""
     return F.when(goal == "minimize", 1).otherwise(-1)
 
 

@@ -22,7 +22,7 @@ def labelled_versions(artifact_events: DataFrame) -> DataFrame:
 
 
 def resolve_artifacts(requests: DataFrame, artifact_events: DataFrame) -> DataFrame:
-    """Resolve the reference in ``artifact`` to the highest ``version`` with its label; null if there is none.
+    """Resolve each request's ``artifact`` to the highest ``version`` with its label; null if there is none.
 
     ``artifact`` is left as the bare ``entity/project/name``. The details come from the version's first log event.
     """

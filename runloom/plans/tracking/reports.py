@@ -21,6 +21,8 @@ PROJECT_FOLDERS = 16
 
 @dataclass(frozen=True, kw_only=True)
 class SeriesConfig(JobConfig):
+    """``metric`` is the one that the line chart shows."""
+
     metric: str = "val_acc"
 
 

@@ -27,6 +27,8 @@ TOKEN_PATTERN = r"\p{L}+|\S"
 
 @dataclass(frozen=True, kw_only=True)
 class ImageTrainingConfig(TrainingConfig):
+    """The last ``validation_percent`` of the labelled training images, by id, are kept from training."""
+
     epochs: int = 20
     weight_decay: float = 0.02
     validation_percent: int = splits.VALIDATION_PERCENT

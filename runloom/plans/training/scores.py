@@ -49,6 +49,7 @@ def classification_statistics(scores: np.ndarray, labels: np.ndarray) -> dict[st
 
 
 def macro_f1_and_log_loss(sums: Mapping[str, float]) -> dict[str, float]:
+    """Finish ``classification_statistics``; F1 is averaged over the classes that occur."""
     labels = sorted(name.removeprefix("hits ") for name in sums if name.startswith("hits "))
     f1_scores = [2 * sums[f"hits {label}"] / sums[f"mentions {label}"] for label in labels]
     return {"macro_f1": sum(f1_scores) / len(f1_scores), "log_loss": sums["loss"] / sums["examples"]}

@@ -20,6 +20,7 @@ INDEX = "file string"
 
 
 def write_ipc(df: DataFrame, folder: str) -> None:
+    """Write ``df`` into a new folder, one file per task that has rows."""
     location = _absolute(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,6 +37,7 @@ def write_ipc(df: DataFrame, folder: str) -> None:
 
 
 def read_ipc(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read the files that a folder's index lists, spread over the tasks."""
     location = _absolute(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

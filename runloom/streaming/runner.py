@@ -21,6 +21,8 @@ from runloom.sources.tables import SCHEMAS, read_table
 
 @dataclass(frozen=True, kw_only=True)
 class ReplayConfig(JobConfig):
+    """A replay takes ``n_deliveries`` micro-batches, with a restart after each."""
+
     n_deliveries: int = 3
 
 
@@ -96,7 +98,7 @@ class Journal:
         its rows, which is what makes any lateness harmless.
         """
         arrivals = self.new.groupBy(key).agg(F.min(place).alias("_earliest"))
-        touched = rows_for(states, arrivals.select(key)).join(arrivals, key)
+        touched = materialize(rows_for(states, arrivals.select(key)).join(arrivals, key))
         touched = touched.withColumn("_is_late", or_else(F.col("_earliest") < F.col(reached), False))
         carried = touched.where(~F.col("_is_late")).select(states.columns)
         return carried, self.new_and_earlier_of(touched.where("_is_late").select(key))
