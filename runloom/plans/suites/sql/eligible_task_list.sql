@@ -4,5 +4,5 @@ with tasks as (
     where not json_exists(item, '$.metadata.sandbox')
 )
 select path, row_number() over (partition by path order by task) as position, task
-from tasks where task <> '' and not exists (from {{listed_names}} n where n.path = 'lists/blocked_tasks'
-    and name = task)
+from tasks
+where task <> '' and not exists (from {{listed_names}} n where n.path = 'lists/blocked_tasks' and name = task)

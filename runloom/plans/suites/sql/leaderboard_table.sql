@@ -1,5 +1,7 @@
-select entity, project, evaluation_ref, model,
-       list({metric_path: metric_path, value: value, model_rank: model_rank} order by metric_path) as cells,
-       avg(model_rank) as mean_rank,
-       rank() over (partition by entity, project, evaluation_ref order by avg(model_rank)) as place
-from {{leaderboard_ranking}} group by entity, project, evaluation_ref, model
+select
+    entity, project, evaluation_ref, model,
+    list({metric_path: metric_path, value: value, model_rank: model_rank} order by metric_path) as cells,
+    avg(model_rank) as mean_rank,
+    rank() over (partition by entity, project, evaluation_ref order by avg(model_rank)) as place
+from {{leaderboard_ranking}}
+group by entity, project, evaluation_ref, model

@@ -1 +1,3 @@
-select path, unnest(from_json(body, '["varchar"]')) as name from config_files where kind = 'name_list'
+select path, unnest(from_json(body, '["varchar"]')) as name
+from config_files
+where kind = 'name_list'

@@ -1,2 +1,3 @@
-select sweep_id, trial_no, param, text_value, number_value from {{random_draws}}
+select sweep_id, trial_no, param, text_value, number_value
+from {{random_draws}}
 qualify not bool_or(broken) over (partition by sweep_id)

@@ -17,6 +17,7 @@ TEXTS = ["A", "", " two  words\t\n", '<b>&amp;"q"</b>', "é😀\u00a0x", "%s {1}
 ARTIFACTS = ["t/p/net", "t/p/my net", "t/p/a:b", "t/q/data", "art/p/data"]
 LABELS = ["latest", "v0", "v1", "v01", "v3", "best", "Best", ""]
 EVALS = ["sums", "sums-meta", "sums.v1", "sums.v12", "math", "broken", "Sums", "empty"]
+PARENTS = [b"Run:v1:trial1:p", b"Run:v1:nobody", b"Run:v1:", b"a:b:c:\xff"]
 TASKS = ["qa", "QA", "code", "blocked", " qa", "", None]
 
 
@@ -33,6 +34,22 @@ class Dice(random.Random):
     def setting(self, value):
         return self.usually(value, ABSENT, None, "")
 
+    def switch(self):
+        return self.pick(True, False, None, ABSENT)
+
+    def param(self):
+        return {"name": self.usually("lr", "x", None), "value": "1", "dist": self.usually("log", None)}
+
+    def sweep_id(self):
+        return self.usually(f"s{self.pick(0, 1, 2, 3, self.randrange(40))}", "s0", None)
+
+    def served_model(self):
+        name, version = self.pick("m", "M", None), self.pick("9", "10", "09", "1x", "9" * 10, None)
+        return {"name": name, "version": version, "state": self.usually("READY", "ready")}
+
+    def pixels(self):
+        return [self.usually(255, 256, -1, None), *(self.randrange(256) for _ in range(self.usually(783, 0)))]
+
     def message(self):
         role = self.pick("system", "system", "user", "user", "assistant", "User", "<tool>", None, ABSENT)
         return present(role=role, content=self.pick(*TEXTS, None, ABSENT))
@@ -65,7 +82,6 @@ def present(**fields):
 def run_config(dice, job):
     pick, usually, setting = dice.pick, dice.usually, dice.setting
     retry = usually({"attempts": pick(0, 1, 2, 5, None), "backoff": {"max": 0}}, ABSENT, None, {})
-    switch = lambda: pick(True, False, None, ABSENT)
     if job == "llm_eval":
         model = present(name=setting(pick("gpt-4-32k", "ada-davinci", "GPT-4")), override_prompt=setting("Be brief."))
         limit = pick(0, -1, 1, 3, 70, None, ABSENT)
@@ -77,7 +93,7 @@ def run_config(dice, job):
         return present(
             tasks=usually(dice.some(lambda: dice.choice(TASKS), 6), None, ABSENT),
             limit=pick(0, 3, -1, -2.0, -0.5, 1e3, "10", True, [], None, ABSENT),
-            create_leaderboard=switch(),
+            create_leaderboard=dice.switch(),
             model=usually(present(model_name=setting(name), base_url=setting("u"), api_key_var=setting("K")), None),
             artifact_path=dice.reference(),
         )
@@ -95,7 +111,7 @@ def run_config(dice, job):
         framework=setting(pick("pytorch", "tensorflow", "ensemble")),
         model_type=setting(pick("chat", "code")),
         log_level=usually(pick("DEBUG", ABSENT), None, "info"),
-        **{name: switch() for name in ("update_repo_names", "build_model", "log_converted_model")},
+        **{name: dice.switch() for name in ("update_repo_names", "build_model", "log_converted_model")},
         overrides=usually(dice.tree(6, ("a", "A", "b", "version_policy")), None, ABSENT),
         inputs=usually({"z": pick(*TEXTS, None), "a": "1"}, {}, None, ABSENT),
         webhook_url=setting("https://chat.example/hook"),
@@ -108,10 +124,7 @@ def odd_runs(dice):
     counts = dict.fromkeys([*others.split(), "webhook", "workflow_dispatch", "chat_notice"], 40)
     for job, count in {**counts, "trial": 240, "optimize": 8}.items():
         for i in range(count):
-            parent = base64.b64encode(
-                dice.pick(b"Run:v1:trial1:p", b"Run:v1:nobody", b"Run:v1:", b"a:b:c:\xff")
-            ).decode()
-            param = lambda: {"name": dice.usually("lr", "x", None), "value": "1", "dist": dice.usually("log", None)}
+            parent = base64.b64encode(dice.choice(PARENTS)).decode()
             config = {"warmup_rounds": dice.pick(2, -1, None, 99)} if job == "optimize" else run_config(dice, job)
             yield {
                 "run_id": f"{job}{i}",
@@ -124,12 +137,10 @@ def odd_runs(dice):
                 "config": dice.usually(config, config, config, None),
                 "parent_ref": dice.pick(parent, parent, parent[:-1], None),
                 "media": dice.usually(dice.some(lambda: dice.pick("a.png", "", None)), None),
-                "sweep_id": dice.usually(
-                    f"s{dice.pick(0, 1, 2, 3, dice.randrange(40))}", "s0", None
-                ) if job == "trial" else None,
+                "sweep_id": dice.sweep_id() if job == "trial" else None,
                 "trial_no": dice.usually(dice.randrange(30), 0, None),
                 "worker_id": dice.pick(0, 1, None),
-                "params": dice.usually([param(), param(), param()], None, [], [None]),
+                "params": dice.usually([dice.param() for _ in range(3)], None, [], [None]),
             }
 
 
@@ -243,12 +254,14 @@ def odd_samples(dice):
 
 
 def odd_config_files(dice):
+    def entry():
+        return dice.pick({"name": "N", "desc": None, "sub": {"name": "n", "desc": "d"}}, {"name": None, "desc": ""})
+
+    def node(depth):
+        return dice.pick(entry(), {**registry(depth - 1), "name": "group"}, [entry()], 3) if depth else entry()
+
     def registry(depth):
-        entry = lambda: dice.pick(
-            {"name": "N", "desc": None, "sub": {"name": "n", "desc": "d"}}, {"name": None, "desc": ""}
-        )
-        node = lambda: dice.pick(entry(), {**registry(depth - 1), "name": "group"}, [entry()], 3) if depth else entry()
-        return {key: node() for key in dice.sample(["a", "b:c", "gpu_x", "sql_query", "Gpu_y"], 3)}
+        return {key: node(depth) for key in dice.sample(["a", "b:c", "gpu_x", "sql_query", "Gpu_y"], 3)}
 
     def item():
         tasks = dice.usually(dice.some(lambda: dice.usually({"name": dice.choice(TASKS)}, {}, None)), None, ABSENT)
@@ -334,17 +347,12 @@ def odd_events(dice):
         }
 
     def probe(i):
-        model = lambda: {
-            "name": pick("m", "M", None),
-            "version": pick("9", "10", "09", "1x", "9" * 10, None),
-            "state": usually("READY", "ready"),
-        }
         return {
             "probe_id": i,
             "run_id": f"{usually('suite_checkpoint', 'deploy_repository')}{dice.randrange(36)}",
             "probed_at": at(100 * dice.randrange(14) + pick(0, 0, 15, 15.000001)),
             "status_code": pick(199, 200, 299, 300, None, None),
-            "models": pick(dice.some(model, 6), [None], None),
+            "models": pick(dice.some(dice.served_model, 6), [None], None),
         }
 
     def example(i):
@@ -376,7 +384,6 @@ def odd_events(dice):
 
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     dice = Dice(seed)
-    pixels = lambda: [dice.usually(255, 256, -1, None), *(dice.randrange(256) for _ in range(dice.usually(783, 0)))]
     return {
         "runs": list(odd_runs(dice)),
         "sweeps": list(odd_sweeps(dice)),
@@ -389,7 +396,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
                 "image_id": 7 * i - 20,
                 "split": dice.usually("train", "test", "Train"),
                 "label": dice.pick(3, None),
-                "pixels": pixels(),
+                "pixels": dice.pixels(),
             }
             for i in range(30)
         ],

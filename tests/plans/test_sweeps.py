@@ -155,9 +155,8 @@ def test_configured_pruning_equals_following_each_sweep_report_by_report(spark,
         history += curve(pruner, 0.5, 9.0, 1.0, 9.0, 1.0)
     expected += [("threshold", 3, 2.0), ("patient", 4, 0.5)]
 
-    verdicts = sweeps.sweep_configured_pruning(
-        spark, tables(sweeps=sweep_rows, runs=runs, metric_history=history), settings
-    ).collect()
+    folder = tables(sweeps=sweep_rows, runs=runs, metric_history=history)
+    verdicts = sweeps.sweep_configured_pruning(spark, folder, settings).collect()
     assert_same_rows([(row.run_id, row.report_no, row.threshold) for row in verdicts if row.pruned], expected)
     assert len(verdicts) == len(runs) - 1 and len(expected) > n_trials
 
@@ -204,9 +203,8 @@ def test_proposals_stay_in_their_space_and_beat_random_search(spark, tables):
     result = sweeps.sweep_model_based_trials(spark, folder, ProposalConfig(n_trials=40))
     proposals = {}
     for row in result.collect():
-        proposals.setdefault(
-            (row.sweep_id, row.strategy), {}
-        ).setdefault(row.trial_no, {})[row.param] = row.text_value or row.number_value
+        trial = proposals.setdefault((row.sweep_id, row.strategy), {}).setdefault(row.trial_no, {})
+        trial[row.param] = row.text_value or row.number_value
     assert {key: sorted(trials) for key, trials in proposals.items()} == {
         **{(name, name): list(range(150, 190)) for name in ("tpe", "cma_es", "motpe", "nsga2")},
         ("nearly full", "tpe"): [150],

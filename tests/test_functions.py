@@ -99,9 +99,8 @@ def test_only_strict_base64_of_utf8_decodes(apply):
 
 def test_the_first_of_equal_scores_wins(apply):
     inf = float("inf")
-    assert apply(
-        scores.argmax("x"), [[1.0, 3.0, 3.0], [-inf, -inf], [0.0, inf], [-0.0, 0.0]], "array<float>"
-    ) == [1, 0, 1, 0]
+    vectors = [[1.0, 3.0, 3.0], [-inf, -inf], [0.0, inf], [-0.0, 0.0]]
+    assert apply(scores.argmax("x"), vectors, "array<float>") == [1, 0, 1, 0]
 
 
 def test_seconds_ignore_the_session_time_zone(apply, settings):
