@@ -1,26 +1,44 @@
-"""Reachability in a directed graph that may have cycles."""
+"""Reachability in a graph of *links*, each of which leads from all its input nodes to all its output nodes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runloom.operators.joins import many_to_many_join
-from runloom.sources.scratch import materialize
+from runloom.operators.joins import hot_join, many_to_many_join
+from runloom.sources.scratch import materialize, reusable
 
+# Doubling the reach may produce at most this many candidates per known path.
+MAX_GROWTH = 8
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Every pair of different nodes ``source`` and ``target`` joined by a path, with its fewest edges as ``depth``.
+
+def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Every pair of different nodes ``source`` and ``target`` joined by a path, with its fewest links as ``depth``.
+
+    ``inputs`` has distinct pairs of ``source`` and ``link``, and ``outputs`` of ``link`` and ``target``. Cycles are
+    allowed.
 
     Once all distances up to d are known, any pair up to 2d apart has a node exactly d steps along its shortest
-    path. So each pass extends only the pairs at exactly d and doubles the reach: a chain of a thousand edges
-    takes ten passes.
+    path. So a pass extends only the pairs at exactly d, by all known paths: a chain of a thousand links takes ten
+    passes. In a dense tangle that would find the same pairs over and over. So the candidates are counted first,
+    and if they are too many the pass goes just one link further.
     """
+    inputs, outputs = reusable(inputs), reusable(outputs)
     differs = F.col("source") != F.col("target")
-    paths = materialize(edges.where(differs).select("source", "target", F.lit(1).alias("depth")).distinct())
-    reach = 1
-    while not (frontier := paths.where(F.col("depth") == reach)).isEmpty():
+
+    def through_links(entered: DataFrame, depth: int) -> DataFrame:
+        return many_to_many_join(entered, outputs, "link").select("source", "target", F.lit(depth).alias("depth"))
+
+    paths, reach = materialize(through_links(inputs, 1).where(differs).distinct()), 1
+    while True:
+        frontier = paths.where(F.col("depth") == reach).select("source", F.col("target").alias("via"))
         onward = paths.select(F.col("source").alias("via"), "target", (F.col("depth") + reach).alias("depth"))
-        longer = many_to_many_join(frontier.select("source", F.col("target").alias("via")), onward, "via").drop("via")
+        arrivals = hot_join(onward, frontier.groupBy("via").count(), "via", "left")
+        n_paths, n_candidates = arrivals.agg(F.count("*"), F.sum("count")).first()
+        if not n_candidates:
+            return paths
+        if n_candidates <= MAX_GROWTH * n_paths:
+            longer, reach = many_to_many_join(frontier, onward, "via").drop("via"), 2 * reach
+        else:
+            entered = many_to_many_join(frontier, inputs.withColumnRenamed("source", "via"), "via")
+            longer, reach = through_links(entered.drop("via").distinct(), reach + 1), reach + 1
         candidates = paths.unionByName(longer.where(differs))
         paths = materialize(candidates.groupBy("source", "target").agg(F.min("depth").alias("depth")))
-        reach *= 2
-    return paths

@@ -18,7 +18,7 @@ def hot_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     side was just grouped by the key, and it declines when the next step reuses the join's partitioning. Joining on
     the hash of the keys as well rules out both cases. Spark still broadcasts a side that it finds to be small.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
+    keys = _as_list(keys)
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if differing := [key for key in keys if left_types[key] != right_types[key]]:
         raise TypeError(f"the join keys {differing} have different types on the two sides")
@@ -26,22 +26,27 @@ def hot_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
     return left.withColumns(key_hash).join(right.withColumns(key_hash), [*keys, *key_hash], how).drop(*key_hash)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
     Such a key can be small going in and huge coming out, which adaptive execution does not foresee. So its larger
     side is salted into tiles, its smaller side is copied to each tile, and the tiles go to different tasks.
     """
+    keys = _as_list(keys)
     if is_small(left) and is_small(right):
-        return left.join(right, key)
+        return left.join(right, keys)
     n_tasks = parallelism(left.sparkSession)
     n_left, n_right, n_tiles = F.col("_n_left"), F.col("_n_right"), F.col("_n_tiles")
     n_blocks = F.ceil(n_left / block_rows(left.sparkSession) * n_right)
-    sizes = left.groupBy(key).agg(F.count("*").alias("_n_left"))
-    sizes = sizes.join(right.groupBy(key).agg(F.count("*").alias("_n_right")), key)
     large = materialize(
-        sizes.where(n_blocks > 1).withColumn("_n_tiles", F.least(n_blocks, F.lit(TILES_PER_TASK * n_tasks)))
+        left.groupBy(*keys)
+        .agg(F.count("*").alias("_n_left"))
+        .join(right.groupBy(*keys).agg(F.count("*").alias("_n_right")), keys)
+        .where(n_blocks > 1)
+        .withColumn("_n_tiles", F.least(n_blocks, F.lit(TILES_PER_TASK * n_tasks)))
     )
+    if large.isEmpty():
+        return left.join(right, keys)
 
     def tiled(side: DataFrame, is_salted: Column) -> DataFrame:
         tiles = (
@@ -49,7 +54,11 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
             .when(is_salted, F.array(F.pmod(F.xxhash64(*side.columns), n_tiles)))
             .otherwise(F.sequence(F.lit(0), n_tiles - 1))
         )
-        marked = hot_join(side, large, key, "left").select(*side.columns, F.explode(tiles).alias("_tile"))
-        return marked.repartition(n_tasks, key, "_tile").hint("merge")
+        marked = hot_join(side, large, keys, "left").select(*side.columns, F.explode(tiles).alias("_tile"))
+        return marked.repartition(n_tasks, *keys, "_tile").hint("merge")
 
-    return tiled(left, n_left >= n_right).join(tiled(right, n_left < n_right), [key, "_tile"]).drop("_tile")
+    return tiled(left, n_left >= n_right).join(tiled(right, n_left < n_right), [*keys, "_tile"]).drop("_tile")
+
+
+def _as_list(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions import names
 from runloom.operators import json_tree
-from runloom.operators.joins import hot_join
+from runloom.operators.joins import many_to_many_join
 from runloom.plans.config import JobConfig, files_of_kind
 from runloom.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def job_matrix(spark: SparkSession, data_dir: str, config: MatrixConfig = Matrix
     image = F.concat(F.lit(config.image_prefix), job, F.lit(f":{config.image_tag}"))
     submissions = (
         jobs.where(F.isnull("skip_reason"))
-        .transform(hot_join, examples, "folder")
+        .transform(many_to_many_join, examples, "folder")
         .select(
             "registry_path",
             "job_dir",

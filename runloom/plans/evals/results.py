@@ -9,7 +9,7 @@ from runloom.functions import chat, variant
 from runloom.functions.common import or_else
 from runloom.functions.pricing import TOKEN_RATES, Rates, completion_cost
 from runloom.operators.frames import expand_struct, levels_side_by_side, stringify_nested
-from runloom.operators.joins import hot_join
+from runloom.operators.joins import hot_join, many_to_many_join
 from runloom.operators.ordered import rank_rows
 from runloom.operators.rows import union_all
 from runloom.plans.config import JobConfig
@@ -64,7 +64,7 @@ def scored_samples(lines: DataFrame, usage: DataFrame) -> DataFrame:
     unscored = log.events_of(lines, "sampling").select(*SAMPLE_KEY, F.lit(0).alias("n_scoring_types"))
     case = ["run_id", "n_scoring_types"]
     cases = [
-        hot_join(matches, metrics, SAMPLE_KEY),
+        many_to_many_join(matches, metrics, SAMPLE_KEY),
         hot_join(alone, usage, case, "left_semi"),
         hot_join(unscored, usage, case, "left_semi").distinct(),
     ]

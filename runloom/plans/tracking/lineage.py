@@ -19,7 +19,7 @@ def derivations(artifact_events: DataFrame) -> DataFrame:
     """Every ``source`` version, each ``target`` that derives from it, and the fewest runs between them."""
     used = touched_versions(artifact_events, "use", "source")
     logged = touched_versions(artifact_events, "log", "target")
-    return shortest_paths(many_to_many_join(used, logged, "run_id"))
+    return shortest_paths(used.withColumnRenamed("run_id", "link"), logged.withColumnRenamed("run_id", "link"))
 
 
 def artifact_upstream_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

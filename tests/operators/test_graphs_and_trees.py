@@ -1,6 +1,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from runloom.operators import json_tree
@@ -8,19 +9,25 @@ from runloom.operators.closure import shortest_paths
 from tests.support import rows_of
 
 
-def test_shortest_paths_equal_breadth_first_search(spark):
+@pytest.mark.parametrize("hub_size", [0, 40])
+def test_shortest_paths_equal_breadth_first_search(spark, hub_size):
     chance = random.Random(4)
-    chain = [(i, i + 1) for i in range(37)]
-    tangle = [(chance.randrange(100, 130), chance.randrange(100, 130)) for _ in range(45)]
-    edges = [*chain, *chain, (20, 10), (5, 5), *tangle]
+    chain = [([i], [i + 1]) for i in range(7 if hub_size else 37)]
+    tangle = [(chance.sample(range(100, 130), 2), [chance.randrange(100, 130)]) for _ in range(20)]
+    hub = (range(200, 200 + hub_size), [0, *range(210, 210 + hub_size)])
+    links = [*chain, *chain, ([6], [2]), ([5], [5]), *tangle, hub]
     expected = []
-    for source in {source for source, _ in edges}:
+    for source in {node for starts, _ in links for node in starts}:
         seen, frontier, depth = {source}, {source}, 0
         while frontier:
-            frontier, depth = {target for start, target in edges if start in frontier} - seen, depth + 1
-            seen |= frontier
+            frontier = {node for starts, ends in links if frontier.intersection(starts) for node in ends} - seen
+            seen, depth = seen | frontier, depth + 1
             expected += [(source, target, depth) for target in frontier]
-    assert rows_of(shortest_paths(spark.createDataFrame(edges, "source int, target int"))) == sorted(expected)
+    inputs, outputs = (
+        spark.createDataFrame([(i, node) for i, link in enumerate(links) for node in link[side]], ["link", name])
+        for side, name in enumerate(("source", "target"))
+    )
+    assert rows_of(shortest_paths(inputs, outputs)) == sorted(expected)
 
 
 def test_the_walk_reaches_any_depth_and_keeps_document_order(spark):
