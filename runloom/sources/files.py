@@ -18,6 +18,10 @@ class Folder:
         """The path from the root of the file system, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The path with the scheme and host of its file system, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -29,11 +33,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a file that readers see either whole or not at all. An existing file is never replaced."""
         draft = self._child(f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._child(name)):

@@ -59,3 +59,11 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 def reusable(df: DataFrame) -> DataFrame:
     """Prepare ``df`` for being read several times: store it, unless computing it again is cheaper."""
     return df if is_small(df) else materialize(df)
+
+
+def ship_file(spark: SparkSession, content: bytes, suffix: str) -> str:
+    """Give every executor, present or later, a local copy of a file. Returns the name for ``SparkFiles.get``."""
+    folder, name = _session_folder(spark), f"{uuid4().hex}{suffix}"
+    folder.create_file(name, content)
+    spark.sparkContext.addFile(f"{folder.uri()}/{name}")
+    return name

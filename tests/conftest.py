@@ -1,9 +1,9 @@
-from contextlib import contextmanager
+from functools import partial
 from itertools import count
 
 import pytest
 
-from runloom.session import BLOCK_ROWS, SMALL_INPUT_BYTES, build_session
+from runloom.session import BLOCK_ROWS, SMALL_INPUT_BYTES, build_session, changed_settings
 from runloom.sources.store import Store
 from tests.odd_tables import odd_tables
 from tests.support import data_dir, write_tables
@@ -27,19 +27,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A context in which some session settings are changed."""
-
-    @contextmanager
-    def changed(values):
-        before = {key: spark.conf.get(key, None) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture
