@@ -4,6 +4,9 @@ Patterns find e-mail addresses, IP addresses, card numbers and international pho
 random field adds the kinds that have no fixed form, choosing their boundaries and kinds together.
 """
 
+from collections.abc import Iterator
+from itertools import starmap
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -45,7 +48,7 @@ def find_pii(text: Column, tagger: Tagger) -> Column:
     kind = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([_spans(text, tagger) if text else [] for text in _suspects(texts)], kind)
+        return pa.array([spans for _, spans in _with_spans(texts, tagger)], kind)
 
     return map_texts(readable(text), find, SPANS)
 
@@ -58,22 +61,18 @@ def mask_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """
 
     def mask(texts: pa.Array) -> pa.Array:
-        masked = [text and _masked(text, _spans(text, tagger)) for text in _suspects(texts)]
-        return pc.coalesce(pa.array(masked, texts.type), texts)
+        return pa.array(starmap(_masked, _with_spans(texts, tagger)), pa.string())
 
     text = F.col("text")
     result = docs.withColumn("text", F.when(text.isNotNull(), map_texts(readable(text), mask, "string")))
     return result.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else result
 
 
-def _suspects(texts: pa.Array) -> list[str | None]:
-    """The texts, with null for those that hold nothing from which a pattern or the model could start."""
-    return pc.if_else(pc.match_substring_regex(texts, f"@|{ANCHOR}"), texts, None).to_pylist()
-
-
-def _spans(text: str, tagger: Tagger) -> list[Span]:
-    certain = pattern_spans(text)
-    return certain + tagger.spans(text, certain)
+def _with_spans(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[Span]]]:
+    """Each text and its spans. One fast scan clears the texts in which neither a pattern nor a candidate can lie."""
+    for text, is_suspect in zip(texts.to_pylist(), pc.match_substring_regex(texts, f"@|{ANCHOR}").to_pylist()):
+        certain = pattern_spans(text) if is_suspect else []
+        yield text, certain + tagger.spans(text, certain) if is_suspect else []
 
 
 def _masked(text: str, spans: list[Span]) -> str:
