@@ -58,6 +58,6 @@ def failed_checks(checks: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(checks[name], name) for name in sorted(checks))))
 
 
-def timestamp(moment: datetime | str) -> Column:
+def timestamp(moment: datetime | str | None) -> Column:
     """A constant timestamp without a zone, as the input tables hold them."""
-    return F.lit(str(moment)).cast("timestamp_ntz")
+    return F.lit(moment and str(moment)).cast("timestamp_ntz")

@@ -3,8 +3,9 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from runloom.functions.common import ColumnOrName, to_column
 from runloom.session import input_bytes, parallelism
@@ -50,3 +51,9 @@ def count_up(df: DataFrame, count: ColumnOrName, name: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(it.dataType).alias(it.name) for it in fields))

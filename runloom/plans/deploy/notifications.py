@@ -60,7 +60,8 @@ def send_and_log(store: Store, name: str, requests: DataFrame, sender: Sender |
         "idempotency_key", F.lit("invalid").alias("status"), F.lit(0).alias("n_attempts")
     )
     entries = union_all([sent, unsent]).select("idempotency_key", "status", *shown, "n_attempts", "error_type")
-    return store.upsert(name, entries, ["idempotency_key"])
+    store.upsert(name, entries, ["idempotency_key"])
+    return store.read(name)
 
 
 def dispatch_requests(runs: DataFrame) -> DataFrame:

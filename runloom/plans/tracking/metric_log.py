@@ -43,8 +43,9 @@ def append_history(store: Store, rows: DataFrame) -> tuple[DataFrame, DataFrame]
         .agg(F.max("step").alias("step"), F.max_by("value", "step").alias("value"))
     )
     # The history comes last: after a failure in between, the same rows count as missing again.
-    summary = store.upsert("summary", last_values, SERIES_KEY)
-    return store.upsert("history", added, [*SERIES_KEY, "line_no"]), summary
+    store.upsert("summary", last_values, SERIES_KEY)
+    store.upsert("history", added, [*SERIES_KEY, "line_no"])
+    return store.read("history"), store.read("summary")
 
 
 def metric_log_append(spark: SparkSession, data_dir: str, config: JobConfig = JobConfig()) -> DataFrame:

@@ -34,18 +34,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     spark = SparkSession.builder.config(map={**base, **(settings or {})}).getOrCreate()
-    apply_defaults(spark)
+    for key, value in missing_defaults(spark).items():
+        spark.conf.set(key, value)
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Fill in those of ``SQL_DEFAULTS`` that the session does not set; on one machine, also a partition per core."""
+def missing_defaults(spark: SparkSession) -> dict[str, str]:
+    """Those of ``SQL_DEFAULTS`` that the session does not set; on one machine, also a partition per core."""
     defaults = dict(SQL_DEFAULTS)
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager
@@ -71,10 +70,15 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS, "50000"))
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The size of the largest source that ``df`` reads, by Spark's statistics. One of unknown size counts as huge."""
+def source_sizes(df: DataFrame) -> list[int]:
+    """The bytes of each source that ``df`` reads, by Spark's statistics. One of unknown size counts as huge."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return max(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+    return [sources.apply(i).stats().sizeInBytes() for i in range(sources.size())]
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of the largest source that ``df`` reads."""
+    return max(source_sizes(df))
 
 
 def is_small(df: DataFrame) -> bool:

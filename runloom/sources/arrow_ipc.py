@@ -4,7 +4,6 @@ Every task writes a file of its own and reports its name. Spark commits those na
 file of a failed or repeated task is never read.
 """
 
-import os
 from collections.abc import Iterator
 from itertools import chain
 from uuid import uuid4
@@ -15,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from runloom.session import parallelism
+from runloom.sources.files import Folder
 
 INDEX = "file string"
 
 
 def write_ipc(df: DataFrame, folder: str) -> None:
     """Write ``df`` into a new folder, one file per task that has rows."""
-    location = _absolute(folder)
+    location = arrow_location(df.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -38,7 +38,7 @@ def write_ipc(df: DataFrame, folder: str) -> None:
 
 def read_ipc(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read the files that a folder's index lists, spread over the tasks."""
-    location = _absolute(folder)
+    location = arrow_location(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(location)
@@ -52,6 +52,7 @@ def read_ipc(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return index.repartition(parallelism(spark)).mapInArrow(read, schema).hint("merge")
 
 
-def _absolute(folder: str) -> str:
-    """A Hadoop path as Arrow spells it."""
-    return folder.replace("s3a://", "s3://", 1) if ":/" in folder else os.path.abspath(folder)
+def arrow_location(spark: SparkSession, path: str) -> str:
+    """A Hadoop path as Arrow spells it. One without a scheme lies on Spark's default file system."""
+    folder = Folder(spark, path)
+    return folder.absolute_path() if folder.uri().startswith("file:") else folder.uri().replace("s3a://", "s3://", 1)

@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -45,15 +45,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once and cut its lineage; the result belongs to ``spark``, by default the frame's own session.
 
     A Parquet table, unlike an RDD checkpoint, gives later steps column pruning and a true size to plan with.
+    With ``partition_by``, a filter on those columns reads only the matching folders.
     """
     spark = spark or df.sparkSession
     path = f"{(_scope.get() or _session_folder(spark)).path}/{uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    return table.select(df.columns) if partition_by else table
 
 
 def reusable(df: DataFrame) -> DataFrame:

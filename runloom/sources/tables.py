@@ -6,7 +6,8 @@ Timestamps carry no zone and mean UTC.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runloom.session import apply_defaults
+from runloom.operators.rows import no_rows
+from runloom.sources.files import Folder
 
 SCHEMAS = {
     "runs": """
@@ -20,6 +21,10 @@ SCHEMAS = {
         parameters array<struct<param: string, values: array<string>, value: string, min: double, max: double,
                                 is_int: boolean, log: boolean, step: double>>,
         pruner string, sampler string, run_cap int""",
+    "sweep_settings": """
+        sweep_id string, percentile double, startup_trials int, warmup int, check_every int, lower_bound double,
+        upper_bound double, patience int, min_resource int, reduction_factor int, population_size int,
+        crossover_prob double, seed bigint""",
     "metric_history": "run_id string, step bigint, metric string, value double, logged_at timestamp_ntz",
     "agent_commands": """
         command_id bigint, sweep_id string, worker_id int, issued_at timestamp_ntz, type string, run_id string,
@@ -33,6 +38,7 @@ SCHEMAS = {
     "artifact_events": """
         event_id bigint, run_id string, action string, artifact string, version int, artifact_type string,
         event_at timestamp_ntz, aliases array<string>, description string, commit_hash string""",
+    "artifact_files": "artifact string, version int, path string, size_bytes bigint, digest string, content string",
     "server_probes": """
         probe_id bigint, run_id string, probed_at timestamp_ntz, status_code int,
         models array<struct<name: string, version: string, state: string>>""",
@@ -46,10 +52,15 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table under its declared schema."""
-    apply_defaults(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table that a platform need not keep; if the folder lacks it, it has no rows."""
+    is_kept = Folder(spark, data_dir).has(f"{name}.parquet")
+    return read_table(spark, data_dir, name) if is_kept else no_rows(spark, SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -7,28 +7,41 @@ from pyspark.sql.streaming import DataStreamWriter
 from runloom.functions.common import or_else
 from runloom.operators.rows import union_all
 from runloom.plans.evals import log
-from runloom.plans.evals.log import SAMPLE_KEY
+from runloom.plans.evals.log import LINE_KEY, SAMPLE_KEY
 from runloom.sources.store import Store
-from runloom.streaming.runner import ReplayConfig, batch_writer, replay, rows_for
+from runloom.streaming.runner import ReplayConfig, batch_writer, replay
+from runloom.streaming.state import StateTable
 
 TOTALS = ("n_samples", "n_scored", "n_correct", "tokens")
 RUN_TOTALS = "run_id string, n_samples bigint, n_scored bigint, n_correct bigint, tokens bigint, finished boolean"
-FIRST_EVENTS = ("sampling_line", "tokens", "match_line", "correct", "metrics_line", "choice")
+SAMPLE_STATE = """
+    run_id string, sample_id string, sampling_line bigint, match_line bigint, metrics_line bigint,
+    tokens bigint, correct boolean, choice string"""
 
+# What a sample keeps of its first event of each type.
+KEPT_PAYLOAD = {"sampling": "tokens", "match": "correct", "metrics": "choice"}
 
-def log_changes(log_lines: DataFrame) -> DataFrame:
-    """A streaming aggregate with a row per sample, per broken line, and per run for its other lines.
 
-    A sample keeps its first event of each type by line number, so repeats and arrival order change nothing.
-    """
-    lines = log.parse_log(log_lines)
-    is_broken = F.col("kind").isin(*log.BROKEN_KINDS)
-    first = log.first_payloads()
-    return lines.groupBy(
-        "run_id",
+def log_facts(log_lines: DataFrame) -> DataFrame:
+    """Each line reduced to what the results need. Only a broken one keeps its text."""
+    line_numbers = (F.when(F.col("event_type") == it, F.col("line_no")).alias(f"{it}_line") for it in KEPT_PAYLOAD)
+    return log.parse_log(log_lines).select(
+        *LINE_KEY,
+        "kind",
+        F.when(F.col("kind").isin(*log.BROKEN_KINDS), F.col("line")).alias("line"),
         F.when(F.col("is_event"), F.col("sample_id")).alias("sample_id"),
-        F.when(is_broken, F.struct("line_no", "kind", "line")).alias("broken"),
-    ).agg(*(first[name] for name in FIRST_EVENTS), F.bool_or(F.isnotnull("final_report")).alias("finished"))
+        *line_numbers,
+        *KEPT_PAYLOAD.values(),
+        F.isnotnull("final_report").alias("finished"),
+    )
+
+
+def first_events(events: DataFrame) -> DataFrame:
+    """Per sample, its first event of each type by line number, so that repeats and arrival order change nothing."""
+    return events.groupBy(*SAMPLE_KEY).agg(
+        *(F.min(f"{event_type}_line").alias(f"{event_type}_line") for event_type in KEPT_PAYLOAD),
+        *(F.min_by(name, f"{event_type}_line").alias(name) for event_type, name in KEPT_PAYLOAD.items()),
+    )
 
 
 def _contributions(samples: DataFrame, sign: int) -> DataFrame:
@@ -45,24 +58,28 @@ def follow_eval_logs(log_lines: DataFrame, store: Store) -> DataStreamWriter:
 
     Totals move by the difference that the changed samples make, so a run is never summed up again.
     """
+    live_samples = StateTable(store, "live_samples", SAMPLE_STATE, SAMPLE_KEY)
+    live_totals = StateTable(store, "live_totals", RUN_TOTALS, ["run_id"])
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        samples = changes.where(F.isnotnull("sample_id")).select(*SAMPLE_KEY, *FIRST_EVENTS)
-        replaced = rows_for(store.read_or_empty("live_samples", samples.schema), samples.select(SAMPLE_KEY))
-        runs = changes.groupBy("run_id").agg(F.bool_or("finished").alias("finished"))
-        so_far = rows_for(store.read_or_empty("live_totals", RUN_TOTALS), runs.select("run_id"))
+    def apply(facts: DataFrame, batch_id: int) -> None:
+        events = facts.where(F.isnotnull("sample_id"))
+        replaced = live_samples.rows_for(events)
+        samples = first_events(union_all([events, replaced]))
+        runs = facts.groupBy("run_id").agg(F.bool_or("finished").alias("finished"))
         totals = (
-            union_all([so_far, runs, _contributions(samples, 1), _contributions(replaced, -1)])
+            union_all([live_totals.rows_for(runs), runs, _contributions(samples, 1), _contributions(replaced, -1)])
             .groupBy("run_id")
             .agg(*(or_else(F.sum(name), 0).alias(name) for name in TOTALS), F.bool_or("finished").alias("finished"))
         )
         # The totals come first, because they need the samples as they were before this batch.
-        store.upsert("live_totals", totals, ["run_id"], batch_id)
-        store.upsert("live_samples", samples, SAMPLE_KEY, batch_id)
-        broken = changes.where(F.isnotnull("broken")).select("run_id", "broken.*")
-        store.upsert("live_broken_lines", broken, log.LINE_KEY, batch_id)
+        live_totals.upsert(totals, batch_id)
+        broken = facts.where(F.isnotnull("line")).select(*LINE_KEY, "kind", "line").distinct()
+        store.concurrently(
+            lambda: live_samples.upsert(samples, batch_id),
+            lambda: store.upsert("live_broken_lines", broken, LINE_KEY, batch_id),
+        )
 
-    return batch_writer(log_changes(log_lines), store, "eval_logs", apply)
+    return batch_writer(log_facts(log_lines), store, "eval_logs", apply)
 
 
 def stream_eval_totals(spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig()) -> DataFrame:

@@ -15,7 +15,8 @@ from runloom.plans.sweeps.trials import is_alive, loss, objective_rows, read_stu
 from runloom.session import is_small
 from runloom.sources.scratch import materialize, reusable
 from runloom.sources.store import Store
-from runloom.streaming.runner import Journal, ReplayConfig, batch_writer, replay, without_repeats
+from runloom.streaming.runner import ReplayConfig, batch_writer, replay, without_repeats
+from runloom.streaming.state import Journal, StateTable
 
 POINT_KEY = ["run_id", "step", "metric"]
 
@@ -25,17 +26,9 @@ LIFECYCLE_STATE = """
 PRUNING_STATE = "run_id string, sweep_id string, sign int, step bigint, best_value double, threshold double"
 
 
-def follow_metric_history(points: DataFrame, store: Store, repeats_within: str | None = None) -> DataStreamWriter:
-    """Append every distinct point to ``metric_points``.
-
-    By default a point is remembered for good, so it may be repeated however late. With ``repeats_within``, such as
-    ``"7 days"``, the state covers only that much of ``logged_at``, and older points are dropped.
-    """
-    if repeats_within:
-        distinct = points.withColumn("_at", F.col("logged_at").cast("timestamp")).withWatermark("_at", repeats_within)
-        distinct = distinct.dropDuplicatesWithinWatermark(POINT_KEY).drop("_at")
-    else:
-        distinct = without_repeats(points, POINT_KEY)
+def follow_metric_history(points: DataFrame, store: Store) -> DataStreamWriter:
+    """Append every distinct point to ``metric_points``, however late it or its repeats arrive."""
+    distinct = without_repeats(points, POINT_KEY)
     return batch_writer(distinct, store, "metric_history", partial(store.append, "metric_points"))
 
 
@@ -66,14 +59,14 @@ def new_points(points: DataFrame, trials: DataFrame) -> DataFrame:
     return without_repeats(points.select(*POINT_KEY, "value"), POINT_KEY)
 
 
-def advance_lifecycles(states: DataFrame, journal: Journal) -> DataFrame:
+def advance_lifecycles(states: StateTable, journal: Journal) -> DataFrame:
     """The new states of the trials that got values.
 
     Finite values merge into a state in any order. Only a NaN or infinite value from before the last counted step
     undoes earlier work, and sends its trial back to the journal.
     """
     step, breaks_at = F.col("step"), F.when(~is_finite("value"), F.col("step"))
-    carried, values = journal.resume(states, "run_id", breaks_at, "last_step")
+    carried, values = journal.resume(states, breaks_at, "last_step")
     singles = values.select(
         "run_id",
         "sign",
@@ -116,13 +109,12 @@ def closing_records(trials: DataFrame, states: DataFrame) -> DataFrame:
 def follow_run_lifecycle(points: DataFrame, trials: DataFrame, store: Store) -> DataStreamWriter:
     """Keep every trial's state in ``trial_states``, and one record per closed trial in ``closing_records``."""
     trials = materialize(trials.select("run_id", "metric", "sign", "state"))
+    states = StateTable(store, "trial_states", LIFECYCLE_STATE, ["run_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         values = objective_rows(batch, trials).select("run_id", "sign", "step", "value")
-        journal = Journal.extend(store, "trial_values", values, batch_id)
-        advanced = advance_lifecycles(store.read_or_empty("trial_states", LIFECYCLE_STATE), journal)
-        store.upsert("trial_states", advanced, ["run_id"], batch_id)
-        changed = store.last_change("trial_states")
+        journal = Journal.extend(store, "trial_values", ["run_id"], values, batch_id)
+        changed = states.upsert(advance_lifecycles(states, journal), batch_id)
         # Trials that end without ever logging get their record with the first batch.
         affected = trials.join(changed, "run_id", "left_semi") if store.latest_version("closing_records") else trials
         store.upsert("closing_records", closing_records(affected, changed), ["run_id"], batch_id)
@@ -153,13 +145,13 @@ def step_medians(history: DataFrame, trials: DataFrame, min_trials: int) -> Data
     )
 
 
-def advance_verdicts(states: DataFrame, journal: Journal) -> DataFrame:
+def advance_verdicts(states: StateTable, journal: Journal) -> DataFrame:
     """The new states of the trials whose verdict the new reports can change.
 
     A state is the trial's best value up to a step: the step where it was pruned, with the ``threshold`` it missed,
     or else its last step. That is all that later reports need to know, so it takes part as one more report.
     """
-    carried, reports = journal.resume(states, "run_id", F.col("step"), "step")
+    carried, reports = journal.resume(states, F.col("step"), "step")
     reports = union_all([reports, carried.withColumnRenamed("best_value", "value")])
     followed = ordered.running(reports, ["run_id"], ["step"], {"best_loss": ordered.lowest(loss())})
     is_behind = F.col("best_loss") > F.col("threshold") * F.col("sign")
@@ -177,13 +169,13 @@ def follow_pruning(points: DataFrame, trials: DataFrame, thresholds: DataFrame,
     """Keep a row per running trial in ``pruning_verdicts``; it has a ``threshold`` if the trial is to be stopped."""
     running = materialize(trials.where(F.col("state") == "running").select("run_id", "sweep_id", "metric", "sign"))
     thresholds = materialize(thresholds)
+    verdicts = StateTable(store, "pruning_verdicts", PRUNING_STATE, ["run_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         reports = objective_rows(batch, running).drop("metric")
         reports = hot_join(reports, thresholds, ["sweep_id", "step"], "left")
-        journal = Journal.extend(store, "live_reports", reports, batch_id)
-        advanced = advance_verdicts(store.read_or_empty("pruning_verdicts", PRUNING_STATE), journal)
-        store.upsert("pruning_verdicts", advanced, ["run_id"], batch_id)
+        journal = Journal.extend(store, "live_reports", ["run_id"], reports, batch_id)
+        verdicts.upsert(advance_verdicts(verdicts, journal), batch_id)
 
     return batch_writer(new_points(points.where(is_finite("value")), running), store, "pruning", apply)
 

@@ -1,19 +1,17 @@
-"""What the streaming jobs share: deduplication, a checkpointed writer, incremental refresh, and replays."""
+"""What the streaming jobs share: deduplication, a checkpointed writer, and replays."""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from runloom.functions import seeded
-from runloom.functions.common import or_else
-from runloom.operators.joins import hot_join
 from runloom.plans.config import JobConfig
-from runloom.session import is_small
+from runloom.session import changed_settings, missing_defaults
 from runloom.sources.scratch import materialize, scratch_scope
 from runloom.sources.store import Store
 from runloom.sources.tables import SCHEMAS, read_table
@@ -59,51 +57,6 @@ def batch_writer(
     return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
 
 
-def rows_for(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a stored table that agree with one of the distinct ``keys`` that a batch touches.
-
-    Against a large table the keys are worked out first. Knowing their true size, Spark broadcasts them if they are
-    few instead of shuffling the table, and if there are none the table is not read at all.
-    """
-    if not is_small(stored):
-        keys = materialize(keys)
-        if keys.isEmpty():
-            return stored.limit(0)
-    return hot_join(stored, keys, keys.columns, "left_semi")
-
-
-@dataclass(frozen=True)
-class Journal:
-    """The rows that a stream has kept: those of the current batch, and the ``earlier`` ones."""
-
-    new: DataFrame
-    earlier: DataFrame
-
-    @classmethod
-    def extend(cls, store: Store, name: str, batch: DataFrame, batch_id: int) -> "Journal":
-        """Append a micro-batch to the dataset ``name``, once even if the batch is delivered again."""
-        store.append(name, batch, batch_id)
-        new, version = store.last_change(name), store.latest_version(name)
-        return cls(new, store.read(name, f"v{version - 1}") if version > 1 else new.limit(0))
-
-    def new_and_earlier_of(self, keys: DataFrame) -> DataFrame:
-        """The new rows, and the earlier rows that agree with a row of ``keys``."""
-        return self.new.unionByName(rows_for(self.earlier, keys))
-
-    def resume(self, states: DataFrame, key: str, place: Column, reached: str) -> tuple[DataFrame, DataFrame]:
-        """The ``states`` that the new rows can build on, and the rows that are still to be worked in.
-
-        A key's state stands for its rows up to ``reached``. If all its new rows have a later ``place``, the state
-        is carried on and only they are needed. A key that got a row from before that point starts again from all
-        its rows, which is what makes any lateness harmless.
-        """
-        arrivals = self.new.groupBy(key).agg(F.min(place).alias("_earliest"))
-        touched = materialize(rows_for(states, arrivals.select(key)).join(arrivals, key))
-        touched = touched.withColumn("_is_late", or_else(F.col("_earliest") < F.col(reached), False))
-        carried = touched.where(~F.col("_is_late")).select(states.columns)
-        return carried, self.new_and_earlier_of(touched.where("_is_late").select(key))
-
-
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -124,4 +77,5 @@ def replay(
     for number in range(config.n_deliveries):
         rows.where(delivery == number).write.mode("append").parquet(inbox)
         writer = writer or follow(spark.readStream.schema(SCHEMAS[table]).parquet(inbox)).trigger(availableNow=True)
-        writer.start().awaitTermination()
+        with changed_settings(spark, missing_defaults(spark)):
+            writer.start().awaitTermination()

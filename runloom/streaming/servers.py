@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from runloom.functions.common import or_else, seconds_between
+from runloom.functions.common import or_else, seconds_between, timestamp
 from runloom.operators.frames import merge_frames
 from runloom.operators.joins import hot_join
 from runloom.plans.suites import servers
+from runloom.sources.scratch import materialize
 from runloom.sources.store import Store
 from runloom.sources.tables import read_table
-from runloom.streaming.runner import Journal, ReplayConfig, batch_writer, replay
+from runloom.streaming.runner import ReplayConfig, batch_writer, replay
+from runloom.streaming.state import Journal, StateTable
 
-SERVER_STATUS = "run_id string, status string, wait_seconds double, n_failed bigint"
+CLOCK = "stream string, before timestamp_ntz, now timestamp_ntz"
 
 
 def server_statuses(windows: DataFrame, probes: DataFrame, now: Column) -> DataFrame:
@@ -41,25 +43,34 @@ def server_statuses(windows: DataFrame, probes: DataFrame, now: Column) -> DataF
 def follow_health_checks(probes: DataFrame, runs: DataFrame, store: Store) -> DataStreamWriter:
     """Keep a row per checkpoint run in ``server_statuses``.
 
-    A batch looks again only at the servers that it has probes for and at those that are still waited for. Time is
-    the latest probe of the whole stream, so a replay gives the same verdicts as the live run.
+    After the first, a batch looks only at the servers that it has probes for and at those whose deadline it passes.
+    Time is the latest probe of the whole stream, so a replay gives the same verdicts as the live run.
     """
-    windows = servers.startup_windows(runs)
+    # Sorted files let the search for passed deadlines skip all others by their statistics.
+    by_deadline = materialize(servers.startup_windows(runs).orderBy("deadline"))
+    by_run = StateTable.snapshot(store, "startup_windows", by_deadline, ["run_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        clock = store.append("probe_clock", batch.agg(F.max("probed_at").alias("probed_at")), batch_id)
-        journal = Journal.extend(store, "startup_probes", servers.startup_probes(batch, windows), batch_id)
-        stored = store.read_or_empty("server_statuses", SERVER_STATUS)
-        probed = journal.new.select("run_id").distinct()
-        settled = stored.where(F.col("status") != "waiting").join(probed, "run_id", "left_anti")
-        unsettled = windows.join(settled, "run_id", "left_anti")
-        evidence = journal.new_and_earlier_of(unsettled.select("run_id"))
-        statuses = server_statuses(unsettled, evidence, clock.agg(F.max("probed_at")).scalar())
+        before, now = _advance_clock(store, batch, batch_id)
+        probed = by_run.rows_for(batch)
+        journal = Journal.extend(store, "startup_probes", ["run_id"], servers.startup_probes(batch, probed), batch_id)
+        passed = by_deadline.where((before.isNull() | (F.col("deadline") > before)) & (F.col("deadline") <= now))
+        affected = probed.union(passed).distinct() if store.latest_version("server_statuses") else by_deadline
+        statuses = server_statuses(affected, journal.new_and_earlier_of(affected), now)
         store.upsert("server_statuses", statuses, ["run_id"], batch_id)
 
     return batch_writer(probes.drop("models"), store, "health_checks", apply)
 
 
+def _advance_clock(store: Store, probes: DataFrame, batch_id: int) -> list[Column]:
+    """The stream's time before and after a batch, as constants; they are the same if the batch is delivered again."""
+    times = store.read_or_empty("probe_clock", CLOCK).unionByName(probes.select("probed_at"), allowMissingColumns=True)
+    now = F.max(F.coalesce("probed_at", "now")).alias("now")
+    clock = times.agg(F.lit("probes").alias("stream"), F.max("now").alias("before"), now)
+    store.upsert("probe_clock", clock, ["stream"], batch_id)
+    return list(map(timestamp, store.last_change("probe_clock").select("before", "now").first()))
+
+
 def stream_health_monitor(spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig()) -> DataFrame:
     """Watch live health checks, and tell which model servers came up in time, which timed out and which are awaited."""
     store = config.open_store(spark)

@@ -4,27 +4,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from runloom.functions.common import or_else
+from runloom.operators.joins import hot_join
+from runloom.operators.rows import union_all
 from runloom.plans.sweeps import commands, misconfiguration
 from runloom.plans.sweeps.misconfiguration import FINISH_ORDER, MAX_STREAK
 from runloom.plans.sweeps.trials import single_objective_trials
-from runloom.sources.scratch import materialize
 from runloom.sources.store import Store
 from runloom.sources.tables import read_tables
-from runloom.streaming.runner import Journal, ReplayConfig, batch_writer, replay, without_repeats
-
+from runloom.streaming.runner import ReplayConfig, batch_writer, replay, without_repeats
+from runloom.streaming.state import Journal, StateTable
+
+COUNTS = ("n_started", "n_duplicates", "n_ignored")
+SWEEP_STATE = """
+    sweep_id string, state string, closed_by bigint, n_started bigint, n_duplicates bigint, n_ignored bigint,
+    closing struct<place: struct<issued_at: timestamp_ntz, command_id: bigint>, action: string>,
+    last struct<issued_at: timestamp_ntz, command_id: bigint>"""
+STOP = "sweep_id string, stopped boolean, finished_at timestamp_ntz, run_id string"
 BREAKER_STATE = """
     sweep_id string, stopped boolean, n_runs bigint, streak int,
     last struct<finished_at: timestamp_ntz, run_id: string>"""
 
 
+def advance_sweeps(states: StateTable, journal: Journal, orders: Journal) -> DataFrame:
+    """The new states of the sweeps that got commands; ``orders`` keeps those that order a run, by sweep and run.
+
+    Counts are carried on, and an order counts the same whenever it arrives. Only a closing command from before the
+    ``last`` counted command undoes earlier work, and sends its sweep back to the journal.
+    """
+    place, action, closing = commands.command_order(), commands.closing_action(), F.col("closing")
+    carried, pending = journal.resume(states, F.when(action.isNotNull(), place), "last")
+    new_closing = F.struct(place.alias("place"), action.alias("action")).alias("closing")
+    new_closings = pending.where(action.isNotNull()).select("sweep_id", new_closing)
+    closings = union_all([carried, new_closings]).groupBy("sweep_id").agg(F.min("closing").alias("closing"))
+
+    counted = hot_join(orders.earlier.rows_for(orders.new), carried, "sweep_id", "left_semi")
+    rows = union_all([pending.withColumn("is_new", F.lit(True)), counted.withColumn("is_new", F.lit(False))])
+    is_new, is_ignored = F.col("is_new"), or_else(place > closing.place, False)
+    is_order = action.isNull() & ~is_ignored
+    starts = (F.bool_or(is_order & is_new) & ~F.bool_or(is_order & ~is_new)).cast("bigint")
+    by_run = hot_join(rows, closings, "sweep_id", "left").groupBy("sweep_id", "closing", "run_id").agg(
+        starts.alias("n_started"),
+        (F.count_if(is_order & is_new) - starts).alias("n_duplicates"),
+        F.count_if(is_ignored & is_new).alias("n_ignored"),
+        F.max(F.when(~is_ignored, place)).alias("last"),
+    )
+    sweeps = union_all([by_run, carried]).groupBy("sweep_id").agg(
+        *(F.sum(name).alias(name) for name in COUNTS), F.min("closing").alias("closing"), F.max("last").alias("last")
+    )
+    state = F.when(closing.isNull(), "open").when(closing.action == "stop", "stopped").otherwise("failed")
+    closed_by = closing.place.command_id.alias("closed_by")
+    return sweeps.select("sweep_id", state.alias("state"), closed_by, *COUNTS, "closing", "last")
+
+
 def follow_sweep_commands(stream: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``live_sweep_states`` up to date for the sweeps that get commands, and collect ``unknown_commands``."""
+    states = StateTable(store, "live_sweep_states", SWEEP_STATE, ["sweep_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        journal = Journal.extend(store, "commands", batch, batch_id)
-        store.append("unknown_commands", journal.new.where(commands.closing_action() == "fail_unknown_type"), batch_id)
-        affected = journal.new_and_earlier_of(journal.new.select("sweep_id").distinct())
-        store.upsert("live_sweep_states", commands.sweep_states(commands.dispatch(affected)), ["sweep_id"], batch_id)
+        action = commands.closing_action()
+        journal, orders, _ = store.concurrently(
+            lambda: Journal.extend(store, "commands", ["sweep_id"], batch, batch_id),
+            lambda: Journal.extend(store, "run_orders", ["sweep_id", "run_id"], batch.where(action.isNull()), batch_id),
+            lambda: store.append("unknown_commands", batch.where(action == "fail_unknown_type"), batch_id),
+        )
+        states.upsert(advance_sweeps(states, journal, orders), batch_id)
 
     return batch_writer(without_repeats(stream.drop("args", "logs"), ["command_id"]), store, "sweep_commands", apply)
 
@@ -33,16 +77,16 @@ def stream_sweep_commands(spark: SparkSession, data_dir: str, config: ReplayConf
     """Follow the live commands and keep each sweep's state, starting every run only once."""
     store = config.open_store(spark)
     replay(spark, data_dir, "agent_commands", store, config, lambda stream: follow_sweep_commands(stream, store))
-    return store.read("live_sweep_states").drop("reason")
+    return store.read("live_sweep_states").drop("closing", "last")
 
 
-def advance_breakers(states: DataFrame, journal: Journal, limit: int) -> DataFrame:
+def advance_breakers(states: StateTable, journal: Journal, limit: int) -> DataFrame:
     """The new states of the sweeps in which trials ended.
 
     A carried state takes part as a single ending that stands for all its runs and brings its streak as strikes.
     """
     place = F.struct(*FINISH_ORDER)
-    carried, endings = journal.resume(states, "sweep_id", place, "last")
+    carried, endings = journal.resume(states, place, "last")
     so_far = carried.select(
         "sweep_id", "last.*", F.lit(False).alias("is_good"), F.col("streak").alias("strikes"), "n_runs"
     )
@@ -62,16 +106,23 @@ def advance_breakers(states: DataFrame, journal: Journal, limit: int) -> DataFra
 def follow_misconfigured_runs(
     runs: DataFrame, sweeps: DataFrame, history: DataFrame, store: Store, limit: int = MAX_STREAK
 ) -> DataStreamWriter:
-    """Keep each sweep's streak in ``breaker_states``, and one record per stopped sweep in ``stopped_sweeps``."""
-    logged = materialize(misconfiguration.logged_metrics(history))
+    """Keep each sweep's streak in ``breaker_states``, and one record per stopped sweep in ``stopped_sweeps``.
+
+    A late good trial can withdraw a stop. Its record then stays, with ``stopped`` false and without a run.
+    """
+    objectives = StateTable.snapshot(store, "objectives", sweeps.drop("parameters"), ["sweep_id"])
+    logged = StateTable.snapshot(store, "logged_metrics", misconfiguration.logged_metrics(history), ["run_id"])
+    states = StateTable(store, "breaker_states", BREAKER_STATE, ["sweep_id"])
+    stops = StateTable(store, "stopped_sweeps", STOP, ["sweep_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        trials = single_objective_trials(sweeps, batch)
-        journal = Journal.extend(store, "trial_endings", misconfiguration.judge_endings(trials, logged), batch_id)
-        advanced = advance_breakers(store.read_or_empty("breaker_states", BREAKER_STATE), journal, limit)
-        states = store.upsert("breaker_states", advanced, ["sweep_id"], batch_id)
-        # A late good trial can withdraw a stop, so the list is replaced and not added to.
-        store.publish("stopped_sweeps", states.where("stopped").select("sweep_id", "last.*"))
+        trials = single_objective_trials(objectives.rows_for(batch), batch)
+        endings = misconfiguration.judge_endings(trials, logged.rows_for(batch))
+        journal = Journal.extend(store, "trial_endings", ["sweep_id"], endings, batch_id)
+        changed = states.upsert(advance_breakers(states, journal, limit), batch_id)
+        withdrawn = changed.where(~F.col("stopped")).join(stops.rows_for(changed), "sweep_id", "left_semi")
+        records = [changed.where("stopped").select("sweep_id", "stopped", "last.*"), withdrawn.select("sweep_id", "stopped")]
+        stops.upsert(union_all(records), batch_id)
 
     ended = runs.where(F.isnotnull("sweep_id") & F.isnotnull("finished_at")).select("sweep_id", *FINISH_ORDER, "state")
     return batch_writer(ended.dropDuplicates(["run_id"]), store, "misconfigured_runs", apply)

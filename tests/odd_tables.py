@@ -382,6 +382,16 @@ def odd_events(dice):
     return {name: dice.with_repeats([make(i) for i in range(200)]) for name, make in makers.items()}
 
 
+def odd_files(dice):
+    for artifact in ARTIFACTS:
+        for version in range(12):
+            for path in dice.sample(["model_spec.json", "Model_spec.json", ".a/é b"], dice.pick(0, 2, 3, 3)):
+                spec = present(name=dice.pick("m", "", 7, None, ABSENT), override_prompt=dice.pick(*TEXTS, [], ABSENT))
+                content = dice.usually(dice.damaged(spec), None, "[]", '{"name": "cut')
+                size = dice.pick(0, 2**33, None)
+                yield {"artifact": artifact, "version": version, "path": path, "size_bytes": size, "content": content}
+
+
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     dice = Dice(seed)
     return {
@@ -404,4 +414,6 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             {"doc_id": i, "text": text} for i, text in enumerate([*TEXTS, None, "[PAD] " * 512, "w\r" * 513])
         ],
         **odd_events(dice),
+        "sweep_settings": [{"sweep_id": f"s{i}", "patience": dice.pick(0, 0, 1, -1, None)} for i in range(30)],
+        "artifact_files": dice.with_repeats(list(odd_files(dice))),
     }

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runloom.sources import store as store_module
+from runloom.sources.arrow_ipc import arrow_location
 from runloom.sources.store import FILE_TYPES, UnknownVersion
 from tests.support import assert_same_rows, rows_of
 
@@ -57,8 +58,8 @@ def test_upserts_replace_by_key_skip_repeated_batches_and_stay_compact(monkeypat
     store.upsert("data", pairs(("a", None), (None, 2)), ["key"], batch_id=1)
     store.upsert("data", pairs(("a", 99)), ["key"], batch_id=1)
     for batch_id, n_folders in ((2, 2), (3, 3), (4, 2)):
-        latest = store.upsert("data", pairs(("c", batch_id)), ["key"], batch_id)
-        assert rows_of(latest) == [(None, 2), ("a", None), ("b", 1), ("c", batch_id)]
+        store.upsert("data", pairs(("c", batch_id)), ["key"], batch_id)
+        assert rows_of(store.read("data")) == [(None, 2), ("a", None), ("b", 1), ("c", batch_id)]
         assert len(store.locations("data")) == n_folders and rows_of(store.last_change("data")) == [("c", batch_id)]
     with pytest.raises(ValueError, match="lost its checkpoint"):
         store.upsert("data", pairs(), ["key"], batch_id=0)
@@ -70,3 +71,24 @@ def test_ipc_files_open_without_spark_and_stray_ones_are_ignored(spark, store):
     assert pa.ipc.open_file(file).read_all()["id"].to_pylist() == list(range(5))
     file.with_name("part-of-a-failed-task.arrow").write_bytes(file.read_bytes())
     assert store.read("data").count() == 5
+
+
+def test_an_ipc_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.cluster.link./results", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        assert arrow_location(spark, "/results/a") == "viewfs://cluster/results/a"
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+
+
+def test_a_few_keys_read_only_their_buckets_of_a_large_dataset(monkeypatch, spark, store):
+    monkeypatch.setattr(store_module, "FOLD_PARTS", 2)
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 1000)
+    for batch_id, n_rows in enumerate((5000, 100, 2)):
+        store.upsert("data", spark.range(n_rows).withColumn("batch", F.lit(batch_id)), ["id"], batch_id, ["id"])
+    keys = spark.createDataFrame([(1,), (50,), (4000,)], "id long")
+    some, everything = store.read_buckets("data", keys), store.read("data")
+    assert rows_of(some.join(keys, "id")) == [(1, 2), (50, 1), (4000, 0)]
+    assert some.count() < 1500 and rows_of(everything.groupBy("batch").count()) == [(0, 4900), (1, 98), (2, 2)]

@@ -26,6 +26,7 @@ REQUIRED = {
     "eval_log": {"logged_at": START},
     "task_results": {"model": "model", "task": "task", "finished_at": START},
     "artifact_events": {"run_id": "maker", "action": "log", "artifact_type": "model", "event_at": START},
+    "artifact_files": {"artifact": "t/p/net", "version": 0},
     "server_probes": {"probed_at": START},
     "images": {"split": "train"},
 }

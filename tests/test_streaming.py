@@ -1,13 +1,16 @@
 """Streams under chosen deliveries: in order, late, repeated, and with a crash in the middle of a batch."""
 
 import math
+import random
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from runloom.plans.sweeps import commands
 from runloom.plans.sweeps.trials import read_study
+from runloom.sources import store as store_module
 from runloom.sources.scratch import materialize
 from runloom.sources.store import Store
 from runloom.sources.tables import SCHEMAS, read_table, read_tables
@@ -60,13 +63,11 @@ def points(values):
     return [{"run_id": "run", "step": step, "value": value} for step, value in values.items()]
 
 
-def test_a_bounded_history_drops_repeats_and_what_is_older_than_its_horizon(feed, store):
-    deliver = feed("metric_history", lambda stream: metrics.follow_metric_history(stream, store, "1 hour"))
-    recent, late, too_late = (
-        {"run_id": "run", "step": step, "logged_at": at(seconds)} for step, seconds in enumerate((9000, 8000, 0))
-    )
+def test_a_point_is_stored_once_however_late_it_comes(feed, store):
+    deliver = feed("metric_history", lambda stream: metrics.follow_metric_history(stream, store))
+    recent, late = ({"run_id": "run", "step": step, "logged_at": at(seconds)} for step, seconds in enumerate((10**8, 0)))
     deliver(recent, recent)
-    deliver(recent, late, too_late)
+    deliver(recent, late)
     assert rows_of(store.read("metric_points"), "step") == [(0,), (1,)]
 
 
@@ -108,7 +109,12 @@ def test_streaks_carry_over_batches_and_a_late_good_trial_withdraws_the_stop(spa
     history = [{"run_id": "r2", "step": 0, "value": math.nan}]
     static = read_tables(spark, tables(sweeps=SWEEP, metric_history=history), "sweeps", "metric_history")
     deliver = feed("runs", lambda stream: sweeps.follow_misconfigured_runs(stream, *static, store))
-    for numbers, state, stops in [((1, 3), (2, 2), []), ((4, 5), (3, 3), ["r4"]), ((2,), (5, 3), ["r5"])]:
+    for numbers, state, stops in [
+        ((1, 3), (2, 2), []),
+        ((4,), (3, 3), ["r4"]),
+        ((2,), (4, 2), [None]),
+        ((5, 6), (5, 3), ["r5"]),
+    ]:
         deliver(*({"run_id": f"r{n}", "sweep_id": "s", "finished_at": at(n)} for n in numbers))
         assert rows_of(store.read("breaker_states"), "n_runs", "streak") == [state]
         assert [run_id for (run_id,) in rows_of(store.read("stopped_sweeps"), "run_id")] == stops
@@ -129,6 +135,39 @@ def test_a_late_unknown_command_fails_the_sweep_and_is_recorded_once_despite_a_c
     assert rows_of(store.read("unknown_commands"), "command_id") == [(1,)]
 
 
+def test_commands_in_any_order_give_the_states_of_one_batch(spark, tables, feed, store):
+    chance = random.Random(3)
+    rows = [
+        {"command_id": i, "sweep_id": f"s{i % 25}", "run_id": chance.choice("abcd"), "type": kind}
+        for i, kind in enumerate(chance.choices(["run", "stop", "?"], [20, 1, 1], k=400))
+    ]
+    deliver = feed("agent_commands", lambda stream: sweeps.follow_sweep_commands(stream, store))
+    arrivals = sorted(rows, key=lambda row: chance.gauss(row["command_id"], 100))
+    for start in range(0, len(rows), 100):
+        deliver(*arrivals[start : start + 120])
+    expected = commands.sweep_states(commands.dispatch(read_table(spark, tables(agent_commands=rows), "agent_commands")))
+    columns = expected.drop("reason").columns
+    assert rows_of(store.read("live_sweep_states"), *columns) == rows_of(expected, *columns)
+
+
+def test_a_small_batch_reads_only_its_buckets_of_a_large_state(monkeypatch, feed, store):
+    def samplings(numbers, line_no, tokens):
+        event = {"type": "sampling", "data": {"usage_total_tokens": tokens}}
+        return [{"run_id": "run", "line_no": 9 * i + line_no, "line": {**event, "sample_id": f"{i}"}} for i in numbers]
+
+    monkeypatch.setattr(store_module, "FOLD_PARTS", 2)
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 2000)
+    deliver = feed("eval_log", lambda stream: evals.follow_eval_logs(stream, store))
+    for numbers in (range(1000), range(1000, 2000), [2000]):
+        deliver(*samplings(numbers, 5, 1))
+    scanned, scan = [], Store._scan
+    monkeypatch.setattr(Store, "_scan", lambda it, paths, *more: scanned.extend(paths) or scan(it, paths, *more))
+    deliver(*samplings([7], 1, 1000))
+    assert sum("live_samples.parquet/bucket=" in path for path in scanned) == 1 and not any("*" in it for it in scanned)
+    assert len(list(Path(store.locations("live_samples")[0]).glob("bucket=*"))) >= 8
+    assert rows_of(store.read("live_totals"), "n_samples", "tokens") == [(2001, 3000)]
+
+
 def test_any_probe_moves_the_clock_and_a_late_success_undoes_a_timeout(spark, tables, feed, store):
     runs = read_table(spark, tables(runs=[{"run_id": "run", "job": "suite_checkpoint"}]), "runs")
     deliver = feed("server_probes", lambda stream: servers.follow_health_checks(stream, runs, store))
