@@ -116,16 +116,20 @@ def rank_rows(df: DataFrame, keys: Sequence[str], value: Column, identity: Seque
     return ranked.drop("_place", "_before")
 
 
-def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int, name: str) -> DataFrame:
-    """Keep the first few rows of each group, numbered from 1; ``order`` may hold descending columns.
+def first_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int, name: str, descending: bool = False
+) -> DataFrame:
+    """Keep the first ``n`` rows of each group, numbered from 1.
 
-    Spark applies the limit in every task before the shuffle, so a large group sends on only ``n`` rows per task.
+    For a small ``n``, Spark applies the limit in every task before the shuffle, so a large group sends on only ``n``
+    rows per task. Beyond that, large groups are numbered in blocks.
     """
-    limit = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if n > limit > 0:
-        raise ValueError(f"first_rows keeps at most {limit} rows per group; use number_rows for more")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn(name, place).where(F.col(name) <= n)
+    if n <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        window = Window.partitionBy(*keys).orderBy(*(F.desc(it) if descending else it for it in order))
+        return df.withColumn(name, F.row_number().over(window)).where(F.col(name) <= n)
+    numbered = running(df, keys, order, {name: count(), "_n_rows": count().over_group()})
+    place = F.col("_n_rows") + 1 - F.col(name) if descending else F.col(name)
+    return numbered.where(place <= n).withColumn(name, place.cast("int")).drop("_n_rows")
 
 
 def cut_into_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame | None:

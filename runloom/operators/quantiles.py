@@ -48,34 +48,42 @@ def exact_quantiles(
 
 
 def peer_quantile_as_of(
-    df: DataFrame, keys: Sequence[str], member: str, value: str, known_at: str, asked_at: str, q: float, name: str
+    df: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    value: str,
+    known_at: str,
+    asked_at: str,
+    q: float | Column,
+    name: str,
+    left_at: str | None = None,
 ) -> DataFrame:
     """Give each row the exact quantile of its peers' values, as they stood when the row asked.
 
     ``df`` has one row per group of ``keys`` and ``member``. A row's peers are the group's other rows whose
-    ``known_at`` is strictly before its ``asked_at``. Rows without peers are left out, and so are those with a
-    null ``asked_at``, which only serve as peers.
+    ``known_at`` is strictly before its ``asked_at``, unless their ``left_at`` is so too. Rows without peers are left
+    out, and so are those with a null ``asked_at``, which only serve as peers. ``q`` may be an expression over ``keys``.
 
     Rows are never paired with their peers. The values of a group are ranked once, and every row then finds the
     rank it needs digit by digit (radix selection): running counts in time order tell how many peers it has
     under each next digit. A group of a million rows takes four such passes.
     """
-    in_order = [F.col(known_at).isNull(), value, member]
-    ranked = ordered.running(
-        df, keys, in_order, {"_place": ordered.count(), "_opened_at": ordered.lowest(known_at).over_group()}
-    )
+    known, left, asked = F.col("_known_at"), F.col(left_at) if left_at else F.lit(None), F.col(asked_at)
+    timed = df.withColumn("_known_at", F.when(or_else(left > F.col(known_at), True), F.col(known_at)))
+    standings = {"_place": ordered.count(), "_opened_at": ordered.lowest(known).over_group()}
     ranked = materialize(
-        ranked.where(F.col("_opened_at").isNotNull()).withColumn(
-            "_rank", F.when(F.col(known_at).isNotNull(), F.col("_place") - 1)
-        )
+        ordered.running(timed, keys, [known.isNull(), value, member], standings)
+        .where(F.col("_opened_at").isNotNull())
+        .withColumn("_rank", F.when(known.isNotNull(), F.col("_place") - 1))
     )
     peers = ranked.where(F.col("_rank").isNotNull())
-    arrivals = peers.select(*keys, member, F.col(known_at).alias("_time"), "_rank")
-    searches = ranked.where(F.col("_opened_at") < F.col(asked_at)).select(
-        *keys,
-        member,
-        F.col(asked_at).alias("_time"),
-        F.when(F.col(known_at) < F.col(asked_at), F.col("_rank")).alias("_own_rank"),
+    arrivals = union_all(
+        peers.where(time.isNotNull()).select(*keys, member, time.alias("_time"), "_rank", F.lit(change).alias("_change"))
+        for time, change in ((known, 1), (left, -1))
+    )
+    is_own_peer = (known < asked) & or_else(left >= asked, True)
+    searches = ranked.where(F.col("_opened_at") < asked).select(
+        *keys, member, asked.alias("_time"), F.when(is_own_peer, F.col("_rank")).alias("_own_rank")
     )
     n_ranks = peers.agg(F.max("_place")).first()[0] or 1
     found = _select_ranks(arrivals, searches, keys, member, q, n_ranks)
@@ -88,7 +96,7 @@ def peer_quantile_as_of(
 
 
 def _select_ranks(
-    arrivals: DataFrame, searches: DataFrame, keys: Sequence[str], member: str, q: float, n_ranks: int
+    arrivals: DataFrame, searches: DataFrame, keys: Sequence[str], member: str, q: float | Column, n_ranks: int
 ) -> DataFrame:
     """For each search, the one or two ranks on which quantile ``q`` of the earlier arrivals rests.
 
@@ -125,7 +133,7 @@ def _count_below(
         {"_node": quotient("_rank", width * fan_out), "_offset": F.pmod("_rank", F.lit(width * fan_out))}
     )
     ends = {f"_below_{child}": width * (child + 1) for child in range(fan_out)}
-    counts = {name: ordered.count(F.col("_offset") < end) for name, end in ends.items()}
+    counts = {name: ordered.total(F.when(F.col("_offset") < end, F.col("_change"))) for name, end in ends.items()}
     # A search has no rank, so it sorts before the arrivals of its own instant.
     order = ["_time", "_rank", member, "_wanted"]
     counted = ordered.running(union_all([searches, arrivals]), [*keys, "_node"], order, counts)

@@ -1,166 +1,184 @@
-"""Follow every sweep in time order under its own pruner, so that pruned trials stop counting as peers."""
+"""Follow every sweep in time order under its own pruner and settings, so that pruned trials stop counting as peers.
+
+A *check* is a report that a peer rule looks at. Its peers are the other trials' reports of the same number that became
+known strictly before it, unless their trial was pruned strictly before it.
+"""
 
 import math
+from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import groupby
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions.common import or_else
 from runloom.operators import ordered
 from runloom.operators.joins import hot_join
-from runloom.operators.quantiles import exact_quantiles
+from runloom.operators.quantiles import peer_quantile_as_of
 from runloom.operators.rows import union_all
 from runloom.plans.sweeps import pruning
-from runloom.plans.sweeps.pruning import Bounds, Ladder
-from runloom.plans.sweeps.trials import loss, read_study, reports_of
+from runloom.plans.sweeps.settings import with_sweep_settings
+from runloom.plans.sweeps.trials import is_alive, loss, read_study, reports_of
 from runloom.plans.sweeps.validation import DEFAULTS, PRUNERS
+from runloom.session import block_rows
 from runloom.sources.scratch import materialize
+from runloom.sources.tables import read_optional_table
 
-PEER_PRUNERS = ("median", "percentile", "halving", "hyperband")
-PEER_GROUP = ["sweep_id", "bracket", "report_no", "quantile", "min_peers"]
+RUNG_PRUNERS = ("halving", "hyperband")
+PEER_PRUNERS = ("median", "percentile", *RUNG_PRUNERS)
+PEER_SETTINGS = ("percentile", "startup_trials", "warmup", "check_every", "min_resource", "reduction_factor")
+HYPERBAND_BRACKETS = 4
 
+PEER_GROUP = ["sweep_id", "bracket", "report_no", "quantile"]
+VERDICT = ["run_id", "sweep_id", "report_no", "step", "seen_at", "sign"]
 
-@dataclass(frozen=True)
-class PrunerSettings:
-    """The settings of each pruner, and how often thresholds are refreshed.
 
-    A sweep is first polled when ``first_poll`` of its trials have ended, and again whenever that number exceeds
-    ``poll_growth`` times its value at the last poll. The closer the growth is to 1, the fresher the thresholds and
-    the more passes the job makes; 1.01 polls after each of the first hundred trials.
-    """
+def peer_checks(history: DataFrame, trials: DataFrame) -> DataFrame:
+    """The reports that peer rules need, each with its rule's ``quantile`` and the time at which it is ``known_at``.
 
-    median_min_trials: int = 5
-    percentile: float = 25
-    percentile_min_trials: int = 2
-    halving: Ladder = Ladder()
-    hyperband: Ladder = pruning.HYPERBAND_LADDER
-    patience: int = 3
-    bounds: Bounds = Bounds()
-    first_poll: int = 2
-    poll_growth: float = 2.0
-
-    def __post_init__(self):
-        if self.first_poll < 1 or self.poll_growth < 1.01:
-            raise ValueError("polling needs first_poll >= 1 and poll_growth >= 1.01")
-
-    def poll_counts(self) -> Iterator[int]:
-        n_ended = self.first_poll
-        while n_ended <= pruning.MAX_REPORT_NO:
-            yield n_ended
-            n_ended = math.floor(n_ended * self.poll_growth) + 1
-
-
-def poll_times(trials: DataFrame, settings: PrunerSettings) -> DataFrame:
-    """Per sweep, the ascending times of its ``polls``; their number grows with the logarithm of its trials."""
-    ended = trials.where(F.isnotnull("finished_at")).select("sweep_id", "finished_at", "run_id")
-    counted = ordered.number_rows(ended, ["sweep_id"], ["finished_at", "run_id"], "n_ended", start=1)
-    polls = counted.where(F.col("n_ended").isin(*settings.poll_counts()))
-    return polls.groupBy("sweep_id").agg(F.sort_array(F.collect_list("finished_at")).alias("polls"))
-
-
-def peer_checks(history: DataFrame, trials: DataFrame, settings: PrunerSettings) -> DataFrame:
-    """The reports that a peer rule looks at, each with the rule's ``quantile`` and ``min_peers``.
-
-    Median and percentile judge a trial's best loss at every report, against trials that have ended. Halving and
-    Hyperband judge the loss at a rung, against trials that have reached the rung. ``poll`` is the poll whose
-    thresholds judge the report, and ``known_after`` the last poll at which it is not yet a peer.
+    Median and percentile judge a trial's best loss against the trials that have completed, once there are
+    ``startup_trials`` of them. Halving and Hyperband judge the loss at a rung against the trials that have reached it.
     """
-    pruner = F.col("pruner")
-    uses_rungs = pruner.isin("halving", "hyperband")
-
-    def by_pruner(**values) -> Column:
-        return F.coalesce(*(F.when(pruner == name, value) for name, value in values.items()))
-
-    def polls_before(moment: Column) -> Column:
-        return F.when(moment.isNotNull(), F.size(F.filter("polls", lambda poll: poll < moment)))
-
-    trials = trials.withColumn("bracket", or_else(by_pruner(hyperband=settings.hyperband.bracket()), 0))
-    reports = reports_of(history, trials, "sweep_id", "pruner", "bracket", "finished_at", "logged_at")
-    # A report is taken up only after all earlier steps of its trial.
-    followed = pruning.progress(reports, seen_at=ordered.highest("logged_at"))
-    bracket, seen_at = F.col("bracket"), F.col("seen_at")
-    is_rung = by_pruner(halving=settings.halving.is_rung(bracket), hyperband=settings.hyperband.is_rung(bracket))
-    known_at = F.when(uses_rungs, seen_at).when(F.isnotnull("finished_at"), F.greatest("finished_at", seen_at))
-    quantile = by_pruner(
-        median=0.5,
-        percentile=settings.percentile / 100,
-        halving=1 / settings.halving.eta,
-        hyperband=1 / settings.hyperband.eta,
+    pruner, report_no, eta = F.col("pruner"), F.col("report_no"), F.col("reduction_factor")
+    uses_rungs = pruner.isin(*RUNG_PRUNERS)
+    trials = trials.withColumns(
+        {
+            "bracket": or_else(F.when(pruner == "hyperband", pruning.hyperband_bracket(eta, HYPERBAND_BRACKETS)), 0),
+            "ended_at": F.when(~is_alive(), F.col("finished_at")),
+        }
     )
-    min_peers = or_else(by_pruner(median=settings.median_min_trials, percentile=settings.percentile_min_trials), 1)
-    return (
-        followed.where(or_else(is_rung, True))
-        .transform(hot_join, poll_times(trials, settings), "sweep_id")
-        .select(
-            "run_id",
-            "sweep_id",
-            "bracket",
-            "report_no",
-            "step",
-            "sign",
-            loss().alias("loss"),
-            F.when(uses_rungs, loss()).otherwise(F.col("best_loss")).alias("judged_loss"),
-            quantile.alias("quantile"),
-            min_peers.alias("min_peers"),
-            polls_before(seen_at).alias("poll"),
-            polls_before(known_at).alias("known_after"),
-            F.size("polls").alias("n_polls"),
-        )
+    reports = reports_of(history, trials, "sweep_id", "pruner", "bracket", "ended_at", "logged_at", *PEER_SETTINGS)
+    # A report is taken up only after all earlier steps of its trial, and a trial completes only after its last.
+    latest = ordered.highest("logged_at")
+    followed = pruning.progress(reports, seen_at=latest, last_seen_at=latest.over_group())
+    completed_at = F.when(F.isnotnull("ended_at"), F.greatest("ended_at", "last_seen_at"))
+
+    rung = F.round(F.log(report_no / F.col("min_resource")) / F.log(eta))
+    is_rung = or_else((rung >= F.col("bracket")) & (F.col("min_resource") * F.pow(eta, rung) == report_no), False)
+    since_warmup = report_no - F.col("warmup")
+    is_due = F.when(uses_rungs, is_rung).otherwise((since_warmup >= 0) & (since_warmup % F.col("check_every") == 0))
+    quantile = F.when(uses_rungs, 1 / eta).when(pruner == "median", 0.5).otherwise(F.col("percentile") / 100)
+    # First reports are kept even if they are not due, because they tell how many trials have completed.
+    return followed.where(is_due | ((report_no == 0) & ~uses_rungs)).select(
+        *VERDICT,
+        "bracket",
+        is_due.alias("is_due"),
+        quantile.alias("quantile"),
+        loss().alias("loss"),
+        F.when(uses_rungs, loss()).otherwise(F.col("best_loss")).alias("judged_loss"),
+        F.when(uses_rungs, 0).otherwise(F.col("startup_trials")).alias("startup_trials"),
+        F.when(uses_rungs, F.col("seen_at")).otherwise(completed_at).alias("known_at"),
     )
 
 
 def peer_verdicts(checks: DataFrame) -> DataFrame:
-    """The trials that the peer rules prune. One pass handles the n-th poll of all sweeps that have one."""
-    last_poll = checks.agg(or_else(F.max("poll"), 0)).first()[0]
-    pruned = materialize(_judge_poll(checks, 1))
-    for poll in range(2, last_poll + 1):
-        alive = hot_join(checks.where(F.col("n_polls") >= poll), pruned, "run_id", "left_anti")
-        pruned = materialize(pruned.union(_judge_poll(alive, poll)).hint("rebalance"))
-    return pruned
-
-
-def _judge_poll(alive: DataFrame, poll: int) -> DataFrame:
-    peers = alive.where(F.col("known_after") < poll)
-    limits = exact_quantiles(peers, PEER_GROUP, "loss", {"limit": F.col("quantile")}).where("n_values >= min_peers")
-    behind = (
-        hot_join(alive.where(F.col("poll") == poll), limits, PEER_GROUP)
-        .where(F.col("judged_loss") > F.col("limit"))
+    """The first check at which each trial's loss is above its ``limit``, the quantile of its peers.
+
+    A sweep whose checks fit into one block is followed by a single task. Larger ones are shared among all tasks.
+    """
+    sizes = checks.groupBy("sweep_id").count()
+    large = materialize(sizes.where(F.col("count") > block_rows(checks.sparkSession)))
+    schema = checks.select(*VERDICT, F.col("loss").alias("limit")).schema
+    followed = hot_join(checks, large, "sweep_id", "left_anti").groupBy("sweep_id").applyInPandas(_follow, schema)
+    settled = [] if large.isEmpty() else _settle(materialize(hot_join(checks, large, "sweep_id", "left_semi")))
+    return union_all([followed, *settled])
+
+
+def _follow(sweep: pd.DataFrame) -> pd.DataFrame:
+    checks = list(sweep.itertuples())
+    arrivals = [(check.known_at, True, row) for row, check in enumerate(checks) if pd.notna(check.known_at)]
+    questions = [(check.seen_at, False, row) for row, check in enumerate(checks) if check.is_due]
+    peers, shared, verdicts = defaultdict(list), defaultdict(list), {}
+    for _, events in groupby(sorted(arrivals + questions), key=lambda event: event[0]):
+        just_pruned = []
+        for _, is_arrival, row in sorted(events, key=lambda event: (event[1], checks[event[2]].report_no)):
+            check = checks[row]
+            losses = peers[check.bracket, check.report_no]
+            if check.run_id in verdicts:
+                continue
+            if is_arrival:
+                insort(losses, check.loss)
+                shared[check.run_id].append((losses, check.loss))
+            elif losses and len(peers[check.bracket, 0]) >= check.startup_trials:
+                if check.judged_loss > (limit := _quantile(losses, check.quantile)):
+                    verdicts[check.run_id] = row, limit
+                    just_pruned += shared[check.run_id]
+        for losses, own in just_pruned:
+            del losses[bisect_left(losses, own)]
+    limits = dict(verdicts.values())
+    return sweep.iloc[list(limits)][VERDICT].assign(limit=list(limits.values()))
+
+
+def _quantile(ascending: list[float], q: float) -> float:
+    position = (len(ascending) - 1) * q
+    low, high, fraction = ascending[math.floor(position)], ascending[math.ceil(position)], position % 1
+    return low / 2 + high / 2 if fraction == 0.5 else low + (high - low) * fraction
+
+
+def _settle(checks: DataFrame) -> Iterator[DataFrame]:
+    """Judge all checks at once against the verdicts of the pass before, until a sweep's verdicts stay as they are.
+
+    A verdict depends only on strictly earlier ones. So every pass gets a longer stretch of time right, and the only
+    verdicts that reproduce themselves are those of following the sweep report by report.
+    """
+    identity = ["sweep_id", "run_id", "report_no"]
+    earlier = checks.select(VERDICT).limit(0)
+    while not checks.isEmpty():
+        verdicts = materialize(_judge(checks, earlier))
+        mentions = verdicts.select(identity).union(earlier.select(identity)).groupBy(identity).count()
+        unsettled = mentions.where(F.col("count") == 1).select("sweep_id").distinct()
+        yield hot_join(verdicts, unsettled, "sweep_id", "left_anti")
+        checks, earlier = materialize(hot_join(checks, unsettled, "sweep_id", "left_semi")), verdicts
+
+
+def _judge(checks: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The first failed check of each trial, if the trials in ``verdicts`` stop being peers at the times given there."""
+    checks = hot_join(checks, verdicts.select("run_id", F.col("seen_at").alias("pruned_at")), "run_id", "left")
+    completions = checks.where((F.col("report_no") == 0) & F.isnotnull("known_at") & F.isnull("pruned_at"))
+    openings = (
+        ordered.number_rows(completions, ["sweep_id"], ["known_at", "run_id"], "n_completed", start=1)
+        .where(F.col("n_completed") == F.col("startup_trials"))
+        .select("sweep_id", F.col("known_at").alias("opens_at"))
     )
-    return pruning.first_verdicts(behind, "report_no", "step", (F.col("limit") * F.col("sign")).alias("threshold"))
+    asks = F.col("is_due") & ((F.col("startup_trials") == 0) | (F.col("seen_at") > F.col("opens_at")))
+    asking = hot_join(checks, openings, "sweep_id", "left").withColumn("asked_at", F.when(asks, F.col("seen_at")))
+    judged = peer_quantile_as_of(
+        asking, PEER_GROUP, "run_id", "loss", "known_at", "asked_at", F.col("quantile"), "limit", left_at="pruned_at"
+    )
+    behind = judged.where(F.col("judged_loss") > F.col("limit"))
+    return pruning.first_verdicts(behind, "report_no", "step", "seen_at", "sign", "limit")
 
 
-def configured_verdicts(history: DataFrame, trials: DataFrame, settings: PrunerSettings) -> DataFrame:
+def configured_verdicts(history: DataFrame, trials: DataFrame, sweep_settings: DataFrame) -> DataFrame:
     """One row per trial of a sweep with a known pruner: whether it was ``pruned``, where, and by what ``threshold``."""
-    pruner = F.col("pruner")
-    trials = trials.fillna({"pruner": DEFAULTS["pruner"]}).where(pruner.isin(*PRUNERS))
+    trials = trials.fillna({"pruner": DEFAULTS["pruner"]}).where(F.col("pruner").isin(*PRUNERS))
+
+    def trials_of(pruners: tuple[str, ...], *settings: str) -> DataFrame:
+        return with_sweep_settings(trials.where(F.col("pruner").isin(*pruners)), sweep_settings, *settings)
+
+    def with_threshold(verdicts: DataFrame, threshold: Column) -> DataFrame:
+        return verdicts.select("run_id", "report_no", "step", threshold.alias("threshold"))
+
+    limits = ("lower_bound", "upper_bound", "warmup")
+    bounded = pruning.threshold_verdicts(history, trials_of(("threshold",), *limits), pruning.Bounds(*map(F.col, limits)))
+    stalled = pruning.patient_verdicts(history, trials_of(("patient",), "patience"), F.col("patience"))
+    behind = peer_verdicts(materialize(peer_checks(history, trials_of(PEER_PRUNERS, *PEER_SETTINGS))))
     verdicts = [
-        pruning.threshold_verdicts(history, trials.where(pruner == "threshold"), settings.bounds),
-        pruning.patient_verdicts(history, trials.where(pruner == "patient"), settings.patience),
-        peer_verdicts(materialize(peer_checks(history, trials.where(pruner.isin(*PEER_PRUNERS)), settings))),
+        with_threshold(bounded, F.col("bound")),
+        with_threshold(stalled, F.col("best_before")),
+        with_threshold(behind, F.col("limit") * F.col("sign")),
     ]
-    bound = (
-        F.when(F.col("reason") == "below", settings.bounds.lower)
-        .when(F.col("reason") == "above", settings.bounds.upper)
-    )
-    return trials.join(union_all(verdicts), ["run_id", "sweep_id"], "left").select(
-        "run_id",
-        "sweep_id",
-        "pruner",
-        F.isnotnull("report_no").alias("pruned"),
-        "report_no",
-        "step",
-        F.coalesce("threshold", "best_before", bound).alias("threshold"),
+    return trials.join(union_all(verdicts), "run_id", "left").select(
+        "run_id", "sweep_id", "pruner", F.isnotnull("report_no").alias("pruned"), "report_no", "step", "threshold"
     )
 
 
-def sweep_configured_pruning(
-    spark: SparkSession, data_dir: str, settings: PrunerSettings = PrunerSettings()
-) -> DataFrame:
-    """Replay every single-objective sweep as its scheduler would have pruned it.
+def sweep_configured_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every report of every single-objective sweep in time order, by the sweep's own pruner and settings.
 
-    A scheduler works out thresholds when it polls, from the trials that it has not pruned, and applies them until
-    its next poll. Sweeps with an unknown pruner never start and give no rows.
+    Sweeps with an unknown pruner never start and give no rows. Without ``sweep_settings`` all take the defaults.
     """
-    return configured_verdicts(*read_study(spark, data_dir), settings)
+    return configured_verdicts(*read_study(spark, data_dir), read_optional_table(spark, data_dir, "sweep_settings"))

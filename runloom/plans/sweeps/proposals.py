@@ -18,11 +18,12 @@ from runloom.operators.joins import hot_join
 from runloom.operators.rows import count_up, union_all
 from runloom.plans.config import JobConfig
 from runloom.plans.sweeps import spaces
-from runloom.plans.sweeps.tradeoffs import POPULATION, with_crowding, with_fronts
+from runloom.plans.sweeps.settings import with_sweep_settings
+from runloom.plans.sweeps.tradeoffs import with_crowding, with_fronts
 from runloom.plans.sweeps.trials import ended_trials, final_points, objective_list
 from runloom.plans.sweeps.validation import validate_sweeps
 from runloom.sources.scratch import materialize
-from runloom.sources.tables import read_tables
+from runloom.sources.tables import read_optional_table, read_tables
 
 MODEL_SAMPLERS = ("tpe", "motpe", "cma_es", "nsga2")
 PARAM_KEY = ["sweep_id", "param"]
@@ -33,9 +34,11 @@ MAX_GOOD = 25
 RANGE_BINS = 32
 BANDWIDTH = 0.15
 
-# Evolution: the least spread of a Gaussian proposal, and how often a child mixes two parents.
+# The least spread of a Gaussian proposal.
 MIN_SPREAD = 0.02
-CROSSOVER_RATE = 0.9
+
+# What a proposal's draws depend on; ``seed`` is the sweep's own, if it has one.
+DRAW_KEY = ("seed", "sweep_id", "trial_no")
 
 BELOW_ONE = 1 - 1e-12
 
@@ -47,7 +50,6 @@ class ProposalConfig(JobConfig):
     n_trials: int = 4
     n_startup_trials: int = 10
     n_candidates: int = 24
-    population: int = POPULATION
     seed: int = 42
 
 
@@ -63,7 +65,7 @@ def rank_trials(completed: DataFrame) -> DataFrame:
     )
 
 
-def parameter_models(ranked: DataFrame, parameters: DataFrame, population: int) -> DataFrame:
+def parameter_models(ranked: DataFrame, parameters: DataFrame) -> DataFrame:
     """Per sweep and parameter: the ``elite`` values with their places, and the ``good`` and ``other`` densities."""
     parameter, u, place = F.col("parameter"), F.col("u"), F.col("place")
     observed = (
@@ -84,7 +86,7 @@ def parameter_models(ranked: DataFrame, parameters: DataFrame, population: int)
     bins = observed.groupBy(*keys, F.floor(u * BELOW_ONE * F.col("n_bins")).alias("bin")).agg(
         F.count_if(is_good).alias("good"),
         F.count_if(~is_good).alias("other"),
-        F.collect_set(F.when(place <= population, F.struct("place", "u"))).alias("elite"),
+        F.collect_set(F.when(place <= F.col("population_size"), F.struct("place", "u"))).alias("elite"),
     )
     models = bins.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("bin", "good", "other"))).alias("histogram"),
@@ -154,39 +156,41 @@ class Proposer:
         All parameters of a proposal share one normal draw per parent. That gives the rank-μ covariance of the
         parents, correlations included, without ever forming the matrix.
         """
-        n_parents = F.ceil(F.least("n_completed", F.lit(self.config.population)) / 2)
+        n_parents = F.ceil(F.least("n_completed", "population_size") / 2)
         parents = F.filter("elite", lambda it: it["place"] <= n_parents)
 
         def weight(parent: Column) -> Column:
             return F.log(n_parents + 0.5) - F.log(parent["place"])
 
         def pull(parent: Column) -> Column:
-            return F.sqrt(weight(parent)) * seeded.normal(self.config.seed, "sweep_id", "trial_no", parent["place"])
+            return F.sqrt(weight(parent)) * seeded.normal(self.config.seed, *DRAW_KEY, parent["place"])
 
         total = _sum(parents, weight)
         mean = F.try_divide(_sum(parents, lambda it: weight(it) * it["u"]), total)
         step = F.try_divide(_sum(parents, lambda it: pull(it) * it["u"]) - mean * _sum(parents, pull), F.sqrt(total))
-        unbounded = mean + step + MIN_SPREAD * seeded.normal(self.config.seed, "sweep_id", "trial_no", "param")
+        unbounded = mean + step + MIN_SPREAD * seeded.normal(self.config.seed, *DRAW_KEY, "param")
         # A draw beyond either end of the range is mirrored back into it.
         return 1 - F.abs(F.pmod(unbounded, F.lit(2.0)) - 1)
 
     def genetic(self) -> Column:
         """The gene of one of two tournament winners; null where it mutates, once per proposal on average."""
-        size = F.least("n_completed", F.lit(self.config.population))
+        size = F.least("n_completed", "population_size")
         mother, father = (
             F.floor(F.least(self._draw(f"{parent} 1"), self._draw(f"{parent} 2")) * size) + 1
             for parent in ("mother", "father")
         )
-        crosses = (self._draw("crossover") < CROSSOVER_RATE) & (self._draw("swap", "param") < 0.5)
+        crosses = (self._draw("crossover") < F.col("crossover_prob")) & (self._draw("swap", "param") < 0.5)
         parent = F.when(crosses, father).otherwise(mother)
         gene = F.get(F.filter("elite", lambda it: it["place"] == parent), 0)["u"]
         return F.when(self._draw("mutation", "param") * F.greatest("n_params", F.lit(2)) >= 1, gene)
 
     def _draw(self, purpose: str, *key: str | Column) -> Column:
-        return seeded.uniform(self.config.seed, F.lit(purpose), "sweep_id", "trial_no", *key)
+        return seeded.uniform(self.config.seed, F.lit(purpose), *DRAW_KEY, *key)
 
 
-def propose_trials(sweeps: DataFrame, runs: DataFrame, history: DataFrame, config: ProposalConfig) -> DataFrame:
+def propose_trials(
+    sweeps: DataFrame, runs: DataFrame, history: DataFrame, sweep_settings: DataFrame, config: ProposalConfig
+) -> DataFrame:
     """One row per proposed trial and parameter, for the valid sweeps with a model-based sampler and room for more."""
     searching = (
         spaces.with_space(validate_sweeps(sweeps))
@@ -198,13 +202,14 @@ def propose_trials(sweeps: DataFrame, runs: DataFrame, history: DataFrame, confi
         searching.join(so_far, "sweep_id", "left")
         .select("sweep_id", "sampler", "space", objective_list().alias("objectives"), "last_no", n_new.alias("n_new"))
         .where(F.col("n_new") > 0)
+        .transform(with_sweep_settings, sweep_settings, "population_size", "crossover_prob", "seed")
     )
     parameters = searching.select("*", F.size("space").alias("n_params"), F.explode("space").alias("parameter"))
     parameters = parameters.withColumn("param", F.col("parameter.param")).drop("space", "objectives")
 
     completed = final_points(history, ended_trials(searching, runs)).where(F.isnotnull("losses"))
     completed = materialize(completed.select("sweep_id", "run_id", "params", "losses"))
-    models = parameter_models(rank_trials(completed), parameters.select(*PARAM_KEY, "parameter"), config.population)
+    models = parameter_models(rank_trials(completed), parameters.select(*PARAM_KEY, "parameter", "population_size"))
     experience = completed.groupBy("sweep_id").agg(F.count("*").alias("n_completed"))
     informed = parameters.join(experience, "sweep_id", "left").join(models, PARAM_KEY, "left")
 
@@ -223,7 +228,9 @@ def sweep_model_based_trials(
     """Propose and store each sweep's next trials with its own model-based or evolutionary sampler.
 
     ``tpe`` and ``motpe`` use a Parzen estimator, ``cma_es`` a Gaussian fitted to the better trials, and ``nsga2``
-    tournaments, crossover and mutation. No sweep is taken beyond its run cap.
+    tournaments, crossover and mutation. Population, crossover rate and seed are the sweep's own in ``sweep_settings``.
+    No sweep is taken beyond its run cap.
     """
-    proposals = propose_trials(*read_tables(spark, data_dir, "sweeps", "runs", "metric_history"), config)
+    tables = read_tables(spark, data_dir, "sweeps", "runs", "metric_history")
+    proposals = propose_trials(*tables, read_optional_table(spark, data_dir, "sweep_settings"), config)
     return config.open_store(spark).publish("proposed_trials", proposals)

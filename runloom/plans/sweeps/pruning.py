@@ -1,6 +1,5 @@
 """Rules that stop unpromising trials early. A trial's reports are numbered from 0 by step."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -23,9 +22,13 @@ MAX_REPORT_NO = 2**63 - 1
 class Bounds:
     """The range that a metric must stay in after the first ``warm_up`` reports."""
 
-    lower: float = 0.3
-    upper: float = 2.0
-    warm_up: int = 3
+    lower: float | Column = 0.3
+    upper: float | Column = 2.0
+    warm_up: int | Column = 3
+
+    def __call__(self, reports: DataFrame) -> DataFrame:
+        """The reports that break the bounds."""
+        return reports.where(self.violation().isNotNull())
 
     def violation(self) -> Column:
         """``nan``, ``below`` or ``above`` for a report that breaks the bounds; otherwise null."""
@@ -51,6 +54,17 @@ class Percentile:
         if not 0 <= self.percent <= 100 or self.interval < 1:
             raise ValueError("a percentile rule needs a percent from 0 to 100 and an interval of at least 1")
 
+    def __call__(self, reports: DataFrame) -> DataFrame:
+        """The reports of running trials at which their best so far is worse than the ``threshold``, which is added."""
+        live, completed = reports.where(is_alive() & self.is_due()), reports.where(~is_alive())
+        sizes = completed.where(F.col("report_no") == 0).groupBy("sweep_id").count()
+        keys = ["sweep_id", "sign", "report_no"]
+        started = sizes.where(F.col("count") >= self.min_trials)
+        asked = hot_join(live.select(*keys).distinct(), started, "sweep_id", "left_semi")
+        q = F.when(F.col("sign") > 0, self.percent / 100).otherwise(1 - self.percent / 100)
+        thresholds = exact_quantiles(hot_join(completed, asked, keys, "left_semi"), keys, "value", {"threshold": q})
+        return hot_join(live, thresholds.where(F.col("n_values") >= self.min_peers), keys).where(_is_behind())
+
     def is_due(self) -> Column:
         since = F.col("report_no") - self.warm_up
         return (since >= 0) & (since % self.interval == 0)
@@ -68,6 +82,11 @@ class Ladder:
         if self.eta < 2 or not 1 <= self.first <= self.last:
             raise ValueError("a ladder needs eta >= 2 and 1 <= first <= last")
 
+    def __call__(self, reports: DataFrame) -> DataFrame:
+        """The reports from the rung on at which successive halving drops their trial."""
+        dropped = halve(reports.withColumn("bracket", F.lit(0)), self).select("run_id", "pruned_at")
+        return hot_join(reports, dropped, "run_id").where(F.col("report_no") >= F.col("pruned_at")).drop("pruned_at")
+
     def rungs(self) -> list[int]:
         rungs = [self.first]
         while rungs[-1] * self.eta <= self.last:
@@ -78,17 +97,18 @@ class Ladder:
         """Whether ``report_no`` is a rung of a bracket. Bracket b skips the first b rungs."""
         return F.array_position(F.lit(self.rungs()), F.col("report_no")) > bracket
 
-    def bracket(self) -> Column:
-        """A trial's Hyperband bracket (Li et al., 2018): brackets that prune earlier get more trials."""
-        n = len(self.rungs())
-        ends = list(accumulate(math.ceil(n * self.eta**s / (s + 1)) for s in reversed(range(n))))
-        ticket = F.pmod(F.crc32(F.concat("sweep_id", F.lit("_"), "trial_no").cast("binary")), F.lit(ends[-1]))
-        return sum((ticket >= end).cast("int") for end in ends)
-
 
 HYPERBAND_LADDER = Ladder(eta=3, last=27)
 
 
+def hyperband_bracket(eta: int | Column, n_brackets: int) -> Column:
+    """A trial's Hyperband bracket (Li et al., 2018): brackets that prune earlier get more trials."""
+    budgets = (F.ceil(n_brackets * F.pow(eta, s) / (s + 1)).cast("double") for s in reversed(range(n_brackets)))
+    ends = list(accumulate(budgets))
+    ticket = F.crc32(F.concat("sweep_id", F.lit("_"), "trial_no").cast("binary")) % ends[-1]
+    return sum((ticket >= end).cast("int") for end in ends)
+
+
 def progress(reports: DataFrame, **more: ordered.Running) -> DataFrame:
     """Add each report's ``report_no``, its trial's ``best_loss`` so far, and ``more`` running values."""
     columns = {"report_no": ordered.count(), "best_loss": ordered.lowest(loss()), **more}
@@ -101,25 +121,37 @@ def first_verdicts(verdicts: DataFrame, order: str, *columns: str | Column) -> D
     return verdicts.groupBy("run_id", "sweep_id").agg(first).select("run_id", "sweep_id", "first.*")
 
 
+def _is_behind() -> Column:
+    return F.col("best_loss") > F.col("threshold") * F.col("sign")
+
+
 def first_behind_threshold(reports: DataFrame, order: str) -> DataFrame:
     """Per trial, the first report at which its best value so far is strictly worse than ``threshold``."""
-    behind = reports.where(F.col("best_loss") > F.col("threshold") * F.col("sign"))
+    behind = reports.where(_is_behind())
     return first_verdicts(behind, order, (F.col("best_loss") * F.col("sign")).alias("best_value"), "threshold")
 
 
 def threshold_verdicts(history: DataFrame, trials: DataFrame, bounds: Bounds) -> DataFrame:
-    """Per trial, the first report that breaks ``bounds``. Here NaN and infinite values are reports too."""
-    values = objective_rows(history, trials).select("run_id", "sweep_id", "step", "value").distinct()
-    judged = ordered.number_rows(values, ["run_id"], ["step"], "report_no").withColumn("reason", bounds.violation())
-    return first_verdicts(judged.where(F.isnotnull("reason")), "report_no", "step", "reason")
+    """Per trial, the first report that breaks ``bounds``, and the ``bound``. NaN and infinite values are reports too.
+
+    The fields of ``bounds`` may be columns of ``trials``.
+    """
+    own = {name: F.lit(value) for name, value in vars(bounds).items()}
+    values = objective_rows(history, trials.withColumns(own)).select("run_id", "sweep_id", "step", "value", *own)
+    numbered = ordered.number_rows(values.distinct(), ["run_id"], ["step"], "report_no")
+    broken = numbered.withColumn("reason", Bounds(*map(F.col, own)).violation()).where(F.isnotnull("reason"))
+    bound = F.when(F.col("reason") == "below", F.col("lower")).when(F.col("reason") == "above", F.col("upper"))
+    return first_verdicts(broken, "report_no", "step", "reason", bound.alias("bound"))
 
 
 def prune_threshold(spark: SparkSession, data_dir: str, bounds: Bounds = Bounds()) -> DataFrame:
     """Stop the trials whose metric leaves fixed bounds or becomes NaN after a warm-up."""
-    return threshold_verdicts(*read_study(spark, data_dir), bounds)
+    return threshold_verdicts(*read_study(spark, data_dir), bounds).drop("bound")
 
 
-def patient_verdicts(history: DataFrame, trials: DataFrame, patience: int, tolerance: float = 0.0) -> DataFrame:
+def patient_verdicts(
+    history: DataFrame, trials: DataFrame, patience: int | Column, tolerance: float = 0.0
+) -> DataFrame:
     """Per trial, the first report at which its last ``patience`` + 1 reports are all worse than its best before them.
 
     Worse means by more than ``tolerance``. That report lies ``patience`` + 1 places after the one that last matched
@@ -128,15 +160,15 @@ def patient_verdicts(history: DataFrame, trials: DataFrame, patience: int, toler
     place = F.col("place")
     matched = ordered.highest(F.when(loss() <= F.col("best_loss") + tolerance, place))
     followed = ordered.running(
-        reports_of(history, trials, "sweep_id"),
+        reports_of(history, trials.withColumn("patience", F.lit(patience).cast("bigint")), "sweep_id", "patience"),
         ["run_id"],
         ["step"],
         {"place": ordered.count(), "best_loss": ordered.lowest(loss())},
         {"best_place": matched},
     )
     slumps = (
-        followed.where((place - F.col("best_place")).between(1, patience + 1))
-        .groupBy("run_id", "sweep_id", "best_place")
+        followed.where((place - F.col("best_place")).between(1, F.col("patience") + 1))
+        .groupBy("run_id", "sweep_id", "patience", "best_place")
         .agg(
             F.count("*").alias("length"),
             (F.max(place) - 1).alias("report_no"),
@@ -145,7 +177,7 @@ def patient_verdicts(history: DataFrame, trials: DataFrame, patience: int, toler
             F.min_by("value", loss()).alias("best_recent"),
         )
     )
-    return first_verdicts(slumps.where(F.col("length") > patience), "report_no", "step", "best_before", "best_recent")
+    return first_verdicts(slumps.where("length > patience"), "report_no", "step", "best_before", "best_recent")
 
 
 def prune_patient(spark: SparkSession, data_dir: str, patience: int = 3, tolerance: float = 0.0) -> DataFrame:
@@ -156,15 +188,7 @@ def prune_patient(spark: SparkSession, data_dir: str, patience: int = 3, toleran
 def percentile_verdicts(history: DataFrame, trials: DataFrame, rule: Percentile) -> DataFrame:
     """Judge every running trial against the completed trials of its sweep."""
     reports = materialize(progress(reports_of(history, trials.where(F.col("state") != "pending"), "sweep_id", "state")))
-    live, completed = reports.where(is_alive() & rule.is_due()), reports.where(~is_alive())
-    sizes = completed.where(F.col("report_no") == 0).groupBy("sweep_id").count()
-    keys = ["sweep_id", "sign", "report_no"]
-    started = sizes.where(F.col("count") >= rule.min_trials)
-    asked = hot_join(live.select(*keys).distinct(), started, "sweep_id", "left_semi")
-    q = F.when(F.col("sign") > 0, rule.percent / 100).otherwise(1 - rule.percent / 100)
-    thresholds = exact_quantiles(hot_join(completed, asked, keys, "left_semi"), keys, "value", {"threshold": q})
-    thresholds = thresholds.where(F.col("n_values") >= rule.min_peers)
-    verdicts = first_behind_threshold(hot_join(live, thresholds, keys), "report_no")
+    verdicts = first_behind_threshold(rule(reports), "report_no")
     return (
         trials.where(F.col("state") == "running")
         .join(verdicts, ["run_id", "sweep_id"], "left")
@@ -182,7 +206,7 @@ def median_verdicts(history: DataFrame, trials: DataFrame, min_trials: int) -> D
     reports = materialize(progress(reports_of(history, trials, "sweep_id", "finished_at", "logged_at")))
     # A trial has enough peers once ``min_trials`` others have finished: one more if it is itself among the first.
     finishes = reports.where((F.col("report_no") == 0) & F.isnotnull("finished_at"))
-    earliest = ordered.first_rows(finishes, ["sweep_id"], ["finished_at"], min_trials + 1, "place")
+    earliest = ordered.first_rows(finishes, ["sweep_id"], ["finished_at", "run_id"], min_trials + 1, "place")
     openings = earliest.groupBy("sweep_id").agg(F.sort_array(F.collect_list("finished_at")).alias("finishes"))
     enough, one_more = F.get("finishes", max(min_trials, 1) - 1), F.get("finishes", max(min_trials, 1))
     opens_at = F.when(F.col("finished_at") <= enough, one_more).otherwise(enough)
@@ -203,13 +227,18 @@ def prune_median_as_of(spark: SparkSession, data_dir: str, min_trials: int = 5)
 
 
 def halving_verdicts(history: DataFrame, trials: DataFrame, ladder: Ladder) -> DataFrame:
+    """Number the reports of trials that have a ``bracket``, and ``halve`` them."""
+    reports = reports_of(history, trials, "sweep_id", "bracket")
+    return halve(ordered.number_rows(reports, ["run_id"], ["step"], "report_no"), ladder)
+
+
+def halve(reports: DataFrame, ladder: Ladder) -> DataFrame:
     """Halve successively within each sweep and ``bracket``: per trial, ``rungs_passed`` and where it was ``pruned_at``.
 
     Each trial is first reduced to its few rung reports. Rungs are then judged in turn, each on a fraction of the
     trials of the one before, until no bracket has two trials left.
     """
     groups = ["sweep_id", "bracket"]
-    reports = ordered.number_rows(reports_of(history, trials, *groups), ["run_id"], ["step"], "report_no")
     at_rung = F.when(ladder.is_rung(F.col("bracket")), F.struct("report_no", loss().alias("loss")))
     climbs = materialize(reports.groupBy("run_id", *groups).agg(F.sort_array(F.collect_list(at_rung)).alias("rungs")))
     pruned = union_all(_eliminate(climbs, groups, ladder.eta))
@@ -243,6 +272,5 @@ def prune_successive_halving(spark: SparkSession, data_dir: str, ladder: Ladder
 def prune_hyperband(spark: SparkSession, data_dir: str, ladder: Ladder = HYPERBAND_LADDER) -> DataFrame:
     """Apply Hyperband to every sweep: spread the trials over brackets, and halve successively within each."""
     history, trials = read_study(spark, data_dir)
-    return halving_verdicts(
-        history, trials.where(F.isnotnull("trial_no")).withColumn("bracket", ladder.bracket()), ladder
-    )
+    bracket = hyperband_bracket(ladder.eta, len(ladder.rungs()))
+    return halving_verdicts(history, trials.where(F.isnotnull("trial_no")).withColumn("bracket", bracket), ladder)

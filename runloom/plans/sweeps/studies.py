@@ -9,7 +9,6 @@ from runloom.functions import names
 from runloom.functions.common import is_finite, timestamp
 from runloom.operators.frames import merge_frames
 from runloom.operators.ordered import first_rows
-from runloom.operators.rows import union_all
 from runloom.plans.config import JobConfig
 from runloom.plans.sweeps.trials import is_alive, objective_rows, read_study, reports_of, trial_results
 from runloom.sources.store import Store
@@ -29,7 +28,7 @@ class ResumeConfig(JobConfig):
 def latest_trials(trials: DataFrame, n: int) -> DataFrame:
     """Each sweep's ``n`` trials with the highest numbers."""
     numbered = trials.where(F.isnotnull("trial_no"))
-    return first_rows(numbered, ["sweep_id"], [F.desc("trial_no"), F.desc("run_id")], n, "recency")
+    return first_rows(numbered, ["sweep_id"], ["trial_no", "run_id"], n, "recency", descending=True)
 
 
 def best_trials(completed: DataFrame) -> DataFrame:
@@ -49,7 +48,8 @@ def sweep_trial_outcomes(spark: SparkSession, data_dir: str, config: JobConfig =
     results = trial_results(*read_study(spark, data_dir)).select(
         "run_id", "sweep_id", "trial_no", "outcome", "n_reports", "best_value", "final_value", "state", "metric"
     )
-    stored = store.upsert("trials", results, ["run_id"])
+    store.upsert("trials", results, ["run_id"])
+    stored = store.read("trials")
     silent = stored.where((F.col("state") == "finished") & (F.col("n_reports") == 0))
     store.publish("trials_without_metric", silent.select("run_id", "sweep_id", "metric"))
     return stored.drop("state", "metric")
@@ -89,22 +89,15 @@ def sweep_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advance_studies(store: Store, history: DataFrame, trials: DataFrame) -> DataFrame:
-    """Merge the history logged since the latest saved state into that state, and save the result as a new version.
+    """Add the reports in ``history`` that the latest saved state lacks, and save the result as a new version.
 
-    The state has one row per trial with reports. Earlier history is not read again; without a saved state the
-    studies start from nothing.
+    The state is the list of all reports taken, so one that comes however late is added, and one that comes again is
+    not. Only the new reports are written. Without a saved state the studies start from nothing.
     """
-    saved = [store.read("study_state")] if store.latest_version("study_state") else []
-    if saved and (taken_until := saved[0].agg(F.max("logged_at")).first()[0]):
-        history = history.where(F.col("logged_at") > timestamp(taken_until))
-    arrivals = reports_of(history, trials, "sweep_id", "logged_at").withColumn("n_reports", F.lit(1).cast("bigint"))
-    state = union_all([arrivals, *saved]).groupBy("sweep_id", "run_id", "sign").agg(
-        F.sum("n_reports").alias("n_reports"),
-        F.max("step").alias("step"),
-        F.max_by("value", "step").alias("value"),
-        F.max("logged_at").alias("logged_at"),
-    )
-    return store.publish("study_state", state)
+    arrivals = reports_of(history, trials, "sweep_id")
+    taken = store.read_or_empty("study_state", arrivals.schema)
+    store.append("study_state", arrivals.join(taken, ["run_id", "step"], "left_anti"))
+    return store.read("study_state")
 
 
 def sweep_study_resume(spark: SparkSession, data_dir: str, config: ResumeConfig = ResumeConfig()) -> DataFrame:
@@ -114,17 +107,19 @@ def sweep_study_resume(spark: SparkSession, data_dir: str, config: ResumeConfig
     """
     store = config.open_store(spark)
     history, trials = read_study(spark, data_dir)
-    stopped = advance_studies(store, history.where(F.col("logged_at") < timestamp(config.stop_at)), trials)
-    finished = advance_studies(store, history, trials)
-    completed = (
-        finished.join(trials.where(~is_alive()), "run_id", "left_semi")
-        .withColumnRenamed("value", "final_value")
+    before_stop = F.col("logged_at") < timestamp(config.stop_at)
+    stopped = advance_studies(store, history.where(before_stop), trials)
+    finished = (
+        advance_studies(store, history.where(~before_stop), trials)
+        .groupBy("sweep_id", "run_id", "sign")
+        .agg(F.count("*").alias("n_reports"), F.max_by("value", "step").alias("final_value"))
     )
+    completed = finished.join(trials.where(~is_alive()), "run_id", "left_semi")
     figures = [
         read_table(spark, data_dir, "sweeps").where(F.isnotnull("metric")).select("sweep_id"),
         trials.groupBy("sweep_id").agg(F.count("*").alias("n_trials")),
         finished.groupBy("sweep_id").agg(F.sum("n_reports").alias("n_reports")),
-        stopped.groupBy("sweep_id").agg(F.sum("n_reports").alias("n_restored")),
+        stopped.groupBy("sweep_id").agg(F.count("*").alias("n_restored")),
         best_trials(completed),
     ]
     counts = ["n_trials", "n_completed", "n_reports", "n_restored"]

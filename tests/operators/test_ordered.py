@@ -68,11 +68,16 @@ def test_a_tie_that_spans_blocks_shares_its_rank(spark, tiny_blocks):
 
 
 def test_first_rows_are_limited_before_the_shuffle(df):
-    latest = ordered.first_rows(df.where("key = 'hot'"), ["key"], [F.desc("id")], 2, "place")
+    latest = ordered.first_rows(df.where("key = 'hot'"), ["key"], ["id"], 2, "place", descending=True)
     assert rows_of(latest, "id", "place") == [(298, 2), (299, 1)]
     assert "Partial" in latest._jdf.queryExecution().executedPlan().toString()
-    with pytest.raises(ValueError):
-        ordered.first_rows(df, ["key"], ["id"], 10**6, "place")
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_any_number_of_first_rows_can_be_kept(spark, tiny_blocks, descending):
+    rows = spark.range(1500).withColumn("key", F.lit("hot"))
+    kept = rows_of(ordered.first_rows(rows, ["key"], ["id"], 1001, "place", descending), "place", "id")
+    assert kept == list(enumerate(sorted(range(1500), reverse=descending)[:1001], 1))
 
 
 def test_no_rows_give_no_rows(df, tiny_blocks):
