@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runloom.operators.joins import hot_join, many_to_many_join
+from runloom.operators.rows import union_all
 from runloom.sources.scratch import materialize, reusable
 
 # Doubling the reach may produce at most this many candidates per known path.
 MAX_GROWTH = 8
 
+# The pairs of each pass are a table of their own, until there are this many tables to read.
+MAX_TABLES = 16
+
 
 def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Every pair of different nodes ``source`` and ``target`` joined by a path, with its fewest links as ``depth``.
@@ -27,8 +31,9 @@ def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     def through_links(entered: DataFrame, depth: int) -> DataFrame:
         return many_to_many_join(entered, outputs, "link").select("source", "target", F.lit(depth).alias("depth"))
 
-    paths, reach = materialize(through_links(inputs, 1).where(differs).distinct()), 1
+    found, reach = [materialize(through_links(inputs, 1).where(differs).distinct())], 1
     while True:
+        paths = union_all(found)
         frontier = paths.where(F.col("depth") == reach).select("source", F.col("target").alias("via"))
         onward = paths.select(F.col("source").alias("via"), "target", (F.col("depth") + reach).alias("depth"))
         arrivals = hot_join(onward, frontier.groupBy("via").count(), "via", "left")
@@ -40,5 +45,25 @@ def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
         else:
             entered = many_to_many_join(frontier, inputs.withColumnRenamed("source", "via"), "via")
             longer, reach = through_links(entered.drop("via").distinct(), reach + 1), reach + 1
-        candidates = paths.unionByName(longer.where(differs))
-        paths = materialize(candidates.groupBy("source", "target").agg(F.min("depth").alias("depth")))
+        found = _with_new_pairs(found, longer.where(differs))
+
+
+def reachable_from(starts: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The ``shortest_paths`` from each ``source`` in ``starts`` only, and that node itself at the depth 0.
+
+    The search goes breadth first from all starts at once, so no pair is ever formed that is not in the result.
+    """
+    inputs, outputs = reusable(inputs).withColumnRenamed("source", "target"), reusable(outputs)
+    found = [materialize(starts.select("source", F.col("source").alias("target"), F.lit(0).alias("depth")))]
+    while not found[-1].isEmpty():
+        entered = many_to_many_join(found[-1], inputs, "target").select("source", "link", "depth").distinct()
+        onward = many_to_many_join(entered, outputs, "link").withColumn("depth", F.col("depth") + 1)
+        found = _with_new_pairs(found, onward)
+    return union_all(found)
+
+
+def _with_new_pairs(found: list[DataFrame], candidates: DataFrame) -> list[DataFrame]:
+    """Store the candidates that are not yet among the pairs found, as one more table."""
+    known = [materialize(union_all(found))] if len(found) == MAX_TABLES else found
+    shortest = candidates.groupBy("source", "target").agg(F.min("depth").alias("depth"))
+    return [*known, materialize(shortest.join(union_all(known), ["source", "target"], "left_anti"))]

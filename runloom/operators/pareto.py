@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from runloom.functions.common import or_else, quotient
 from runloom.operators import ordered
-from runloom.operators.joins import hot_join
+from runloom.operators.joins import hot_join, many_to_many_join
 from runloom.operators.rows import union_all
-from runloom.session import block_rows
+from runloom.session import block_rows, parallelism
 from runloom.sources.scratch import materialize
 
 # Up to this many points, comparing them directly is faster than dividing further.
@@ -48,54 +48,83 @@ def first_front(points: DataFrame, key: str) -> DataFrame:
 def front_ranks(points: DataFrame, key: str) -> DataFrame:
     """The ``front`` of each distinct ``point`` of a group: one more than the highest front that dominates it.
 
-    In lexicographic order a point can only be dominated by earlier ones. So each group is cut into blocks of
-    bounded size in that order, and the n-th blocks of all groups are ranked together in the n-th pass. Most
-    groups are one block. A later block first learns from the *witnesses* of the blocks before it, those points
-    that no other point of their block can stand in for.
+    A large group is cut along a grid of quantiles in every coordinate. A cell can be dominated only by cells that lie
+    nowhere above it, so all cells with the same sum of coordinates are ranked in one pass, each by its own task. The
+    passes for n points in d dimensions grow with the d-th root of n; only a cell that gets more points than a block
+    takes several. A block first learns from the *witnesses* of the blocks below it, those points that no other
+    point of their block can stand in for. Most groups are a single block.
     """
     size = block_rows(points.sparkSession)
-    numbered = ordered.number_rows(points.select(key, "point").distinct(), [key], ["point"], "place")
-    blocks = materialize(numbered.withColumns({"block": quotient("place", size), "front": F.lit(1)}))
-    ranked = []
-    for number in range((blocks.agg(F.max("block")).first()[0] or 0) + 1):
-        block = blocks.where(F.col("block") == number).drop("block")
-        if ranked:
-            block = _raise_fronts(block, union_all(ranked).where("is_witness"), key, size)
-        ranked.append(materialize(_rank_blocks(block, key, size)))
+    standings = {"place": ordered.count(), "n_points": ordered.count().over_group()}
+    numbered = materialize(ordered.running(points.select(key, "point").distinct(), [key], ["point"], standings))
+    numbered, is_large = numbered.withColumn("front", F.lit(1)), F.col("n_points") > size
+    ranked = [materialize(_rank_blocks(numbered.where(~is_large), [key], find_witnesses=False))]
+    if not numbered.where(is_large).isEmpty():
+        blocks = materialize(_grid_blocks(numbered.where(is_large), key, size), partition_by=["turn"])
+        witnesses = []
+        for turn in range(1, blocks.agg(F.max("turn")).first()[0] + 1):
+            due = blocks.where(F.col("turn") == turn).drop("turn")
+            due = _raise_fronts(due, union_all(witnesses), key, size) if witnesses else due
+            due = due.repartition(parallelism(points.sparkSession), key, "cell")
+            ranked.append(materialize(_rank_blocks(due, [key, "cell"]), partition_by=["is_witness"]))
+            witnesses.append(ranked[-1].where("is_witness"))
     return union_all(ranked).select(key, "point", "front")
 
 
-def _rank_blocks(blocks: DataFrame, key: str, size: int) -> DataFrame:
+def _grid_blocks(points: DataFrame, key: str, size: int) -> DataFrame:
+    """Give each point its ``cell``, and the ``turn`` in which its block of that cell is ranked, counted from 1.
+
+    Ties in a coordinate are cut in lexicographic order, so a dominating point never lies in a higher cell.
+    """
+    n_slices = F.ceil(F.pow(2 * F.col("n_points") / size, 1 / F.size("point")))
+    coordinates = points.select("*", F.posexplode("point").alias("axis", "value"))
+    sliced = ordered.number_rows(coordinates, [key, "axis"], ["value", "place"], "rank")
+    at_axis = F.struct("axis", quotient(F.col("rank") * n_slices, F.col("n_points")).alias("slice"))
+    cells = sliced.groupBy(key, "point", "place", "front").agg(F.sort_array(F.collect_list(at_axis)).slice.alias("cell"))
+    blocks = materialize(
+        ordered.number_rows(cells, [key, "cell"], ["place"], "block").withColumns(
+            {"block": quotient("block", size), "wave": F.aggregate("cell", F.lit(0).cast("long"), lambda a, b: a + b)}
+        )
+    )
+    stages = [key, "wave", "block"]
+    turns = ordered.number_rows(blocks.select(stages).distinct(), [key], stages[1:], "turn", start=1)
+    return hot_join(blocks, turns, stages).drop("wave", "block")
+
+
+def _rank_blocks(blocks: DataFrame, block_key: list[str], find_witnesses: bool = True) -> DataFrame:
     def rank(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("place")
-        rest = _matrix(block)[:, 1:]
-        fronts = _fronts(rest, block["front"].to_numpy())
+        points = _matrix(block)
+        fronts = _fronts(points[:, 1:], block["front"].to_numpy())
         is_witness = np.zeros(len(block), bool)
-        if len(block) == size:
-            is_witness[_undominated(np.column_stack([-fronts, rest]))] = True
+        # A later block lies beyond this one in some coordinate, which then takes no part in the comparison.
+        for axis in range(points.shape[1] if find_witnesses else 0):
+            is_witness[_undominated(np.column_stack([-fronts, np.delete(points, axis, 1)]))] = True
         return block.assign(front=fronts, is_witness=is_witness)
 
-    return blocks.groupBy(key).applyInPandas(rank, blocks.withColumn("is_witness", F.lit(True)).schema)
+    return blocks.groupBy(block_key).applyInPandas(rank, blocks.withColumn("is_witness", F.lit(True)).schema)
 
 
-def _raise_fronts(block: DataFrame, witnesses: DataFrame, key: str, size: int) -> DataFrame:
-    """Put each point of ``block`` behind the witnesses that dominate it, a bounded share of them per task."""
-    witnesses = hot_join(witnesses, block.select(key).distinct(), key, "left_semi")
-    most = witnesses.groupBy(key).count().agg(or_else(F.max("count"), 1)).first()[0]
+def _raise_fronts(blocks: DataFrame, witnesses: DataFrame, key: str, size: int) -> DataFrame:
+    """Put each point of ``blocks`` behind the witnesses that dominate it, a bounded share of them per task."""
+    is_below = F.forall(F.zip_with("own_cell", "cell", lambda own, other: own <= other), lambda holds: holds)
+    cells = blocks.select(key, "cell").distinct()
+    witnesses = many_to_many_join(witnesses.withColumnRenamed("cell", "own_cell"), cells, key).where(is_below)
+    most = witnesses.groupBy(key, "cell").count().agg(or_else(F.max("count"), 1)).first()[0]
     n_shares = math.ceil(most / size)
-    shares = witnesses.withColumn("share", F.pmod(F.xxhash64("place"), F.lit(n_shares)))
-    copies = block.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    shares = witnesses.drop("own_cell").withColumn("share", F.pmod(F.xxhash64("place"), F.lit(n_shares)))
+    copies = blocks.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    columns = blocks.columns
 
     def raise_fronts(share: pd.DataFrame) -> pd.DataFrame:
         earlier, later = share[share["is_witness"]], share[~share["is_witness"]]
-        behind = 0
-        if len(earlier):
-            behind = _highest_below(_matrix(earlier)[:, 1:], earlier["front"].to_numpy(), _matrix(later)[:, 1:])
-        return later.assign(front=behind + 1)[[key, "point", "place", "front"]]
+        behind = _highest_below(_matrix(earlier), earlier["front"].to_numpy(), _matrix(later)) if len(earlier) else 0
+        return later.assign(front=behind + 1)[columns]
 
     both = shares.unionByName(copies.withColumn("is_witness", F.lit(False)))
-    raised = both.groupBy(key, "share").applyInPandas(raise_fronts, block.schema)
-    return raised.groupBy(key, "point", "place").agg(F.max("front").alias("front"))
+    tasks = both.repartition(parallelism(blocks.sparkSession), key, "cell", "share").groupBy(key, "cell", "share")
+    raised = tasks.applyInPandas(raise_fronts, blocks.schema)
+    return raised.groupBy(key, "cell", "point", "place").agg(F.max("front").alias("front"))
 
 
 def _matrix(rows: pd.DataFrame) -> np.ndarray:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions.names import versioned
-from runloom.operators.closure import shortest_paths
+from runloom.operators.closure import reachable_from, shortest_paths
 from runloom.operators.joins import hot_join, many_to_many_join
 from runloom.sources.tables import read_table
 
@@ -15,16 +15,15 @@ def touched_versions(artifact_events: DataFrame, action: str, name: str) -> Data
     return events.select("run_id", versioned("artifact", "version").alias(name)).distinct()
 
 
-def derivations(artifact_events: DataFrame) -> DataFrame:
-    """Every ``source`` version, each ``target`` that derives from it, and the fewest runs between them."""
-    used = touched_versions(artifact_events, "use", "source")
-    logged = touched_versions(artifact_events, "log", "target")
-    return shortest_paths(used.withColumnRenamed("run_id", "link"), logged.withColumnRenamed("run_id", "link"))
+def run_links(artifact_events: DataFrame) -> list[DataFrame]:
+    """Runs as the links of a graph: each leads from the ``source`` versions it used to the ``target`` ones it logged."""
+    sides = (touched_versions(artifact_events, action, name) for action, name in (("use", "source"), ("log", "target")))
+    return [side.withColumnRenamed("run_id", "link") for side in sides]
 
 
 def artifact_upstream_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every artifact version back to all the versions that it was derived from."""
-    paths = derivations(read_table(spark, data_dir, "artifact_events"))
+    paths = shortest_paths(*run_links(read_table(spark, data_dir, "artifact_events")))
     return paths.select(F.col("target").alias("node"), F.col("source").alias("ancestor"), "depth")
 
 
@@ -32,8 +31,7 @@ def downstream_impact(artifact_events: DataFrame, artifact_type: str) -> DataFra
     """For each version of ``artifact_type``: the versions derived from it, and the runs that used any of these."""
     nodes = artifact_events.where(F.col("artifact_type") == artifact_type)
     nodes = nodes.select(versioned("artifact", "version").alias("source")).distinct()
-    itself = nodes.select("source", F.col("source").alias("target"), F.lit(0).alias("depth"))
-    affected = hot_join(derivations(artifact_events), nodes, "source", "left_semi").unionByName(itself)
+    affected = reachable_from(nodes, *run_links(artifact_events))
     versions = affected.groupBy("source").agg(
         (F.count("*") - 1).alias("n_descendants"), F.max("depth").alias("max_depth")
     )

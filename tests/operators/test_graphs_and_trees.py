@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runloom.operators import json_tree
-from runloom.operators.closure import shortest_paths
+from runloom.operators.closure import reachable_from, shortest_paths
 from tests.support import rows_of
 
 
@@ -28,6 +28,9 @@ def test_shortest_paths_equal_breadth_first_search(spark, hub_size):
         for side, name in enumerate(("source", "target"))
     )
     assert rows_of(shortest_paths(inputs, outputs)) == sorted(expected)
+    starts = [30, 100, 999] + [200, 215] * bool(hub_size)
+    reached = reachable_from(spark.createDataFrame([(node,) for node in starts], ["source"]), inputs, outputs)
+    assert rows_of(reached) == sorted([(node, node, 0) for node in starts] + [it for it in expected if it[0] in starts])
 
 
 def test_the_walk_reaches_any_depth_and_keeps_document_order(spark):

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from runloom.operators.pareto import first_front, front_ranks
+from runloom.operators.pareto import _grid_blocks, first_front, front_ranks
 from tests.support import rows_of
 
 
@@ -38,3 +38,13 @@ def test_fronts_equal_repeated_peeling(request, spark, n, split):
     expected = sorted((key, point, front) for key, points in groups.items() for point, front in peel(points).items())
     assert rows_of(front_ranks(df, "key")) == expected
     assert rows_of(first_front(df, "key")) == [(key, point) for key, point, front in expected if front == 1]
+
+
+def test_the_blocks_of_one_large_group_are_ranked_side_by_side(spark):
+    chance = random.Random(0)
+    points = sorted([chance.random(), chance.random(), chance.random()] for _ in range(5000))
+    rows = [("hot", point, place, len(points), 1) for place, point in enumerate(points)]
+    numbered = spark.createDataFrame(rows, ["key", "point", "place", "n_points", "front"])
+    blocks = _grid_blocks(numbered, "key", size=100).groupBy("turn", "cell").count().collect()
+    assert max(block["count"] for block in blocks) <= 100
+    assert len(blocks) == 125 and max(block.turn for block in blocks) == 13
