@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one with the settings of a YAML or JSON file."""
+"""The command line: list the jobs, run one with the settings of a YAML or JSON file, or load raw files as a table."""
 
 import argparse
 import inspect
@@ -13,9 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runloom.catalog import JOBS
 from runloom.session import build_session
+from runloom.sources import raw_files
+from runloom.sources.scratch import scratch_scope
 from runloom.sources.store import Store
 
 INPUT_PARAMETERS = ("spark", "data_dir")
+RAW_READERS = {
+    "eval_log": raw_files.read_log_files,
+    "sample_lines": raw_files.read_sample_files,
+    "config_files": raw_files.read_config_files,
+}
 
 
 def run_job(
@@ -34,7 +41,15 @@ def run_job(
         if data_dir is None:
             raise ValueError(f"{name} needs the folder of the input tables")
         arguments["data_dir"] = data_dir
-    return Store(spark, output_dir).publish(name, job(spark, **arguments))
+    with scratch_scope(spark):
+        return Store(spark, output_dir).publish(name, job(spark, **arguments))
+
+
+def load_table(spark: SparkSession, table: str, source: str, data_dir: str, kind: str) -> None:
+    """Add the raw files below ``source`` to an input table; ``kind`` is that of configuration files."""
+    options = {"kind": kind} if table == "config_files" else {}
+    with scratch_scope(spark):
+        RAW_READERS[table](spark, source, **options).write.mode("append").parquet(f"{data_dir}/{table}.parquet")
 
 
 def _arguments_for(target: Callable, settings: Mapping[str, Any]) -> dict[str, Any]:
@@ -67,10 +82,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     run.add_argument("--data", help="the folder of the input tables")
     run.add_argument("--output", required=True, help="the folder in which the job keeps its datasets")
     run.add_argument("--config", type=Path, help="a YAML or JSON file with the job's settings")
+    load = commands.add_parser("load", help="add raw JSON-lines or YAML files to an input table")
+    load.add_argument("table", choices=RAW_READERS)
+    load.add_argument("--source", required=True, help="the folder of the raw files")
+    load.add_argument("--data", required=True, help="the folder of the input tables")
+    load.add_argument("--kind", default="eval_registry", help="the kind of the configuration files")
     arguments = parser.parse_args(argv)
 
     if arguments.command == "list":
         print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
+    if arguments.command == "load":
+        load_table(build_session(), arguments.table, arguments.source, arguments.data, arguments.kind)
+        return
     settings = yaml.safe_load(arguments.config.read_text(encoding="utf-8")) if arguments.config else None
     run_job(build_session(), arguments.job, arguments.data, arguments.output, settings or {}).show(truncate=40)

@@ -56,10 +56,24 @@ def as_conversation(value: ColumnOrName) -> Column:
 
 def override_system_prompt(messages: ColumnOrName, prompt: ColumnOrName) -> Column:
     """Replace the leading system messages by one with ``prompt``. The last message always stays."""
+    return _after_system_turns(messages, to_column(messages)["role"], _system_message(prompt))
+
+
+def override_in_json(value: ColumnOrName, prompt: ColumnOrName) -> Column:
+    """The same for a VARIANT list of messages, giving an array of VARIANT in which they keep all their fields."""
+    messages = variant.elements(value)
+    roles = F.transform(messages, lambda message: variant.field(message, "role"))
+    return _after_system_turns(messages, roles, F.to_variant_object(_system_message(prompt)))
+
+
+def _system_message(prompt: ColumnOrName) -> Column:
+    return F.struct(F.lit("system").alias("role"), to_column(prompt).alias("content"))
+
+
+def _after_system_turns(messages: ColumnOrName, roles: Column, opening: Column) -> Column:
     size = F.array_size(messages)
-    stays = F.transform(messages, lambda message, i: ~message["role"].eqNullSafe("system") | (i == size - 1))
-    start = F.greatest(F.array_position(stays, True), F.lit(1)).cast("int")
-    opening = F.struct(F.lit("system").alias("role"), to_column(prompt).alias("content"))
+    first_other = F.array_position(F.transform(roles, lambda role: role.eqNullSafe("system")), False)
+    start = F.coalesce(F.nullif(first_other, F.lit(0)), F.greatest(size, F.lit(1))).cast("int")
     return F.concat(F.array(opening), F.slice(messages, start, size))
 
 

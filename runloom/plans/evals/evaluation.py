@@ -11,10 +11,12 @@ from runloom import stand_ins
 from runloom.functions import chat
 from runloom.functions.common import or_else, size_of
 from runloom.functions.pricing import completion_cost
+from runloom.operators.rows import union_all
 from runloom.plans.evals import log, registry
 from runloom.plans.evals.completions import ChatModel, complete, sampling_payload
 from runloom.plans.evals.results import ResultsConfig, publish_sample_table
 from runloom.plans.evals.samples import lines_for, with_messages
+from runloom.sources.raw_files import SEGMENT_KEY, log_segments, read_log_files
 from runloom.sources.scratch import materialize, reusable
 from runloom.sources.tables import read_tables
 
@@ -40,15 +42,16 @@ def prompts_for(requests: DataFrame, sample_lines: DataFrame) -> DataFrame:
 
 
 def evaluation_log(answers: DataFrame) -> DataFrame:
-    """The logs that record ``answers``: per run a spec, a sampling and a match event per sample, and a report."""
-
-    def line(line_no: Column, **fields: Column) -> Column:
-        record = F.struct(*(value.alias(name) for name, value in fields.items()))
-        return F.struct(line_no.cast("bigint").alias("line_no"), F.to_json(record).alias("line"))
+    """The log records of ``answers``: per run a spec, a sampling and a match event per sample, and a final report."""
 
     def event(line_no: Column, event_type: str, data: Column) -> Column:
-        sample_id = F.concat_ws(".", "eval", F.col("position") - 1)
-        return line(line_no, event_id=line_no - 1, sample_id=sample_id, type=F.lit(event_type), data=data)
+        return F.struct(
+            line_no.alias("line_no"),
+            (line_no - 1).alias("event_id"),
+            F.concat_ws(".", "eval", F.col("position") - 1).alias("sample_id"),
+            F.lit(event_type).alias("type"),
+            F.to_variant_object(data).alias("data"),
+        )
 
     correct = or_else(F.get("completions", 0) == F.col("ideal"), False)
     events = F.array(
@@ -58,19 +61,21 @@ def evaluation_log(answers: DataFrame) -> DataFrame:
     runs = answers.groupBy("run_id", "eval", "model").agg(
         F.max("position").alias("last"), F.avg(correct.cast("double")).alias("accuracy")
     )
-    frame = F.array(
-        line(F.lit(0), spec=F.struct(F.array("model").alias("completion_fns"), F.col("eval").alias("eval_name"))),
-        line(2 * F.col("last") + 1, final_report=F.struct("accuracy")),
-    )
-    return answers.select("run_id", F.inline(events)).unionByName(runs.select("run_id", F.inline(frame)))
+    spec = F.struct(F.array("model").alias("completion_fns"), F.col("eval").alias("eval_name"))
+    records = [
+        runs.select("run_id", F.lit(0).alias("line_no"), spec.alias("spec")),
+        answers.select("run_id", F.inline(events)),
+        runs.select("run_id", (2 * F.col("last") + 1).alias("line_no"), F.struct("accuracy").alias("final_report")),
+    ]
+    return union_all(records)
 
 
 def eval_run_end_to_end(spark: SparkSession, data_dir: str, config: EvaluationConfig = EvaluationConfig()) -> DataFrame:
     """Run every requested evaluation: find its samples, override the prompt, call the model, log, score and cost.
 
-    The logs become a new version of the JSON-lines dataset ``results``. The sample table and the returned totals
-    are built from those files, exactly as for logs that come from elsewhere. Runs whose eval is not found are
-    reported.
+    The logs become a new version of the dataset ``results``: plain JSON lines, by run and in order. The sample table
+    and the returned totals are built from those files, exactly as for logs that come from elsewhere. Runs whose eval
+    is not found are reported.
     """
     runs, config_files, sample_lines = read_tables(spark, data_dir, "runs", "config_files", "sample_lines")
     store = config.open_store(spark)
@@ -80,7 +85,8 @@ def eval_run_end_to_end(spark: SparkSession, data_dir: str, config: EvaluationCo
 
     prompts = prompts_for(requests.drop("requested_prompt", "registry_version"), sample_lines)
     answers = materialize(complete(prompts, F.struct("model", "messages"), config.model, config.options))
-    logs = store.publish("results", evaluation_log(answers), "jsonl")
+    store.publish("results", log_segments(evaluation_log(answers)), "jsonl", SEGMENT_KEY)
+    logs = read_log_files(spark, *store.locations("results")).drop("logged_at")
     table = publish_sample_table(store, log.parse_log(logs), runs, config.rates)
     totals = table.groupBy("run_id", "model").agg(
         F.count("*").alias("n_samples"),

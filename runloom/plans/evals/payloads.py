@@ -2,8 +2,10 @@
 
 import hashlib
 import re
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby, islice
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +17,9 @@ from runloom.plans.config import JobConfig
 from runloom.plans.evals import log
 from runloom.plans.evals.log import LINE_KEY
 from runloom.sources.scratch import materialize
+from runloom.sources.store import CONCURRENT_WRITES
 from runloom.sources.tables import read_table
 
-# Beyond these numbers, types or payload keys hold data and are no schema.
-MAX_FLAT_TABLES = 100
-MAX_FLAT_FIELDS = 10_000
-
 COLUMN_TYPES = {"number": "double", "boolean": "boolean"}
 
 
@@ -61,40 +60,34 @@ def eval_payload_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
 def eval_events_by_type(spark: SparkSession, data_dir: str, config: JobConfig = JobConfig()) -> DataFrame:
     """Store one flat table per event type, unforeseen types included, and report which columns each run fills.
 
-    Logs with too many types or fields for that are stored as one long table, ``event_leaves``, instead.
+    Events are staged in a folder per type, so that each table reads only its own, however many types there are.
     """
-    keys = ["run_id", "event_type"]
-    events = materialize(_with_payload_text(log.distinct_lines(read_table(spark, data_dir, "eval_log"))))
+    keys, store = ["run_id", "event_type"], config.open_store(spark)
+    events = _with_payload_text(log.distinct_lines(read_table(spark, data_dir, "eval_log")))
+    events = materialize(events.withColumn("type_digest", F.sha2("event_type", 256)), partition_by=["type_digest"])
     leaves = _leaves(events)
-    schemas = _fields_by_type(events, leaves)
-    if schemas is None:
-        tables = {
-            "event_leaves": leaves.select(*LINE_KEY, "sample_id", "event_type", "field", "node.kind", "node.text")
-        }
-    else:
-        tables = {
-            _table_name(event_type): _flat_table(events.where(F.col("event_type") == event_type), fields)
-            for event_type, fields in schemas.items()
-        }
-    config.open_store(spark).publish_all(**tables)
+    tables = (
+        (_table_name(name), _flat_table(events.where(F.col("type_digest") == F.sha2(F.lit(name), 256)), fields))
+        for name, fields in _fields_by_type(events, leaves)
+    )
+    while some_tables := dict(islice(tables, CONCURRENT_WRITES)):
+        store.publish_all(**some_tables)
     counts = events.groupBy(*keys).agg(F.count("*").alias("n_events"), F.count_distinct("sample_id").alias("n_samples"))
     filled = leaves.groupBy(*keys).agg(F.sort_array(F.collect_set("field")).alias("payload_columns"))
     return counts.join(filled, keys, "left").withColumn("payload_columns", F.coalesce("payload_columns", F.array()))
 
 
-def _fields_by_type(events: DataFrame, leaves: DataFrame) -> dict[str, list[Row]] | None:
-    """Each type's fields, with the paths that lead to them and the kinds they hold; None if there are too many."""
+def _fields_by_type(events: DataFrame, leaves: DataFrame) -> Iterator[tuple[str, list[Row]]]:
+    """One type after another with its fields, the paths that lead to them and the kinds that they hold."""
     kinds = F.collect_set(F.nullif(F.col("node.kind"), F.lit("null"))).alias("kinds")
     fields = (
         leaves.unionByName(events.select("event_type"), allowMissingColumns=True)
         .groupBy("event_type", "field")
         .agg(F.sort_array(F.collect_set("node.path")).alias("paths"), kinds)
-        .take(MAX_FLAT_FIELDS + 1)
+        .orderBy("event_type", "field")
     )
-    by_type = defaultdict(list)
-    for row in sorted(fields, key=lambda row: row.field or ""):
-        by_type[row.event_type] += [] if row.field is None else [row]
-    return by_type if len(fields) <= MAX_FLAT_FIELDS and len(by_type) <= MAX_FLAT_TABLES else None
+    for event_type, rows in groupby(fields.toLocalIterator(), key=lambda row: row.event_type):
+        yield event_type, [row for row in rows if row.field is not None]
 
 
 def _flat_table(events: DataFrame, fields: list[Row]) -> DataFrame:

@@ -55,8 +55,9 @@ def overriding_runs(runs: DataFrame, config_files: DataFrame) -> DataFrame:
 
 def rewrite_samples(requests: DataFrame, conversations: DataFrame) -> DataFrame:
     """For each run and ``path`` in ``requests``, that file's lines with the run's prompt at the head of ``input``."""
-    new_input = chat.override_system_prompt("messages", "requested_prompt").alias("input")
-    lines = many_to_many_join(requests, conversations.drop("input"), "path")
+    new_input = chat.override_in_json("parsed", "requested_prompt").alias("input")
+    lines = many_to_many_join(requests, conversations.drop("messages"), "path")
+    lines = with_computed(lines, "parsed", F.parse_json("input"))
     return lines.select(*RUN_LINE_KEY, new_input, "ideal", "response")
 
 
@@ -84,7 +85,8 @@ def eval_dataset_prompt_override(spark: SparkSession, data_dir: str, config: Job
         lambda: store.publish("runs_without_samples", unserved.select("run_id", "eval_name")),
     )
     lines = union_all([rewritten, rejected.drop("input")])
-    return lines.select(*RUN_LINE_KEY, F.isnotnull("input").alias("ok"), F.col("input").alias("messages"))
+    messages = F.col("input").try_cast(chat.MESSAGES).alias("messages")
+    return lines.select(*RUN_LINE_KEY, F.isnotnull("input").alias("ok"), messages)
 
 
 def classify_prompts(sample_lines: DataFrame) -> DataFrame:

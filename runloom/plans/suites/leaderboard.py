@@ -10,7 +10,7 @@ from runloom.functions.common import or_else, timestamp
 from runloom.operators.joins import hot_join
 from runloom.operators.ordered import number_rows, rank_rows
 from runloom.plans.config import JobConfig, with_settings
-from runloom.sources.scratch import materialize
+from runloom.sources.scratch import materialize, reusable
 from runloom.sources.store import Store
 from runloom.sources.tables import read_tables
 
@@ -102,10 +102,16 @@ def leaderboard_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaderboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay each project's leaderboard out for reading: a row per evaluation and model, with a cell per metric.
 
-    ``place`` ranks an evaluation's models by their mean rank over the metrics that they have.
+    ``place`` ranks an evaluation's models by their mean rank over all its metrics. On a metric that it lacks, a model
+    ranks last: its rank there is the number of the evaluation's models.
     """
     board = [*PROJECT, "evaluation_ref"]
     cells = F.sort_array(F.collect_list(F.struct("metric_path", "value", "model_rank")))
-    rows = leaderboard_ranking(spark, data_dir).groupBy(*board, "model")
-    rows = rows.agg(cells.alias("cells"), F.avg("model_rank").alias("mean_rank"))
+    ranking = reusable(leaderboard_ranking(spark, data_dir))
+    sizes = ranking.groupBy(*board).agg(
+        F.count_distinct("model").alias("n_models"), F.count_distinct("metric_path").alias("n_metrics")
+    )
+    rows = ranking.groupBy(*board, "model").agg(cells.alias("cells"), F.sum("model_rank").alias("rank_sum"))
+    mean_rank = (F.col("rank_sum") + (F.col("n_metrics") - F.size("cells")) * F.col("n_models")) / F.col("n_metrics")
+    rows = hot_join(rows, sizes, board).select(*board, "model", "cells", mean_rank.alias("mean_rank"))
     return rank_rows(rows, board, F.col("mean_rank"), ["model"], "place")

@@ -28,7 +28,7 @@ REQUEST_SETTINGS = """
 class GenerationConfig(JobConfig):
     """``model`` takes a batch of requests, each a dict of a prompt, a seed and settings, and returns their images."""
 
-    model: Callable[[list[dict]], list[bytes]] = stand_ins.noise_painter
+    model: Callable[[list[dict]], list[bytes]] = stand_ins.plaid_painter
     batch_size: int = 16
     retry: Retry = Retry()
 
@@ -79,7 +79,13 @@ def generate_images(requests: DataFrame, config: GenerationConfig) -> DataFrame:
 def prompt_image_generation(
     spark: SparkSession, data_dir: str, config: GenerationConfig = GenerationConfig()
 ) -> DataFrame:
-    """Generate and store an image for every prompt of every valid request, with the configured model."""
+    """Generate and store an image for every prompt of every valid request, with the configured model.
+
+    Null prompts get no image and are listed in ``missing_prompts``.
+    """
     requests, rejected = check_requests(read_table(spark, data_dir, "runs"))
     images = generate_images(requests, config)
-    return config.open_store(spark).publish_all(generated_images=images, rejected_requests=rejected)[0]
+    prompts = requests.select("run_id", F.posexplode("prompts").alias("position", "prompt"))
+    missing = prompts.where(F.isnull("prompt")).drop("prompt")
+    store = config.open_store(spark)
+    return store.publish_all(generated_images=images, rejected_requests=rejected, missing_prompts=missing)[0]

@@ -7,12 +7,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import DoubleType, MapType, StringType
 
 from runloom.functions.common import is_finite
 from runloom.functions.scores import GARMENT_CLASSES, are_comparable, argmax, class_name, is_class_of
 from runloom.operators.external import Retry, map_batches
-from runloom.sources.scratch import reusable
+from runloom.sources.scratch import materialize
 from runloom.sources.tables import read_table
 
 EPOCH_KEY = ["run_id", "epoch"]
@@ -23,17 +23,14 @@ ScoreFunction = Callable[[np.ndarray, np.ndarray], Mapping[str, float]]
 
 @dataclass(frozen=True)
 class Metric:
-    """A caller-supplied metric that gives the values called ``names``.
+    """A metric in a form that lets many tasks share one group. It gives the values called ``names``.
 
-    With a ``finish`` function, ``measure`` returns statistics that add up over any parts of a group, and ``finish``
-    turns their sums into the values; groups may then be of any size. Without one, ``measure`` gets a whole group and
-    returns the values itself, and a group above ``max_group_rows`` is an error.
+    ``measure`` returns statistics that add up over any parts of a group, and ``finish`` turns their sums into the values.
     """
 
     names: Sequence[str]
     measure: ScoreFunction
-    finish: Callable[[Mapping[str, float]], Mapping[str, float]] | None = None
-    max_group_rows: int = 1_000_000
+    finish: Callable[[Mapping[str, float]], Mapping[str, float]]
 
 
 def classification_statistics(scores: np.ndarray, labels: np.ndarray) -> dict[str, float]:
@@ -65,12 +62,21 @@ def _score_matrix(scores: pd.Series) -> np.ndarray:
     return matrix
 
 
-def evaluate_metric(examples: DataFrame, keys: Sequence[str], metric: Metric) -> DataFrame:
-    """One row per group of ``keys``: ``n_examples`` and the metric's values over ``scores`` and ``label``."""
+def evaluate_metric(examples: DataFrame, keys: Sequence[str], metric: Metric | ScoreFunction) -> DataFrame:
+    """One row per group of ``keys``: ``n_examples`` and the metric's values over ``scores`` and ``label``.
+
+    A plain function is called once per group, with all its rows in one task; every name that it returns for any group
+    becomes a column. For groups beyond the memory of a task, write it as a ``Metric``.
+    """
     examples = examples.select(*keys, "scores", "label")
-    measured = (_measure_in_parts if metric.finish else _measure_whole)(examples, list(keys), metric)
-    values = (F.col("values")[place].alias(name) for place, name in enumerate(metric.names))
-    return measured.select(*keys, "n_examples", *values)
+    if isinstance(metric, Metric):
+        measured = _measure_in_parts(examples, list(keys), metric)
+        places = {name: place for place, name in enumerate(metric.names)}
+    else:
+        measured = materialize(_measure_whole(examples, list(keys), metric))
+        names = measured.select(F.posexplode(F.map_keys("values"))).distinct()
+        places = {name: name for _, name in sorted(names.collect())}
+    return measured.select(*keys, "n_examples", *(F.col("values")[at].alias(name) for name, at in places.items()))
 
 
 def _measure_in_parts(examples: DataFrame, keys: list[str], metric: Metric) -> DataFrame:
@@ -101,22 +107,19 @@ def _measure_in_parts(examples: DataFrame, keys: list[str], metric: Metric) -> D
     return map_batches(sums, "sums", "values", "array<double>", finish, 10_000, Retry(attempts=1))
 
 
-def _measure_whole(examples: DataFrame, keys: list[str], metric: Metric) -> DataFrame:
-    examples = reusable(examples)
-    if oversized := examples.groupBy(*keys).count().where(F.col("count") > metric.max_group_rows).first():
-        raise ValueError(f"{oversized} is too large for one task; give the metric a finish function")
-
+def _measure_whole(examples: DataFrame, keys: list[str], function: ScoreFunction) -> DataFrame:
     def measure(group: pd.DataFrame) -> pd.DataFrame:
-        result = metric.measure(_score_matrix(group["scores"]), group["label"].to_numpy())
-        return group[keys].head(1).assign(
-            n_examples=len(group), values=[[float(result[name]) for name in metric.names]]
-        )
+        result = function(_score_matrix(group["scores"]), group["label"].to_numpy())
+        values = {name: float(value) for name, value in result.items()}
+        return group[keys].head(1).assign(n_examples=len(group), values=[values])
 
-    schema = examples.select(*keys).schema.add("n_examples", "long").add("values", ArrayType(DoubleType()))
+    schema = examples.select(*keys).schema.add("n_examples", "long").add("values", MapType(StringType(), DoubleType()))
     return examples.groupBy(*keys).applyInPandas(measure, schema)
 
 
-def custom_metric_by_run(spark: SparkSession, data_dir: str, metric: Metric = F1_AND_LOG_LOSS) -> DataFrame:
+def custom_metric_by_run(
+    spark: SparkSession, data_dir: str, metric: Metric | ScoreFunction = F1_AND_LOG_LOSS
+) -> DataFrame:
     """Evaluate a caller-supplied metric, by default macro F1 and log loss, over each run's finite scores per epoch."""
     usable = F.forall("scores", is_finite) & is_class_of("label", "scores")
     return evaluate_metric(read_table(spark, data_dir, "class_scores").where(usable).distinct(), EPOCH_KEY, metric)

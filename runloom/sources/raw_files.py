@@ -7,13 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions import variant
+from runloom.functions.common import or_else, quotient
 from runloom.operators.external import Retry, map_batches
 from runloom.operators.ordered import number_rows
 from runloom.operators.rows import with_computed
+from runloom.session import parallelism
 from runloom.sources.files import Folder
 
 CONFIG_BATCH = 100
 
+# A log that Spark writes is a folder per run with a subfolder per segment of so many lines, each holding one file.
+SEGMENT_LINES = 100_000
+SEGMENT_KEY = ["log", "segment"]
+SEGMENT_PATH = r"(?:\A|/)log=([^/]*)\.jsonl/segment=([0-9]+)/[^/]*\z"
+
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read all JSON-lines files below a folder as ``path``, ``modified_at``, ``line_no`` (from 0) and ``line``.
@@ -21,7 +28,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in parallel splits. A line's place follows from the offset of its split and its order
     within that split.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.jsonl*").select(
+    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="{*.jsonl*,part-*.json*}").select(
         _path_within(spark, folder),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -32,11 +39,22 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("path", "modified_at", "line_no", "line")
 
 
+def log_segments(records: DataFrame) -> DataFrame:
+    """Arrange log records, each with ``run_id`` and ``line_no``, for writing as JSON lines by ``SEGMENT_KEY``."""
+    folders = {"log": F.concat(F.url_encode("run_id"), F.lit(".jsonl")), "segment": quotient("line_no", SEGMENT_LINES)}
+    dealt = records.withColumns(folders).repartition(parallelism(records.sparkSession), *SEGMENT_KEY)
+    return dealt.sortWithinPartitions(*SEGMENT_KEY, "line_no").drop("run_id", "line_no")
+
+
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read one ``RUN_ID.jsonl`` file per run as the table ``eval_log``."""
+    """Read logs as the table ``eval_log``: one ``RUN_ID.jsonl`` file per run, or the folders of ``log_segments``."""
+    segment = F.regexp_extract("path", SEGMENT_PATH, 2).try_cast("bigint")
+    # The id is encoded once by ``log_segments``, and once more by Spark for the folder's name.
+    in_folder = F.url_decode(F.url_decode(F.regexp_extract("path", SEGMENT_PATH, 1)))
+    in_file = F.regexp_extract("path", r"([^/]*)\.jsonl[^/]*\z", 1)
     return read_numbered_lines(spark, folder).select(
-        F.regexp_extract("path", r"([^/]*)\.jsonl[^/]*\z", 1).alias("run_id"),
-        "line_no",
+        F.when(segment.isNull(), in_file).otherwise(in_folder).alias("run_id"),
+        (F.col("line_no") + or_else(segment, 0) * SEGMENT_LINES).alias("line_no"),
         F.convert_timezone(None, F.lit("UTC"), "modified_at").alias("logged_at"),
         "line",
     )

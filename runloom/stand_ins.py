@@ -3,13 +3,18 @@
 import hashlib
 import json
 import re
+import struct
+import zlib
 
 import numpy as np
 
 from runloom.operators.external import Request
 
 WORD = re.compile(r"[^ \t\n\r]+")
-THUMBNAIL_SCALE = 16
+
+# From the PNG format: the start of a file, and the filter by which a row is stored as its difference from the last.
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+PNG_UP_FILTER = 2
 
 
 def _chat_response(answer: str, total_tokens: int) -> str:
@@ -34,17 +39,24 @@ def first_choice_model(requests: list[dict]) -> list[str]:
     return [_chat_response("A", length + 1) for length in lengths]
 
 
-def noise_painter(requests: list[dict]) -> list[bytes]:
-    """Paint a grey PGM thumbnail whose pixels depend on the request alone."""
+def plaid_painter(requests: list[dict]) -> list[bytes]:
+    """Paint a grey PNG of the requested size, whose stripes depend on the request alone."""
     images = []
     for request in requests:
         digest = hashlib.sha256(json.dumps(request, sort_keys=True).encode()).digest()
-        width, height = (max(1, request[side] // THUMBNAIL_SCALE) for side in ("width", "height"))
-        pixels = np.random.default_rng(int.from_bytes(digest)).bytes(width * height)
-        images.append(f"P5 {width} {height} 255\n".encode() + pixels)
+        random = np.random.default_rng(int.from_bytes(digest))
+        rows, columns = (random.integers(128, size=max(1, request[it]), dtype=np.uint8) for it in ("height", "width"))
+        images.append(_grey_png(rows[:, None] + columns))
     return images
 
 
+def _grey_png(pixels: np.ndarray) -> bytes:
+    height, width = pixels.shape
+    rows = np.insert(np.diff(pixels, axis=0, prepend=np.uint8(0)), 0, PNG_UP_FILTER, axis=1)
+    chunks = (b"IHDR" + struct.pack(">2I5B", width, height, 8, 0, 0, 0, 0), b"IDAT" + zlib.compress(rows), b"IEND")
+    return PNG_SIGNATURE + b"".join((len(it) - 4).to_bytes(4) + it + zlib.crc32(it).to_bytes(4) for it in chunks)
+
+
 def flaky_sender(request: Request) -> None:
     """Send nothing, and refuse attempt k if the k-th hex digit of the MD5 of the request's key is 0 to 5."""
     digits = hashlib.md5(request.idempotency_key.encode()).hexdigest()

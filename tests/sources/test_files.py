@@ -4,10 +4,12 @@ import pytest
 
 from runloom.operators.external import Request
 from runloom.plans.evals.registry import registry_entries, sample_files
+from runloom.session import SQL_DEFAULTS
+from runloom.sources import raw_files
 from runloom.sources.http import HttpSender
 from runloom.sources.raw_files import read_config_files, read_log_files, read_sample_files
 from runloom.sources.scratch import materialize, shared_root
-from runloom.sources.tables import SCHEMAS, read_table
+from runloom.sources.tables import SCHEMAS, read_optional_table, read_table
 from tests.support import data_dir, rows_of
 
 
@@ -28,6 +30,26 @@ def test_log_lines_keep_their_order_across_splits(spark, settings, tmp_path):
     assert log.dtypes == read_table(spark, data_dir("sf0.001"), "eval_log").dtypes
 
 
+def test_a_long_log_is_written_in_segments_and_read_back_in_order(monkeypatch, spark, store):
+    monkeypatch.setattr(raw_files, "SEGMENT_LINES", 100)
+    rows = [(run_id, i, i) for run_id, n_lines in (("é a/b+%=", 350), ("", 2)) for i in range(n_lines)]
+    records = spark.createDataFrame(rows[::-1], "run_id string, line_no long, event_id long")
+    written = store.publish("logs", raw_files.log_segments(records), "jsonl", raw_files.SEGMENT_KEY)
+    read = rows_of(read_log_files(spark, *store.locations("logs")), "run_id", "line_no", "line")
+    assert read == sorted((run_id, i, f'{{"event_id":{i}}}') for run_id, i, _ in rows) and len(written.inputFiles()) == 5
+
+
+def test_reading_a_table_changes_no_setting(spark):
+    session = spark.newSession()
+    read_table(session, data_dir("sf0.001"), "runs")
+    assert all(session.conf.get(key, None) is None for key in SQL_DEFAULTS)
+
+
+def test_an_optional_table_that_is_absent_has_no_rows(spark, tmp_path):
+    absent = read_optional_table(spark, str(tmp_path), "sweep_settings")
+    assert absent.count() == 0 and absent.dtypes == read_table(spark, data_dir("sf0.001"), "sweep_settings").dtypes
+
+
 def test_a_registry_on_disk_finds_its_sample_files(spark, tmp_path):
     # The samples, the cut-off one included, are made up for the test.
     files = {

@@ -29,6 +29,14 @@ def test_run_applies_the_config_file_and_publishes_the_result(spark, store):
     assert 2 in rungs and rungs <= {None, 1, 2, 4, 8, 16}
 
 
+def test_a_job_starts_from_raw_log_files(spark, store, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/first.jsonl").write_text('{"spec": {"eval_name": "sums"}}\n{"final_report": 1}\n')
+    main(["load", "eval_log", "--source", str(tmp_path / "raw"), "--data", str(tmp_path / "tables")])
+    main(["run", "eval_log_ingest", "--data", str(tmp_path / "tables"), "--output", store.root])
+    assert rows_of(store.read("eval_log_ingest"), "line_no", "kind") == [(0, "spec"), (1, "final_report")]
+
+
 def test_settings_reach_nested_configs_and_name_functions(spark, tables, store):
     # The chat turn is made up for the test.
     folder = tables(sample_lines=[{"path": "a", "line_no": 0, "input": [{"role": "user", "content": "one two"}]}])
