@@ -5,6 +5,7 @@ from runloom.plans.deploy.notifications import deploy_notice_cards, workflow_dis
 from runloom.plans.deploy.overlays import repository_config_overlay, service_config_overlay
 from runloom.plans.deploy.planning import endpoint_deploy_plan, repository_deploy_plan, service_deploy_plan
 from runloom.plans.deploy.serving import latency_benchmark_summary, ready_models
+from runloom.plans.deploy.uploads import repository_upload_manifest
 
 __all__ = [
     "deploy_notice_cards",
@@ -15,6 +16,7 @@ __all__ = [
     "ready_models",
     "repository_config_overlay",
     "repository_deploy_plan",
+    "repository_upload_manifest",
     "service_config_overlay",
     "service_deploy_plan",
     "workflow_dispatch_delivery",

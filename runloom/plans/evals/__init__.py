@@ -3,6 +3,7 @@
 from runloom.plans.evals.completions import batch_completion, completion_extraction
 from runloom.plans.evals.evaluation import eval_run_end_to_end
 from runloom.plans.evals.log import eval_log_ingest
+from runloom.plans.evals.model_specs import eval_model_spec_resolution
 from runloom.plans.evals.payloads import eval_events_by_type, eval_payload_leaves
 from runloom.plans.evals.registry import eval_dataset_files, eval_model_versions, eval_name_resolution
 from runloom.plans.evals.results import (
@@ -36,6 +37,7 @@ __all__ = [
     "eval_grading_levels",
     "eval_log_ingest",
     "eval_model_cost_ranking",
+    "eval_model_spec_resolution",
     "eval_model_versions",
     "eval_name_resolution",
     "eval_payload_leaves",

@@ -21,6 +21,7 @@ from runloom.plans.sweeps.search import (
     sweep_random_trials,
 )
 from runloom.plans.sweeps.studies import study_summary, sweep_best_models, sweep_study_resume, sweep_trial_outcomes
+from runloom.plans.sweeps.supplied_rules import prune_supplied_rule
 from runloom.plans.sweeps.surrogate import trial_value_surrogate
 from runloom.plans.sweeps.tradeoffs import (
     evolutionary_selection,
@@ -28,6 +29,7 @@ from runloom.plans.sweeps.tradeoffs import (
     pareto_front_ranks,
     study_summary_multi_objective,
 )
+from runloom.plans.sweeps.training_sweep import sweep_training_end_to_end
 from runloom.plans.sweeps.validation import sweep_config_validation
 
 __all__ = [
@@ -46,6 +48,7 @@ __all__ = [
     "prune_patient",
     "prune_percentile",
     "prune_successive_halving",
+    "prune_supplied_rule",
     "prune_threshold",
     "search_space_intersection",
     "study_summary",
@@ -57,6 +60,7 @@ __all__ = [
     "sweep_model_based_trials",
     "sweep_random_trials",
     "sweep_study_resume",
+    "sweep_training_end_to_end",
     "sweep_trial_outcomes",
     "trial_value_surrogate",
     "unstarted_commanded_runs",

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,41 +26,60 @@ class DataParallelConfig(TrainingConfig):
     learning_rate: float = 0.001
 
 
-def summed_gradient(shards: DataFrame, weights: np.ndarray) -> tuple[int, float, np.ndarray]:
-    """The number of examples, and their summed softmax loss and gradient. The last row of ``weights`` is the intercept.
+class Sums(NamedTuple):
+    """What a linear softmax classifier makes of some examples, summed over them."""
+
+    n_examples: int
+    n_correct: int
+    loss: float
+    gradient: np.ndarray
+
+    def means(self) -> tuple[float | None, float | None]:
+        """The mean loss and the accuracy; none without examples."""
+        return (self.loss / self.n_examples, self.n_correct / self.n_examples) if self.n_examples else (None, None)
+
+
+def labelled_images(images: DataFrame) -> DataFrame:
+    """The well-formed training images that have one of the classes as their label."""
+    return training_images(images).where(F.col("label").between(0, N_CLASSES - 1) & is_whole_image())
+
+
+def softmax_sums(shards: DataFrame, weights: np.ndarray, scale: float) -> Sums:
+    """Sum over examples of ``features``, divided by ``scale``, and ``label``. The last weights are the intercepts.
 
     Each task sends on one vector of the model's size. These are added up entry by entry in a shuffle, so only
     one such vector is ever collected, however many shards there are.
     """
 
     def shard_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_examples, loss, gradient = 0, 0.0, np.zeros_like(weights)
+        n_examples, n_correct, loss, gradient = 0, 0, 0.0, np.zeros_like(weights)
         for batch in batches:
-            features = batch["pixels"].flatten().to_numpy().reshape(len(batch), -1) / MAX_PIXEL
+            features = batch["features"].flatten().to_numpy().reshape(len(batch), -1) / scale
             truth = np.arange(len(batch)), batch["label"].to_numpy()
             logits = features @ weights[:-1] + weights[-1]
             log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
             errors = np.exp(log_probabilities)
             errors[truth] -= 1
             n_examples += len(batch)
+            n_correct += np.count_nonzero(logits.argmax(axis=1) == truth[1])
             loss -= log_probabilities[truth].sum()
             gradient += np.vstack([features.T @ errors, errors.sum(axis=0)])
-        sums = np.concatenate([[n_examples, loss], gradient.ravel()])
+        sums = np.concatenate([[n_examples, n_correct, loss], gradient.ravel()])
         yield pa.record_batch({"entry": np.arange(len(sums)), "amount": sums})
 
     totals = shards.mapInArrow(shard_sums, "entry bigint, amount double").groupBy("entry").sum("amount").toArrow()
-    sums = np.zeros(2 + weights.size)
+    sums = np.zeros(3 + weights.size)
     sums[totals[0].to_numpy()] = totals[1].to_numpy()
-    return int(sums[0]), sums[1], sums[2:].reshape(weights.shape)
+    return Sums(int(sums[0]), int(sums[1]), float(sums[2]), sums[3:].reshape(weights.shape))
 
 
 def train_softmax(examples: DataFrame, epochs: int, learning_rate: float) -> tuple[np.ndarray, pa.Table]:
     """Make one full gradient step per epoch, from zero weights; return the weights and the ``PROGRESS`` table."""
     weights, progress = np.zeros((N_PIXELS + 1, N_CLASSES)), []
-    shards = spread(examples.select("pixels", "label")).persist()
+    shards = spread(examples.select(F.col("pixels").alias("features"), "label")).persist()
     try:
         for epoch in range(epochs + 1):
-            n_examples, loss, gradient = summed_gradient(shards, weights)
+            n_examples, _, loss, gradient = softmax_sums(shards, weights, MAX_PIXEL)
             if not n_examples:
                 break
             progress.append(dict(zip(PROGRESS.names, (epoch, n_examples, loss / n_examples, np.linalg.norm(weights)))))
@@ -74,8 +94,7 @@ def data_parallel_training(
     spark: SparkSession, data_dir: str, config: DataParallelConfig = DataParallelConfig()
 ) -> DataFrame:
     """Train one linear classifier on the sharded training images, store it, and log the loss after every epoch."""
-    images = training_images(read_table(spark, data_dir, "images"))
-    examples = images.where(F.col("label").between(0, N_CLASSES - 1) & is_whole_image())
+    examples = labelled_images(read_table(spark, data_dir, "images"))
     weights, progress = train_softmax(examples, config.epochs, config.learning_rate)
     model = pa.table({"label": range(N_CLASSES), "coefficients": list(weights[:-1].T), "intercept": weights[-1]})
     epochs = spark.createDataFrame(progress)

@@ -19,8 +19,13 @@ class TrainingConfig(JobConfig):
 
 def log_metrics(store: Store, run_id: str | None, rows: DataFrame) -> None:
     """Append wide ``rows``, each a ``step`` and a column per metric, to the long history; nulls are left out."""
-    numbers = rows.withColumns({name: F.col(name).cast("double") for name in rows.columns if name != "step"})
-    history = numbers.withColumn("step", F.col("step").cast("bigint")).unpivot("step", None, "metric", "value")
-    history = history.where(F.isnotnull("value"))
-    logged_at = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("logged_at")
-    store.append("metric_history", history.select(F.lit(run_id or uuid4().hex).alias("run_id"), "*", logged_at))
+    log_metrics_by_run(store, rows.withColumn("run_id", F.lit(run_id or uuid4().hex)))
+
+
+def log_metrics_by_run(store: Store, rows: DataFrame) -> None:
+    """The same for the rows of several runs, which have a ``run_id``."""
+    keys = ["run_id", "step"]
+    numbers = rows.withColumns({name: F.col(name).cast("double") for name in rows.columns if name not in keys})
+    history = numbers.withColumn("step", F.col("step").cast("bigint")).unpivot(keys, None, "metric", "value")
+    logged_at = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    store.append("metric_history", history.where(F.isnotnull("value")).withColumn("logged_at", logged_at))

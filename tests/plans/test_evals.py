@@ -1,6 +1,7 @@
 """Evaluation jobs. All chat turns and broken log lines here are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from runloom.plans.equivalents import equivalent_sql
 from runloom.plans.evals.completions import ChatModel, CompletionConfig
 from runloom.plans.evals.evaluation import EvaluationConfig
 from runloom.plans.evals.results import ResultsConfig
+from runloom.sources.raw_files import read_log_files
 from tests.support import assert_same_rows, rows_of, run_sql
 
 QUESTION = [{"role": "user", "content": "1 < 2?"}]
@@ -52,7 +54,7 @@ def requests(tables):
         "sums.v1": {"args": {"samples_jsonl": "sums.jsonl"}},
         "bare": {"id": "nowhere"},
     }
-    inputs = [[{"role": "system", "content": "old"}, *QUESTION], '"only text"', QUESTION]
+    inputs = [[{"role": "system", "content": "old"}, *QUESTION], '"only text"', [{**QUESTION[0], "name": "ann"}]]
     return tables(
         runs=[run("all", "sums"), run("two", "sums-meta", max_samples=2), run("bare", "bare"), run("lost", "other")],
         config_files=[{"path": "evals/math.yaml", "kind": "eval_registry", "body": registry}],
@@ -103,10 +105,16 @@ def test_each_event_type_gets_a_table_of_its_own_columns(spark, logs, store, tmp
     assert store.read(unforeseen.name).columns[-1] == "data.wait"
 
 
-def test_logs_with_too_many_types_are_stored_as_leaves(spark, logs, store, monkeypatch):
-    monkeypatch.setattr("runloom.plans.evals.payloads.MAX_FLAT_TABLES", 2)
-    assert evals.eval_events_by_type(spark, logs, JobConfig(output_dir=store.root)).count() == 3
-    assert store.read("event_leaves").count() == 13 and not store.latest_version("events_metrics")
+def test_any_number_of_event_types_get_their_tables(spark, tables, store):
+    lines = [{"run_id": "run", "line_no": i, "line": event("a", f"t{i}", **{f"field{i}": i})} for i in range(150)]
+    assert evals.eval_events_by_type(spark, tables(eval_log=lines), JobConfig(output_dir=store.root)).count() == 150
+    assert all(store.latest_version(f"events_t{i}") == 1 for i in range(150))
+    assert store.read("events_t149").first().asDict() == {
+        "run_id": "run",
+        "line_no": 149,
+        "sample_id": "a",
+        "data.field149": 149,
+    }
 
 
 def test_pages_and_chart_points_are_stored(spark, logs, store):
@@ -129,9 +137,13 @@ def test_distinct_prompt_estimates_are_within_five_percent(spark, odd_and_large_
 
 def test_rewriting_keeps_other_fields_and_sets_problems_aside(spark, requests, store):
     evals.eval_dataset_prompt_override(spark, requests, JobConfig(output_dir=store.root))
-    conversation = (("system", "new"), ("user", "1 < 2?"))
-    rewritten = [("all", "sums.jsonl", line_no, conversation, "old", "{}") for line_no in (0, 10)]
-    assert rows_of(store.read("rewritten_samples")) == rewritten
+    files = Path(store.locations("rewritten_samples")[0]).glob("*.json")
+    written = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    unchanged, opening = {"path": "sums.jsonl", "ideal": "old", "response": "{}"}, {"role": "system", "content": "new"}
+    assert sorted(written, key=lambda sample: sample["line_no"]) == [
+        {"run_id": "all", "line_no": line_no, "input": [opening, {**QUESTION[0], **more}], **unchanged}
+        for line_no, more in ((0, {}), (10, {"name": "ann"}))
+    ]
     assert rows_of(store.read("rejected_samples"), "line_no", "input") == [(5, '"only text"')]
     assert rows_of(store.read("runs_without_samples"), "run_id") == [("bare",)]
 
@@ -147,8 +159,11 @@ def test_an_evaluation_runs_through_the_supplied_model(spark, requests, store):
     totals = evals.eval_run_end_to_end(spark, requests, config).collect()
     assert_same_rows(totals, [("all", "gpt-4", 2, 0.0, 200, 0.012), ("two", "gpt-4", 1, 1.0, 100, 0.006)])
     assert rows_of(store.read("unknown_evals"), "run_id") == [("bare",), ("lost",)]
-    lines = rows_of(store.read("results").where("run_id = 'two'"), "line_no", "line")
-    spec, sampling, match, report = (json.loads(line) for _, line in lines)
+    [folder] = store.locations("results")
+    [file] = Path(folder).glob("log=two.jsonl/*/*.json")
+    lines = file.read_text().splitlines()
+    assert rows_of(read_log_files(spark, folder).where("run_id = 'two'"), "line_no", "line") == list(enumerate(lines))
+    spec, sampling, match, report = map(json.loads, lines)
     assert spec == {"spec": {"completion_fns": ["gpt-4"], "eval_name": "sums-meta"}}
     assert (sampling["data"]["sampled"], match["data"]) == (["old"], {"correct": True, "expected": "old"})
     assert report == {"final_report": {"accuracy": 1}}
@@ -161,3 +176,25 @@ def test_completions_are_recorded_and_other_inputs_set_aside(spark, requests, st
     assert rows_of(completions, "line_no", "completion", "total_tokens") == [(0, "1 <", 6), (10, "1 <", 5)]
     assert rows_of(store.read("sampling_events"), "type", "data.sampled") == [("sampling", ("1 <",))] * 2
     assert rows_of(store.read("skipped_inputs"), "line_no") == [(5,)]
+
+
+def test_model_specs_come_inline_or_from_an_artifact(spark, tables, store):
+    models = {"inline": {"name": "a", "override_prompt": 7}, "none": "", "lost": "t/p/net"}
+    models |= {"stored": "artifact://t/p/net:best", "bare": "t/p/net:v1", "cut": "t/p/net:latest"}
+    specs = {0: {"name": "b", "override_prompt": ""}, 2: '{"name": "c"} {'}
+    folder = tables(
+        runs=[{"run_id": name, "job": "llm_eval", "config": {"model": model}} for name, model in models.items()],
+        artifact_events=[
+            {"event_id": i, "artifact": "t/p/net", "version": i, "aliases": ["best"] * (i == 0)} for i in range(3)
+        ],
+        artifact_files=[{"version": i, "path": "model_spec.json", "content": spec} for i, spec in specs.items()] * 2,
+    )
+    assert rows_of(evals.eval_model_spec_resolution(spark, folder, JobConfig(output_dir=store.root))) == [
+        ("bare", "no_spec_file", 1, None, None),
+        ("cut", "bad_spec", 2, None, None),
+        ("inline", "inline", None, "a", None),
+        ("lost", "unknown_artifact", None, None, None),
+        ("none", "no_model", None, None, None),
+        ("stored", "artifact", 0, "b", ""),
+    ]
+    assert rows_of(store.read("used_model_artifacts"), "run_id", "version") == [("bare", 1), ("cut", 2), ("stored", 0)]

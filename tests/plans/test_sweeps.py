@@ -1,21 +1,19 @@
 import hashlib
 import math
 import random
-import zlib
-from itertools import takewhile
 
 import numpy as np
 import pytest
 
 from runloom.plans import sweeps
 from runloom.plans.config import JobConfig
-from runloom.plans.sweeps.configured_pruning import PrunerSettings
 from runloom.plans.sweeps.proposals import ProposalConfig
-from runloom.plans.sweeps.pruning import Percentile
+from runloom.plans.sweeps.pruning import Bounds, Ladder, Percentile
 from runloom.plans.sweeps.search import RandomSearchConfig, enumerate_tree
 from runloom.plans.sweeps.studies import ResumeConfig
 from runloom.plans.sweeps.tradeoffs import with_crowding
-from tests.support import assert_same_rows, at, data_dir, rows_of
+from runloom.plans.sweeps.training_sweep import SweepConfig
+from tests.support import at, data_dir, rows_of
 
 LOSS = {"metric": "loss", "goal": "minimize"}
 
@@ -95,70 +93,78 @@ def test_dispatch_queues_each_run_once_and_records_why_a_sweep_closed(spark, tab
     assert rows_of(store.read("sweep_states")) == [("s", "failed", 3, 2, 1, 1, "fail_unknown_type")]
 
 
-def follow_sweep(pruner, sign, trials, poll_counts):
-    """One sweep under a peer rule, report by report in time order; gives each pruned trial's report and threshold."""
-    quantile, min_peers = {
-        "median": (0.5, 5), "percentile": (0.25, 2), "halving": (1 / 4, 1), "hyperband": (1 / 3, 1)
-    }[pruner]
-    ends = sorted(trial["end"] for trial in trials if trial["end"] is not None)
-    polls = [ends[n - 1] for n in takewhile(lambda n: n <= len(ends), poll_counts)]
-    uses_rungs = pruner in ("halving", "hyperband")
-
-    def bracket(trial):
-        ticket = zlib.crc32(f"{pruner}_{trial['no']}".encode()) % 49
-        return sum(ticket >= end for end in (27, 39, 45)) if pruner == "hyperband" else 0
-
-    pruned = {}
-    for time, no, k in sorted(
-        (trial["start"] + k, trial["no"], k) for trial in trials for k in range(len(trial["losses"]))
-    ):
-        trial = trials[no]
-        poll = max((poll for poll in polls if poll < time), default=None)
-        rungs = (1, 4, 16) if pruner == "halving" else (1, 3, 9, 27)[bracket(trial) :]
-        if no in pruned or poll is None or (uses_rungs and k not in rungs):
-            continue
-        peers = [
-            peer["losses"][k]
-            for peer in trials
-            if k < len(peer["losses"])
-            and bracket(peer) == bracket(trial)
-            and (peer["start"] + k if uses_rungs else peer["end"] or math.inf) <= poll
-            and pruned.get(peer["no"], [math.inf])[0] > poll
-        ]
-        judged = trial["losses"][k] if uses_rungs else min(trial["losses"][: k + 1])
-        if len(peers) >= min_peers and judged > (limit := float(np.quantile(peers, quantile))):
-            pruned[no] = time, k, sign * limit
-    return [(f"{pruner}{no}", k, threshold) for no, (_, k, threshold) in pruned.items()]
-
-
-@pytest.mark.parametrize(("n_trials", "growth"), [(40, 2.0), (11, 1.01)])
-def test_configured_pruning_equals_following_each_sweep_report_by_report(spark, tables, n_trials, growth):
-    chance, settings = random.Random(6), PrunerSettings(poll_growth=growth)
-    sweep_rows, runs, history, expected = [], [], [], []
-    for pruner, sign in (("median", 1), ("percentile", -1), ("halving", -1), ("hyperband", 1)):
-        goal = "minimize" if sign > 0 else "maximize"
-        sweep_rows.append(
-            {"sweep_id": pruner, "metric": "loss", "goal": goal, "pruner": None if pruner == "median" else pruner}
-        )
-        trials = []
-        for no in range(n_trials):
-            losses = [chance.random() for _ in range(chance.randrange(12))]
-            start = 9 * no
-            end = None if no % 10 == 9 else start + len(losses) + 1
-            trials.append({"no": no, "start": start, "end": end, "losses": losses})
-            runs.append({"run_id": f"{pruner}{no}", "sweep_id": pruner, "trial_no": no, "finished_at": end and at(end)})
-            history += curve(f"{pruner}{no}", *(sign * loss for loss in losses), None, math.inf, start=start) * 2
-        expected += follow_sweep(pruner, sign, trials, settings.poll_counts())
-    for pruner in ("none", "threshold", "patient", "unheard of"):
-        sweep_rows.append({"sweep_id": pruner, "pruner": pruner, **LOSS})
-        runs.append({"run_id": pruner, "sweep_id": pruner})
-        history += curve(pruner, 0.5, 9.0, 1.0, 9.0, 1.0)
-    expected += [("threshold", 3, 2.0), ("patient", 4, 0.5)]
+def test_late_and_repeated_reports_across_two_calls_give_the_rows_of_a_fresh_run(spark, tables, store):
+    study = {"sweeps": [{"sweep_id": it, **LOSS} for it in "ab"], "runs": [{"run_id": it, "sweep_id": it} for it in "ab"]}
+    on_time, late = curve("b", 5.0, 0.5, start=49)
+    config = ResumeConfig(stop_at=str(at(1000)), output_dir=store.root)
+    sweeps.sweep_study_resume(spark, tables(**study, metric_history=[*curve("a", 1.0, start=100), on_time]), config)
+    resumed = sweeps.sweep_study_resume(spark, tables(**study, metric_history=[late, on_time]), config)
+    assert rows_of(resumed, "sweep_id", "n_reports", "best_value") == [("a", 1, 1.0), ("b", 2, 0.5)]
+
+
+@pytest.mark.parametrize(
+    "rule, verdict",
+    [
+        (lambda reports: reports.where("value = 2"), (0, 4)),
+        (Bounds(upper=2.5, warm_up=0), (2, 3)),
+        (Percentile(min_trials=1, interval=4), (0, 4)),
+        (Ladder(eta=2), (1, 3)),
+    ],
+)
+def test_patience_wraps_supplied_and_built_in_rules(spark, tables, rule, verdict):
+    folder = tables(
+        sweeps=[{"sweep_id": "s", **LOSS}],
+        sweep_settings=[{"sweep_id": "s", "patience": 1}],
+        runs=[{"run_id": "done", "sweep_id": "s"}, {"run_id": "live", "sweep_id": "s", "state": "running"}],
+        metric_history=curve("done", *[1.0] * 5) + curve("live", 2.0, 1.5, 3.0, 3.0, 2.0),
+    )
+    assert rows_of(sweeps.prune_supplied_rule(spark, folder, rule)) == [("live", "s", *verdict)]
+
+
+def test_a_sweep_trains_a_pruned_trial_no_further_and_saves_its_study(spark, tables, store):
+    planned = iter([[4, 4, 4], [8, 2, 3], [5, 3, 0], [9, 0, 0], [1, 9, 3]])
+    trained = []
+
+    def scripted(batches, params):
+        for loss in next(planned):
+            trained.append(loss)
+            yield loss, 0.5
+
+    space = [{"param": "epochs", "value": "3"}, {"param": "learning_rate", "min": 0.1, "max": 0.2}]
+    folder = tables(images=[{"image_id": i, "label": 0, "pixels": [i] * 784} for i in range(3)])
+    config = SweepConfig(job=scripted, parameters=space, output_dir=store.root)
+    result = sweeps.sweep_training_end_to_end(spark, folder, config)
+    assert trained == [4, 4, 4, 8, 2, 3, 5, 3, 9, 1, 9, 3] == [row[4] for row in rows_of(result)]
+    assert rows_of(store.read("study"), "trial_no", "state", "final_value", "is_best") == [
+        (0, "COMPLETE", 4, False),
+        (1, "COMPLETE", 3, True),
+        (2, "PRUNED", 3, False),
+        (3, "PRUNED", 9, False),
+        (4, "COMPLETE", 3, False),
+    ]
+    assert store.read("metric_history").count() == 2 * len(trained)
+    assert sweeps.sweep_training_end_to_end(spark, tables()).count() == 0
 
-    folder = tables(sweeps=sweep_rows, runs=runs, metric_history=history)
-    verdicts = sweeps.sweep_configured_pruning(spark, folder, settings).collect()
-    assert_same_rows([(row.run_id, row.report_no, row.threshold) for row in verdicts if row.pruned], expected)
-    assert len(verdicts) == len(runs) - 1 and len(expected) > n_trials
+
+def test_the_best_trial_of_the_image_sweep_generalises(spark):
+    best = sweeps.sweep_training_end_to_end(spark, data_dir("sf0.01")).where("is_best and epoch = epochs - 1")
+    [(accuracy,)] = rows_of(best, "val_accuracy")
+    assert accuracy >= 0.5
+
+
+def test_each_sweep_breeds_by_its_own_sampler_settings(spark, tables):
+    space, sizes = [{"param": "x", "min": 0.0, "max": 99.0}], {"narrow": 2, "wide": 1}
+    trials = [(f"{name}{x}", name, x) for name in sizes for x in range(40)]
+    folder = tables(
+        sweeps=[{"sweep_id": name, "sampler": "nsga2", "parameters": space, **LOSS} for name in sizes],
+        sweep_settings=[{"sweep_id": name, "population_size": size} for name, size in sizes.items()],
+        runs=[{"run_id": run, "sweep_id": name, "params": [{"name": "x", "value": str(x)}]} for run, name, x in trials],
+        metric_history=[report for run, _, x in trials for report in curve(run, x)],
+    )
+    proposals = sweeps.sweep_model_based_trials(spark, folder, ProposalConfig(n_trials=60))
+    inherited = proposals.where("abs(number_value - round(number_value)) < 1e-6")
+    worst = dict(inherited.groupBy("sweep_id").max("number_value").collect())
+    assert worst["narrow"] <= 1 < worst["wide"]
 
 
 def test_proposals_stay_in_their_space_and_beat_random_search(spark, tables):

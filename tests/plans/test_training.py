@@ -1,4 +1,6 @@
 import math
+import struct
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -8,10 +10,10 @@ from runloom import stand_ins
 from runloom.plans import training
 from runloom.plans.config import JobConfig
 from runloom.plans.training.classifiers import ImageTrainingConfig, TextTrainingConfig
+from runloom.plans.training.curves import CurveConfig
 from runloom.plans.training.data_parallel import DataParallelConfig
 from runloom.plans.training.features import fake_examples
 from runloom.plans.training.image_prompts import GenerationConfig
-from runloom.plans.training.scores import Metric
 from runloom.plans.training.splits import ShardConfig, read_shard
 from tests.support import assert_same_rows, data_dir, rows_of
 
@@ -53,6 +55,37 @@ def test_sharded_gradient_descent_equals_one_machine(spark, tables, store):
     assert_same_rows(logged, [("run", epoch, "loss", loss) for epoch, _, loss, _ in expected])
 
 
+def test_training_curves_equal_adam_on_one_machine(spark, tables, store):
+    rows = pictures(60)
+    used = [row for row in rows[:60] if row["split"] == "train"]
+    features, labels = np.array([[*row["pixels"], 255] for row in used]) / 255, np.array([row["label"] for row in used])
+    n_train = 67 * len(used) // 100
+    (weights, mean, square), expected = np.zeros((3, 785, 10)), []
+
+    def probabilities(part):
+        odds = np.exp(features[part] @ weights)
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    def measures(part):
+        own = probabilities(part)[np.eye(10, dtype=bool)[labels[part]]]
+        return float(-np.log(own).mean()), float((probabilities(part).argmax(axis=1) == labels[part]).mean())
+
+    for taken in range(1, 7):
+        batch = slice((taken - 1) % 3, n_train, 3)
+        gradient = features[batch].T @ (probabilities(batch) - np.eye(10)[labels[batch]]) / len(labels[batch])
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        weights = weights - 0.002 * mean / (1 - 0.9**taken) / (np.sqrt(square / (1 - 0.999**taken)) + 1e-7)
+        if taken % 3 == 0:
+            sizes = n_train, len(used) - n_train
+            expected.append((taken // 3 - 1, *sizes, *measures(slice(n_train)), *measures(slice(n_train, None))))
+
+    config = CurveConfig(epochs=2, steps_per_epoch=3, learning_rate=0.002, output_dir=store.root)
+    assert_same_rows(training.image_training_curves(spark, tables(images=rows), config).collect(), expected)
+    logged = [(row[0], *pair) for row in expected for pair in zip(("loss", "acc", "val_loss", "val_acc"), row[3:])]
+    assert_same_rows(rows_of(store.read("metric_history"), "step", "metric", "value"), logged)
+    assert training.image_training_curves(spark, tables(images=rows[:16])).count() == 0
+
+
 def test_the_image_classifier_generalises(spark):
     predictions = training.image_classifier_training(spark, data_dir("sf0.01")).toPandas().dropna()
     assert (predictions.predicted == predictions.label).mean() >= 0.8
@@ -145,13 +178,12 @@ def test_a_mergeable_metric_does_not_depend_on_batches(spark, settings, ragged_s
     assert_same_rows(result, [("run", 0, 2, 1 / 3, (math.log(1 + math.exp(-1)) + 897) / 2)])
 
 
-def test_any_function_serves_as_a_metric_for_groups_of_bounded_size(spark, ragged_scores):
+def test_a_plain_function_serves_as_a_metric(spark, ragged_scores):
     def top(scores, labels):
-        return {"top": np.median(scores.max(axis=1))}
+        return {"top": np.median(scores.max(axis=1)), "ones": labels.sum()}
 
-    assert rows_of(training.custom_metric_by_run(spark, ragged_scores, Metric(["top"], top))) == [("run", 0, 2, 451.0)]
-    with pytest.raises(ValueError, match="too large"):
-        training.custom_metric_by_run(spark, ragged_scores, Metric(["top"], top, max_group_rows=1))
+    [row] = training.custom_metric_by_run(spark, ragged_scores, top).collect()
+    assert row.asDict() == {"run_id": "run", "epoch": 0, "n_examples": 2, "top": 451.0, "ones": 1.0}
 
 
 @pytest.fixture
@@ -166,15 +198,20 @@ def image_requests(tables):
     )
 
 
-def test_generated_images_equal_single_calls_of_the_model(spark, image_requests):
+def test_generated_images_equal_single_calls_of_the_model(spark, store, image_requests):
     request = {"model_id": None, "fp_bits": 16, "scheduler": "ddim", "width": 64, "height": 512}
     request |= {"num_inference_steps": 25, "guidance_scale": 7.5}
     expected = [
-        (position, *stand_ins.noise_painter([{**request, "prompt": prompt, "seed": 7 + position}]))
+        (position, *stand_ins.plaid_painter([{**request, "prompt": prompt, "seed": 7 + position}]))
         for position, prompt in ((0, "cat"), (2, "cat"), (3, ""))
     ]
-    images = training.prompt_image_generation(spark, image_requests, GenerationConfig(batch_size=2))
+    config = GenerationConfig(batch_size=2, output_dir=store.root)
+    images = training.prompt_image_generation(spark, image_requests, config)
     assert rows_of(images, "position", "image") == expected and expected[0][1] != expected[1][1]
+    assert rows_of(store.read("missing_prompts")) == [("good", 1)]
+    png = expected[0][1]
+    assert struct.unpack(">2I", png[16:24]) == (64, 512)
+    assert len(zlib.decompress(png[png.index(b"IDAT") + 4 :])) == 512 * (1 + 64)
 
 
 def test_unsupported_image_requests_are_quarantined(spark, store, image_requests):
