@@ -8,7 +8,7 @@ with given as (
     where job in ('llm_eval', 'suite_checkpoint')
 ),
 resolved as (
-    select run_id, setting, reference, e.artifact, max(e.version) as version
+    select given.run_id, setting, reference, e.artifact, max(e.version) as version
     from given
     left join artifact_events e
         on e.action = 'log'
