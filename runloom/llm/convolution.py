@@ -16,13 +16,16 @@ from runloom.llm.batches import flat_bytes, from_flat_bytes, logistic, offsets_o
 
 STEM_CHARACTERS = 4
 
+# The two buckets of a word agree in so many low bits, which choose the coordinate that first carries its evidence.
+SHARED_BITS = 3
+
 
 @dataclass(frozen=True)
 class Architecture:
     """The shape of the network and the course of its training. ``n_filters`` is per width."""
 
     bucket_bits: int = 20
-    dimensions: int = 6
+    dimensions: int = 4
     widths: Sequence[int] = (1, 2, 3)
     n_filters: int = 8
     steps: int = 400
@@ -38,7 +41,8 @@ def hash_words(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarra
     """Three buckets for each distinct word; which of those words stands at each place; and the words per text.
 
     Two buckets hash the word in lower case, so that one collision cannot make it look like another. The third hashes
-    its first letters, which lets forms unseen in training resemble their stem. Punctuation separates words.
+    its first letters, which lets forms unseen in training resemble their stem. Stems have the upper half of the
+    buckets. Punctuation separates words.
     """
     data, offsets = flat_bytes(texts)
     blanks = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), np.uint8)
@@ -48,7 +52,8 @@ def hash_words(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarra
         np.fromiter(map(xxhash.xxh64_intdigest, part.cast(pa.binary()).to_numpy(False)), np.uint64)
         for part in (lower, pc.utf8_slice_codeunits(lower, 0, STEM_CHARACTERS))
     )
-    buckets = np.column_stack([whole, whole >> 20, stem >> 40]) & (1 << bucket_bits) - 1
+    half, again = 1 << bucket_bits - 1, whole >> 32 << SHARED_BITS | whole % (1 << SHARED_BITS)
+    buckets = np.column_stack([whole % half, again % half, half + stem % half])
     return buckets.astype(np.int32), words.codes, words.counts
 
 
@@ -90,11 +95,13 @@ def train_network(examples: Sequence[np.ndarray], labels: np.ndarray, shape: Arc
     """Minimise the log loss on texts given as the buckets of their words: Adam for the layers, SGD for embeddings."""
     random = np.random.default_rng(shape.seed)
     widths = np.repeat(shape.widths, shape.n_filters)
-    in_filter = np.arange(max(shape.widths) * shape.dimensions)[:, None] < widths * shape.dimensions
+    inputs = np.arange(max(shape.widths) * shape.dimensions)[:, None]
+    in_filter, own_coordinate = inputs < widths * shape.dimensions, inputs == np.arange(len(widths)) % shape.dimensions
     network = Network(
         _first_embeddings(examples, labels, shape, random),
-        (random.normal(0, 0.3, in_filter.shape) * in_filter).astype(np.float32),
-        *(np.zeros(size, np.float32) for size in (len(widths), len(widths), 1)),
+        (random.normal(own_coordinate, 0.1) * in_filter).astype(np.float32),
+        random.uniform(-3, 0, len(widths)).astype(np.float32),
+        *(np.zeros(size, np.float32) for size in (len(widths), 1)),
     )
     network.output_bias += np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     if len(set(labels)) < 2:
@@ -140,10 +147,11 @@ def loss_gradients(
 def _first_embeddings(
     examples: Sequence[np.ndarray], labels: np.ndarray, shape: Architecture, random: np.random.Generator
 ) -> np.ndarray:
-    """Small random vectors, except that one coordinate starts as the bucket's smoothed log odds of the label.
+    """Small random vectors, plus the bucket's smoothed log odds of the label: in one coordinate, or for a stem in all.
 
     Max pooling passes gradients to a few words of each text only. From a purely random start it would take many
-    passes to come upon the handful of words that matter in a long text.
+    passes to come upon the handful of words that matter in a long text. Since words use different coordinates, the
+    pooled maxima also tell a text with several suspicious words from a text with one.
     """
     documents = np.zeros((2, 1 << shape.bucket_bits), np.float32)
     for buckets, label in zip(examples, labels):
@@ -152,6 +160,7 @@ def _first_embeddings(
     seen = np.flatnonzero(documents.any(axis=0))
     clean, marked = np.maximum(documents[:, seen] - [[0], [1]], 0) / shape.prior_documents
     embeddings = np.zeros((documents.shape[1], shape.dimensions), np.float32)
-    embeddings[seen] = random.normal(0, 0.02, (len(seen), shape.dimensions))
-    embeddings[seen, 0] = (np.log1p(marked / share) - np.log1p(clean / (1 - share))) / 2
+    evidence = (np.log1p(marked / share) - np.log1p(clean / (1 - share))) / 2
+    carries = np.eye(shape.dimensions, dtype=bool)[seen % shape.dimensions] | (2 * seen >= len(embeddings))[:, None]
+    embeddings[seen] = random.normal(evidence[:, None] * carries, 0.02)
     return embeddings
