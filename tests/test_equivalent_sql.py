@@ -1,20 +1,29 @@
-"""Every job whose result SQL can state returns exactly that on odd tables, and plans no cross join."""
+"""Every job whose result SQL can state returns exactly that on odd tables, at any size, and plans no cross join."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from runloom import session
 from runloom.catalog import JOBS
 from runloom.plans.equivalents import equivalent_sql, sql_files
 from tests.support import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in sql_files()])
-def test_job_matches_its_sql(spark, odd_folder, name):
-    result = JOBS[name](spark, odd_folder)
-    assert_matches_sql(result, equivalent_sql(name), odd_folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+def recorded(monkeypatch, owner, name):
+    """A list that gets the last argument of every call of a function."""
+    seen, original = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *arguments: seen.append(arguments[-1]) or original(*arguments))
+    return seen
 
 
-@pytest.mark.parametrize("name", ["artifact_alias_resolution", "epoch_shard_manifest", "misconfigured_run_streaks"])
-def test_splitting_hot_groups_changes_no_result(spark, odd_folder, tiny_blocks, name):
-    assert_matches_sql(JOBS[name](spark, odd_folder), equivalent_sql(name), odd_folder)
+@pytest.mark.parametrize("name", [name for name in JOBS if name in sql_files()])
+def test_job_matches_its_sql(request, monkeypatch, spark, odd_folder, name):
+    sized, written = recorded(monkeypatch, session, "input_bytes"), recorded(monkeypatch, DataFrameWriter, "__init__")
+    results = [JOBS[name](spark, odd_folder)]
+    if sized:
+        request.getfixturevalue("tiny_blocks")
+        results.append(JOBS[name](spark, odd_folder))
+    for result in results:
+        assert_matches_sql(result, equivalent_sql(name), odd_folder)
+    plans = "".join(df._jdf.queryExecution().sparkPlan().toString() for df in written + results)
+    assert "CartesianProduct" not in plans and "NestedLoopJoin" not in plans
