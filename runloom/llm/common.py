@@ -62,6 +62,16 @@ def with_carried(df: DataFrame, results: Iterable[str]) -> DataFrame:
     return df.select(*(F.col("row").getField(name).alias(name) for name in kept), *results)
 
 
+def hash_sample(df: DataFrame, size: int, *key: Column | str) -> DataFrame:
+    """At most ``size`` rows: those whose ``key`` has the smallest hashes.
+
+    A plain top-k would send ``size`` rows from every partition to one task. So all hashes too large to stand a chance
+    are dropped first, which leaves about twice ``size`` rows in all.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*key), 1)
+    return df.where(draw <= 2.0**63 * (2 * size + 50) / max(df.count(), 1)).orderBy(draw).limit(size)
+
+
 def in_fold(modulus: int, remainder: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves that remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus).eqNullSafe(remainder)
