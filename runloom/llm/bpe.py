@@ -42,6 +42,16 @@ class Encoder:
         """
         return map_texts(readable(text), self._encode, "array<int>", ENCODE_BYTES)
 
+    def round_trip(self, text: Column) -> Column:
+        """The ``ids`` of ``encode`` and their ``decoded`` text, made by one Python worker per task instead of two."""
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts)
+            decoded = pa.concat_arrays(list(_decode(ids, self.rules.tokens)))
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return map_texts(readable(text), both, "struct<ids: array<int>, decoded: string>", ENCODE_BYTES)
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         known, lengths, known_ids = Transducer(SparkFiles.get(self.lexicon_file)).look_up(words.vocabulary)
@@ -84,16 +94,20 @@ def decode(ids: Column, rules: MergeRules) -> Column:
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            lengths = batch.value_lengths().fill_null(0).to_numpy()
-            for rows in slices(lengths, DECODE_IDS):
-                numbers = batch[rows].flatten().fill_null(-1).to_numpy()
-                found = tokens.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(tokens))))
-                offsets = offsets_of(found.is_valid().to_numpy(False))[offsets_of(lengths[rows])]
-                yield pc.binary_join(pa.ListArray.from_arrays(offsets, found.drop_null()), " ")
+            yield from _decode(batch, tokens)
 
     return F.arrow_udf(apply, "string")(ids)
 
 
+def _decode(ids: pa.Array, tokens: pa.Array) -> Iterator[pa.Array]:
+    lengths = ids.value_lengths().fill_null(0).to_numpy()
+    for rows in slices(lengths, DECODE_IDS):
+        numbers = ids[rows].flatten().fill_null(-1).to_numpy()
+        found = tokens.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(tokens))))
+        offsets = offsets_of(found.is_valid().to_numpy(False))[offsets_of(lengths[rows])]
+        yield pc.binary_join(pa.ListArray.from_arrays(offsets, found.drop_null()), " ")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_words(batch["text"])

@@ -44,12 +44,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, digests of its ids and of their decoding, and the ``ids``."""
     rules = MergeRules(str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE))
-    encoded = spread(docs).select("doc_id", bpe.build_encoder(docs, rules).encode(F.col("text")).alias("ids"))
+    round_trip = bpe.build_encoder(docs, rules).round_trip(F.col("text"))
+    encoded = spread(docs).select("doc_id", round_trip.alias("both")).select("doc_id", "both.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), rules), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

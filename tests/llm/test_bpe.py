@@ -56,11 +56,12 @@ def test_encoding_and_decoding_equal_the_library_with_any_lexicon(spark, lexicon
     specials = ["a<|startoftext|>b <|endoftext|><|endoftext|>", "<|ENDOFTEXT|>"]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *specials, "a" * 20_001, "ab!" * 500, prose(random, 100_000, "de")]
     docs = with_clashing_columns(documents(spark, texts))
-    ids = build_encoder(docs, RULES, lexicon_words, min_count=2).encode(F.col("text"))
-    expected = [LIBRARY.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert rows_of(docs.select("doc_id", ids, decode(ids, RULES))) == [
-        (number, tuple(own), LIBRARY.decode(own, skip_special_tokens=False)) for number, own in enumerate(expected)
-    ]
+    encoder = build_encoder(docs, RULES, lexicon_words, min_count=2)
+    encoded = [LIBRARY.encode(text or "", add_special_tokens=False).ids for text in texts]
+    expected = [(n, tuple(own), LIBRARY.decode(own, skip_special_tokens=False)) for n, own in enumerate(encoded)]
+    ids, both = encoder.encode(F.col("text")), encoder.round_trip(F.col("text"))
+    assert rows_of(docs.select("doc_id", ids, decode(ids, RULES))) == expected
+    assert rows_of(docs.select("doc_id", both.ids, both.decoded)) == expected
 
 
 def test_decoding_skips_what_is_no_token_and_an_empty_table_encodes(spark):
