@@ -80,7 +80,8 @@ def _grid_blocks(points: DataFrame, key: str, size: int) -> DataFrame:
     coordinates = points.select("*", F.posexplode("point").alias("axis", "value"))
     sliced = ordered.number_rows(coordinates, [key, "axis"], ["value", "place"], "rank")
     at_axis = F.struct("axis", quotient(F.col("rank") * n_slices, F.col("n_points")).alias("slice"))
-    cells = sliced.groupBy(key, "point", "place", "front").agg(F.sort_array(F.collect_list(at_axis)).slice.alias("cell"))
+    cell = F.sort_array(F.collect_list(at_axis))["slice"]
+    cells = sliced.groupBy(key, "point", "place", "front").agg(cell.alias("cell"))
     blocks = materialize(
         ordered.number_rows(cells, [key, "cell"], ["place"], "block").withColumns(
             {"block": quotient("block", size), "wave": F.aggregate("cell", F.lit(0).cast("long"), lambda a, b: a + b)}

@@ -78,8 +78,8 @@ def peer_quantile_as_of(
     )
     peers = ranked.where(F.col("_rank").isNotNull())
     arrivals = union_all(
-        peers.where(time.isNotNull()).select(*keys, member, time.alias("_time"), "_rank", F.lit(change).alias("_change"))
-        for time, change in ((known, 1), (left, -1))
+        peers.where(time.isNotNull()).select(*keys, member, time.alias("_time"), "_rank", F.lit(sign).alias("_change"))
+        for time, sign in ((known, 1), (left, -1))
     )
     is_own_peer = (known < asked) & or_else(left >= asked, True)
     searches = ranked.where(F.col("_opened_at") < asked).select(

@@ -163,7 +163,8 @@ def configured_verdicts(history: DataFrame, trials: DataFrame, sweep_settings: D
         return verdicts.select("run_id", "report_no", "step", threshold.alias("threshold"))
 
     limits = ("lower_bound", "upper_bound", "warmup")
-    bounded = pruning.threshold_verdicts(history, trials_of(("threshold",), *limits), pruning.Bounds(*map(F.col, limits)))
+    own_bounds = pruning.Bounds(*map(F.col, limits))
+    bounded = pruning.threshold_verdicts(history, trials_of(("threshold",), *limits), own_bounds)
     stalled = pruning.patient_verdicts(history, trials_of(("patient",), "patience"), F.col("patience"))
     behind = peer_verdicts(materialize(peer_checks(history, trials_of(PEER_PRUNERS, *PEER_SETTINGS))))
     verdicts = [

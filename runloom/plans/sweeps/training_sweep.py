@@ -24,9 +24,9 @@ from runloom.plans.training.training_log import log_metrics_by_run
 from runloom.sources.scratch import materialize
 from runloom.sources.tables import SCHEMAS, read_table
 
-# A training job takes the examples and a trial's parameters. It gives the validation loss and accuracy after each
-# epoch, and should train an epoch only when asked for it.
-TrainingJob = Callable[[Batches, Mapping[str, Any]], Iterator[tuple[float, float]]]
+# A training job takes the examples and a trial's parameters as text. It gives the validation loss and accuracy
+# after each epoch, and should train an epoch only when asked for it.
+TrainingJob = Callable[[Batches, Mapping[str, str]], Iterator[tuple[float, float]]]
 
 SEARCH_SPACE = (
     {"param": "epochs", "values": ["5", "10", "15"]},
@@ -37,7 +37,7 @@ STUDY = """
     curve array<struct<val_loss: double, val_accuracy: double>>"""
 
 
-def linear_classifier(batches: Batches, params: Mapping[str, Any]) -> Iterator[tuple[float, float]]:
+def linear_classifier(batches: Batches, params: Mapping[str, str]) -> Iterator[tuple[float, float]]:
     """The default training job: a fresh linear classifier, trained with Adam at the trial's learning rate."""
     for weights in curves.adam_epochs(batches, float(params["learning_rate"])):
         yield batches.sums([curves.VALIDATION_BATCH], weights).means()
@@ -60,7 +60,7 @@ class SweepConfig(JobConfig):
 @dataclass
 class Trial:
     number: int
-    params: dict[str, Any]
+    params: dict[str, str]
     state: str = "COMPLETE"
     curve: list[tuple[float, float]] = field(default_factory=list)
 
@@ -73,7 +73,7 @@ def propose(spark: SparkSession, config: SweepConfig) -> list[Trial]:
     record = json.dumps({"sweep_id": config.sweep_id, "run_cap": config.run_cap, "parameters": list(config.parameters)})
     sweep = spark.range(1).select(F.inline(F.array(F.from_json(F.lit(record), SCHEMAS["sweeps"]))))
     return [
-        Trial(row.trial_no, {name: number if text is None else text for name, text, number in row.params})
+        Trial(row.trial_no, {name: repr(number) if text is None else text for name, text, number in row.params})
         for row in sorted(random_trials(spaces.with_space(sweep), config.seed).collect())
     ]
 
@@ -120,10 +120,7 @@ def sweep_training_end_to_end(spark: SparkSession, data_dir: str, config: SweepC
     run_trials(trials, batches, config)
     finals = {trial.number: trial.losses()[-1] for trial in trials if trial.curve}
     best = min((it.number for it in trials if it.state == "COMPLETE" and it.curve), key=finals.get, default=None)
-    rows = [
-        (it.number, {k: str(v) for k, v in it.params.items()}, it.state, finals.get(it.number), it.number == best, it.curve)
-        for it in trials
-    ]
+    rows = [(it.number, it.params, it.state, finals.get(it.number), it.number == best, it.curve) for it in trials]
     store = config.open_store(spark)
     epochs = store.publish("study", spark.createDataFrame(rows, STUDY)).select("*", F.posexplode("curve"))
     run_id = F.concat_ws("-", F.lit(config.sweep_id), "trial_no").alias("run_id")

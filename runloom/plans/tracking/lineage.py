@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runloom.functions.names import versioned
 from runloom.operators.closure import reachable_from, shortest_paths
-from runloom.operators.joins import hot_join, many_to_many_join
+from runloom.operators.joins import many_to_many_join
 from runloom.sources.tables import read_table
 
 
@@ -16,7 +16,7 @@ def touched_versions(artifact_events: DataFrame, action: str, name: str) -> Data
 
 
 def run_links(artifact_events: DataFrame) -> list[DataFrame]:
-    """Runs as the links of a graph: each leads from the ``source`` versions it used to the ``target`` ones it logged."""
+    """Runs as links: each leads from the ``source`` versions it used to the ``target`` ones it logged."""
     sides = (touched_versions(artifact_events, action, name) for action, name in (("use", "source"), ("log", "target")))
     return [side.withColumnRenamed("run_id", "link") for side in sides]
 

@@ -25,7 +25,8 @@ EXAMPLES_PER_TASK = 4096
 
 VALIDATION_BATCH = -1
 CURVES = """
-    epoch int, n_train bigint, n_validation bigint, loss double, accuracy double, val_loss double, val_accuracy double"""
+    epoch int, n_train bigint, n_validation bigint,
+    loss double, accuracy double, val_loss double, val_accuracy double"""
 
 # The names under which the pruners and the reports look for these curves.
 LOGGED_NAMES = {"epoch": "step", "accuracy": "acc", "val_accuracy": "val_acc"}

@@ -25,7 +25,8 @@ ScoreFunction = Callable[[np.ndarray, np.ndarray], Mapping[str, float]]
 class Metric:
     """A metric in a form that lets many tasks share one group. It gives the values called ``names``.
 
-    ``measure`` returns statistics that add up over any parts of a group, and ``finish`` turns their sums into the values.
+    ``measure`` returns statistics that add up over any parts of a group, and ``finish`` turns their sums into
+    the values.
     """
 
     names: Sequence[str]

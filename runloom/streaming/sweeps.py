@@ -121,8 +121,8 @@ def follow_misconfigured_runs(
         journal = Journal.extend(store, "trial_endings", ["sweep_id"], endings, batch_id)
         changed = states.upsert(advance_breakers(states, journal, limit), batch_id)
         withdrawn = changed.where(~F.col("stopped")).join(stops.rows_for(changed), "sweep_id", "left_semi")
-        records = [changed.where("stopped").select("sweep_id", "stopped", "last.*"), withdrawn.select("sweep_id", "stopped")]
-        stops.upsert(union_all(records), batch_id)
+        standing = changed.where("stopped").select("sweep_id", "stopped", "last.*")
+        stops.upsert(union_all([standing, withdrawn.select("sweep_id", "stopped")]), batch_id)
 
     ended = runs.where(F.isnotnull("sweep_id") & F.isnotnull("finished_at")).select("sweep_id", *FINISH_ORDER, "state")
     return batch_writer(ended.dropDuplicates(["run_id"]), store, "misconfigured_runs", apply)

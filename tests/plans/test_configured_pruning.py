@@ -89,13 +89,12 @@ def test_each_sweep_has_its_own_settings_and_bad_ones_take_the_default(spark, ta
         "unknown": ("unheard of", {}),
     }
     trials = [("good", at(1), 0, [1.0]), ("poor", at(1), 0, [3.0]), ("late", None, 5, [2.0, 9.0, 2.5, 9.0, 2.5])]
+    runs = [(name, name + run, *rest) for name in own_settings for run, *rest in trials]
     folder = tables(
         sweeps=[{"sweep_id": name, "pruner": pruner, **LOSS} for name, (pruner, _) in own_settings.items()],
         sweep_settings=[{"sweep_id": name, **own} for name, (_, own) in own_settings.items()],
-        runs=[{"run_id": it + run, "sweep_id": it, "finished_at": end} for it in own_settings for run, end, *_ in trials],
-        metric_history=[
-            row for it in own_settings for run, _, start, values in trials for row in curve(it + run, *values, start=start)
-        ],
+        runs=[{"run_id": run, "sweep_id": name, "finished_at": end} for name, run, end, *_ in runs],
+        metric_history=[row for _, run, _, start, values in runs for row in curve(run, *values, start=start)],
     )
     verdicts = sweeps.sweep_configured_pruning(spark, folder)
     assert verdicts.count() == 3 * (len(own_settings) - 1)

@@ -94,7 +94,8 @@ def test_dispatch_queues_each_run_once_and_records_why_a_sweep_closed(spark, tab
 
 
 def test_late_and_repeated_reports_across_two_calls_give_the_rows_of_a_fresh_run(spark, tables, store):
-    study = {"sweeps": [{"sweep_id": it, **LOSS} for it in "ab"], "runs": [{"run_id": it, "sweep_id": it} for it in "ab"]}
+    study = {"sweeps": [{"sweep_id": it, **LOSS} for it in "ab"]}
+    study["runs"] = [{"run_id": it, "sweep_id": it} for it in "ab"]
     on_time, late = curve("b", 5.0, 0.5, start=49)
     config = ResumeConfig(stop_at=str(at(1000)), output_dir=store.root)
     sweeps.sweep_study_resume(spark, tables(**study, metric_history=[*curve("a", 1.0, start=100), on_time]), config)

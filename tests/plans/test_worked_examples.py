@@ -157,7 +157,8 @@ def test_suite_input_audit(spark, tables):
     crowded = valid | {"tasks": ["qa"] * 4 + ["QA"], "limit": "10"}
     sparse = valid | {"tasks": [], "limit": -1, "model": valid["model"] | {"base_url": ""}}
     runs = runs_of("suite_api", valid=valid, crowded=crowded, sparse=sparse)
-    assert rows_of(suites.suite_input_audit(spark, tables(runs=runs, config_files=name_list("allowed_tasks", "qa")))) == [
+    folder = tables(runs=runs, config_files=name_list("allowed_tasks", "qa"))
+    assert rows_of(suites.suite_input_audit(spark, folder)) == [
         ("crowded", "limit", "not_integer"),
         ("crowded", "tasks", "not_allowed"),
         ("crowded", "tasks", "too_many"),
@@ -270,7 +271,8 @@ def test_sweep_config_validation(spark, tables, store, config):
 
 
 def test_unstarted_commanded_runs(spark, tables):
-    orders = [("run", "new", at(9), 1), ("resume", "new", at(2), 7), ("stop", "other", at(0), 1), ("run", "known", at(0), 1)]
+    orders = [("run", "new", at(9), 1), ("resume", "new", at(2), 7)]
+    orders += [("stop", "other", at(0), 1), ("run", "known", at(0), 1)]
     commands = numbered("command_id", "type run_id issued_at worker_id", *orders, sweep_id="s")
     folder = tables(agent_commands=commands * 2, runs=[{"run_id": "known"}])
     assert rows_of(sweeps.unstarted_commanded_runs(spark, folder)) == [("s", "new", 2, 1, 7)]
@@ -285,7 +287,8 @@ def test_latency_benchmark_summary(spark, tables):
 
 
 def test_ready_models(spark, tables):
-    entries = [("m", "9", "READY"), ("m", "09", "READY"), ("m", "10", "READY"), ("m", "11", "ready"), ("n", "x", "READY")]
+    entries = [("m", "9", "READY"), ("m", "09", "READY"), ("m", "10", "READY")]
+    entries += [("m", "11", "ready"), ("n", "x", "READY")]
     models = [dict(zip(("name", "version", "state"), entry)) for entry in entries]
     probes = [("r", models[:1]), ("r", models), ("r", None), ("emptied", models), ("emptied", [])]
     folder = tables(server_probes=numbered("probe_id", "run_id models", *probes))
@@ -349,7 +352,8 @@ def test_seeded_subsets(spark, tables):
     folder = tables(images=numbered("image_id", "split", *zip(["train"] * 9 + ["test", "other"])))
     first, second = sorted(range(9), key=lambda image_id: hashlib.md5(b"42:%d" % image_id).hexdigest())[:2]
     subsets = training.seeded_subsets(spark, folder, {"train": 2, "test": 5})
-    assert rows_of(subsets, "split", "position", "image_id") == [("test", 1, 9), ("train", 1, first), ("train", 2, second)]
+    expected = [("test", 1, 9), ("train", 1, first), ("train", 2, second)]
+    assert rows_of(subsets, "split", "position", "image_id") == expected
 
 
 def test_artifact_downstream_impact(spark, tables):
@@ -367,7 +371,7 @@ def test_artifact_downstream_impact(spark, tables):
 def test_artifact_alias_resolution(spark, tables):
     events = [(1, at(0), ["best"]), (2, at(1), None), (0, at(2), ["best"])]
     folder = tables(
-        runs=runs_of("optimize", **{label: {"artifact": f"artifact://n:{label}"} for label in ("best", "latest", "v2")}),
+        runs=runs_of("optimize", **{it: {"artifact": f"artifact://n:{it}"} for it in ("best", "latest", "v2")}),
         artifact_events=numbered("event_id", "version event_at aliases", *events, artifact="n"),
     )
     expected = [("best", 1, 1, False), ("latest", 1, 2, True), ("v2", None, 2, False)]

@@ -36,7 +36,8 @@ def test_a_long_log_is_written_in_segments_and_read_back_in_order(monkeypatch, s
     records = spark.createDataFrame(rows[::-1], "run_id string, line_no long, event_id long")
     written = store.publish("logs", raw_files.log_segments(records), "jsonl", raw_files.SEGMENT_KEY)
     read = rows_of(read_log_files(spark, *store.locations("logs")), "run_id", "line_no", "line")
-    assert read == sorted((run_id, i, f'{{"event_id":{i}}}') for run_id, i, _ in rows) and len(written.inputFiles()) == 5
+    assert read == sorted((run_id, i, f'{{"event_id":{i}}}') for run_id, i, _ in rows)
+    assert len(written.inputFiles()) == 5
 
 
 def test_reading_a_table_changes_no_setting(spark):

@@ -65,7 +65,7 @@ def points(values):
 
 def test_a_point_is_stored_once_however_late_it_comes(feed, store):
     deliver = feed("metric_history", lambda stream: metrics.follow_metric_history(stream, store))
-    recent, late = ({"run_id": "run", "step": step, "logged_at": at(seconds)} for step, seconds in enumerate((10**8, 0)))
+    recent, late = ({"run_id": "run", "step": step, "logged_at": at(time)} for step, time in enumerate((10**8, 0)))
     deliver(recent, recent)
     deliver(recent, late)
     assert rows_of(store.read("metric_points"), "step") == [(0,), (1,)]
@@ -145,7 +145,8 @@ def test_commands_in_any_order_give_the_states_of_one_batch(spark, tables, feed,
     arrivals = sorted(rows, key=lambda row: chance.gauss(row["command_id"], 100))
     for start in range(0, len(rows), 100):
         deliver(*arrivals[start : start + 120])
-    expected = commands.sweep_states(commands.dispatch(read_table(spark, tables(agent_commands=rows), "agent_commands")))
+    all_at_once = read_table(spark, tables(agent_commands=rows), "agent_commands")
+    expected = commands.sweep_states(commands.dispatch(all_at_once))
     columns = expected.drop("reason").columns
     assert rows_of(store.read("live_sweep_states"), *columns) == rows_of(expected, *columns)
 
