@@ -78,7 +78,7 @@ class MergeRules:
         return pieces
 
     def _merge(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Merge each piece where it lies, always by the earliest rule at its leftmost place. Returns the new lengths."""
+        """Merge each piece where it lies, always by the earliest rule at its leftmost place; give the new lengths."""
         sizes = np.diff(offsets)
         lengths = np.ones(len(sizes), np.int64)
         for piece in np.flatnonzero(sizes > MATRIX_WIDTH):

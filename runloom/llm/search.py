@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runloom.llm.batches import offsets_of
@@ -69,10 +69,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = Ti
     lists = blocks.cogroup(shards).applyInArrow(lambda block, shard: _search_tile(block, shard, k), TOP_LISTS)
     while n_shards > 1:
         best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
-        lists = lists.groupBy("query_id", F.floor(F.col("shard") / tiling.fan_in).alias("shard")).agg(best.alias("hits"))
+        parent = F.floor(F.col("shard") / tiling.fan_in).alias("shard")
+        lists = lists.groupBy("query_id", parent).agg(best.alias("hits"))
         n_shards = math.ceil(n_shards / tiling.fan_in)
     hits = lists.select("query_id", F.posexplode("hits").alias("place", "hit"))
-    return hits.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.cost")).alias("score"))
+    rank, score = F.col("place") + 1, -F.col("hit.cost")
+    return hits.select("query_id", rank.alias("rank"), "hit.vec_id", score.alias("score"))
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:

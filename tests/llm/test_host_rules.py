@@ -31,7 +31,8 @@ def test_base_rules_pass_at_their_limits(spark):
 
 def test_a_host_is_rejected_on_much_evidence_but_not_on_little(spark):
     random = Random(1)
-    failing = {f"site{number}": (number % 5, 20) for number in range(30)} | {"spam": (54, 60), "new": (2, 3), None: (9, 10)}
+    failing = {f"site{number}": (number % 5, 20) for number in range(30)}
+    failing |= {"spam": (54, 60), "new": (2, 3), None: (9, 10)}
     pages = [(host, page < n_failed) for host, (n_failed, n_pages) in failing.items() for page in range(n_pages)]
     rows = [(n, "short" if fails else prose(random, 80), "en", host) for n, (host, fails) in enumerate(pages)]
     passing = apply_host_rules(spark.createDataFrame(rows, DOCUMENTS)).where("not base_failed")
@@ -49,7 +50,8 @@ def test_the_prior_recovers_the_spread_of_host_rates(spark):
 def test_hosts_come_from_urls_or_plain_names(spark):
     origins = ["https://WWW.Example.org:80/a?b", "http://blog.example.org", " Feed ", "http://a b", "", None]
     hosts = spark.createDataFrame([(it,) for it in origins], "origin string").select(host_of(F.col("origin")))
-    assert [host for (host,) in hosts.collect()] == ["example.org", "blog.example.org", "feed", "http://a b", None, None]
+    expected = ["example.org", "blog.example.org", "feed", "http://a b", None, None]
+    assert [host for (host,) in hosts.collect()] == expected
 
 
 def test_repeated_rows_null_ids_kept_columns_and_empty_tables(spark):

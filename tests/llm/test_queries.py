@@ -43,7 +43,8 @@ def test_repeated_passage_removal(spark, texts):
 def test_simhash_groups(spark, texts):
     ids, fingerprints = list(texts), list(map(brute_force.simhash, texts.values()))
     groups = zip(ids, fingerprints, brute_force.hamming_components(fingerprints, 3))
-    assert rows_of(queries.simhash_groups(spark, SMALL)) == [(it, f"{bits:016x}", ids[root]) for it, bits, root in groups]
+    expected = [(doc_id, f"{bits:016x}", ids[root]) for doc_id, bits, root in groups]
+    assert rows_of(queries.simhash_groups(spark, SMALL)) == expected
 
 
 def test_personal_data_spans(spark, texts):

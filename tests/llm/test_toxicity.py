@@ -54,8 +54,8 @@ def test_gradients_equal_finite_differences():
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
     for values, gradient in zip(vars(network).values(), [at_embeddings, *layers]):
-        slopes = [(loss_with(values, it, 1e-3) - loss_with(values, it, -1e-3)) / 2e-3 for it in np.ndindex(values.shape)]
-        assert gradient.ravel() == pytest.approx(slopes, abs=2e-3)
+        rises = [loss_with(values, it, 1e-3) - loss_with(values, it, -1e-3) for it in np.ndindex(values.shape)]
+        assert gradient.ravel() == pytest.approx(np.divide(rises, 2e-3), abs=2e-3)
 
 
 def test_a_score_does_not_depend_on_the_texts_beside_it():
@@ -67,7 +67,8 @@ def test_a_score_does_not_depend_on_the_texts_beside_it():
 def test_each_language_gets_the_threshold_that_separates_it(spark):
     scores = {"shy": (0.105, 0.405), "plain": (0.1, 0.9), "loud": (0.805, 0.95)}
     rows = [(lang, score, label) for lang, pair in scores.items() for label, score in enumerate(pair)] * 10
-    labelled = spark.createDataFrame([*rows, ("rare", 0.2, 1), ("rare", 0.1, 0)], "lang string, score double, label int")
+    rows += [("rare", 0.2, 1), ("rare", 0.1, 0)]
+    labelled = spark.createDataFrame(rows, "lang string, score double, label int")
     assert rows_of(language_thresholds(labelled, default=0.7)) == [("loud", 0.81), ("plain", 0.7), ("shy", 0.4)]
 
 
