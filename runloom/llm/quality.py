@@ -1,7 +1,7 @@
 """A quality classifier: regularised quadratic discriminant analysis over statistics of the whole text.
 
 Each class is a Gaussian. Its mean and covariance are aggregated by Spark over all labelled documents, so only these
-few numbers reach the driver.
+few numbers are ever collected.
 
 Friedman, "Regularized discriminant analysis", Journal of the American Statistical Association 84 (1989).
 """
