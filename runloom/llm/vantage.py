@@ -2,8 +2,8 @@
 
 A node of a tree splits its *residents* at their median distance from one of them, the vantage point. By the triangle
 inequality, a fingerprint can have a partner on the other side only if its own distance is near that median; it then
-goes there too, as a *visitor*. Spark builds the upper levels until the nodes are small enough to be shards, and a task
-continues the tree within its shard.
+goes there too, as a *visitor*. The upper levels are chosen on a bounded sample, and one pass takes all fingerprints
+down them to their shards. A task continues the tree within its shard. The sample decides only how even the shards are.
 
 The share of visitors grows with the depth of a tree. So that the work stays linear, a corpus too large for one tree is
 planted as a forest: partners differ in at most ``d`` bits, hence agree in one of ``d + 1`` bands of bits, and each tree
@@ -13,13 +13,15 @@ takes the fingerprints that agree in the leading bits of one band.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runloom.llm.common import stored
+from runloom.llm.common import hash_sample, stored
 from runloom.operators.joins import hot_join
 from runloom.session import parallelism
 
@@ -28,12 +30,29 @@ COMPARISONS_AT_ONCE = 1 << 17
 
 @dataclass(frozen=True)
 class TreeSizes:
-    """How many fingerprints make one tree, the residents of a shard, the visitors of a task, and a leaf."""
+    """How many fingerprints make a tree, a shard, one side of a task at most, a leaf, and the sample."""
 
     tree: int = 1 << 20
     shard: int = 1 << 16
-    visitors: int = 1 << 16
+    tile: int = 1 << 17
     leaf: int = 64
+    sample: int = 4096
+
+
+class Split(NamedTuple):
+    """A node of a tree. Its inner child has the residents that are nearer than ``median`` to ``vantage``."""
+
+    vantage: np.uint64
+    median: int
+
+    @classmethod
+    def of(cls, bits: np.ndarray, random: np.random.Generator) -> "Split":
+        vantage = bits[random.integers(len(bits))]
+        return cls(vantage, int(np.partition(np.bitwise_count(bits ^ vantage), len(bits) // 2)[len(bits) // 2]))
+
+    def margins(self, bits: np.ndarray) -> np.ndarray:
+        """How far beyond the median the fingerprints lie; negative for the inner side."""
+        return np.bitwise_count(bits ^ self.vantage).view(np.int8) - self.median
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, sizes: TreeSizes = TreeSizes()) -> DataFrame:
@@ -42,80 +61,92 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, sizes: TreeSiz
     ``fingerprints`` has the column ``fingerprint``, each value once. All pairs are found, but a shard reports only a
     spanning forest of its own, so a dense cluster gives about as many edges as it has members.
     """
-    if not 0 <= max_distance < 64 or sizes.shard < 2:
-        raise ValueError("the distance must be from 0 to 63, and a shard must hold 2 fingerprints at least")
-    members = _plant(fingerprints, max_distance, sizes.tree)
-    while True:
-        nodes = stored(
-            members.groupBy("node").agg(
-                F.count_if("resident").alias("n_residents"),
-                F.count_if(~F.col("resident")).alias("n_visitors"),
-                F.min_by("fingerprint", F.when(F.col("resident"), F.xxhash64("fingerprint", "node"))).alias("vantage"),
-            )
-        )
-        crowded = nodes.where(F.col("n_residents") > sizes.shard).select("node", "vantage")
-        if crowded.isEmpty():
-            break
-        members = stored(_split(members, crowded, max_distance))
-
-    n_tiles = F.greatest(F.lit(1), F.ceil(F.col("n_visitors") / sizes.visitors))
-    own_tile = F.array(F.pmod(F.xxhash64("fingerprint"), n_tiles))
-    tiles = F.when(F.col("resident"), F.sequence(F.lit(0), n_tiles - 1)).otherwise(own_tile)
+    if not 0 <= max_distance < 64:
+        raise ValueError("the distance must be from 0 to 63")
+    n_fingerprints, band_bits = fingerprints.count(), 64 // (max_distance + 1)
+    key_bits = min(band_bits, _halvings(n_fingerprints, sizes.tree))
+    trees = [
+        F.xxhash64(F.lit(band), F.shiftrightunsigned("fingerprint", band * band_bits).bitwiseAND((1 << key_bits) - 1))
+        for band in range(max_distance + 1 if key_bits else 1)
+    ]
+    splits = _upper_levels(fingerprints, _halvings(n_fingerprints >> key_bits, sizes.shard), sizes.sample)
+    planted = fingerprints.select(F.explode(F.array(*trees)).alias("tree"), "fingerprint")
+    route = partial(_route, splits=splits, max_distance=max_distance)
+    members = stored(planted.mapInArrow(route, "tree long, fingerprint long, shard long, resident boolean"))
+    task = ["tree", "shard", "resident_tile", "query_tile"]
     return (
-        hot_join(members, nodes.select("node", "n_visitors"), "node")
-        .select("node", F.explode(tiles).alias("tile"), "fingerprint", "resident")
-        .repartition(parallelism(fingerprints.sparkSession), "node", "tile")
-        .groupBy("node", "tile")
-        .applyInArrow(lambda shard: _link_shard(shard, max_distance, sizes.leaf), "node long, root long")
+        _tiles(members, sizes.tile)
+        .repartition(parallelism(fingerprints.sparkSession), *task)
+        .groupBy(task)
+        .applyInArrow(lambda tile: _link_tile(tile, max_distance, sizes.leaf), "node long, root long")
     )
 
 
-def _plant(fingerprints: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
-    """Make every fingerprint a resident of the root of each tree that it belongs to."""
-    band_bits = 64 // (max_distance + 1)
-    key_bits = min(band_bits, math.ceil(math.log2(max(1, fingerprints.count() / tree_size))))
-    roots = [
-        F.xxhash64(F.lit(band), F.shiftrightunsigned("fingerprint", band * band_bits).bitwiseAND((1 << key_bits) - 1))
-        for band in range(max_distance + 1 if key_bits else 1)
-    ]
-    return fingerprints.select(F.explode(F.array(*roots)).alias("node"), "fingerprint", F.lit(True).alias("resident"))
+def _halvings(count: int, size: int) -> int:
+    return math.ceil(math.log2(max(1, count / size)))
 
 
-def _split(members: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
-    """Move the members of the ``crowded`` nodes one level down. A pair across the median meets in the outer child."""
-    node, resident, median = F.col("node"), F.col("resident"), F.col("median")
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
-    medians = (
-        hot_join(members.where(resident), crowded, "node")
-        .groupBy("node", "vantage")
-        .agg(F.ceil(F.median(distance)).alias("median"))
+def _upper_levels(fingerprints: DataFrame, depth: int, sample_size: int) -> dict[int, Split]:
+    """The splits above the shards by node. The root is node 1, and node k has the children 2k and 2k + 1."""
+    if not depth:
+        return {}
+    sample = hash_sample(fingerprints.select("fingerprint"), sample_size, "fingerprint").collect()
+    random, splits, pending = np.random.default_rng(0), {}, [(1, np.array(sample, np.int64).ravel().view(np.uint64))]
+    while pending:
+        node, bits = pending.pop()
+        if len(bits) > 1 and node < 2**depth:
+            splits[node] = Split.of(bits, random)
+            is_inner = splits[node].margins(bits) < 0
+            pending += [(2 * node, bits[is_inner]), (2 * node + 1, bits[~is_inner])]
+    return splits
+
+
+def _route(batches: Iterator[pa.RecordBatch], splits: dict[int, Split], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """Each fingerprint with its own shard and those that it visits. A pair across a median meets on the outer side."""
+    for batch in batches:
+        bits = batch["fingerprint"].to_numpy().view(np.uint64)
+        pending = [(1, np.arange(len(bits)), np.ones(len(bits), bool))]
+        while pending:
+            node, rows, resident = pending.pop()
+            if node in splits:
+                margins = splits[node].margins(bits[rows])
+                inner, outer = margins < np.where(resident, 0, max_distance), margins >= -max_distance
+                pending.append((2 * node, rows[inner], resident[inner]))
+                pending.append((2 * node + 1, rows[outer], (resident & (margins >= 0))[outer]))
+            else:
+                arrived = {name: batch[name].take(rows) for name in ("tree", "fingerprint")}
+                yield pa.record_batch({**arrived, "shard": np.full(len(rows), node), "resident": resident})
+
+
+def _tiles(members: DataFrame, size: int) -> DataFrame:
+    """Every member as a query, and every resident as itself. A crowded shard is cut into tiles of both."""
+
+    def n_tiles(count: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil(count / size))
+
+    def tile(n_parts: str, own_side: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("fingerprint"), n_parts))
+        return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(n_parts) - 1)))
+
+    shards = members.groupBy("tree", "shard").agg(
+        n_tiles(F.count_if("resident")).alias("n_resident_tiles"), n_tiles(F.count("*")).alias("n_query_tiles")
+    )
+    return (
+        hot_join(members, shards, ["tree", "shard"])
+        .withColumn("is_query", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("resident")))))
+        .withColumn("resident_tile", tile("n_resident_tiles", ~F.col("is_query")))
+        .withColumn("query_tile", tile("n_query_tiles", F.col("is_query")))
+        .drop("resident", "n_resident_tiles", "n_query_tiles")
     )
 
-    def member(of, as_resident):
-        return F.struct(of.alias("node"), as_resident.alias("resident"))
 
-    slack = F.when(resident, 0).otherwise(max_distance)
-    places = F.array(
-        F.when(median.isNull(), member(node, resident)),
-        F.when(distance < median + slack, member(F.xxhash64(node, F.lit("inner")), resident)),
-        F.when(
-            distance >= median - max_distance, member(F.xxhash64(node, F.lit("outer")), resident & (distance >= median))
-        ),
-    )
-    return hot_join(members, medians, "node", "left").select("fingerprint", F.inline(F.array_compact(places)))
-
-
-def _link_shard(shard: pa.Table, max_distance: int, leaf_size: int) -> pa.Table:
-    """Search the residents for the partners of all members, and attach each member to the smallest that it reaches."""
-    shard = shard.sort_by("fingerprint")
-    fingerprints = shard["fingerprint"].to_numpy()
-    is_resident = shard["resident"].to_numpy()
-    asks = ~is_resident | (shard["tile"].to_numpy() == 0)
-    roots = np.arange(len(fingerprints))
-    for left, right in _close_pairs(
-        fingerprints.view(np.uint64), np.flatnonzero(is_resident), np.flatnonzero(asks), max_distance, leaf_size
-    ):
-        _unite(roots, left, right)
+def _link_tile(tile: pa.Table, max_distance: int, leaf_size: int) -> pa.Table:
+    """Search the residents for the partners of the queries, and attach each to the smallest that it reaches."""
+    fingerprints, places = np.unique(tile["fingerprint"].to_numpy(), return_inverse=True)
+    is_query, roots = tile["is_query"].to_numpy(), np.arange(len(fingerprints))
+    residents, queries = places[~is_query], places[is_query]
+    for pairs in _close_pairs(fingerprints.view(np.uint64), residents, queries, max_distance, leaf_size):
+        _unite(roots, *pairs)
     roots = _find(roots, np.arange(len(roots)))
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     return pa.table({"node": fingerprints[linked], "root": fingerprints[roots[linked]]})
@@ -130,11 +161,10 @@ def _close_pairs(
     while pending:
         residents, queries = pending.pop()
         if len(residents) > leaf_size and len(queries):
-            vantage = bits[residents[random.integers(len(residents))]]
-            own, asked = np.bitwise_count(bits[residents] ^ vantage), np.bitwise_count(bits[queries] ^ vantage)
-            median = int(np.partition(own, len(own) // 2)[len(own) // 2])
-            pending.append((residents[own < median], queries[asked < median + max_distance]))
-            pending.append((residents[own >= median], queries[asked >= max(0, median - max_distance)]))
+            split = Split.of(bits[residents], random)
+            is_inner, margins = split.margins(bits[residents]) < 0, split.margins(bits[queries])
+            pending.append((residents[is_inner], queries[margins < max_distance]))
+            pending.append((residents[~is_inner], queries[margins >= -max_distance]))
             continue
         step = COMPARISONS_AT_ONCE // leaf_size + 1
         for start in range(0, len(queries), step):

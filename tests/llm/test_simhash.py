@@ -24,8 +24,8 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
 
 @pytest.mark.parametrize(
     "sizes",
-    [TreeSizes(leaf=4), TreeSizes(shard=400, visitors=200, leaf=16), TreeSizes(tree=300, shard=250, leaf=16)],
-    ids=["one shard", "overlapping shards", "forest"],
+    [TreeSizes(leaf=4), TreeSizes(shard=100, sample=200), TreeSizes(shard=900, tile=300), TreeSizes(300, 50)],
+    ids=["one shard", "overlapping shards", "crowded shards", "forest"],
 )
 def test_no_link_is_lost_at_any_boundary(spark, sizes):
     random, chains = Random(1), set()
