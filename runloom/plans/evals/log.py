@@ -142,7 +142,7 @@ def eval_log_ingest(spark: SparkSession, data_dir: str, config: JobConfig = JobC
     )
     of_event = [F.when(kind == "event", F.col(name)).alias(name) for name in ("event_type", "sample_id")]
     archived = distinct_lines(store.publish("raw_logs", log, "jsonl"))
-    lines = materialize(archived.select(*LINE_KEY, "kind", *of_event, content.alias("content")))
+    lines = materialize(archived.select(*LINE_KEY, "kind", *of_event, content.alias("content")), partition_by=["kind"])
 
     headers = (
         lines.where(kind.isin("spec", "final_report"))

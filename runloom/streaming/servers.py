@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from runloom.functions.common import or_else, seconds_between, timestamp
 from runloom.operators.frames import merge_frames
 from runloom.operators.joins import hot_join
+from runloom.operators.rows import union_all
 from runloom.plans.suites import servers
 from runloom.sources.scratch import materialize
 from runloom.sources.store import Store
@@ -43,19 +44,22 @@ def server_statuses(windows: DataFrame, probes: DataFrame, now: Column) -> DataF
 def follow_health_checks(probes: DataFrame, runs: DataFrame, store: Store) -> DataStreamWriter:
     """Keep a row per checkpoint run in ``server_statuses``.
 
-    After the first, a batch looks only at the servers that it has probes for and at those whose deadline it passes.
-    Time is the latest probe of the whole stream, so a replay gives the same verdicts as the live run.
+    A batch looks only at the servers that it has probes for and at those whose deadline it passes; the first also at
+    those without a status. Time is the latest probe of the whole stream, so a replay gives the live verdicts.
     """
     # Sorted files let the search for passed deadlines skip all others by their statistics.
     by_deadline = materialize(servers.startup_windows(runs).orderBy("deadline"))
     by_run = StateTable.snapshot(store, "startup_windows", by_deadline, ["run_id"])
+    version_at_start = store.latest_version("server_statuses")
+    unseen = by_deadline.join(store.read_or_empty("server_statuses", "run_id string"), "run_id", "left_anti")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         before, now = _advance_clock(store, batch, batch_id)
         probed = by_run.rows_for(batch)
         journal = Journal.extend(store, "startup_probes", ["run_id"], servers.startup_probes(batch, probed), batch_id)
         passed = by_deadline.where((before.isNull() | (F.col("deadline") > before)) & (F.col("deadline") <= now))
-        affected = probed.union(passed).distinct() if store.latest_version("server_statuses") else by_deadline
+        is_first = store.latest_version("server_statuses") == version_at_start
+        affected = union_all([probed, passed, unseen] if is_first else [probed, passed]).distinct()
         statuses = server_statuses(affected, journal.new_and_earlier_of(affected), now)
         store.upsert("server_statuses", statuses, ["run_id"], batch_id)
 
