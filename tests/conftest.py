@@ -39,6 +39,13 @@ def tiny_blocks(settings):
         yield
 
 
+@pytest.fixture
+def eight_tasks(settings):
+    """Enough shuffle partitions to see how work is spread."""
+    with settings({"spark.sql.shuffle.partitions": "8"}):
+        yield
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     """Write input tables from rows, and return their folder."""

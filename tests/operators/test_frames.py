@@ -25,7 +25,7 @@ def test_levels_follow_the_order_and_not_the_rows(spark):
     assert levels.columns == ["id", "text", "next_text"] and rows_of(levels) == [(1, None, "b"), (2, "x", None)]
 
 
-def test_one_large_count_is_expanded_by_many_tasks(spark):
+def test_one_large_count_is_expanded_by_many_tasks(spark, eight_tasks):
     counts = spark.createDataFrame([(None,), (-1,), (0,), (1,), (5000,)], "n int")
     expanded = count_up(counts, "n", "i").withColumn("task", F.spark_partition_id()).collect()
     assert sorted((row.n, row.i) for row in expanded) == [(1, 0), *((5000, i) for i in range(5000))]

@@ -26,7 +26,7 @@ def test_keys_that_would_hash_differently_are_refused(spark):
         hot_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), "id")
 
 
-def test_the_matches_of_a_key_that_is_large_on_both_sides_come_from_many_tasks(spark, tiny_blocks):
+def test_the_matches_of_a_key_that_is_large_on_both_sides_come_from_many_tasks(spark, tiny_blocks, eight_tasks):
     sizes = {"wide left": (90, 4), "wide right": (3, 70), "small": (2, 2), "unmatched": (60, 0), None: (9, 9)}
     left, right = (
         spark.createDataFrame([(key, i) for key, n in sizes.items() for i in range(n[side])], f"key string, {name} int")
