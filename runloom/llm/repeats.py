@@ -26,7 +26,7 @@ from runloom.llm.common import carried, document_key, stored, whole_text, with_c
 from runloom.llm.suffix_array import SuffixSorter
 from runloom.operators.joins import hot_join
 from runloom.operators.rows import spread
-from runloom.session import parallelism
+from runloom.session import changed_settings, parallelism
 
 DOCUMENT = ["_id", "_variant"]
 RUN = "_id long, _variant int, start int, n_windows int"
@@ -58,12 +58,13 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be between 8 and {(1 << PLACE_BITS) - SCAN_WINDOWS}")
     key = [value.alias(name) for name, value in document_key().items()]
     texts = docs.select(carried(keep), *key, whole_text().cast("binary").alias("text"))
-    runs = stored(_shared_runs(texts.drop("row"), min_bytes))
-    pieces = stored(_cut_pieces(texts.drop("row"), runs, min_bytes))
-    blocks = _deal_to_blocks(pieces, min_bytes, block_pieces)
-    originals = stored(blocks.groupBy("block").applyInArrow(lambda block: _originals(block, min_bytes), RUN))
+    with changed_settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        runs = stored(_by_document(_shared_runs(texts.drop("row"), min_bytes), "dealt", "anchor"))
+        pieces = stored(_cut_pieces(hot_join(texts.drop("row"), runs, DOCUMENT), min_bytes))
+        blocks = _deal_to_blocks(pieces, min_bytes, block_pieces)
+        originals = stored(blocks.groupBy("block").applyInArrow(lambda block: _originals(block, min_bytes), RUN))
 
-    marked = hot_join(texts, _by_document(runs, "dealt"), DOCUMENT, "left")
+    marked = hot_join(texts, runs, DOCUMENT, "left")
     marked = hot_join(marked, _by_document(originals, "originals"), DOCUMENT, "left")
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -83,13 +84,14 @@ def _shared_runs(texts: DataFrame, min_bytes: int) -> DataFrame:
     """The runs of windows whose anchor occurs more than once.
 
     An anchor that a task meets several times is known to be shared. Only one of its runs goes on to tell the
-    other tasks; the rest are salted, so that a passage in a third of all documents overloads no task.
+    other tasks; the rest are salted, so that a passage in a third of all documents overloads no task. From here on an
+    anchor only chooses a block, for which half its bits are enough.
     """
     runs = spread(texts).mapInArrow(partial(_anchored_runs, min_bytes=min_bytes), f"{RUN}, anchor long, copy int")
     salt = F.when(F.col("copy") > 1, F.hash(*DOCUMENT, "start")).otherwise(0)
     peers = Window.partitionBy("anchor", "salt")
     counted = runs.withColumn("salt", salt).withColumn("n_peers", F.count("*").over(peers))
-    return counted.where((F.col("copy") > 0) | (F.col("n_peers") > 1)).drop("copy", "salt", "n_peers")
+    return counted.where((F.col("copy") > 0) | (F.col("n_peers") > 1)).withColumn("anchor", F.hash("anchor"))
 
 
 def _anchored_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -136,17 +138,16 @@ def _by_document(runs: DataFrame, name: str, *more: str) -> DataFrame:
     return runs.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "n_windows", *more)).alias(name))
 
 
-def _cut_pieces(texts: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
-    listed = hot_join(texts, _by_document(runs, "runs", "anchor"), DOCUMENT)
+def _cut_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
     pieces = F.transform(
-        "runs",
+        "dealt",
         lambda run: F.struct(
             run.anchor.alias("anchor"),
             F.substring("text", run.start + 1, run.n_windows + min_bytes - 1).alias("piece"),
             run.start.alias("start"),
         ),
     )
-    return _earliest(listed.select(*DOCUMENT, F.inline(pieces)))
+    return _earliest(texts.select(*DOCUMENT, F.inline(pieces)))
 
 
 def _earliest(pieces: DataFrame) -> DataFrame:
