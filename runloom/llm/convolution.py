@@ -14,7 +14,8 @@ import xxhash
 
 from runloom.llm.batches import flat_bytes, from_flat_bytes, logistic, offsets_of, ranges, split_words
 
-STEM_CHARACTERS = 4
+STEM_LENGTHS = (3, 5)
+BUCKETS_PER_WORD = 2 + len(STEM_LENGTHS)
 
 # The two buckets of a word agree in so many low bits, which choose the coordinate that first carries its evidence.
 SHARED_BITS = 3
@@ -32,15 +33,15 @@ class Architecture:
     batch_size: int = 32
     learning_rate: float = 0.02
     weight_decay: float = 0.001
-    word_dropout: float = 0.3
-    prior_documents: float = 10.0
+    word_dropout: float = 0.15
+    prior_documents: float = 4.0
     seed: int = 0
 
 
 def hash_words(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Three buckets for each distinct word; which of those words stands at each place; and the words per text.
+    """The buckets of each distinct word; which of those words stands at each place; and the words per text.
 
-    Two buckets hash the word in lower case, so that one collision cannot make it look like another. The third hashes
+    Two buckets hash the word in lower case, so that one collision cannot make it look like another. The others hash
     its first letters, which lets forms unseen in training resemble their stem. Stems have the upper half of the
     buckets. Punctuation separates words.
     """
@@ -48,15 +49,20 @@ def hash_words(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarra
     blanks = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), np.uint8)
     words = split_words(from_flat_bytes(blanks[data], offsets, pa.string()))
     lower = pc.utf8_lower(words.vocabulary)
-    whole, stem = (
-        np.fromiter(map(xxhash.xxh64_intdigest, part.cast(pa.binary()).to_numpy(False)), np.uint64)
-        for part in (lower, pc.utf8_slice_codeunits(lower, 0, STEM_CHARACTERS))
+    spellings = [lower, *(pc.utf8_slice_codeunits(lower, 0, length) for length in STEM_LENGTHS)]
+    whole, *stems = (
+        np.fromiter(map(xxhash.xxh64_intdigest, it.cast(pa.binary()).to_numpy(False)), np.uint64) for it in spellings
     )
     half, again = 1 << bucket_bits - 1, whole >> 32 << SHARED_BITS | whole % (1 << SHARED_BITS)
-    buckets = np.column_stack([whole % half, again % half, half + stem % half])
+    buckets = np.column_stack([whole % half, again % half, *(half + stem % half for stem in stems)])
     return buckets.astype(np.int32), words.codes, words.counts
 
 
+def embed(table: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """The vector of each word: the sum of its buckets' rows."""
+    return sum(table.take(column, axis=0) for column in buckets.T)
+
+
 @dataclass
 class Network:
     """A column of ``filters`` spans the widest window, and is zero beyond the filter's own width."""
@@ -69,14 +75,11 @@ class Network:
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         buckets, codes, counts = hash_words(texts, len(self.embeddings).bit_length() - 1)
-        windows, bounds = self.windows(self.embed(buckets)[codes], counts)
+        windows, bounds = self.windows(embed(self.embeddings, buckets)[codes], counts)
         pooled = np.maximum.reduceat(self.filters.T @ windows.T, bounds.ravel(), axis=1)[:, ::2].T
         hidden = np.maximum(pooled + self.filter_bias, 0).astype(float)
         return pa.array(logistic(hidden @ self.output + self.output_bias))
 
-    def embed(self, buckets: np.ndarray) -> np.ndarray:
-        return sum(self.embeddings.take(column, axis=0) for column in buckets.T)
-
     def windows(self, vectors: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The window that starts at each word, and the first and end row of each text.
 
@@ -97,8 +100,9 @@ def train_network(examples: Sequence[np.ndarray], labels: np.ndarray, shape: Arc
     widths = np.repeat(shape.widths, shape.n_filters)
     inputs = np.arange(max(shape.widths) * shape.dimensions)[:, None]
     in_filter, own_coordinate = inputs < widths * shape.dimensions, inputs == np.arange(len(widths)) % shape.dimensions
+    embeddings, own_votes = _first_embeddings(examples, labels, shape, random)
     network = Network(
-        _first_embeddings(examples, labels, shape, random),
+        embeddings,
         (random.normal(own_coordinate, 0.1) * in_filter).astype(np.float32),
         random.uniform(-3, 0, len(widths)).astype(np.float32),
         *(np.zeros(size, np.float32) for size in (len(widths), 1)),
@@ -112,7 +116,8 @@ def train_network(examples: Sequence[np.ndarray], labels: np.ndarray, shape: Arc
     for step in range(1, shape.steps + 1):
         batch = random.integers(len(examples), size=shape.batch_size)
         texts = [examples[i][random.random(len(examples[i])) >= shape.word_dropout] for i in batch]
-        gradients, buckets, embedding_gradients = loss_gradients(network, texts, labels[batch])
+        left_out = np.concatenate([embed(own_votes[label], text) for text, label in zip(texts, labels[batch])])
+        gradients, buckets, embedding_gradients = loss_gradients(network, texts, labels[batch], left_out)
         gradients[0] *= in_filter
         rate = shape.learning_rate * min(1.0, 2 * (1 - (step - 1) / shape.steps))
         np.subtract.at(network.embeddings, buckets, rate * embedding_gradients[:, None, :])
@@ -125,11 +130,14 @@ def train_network(examples: Sequence[np.ndarray], labels: np.ndarray, shape: Arc
 
 
 def loss_gradients(
-    network: Network, texts: Sequence[np.ndarray], labels: np.ndarray
+    network: Network, texts: Sequence[np.ndarray], labels: np.ndarray, left_out: np.ndarray | float = 0.0
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The mean log loss's gradients for the four layers; and the buckets of the pooled words, with their gradients."""
+    """The mean log loss's gradients for the four layers; and the buckets of the pooled words, with their gradients.
+
+    ``left_out`` is taken off the words' vectors first.
+    """
     buckets, counts = np.concatenate(texts), np.array(list(map(len, texts)))
-    windows, bounds = network.windows(network.embed(buckets), counts)
+    windows, bounds = network.windows(embed(network.embeddings, buckets) - left_out, counts)
     responses = network.filters.T @ windows.T
     best = np.array([responses[:, first:end].argmax(axis=1) for first, end in bounds])
     chosen = windows[bounds[:, :1] + best]
@@ -146,21 +154,30 @@ def loss_gradients(
 
 def _first_embeddings(
     examples: Sequence[np.ndarray], labels: np.ndarray, shape: Architecture, random: np.random.Generator
-) -> np.ndarray:
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """Small random vectors, plus the bucket's smoothed log odds of the label: in one coordinate, or for a stem in all.
 
     Max pooling passes gradients to a few words of each text only. From a purely random start it would take many
     passes to come upon the handful of words that matter in a long text. Since words use different coordinates, the
     pooled maxima also tell a text with several suspicious words from a text with one.
+
+    Also returns, for each label, what one text with that label has added to a bucket. A training text is shown without
+    its own vote, as a new text would be; otherwise all rare words of a marked text would look marked.
     """
     documents = np.zeros((2, 1 << shape.bucket_bits), np.float32)
     for buckets, label in zip(examples, labels):
         documents[label, buckets.ravel()] += 1
     share = (labels.sum() + 1) / (len(labels) + 2)
     seen = np.flatnonzero(documents.any(axis=0))
-    clean, marked = np.maximum(documents[:, seen] - [[0], [1]], 0) / shape.prior_documents
-    embeddings = np.zeros((documents.shape[1], shape.dimensions), np.float32)
-    evidence = (np.log1p(marked / share) - np.log1p(clean / (1 - share))) / 2
-    carries = np.eye(shape.dimensions, dtype=bool)[seen % shape.dimensions] | (2 * seen >= len(embeddings))[:, None]
-    embeddings[seen] = random.normal(evidence[:, None] * carries, 0.02)
-    return embeddings
+    carries = np.eye(shape.dimensions, dtype=bool)[seen % shape.dimensions] | (2 * seen >= documents.shape[1])[:, None]
+
+    def evidence(counts: np.ndarray) -> np.ndarray:
+        clean, marked = np.maximum(counts, 0) / shape.prior_documents
+        return (np.log1p(marked / share) - np.log1p(clean / (1 - share))).astype(np.float32)[:, None] / 2 * carries
+
+    embeddings, *own_votes = np.zeros((3, documents.shape[1], shape.dimensions), np.float32)
+    embeddings[seen] = evidence(documents[:, seen])
+    for votes, one_text in zip(own_votes, np.eye(2, dtype=np.float32)):
+        votes[seen] = embeddings[seen] - evidence(documents[:, seen] - one_text[:, None])
+    embeddings[seen] += 0.02 * random.standard_normal(carries.shape, np.float32)
+    return embeddings, own_votes

@@ -10,8 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runloom.llm.batches import map_texts, offsets_of
-from runloom.llm.common import binary_labels, carried, document_key, readable, stored, whole_text, with_carried
-from runloom.llm.convolution import Architecture, Network, hash_words, train_network
+from runloom.llm.common import (
+    binary_labels,
+    carried,
+    document_key,
+    hash_sample,
+    readable,
+    stored,
+    whole_text,
+    with_carried,
+)
+from runloom.llm.convolution import BUCKETS_PER_WORD, Architecture, Network, hash_words, train_network
 from runloom.operators.joins import hot_join
 from runloom.operators.rows import spread
 
@@ -47,8 +56,8 @@ def fit_toxicity_classifier(
 
     chosen, shares = [], {}
     for kind in available:
-        first = candidates.where(F.col("label") == kind).where(F.col("size") <= limits.text_bytes)
-        rows = first.orderBy(F.xxhash64(*key)).limit(limits.documents).collect()
+        own = candidates.where((F.col("label") == kind) & (F.col("size") <= limits.text_bytes))
+        rows = hash_sample(own, limits.documents, *key).collect()
         fitting = list(takewhile(lambda total: total <= limits.text_bytes, accumulate(row["size"] for row in rows)))
         chosen += [(row["_id"], row["_variant"], kind) for row in rows[: len(fitting)]]
         shares[kind] = (len(fitting) + 1) / (available[kind] + 1)
@@ -62,7 +71,7 @@ def fit_toxicity_classifier(
     hashed = sample.select(*key, "label", map_texts(readable(F.col("text")), buckets_of, "binary").alias("buckets"))
     examples = sorted(stored(hashed).toLocalIterator())
     network = train_network(
-        [np.frombuffer(row["buckets"], np.int32).reshape(-1, 3) for row in examples],
+        [np.frombuffer(row["buckets"], np.int32).reshape(-1, BUCKETS_PER_WORD) for row in examples],
         np.array([row["label"] for row in examples], int),
         shape,
     )
@@ -90,7 +99,8 @@ def flag_toxic(
     rows get the same result, and an empty table gives an empty result.
     """
     score = toxicity(F.col("text"), network).alias("score")
-    scored = stored(spread(docs).select(carried(keep), F.col("doc_id").cast("long"), F.col("lang").cast("string"), score))
+    keys = F.col("doc_id").cast("long"), F.col("lang").cast("string")
+    scored = stored(spread(docs).select(carried(keep), *keys, score))
     labelled = hot_join(scored, binary_labels(labels, label), "doc_id")
     judged = (
         hot_join(scored, stored(language_thresholds(labelled, default_threshold)), "lang", "left")
