@@ -1,8 +1,10 @@
 """Mix a corpus to target weights of domains to which its documents belong only in part.
 
 A classifier learned from a labelled table gives every document a posterior over the domains. A document that is drawn
-at the rate ``r`` is expected to give ``r * tokens * posterior`` tokens to each. Projected gradient descent then fits one
-non-negative rate per document, by least squares between these totals and the targets. Only built-in functions are used.
+at the rate ``r`` is expected to give ``r * tokens * posterior`` tokens to each. Projected gradient descent then fits
+one non-negative rate per document, by least squares between these totals and the targets.
+
+Only built-in functions are used.
 """
 
 import math
@@ -12,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runloom.llm.common import carried, document_key, once, stored, whole_text, with_carried, words_of
+from runloom.llm.common import carried, document_key, hash_sample, once, stored, whole_text, with_carried, words_of
 from runloom.operators.rows import spread
 
 
@@ -65,8 +67,8 @@ def fit_domain_classifier(
     """
     domain = F.col("domain").cast("string")
     named = F.when(domain.isin(*domains), domain).alias("domain")
-    sample = labels.dropna(subset=["doc_id", "domain"]).select("doc_id", named).distinct()
-    sample = sample.orderBy(F.xxhash64("doc_id"), "domain").limit(max_rows)
+    usable = stored(labels.dropna(subset=["doc_id", "domain"]).select("doc_id", named).distinct())
+    sample = hash_sample(usable, max_rows, "doc_id", "domain")
     examples = spread(docs).select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
     counts = (
         examples.select("domain", F.posexplode_outer(words_of(F.col("text"))).alias("place", "word"))
