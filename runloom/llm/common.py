@@ -1,12 +1,15 @@
 """Column expressions and storage shared by the corpus operators."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.session import changed_settings
-from runloom.sources.scratch import materialize
+from runloom.sources.scratch import materialize, scratch_scope
 
 WORD = r"[^\x20\x09-\x0D]+"
 LARGEST_ID = 2**63 - 1
@@ -25,6 +28,14 @@ def stored(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Tables ``stored`` within this context go when it is left. It gives a function to store those that should stay."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        yield partial(outside.run, stored)
+
+
 def whole_text() -> Column:
     """The column ``text``, null as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
