@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runloom.llm.batches import map_texts
-from runloom.llm.common import document_key, once, readable, stored, words_of
+from runloom.llm.common import document_key, hash_sample, once, readable, stored, words_of
 from runloom.llm.pii_examples import planted_examples
 from runloom.llm.pii_patterns import Span, pattern_spans
 from runloom.llm.pii_tagger import ANCHOR, Tagger, train_tagger
@@ -28,8 +28,8 @@ def fit_tagger(docs: DataFrame, sample_documents: int = 1000, n_examples: int =
 
     For an empty table, random letters serve as passages. Those who have annotated texts use ``train_tagger`` instead.
     """
-    draw = F.xxhash64(*document_key().values())
-    sample = docs.select(draw.alias("draw"), "text").orderBy("draw").limit(sample_documents)
+    drawn = docs.select(F.xxhash64(*document_key().values()).alias("draw"), "text")
+    sample = hash_sample(drawn, sample_documents, "draw")
     plain = F.filter(words_of(readable(F.col("text"))), lambda word: word.rlike(PLAIN_WORD))
 
     def passage(words: Column) -> Column:
