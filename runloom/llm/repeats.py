@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runloom.llm.batches import byte_lengths, flat_bytes, from_flat_bytes, offsets_of, ranges, slices, starts_run
-from runloom.llm.common import carried, document_key, stored, whole_text, with_carried
+from runloom.llm.common import carried, document_key, passing_tables, stored, whole_text, with_carried
 from runloom.llm.suffix_array import SuffixSorter
 from runloom.operators.joins import hot_join
 from runloom.operators.rows import spread
@@ -60,7 +60,8 @@ def remove_repeats(
     texts = docs.select(carried(keep), *key, whole_text().cast("binary").alias("text"))
     with changed_settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
         runs = stored(_by_document(_shared_runs(texts.drop("row"), min_bytes), "dealt", "anchor"))
-        pieces = stored(_cut_pieces(hot_join(texts.drop("row"), runs, DOCUMENT), min_bytes))
+        with passing_tables(docs.sparkSession) as lasting:
+            pieces = lasting(_cut_pieces(stored(hot_join(texts.drop("row"), runs, DOCUMENT)), min_bytes))
         blocks = _deal_to_blocks(pieces, min_bytes, block_pieces)
         originals = stored(blocks.groupBy("block").applyInArrow(lambda block: _originals(block, min_bytes), RUN))
 
@@ -95,7 +96,7 @@ def _shared_runs(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _anchored_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """All runs of the texts. ``copy`` numbers from 1 the runs of an anchor that recurs in its batch, else it is 0."""
+    """All runs of the texts. ``copy`` is 0 for an anchor that is alone in its batch, else 1 once and then 2."""
     for batch in batches:
         data, offsets = flat_bytes(batch["text"])
         found = [_scan(data, offsets, start, min_bytes) for start in range(0, len(data) - min_bytes + 1, SCAN_WINDOWS)]
