@@ -4,7 +4,8 @@ No n-gram is pruned, so the whole automaton is as large as the corpus and is nev
 
 1. The documents are cut into *blocks* of bounded size.
 2. Each block sends its distinct n-grams, with their training counts, to the shards that own them. A frequent n-gram
-   is sent once per block. The shards add up and answer with the counts over the whole corpus.
+   is sent once per block. The shards add up and answer with the counts over the whole corpus. If there are too many
+   blocks for each to address every shard, the requests are merged on their way in a tree of *relays*.
 3. With the answers, a block builds the part of the automaton that its texts can reach, and walks it.
 
 The smoothing is that of MacKay and Peto: after a history ``h``, a word has the probability
@@ -25,15 +26,14 @@ import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from runloom.llm.backoff import END, BackoffAutomaton, Ngrams, Smoothing, Unigrams, find_ngrams
 from runloom.llm.batches import byte_lengths, offsets_of, ranges, slices, split_words, starts_run
-from runloom.llm.common import carried, stored, whole_text, with_carried
+from runloom.llm.common import carried, passing_tables, stored, whole_text, with_carried
 from runloom.operators.rows import spread, union_all
-from runloom.session import parallelism
 
-BLOCK = "is_training array<boolean>, tokens binary, hashes binary, n_tokens long, n_training long"
+BLOCK = "is_training array<boolean>, tokens binary, hashes binary, n_training long"
 REQUEST = "shard int, block long, hashes binary, counts binary"
 ANSWER = "shard int, block long, counts binary, n_seen long"
 SCORES = "held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -62,6 +62,7 @@ def score_documents(
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = 4 << 20,
+    fan_in: int = 512,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Learn from the documents for which ``is_training`` is true, and score all of them.
@@ -74,17 +75,17 @@ def score_documents(
     ``is_training`` means held out. Repeated rows each count and are each scored. Without training documents every
     token is the unknown word, and both scores are 0. An empty table gives an empty result.
     """
-    if order < 2:
-        raise ValueError("the order must be 2 at least")
-    texts = spread(docs).select(carried(keep), is_training.eqNullSafe(True).alias("is_training"), whole_text().alias("text"))
+    if order < 2 or fan_in < 2:
+        raise ValueError("the order and the fan-in must be 2 at least")
+    learned = is_training.eqNullSafe(True).alias("is_training")
+    texts = spread(docs).select(carried(keep), learned, whole_text().alias("text"))
     row_type = texts.schema["row"].dataType
     packed = texts.mapInArrow(partial(_pack_blocks, size=block_bytes), _with_field("rows", ArrayType(row_type), BLOCK))
     blocks = stored(packed.withColumn("block", F.monotonically_increasing_id()))
     n_blocks, n_training = blocks.agg(F.count("*"), F.zeroifnull(F.sum("n_training"))).first()
 
-    answers = [_corpus_counts(blocks, length, max(n_blocks, 1)) for length in range(1, order + 1)]
-    by_shard = answers[0].groupBy("shard").agg(F.max("n_seen").alias("n_seen"))
-    unigrams = Unigrams(n_training, by_shard.agg(F.zeroifnull(F.sum("n_seen"))).first()[0])
+    answers, n_seen = zip(*(_corpus_counts(blocks, length, n_blocks, fan_in) for length in range(1, order + 1)))
+    unigrams = Unigrams(n_training, n_seen[0])
 
     counts = union_all(answer.withColumn("length", F.lit(length)) for length, answer in enumerate(answers, 1))
     scored = (
@@ -117,65 +118,104 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
                     "is_training": [is_training],
                     "tokens": [_pack(tokens)],
                     "hashes": [_pack(np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64))],
-                    "n_tokens": [len(tokens)],
                     "n_training": [(words.counts + 1)[is_training].sum()],
                 }
             )
 
 
-def _corpus_counts(blocks: DataFrame, length: int, n_shards: int) -> DataFrame:
-    """For each block and shard, the corpus counts of the block's n-grams of one length, in the order of their hashes."""
-    requests = blocks.drop("rows").mapInArrow(partial(_requests, length=length, n_shards=n_shards), REQUEST)
-    dealt = requests.repartitionById(min(n_shards, parallelism(blocks.sparkSession)), "shard")
-    return stored(dealt.groupBy("shard").applyInArrow(_answers, ANSWER))
+def _corpus_counts(blocks: DataFrame, length: int, n_blocks: int, fan_in: int) -> tuple[DataFrame, int]:
+    """The answers to all blocks about their n-grams of one length, and the number of such n-grams in training."""
+    n_shards = max(1, min(n_blocks, fan_in))
+    requests = blocks.drop("rows").mapInArrow(partial(_block_requests, length=length, n_shards=n_shards), REQUEST)
+    return _answer(requests, n_shards, n_blocks, fan_in)
 
 
-def _requests(batches: Iterator[pa.RecordBatch], length: int, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """A block's distinct n-grams with its own training counts. Each shard owns a range of hashes."""
+def _answer(requests: DataFrame, n_shards: int, n_senders: int, fan_in: int) -> tuple[DataFrame, int]:
+    """Give each request the totals of its hashes, and count the hashes whose total is not 0.
+
+    Each shard is asked by ``n_senders``. If those are more than ``fan_in``, relays each merge that many requests and
+    ask finer shards in turn. So every task handles about one block's worth of n-grams, whatever the corpus's size.
+    """
+    if n_senders <= fan_in:
+        shards = requests.repartitionById(n_shards, "shard").groupBy("shard")
+        answers = stored(shards.applyInArrow(lambda asked: _answers(asked), ANSWER))
+        by_shard = answers.groupBy("shard").agg(F.max("n_seen").alias("n_seen"))
+        return answers, by_shard.agg(F.zeroifnull(F.sum("n_seen"))).first()[0]
+
+    n_relays = math.ceil(n_senders / fan_in)
+    n_finer = n_shards * min(n_relays, fan_in)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        hashes, counts, _ = _merge(asked)
+        return pa.table(_requests(asked["relay"][0], hashes, counts, n_finer))
+
+    with passing_tables(requests.sparkSession) as lasting:
+        relay = F.col("shard").cast("long") * n_relays + F.pmod(F.xxhash64("block"), F.lit(n_relays))
+        relays = stored(requests.withColumn("relay", relay)).groupBy("relay")
+        totals, n_seen = _answer(relays.applyInArrow(pass_on, REQUEST), n_finer, n_relays, fan_in)
+        return lasting(relays.cogroup(totals.groupBy("block")).applyInArrow(_answers, ANSWER)), n_seen
+
+
+def _block_requests(batches: Iterator[pa.RecordBatch], length: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams, with its own training counts."""
     for batch in batches:
         for row in range(len(batch)):
             block = Block.unpack(batch, row)
             ngrams = find_ngrams(block.tokens, block.hashes, length)
             counted = ngrams.in_document & np.repeat(block.is_training, block.lengths())
-            counts = np.bincount(ngrams.ending_at[counted], minlength=len(ngrams.hashes)).astype(np.uint32)
-            shard = ((ngrams.hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
-            first = np.flatnonzero(starts_run(shard))
-            yield pa.record_batch(
-                {
-                    "shard": shard[first],
-                    "block": pa.repeat(batch["block"][row], len(first)),
-                    "hashes": list(map(_pack, np.split(ngrams.hashes, first[1:]))),
-                    "counts": list(map(_pack, np.split(counts, first[1:]))),
-                }
-            )
+            counts = np.bincount(ngrams.ending_at[counted], minlength=len(ngrams.hashes))
+            yield _requests(batch["block"][row], ngrams.hashes, counts, n_shards)
+
+
+def _requests(sender: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """Cut sorted hashes and their counts into one request per shard; each shard owns a range of hashes."""
+    shard = ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
+    first = np.flatnonzero(starts_run(shard))
+    return pa.record_batch(
+        {
+            "shard": shard[first],
+            "block": pa.repeat(sender, len(first)),
+            "hashes": list(map(_pack, np.split(hashes, first[1:]))),
+            "counts": list(map(_pack, np.split(counts, first[1:]))),
+        }
+    )
 
 
-def _answers(requests: pa.Table) -> pa.Table:
-    """Add up the requests to one shard, and give each its totals. ``n_seen`` counts the shard's training n-grams."""
+def _merge(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct hashes of some requests, their summed counts, and where each request's own are among them."""
     asked = [_unpack(blob, np.uint64) for blob in requests["hashes"]]
-    counts = np.concatenate([_unpack(blob, np.uint32) for blob in requests["counts"]])
     hashes = np.concatenate(asked)
     order = np.argsort(hashes)
-    first = np.flatnonzero(starts_run(hashes[order]))
-    totals = np.add.reduceat(counts[order], first, dtype=np.int64)
-    answers = np.empty(len(order), np.int64)
-    answers[order] = np.repeat(totals, np.diff(first, append=len(order)))
+    is_first = starts_run(hashes[order])
+    places = np.empty(len(order), np.int64)
+    places[order] = np.cumsum(is_first) - 1
+    counts = np.add.reduceat(_all_counts(requests)[order], np.flatnonzero(is_first))
+    return hashes[order[is_first]], counts, np.split(places, np.cumsum(list(map(len, asked)))[:-1])
+
+
+def _answers(requests: pa.Table, from_finer_shards: pa.Table | None = None) -> pa.Table:
+    """Answer requests with their own sums or, at a relay, with the totals that came back for them."""
+    _, sums, places = _merge(requests)
+    totals = sums if from_finer_shards is None else _all_counts(from_finer_shards.sort_by("shard"))
     return pa.table(
         {
             "shard": requests["shard"],
             "block": requests["block"],
-            "counts": list(map(_pack, np.split(answers, np.cumsum(list(map(len, asked)))[:-1]))),
-            "n_seen": np.full(len(asked), np.count_nonzero(totals)),
+            "counts": [_pack(totals[own]) for own in places],
+            "n_seen": np.full(len(places), np.count_nonzero(totals)),
         }
     )
 
 
+def _all_counts(messages: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpack(blob, np.int64) for blob in messages["counts"]])
+
+
 def _score_block(packed: pa.Table, answers: pa.Table, order: int, unigrams: Unigrams, smoothing: Smoothing) -> pa.Table:
     block = Block.unpack(packed, 0)
 
     def level(length: int) -> tuple[Ngrams, np.ndarray]:
-        blobs = answers.filter(pc.field("length") == length).sort_by("shard")["counts"]
-        counts = np.concatenate([_unpack(blob, np.int64) for blob in blobs])
+        counts = _all_counts(answers.filter(pc.field("length") == length).sort_by("shard"))
         return find_ngrams(block.tokens, block.hashes, length), counts
 
     levels = [level(length) for length in range(1, order + 1)]
@@ -195,7 +235,7 @@ def _score_block(packed: pa.Table, answers: pa.Table, order: int, unigrams: Unig
     )
 
 
-def _with_field(name: str, kind, others: str) -> StructType:
+def _with_field(name: str, kind: DataType, others: str) -> StructType:
     return StructType([StructField(name, kind), *StructType.fromDDL(others)])
 
 

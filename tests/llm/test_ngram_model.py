@@ -9,12 +9,12 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashi
 from tests.support import assert_same_rows, rows_of
 
 
-@pytest.mark.parametrize("order, block_bytes", [(2, 4 << 20), (3, 600), (4, 5000)])
-def test_the_automaton_gives_the_probabilities_of_the_formula(spark, order, block_bytes):
+@pytest.mark.parametrize("order, block_bytes, fan_in", [(2, 600, 3), (3, 600, 512), (4, 4 << 20, 512)])
+def test_the_automaton_gives_the_probabilities_of_the_formula(spark, order, block_bytes, fan_in):
     random = Random(order)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(random, random.randint(1, 150)) for _ in range(40)), prose(random, 30_000)]
     docs = with_clashing_columns(documents(spark, texts))
-    result = score_documents(docs, F.col("doc_id") % 3 != 0, order, block_bytes=block_bytes)
+    result = score_documents(docs, F.col("doc_id") % 3 != 0, order, block_bytes=block_bytes, fan_in=fan_in)
     model = NgramModel([text for number, text in enumerate(texts) if number % 3], order)
     assert_same_rows(result.collect(), [(n, n % 3 == 0, *model.scores(text)) for n, text in enumerate(texts)])
 
