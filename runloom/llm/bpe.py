@@ -6,6 +6,7 @@ is merged by the rules when it is met. The lexicon decides only how fast encodin
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,13 @@ from runloom.sources.scratch import ship_file
 
 MAX_WORD_BYTES = 48
 
+# Only words with a large enough share of the corpus compete for the lexicon: at most so many for each place in it.
+CONTENDERS_PER_PLACE = 50
+
 # The larger a slice of texts, the fewer times the same word is looked up.
 ENCODE_BYTES = 4 << 20
 DECODE_IDS = 1 << 18
+ENTRIES_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -70,18 +75,12 @@ def build_encoder(docs: DataFrame, rules: MergeRules, lexicon_words: int = 200_0
     lexicon, with which every word is merged by the rules. Only the column ``text`` is read.
     """
     counts = spread(docs).select(readable(F.col("text")).alias("text")).mapInArrow(_count_words, "word string, n long")
-    frequent = (
-        counts.where(F.octet_length("word") <= MAX_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_count)
-        .orderBy(F.desc("n"), "word")
-        .limit(lexicon_words)
-    )
-    words = [word for word, _ in stored(frequent).collect()]
-    lengths, ids = rules.encode_words(words)
-    encoded = pa.ListArray.from_arrays(offsets_of(lengths), ids).to_pylist()
-    lexicon = compile_transducer({word.encode(): tuple(own) for word, own in zip(words, encoded)})
+    totals = counts.where(F.octet_length("word") <= MAX_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
+    repeated = stored(totals.where(F.col("n") >= min_count))
+    n_occurrences = repeated.agg(F.zeroifnull(F.sum("n"))).first()[0]
+    contenders = repeated.where(F.col("n") >= n_occurrences / max(1, CONTENDERS_PER_PLACE * lexicon_words))
+    frequent = stored(contenders.orderBy(F.desc("n"), "word").limit(lexicon_words))
+    lexicon = compile_transducer(_entries(frequent.toArrow()["word"].to_pylist(), rules))
     return Encoder(rules, ship_file(docs.sparkSession, lexicon, ".npy"))
 
 
@@ -108,6 +107,15 @@ def _decode(ids: pa.Array, tokens: pa.Array) -> Iterator[pa.Array]:
         yield pc.binary_join(pa.ListArray.from_arrays(offsets, found.drop_null()), " ")
 
 
+def _entries(words: list[str], rules: MergeRules) -> dict[bytes, tuple[int, ...]]:
+    entries = {}
+    for some in batched(words, ENTRIES_AT_ONCE):
+        lengths, ids = rules.encode_words(some)
+        encoded = pa.ListArray.from_arrays(offsets_of(lengths), ids).to_pylist()
+        entries |= {word.encode(): tuple(own) for word, own in zip(some, encoded)}
+    return entries
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_words(batch["text"])
