@@ -1,19 +1,22 @@
 """Exact top-k search by inner product.
 
-The queries are dealt into blocks and the candidates into shards. A task multiplies one block with one shard and keeps
-each query's best few of that tile. The lists of a query are then merged in a tree, a bounded number at a time. Neither
-side is broadcast, so both may be of any size.
+The queries are dealt into blocks and the candidates into shards. Every block has to meet every shard, so both are made
+as large as a task can hold, which keeps their copies few. A task multiplies one block with one shard, tile by tile, and
+keeps each query's best few. The lists of a query are then merged in a tree, a bounded number at a time. Neither side is
+broadcast, so both may be of any size.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runloom.llm.batches import offsets_of
+from runloom.llm.batches import offsets_of, ranges
 from runloom.llm.common import stored
 from runloom.session import parallelism
 
@@ -24,12 +27,28 @@ LARGEST_SCORE = 2**63 - 2
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many queries and candidates make a tile, and how many lists are merged at once."""
+    """The ``queries`` and ``candidates`` of a tile, the ``numbers`` in a block or shard, the lists merged at once."""
 
-    queries: int = 512
-    candidates: int = 4096
+    queries: int = 256
+    candidates: int = 2048
+    numbers: int = 1 << 22
     fan_in: int = 16
 
+    def grid(self, queries: DataFrame, candidates: DataFrame) -> tuple[int, int]:
+        """The fewest blocks and shards that fit into tasks. If cores would idle, shards shrink, down to a tile."""
+        extent = F.count("*"), F.zeroifnull(F.sum(F.size("vector") + 1))
+        (_, in_queries), (n_candidates, in_candidates) = queries.agg(*extent).first(), candidates.agg(*extent).first()
+        n_blocks = max(1, math.ceil(in_queries / self.numbers))
+        for_cores = min(queries.sparkSession.sparkContext.defaultParallelism / n_blocks, n_candidates / self.candidates)
+        return n_blocks, math.ceil(max(1, in_candidates / self.numbers, for_cores))
+
+
+class Tile(NamedTuple):
+    """Some vectors as the rows of a matrix, in the order of their ids."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``: each component ``x`` of ``embedding`` as the integer ``floor(scale * x)``.
@@ -53,8 +72,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = Ti
     """
     if k < 1 or tiling.fan_in < 2:
         raise ValueError("k must be 1 at least, and the fan-in 2")
-    n_blocks = max(1, math.ceil(queries.count() / tiling.queries))
-    n_shards = max(1, math.ceil(candidates.count() / tiling.candidates))
+    n_blocks, n_shards = tiling.grid(queries, candidates)
     n_tasks = min(n_blocks * n_shards, parallelism(queries.sparkSession))
 
     def by_tile(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
@@ -66,7 +84,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = Ti
 
     blocks = by_tile(queries, "block", n_blocks, "shard", n_shards)
     shards = by_tile(candidates, "shard", n_shards, "block", n_blocks)
-    lists = blocks.cogroup(shards).applyInArrow(lambda block, shard: _search_tile(block, shard, k), TOP_LISTS)
+    lists = blocks.cogroup(shards).applyInArrow(lambda block, shard: _search(block, shard, k, tiling), TOP_LISTS)
     while n_shards > 1:
         best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
         parent = F.floor(F.col("shard") / tiling.fan_in).alias("shard")
@@ -77,23 +95,53 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = Ti
     return hits.select("query_id", rank.alias("rank"), "hit.vec_id", score.alias("score"))
 
 
-def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+def _search(block: pa.Table, shard: pa.Table, k: int, tiling: Tiling) -> pa.Table:
     """The best hits of each query of a block among the candidates of a shard."""
-    shard = shard.sort_by("vec_id")
-    query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    costs = -_inner_products(_matrix(block["vector"]), _matrix(shard["vector"]))
-    is_other = query_ids[:, None] != ids
-    costs[~is_other] = LARGEST_SCORE + 1
-    chosen = is_other
-    if k < len(ids):
-        limit = np.partition(costs, k - 1, axis=1)[:, [k - 1]]
-        better, tied = costs < limit, costs == limit
-        chosen &= better | tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - better.sum(axis=1, keepdims=True))
-    rows, columns = np.nonzero(chosen)
-    columns = columns[np.lexsort((costs[rows, columns], rows))]
-    hits = pa.StructArray.from_arrays([costs[rows, columns], ids[columns]], ["cost", "vec_id"])
-    lists = pa.ListArray.from_arrays(offsets_of(chosen.sum(axis=1)), hits)
-    return pa.table({"query_id": block["vec_id"], "shard": block["shard"], "hits": lists})
+    candidates, queries = list(_tiles(shard, tiling.candidates)), list(_tiles(block, tiling.queries))
+    query_ids = pa.chunked_array([tile.ids for tile in queries], pa.int64())
+    hit = pa.struct({"cost": pa.int64(), "vec_id": pa.int64()})
+    hits = pa.chunked_array([_top_lists(tile, candidates, k) for tile in queries], pa.list_(hit))
+    return pa.table({"query_id": query_ids, "shard": block["shard"], "hits": hits}).combine_chunks()
+
+
+def _tiles(vectors: pa.Table, size: int) -> Iterator[Tile]:
+    """Tiles of at most ``size`` vectors of like length, so that one very long vector pads no others."""
+    vectors = vectors.sort_by("vec_id")
+    magnitudes = np.frexp(vectors["vector"].combine_chunks().value_lengths().to_numpy())[1]
+    for magnitude in np.unique(magnitudes):
+        rows = np.flatnonzero(magnitudes == magnitude)
+        for start in range(0, len(rows), size):
+            some = vectors.take(rows[start : start + size])
+            yield Tile(some["vec_id"].to_numpy(), _matrix(some["vector"]))
+
+
+def _top_lists(queries: Tile, candidates: Sequence[Tile], k: int) -> pa.Array:
+    """Each query's ``k`` best hits, in order. The worst hit of a full list is the limit for the following tiles."""
+    rows = costs = ids = np.empty(0, np.int64)
+    limits = np.full(len(queries.ids), LARGEST_SCORE)
+    for tile in candidates:
+        rows, costs, ids = map(np.concatenate, zip((rows, costs, ids), _select(queries, tile, limits, k)))
+        order, counts = np.lexsort((ids, costs, rows)), np.bincount(rows, minlength=len(limits))
+        starts, is_full = offsets_of(counts)[:-1], counts >= k
+        limits[is_full] = costs[order[starts[is_full] + k - 1]]
+        best = order[ranges(starts, np.minimum(counts, k))]
+        rows, costs, ids = rows[best], costs[best], ids[best]
+    hits = pa.StructArray.from_arrays([costs, ids], ["cost", "vec_id"])
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(limits))), hits)
+
+
+def _select(queries: Tile, candidates: Tile, limits: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The row, cost and id of the hits of one tile: for each query the ``k`` best within its limit."""
+    costs = -_inner_products(queries.matrix, candidates.matrix)
+    costs[np.intersect1d(queries.ids, candidates.ids, return_indices=True)[1:]] = LARGEST_SCORE + 1
+    chosen = costs <= limits[:, None]
+    if len(crowded := np.flatnonzero(np.count_nonzero(chosen, axis=1) > k)):
+        own = costs[crowded]
+        last = np.partition(own, k - 1, axis=1)[:, [k - 1]]
+        better, tied = own < last, own == last
+        chosen[crowded] = better | tied & (tied.cumsum(axis=1, dtype=np.int32) <= k - better.sum(axis=1, keepdims=True))
+    rows, columns = np.divmod(np.flatnonzero(chosen), len(candidates.ids))
+    return rows, costs[rows, columns], candidates.ids[columns]
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

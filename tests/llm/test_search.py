@@ -10,7 +10,7 @@ from tests.support import rows_of
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
 
-@pytest.mark.parametrize("tiling", [Tiling(), Tiling(queries=4, candidates=7, fan_in=3)])
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(4, 7), Tiling(queries=2, candidates=3, numbers=24, fan_in=3)])
 def test_any_tiling_gives_the_brute_force_result_with_ties_to_the_smaller_id(spark, tiling):
     random = Random(0)
     rows = {number: random.choices([-1, 0, 1], k=random.choice([0, 2, 3, 3, 3])) for number in range(-20, 100)}
@@ -39,6 +39,16 @@ def test_large_scores_are_exact_up_to_the_limit(spark):
     assert rows_of(top_k(vectors.where("vec_id = 0"), vectors, 2)) == [(0, 1, 2, LARGEST_SCORE), (0, 2, 1, 2**62 - 1)]
 
 
+def test_blocks_and_shards_are_as_few_as_tasks_can_hold(spark):
+    vectors = spark.range(200_000).selectExpr("id as vec_id", "array_repeat(id, 9) as vector")
+    assert Tiling(numbers=100_000).grid(vectors.where("vec_id % 10 = 0"), vectors) == (2, 20)
+
+
+def test_a_very_long_vector_pads_no_others(spark):
+    vectors = spark.range(5000).selectExpr("id as vec_id", "array_repeat(id + 1, if(id < 2, 1000000, 2)) as vector")
+    assert rows_of(top_k(vectors.where("vec_id = 0"), vectors, 2)) == [(0, 1, 1, 2_000_000), (0, 2, 4999, 10_000)]
+
+
 def test_an_empty_side_gives_no_rows(spark):
     vectors = quantize(spark.createDataFrame([(1, [1.0]), (2, [1.0])], EMBEDDINGS))
     nothing = quantize(spark.createDataFrame([], EMBEDDINGS))
