@@ -59,7 +59,8 @@ def remove_repeats(
     key = [value.alias(name) for name, value in document_key().items()]
     texts = docs.select(carried(keep), *key, whole_text().cast("binary").alias("text"))
     with changed_settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-        runs = stored(_by_document(_shared_runs(texts.drop("row"), min_bytes), "dealt", "anchor"))
+        with passing_tables(docs.sparkSession) as lasting:
+            runs = lasting(_by_document(_shared_runs(texts.drop("row"), min_bytes), "dealt", "anchor"))
         with passing_tables(docs.sparkSession) as lasting:
             pieces = lasting(_cut_pieces(stored(hot_join(texts.drop("row"), runs, DOCUMENT)), min_bytes))
         blocks = _deal_to_blocks(pieces, min_bytes, block_pieces)
@@ -87,8 +88,12 @@ def _shared_runs(texts: DataFrame, min_bytes: int) -> DataFrame:
     An anchor that a task meets several times is known to be shared. Only one of its runs goes on to tell the
     other tasks; the rest are salted, so that a passage in a third of all documents overloads no task. From here on an
     anchor only chooses a block, for which half its bits are enough.
+
+    Which runs are salted depends on the order of the texts, which may change when a lost task is repeated. They are
+    therefore stored before the shuffle; otherwise a run could move to a partition that is already done, and be lost.
     """
-    runs = spread(texts).mapInArrow(partial(_anchored_runs, min_bytes=min_bytes), f"{RUN}, anchor long, copy int")
+    scan = partial(_anchored_runs, min_bytes=min_bytes)
+    runs = stored(spread(texts).mapInArrow(scan, f"{RUN}, anchor long, copy int"))
     salt = F.when(F.col("copy") > 1, F.hash(*DOCUMENT, "start")).otherwise(0)
     peers = Window.partitionBy("anchor", "salt")
     counted = runs.withColumn("salt", salt).withColumn("n_peers", F.count("*").over(peers))
