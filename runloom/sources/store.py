@@ -119,19 +119,30 @@ class Store:
         latest = self._manifest(name, self.resolve(name))
         return self._load(name, replace(latest, parts=latest.parts[-1:]))
 
-    def publish(
+    def save(
         self,
         name: str,
         df: DataFrame,
         file_type: str = "parquet",
         partition_by: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Make ``df`` the dataset's whole next version, and return that version as read from its files."""
+    ) -> Manifest:
+        """Make ``df`` the dataset's whole next version."""
         manifest = Manifest(self.latest_version(name) + 1, [], file_type, df.schema.jsonValue(), bucket_by=bucket_by)
         manifest = self._with_part(name, manifest, df, partition_by)
         self._commit(name, manifest)
-        return self._load(name, manifest)
+        return manifest
+
+    def publish(
+        self,
+        name: str,
+        df: DataFrame,
+        file_type: str = "parquet",
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """``save`` a version, and return it as read from its files."""
+        return self._load(name, self.save(name, df, file_type, partition_by, bucket_by))
 
     def publish_all(self, **datasets: DataFrame) -> list[DataFrame]:
         """Publish several independent datasets as Parquet, side by side."""

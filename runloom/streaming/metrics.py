@@ -13,7 +13,7 @@ from runloom.operators.quantiles import exact_quantiles
 from runloom.operators.rows import union_all
 from runloom.plans.sweeps.trials import is_alive, loss, objective_rows, read_study, reports_of
 from runloom.session import is_small
-from runloom.sources.scratch import materialize, reusable
+from runloom.sources.scratch import reusable
 from runloom.sources.store import Store
 from runloom.streaming.runner import ReplayConfig, batch_writer, replay, without_repeats
 from runloom.streaming.state import Journal, StateTable
@@ -108,15 +108,16 @@ def closing_records(trials: DataFrame, states: DataFrame) -> DataFrame:
 
 def follow_run_lifecycle(points: DataFrame, trials: DataFrame, store: Store) -> DataStreamWriter:
     """Keep every trial's state in ``trial_states``, and one record per closed trial in ``closing_records``."""
-    trials = materialize(trials.select("run_id", "metric", "sign", "state"))
+    known = StateTable.snapshot(store, "known_trials", trials.select("run_id", "metric", "sign", "state"), ["run_id"])
+    trials = store.read(known.name)
     states = StateTable(store, "trial_states", LIFECYCLE_STATE, ["run_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        values = objective_rows(batch, trials).select("run_id", "sign", "step", "value")
+        values = objective_rows(batch, known.rows_for(batch)).select("run_id", "sign", "step", "value")
         journal = Journal.extend(store, "trial_values", ["run_id"], values, batch_id)
         changed = states.upsert(advance_lifecycles(states, journal), batch_id)
         # Trials that end without ever logging get their record with the first batch.
-        affected = trials.join(changed, "run_id", "left_semi") if store.latest_version("closing_records") else trials
+        affected = known.rows_for(changed) if store.latest_version("closing_records") else trials
         store.upsert("closing_records", closing_records(affected, changed), ["run_id"], batch_id)
 
     return batch_writer(new_points(points, trials), store, "run_lifecycle", apply)
@@ -167,17 +168,18 @@ def advance_verdicts(states: StateTable, journal: Journal) -> DataFrame:
 
 def follow_pruning(points: DataFrame, trials: DataFrame, thresholds: DataFrame, store: Store) -> DataStreamWriter:
     """Keep a row per running trial in ``pruning_verdicts``; it has a ``threshold`` if the trial is to be stopped."""
-    running = materialize(trials.where(F.col("state") == "running").select("run_id", "sweep_id", "metric", "sign"))
-    thresholds = materialize(thresholds)
+    trials = trials.where(F.col("state") == "running").select("run_id", "sweep_id", "metric", "sign")
+    running = StateTable.snapshot(store, "running_trials", trials, ["run_id"])
+    limits = StateTable.snapshot(store, "step_thresholds", thresholds, ["sweep_id", "step"])
     verdicts = StateTable(store, "pruning_verdicts", PRUNING_STATE, ["run_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        reports = objective_rows(batch, running).drop("metric")
-        reports = hot_join(reports, thresholds, ["sweep_id", "step"], "left")
+        reports = reusable(objective_rows(batch, running.rows_for(batch)).drop("metric"))
+        reports = hot_join(reports, limits.rows_for(reports), limits.key, "left")
         journal = Journal.extend(store, "live_reports", ["run_id"], reports, batch_id)
         verdicts.upsert(advance_verdicts(verdicts, journal), batch_id)
 
-    return batch_writer(new_points(points.where(is_finite("value")), running), store, "pruning", apply)
+    return batch_writer(new_points(points.where(is_finite("value")), store.read(running.name)), store, "pruning", apply)
 
 
 def stream_prune(

@@ -27,7 +27,7 @@ class StateTable:
     @classmethod
     def snapshot(cls, store: Store, name: str, df: DataFrame, key: Sequence[str]) -> "StateTable":
         """Store a static table as it is now, so that no batch has to scan it."""
-        store.publish(name, materialize(df), bucket_by=key)
+        store.save(name, materialize(df), bucket_by=key)
         return cls(store, name, df.schema, key, store.latest_version(name))
 
     def rows_for(self, batch: DataFrame) -> DataFrame:

@@ -59,6 +59,19 @@ def crashing_at(monkeypatch):
     return crashing
 
 
+@pytest.fixture
+def scanned(monkeypatch):
+    """Make buckets tiny, and list the folders that the store reads."""
+    paths, scan = [], Store._scan
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 2000)
+    monkeypatch.setattr(Store, "_scan", lambda it, read, *more: paths.extend(read) or scan(it, read, *more))
+    return paths
+
+
+def buckets_of(table, paths):
+    return {path.rpartition("=")[2] for path in paths if f"{table}.parquet" in path}
+
+
 def points(values):
     return [{"run_id": "run", "step": step, "value": value} for step, value in values.items()]
 
@@ -151,24 +164,49 @@ def test_commands_in_any_order_give_the_states_of_one_batch(spark, tables, feed,
     assert rows_of(store.read("live_sweep_states"), *columns) == rows_of(expected, *columns)
 
 
-def test_a_small_batch_reads_only_its_buckets_of_a_large_state(monkeypatch, feed, store):
+def test_a_small_batch_reads_only_its_buckets_of_a_large_state(monkeypatch, feed, store, scanned):
     def samplings(numbers, line_no, tokens):
         event = {"type": "sampling", "data": {"usage_total_tokens": tokens}}
         return [{"run_id": "run", "line_no": 9 * i + line_no, "line": {**event, "sample_id": f"{i}"}} for i in numbers]
 
     monkeypatch.setattr(store_module, "FOLD_PARTS", 2)
-    monkeypatch.setattr(store_module, "BUCKET_BYTES", 2000)
     deliver = feed("eval_log", lambda stream: evals.follow_eval_logs(stream, store))
     for numbers in (range(1000), range(1000, 2000), [2000]):
         deliver(*samplings(numbers, 5, 1))
-    scanned, scan = [], Store._scan
-    monkeypatch.setattr(Store, "_scan", lambda it, paths, *more: scanned.extend(paths) or scan(it, paths, *more))
+    scanned.clear()
     deliver(*samplings([7], 1, 1000))
     assert sum("live_samples.parquet/bucket=" in path for path in scanned) == 1 and not any("*" in it for it in scanned)
     assert len(list(Path(store.locations("live_samples")[0]).glob("bucket=*"))) >= 8
     assert rows_of(store.read("live_totals"), "n_samples", "tokens") == [(2001, 3000)]
 
 
+def many_trials(spark, state):
+    """Trials ``run``, ``run1``, ``run2`` and so on, all of one sweep that minimises the loss."""
+    shared = ("'s' as sweep_id", "'loss' as metric", "1 as sign", f"'{state}' as state")
+    return spark.range(3000).selectExpr("concat_ws('', 'run', nullif(id, 0)) as run_id", *shared)
+
+
+def test_a_batch_is_judged_from_one_bucket_of_many_trials_and_thresholds(spark, feed, store, scanned):
+    trials = many_trials(spark, "running")
+    thresholds = spark.range(3000).selectExpr("'s' as sweep_id", "id as step", "double(id) as threshold")
+    deliver = feed("metric_history", lambda stream: metrics.follow_pruning(stream, trials, thresholds, store))
+    scanned.clear()
+    deliver(*points({7: 8.0}))
+    assert rows_of(store.read("pruning_verdicts"), "run_id", "step", "threshold") == [("run", 7, 7.0)]
+    for table in ("running_trials", "step_thresholds"):
+        assert [bucket.isdigit() for bucket in buckets_of(table, scanned)] == [True]
+
+
+def test_a_record_is_corrected_from_one_bucket_of_many_trials(spark, feed, store, scanned):
+    trials = many_trials(spark, "finished")
+    deliver = feed("metric_history", lambda stream: metrics.follow_run_lifecycle(stream, trials, store))
+    deliver(*points({0: 2.0}))
+    scanned.clear()
+    deliver(*points({1: math.nan}))
+    assert [bucket.isdigit() for bucket in buckets_of("known_trials", scanned)] == [True]
+    assert rows_of(store.read("closing_records").groupBy("outcome").count()) == [("FAIL", 2999), ("PRUNED", 1)]
+
+
 def test_any_probe_moves_the_clock_and_a_late_success_undoes_a_timeout(spark, tables, feed, store):
     runs = read_table(spark, tables(runs=[{"run_id": "run", "job": "suite_checkpoint"}]), "runs")
     deliver = feed("server_probes", lambda stream: servers.follow_health_checks(stream, runs, store))
