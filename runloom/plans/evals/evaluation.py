@@ -81,11 +81,11 @@ def eval_run_end_to_end(spark: SparkSession, data_dir: str, config: EvaluationCo
     store = config.open_store(spark)
     settings = log.eval_settings(runs, "llm_eval")
     requests = reusable(registry.with_sample_path(settings, registry.registry_entries(config_files)))
-    store.publish("unknown_evals", requests.where(F.col("path").isNull()).select("run_id", "eval"))
+    store.save("unknown_evals", requests.where(F.col("path").isNull()).select("run_id", "eval"))
 
     prompts = prompts_for(requests.drop("requested_prompt", "registry_version"), sample_lines)
     answers = materialize(complete(prompts, F.struct("model", "messages"), config.model, config.options))
-    store.publish("results", log_segments(evaluation_log(answers)), "jsonl", SEGMENT_KEY)
+    store.save("results", log_segments(evaluation_log(answers)), "jsonl", SEGMENT_KEY)
     logs = read_log_files(spark, *store.locations("results")).drop("logged_at")
     table = publish_sample_table(store, log.parse_log(logs), runs, config.rates)
     totals = table.groupBy("run_id", "model").agg(

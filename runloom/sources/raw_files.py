@@ -11,15 +11,15 @@ from runloom.functions.common import or_else, quotient
 from runloom.operators.external import Retry, map_batches
 from runloom.operators.ordered import number_rows
 from runloom.operators.rows import with_computed
-from runloom.session import parallelism
+from runloom.session import changed_settings, parallelism
 from runloom.sources.files import Folder
 
 CONFIG_BATCH = 100
 
-# A log that Spark writes is a folder per run with a subfolder per segment of so many lines, each holding one file.
+# A log that Spark writes has a folder ``log=RUN_ID.N`` per segment of so many lines, each holding one file.
 SEGMENT_LINES = 100_000
-SEGMENT_KEY = ["log", "segment"]
-SEGMENT_PATH = r"(?:\A|/)log=([^/]*)\.jsonl/segment=([0-9]+)/[^/]*\z"
+SEGMENT_KEY = ["log"]
+SEGMENT_PATH = r"(?:\A|/)log=([^/]*)\.([0-9]+)/[^/]*\z"
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +28,11 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in parallel splits. A line's place follows from the offset of its split and its order
     within that split.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="{*.jsonl*,part-*.json*}").select(
+    # Spark would start a task for every single subfolder that it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    with changed_settings(spark, listing):
+        files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="{*.jsonl*,part-*.json*}")
+    lines = files.select(
         _path_within(spark, folder),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -41,8 +45,8 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_segments(records: DataFrame) -> DataFrame:
     """Arrange log records, each with ``run_id`` and ``line_no``, for writing as JSON lines by ``SEGMENT_KEY``."""
-    folders = {"log": F.concat(F.url_encode("run_id"), F.lit(".jsonl")), "segment": quotient("line_no", SEGMENT_LINES)}
-    dealt = records.withColumns(folders).repartition(parallelism(records.sparkSession), *SEGMENT_KEY)
+    folder = F.concat_ws(".", F.url_encode("run_id"), quotient("line_no", SEGMENT_LINES))
+    dealt = records.withColumn("log", folder).repartition(parallelism(records.sparkSession), *SEGMENT_KEY)
     return dealt.sortWithinPartitions(*SEGMENT_KEY, "line_no").drop("run_id", "line_no")
 
 

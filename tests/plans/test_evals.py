@@ -160,7 +160,7 @@ def test_an_evaluation_runs_through_the_supplied_model(spark, requests, store):
     assert_same_rows(totals, [("all", "gpt-4", 2, 0.0, 200, 0.012), ("two", "gpt-4", 1, 1.0, 100, 0.006)])
     assert rows_of(store.read("unknown_evals"), "run_id") == [("bare",), ("lost",)]
     [folder] = store.locations("results")
-    [file] = Path(folder).glob("log=two.jsonl/*/*.json")
+    [file] = Path(folder).glob("log=two.0/*.json")
     lines = file.read_text().splitlines()
     assert rows_of(read_log_files(spark, folder).where("run_id = 'two'"), "line_no", "line") == list(enumerate(lines))
     spec, sampling, match, report = map(json.loads, lines)
