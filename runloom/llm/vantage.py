@@ -30,13 +30,21 @@ COMPARISONS_AT_ONCE = 1 << 17
 
 @dataclass(frozen=True)
 class TreeSizes:
-    """How many fingerprints make a tree, a shard, one side of a task at most, a leaf, and the sample."""
+    """How many fingerprints make a lone tree, a shard, one side of a task, a leaf, the sample, and a forest's tree."""
 
-    tree: int = 1 << 20
+    tree: int = 1 << 18
     shard: int = 1 << 16
     tile: int = 1 << 17
     leaf: int = 64
     sample: int = 4096
+    forest_tree: int = 1 << 14
+
+    def shape(self, n_fingerprints: int, band_bits: int) -> tuple[int, int]:
+        """How many bits of a band choose a tree (none for a lone tree), and how many levels lie above its shards."""
+        if n_fingerprints <= self.tree:
+            return 0, _halvings(n_fingerprints, self.shard)
+        key_bits = min(band_bits, _halvings(n_fingerprints, min(self.tree, self.forest_tree)))
+        return key_bits, max(1, _halvings(n_fingerprints >> key_bits, self.shard))
 
 
 class Split(NamedTuple):
@@ -63,13 +71,13 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, sizes: TreeSiz
     """
     if not 0 <= max_distance < 64:
         raise ValueError("the distance must be from 0 to 63")
-    n_fingerprints, band_bits = fingerprints.count(), 64 // (max_distance + 1)
-    key_bits = min(band_bits, _halvings(n_fingerprints, sizes.tree))
+    band_bits = 64 // (max_distance + 1)
+    key_bits, depth = sizes.shape(fingerprints.count(), band_bits)
     trees = [
         F.xxhash64(F.lit(band), F.shiftrightunsigned("fingerprint", band * band_bits).bitwiseAND((1 << key_bits) - 1))
         for band in range(max_distance + 1 if key_bits else 1)
     ]
-    splits = _upper_levels(fingerprints, _halvings(n_fingerprints >> key_bits, sizes.shard), sizes.sample)
+    splits = _upper_levels(fingerprints, depth, sizes.sample)
     planted = fingerprints.select(F.explode(F.array(*trees)).alias("tree"), "fingerprint")
     route = partial(_route, splits=splits, max_distance=max_distance)
     members = stored(planted.mapInArrow(route, "tree long, fingerprint long, shard long, resident boolean"))

@@ -41,6 +41,11 @@ def test_no_link_is_lost_at_any_boundary(spark, sizes):
     assert rows_of(connected_components(links)) == expected
 
 
+def test_trees_stay_shallow_up_to_billions_of_fingerprints():
+    shapes = [TreeSizes().shape(10**power, band_bits=16) for power in (3, 5, 6, 8, 10)]
+    assert shapes == [(0, 0), (0, 1), (6, 1), (13, 1), (16, 2)]
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = Random(2).sample(range(200), 200)
     edges = [sorted(pair, reverse=True) for pair in zip(path, path[1:])] + [(999, node) for node in range(300, 600)]
