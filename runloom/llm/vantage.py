@@ -127,7 +127,7 @@ def _route(batches: Iterator[pa.RecordBatch], splits: dict[int, Split], max_dist
 
 
 def _tiles(members: DataFrame, size: int) -> DataFrame:
-    """Every member as a query, and every resident as itself. A crowded shard is cut into tiles of both."""
+    """The members, all of which are queries. A crowded shard is cut into tiles of its residents and of its queries."""
 
     def n_tiles(count: Column) -> Column:
         return F.greatest(F.lit(1), F.ceil(count / size))
@@ -139,20 +139,26 @@ def _tiles(members: DataFrame, size: int) -> DataFrame:
     shards = members.groupBy("tree", "shard").agg(
         n_tiles(F.count_if("resident")).alias("n_resident_tiles"), n_tiles(F.count("*")).alias("n_query_tiles")
     )
-    return (
-        hot_join(members, shards, ["tree", "shard"])
+    crowded = stored(shards.where(F.col("n_query_tiles") > 1))
+    one_tile = {"is_query": F.lit(True), "resident_tile": F.lit(0), "query_tile": F.lit(0)}
+    if crowded.isEmpty():
+        return members.withColumns(one_tile)
+    tiled = (
+        hot_join(members, crowded, ["tree", "shard"])
         .withColumn("is_query", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("resident")))))
         .withColumn("resident_tile", tile("n_resident_tiles", ~F.col("is_query")))
         .withColumn("query_tile", tile("n_query_tiles", F.col("is_query")))
-        .drop("resident", "n_resident_tiles", "n_query_tiles")
+        .withColumn("resident", ~F.col("is_query"))
+        .drop("n_resident_tiles", "n_query_tiles")
     )
+    return hot_join(members, crowded, ["tree", "shard"], "left_anti").withColumns(one_tile).unionByName(tiled)
 
 
 def _link_tile(tile: pa.Table, max_distance: int, leaf_size: int) -> pa.Table:
     """Search the residents for the partners of the queries, and attach each to the smallest that it reaches."""
     fingerprints, places = np.unique(tile["fingerprint"].to_numpy(), return_inverse=True)
-    is_query, roots = tile["is_query"].to_numpy(), np.arange(len(fingerprints))
-    residents, queries = places[~is_query], places[is_query]
+    residents, queries = places[tile["resident"].to_numpy()], places[tile["is_query"].to_numpy()]
+    roots = np.arange(len(fingerprints))
     for pairs in _close_pairs(fingerprints.view(np.uint64), residents, queries, max_distance, leaf_size):
         _unite(roots, *pairs)
     roots = _find(roots, np.arange(len(roots)))
