@@ -18,11 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runloom.llm.batches import byte_lengths, flat_bytes, from_flat_bytes, offsets_of, ranges, slices, starts_run
-from runloom.llm.common import carried, document_key, passing_tables, stored, whole_text, with_carried
+from runloom.llm.common import carried, document_key, once, passing_tables, stored, whole_text, with_carried
 from runloom.llm.suffix_array import SuffixSorter
 from runloom.operators.joins import hot_join
 from runloom.operators.rows import spread
@@ -145,14 +145,13 @@ def _by_document(runs: DataFrame, name: str, *more: str) -> DataFrame:
 
 
 def _cut_pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
-    pieces = F.transform(
-        "dealt",
-        lambda run: F.struct(
-            run.anchor.alias("anchor"),
-            F.substring("text", run.start + 1, run.n_windows + min_bytes - 1).alias("piece"),
-            run.start.alias("start"),
-        ),
-    )
+    """The bytes of each run. A lambda that named the column ``text`` would copy the whole text for every run."""
+
+    def piece(text: Column, run: Column) -> Column:
+        cut = F.substring(text, run.start + 1, run.n_windows + min_bytes - 1)
+        return F.struct(run.anchor.alias("anchor"), cut.alias("piece"), run.start.alias("start"))
+
+    pieces = once(F.col("text"), lambda text: F.transform("dealt", lambda run: piece(text, run)))
     return _earliest(texts.select(*DOCUMENT, F.inline(pieces)))
 
 
