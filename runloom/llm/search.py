@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from runloom.llm.batches import offsets_of, ranges
 from runloom.llm.common import stored
+from runloom.llm.top_lists import HIT, TOP_LISTS, merge_top_lists
 from runloom.session import parallelism
 
-# A hit holds the negated score, so that the natural order of hits is best first, with ties to the smaller id.
-TOP_LISTS = "query_id long, shard int, hits array<struct<cost: long, vec_id: long>>"
 LARGEST_SCORE = 2**63 - 2
 
 
@@ -54,11 +53,12 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``: each component ``x`` of ``embedding`` as the integer ``floor(scale * x)``.
 
     Rows with a null id, a null vector, or a null, NaN or infinite component are left out. Rows that share an id
-    count once, with the greatest of their vectors. Components beyond 64 bits stop at the largest such number.
+    count once, with the greatest of their vectors. A component that does not fit into 64 bits fails the job.
     """
     values = F.col("embedding").cast("array<double>")
     usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall(values, lambda x: F.abs(x) < math.inf))
-    vector = F.transform(values, lambda x: F.floor(scale * x))
+    too_large = F.raise_error("a scaled component does not fit into 64 bits; choose a smaller scale")
+    vector = F.transform(values, lambda x: F.when(F.abs(scale * x) < 2.0**63, F.floor(scale * x)).otherwise(too_large))
     return stored(usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(vector).alias("vector")))
 
 
@@ -67,11 +67,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = Ti
 
     Both frames are shaped as ``quantize`` gives them; other columns are ignored. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``, with ties going to the smaller id. A query with fewer candidates gets them all, so an
-    empty side gives an empty result. A shorter vector counts as padded with zeros. Scores are exact, except that
-    those beyond ``LARGEST_SCORE`` stop there.
+    empty side gives an empty result. A shorter vector counts as padded with zeros. Scores are exact; one that
+    does not fit into 64 bits fails the job.
     """
-    if k < 1 or tiling.fan_in < 2:
-        raise ValueError("k must be 1 at least, and the fan-in 2")
     n_blocks, n_shards = tiling.grid(queries, candidates)
     n_tasks = min(n_blocks * n_shards, parallelism(queries.sparkSession))
 
@@ -85,22 +83,14 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = Ti
     blocks = by_tile(queries, "block", n_blocks, "shard", n_shards)
     shards = by_tile(candidates, "shard", n_shards, "block", n_blocks)
     lists = blocks.cogroup(shards).applyInArrow(lambda block, shard: _search(block, shard, k, tiling), TOP_LISTS)
-    while n_shards > 1:
-        best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
-        parent = F.floor(F.col("shard") / tiling.fan_in).alias("shard")
-        lists = lists.groupBy("query_id", parent).agg(best.alias("hits"))
-        n_shards = math.ceil(n_shards / tiling.fan_in)
-    hits = lists.select("query_id", F.posexplode("hits").alias("place", "hit"))
-    rank, score = F.col("place") + 1, -F.col("hit.cost")
-    return hits.select("query_id", rank.alias("rank"), "hit.vec_id", score.alias("score"))
+    return merge_top_lists(lists, n_shards, k, tiling.fan_in).withColumnRenamed("id", "vec_id")
 
 
 def _search(block: pa.Table, shard: pa.Table, k: int, tiling: Tiling) -> pa.Table:
     """The best hits of each query of a block among the candidates of a shard."""
     candidates, queries = list(_tiles(shard, tiling.candidates)), list(_tiles(block, tiling.queries))
     query_ids = pa.chunked_array([tile.ids for tile in queries], pa.int64())
-    hit = pa.struct({"cost": pa.int64(), "vec_id": pa.int64()})
-    hits = pa.chunked_array([_top_lists(tile, candidates, k) for tile in queries], pa.list_(hit))
+    hits = pa.chunked_array([_top_lists(tile, candidates, k) for tile in queries], pa.list_(HIT))
     return pa.table({"query_id": query_ids, "shard": block["shard"], "hits": hits}).combine_chunks()
 
 
@@ -126,7 +116,7 @@ def _top_lists(queries: Tile, candidates: Sequence[Tile], k: int) -> pa.Array:
         limits[is_full] = costs[order[starts[is_full] + k - 1]]
         best = order[ranges(starts, np.minimum(counts, k))]
         rows, costs, ids = rows[best], costs[best], ids[best]
-    hits = pa.StructArray.from_arrays([costs, ids], ["cost", "vec_id"])
+    hits = pa.StructArray.from_arrays([costs, ids], fields=list(HIT))
     return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(limits))), hits)
 
 
@@ -160,4 +150,7 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     left_doubles, right_doubles = left.astype(float), right.astype(float)
     if np.abs(left_doubles).max(initial=0) * np.abs(right_doubles).max(initial=0) * width < 2**53:
         return (left_doubles @ right_doubles.T).astype(np.int64)
-    return np.clip(left.astype(object) @ right.astype(object).T, -LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
+    products = left.astype(object) @ right.astype(object).T
+    if np.abs(products).max() > LARGEST_SCORE:
+        raise OverflowError("an inner product does not fit into 64 bits; choose a smaller scale")
+    return products.astype(np.int64)

@@ -2,8 +2,9 @@ import math
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
-from runloom.llm.search import LARGEST_SCORE, Tiling, quantize, top_k
+from runloom.llm.search import Tiling, quantize, top_k
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows_of
 
@@ -33,10 +34,14 @@ def test_unusable_vectors_take_no_part_and_repeated_ids_count_once(spark):
     assert rows_of(top_k(vectors, vectors, 5)) == [(1, 1, 2, 32513), (2, 1, 1, 32513)]
 
 
-def test_large_scores_are_exact_up_to_the_limit(spark):
+def test_large_scores_are_exact_and_those_beyond_64_bits_are_refused(spark):
     rows = [(0, [2**31 + 1]), (1, [2**31 - 1]), (2, [2**62])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
-    assert rows_of(top_k(vectors.where("vec_id = 0"), vectors, 2)) == [(0, 1, 2, LARGEST_SCORE), (0, 2, 1, 2**62 - 1)]
+    assert rows_of(top_k(vectors.where("vec_id = 0"), vectors.where("vec_id < 2"), 2)) == [(0, 1, 1, 2**62 - 1)]
+    with pytest.raises(PySparkException, match="64 bits"):
+        top_k(vectors.where("vec_id = 0"), vectors, 2).collect()
+    with pytest.raises(PySparkException, match="64 bits"):
+        quantize(spark.createDataFrame([(0, [1e30])], EMBEDDINGS))
 
 
 def test_blocks_and_shards_are_as_few_as_tasks_can_hold(spark):
