@@ -1,18 +1,21 @@
 """Operators that turn a raw corpus into training data for language models.
 
-=================  ==========================================================================
-``host_rules``     quality rules, and verdicts on whole hosts
-``quality``        a quality classifier over document statistics
-``toxicity``       a convolutional toxicity classifier with thresholds by language
-``ngram_model``    scores of an n-gram language model learned from the corpus itself
-``simhash``        groups of near-duplicate documents
-``repeats``        removal of passages that occurred earlier in the corpus
-``pii``            finding and masking personal data
-``mixing``         sampling rates that bring domains to target weights
-``bpe``            encoding to token ids, and back
-``search``         exact top-k search by inner product
-``queries``        each of them applied to the corpus tables of a folder
-=================  ==========================================================================
+==================  ==========================================================================
+``host_rules``      quality rules, and verdicts on whole hosts
+``quality``         a quality classifier over document statistics
+``toxicity``        a convolutional toxicity classifier with thresholds by language
+``ngram_model``     scores of an n-gram language model learned from the corpus itself
+``simhash``         groups of near-duplicate documents
+``repeats``         removal of passages that occurred earlier in the corpus
+``pii``             finding and masking personal data
+``mixing``          sampling rates that bring domains to target weights
+``bpe``             encoding to token ids, and back
+``search``          exact top-k search by inner product
+``near_vectors``    groups of embeddings that point in nearly the same direction
+``periodic``        finding and collapsing stretches that repeat the same words
+``lexical_search``  ranked search by words, over the index of ``lexical_index``
+``queries``         each of them applied to the corpus tables of a folder
+==================  ==========================================================================
 
 A document is a row with the columns ``doc_id`` and ``text``. Everywhere, a null text counts as an empty one, and a
 column that an operator adds replaces an input column of the same name.

@@ -1,7 +1,8 @@
 """Each corpus operator, with its production settings, applied to the whole tables in a folder.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``labels.parquet`` (doc_id, quality,
-toxic) and ``embeddings.parquet`` (vec_id, embedding). Long outputs are reported as SHA-256 digests.
+toxic), ``embeddings.parquet`` (vec_id, embedding) and ``benchmark.parquet`` (item_id, text). Long outputs are reported
+as SHA-256 digests.
 """
 
 import os
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 
 from runloom.llm import bpe, host_rules, mixing, ngram_model, pii, quality, repeats, search, simhash, toxicity
 from runloom.llm.common import in_fold
+from runloom.llm.lexical_index import build_index
+from runloom.llm.lexical_search import rank_documents
 from runloom.llm.merges import MergeRules
+from runloom.llm.near_vectors import near_duplicate_vectors
 from runloom.llm.pii_patterns import PATTERN_KINDS
 from runloom.operators.rows import spread
 
@@ -142,3 +146,14 @@ def quality_classifier(docs: DataFrame, data_dir: str) -> quality.QualityClassif
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model of the documents that are not held out."""
     return ngram_model.score_documents(read_corpus_table(spark, data_dir), ~in_fold(*LANGUAGE_MODEL_HOLDOUT), order=3)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every vector its number of near duplicates and its group, and tell whether it is the one to keep."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
+def lexical_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, find the fifty documents that match its words best."""
+    index = build_index(read_corpus_table(spark, data_dir))
+    return rank_documents(index, read_corpus_table(spark, data_dir, "benchmark"), k=50)

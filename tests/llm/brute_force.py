@@ -117,3 +117,59 @@ class NgramModel:
             sum(math.log10(self.probability((), token)) for _, token in events),
             sum(math.log10(self.probability(*event)) for event in events),
         )
+
+
+def periodic_runs(words, min_words=6, min_repeats=4):
+    """Every maximal run as (start, length, period), by trying each period at each place; and the words that stay."""
+    stretches = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for end in range(period, len(words) + 1):
+            if end == len(words) or words[end] != words[end - period]:
+                if end - start >= max(min_words, min_repeats * period):
+                    stretches.setdefault((start, end - start), period)
+                start = end - period + 1
+    runs = sorted(((*stretch, period) for stretch, period in stretches.items()), key=lambda run: (run[0], run[2]))
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return runs, [word for place, word in enumerate(words) if place not in dropped]
+
+
+def cosine_groups(vectors, min_cosine):
+    """For vectors by id: (id, number of links, smallest id reached, whether that is its own), from all pairs."""
+
+    def is_linked(one, other):
+        if not one or not other or len(one) != len(other) or None in one + other or not any(one) or not any(other):
+            return False
+        return sum(x * y for x, y in zip(one, other)) / (math.hypot(*one) * math.hypot(*other)) >= min_cosine
+
+    links = {i: [j for j in vectors if j != i and is_linked(vectors[i], vectors[j])] for i in vectors}
+    roots = {}
+    for root in sorted(vectors):
+        waiting = [root]
+        while waiting:
+            if (node := waiting.pop()) not in roots:
+                roots[node] = root
+                waiting += links[node]
+    return [(i, len(links[i]), roots[i], roots[i] == i) for i in sorted(vectors)]
+
+
+def bm25_ranking(docs, items, k):
+    """For lists of (id, text): (item, rank, document, score), from scoring every document."""
+
+    def terms(text):
+        return Counter(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))
+
+    counts = [(doc_id, terms(text)) for doc_id, text in docs if terms(text)]
+    n_terms, holders = sum(own.total() for _, own in counts), Counter(term for _, own in counts for term in own)
+
+    def score(asked, own):
+        norm = 50 + 50 * own.total() * len(counts) // n_terms
+        weights = {term: math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * holders[term] + 1))) for term in asked}
+        return sum(weight * (10**9 * own[term] // (1000 * own[term] + 20 * norm)) for term, weight in weights.items())
+
+    return [
+        (item_id, rank, doc_id, -cost)
+        for item_id, text in items
+        for rank, (cost, doc_id) in enumerate(sorted((-score(terms(text), own), i) for i, own in counts)[:k], 1)
+        if cost
+    ]

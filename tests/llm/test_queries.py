@@ -25,6 +25,8 @@ def texts():
         (queries.host_quality_rules, "document_measures"),
         (queries.top_inner_products, "top_inner_products"),
         (queries.language_model_scores, "unigram_scores"),
+        (queries.embedding_groups, "embedding_groups"),
+        (queries.lexical_ranking, "lexical_ranking"),
     ],
 )
 def test_the_columns_that_sql_can_state(spark, query, sql):
