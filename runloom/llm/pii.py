@@ -16,14 +16,14 @@ from runloom.llm.batches import map_texts
 from runloom.llm.common import document_key, hash_sample, once, readable, stored, words_of
 from runloom.llm.pii_examples import planted_examples
 from runloom.llm.pii_patterns import Span, pattern_spans
-from runloom.llm.pii_tagger import ANCHOR, Tagger, train_tagger
+from runloom.llm.pii_tagger import Tagger, train_tagger
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
-PASSAGE_WORDS = 14
+PASSAGE_WORDS = 8
 PLAIN_WORD = r"^[^0-9@=]{1,15}$"
 
 
-def fit_tagger(docs: DataFrame, sample_documents: int = 1000, n_examples: int = 3000) -> Tagger:
+def fit_tagger(docs: DataFrame, sample_documents: int = 1000, n_examples: int = 5000) -> Tagger:
     """Train without annotations: on made-up entities planted into a passage from each of a hash sample of documents.
 
     For an empty table, random letters serve as passages. Those who have annotated texts use ``train_tagger`` instead.
@@ -43,7 +43,8 @@ def fit_tagger(docs: DataFrame, sample_documents: int = 1000, n_examples: int =
 def find_pii(text: Column, tagger: Tagger) -> Column:
     """The ``SPANS`` of a whole text in code points, end exclusive: those of the patterns, then those of the model.
 
-    Spans of different pattern kinds may overlap; the model's overlap nothing. A null or empty text has none.
+    Spans of different pattern kinds may overlap; the model's overlap nothing. A null or empty text has none, and a long
+    one is scored whole. If segmentations tie, tokens stay unmarked, or else the entity that ends first is chosen.
     """
     kind = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
@@ -69,10 +70,10 @@ def mask_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def _with_spans(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[Span]]]:
-    """Each text and its spans. One fast scan clears the texts in which neither a pattern nor a candidate can lie."""
-    for text, is_suspect in zip(texts.to_pylist(), pc.match_substring_regex(texts, f"@|{ANCHOR}").to_pylist()):
-        certain = pattern_spans(text) if is_suspect else []
-        yield text, certain + tagger.spans(text, certain) if is_suspect else []
+    """Each text and its spans. The model reads every text; no pattern can match one without a digit or an at sign."""
+    may_match, texts = pc.match_substring_regex(texts, "[@0-9]").to_pylist(), texts.to_pylist()
+    certain = [pattern_spans(text) if may else [] for text, may in zip(texts, may_match)]
+    return zip(texts, map(list.__add__, certain, tagger.spans(texts, certain)))
 
 
 def _masked(text: str, spans: list[Span]) -> str:

@@ -13,28 +13,30 @@ from runloom.llm.pii_patterns import Span
 
 ENTITY_FORMS = {
     "address": [
-        "<{number} {Word} {street}>",
-        "lives at <{number} {Word} {Word} {street}>",
-        "<{number} {Word} {street}, {Word} #####>",
+        "<{house} {Word} {street}>",
+        "{to_place} <{house} {Word} {street}>",
+        "{to_place} <{house} {Word} {Word} {street}>",
+        "<{house} {Word} {street}, {Word} #####>",
     ],
     "birth_date": ["born <{date}>", "born on <{date}>", "date of birth: <{date}>", "DOB: <{date}>"],
     "iban": ["<{country}## #### #### #### #### ##>", "IBAN <{country}####################>"],
     "local_phone": ["<(###) ###-####>", "<###-###-####>", "call <###.###.####>", "phone: <0### ### ####>"],
     "name": [
-        "{title} <{Word} {Word}>",
-        "{title} <{Word}>",
-        "my name is <{Word} {Word}>",
-        "Name: <{Word} {Word}>",
+        *["{title} <{Word} {Word}>", "{title} <{Word}>"] * 3,
+        "{to_person} <{Word} {Word}>",
+        "{to_person} <{given} {Word}>",
         "Dear <{Word} {Word}>,",
+        *["<{given} {Word}>"] * 8,
     ],
     "national_id": ["<###-##-####>", "SSN <###-##-####>", "SSN: <#########>"],
     "secret": [
         "<AKIA{key}>",
-        "password=<{hex}>",
-        "password: <{password}>",
-        'token = "<{hex}>"',
-        "api_key=<{password}>",
-        "secret: '<{hex}>'",
+        "{setting}=<{hex}>",
+        "{setting}: <{password}>",
+        '{setting} = "<{hex}>"',
+        "{setting}=<{password}>",
+        "{setting}=<{word}{Word}>",
+        "{setting}: '<{hex}>'",
     ],
     "spelled_email": [
         "<{word} [at] {word} [dot] {domain}>",
@@ -49,10 +51,28 @@ HARMLESS_FORMS = [
     *("${number}.##", "{number}%", "#,###,###", "9##.###.#.##", "ISBN 978-#-###-#####-#", "order #########"),
     *("################", "#### #### #### ####", "####-####-####-####", "+# ###", "{word}={number}", "{word}#"),
     *("commit {hex}", "{WORD}{WORD}{WORD}{WORD}", "{WORD}! {WORD}{WORD}{WORD}{WORD}!!", "a dot {word}"),
+    *("{Word} {Word}", "the {Word} {Word}", "in {Word} {Word}", "{Word} {Word} {Word}", ". {Word} {Word}"),
+    *("Dear {addressee},", "Dear {addressee}", "{to_person} {word} {word}", "{setting} {word}", "{word}={word}"),
+    *("{word}: {word}{Word}", "{WORD} {WORD} {WORD} {WORD}", "{to_place} {number} {word} {word}", "{word} at {word}"),
+    *("{number} {number} {number} {number} {number} {number} {number}", "{word}.{word}({word}, {number})"),
+    *("\n{Word} {Word}\n", "{Word} {Word} {Word} {Word} {Word} {Word}", '"{word}#"', '"#x"', "{word} = '{word}#'"),
+    *("#e##", "0x{hex}", '{word} = "{word}"', "[{number}, {number}, {number}]", "({Word} {Word})"),
 ]
 PARTS = {
     "street": ["Street", "St", "Avenue", "Ave", "Road", "Lane", "Drive", "Boulevard"],
     "title": ["Mr", "Mr.", "Mrs", "Mrs.", "Ms", "Ms.", "Dr", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sr.", "Sra."],
+    "house": ["#", "##", "###", "####", "##A", "###B"],
+    "to_place": ["lives at", "at", "to", "address:"],
+    "to_person": ["my name is", "Name:", "contact", "ask", "signed by", "written by", "Regards,", "Sincerely,"],
+    "addressee": ["Customer", "Sir", "Madam", "Team", "Reader", "Colleagues", "Valued Customer", "Hiring Manager"],
+    "setting": ["password", "PASSWORD", "Password", "passwd", "token", "secret", "api_key", "API_KEY"],
+    # Common given names of English, French, German and Spanish speakers.
+    "given": """
+        Alice Ana Andrea Andrew Anna Anne Antonio Barbara Carlos Carmen Catherine Charles Claire Daniel David Elena
+        Elizabeth Emily Emma Francisco George Hannah Hans Helen Isabel Jacques James Jane Javier Jean Jennifer John
+        Jose Joseph Juan Julia Karen Klaus Laura Linda Lisa Luis Manuel Margaret Maria Marie Mary Matthew Michael
+        Monika Nicolas Patricia Paul Pedro Peter Pierre Richard Robert Sarah Sophie Stefan Susan Thomas William
+    """.split(),
     "country": ["DE", "ES", "FR", "GB"],
     "domain": ["com", "org", "net", "edu", "de", "fr"],
     "number": ["#", "##", "###", "####"],
@@ -65,7 +85,7 @@ def planted_examples(passages: Sequence[Sequence[str]], count: int, seed: int =
     random = Random(seed)
     entities = [(kind, form) for kind, forms in ENTITY_FORMS.items() for form in forms]
     for number in range(count):
-        words = random.choice(passages) if passages else [_part("word", random) for _ in range(12)]
+        words = random.choice(passages) if passages else [_part("word", random) for _ in range(8)]
         cut = random.randint(0, len(words))
         before, after = " ".join([*words[:cut], ""]), " ".join([random.choice(["", "", "", ".", ","]), *words[cut:]])
         if number % 2:

@@ -1,12 +1,9 @@
-"""Personal data of no fixed form, found by a semi-Markov model over the candidate segments of a text.
+"""Personal data of no fixed form, found by a semi-Markov model over all segments of a text.
 
-A candidate lies within one line, has at most ``MAX_TOKENS`` tokens, overlaps nothing that the patterns found, and holds
-an *anchor*: a digit, a long run of capitals, or what follows a cue. Tokens out of reach of any anchor can only be
-outside all entities, so the model needs to look at the stretches around anchors only.
+Every segment of at most ``MAX_TOKENS`` tokens is scored, if it lies within one line and overlaps nothing that the
+patterns found. Cues, such as a title before a name, are features like any other; no entity needs one.
 """
 
-import re
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,24 +12,12 @@ import numpy as np
 from runloom.llm.batches import offsets_of
 from runloom.llm.pii_patterns import Span, pattern_spans
 from runloom.llm.semi_crf import Lattice, Segment, SemiCrf, train_semi_crf
+from runloom.llm.span_features import CONTEXT_TOKENS, FEATURE_BITS, MAX_TOKENS, Tokens, tokenize
 
-# The last character of a match is the anchor.
-ANCHOR = "|".join(
-    [
-        r"[0-9]+",
-        r"[A-Z]{16,}",
-        r"[\[(]at[\])]",
-        r" dot [a-z]",
-        r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|Dear|[Nn]ame is|[Nn]ame:)\.? [A-ZÀ-Þ]",
-        r"""(?:[Pp]assword|token|secret|api_key) ?[=:] ?["']?[A-Za-z]""",
-    ]
-)
-TOKEN = re.compile(r"\w+(?:[-./@+]\w+)*|\n|\S")
-MAX_TOKENS = 10
-CONTEXT_TOKENS = 3
-FEATURE_BITS = 17
-TOKENS_AT_ONCE = 1024
-ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+TOKENS_AT_ONCE = 1 << 13
+
+# Texts are tokenised together. This stands around each, so that no feature of one text sees another.
+MARGIN = "\n" * CONTEXT_TOKENS
 
 
 @dataclass(frozen=True)
@@ -42,123 +27,66 @@ class Tagger:
     kinds: Sequence[str]
     model: SemiCrf
 
-    def spans(self, text: str, taken: Sequence[Span]) -> list[Span]:
-        """The entities outside the ``taken`` spans, by kind and then by start."""
-        found = sorted(
-            (label, int(stretch.starts[first]), int(stretch.ends[last]))
-            for stretch in _stretches(text, taken)
-            for first, last, label in self.model.best_segments(stretch.lattice_parts())
-        )
-        return [Span(self.kinds[label - 1], start, end) for label, start, end in found]
+    def spans(self, texts: Sequence[str], taken: Sequence[Sequence[Span]]) -> list[list[Span]]:
+        """For each text, the entities outside its ``taken`` spans, by kind and then by start."""
+        tokens, offsets = _tokenize_all(texts, taken)
+        found = [[] for _ in texts]
+        for first, last, label in self.model.best_segments(self._contenders(tokens)):
+            row = offsets.searchsorted(tokens.starts[first], side="right") - 1
+            start, end = int(tokens.starts[first] - offsets[row]), int(tokens.ends[last] - offsets[row])
+            found[row].append(Span(self.kinds[label - 1], start, end))
+        return list(map(sorted, found))
+
+    def _contenders(self, tokens: Tokens) -> Iterator[tuple[Segment, float]]:
+        """Score all segments with all labels, and give those above the model's floor by their first token."""
+        floor = self.model.floor().astype(np.float32)
+        for begin in range(0, len(tokens.starts), TOKENS_AT_ONCE):
+            part = tokens.part(begin, begin + CONTEXT_TOKENS + TOKENS_AT_ONCE + MAX_TOKENS)
+            opening, closing = map(self.model.total_weights, part.edge_features())
+            contenders = []
+            for extra, (is_candidate, features) in enumerate(part.whole_features()):
+                scores = self.model.total_weights(features) + opening[: len(is_candidate)] + closing[extra:]
+                firsts, labels = np.divmod(np.flatnonzero(scores > floor), len(floor))
+                is_own = is_candidate[firsts] & (firsts >= CONTEXT_TOKENS) & (firsts < CONTEXT_TOKENS + TOKENS_AT_ONCE)
+                for first, label in zip(firsts[is_own].tolist(), labels[is_own].tolist()):
+                    contenders.append((Segment(begin + first, begin + first + extra, label), scores.item(first, label)))
+            yield from sorted(contenders)
 
 
 def train_tagger(examples: Iterable[tuple[str, Sequence[Span]]]) -> Tagger:
     """Learn from texts with their entities. An entity that is no candidate segment is not learned."""
-    examples = list(examples)
-    kinds = sorted({span.kind for _, spans in examples for span in spans})
-    lattices = []
-    for text, spans in examples:
-        for stretch in _stretches(text, pattern_spans(text)):
-            lattice = stretch.lattice(np.arange(len(stretch.starts)))
-            first_at, last_at = ({int(at): i for i, at in enumerate(it)} for it in (stretch.starts, stretch.ends))
-            segments = [
-                Segment(first_at[start], last_at[end], 1 + kinds.index(kind))
-                for kind, start, end in spans
-                if start in first_at and end in last_at and last_at[end] - first_at[start] < MAX_TOKENS
-            ]
-            lattices.append((lattice, [it for it in segments if lattice.is_candidate[it.last, it.last - it.first]]))
+    texts, entities = zip(*examples)
+    kinds = sorted({span.kind for spans in entities for span in spans})
+    tokens, offsets = _tokenize_all(texts, list(map(pattern_spans, texts)))
+    bounds, (is_candidate, features), lattices = tokens.starts.searchsorted(offsets), _lattice(tokens), []
+    rows = offsets_of(is_candidate.sum(axis=1))
+    for spans, offset, begin, end in zip(entities, offsets, bounds, bounds[1:] - CONTEXT_TOKENS):
+        lattice, own = Lattice(is_candidate[begin:end], features[rows[begin] : rows[end]]), tokens.part(begin, end)
+        first_at, last_at = ({at: i for i, at in enumerate((it - offset).tolist())} for it in (own.starts, own.ends))
+        segments = [
+            Segment(first_at[start], last_at[end], 1 + kinds.index(kind))
+            for kind, start, end in spans
+            if start in first_at and end in last_at and last_at[end] - first_at[start] < MAX_TOKENS
+        ]
+        lattices.append((lattice, [it for it in segments if lattice.is_candidate[it.last, it.last - it.first]]))
     return Tagger(kinds, train_semi_crf(lattices, 1 << FEATURE_BITS, 1 + len(kinds)))
 
 
-class Stretch:
-    """Consecutive tokens around some anchors, with what the features need to know about each."""
-
-    def __init__(self, text: str, starts: np.ndarray, ends: np.ndarray, is_anchor: np.ndarray, is_barred: np.ndarray):
-        self.starts, self.ends = starts, ends
-        self.anchors_before, self.barred_before = offsets_of(is_anchor), offsets_of(is_barred)
-        margin = ["\n"] * CONTEXT_TOKENS
-        tokens = [*margin, *(text[start:end] for start, end in zip(starts, ends)), *margin]
-        described = np.fromiter(map(_describe, tokens), (np.uint64, 5), len(tokens))
-        self.word, self.prefix, self.form, self.shape, digits = described.T
-        self.digits_before = offsets_of(digits.astype(np.int64)).astype(np.uint64)
-        self.is_glued = np.pad(starts[1:] == ends[:-1], (CONTEXT_TOKENS + 1, CONTEXT_TOKENS)).astype(np.uint64)
-
-    def lattice_parts(self) -> Iterator[Lattice]:
-        for start in range(0, len(self.starts), TOKENS_AT_ONCE):
-            yield self.lattice(np.arange(start, min(start + TOKENS_AT_ONCE, len(self.starts))))
-
-    def lattice(self, last_tokens: np.ndarray) -> Lattice:
-        """The candidates that end at these tokens, with features of the whole span, its ends and its context."""
-        firsts, ends = last_tokens[:, None] - np.arange(MAX_TOKENS), last_tokens[:, None] + 1
-        is_candidate = (
-            (firsts >= 0)
-            & (self.anchors_before[ends] > self.anchors_before[firsts.clip(0)])
-            & (self.barred_before[ends] == self.barred_before[firsts.clip(0)])
-        )
-        first, last = firsts[is_candidate], last_tokens[np.nonzero(is_candidate)[0]]
-        n_characters = np.minimum((self.ends[last] - self.starts[first]) // 3, 20).astype(np.uint64)
-        first, last = first + CONTEXT_TOKENS, last + CONTEXT_TOKENS
-        n_tokens, n_digits = (last - first).astype(np.uint64), self.digits_before[last + 1] - self.digits_before[first]
-        places = first[:, None] + np.arange(MAX_TOKENS)
-        powers = np.cumprod(np.full(MAX_TOKENS, ODD_MULTIPLIER)) * (places <= last[:, None])
-        forms, shapes = ((it.take(places, mode="clip") * powers).sum(axis=1) for it in (self.form, self.shape))
-        left_edge = _pair(_pair(self.form[first - 1], self.is_glued[first]), self.form[first])
-        right_edge = _pair(_pair(self.form[last], self.is_glued[last + 1]), self.form[last + 1])
-        columns = [
-            n_tokens,
-            forms,
-            shapes,
-            _pair(n_digits, n_tokens),
-            _pair(n_characters, forms),
-            _pair(self.prefix[first], n_characters),
-            _pair(self.shape[first], self.shape[last]),
-            self.word[first],
-            self.word[last],
-            left_edge,
-            right_edge,
-            *(_pair(self.word[first - back], self.form[first]) for back in range(1, CONTEXT_TOKENS + 1)),
-            _pair(self.word[first - 2], self.word[first - 1]),
-            self.word[last + 1],
-        ]
-        features = _pair(np.column_stack(columns), np.arange(len(columns), dtype=np.uint64)) * ODD_MULTIPLIER
-        return Lattice(is_candidate, (features >> 64 - FEATURE_BITS).astype(np.int32))
-
-
-def _stretches(text: str, taken: Sequence[Span]) -> Iterator[Stretch]:
-    is_taken = np.zeros(len(text), bool)
-    for _, start, end in taken:
-        is_taken[start:end] = True
-    anchors = np.fromiter((match.end() - 1 for match in re.finditer(ANCHOR, text, re.ASCII)), np.int64)
-    anchors = anchors[~is_taken[anchors]]
-    if not len(anchors):
-        return
-    tokens = np.fromiter(((*match.span(), match[0] == "\n") for match in TOKEN.finditer(text)), (np.int64, 3))
-    starts, ends, is_line_end = tokens.T
-    taken_before = offsets_of(is_taken)
-    is_barred = (is_line_end == 1) | (taken_before[ends] > taken_before[starts])
-    is_anchor = np.zeros(len(starts), bool)
-    is_anchor[np.searchsorted(ends, anchors, side="right")] = True
-    reach, anchored = MAX_TOKENS + CONTEXT_TOKENS - 1, np.flatnonzero(is_anchor)
-    for group in np.split(anchored, np.flatnonzero(np.diff(anchored) > 2 * reach) + 1):
-        part = slice(max(0, group[0] - reach), group[-1] + reach + 1)
-        yield Stretch(text, starts[part], ends[part], is_anchor[part], is_barred[part])
-
-
-def _describe(token: str) -> tuple[int, ...]:
-    """Hashes of a token in lower case, of its start, of its rough form and of its exact shape; and its digit count."""
-    n_digits = 0
-    if token.isalpha():
-        form = shape = "a" if token.islower() else "A" if token.isupper() and len(token) > 1 else "Aa"
-    elif len(token) == 1 and not token.isdigit():
-        form = shape = token
-    else:
-        shape = re.sub(r"[^\W\d]+", "a", re.sub(r"\d", "0", token))
-        n_digits = shape.count("0")
-        form = "".join(sorted(set(shape)))
-        if len(shape) > 16:
-            shape = f"{form}{len(token) // 8}"
-    return *(zlib.crc32(it.encode()) for it in (token.lower(), token[:4], form, shape)), n_digits
-
-
-def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left ^ left >> 29) * ODD_MULTIPLIER + right
+def _tokenize_all(texts: Sequence[str], taken: Sequence[Sequence[Span]]) -> tuple[Tokens, np.ndarray]:
+    """The tokens of the texts between margins, and where each text starts."""
+    offsets = len(MARGIN) + offsets_of([len(text) + len(MARGIN) for text in texts])
+    moved = [Span(kind, start + at, end + at) for spans, at in zip(taken, offsets) for kind, start, end in spans]
+    return tokenize(MARGIN.join(["", *texts, ""]), moved), offsets
+
+
+def _lattice(tokens: Tokens) -> Lattice:
+    """All candidates with all their features, as training needs them."""
+    opening, closing = tokens.edge_features()
+    by_length = list(tokens.whole_features())
+    is_candidate = np.zeros((len(tokens.starts), MAX_TOKENS), bool)
+    whole = np.zeros((len(by_length[0][1]), *is_candidate.shape), np.uint32)
+    for extra, (is_free, features) in enumerate(by_length):
+        is_candidate[extra:, extra], whole[:, extra:, extra] = is_free, features
+    lasts, extras = np.nonzero(is_candidate)
+    features = np.concatenate([opening[:, lasts - extras], closing[:, lasts], whole[:, lasts, extras]])
+    return Lattice(is_candidate, features.T)

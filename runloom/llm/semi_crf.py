@@ -1,19 +1,21 @@
 """A semi-Markov conditional random field: it scores whole segments of bounded length, not single tokens.
 
 Arrays over segments are indexed by a segment's last token, then by its length less one. Label 0 is for a token outside
-all entities; it has the length 1 and the score 0.
+all entities; it has the length 1 and the score 0, and so has the transition between two such tokens.
 
 Sarawagi and Cohen, "Semi-Markov conditional random fields for information extraction", NIPS 2004.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
 OUTSIDE = 0
 IMPOSSIBLE = -1e9
+NEGLIGIBLE = 1e-5
 
 
 class Lattice(NamedTuple):
@@ -29,6 +31,14 @@ class Segment(NamedTuple):
     label: int
 
 
+class Path(NamedTuple):
+    """A segmentation with its score: its last entity, and the segmentation before that one."""
+
+    total: float
+    entity: Segment | None = None
+    before: "Path | None" = None
+
+
 @dataclass
 class SemiCrf:
     """``weights`` by feature and label; ``transitions`` by the labels of two segments in a row."""
@@ -36,33 +46,51 @@ class SemiCrf:
     weights: np.ndarray
     transitions: np.ndarray
 
+    def total_weights(self, features: np.ndarray) -> np.ndarray:
+        """For each column of feature numbers, the sum of their weights by label."""
+        totals = self.weights.take(features[0], axis=0)
+        for row in features[1:]:
+            totals += self.weights.take(row, axis=0)
+        return totals
+
     def scores(self, lattice: Lattice) -> np.ndarray:
         """The score of every segment with every label."""
         scores = np.full((*lattice.is_candidate.shape, len(self.transitions)), IMPOSSIBLE)
-        scores[lattice.is_candidate] = self.weights.take(lattice.features.T, axis=0).sum(axis=0)
+        scores[lattice.is_candidate] = self.total_weights(lattice.features.T)
         scores[:, :, OUTSIDE] = IMPOSSIBLE
         scores[:, 0, OUTSIDE] = 0
         return scores
 
-    def best_segments(self, parts: Iterable[Lattice]) -> list[Segment]:
-        """The entities of the best segmentation of a sequence, whose lattice comes in consecutive parts (Viterbi)."""
-        n_labels = len(self.transitions)
-        best, entering, lengths, earlier = np.zeros(n_labels), self.transitions[[OUTSIDE]], bytearray(), bytearray()
-        for part in parts:
-            for scores in self.scores(part):
-                options = entering + scores[: len(entering)]
-                best = options.max(axis=0)
-                onward = best[:, None] + self.transitions
-                lengths += options.argmax(axis=0).astype(np.uint8).tobytes()
-                earlier += onward.argmax(axis=0).astype(np.uint8).tobytes()
-                entering = np.concatenate([onward.max(axis=0, keepdims=True), entering[: len(scores) - 1]])
-        segments, last, label = [], len(lengths) // n_labels - 1, int((best + self.transitions[:, OUTSIDE]).argmax())
-        while last >= 0:
-            first = last - lengths[last * n_labels + label]
-            if label != OUTSIDE:
-                segments.append(Segment(first, last, label))
-            last, label = first - 1, earlier[(first - 1) * n_labels + label]
-        return segments[::-1]
+    def floor(self) -> np.ndarray:
+        """By label, the score up to which a segment does no better than its tokens outside, whatever is around it."""
+        entering = (self.transitions - self.transitions[:, [OUTSIDE]]).max(axis=0)
+        leaving = (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
+        return np.where(np.arange(len(entering)) == OUTSIDE, np.inf, -entering - leaving)
+
+    def best_segments(self, scored: Iterable[tuple[Segment, float]]) -> list[Segment]:
+        """The entities of the best segmentation (Viterbi), from scored segments in the order of their first tokens.
+
+        Segments that do not exceed the ``floor`` may be left out, so the steps follow the entities and not the tokens.
+        On a tie, tokens stay outside; else the segmentation whose last entity ends first, then starts first, wins.
+        """
+        moves, ending_at, outside = self.transitions.tolist(), {}, Path(0.0)
+
+        def best_followed_by_outside(end: float) -> Path:
+            ended = (path for last in sorted(ending_at) if last < end for path in ending_at.pop(last))
+            left = (path._replace(total=path.total + moves[path.entity.label][OUTSIDE]) for path in ended)
+            return max([outside, *left], key=itemgetter(0))
+
+        for segment, score in scored:
+            outside = best_followed_by_outside(segment.first - 1)
+            touching = ending_at.get(segment.first - 1, ())
+            options = [(path.total + moves[path.entity.label][segment.label], path) for path in touching]
+            total, before = max([(outside.total + moves[OUTSIDE][segment.label], outside), *options], key=itemgetter(0))
+            ending_at.setdefault(segment.last, []).append(Path(total + score, segment, before))
+        path, entities = best_followed_by_outside(np.inf), []
+        while path.entity:
+            entities.append(path.entity)
+            path = path.before
+        return entities[::-1]
 
     def marginals(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For a batch of sequences, the probability of each labelled segment, and the expected transition counts."""
@@ -97,7 +125,10 @@ def train_semi_crf(
     batch_size: int = 32,
     learning_rate: float = 0.5,
 ) -> SemiCrf:
-    """Maximise the conditional likelihood of the given entities, which must be candidates, with AdaGrad."""
+    """Maximise the conditional likelihood of the given entities, which must be candidates, with AdaGrad.
+
+    Transitions are kept such that touching another entity never favours a segment, which makes the ``floor`` tight.
+    """
     model = SemiCrf(np.zeros((n_features, n_labels), np.float32), np.zeros((n_labels, n_labels)))
     weight_squares, transition_squares = np.full_like(model.weights, 0.1), np.ones_like(model.transitions)
     by_length = sorted(examples, key=lambda example: len(example[0].is_candidate))
@@ -110,6 +141,7 @@ def train_semi_crf(
             model.weights[used] -= learning_rate * for_weights / np.sqrt(weight_squares[used])
             transition_squares += for_transitions**2
             model.transitions -= learning_rate * for_transitions / np.sqrt(transition_squares)
+            model.transitions = model.transitions.clip(max=model.transitions[:, [OUTSIDE]] + model.transitions[OUTSIDE])
     return model
 
 
@@ -131,9 +163,12 @@ def _gradients(model: SemiCrf, batch: Sequence[tuple[Lattice, Sequence[Segment]]
             transitions[label, OUTSIDE] -= last + 1 not in firsts
     transitions[OUTSIDE, OUTSIDE] = 0
 
-    features = np.concatenate([lattice.features for lattice, _ in batch])
+    # Nearly all candidates soon have next to no probability, and so next to no gradient.
+    excess = segments[is_candidate]
+    matters = np.abs(excess[:, OUTSIDE + 1 :]).max(axis=1) > NEGLIGIBLE
+    features = np.concatenate([lattice.features for lattice, _ in batch])[matters]
     used, place = np.unique(features.ravel(), return_inverse=True)
-    by_label = [np.bincount(place, np.repeat(own, features.shape[1]), len(used)) for own in segments[is_candidate].T]
+    by_label = [np.bincount(place, np.repeat(own, features.shape[1]), len(used)) for own in excess[matters].T]
     return used, np.column_stack(by_label), transitions
 
 

@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from runloom.llm import pii_tagger
 from runloom.llm.pii import find_pii, fit_tagger, mask_pii
 from runloom.llm.pii_examples import planted_examples
 from runloom.llm.pii_patterns import pattern_spans
-from runloom.llm.semi_crf import OUTSIDE, Lattice, SemiCrf
+from runloom.llm.semi_crf import OUTSIDE, Lattice, Segment, SemiCrf
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -46,12 +47,13 @@ def segmentations(is_candidate, n_labels, first=0):
                 yield from ([(first, last, label), *rest] for rest in segmentations(is_candidate, n_labels, last + 1))
 
 
-@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize("seed", range(20))
 def test_dynamic_programming_equals_enumeration(seed):
     random = np.random.default_rng(seed)
     is_candidate = (random.random((6, 3)) < 0.7) & np.tri(6, 3, dtype=bool)
     lattice = Lattice(is_candidate, random.integers(20, size=(is_candidate.sum(), 2)))
     model = SemiCrf(random.normal(size=(20, 3)), random.normal(size=(3, 3)))
+    model.transitions[OUTSIDE, OUTSIDE] = 0
     scores, paths = model.scores(lattice), list(segmentations(is_candidate, 3))
     moves = [list(pairwise([OUTSIDE, *(label for _, _, label in path), OUTSIDE])) for path in paths]
     weights = [
@@ -66,17 +68,60 @@ def test_dynamic_programming_equals_enumeration(seed):
 
     found_segments, found_transitions = model.marginals(scores[None])
     assert found_segments[0] == pytest.approx(segments) and found_transitions == pytest.approx(transitions)
-    parts = map(Lattice, np.split(is_candidate, [4]), np.split(lattice.features, [is_candidate[:4].sum()]))
-    assert model.best_segments(parts) == [it for it in paths[np.argmax(weights)] if it[2] != OUTSIDE]
+    for floor in (model.floor(), [math.inf, -100, -100]):
+        places = np.argwhere(scores > floor).tolist()
+        scored = sorted((Segment(last - more, last, label), scores[last, more, label]) for last, more, label in places)
+        assert model.best_segments(scored) == [it for it in paths[np.argmax(weights)] if it[2] != OUTSIDE]
 
 
 def test_new_entities_in_another_language_get_exact_boundaries_and_kinds(tagger):
     random = Random(1)
     examples = list(planted_examples([prose(random, 30, "fr").split() for _ in range(100)], 600, seed=1))
-    right = [tagger.spans(text, []) == spans for text, spans in examples]
+    right = [tagger.spans([text], [[]]) == [spans] for text, spans in examples]
     assert np.mean(right[::2]) > 0.9 and np.mean(right[1::2]) > 0.97
 
 
+def test_hand_written_sentences_need_no_cue(tagger):
+    marked = [
+        "Please contact <John Smith> if anything is unclear.",
+        "Yesterday <Maria Okonkwo> resigned from the board.",
+        "The prize went to <Peter Vandermolen> and nobody else.",
+        "<Susan Ferreira> wrote the first draft.",
+        "We spoke with Mrs. <Abernathy> about the lease.",
+        "A parcel for <Tomoko Ishida> is waiting downstairs.",
+        "The detective rented <221B Baker Street> for years.",
+        "Our office moved from <48 Willow Lane> last spring.",
+        "Deliveries go to <1700 North Harbor Boulevard> on weekdays.",
+        "export PASSWORD=<hunterTwo> before you start",
+        "the file had token: <9f8e7d6c5b4a39281706> in it",
+        "You can ring the shop on <(415) 555-0132> until six.",
+        "The number on the form was <078-05-1120> in blue ink.",
+        "The patient was born on <1984-03-17> in a small town.",
+        "Wire the rent to <DE89 3704 0044 0532 0130 00> by Friday.",
+        "Mail <sam [at] sample [dot] org> with questions.",
+    ]
+    harmless = [
+        "Dear Customer, your order has shipped.",
+        "The United Nations met in New York on 12 March.",
+        "See section 4.2 on page 117 for the 3 main results.",
+        "Please contact support if the password is lost.",
+        "The river is 1230 km long and drains 185000 square km.",
+        "12 345 6 7890 23 45 678 9 1011 12",
+        "Python 3.12 added the type statement in 2023.",
+    ]
+    texts = [text.replace("<", "").replace(">", "") for text in marked + harmless]
+    found = [[span[1:] for span in spans] for spans in tagger.spans(texts, [[]] * len(texts))]
+    right = [spans == [(text.index("<"), text.index(">") - 1)] for text, spans in zip(marked, found)]
+    assert np.mean(right) > 0.8 and right[0] and right[6] and right[9] and not any(found[len(marked) :])
+
+
+def test_spans_do_not_depend_on_neighbours_or_on_where_tokens_are_cut(monkeypatch, tagger):
+    texts = [text for text, _ in planted_examples([], 100, seed=2)]
+    alone = [tagger.spans([text], [[]])[0] for text in texts]
+    monkeypatch.setattr(pii_tagger, "TOKENS_AT_ONCE", 7)
+    assert tagger.spans(texts, [[]] * len(texts)) == alone
+
+
 def test_the_model_adds_to_the_patterns_and_leaves_clean_texts_alone(spark, tagger):
     letter = "😀 write to Dr. Ada Quill at ada@example.org or use password=3f9a0c1d2e4b5a6978 from 10.0.0.1 today"
     clean = [*ODD_TEXTS, "Licensed under the Apache License, Version 2.0.\nThe end", "4111 1111 1111 1112 at 300.1.1.1"]
