@@ -3,6 +3,7 @@
 Kim, "Convolutional neural networks for sentence classification", EMNLP 2014.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,25 +17,33 @@ from runloom.llm.batches import flat_bytes, from_flat_bytes, logistic, offsets_o
 
 STEM_LENGTHS = (3, 5)
 BUCKETS_PER_WORD = 2 + len(STEM_LENGTHS)
+WINDOWS_AT_ONCE = 1 << 13
+FIRST_EMBEDDING_SCALE = 0.05
 
-# The two buckets of a word agree in so many low bits, which choose the coordinate that first carries its evidence.
-SHARED_BITS = 3
+# Where AdaGrad's sum of squares starts. Gradients far below its root, such as a rare word's, move a vector little.
+DAMPING = 1e-7
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The shape of the network and the course of its training. ``n_filters`` is per width."""
+    """The shape of the network and the course of its training.
 
-    bucket_bits: int = 20
-    dimensions: int = 4
+    ``n_filters`` is per width. Training takes ``epochs`` passes, and more if the examples are too few for
+    ``min_steps``. A bucket that occurs in fewer than ``min_documents`` of them gets no vector.
+    """
+
+    bucket_bits: int = 19
+    dimensions: int = 12
     widths: Sequence[int] = (1, 2, 3)
     n_filters: int = 8
-    steps: int = 400
+    epochs: int = 2
+    min_steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.02
-    weight_decay: float = 0.001
+    embedding_rate: float = 0.1
+    weight_decay: float = 0.003
     word_dropout: float = 0.15
-    prior_documents: float = 4.0
+    min_documents: int = 2
     seed: int = 0
 
 
@@ -53,8 +62,8 @@ def hash_words(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarra
     whole, *stems = (
         np.fromiter(map(xxhash.xxh64_intdigest, it.cast(pa.binary()).to_numpy(False)), np.uint64) for it in spellings
     )
-    half, again = 1 << bucket_bits - 1, whole >> 32 << SHARED_BITS | whole % (1 << SHARED_BITS)
-    buckets = np.column_stack([whole % half, again % half, *(half + stem % half for stem in stems)])
+    half = 1 << bucket_bits - 1
+    buckets = np.column_stack([whole % half, (whole >> 32) % half, *(half + stem % half for stem in stems)])
     return buckets.astype(np.int32), words.codes, words.counts
 
 
@@ -75,52 +84,63 @@ class Network:
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         buckets, codes, counts = hash_words(texts, len(self.embeddings).bit_length() - 1)
-        windows, bounds = self.windows(embed(self.embeddings, buckets)[codes], counts)
-        pooled = np.maximum.reduceat(self.filters.T @ windows.T, bounds.ravel(), axis=1)[:, ::2].T
-        hidden = np.maximum(pooled + self.filter_bias, 0).astype(float)
-        return pa.array(logistic(hidden @ self.output + self.output_bias))
+        windows, starts = self.windows(embed(self.embeddings, buckets).take(codes, axis=0), counts)
+        pooled = np.full((len(texts), len(self.output)), -np.inf)
+        for begin in range(0, len(windows), WINDOWS_AT_ONCE):
+            responses = self.filters.T @ windows[begin : begin + WINDOWS_AT_ONCE].copy().T
+            own = slice(starts.searchsorted(begin, side="right") - 1, starts.searchsorted(begin + WINDOWS_AT_ONCE))
+            highest = np.maximum.reduceat(responses, (starts[own] - begin).clip(0), axis=1)
+            pooled[own] = np.maximum(pooled[own], highest.T)
+        return pa.array(logistic(np.maximum(pooled + self.filter_bias, 0) @ self.output + self.output_bias))
 
     def windows(self, vectors: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The window that starts at each word, and the first and end row of each text.
+        """A view of all windows, and the first row of each text.
 
-        Zeros follow each text, so no window reaches into the next one, and a text without words has a blank window.
+        Zeros lie between the texts. A text has every window that holds any of its words, and then a blank one.
         """
         dimensions = self.embeddings.shape[1]
         width = len(self.filters) // dimensions
         offsets = offsets_of(counts + width)
-        padded = np.zeros((offsets[-1] + width, dimensions), np.float32)
-        padded[ranges(offsets[:-1], counts)] = vectors
-        windows = np.lib.stride_tricks.sliding_window_view(padded.ravel(), len(self.filters))[::dimensions]
-        return np.ascontiguousarray(windows), np.column_stack([offsets[:-1], offsets[:-1] + np.maximum(counts, 1)])
+        padded = np.zeros((offsets[-1] + width - 1, dimensions), np.float32)
+        padded[ranges(offsets[:-1] + width - 1, counts)] = vectors
+        return np.lib.stride_tricks.sliding_window_view(padded.ravel(), len(self.filters))[::dimensions], offsets[:-1]
 
 
 def train_network(examples: Sequence[np.ndarray], labels: np.ndarray, shape: Architecture = Architecture()) -> Network:
-    """Minimise the log loss on texts given as the buckets of their words: Adam for the layers, SGD for embeddings."""
+    """Minimise the log loss on texts given as the buckets of their words: Adam for layers, AdaGrad for embeddings.
+
+    All weights start at random. Max pooling passes gradients to a few words of each text only, so it would take many
+    passes to come upon those that matter. The maximum therefore starts soft, and is exact from half-time on.
+    """
     random = np.random.default_rng(shape.seed)
     widths = np.repeat(shape.widths, shape.n_filters)
-    inputs = np.arange(max(shape.widths) * shape.dimensions)[:, None]
-    in_filter, own_coordinate = inputs < widths * shape.dimensions, inputs == np.arange(len(widths)) % shape.dimensions
-    embeddings, own_votes = _first_embeddings(examples, labels, shape, random)
+    in_filter = np.arange(max(shape.widths) * shape.dimensions)[:, None] < widths * shape.dimensions
+    n_documents = np.zeros(1 << shape.bucket_bits, np.int32)
+    for buckets in examples:
+        n_documents[buckets.ravel()] += 1
+    is_known = n_documents >= shape.min_documents
     network = Network(
-        embeddings,
-        (random.normal(own_coordinate, 0.1) * in_filter).astype(np.float32),
-        random.uniform(-3, 0, len(widths)).astype(np.float32),
-        *(np.zeros(size, np.float32) for size in (len(widths), 1)),
+        np.zeros((len(is_known), shape.dimensions), np.float32),
+        (random.normal(0, (widths * shape.dimensions) ** -0.5, in_filter.shape) * in_filter).astype(np.float32),
+        *(np.zeros(size, np.float32) for size in (len(widths), len(widths), 1)),
     )
     network.output_bias += np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     if len(set(labels)) < 2:
         return network
+    network.embeddings[is_known] = random.normal(0, FIRST_EMBEDDING_SCALE, (is_known.sum(), shape.dimensions))
+    network.output += 0.1
 
     layers = (network.filters, network.filter_bias, network.output, network.output_bias)
-    moments = [np.zeros((2, *layer.shape)) for layer in layers]
-    for step in range(1, shape.steps + 1):
-        batch = random.integers(len(examples), size=shape.batch_size)
+    moments, squares = [np.zeros((2, *layer.shape)) for layer in layers], np.where(is_known, DAMPING, np.inf)
+    n_steps = max(shape.min_steps, math.ceil(shape.epochs * len(examples) / shape.batch_size))
+    for step in range(1, n_steps + 1):
+        batch = random.choice(len(examples), min(shape.batch_size, len(examples)), replace=False)
         texts = [examples[i][random.random(len(examples[i])) >= shape.word_dropout] for i in batch]
-        left_out = np.concatenate([embed(own_votes[label], text) for text, label in zip(texts, labels[batch])])
-        gradients, buckets, embedding_gradients = loss_gradients(network, texts, labels[batch], left_out)
+        gradients, used, at_buckets = loss_gradients(network, texts, labels[batch], max(0.0, 1 - 2 * step / n_steps))
         gradients[0] *= in_filter
-        rate = shape.learning_rate * min(1.0, 2 * (1 - (step - 1) / shape.steps))
-        np.subtract.at(network.embeddings, buckets, rate * embedding_gradients[:, None, :])
+        squares[used] += np.square(at_buckets).mean(axis=1)
+        network.embeddings[used] -= shape.embedding_rate * at_buckets / np.sqrt(squares[used, None])
+        rate = shape.learning_rate * min(1.0, 2 * (1 - (step - 1) / n_steps))
         for layer, gradient, (mean, square) in zip(layers, gradients, moments):
             gradient += shape.weight_decay * layer
             mean += 0.1 * (gradient - mean)
@@ -130,54 +150,31 @@ def train_network(examples: Sequence[np.ndarray], labels: np.ndarray, shape: Arc
 
 
 def loss_gradients(
-    network: Network, texts: Sequence[np.ndarray], labels: np.ndarray, left_out: np.ndarray | float = 0.0
+    network: Network, texts: Sequence[np.ndarray], labels: np.ndarray, softness: float = 0.0
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The mean log loss's gradients for the four layers; and the buckets of the pooled words, with their gradients.
+    """The mean log loss's gradients for the four layers; and the buckets that it depends on, with their gradients.
 
-    ``left_out`` is taken off the words' vectors first.
+    With a ``softness`` s above 0, a text's responses r are pooled as ``s * log(mean(exp(r / s)))``.
     """
     buckets, counts = np.concatenate(texts), np.array(list(map(len, texts)))
-    windows, bounds = network.windows(embed(network.embeddings, buckets) - left_out, counts)
+    windows, starts = network.windows(embed(network.embeddings, buckets), counts)
+    windows, sizes = windows.copy(), np.diff(starts, append=len(windows))
     responses = network.filters.T @ windows.T
-    best = np.array([responses[:, first:end].argmax(axis=1) for first, end in bounds])
-    chosen = windows[bounds[:, :1] + best]
-    hidden = np.maximum(np.einsum("tfw,wf->tf", chosen, network.filters) + network.filter_bias, 0)
+    pooled = np.maximum.reduceat(responses, starts, axis=1)
+    responses -= pooled.repeat(sizes, axis=1)
+    shares = np.exp((responses / softness).clip(-30)) if softness else (responses == 0).astype(np.float32)
+    totals = np.add.reduceat(shares, starts, axis=1)
+    hidden = np.maximum((pooled + softness * np.log(totals / sizes)).T + network.filter_bias, 0)
     error = (logistic(hidden @ network.output + network.output_bias) - labels) / len(labels)
     at_filter = error[:, None] * network.output * (hidden > 0)
-    gradients = [np.einsum("tfw,tf->wf", chosen, at_filter), at_filter.sum(axis=0), error @ hidden, error.sum()[None]]
-
-    at_word = (at_filter[:, :, None] * network.filters.T).reshape(*best.shape, -1, network.embeddings.shape[1])
-    place = best[:, :, None] + np.arange(at_word.shape[2])
-    is_word = place < counts[:, None, None]
-    return gradients, buckets[(offsets_of(counts)[:-1, None, None] + place)[is_word]], at_word[is_word]
-
-
-def _first_embeddings(
-    examples: Sequence[np.ndarray], labels: np.ndarray, shape: Architecture, random: np.random.Generator
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Small random vectors, plus the bucket's smoothed log odds of the label: in one coordinate, or for a stem in all.
-
-    Max pooling passes gradients to a few words of each text only. From a purely random start it would take many
-    passes to come upon the handful of words that matter in a long text. Since words use different coordinates, the
-    pooled maxima also tell a text with several suspicious words from a text with one.
-
-    Also returns, for each label, what one text with that label has added to a bucket. A training text is shown without
-    its own vote, as a new text would be; otherwise all rare words of a marked text would look marked.
-    """
-    documents = np.zeros((2, 1 << shape.bucket_bits), np.float32)
-    for buckets, label in zip(examples, labels):
-        documents[label, buckets.ravel()] += 1
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    seen = np.flatnonzero(documents.any(axis=0))
-    carries = np.eye(shape.dimensions, dtype=bool)[seen % shape.dimensions] | (2 * seen >= documents.shape[1])[:, None]
-
-    def evidence(counts: np.ndarray) -> np.ndarray:
-        clean, marked = np.maximum(counts, 0) / shape.prior_documents
-        return (np.log1p(marked / share) - np.log1p(clean / (1 - share))).astype(np.float32)[:, None] / 2 * carries
-
-    embeddings, *own_votes = np.zeros((3, documents.shape[1], shape.dimensions), np.float32)
-    embeddings[seen] = evidence(documents[:, seen])
-    for votes, one_text in zip(own_votes, np.eye(2, dtype=np.float32)):
-        votes[seen] = embeddings[seen] - evidence(documents[:, seen] - one_text[:, None])
-    embeddings[seen] += 0.02 * random.standard_normal(carries.shape, np.float32)
-    return embeddings, own_votes
+    shares *= (at_filter.T / totals).astype(np.float32).repeat(sizes, axis=1)
+    gradients = [(shares @ windows).T, at_filter.sum(axis=0), error @ hidden, error.sum()[None]]
+
+    at_windows = (network.filters @ shares).reshape(-1, network.embeddings.shape[1], len(windows))
+    at_places = sum(np.roll(part, -ahead, axis=1) for ahead, part in enumerate(at_windows[::-1]))
+    at_words = at_places.take(ranges(starts, counts), axis=1)
+    matters = at_words.any(axis=0)
+    found = pa.array(buckets[matters].T.ravel()).dictionary_encode()
+    places = found.indices.to_numpy().astype(np.intp)
+    at_buckets = [np.bincount(places, np.tile(own[matters], BUCKETS_PER_WORD)) for own in at_words]
+    return gradients, found.dictionary.to_numpy(), np.column_stack(at_buckets)

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from runloom.llm.batches import map_texts, offsets_of
@@ -57,9 +56,8 @@ def fit_toxicity_classifier(
     chosen, shares = [], {}
     for kind in available:
         own = candidates.where((F.col("label") == kind) & (F.col("size") <= limits.text_bytes))
-        rows = hash_sample(own, limits.documents, *key).collect()
-        fitting = list(takewhile(lambda total: total <= limits.text_bytes, accumulate(row["size"] for row in rows)))
-        chosen += [(row["_id"], row["_variant"], kind) for row in rows[: len(fitting)]]
+        fitting = _fitting(hash_sample(own, limits.documents, *key).collect(), limits.text_bytes)
+        chosen += [(row["_id"], row["_variant"], kind) for row in fitting]
         shares[kind] = (len(fitting) + 1) / (available[kind] + 1)
 
     def buckets_of(batch: pa.Array) -> pa.Array:
@@ -79,6 +77,16 @@ def fit_toxicity_classifier(
     return network
 
 
+def _fitting(rows: Sequence[Row], room: int) -> list[Row]:
+    """The rows that fit into ``room`` bytes one after another; one that does not is passed over."""
+    taken = []
+    for row in rows:
+        if row["size"] <= room:
+            taken.append(row)
+            room -= row["size"]
+    return taken
+
+
 def toxicity(text: Column, network: Network) -> Column:
     """The probability that a text is toxic, from all its words and nothing else. Null is scored as the empty text."""
     return map_texts(readable(text), network.probabilities, "double")
@@ -96,7 +104,7 @@ def flag_toxic(
 
     Returns, per input row, the columns ``keep``, ``score``, ``threshold`` and ``flagged``. Thresholds are calibrated on
     all labelled documents. A null language takes the default. Null, empty and long texts are all scored, repeated
-    rows get the same result, and an empty table gives an empty result.
+    rows get the same result, and an empty table gives an empty result. A kept column named like a result is replaced.
     """
     score = toxicity(F.col("text"), network).alias("score")
     keys = F.col("doc_id").cast("long"), F.col("lang").cast("string")

@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from runloom.llm.convolution import Architecture, Network, hash_words, loss_gradients
+from runloom.llm import convolution
+from runloom.llm.convolution import Architecture, Network, hash_words, loss_gradients, train_network
 from runloom.llm.toxicity import SampleLimits, fit_toxicity_classifier, flag_toxic, language_thresholds
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -45,7 +46,7 @@ def test_gradients_equal_finite_differences():
     buckets, codes, counts = hash_words(texts, 6)
     layers, pooled, at_words = loss_gradients(network, np.split(buckets[codes], np.cumsum(counts)[:-1]), labels)
     at_embeddings = np.zeros_like(network.embeddings)
-    np.add.at(at_embeddings, pooled, at_words[:, None, :])
+    at_embeddings[pooled] = at_words
 
     def loss_with(values, place, change):
         values[place] += change
@@ -58,6 +59,33 @@ def test_gradients_equal_finite_differences():
         assert gradient.ravel() == pytest.approx(np.divide(rises, 2e-3), abs=2e-3)
 
 
+def test_the_forward_pass_equals_plain_loops(monkeypatch):
+    def score(text):
+        buckets, codes, _ = hash_words(pa.array([text]), 6)
+        blank = [np.zeros(2)]
+        vectors = blank * 2 + [sum(network.embeddings[it] for it in buckets[code]) for code in codes] + blank * 3
+        logit = network.output_bias[0]
+        for weights, bias, output in zip(network.filters.T, network.filter_bias, network.output):
+            responses = [np.concatenate(vectors[at : at + 3]) @ weights for at in range(len(vectors) - 2)]
+            logit += output * max(max(responses) + bias, 0)
+        return 1 / (1 + np.exp(-logit))
+
+    monkeypatch.setattr(convolution, "WINDOWS_AT_ONCE", 5)
+    network, texts = random_network(), [*ODD_TEXTS[1:], prose(Random(0), 40)]
+    assert network.probabilities(pa.array(texts)).to_pylist() == pytest.approx(list(map(score, texts)), abs=1e-6)
+
+
+def test_the_order_of_two_words_can_decide_the_label():
+    random, labels, texts = Random(3), np.arange(2500) % 2, []
+    for label in labels:
+        words = prose(random, random.randint(10, 200)).split()
+        words.insert(random.randint(0, len(words)), "blorg vrak" if label else "vrak blorg")
+        texts.append(" ".join(words))
+    buckets, codes, counts = hash_words(pa.array(texts[:2000]), Architecture.bucket_bits)
+    network = train_network(np.split(buckets[codes], np.cumsum(counts)[:-1]), labels[:2000])
+    assert np.mean((network.probabilities(pa.array(texts[2000:])).to_numpy() >= 0.7) == labels[2000:]) > 0.95
+
+
 def test_a_score_does_not_depend_on_the_texts_beside_it():
     network, texts = random_network(), ["one", "", "two three", "four five six seven", ""]
     alone = [network.probabilities(pa.array([text]))[0].as_py() for text in texts]
