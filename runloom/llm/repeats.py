@@ -35,6 +35,10 @@ RESULT = "struct<kept: binary, removed_spans: array<struct<start: int, end: int>
 # Anchors are found for so many windows at a time; the place of a substring among them takes the low bits of its hash.
 SCAN_WINDOWS = 1 << 15
 PLACE_BITS = 20
+
+# In periodic text an anchor recurs every few bytes. Its neighbouring runs are merged within stretches of this length.
+MERGED_WINDOWS = 256
+
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,7 +56,7 @@ def remove_repeats(
 
     A null or empty text gives no bytes and no spans; long texts are searched whole. Repeated rows are one document,
     and each gets its result. Different texts under one id are ordered by their hash, and a null id comes last. An
-    empty table gives an empty result.
+    empty table gives an empty result. Other columns are ignored, and a kept one named like a result is replaced by it.
     """
     if not 8 <= min_bytes <= (1 << PLACE_BITS) - SCAN_WINDOWS:
         raise ValueError(f"min_bytes must be between 8 and {(1 << PLACE_BITS) - SCAN_WINDOWS}")
@@ -107,18 +111,18 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterato
         found = [_scan(data, offsets, start, min_bytes) for start in range(0, len(data) - min_bytes + 1, SCAN_WINDOWS)]
         if not found:
             continue
-        row, start, n_windows, anchor = map(np.concatenate, zip(*found))
+        row, start, n_windows, anchor, is_merged = map(np.concatenate, zip(*found))
         order = np.argsort(anchor)
         first = np.flatnonzero(starts_run(anchor[order]))
         sizes = np.diff(first, append=len(order))
         copy = np.empty(len(order), np.int32)
-        copy[order] = np.minimum(ranges((sizes > 1).astype(np.int64), sizes), 2)
+        copy[order] = np.minimum(ranges(((sizes > 1) | is_merged[order[first]]).astype(np.int64), sizes), 2)
         columns = {"start": start.astype(np.int32), "n_windows": n_windows.astype(np.int32), "anchor": anchor}
         yield pa.record_batch({**{name: batch[name].take(row) for name in DOCUMENT}, **columns, "copy": copy})
 
 
 def _scan(data: np.ndarray, offsets: np.ndarray, begin: int, min_bytes: int) -> tuple[np.ndarray, ...]:
-    """The text number, start, length and anchor of the runs among ``SCAN_WINDOWS`` windows of joined texts."""
+    """The runs among ``SCAN_WINDOWS`` windows of joined texts: text, start, length, anchor, and whether it recurs."""
     stretch = data[begin : begin + SCAN_WINDOWS + min_bytes - 1]
     hashes, width = np.ndarray(len(stretch) - 7, "<u8", stretch, strides=(1,)) * ODD_MULTIPLIER, 8
     while 6 * width <= min_bytes:
@@ -134,9 +138,12 @@ def _scan(data: np.ndarray, offsets: np.ndarray, begin: int, min_bytes: int) ->
     is_first[offsets[slice(*np.searchsorted(offsets, [begin, begin + len(smallest)]))] - begin] = True
     first = np.flatnonzero(is_first)
     row = np.searchsorted(offsets, begin + first, side="right") - 1
-    n_windows = np.minimum(np.diff(first, append=len(smallest)), offsets[row + 1] - min_bytes + 1 - begin - first)
     anchor = hashes[smallest[first] & (1 << PLACE_BITS) - 1].view(np.int64)
-    return tuple(column[n_windows > 0] for column in (row, begin + first - offsets[row], n_windows, anchor))
+    opening = np.flatnonzero(starts_run(anchor) | starts_run(row) | starts_run(first // MERGED_WINDOWS))
+    is_merged = np.diff(opening, append=len(first)) > 1
+    first, row, anchor = first[opening], row[opening], anchor[opening]
+    n_windows = np.minimum(np.diff(first, append=len(smallest)), offsets[row + 1] - min_bytes + 1 - begin - first)
+    return tuple(column[n_windows > 0] for column in (row, begin + first - offsets[row], n_windows, anchor, is_merged))
 
 
 def _by_document(runs: DataFrame, name: str, *more: str) -> DataFrame:

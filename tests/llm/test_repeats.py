@@ -60,3 +60,10 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     docs = spark.createDataFrame([(doc_id, text, None, None) for doc_id in (None, 7, -3, -3)], DOCUMENTS)
     assert rows_of(remove_repeats(docs), "doc_id", "kept") == [(None, b"")] + [(-3, text.encode())] * 2 + [(7, b"")]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_megabytes_of_one_period_keep_only_their_first_period(spark):
+    size = 8_000_000
+    docs = spark.range(2).selectExpr("id as doc_id", f"repeat(if(id = 0, '  ', 'ab'), {size // 2}) as text")
+    found = rows_of(remove_repeats(docs), "doc_id", "kept", "removed_spans")
+    assert found == [(0, b" ", ((1, size),)), (1, b"ab", ((2, size),))]
