@@ -31,7 +31,6 @@ class Rules:
     min_word_length: float = 3.0
     max_word_length: float = 10.0
     max_host_failure_rate: float = 0.5
-    max_prior_documents: float = 100.0
 
     def failures(self) -> dict[str, Column]:
         """For each rule, whether a document with the columns ``MEASURES`` fails it."""
@@ -46,13 +45,17 @@ class Rules:
 
 @dataclass(frozen=True)
 class BetaPrior:
-    """A beta distribution of failure rates, given by its mean and by the number of documents that it is worth."""
+    """A beta distribution of failure rates: its mean, and the correlation of two documents of one host.
+
+    It is worth ``1 / correlation - 1`` documents, so hosts that differ only by chance all get the mean.
+    """
 
     mean: float
-    documents: float
+    correlation: float
 
     def shrink(self, n_failed: Column, n_documents: Column) -> Column:
-        return (n_failed + self.mean * self.documents) / (n_documents + self.documents)
+        own, prior = self.correlation, 1 - self.correlation
+        return (own * n_failed + prior * self.mean) / (own * n_documents + prior)
 
 
 def apply_host_rules(
@@ -65,7 +68,7 @@ def apply_host_rules(
 
     A null or empty text has all measures 0 and fails as short; texts of any length are measured whole. A document
     with a null or blank origin has no host and is judged alone. Repeated rows each count for their host. A rate
-    exactly at the limit passes. An empty table gives an empty result.
+    exactly at the limit passes. An empty table gives an empty result. A kept column named like a result is replaced.
     """
     measured = stored(
         spread(docs).select(
@@ -97,17 +100,17 @@ def host_verdicts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
             *(F.count_if(failed).alias(f"n_{rule}") for rule, failed in failures.items()),
         )
     )
-    prior = fit_prior(hosts, rules.max_prior_documents)
+    prior = fit_prior(hosts)
     n_failed, n_documents = F.col("n_failed"), F.col("n_documents")
     rate = prior.shrink(n_failed, n_documents)
     rejected = (rate > rules.max_host_failure_rate) & (n_failed / n_documents > prior.mean)
     return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rejected})
 
 
-def fit_prior(hosts: DataFrame, max_documents: float) -> BetaPrior:
+def fit_prior(hosts: DataFrame) -> BetaPrior:
     """Estimate the prior from ``n_failed`` of ``n_documents`` per host, by the moments of the beta-binomial law.
 
-    The more the hosts differ beyond chance, the fewer documents the prior is worth: from 1 to ``max_documents``.
+    The more the hosts differ beyond chance, the fewer documents the prior is worth.
     """
     size, failed = F.col("n_documents").cast("double"), F.col("n_failed").cast("double")
     n_hosts, total, failures, squared_sizes, squared_rates = hosts.agg(
@@ -115,10 +118,10 @@ def fit_prior(hosts: DataFrame, max_documents: float) -> BetaPrior:
     ).first()
     mean = failures / total if n_hosts else 0.0
     if n_hosts < 2 or total == n_hosts or mean in (0.0, 1.0):
-        return BetaPrior(mean, max_documents)
+        return BetaPrior(mean, 0.0)
     chi_square = (squared_rates - total * mean**2) / (mean * (1 - mean))
     correlation = (chi_square - (n_hosts - 1)) / (total - squared_sizes / total - (n_hosts - 1))
-    return BetaPrior(mean, max(1.0, 1 / max(correlation, 1 / (1 + max_documents)) - 1))
+    return BetaPrior(mean, min(max(correlation, 0.0), 1.0))
 
 
 def host_of(origin: Column) -> Column:

@@ -43,8 +43,11 @@ def test_a_host_is_rejected_on_much_evidence_but_not_on_little(spark):
 def test_the_prior_recovers_the_spread_of_host_rates(spark):
     random = Random(2)
     rows = [(size, random.binomialvariate(size, random.betavariate(2, 8))) for size in [5, 20, 80] * 1500]
-    prior = fit_prior(spark.createDataFrame(rows, "n_documents long, n_failed long"), max_documents=100)
-    assert (prior.mean, prior.documents) == pytest.approx((0.2, 10), rel=0.1)
+    prior = fit_prior(spark.createDataFrame(rows, "n_documents long, n_failed long"))
+    assert (prior.mean, 1 / prior.correlation - 1) == pytest.approx((0.2, 10), rel=0.1)
+    rows = [(5000, random.binomialvariate(5000, random.betavariate(200, 800))) for _ in range(2000)]
+    prior = fit_prior(spark.createDataFrame(rows, "n_documents long, n_failed long"))
+    assert 1 / prior.correlation - 1 == pytest.approx(1000, rel=0.1)
 
 
 def test_hosts_come_from_urls_or_plain_names(spark):
