@@ -8,6 +8,7 @@ Only built-in functions are used.
 """
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,10 @@ from runloom.llm.common import carried, document_key, hash_sample, once, stored,
 from runloom.operators.rows import spread
 
 
+class TargetsMissed(UserWarning):
+    """The fitted rates leave some domains with more or fewer tokens than were asked for."""
+
+
 @dataclass(frozen=True)
 class DomainClassifier:
     """Naive Bayes over hashed words. ``log_likelihoods`` has a row per domain and a column per hash bucket."""
@@ -42,14 +47,15 @@ class DomainClassifier:
 class Mixture:
     """The wanted ``weights`` of domains, which share ``tokens``: by default as many as they have now.
 
-    No document is drawn more than ``max_rate`` times. Fitting ends when no step would move a rate by ``tolerance``.
+    Fitting ends when every target is met within the relative ``tolerance``, or when the rates have converged short of
+    that. Rates and steps have no limit unless ``max_rate`` or ``max_steps`` sets one.
     """
 
     weights: Mapping[str, float]
     tokens: float | None = None
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-3
-    max_steps: int = 100
+    max_steps: float = math.inf
     seed: int = 0
 
     def __post_init__(self):
@@ -93,35 +99,43 @@ def mixing_rates(
     Returns, per input row, the columns ``keep``, ``n_tokens`` (words), ``posteriors`` (in the classifier's order), the
     likeliest ``domain`` (the first on a tie), ``rate`` and ``n_copies``. Domains without a weight are not steered, and
     the weight of a domain that the classifier lacks is shared among the others. If the targets cannot be reached, the
-    rates come as close as they can.
+    rates come as close as they can, and a ``TargetsMissed`` warning gives the figures.
 
     A null or empty text has no tokens and takes the priors. Long texts are read whole. Repeated rows each count, and
-    get the same rate and copies. Null ids are drawn by their text. An empty table gives an empty result.
+    get the same rate and copies. Null ids are drawn by their text. An empty table gives an empty result. Other columns
+    are ignored, and a kept one that is named like a result is replaced by it.
+    """
+    members = stored(_members(docs, classifier, mixture.seed, keep))
+    names = F.array(*(F.lit(name).cast("string") for name in classifier.domains))
+    likeliest = F.element_at(names, F.array_position("posteriors", F.array_max("posteriors")).cast("int"))
+    rated = _drawn(members, _fit_steps(members, classifier.domains, mixture), mixture).withColumn("domain", likeliest)
+    return with_carried(rated, ["n_tokens", "posteriors", "domain", "rate", "n_copies"])
+
+
+def mix_documents(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
+    """Every row of ``docs``, unchanged, as many times as ``mixing_rates`` draws it.
+
+    The texts are classified a second time as they are drawn, so they are neither stored nor shuffled.
     """
+    steps = _fit_steps(stored(_members(docs, classifier, mixture.seed, ["doc_id"])), classifier.domains, mixture)
+    drawn = _drawn(_members(docs, classifier, mixture.seed, docs.columns), steps, mixture)
+    return drawn.select("row", F.explode(F.array_repeat(F.lit(True), F.col("n_copies")))).select("row.*")
+
+
+def _members(docs: DataFrame, classifier: DomainClassifier, seed: int, keep: Sequence[str]) -> DataFrame:
     membership = once(
         words_of(whole_text()),
         lambda words: F.struct(
             F.size(words).cast("long").alias("n_tokens"), classifier.posteriors(words).alias("posteriors")
         ),
     )
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), *document_key().values()), 11) / 2**53
-    members = stored(spread(docs).select(carried(keep), draw.alias("draw"), F.inline(F.array(membership))))
-
-    names = F.array(*(F.lit(name).cast("string") for name in classifier.domains))
-    likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    rated = (
-        members.withColumn("domain", F.element_at(names, likeliest))
-        .withColumn("rate", _rate(_fit_steps(members, classifier.domains, mixture), mixture.max_rate))
-        .withColumn("n_copies", F.floor(F.col("rate") + F.col("draw")).cast("int"))
-    )
-    return with_carried(rated, ["n_tokens", "posteriors", "domain", "rate", "n_copies"])
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *document_key().values()), 11) / 2**53
+    return spread(docs).select(carried(keep), draw.alias("draw"), F.inline(F.array(membership)))
 
 
-def mix_documents(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
-    """Every row of ``docs``, unchanged, as many times as ``mixing_rates`` draws it."""
-    packed = docs.select("doc_id", "text", carried(docs.columns).alias("document"))
-    rates = mixing_rates(packed, classifier, mixture, keep=["document"])
-    return rates.select(F.inline(F.array_repeat("document", F.col("n_copies"))))
+def _drawn(members: DataFrame, steps: Sequence[Sequence[float]], mixture: Mixture) -> DataFrame:
+    rated = members.withColumn("rate", _rate(steps, mixture.max_rate))
+    return rated.withColumn("n_copies", F.floor(F.col("rate") + F.col("draw")).cast("int"))
 
 
 def _fit_steps(members: DataFrame, domains: Sequence[str | None], mixture: Mixture) -> list[list[float]]:
@@ -129,24 +143,31 @@ def _fit_steps(members: DataFrame, domains: Sequence[str | None], mixture: Mixtu
 
     With documents weighted by their tokens, the gradient at a document is its posterior times one vector for all
     documents, and the step size 1 is safe. So a step costs one aggregation, and only that vector needs to be kept.
+    The rates have converged when the projection leaves next to nothing of a step, in every domain.
     """
 
-    def totals(rate: Column) -> list[float]:
-        drawn = members.select((rate * F.col("n_tokens")).alias("drawn"), "posteriors")
-        shares = (F.col("drawn") * F.col("posteriors")[k] for k in range(len(domains)))
-        return list(drawn.agg(*(F.zeroifnull(F.sum(share)) for share in shares)).first())
+    def measure(steps: list[list[float]]) -> list[list[float]]:
+        """Each domain's expected tokens, and how many of them the last step added or took away."""
+        rates = {"rate": _rate(steps, mixture.max_rate), "before": _rate(steps[:-1], mixture.max_rate)}
+        tokens = [F.col("n_tokens") * F.col("posteriors")[k] for k in range(len(domains))]
+        factors = F.col("rate"), F.abs(F.col("rate") - F.col("before"))
+        totals = (F.array(*(F.zeroifnull(F.sum(factor * own)) for own in tokens)) for factor in factors)
+        return list(members.withColumns(rates).agg(*totals).first())
 
-    expected = available = totals(F.lit(1.0))
+    expected = available = measure([])[0]
     weights = {k: mixture.weights[name] for k, name in enumerate(domains) if name in mixture.weights and available[k]}
     budget = sum(available[k] for k in weights) if mixture.tokens is None else mixture.tokens
     targets = {k: budget * weight / (sum(weights.values()) or 1) for k, weight in weights.items()}
-    steps = []
-    while len(steps) < mixture.max_steps:
-        step = [(expected[k] - targets[k]) / available[k] if k in targets else 0.0 for k in range(len(domains))]
-        if max(map(abs, step)) < mixture.tolerance or steps and math.dist(step, steps[-1]) < mixture.tolerance / 10:
+    steps, has_converged = [], False
+    slack = {k: mixture.tolerance * (target or available[k]) for k, target in targets.items()}
+    while missed := [k for k in targets if abs(expected[k] - targets[k]) > slack[k]]:
+        if has_converged or len(steps) >= mixture.max_steps:
+            figures = (f"{domains[k]} gets {expected[k]:.0f} tokens instead of {targets[k]:.0f}" for k in missed)
+            warnings.warn("; ".join(figures), TargetsMissed, stacklevel=3)
             break
-        steps.append(step)
-        expected = totals(_rate(steps, mixture.max_rate))
+        steps.append([(expected[k] - targets[k]) / available[k] if k in targets else 0.0 for k in range(len(domains))])
+        expected, moved = measure(steps)
+        has_converged = max(moved[k] / available[k] for k in targets) < mixture.tolerance * max(map(abs, steps[-1]))
     return steps
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from runloom.llm.mixing import Mixture, fit_domain_classifier, mix_documents, mixing_rates
+from runloom.llm.mixing import Mixture, TargetsMissed, fit_domain_classifier, mix_documents, mixing_rates
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -40,8 +40,21 @@ def test_expected_totals_match_the_targets(docs, classifier):
     assert rates.where("rate < 0 or n_copies not in (floor(rate), ceil(rate))").count() == 0
 
 
+def test_scarce_domains_meet_their_targets_at_the_rates_of_plain_projected_gradient(docs, classifier):
+    skewed = docs.where("lang = 'en' or doc_id % 10 = 0")
+    rows = mixing_rates(skewed, classifier, Mixture({"en": 1, "de": 2, "fr": 1}, tolerance=1e-5)).collect()
+    posteriors, rates = np.array([row.posteriors for row in rows]), np.ones(len(rows))
+    tokens = posteriors * [[row.n_tokens] for row in rows]
+    targets = tokens.sum() * np.array([0.25, 0.5, 0.25])
+    for _ in range(500):
+        rates = np.maximum(rates - posteriors @ ((rates @ tokens - targets) / tokens.sum(axis=0)), 0)
+    assert [row.rate for row in rows] == pytest.approx(rates, abs=1e-3) and rates.max() > 8
+    assert [row.rate for row in rows] @ tokens == pytest.approx(targets, rel=1e-4)
+
+
 def test_rates_stop_at_their_bounds_when_targets_are_out_of_reach(docs, classifier):
-    rates = mixing_rates(docs, classifier, Mixture({"en": 0, "de": 1, "fr": 0}, max_rate=2), keep=["lang"])
+    with pytest.warns(TargetsMissed, match="de gets"):
+        rates = mixing_rates(docs, classifier, Mixture({"en": 0, "de": 1, "fr": 0}, max_rate=2), keep=["lang"])
     clear_cases = rates.where("n_tokens > 40").select("lang", F.round("rate", 2))
     assert rows_of(clear_cases.distinct()) == [("de", 2.0), ("en", 0.0), ("fr", 0.0)]
 
@@ -63,7 +76,8 @@ def test_odd_rows_no_labels_and_empty_tables(spark, classifier):
     odd = documents(spark, [*ODD_TEXTS, prose(Random(1), 100_000, "de")], lang=None)
     odd = odd.union(odd).union(spark.createDataFrame([(None,) * 4], DOCUMENTS))
     mixture = Mixture({"en": 1, "de": 1}, max_steps=3)
-    rates = mixing_rates(odd, classifier, mixture)
+    with pytest.warns(TargetsMissed):
+        rates = mixing_rates(odd, classifier, mixture)
     assert rates.count() == odd.count() and rates.distinct().count() == odd.distinct().count()
     assert rates.where("doc_id = 0").first().posteriors == pytest.approx(np.exp(classifier.log_priors))
     unlabelled = classifier_of(odd, ["en", "de"])
