@@ -61,6 +61,15 @@ def document_key() -> dict[str, Column]:
     return {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LARGEST_ID)), "_variant": F.hash(whole_text())}
 
 
+def count_copies(docs: DataFrame) -> DataFrame:
+    """The distinct rows of ``docs``, each with its ``n_copies``. Only rows whose id repeats are compared."""
+    key = document_key()["_id"]
+    repeated = stored(docs.groupBy(key.alias("_repeated")).count().where(F.col("count") > 1).drop("count"))
+    single, several = (docs.join(repeated, key == F.col("_repeated"), how) for how in ("left_anti", "left_semi"))
+    counted = several.groupBy(*docs.columns).agg(F.count("*").alias("n_copies"))
+    return single.withColumn("n_copies", F.lit(1)).unionByName(counted)
+
+
 def carried(names: Sequence[str]) -> Column:
     """The named columns packed into the struct ``row``, in which they cannot clash with an operator's own."""
     return F.struct(*map(_column, names)).alias("row")

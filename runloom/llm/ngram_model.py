@@ -73,7 +73,8 @@ def score_documents(
 
     A null or empty text is the end token alone. A long text is scored whole, in a block of its own if need be. A null
     ``is_training`` means held out. Repeated rows each count and are each scored. Without training documents every
-    token is the unknown word, and both scores are 0. An empty table gives an empty result.
+    token is the unknown word, and both scores are 0. An empty table gives an empty result. A kept column that is named
+    like a result is replaced by it.
     """
     if order < 2 or fan_in < 2:
         raise ValueError("the order and the fan-in must be 2 at least")

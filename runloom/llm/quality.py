@@ -60,13 +60,26 @@ class QualityClassifier:
 
     def score(self, text: Column) -> Column:
         """The probability that a text is good, from nothing but the text. A null text is scored as an empty one."""
-        return map_texts(F.coalesce(text, F.lit("")), self._scores, "double")
+        return map_texts(F.coalesce(text, F.lit("")), lambda texts: self._scores(text_statistics(texts)), "double")
 
-    def _scores(self, texts: pa.Array) -> pa.Array:
-        points = text_statistics(texts)
+    def score_measured(self, statistics: Column) -> Column:
+        """The same ``score`` from the ``statistics`` that ``measure_documents`` stored."""
+
+        def scores(vectors: pa.Array) -> pa.Array:
+            return self._scores(vectors.flatten().to_numpy().reshape(-1, len(STATISTICS)))
+
+        return F.arrow_udf(scores, "double")(statistics)
+
+    def _scores(self, points: np.ndarray) -> pa.Array:
         return pa.array(logistic(self.good.log_density(points) - self.bad.log_density(points)))
 
 
+def measure_documents(docs: DataFrame) -> DataFrame:
+    """Store the ``doc_id`` and ``statistics`` of every row, for fitting and scoring without reading the texts again."""
+    vector = map_texts(whole_text(), lambda texts: pa.array(list(text_statistics(texts))), "array<double>")
+    return stored(spread(docs).select(F.col("doc_id").cast("long"), vector.alias("statistics")))
+
+
 def fit_quality_classifier(
     docs: DataFrame, labels: DataFrame, label: str = "quality", shrinkage: Shrinkage = Shrinkage()
 ) -> QualityClassifier:
@@ -76,10 +89,15 @@ def fit_quality_classifier(
     texts have all statistics 0, and long texts are measured whole. A class without documents takes the shape of the
     other, so that every score is the smoothed share of good labels: one half for empty tables.
     """
+    return fit_measured(measure_documents(docs), labels, label, shrinkage)
+
+
+def fit_measured(
+    measured: DataFrame, labels: DataFrame, label: str = "quality", shrinkage: Shrinkage = Shrinkage()
+) -> QualityClassifier:
+    """``fit_quality_classifier`` for the result of ``measure_documents``."""
     size = len(STATISTICS)
-    vector = map_texts(whole_text(), lambda texts: pa.array(list(text_statistics(texts))), "array<double>")
-    measured = stored(spread(docs).select(F.col("doc_id").cast("long"), vector.alias("x")))
-    x, pairs = F.col("x"), list(combinations_with_replacement(range(size), 2))
+    x, pairs = F.col("statistics"), list(combinations_with_replacement(range(size), 2))
     moments = (
         hot_join(measured, binary_labels(labels, label), "doc_id")
         .groupBy("label")

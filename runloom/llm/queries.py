@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.llm import bpe, host_rules, mixing, ngram_model, pii, quality, repeats, search, simhash, toxicity
-from runloom.llm.common import in_fold
+from runloom.llm.common import count_copies, in_fold
 from runloom.llm.lexical_index import build_index
 from runloom.llm.lexical_search import rank_documents
 from runloom.llm.merges import MergeRules
@@ -47,29 +47,45 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, digests of its ids and of their decoding, and the ``ids``."""
-    rules = MergeRules(str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE))
-    round_trip = bpe.build_encoder(docs, rules).round_trip(F.col("text"))
-    encoded = spread(docs).select("doc_id", round_trip.alias("both")).select("doc_id", "both.*")
+    return _encoded(docs.select("doc_id", "text"), _encoder(docs, tokenizer_dir))
+
+
+def tokenized_copies(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows of ``tokenized`` with a ``copy_no`` from 0 among equal documents, which are encoded only once."""
+    counted = count_copies(docs.select("doc_id", "text"))
+    encoded = _encoded(counted, _encoder(docs, tokenizer_dir), "n_copies")
+    return encoded.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))).drop("n_copies")
+
+
+def _encoder(docs: DataFrame, tokenizer_dir: str | None) -> bpe.Encoder:
+    return bpe.build_encoder(docs, MergeRules(str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)))
+
+
+def _encoded(docs: DataFrame, encoder: bpe.Encoder, *more: str) -> DataFrame:
+    encoded = spread(docs).withColumn("both", encoder.round_trip(F.col("text"))).select("doc_id", "both.*", *more)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
+        *more,
     )
 
 
-def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document the rate and number of copies that bring the languages to their target weights."""
+def domain_mixing(
+    spark: SparkSession, data_dir: str, domain: str = "lang", mixture: mixing.Mixture = LANGUAGE_MIXTURE
+) -> DataFrame:
+    """Give every document the rate and copies that bring the values of the column ``domain`` to their weights."""
     docs = read_corpus_table(spark, data_dir)
-    return mixing.mixing_rates(docs, language_classifier(docs, data_dir), LANGUAGE_MIXTURE)
+    return mixing.mixing_rates(docs, domain_classifier(docs, data_dir, domain, mixture), mixture)
 
 
-def language_classifier(docs: DataFrame, data_dir: str) -> mixing.DomainClassifier:
-    """Learn the languages from the documents that were labelled by hand."""
+def domain_classifier(docs: DataFrame, data_dir: str, domain: str, mixture: mixing.Mixture) -> mixing.DomainClassifier:
+    """Learn the column ``domain`` from the documents that were labelled by hand."""
     labelled = docs.join(read_corpus_table(docs.sparkSession, data_dir, "labels"), "doc_id", "left_semi")
-    languages = labelled.select("doc_id", F.col("lang").alias("domain"))
-    return mixing.fit_domain_classifier(docs, languages, list(LANGUAGE_MIXTURE.weights))
+    domains = labelled.select("doc_id", F.col(domain).alias("domain"))
+    return mixing.fit_domain_classifier(docs, domains, list(mixture.weights))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,16 +147,19 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality."""
-    docs = read_corpus_table(spark, data_dir)
-    score = quality_classifier(docs, data_dir).score(F.col("text"))
-    scored = spread(docs).select("doc_id", in_fold(*QUALITY_HOLDOUT).alias("held_out"), score.alias("score"))
+    measured = quality.measure_documents(read_corpus_table(spark, data_dir))
+    score = quality.fit_measured(measured, _quality_labels(spark, data_dir)).score_measured(F.col("statistics"))
+    scored = measured.select("doc_id", in_fold(*QUALITY_HOLDOUT).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
 def quality_classifier(docs: DataFrame, data_dir: str) -> quality.QualityClassifier:
     """Learn quality from the labels that are not held out."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    return quality.fit_quality_classifier(docs, labels.where(~in_fold(*QUALITY_HOLDOUT)))
+    return quality.fit_quality_classifier(docs, _quality_labels(docs.sparkSession, data_dir))
+
+
+def _quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HOLDOUT))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

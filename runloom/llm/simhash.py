@@ -45,7 +45,7 @@ def near_duplicate_groups(
 
     Null, empty and blank texts have the fingerprint 0 and are linked like any other; long texts are hashed whole.
     Repeated rows get the same result. A row with a null id is grouped too, and a group of only such rows has a null
-    ``component_id``. An empty table gives an empty result.
+    ``component_id``. An empty table gives an empty result. A kept column that is named like a result is replaced by it.
     """
     prints = _fingerprinted(docs, shingle_words, keep)
     groups = _leaders(prints, max_distance, sizes).select("fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -57,14 +57,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each group that ``near_duplicate_groups`` finds.
 
-    It is the row with the smallest id; a null id comes last, and of repeated rows one stays.
+    It is the row with the smallest id; a null id comes last, and of repeated rows one stays. The keys of the rows that
+    go are joined away, and only the texts of repeated rows are ever sorted.
     """
-    prints = _fingerprinted(docs, shingle_words, ["doc_id"])
-    key = document_key()
-    groups = _leaders(prints, max_distance, sizes)
-    leaders = stored(groups.where(F.col("first") == F.col("leader")).select(*(f"leader.{name}" for name in key)))
+    prints, key = _fingerprinted(docs, shingle_words, ["doc_id"]), document_key()
+    documents = prints.groupBy("fingerprint", "place").count()
+    judged = hot_join(documents, _leaders(prints, max_distance, sizes), "fingerprint")
+    leads = F.col("place") == F.col("leader")
+    exceptions = stored(judged.where(~leads | (F.col("count") > 1)).select("place.*", leads.alias("leads")))
     keyed = docs.select(carried(docs.columns), *(value.alias(name) for name, value in key.items()))
-    return with_carried(keyed.dropDuplicates(list(key)).join(leaders, list(key), "left_semi"), [])
+    kept = keyed.join(exceptions, list(key), "left_anti")
+    if not (repeated := exceptions.where("leads")).isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, list(key), "left_semi").dropDuplicates(list(key)))
+    return with_carried(kept, [])
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int, keep: Sequence[str]) -> DataFrame:

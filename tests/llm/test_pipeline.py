@@ -46,7 +46,9 @@ def test_the_decisions_of_every_stage_take_effect(spark, tables):
     for document, row in zip(mixed, encoded, strict=True):
         ids = library.encode(document.text, add_special_tokens=False).ids
         digests = (sha256(it.encode()).hexdigest() for it in (" ".join(map(str, ids)), library.decode(ids, False)))
-        assert row == (document.doc_id, len(ids), *digests, ids)
+        assert row[:-1] == (document.doc_id, len(ids), *digests, ids)
+    copies = Counter(row.doc_id for row in mixed)
+    assert [(row.doc_id, row.copy_no) for row in encoded] == [(it, n) for it in copies for n in range(copies[it])]
 
 
 def test_every_stage_takes_odd_and_repeated_rows(spark, tables):

@@ -49,6 +49,15 @@ def test_the_fit_equals_numpy_and_judges_new_texts(spark):
     assert classifier.good.mean == pytest.approx(points[labels == 1].mean(axis=0))
     assert np.linalg.inv(precision) == pytest.approx((1 - shrinkage.diagonal) * mixed + ridge, abs=1e-9)
 
+    def density(label, covariance, point):
+        shrunk = (1 - shrinkage.diagonal) * ((1 - shrinkage.pooled) * covariance + shrinkage.pooled * pooled) + ridge
+        offset, prior = point - points[labels == label].mean(axis=0), (labels == label).sum() + 1
+        return prior * np.exp(-offset @ np.linalg.solve(shrunk, offset) / 2) / np.sqrt(np.linalg.det(shrunk))
+
+    pooled = (bad + 3 * good) / 4
+    posteriors = [1 / (1 + density(0, bad, point) / density(1, good, point)) for point in points[:12]]
+    assert scores_of(spark, classifier, texts[:12].tolist()) == pytest.approx(posteriors, rel=1e-6, abs=0)
+
     new_texts, new_labels = zip(*labelled_texts(random, 60), (prose(random, 200_000), 1))
     assert [score > 0.5 for score in scores_of(spark, classifier, new_texts)] == list(new_labels)
     odd_scores = scores_of(spark, classifier, ODD_TEXTS)

@@ -1,15 +1,18 @@
 """The queries on the corpus tables: against SQL, brute force and held-out labels."""
 
+import os
 import zlib
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from runloom.llm import common, queries
 from runloom.plans.equivalents import equivalent_sql
 from tests.llm import brute_force
-from tests.support import assert_matches_sql, data_dir, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, data_dir, rows_of, run_sql
 
 SMALL, LARGER = data_dir("sf0.001"), data_dir("sf0.1")
 
@@ -72,6 +75,33 @@ def test_classifiers_on_held_out_documents(spark, query, label, modulus, remaind
     assert len(recalls) == 2 and all(recall > least_recalls[kind] for kind, recall in recalls)
 
 
+@pytest.mark.parametrize(
+    "query, fold", [(queries.quality_scores, queries.QUALITY_HOLDOUT), (queries.toxicity_scores, queries.TOXICITY_HOLDOUT)]
+)
+def test_held_out_labels_languages_and_sources_change_no_score(spark, tmp_path, query, fold):
+    docs, labels = (queries.read_corpus_table(spark, SMALL, name) for name in ("documents", "labels"))
+    flipped = {it: F.when(common.in_fold(*fold), 1 - F.col(it)).otherwise(F.col(it)) for it in ("quality", "toxic")}
+    docs.withColumns({"lang": F.lit("xx"), "source": F.lit("other")}).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert_same_rows(*(rows_of(query(spark, str(folder)), "doc_id", "score") for folder in (tmp_path, SMALL)))
+
+
+def test_domain_mixing_meets_the_language_weights(spark, texts):
+    rows = queries.domain_mixing(spark, SMALL).collect()
+    totals = sum(row.rate * row.n_tokens * np.array(row.posteriors) for row in rows)
+    assert sorted(row.doc_id for row in rows) == list(texts)
+    assert totals / totals.sum() == pytest.approx(list(queries.LANGUAGE_MIXTURE.weights.values()), rel=0.005)
+
+
+def test_bpe_round_trip(spark, texts):
+    library, expected = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)), []
+    for doc_id, text in texts.items():
+        ids = library.encode(text, add_special_tokens=False).ids
+        digests = (sha256(it.encode()).hexdigest() for it in (" ".join(map(str, ids)), library.decode(ids, False)))
+        expected.append((doc_id, len(ids), *digests))
+    assert rows_of(queries.bpe_round_trip(spark, SMALL)) == expected
+
+
 @pytest.mark.parametrize("query", [queries.host_quality_rules, queries.domain_mixing])
 def test_no_step_of_the_built_in_operators_runs_python(spark, monkeypatch, query):
     steps, store = [], common.materialize
