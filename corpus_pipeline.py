@@ -2,14 +2,15 @@
 
 Every stage takes the session, the documents that its predecessor kept, and the folder of the corpus tables. All but
 the last return the columns that they were given. A null text counts as empty, repeated rows count as copies, and an
-empty table passes through every stage as an empty table.
+empty table passes through every stage as an empty table. Long texts are read whole, and further columns are carried
+along up to the last stage, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.llm import mixing, pii, queries, simhash
-from runloom.llm.common import stored
+from runloom.llm.common import passing_tables
 from runloom.operators.rows import spread
 
 
@@ -31,12 +32,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, so that the languages get their target shares of the tokens."""
-    return mixing.mix_documents(docs, queries.language_classifier(docs, sf_dir), queries.LANGUAGE_MIXTURE)
+    mixture = queries.LANGUAGE_MIXTURE
+    return mixing.mix_documents(docs, queries.domain_classifier(docs, sf_dir, "lang", mixture), mixture)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, with digests of the ids and of their decoding."""
-    return queries.tokenized(docs)
+    """Give every row its token ids, digests of the ids and of their decoding, and its number among its copies."""
+    return queries.tokenized_copies(docs)
 
 
 STAGES = [
@@ -49,8 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again by the next."""
-    docs = queries.read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the table ``documents``.
+
+    Each result is written as Parquet and read again by the next stage, and goes as soon as that one's is written.
+    """
+    return _result_of(spark, STAGES, sf_dir)
+
+
+def _result_of(spark: SparkSession, stages: list, sf_dir: str) -> DataFrame:
+    if not stages:
+        return queries.read_corpus_table(spark, sf_dir)
+    *earlier, (_, stage) = stages
+    with passing_tables(spark) as lasting:
+        return lasting(stage(spark, _result_of(spark, earlier, sf_dir), sf_dir))
