@@ -1,29 +1,27 @@
-"""Reachability in a graph of *links*, each of which leads from all its input nodes to all its output nodes."""
+"""Shortest distances in directed graphs, cycles allowed, in a number of passes logarithmic in their depth.
+
+Once all distances up to d are known, any longer shortest path has a node exactly d steps along. So a pass extends
+only the pairs at exactly d, and by whole paths instead of single steps. In a dense tangle that would find the same
+pairs over and over; so the candidates are counted first, and the stride grows only while they are few enough.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runloom.operators.joins import hot_join, many_to_many_join
-from runloom.operators.rows import union_all
+from runloom.operators.joins import many_to_many_join
 from runloom.sources.scratch import materialize, reusable
 
-# Doubling the reach may produce at most this many candidates per known path.
+# Doubling the stride may produce at most this many candidates per known path.
 MAX_GROWTH = 8
 
-# The pairs of each pass are a table of their own, until there are this many tables to read.
-MAX_TABLES = 16
-
 
 def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Every pair of different nodes ``source`` and ``target`` joined by a path, with its fewest links as ``depth``.
 
-    ``inputs`` has distinct pairs of ``source`` and ``link``, and ``outputs`` of ``link`` and ``target``. Cycles are
-    allowed.
-
-    Once all distances up to d are known, any pair up to 2d apart has a node exactly d steps along its shortest
-    path. So a pass extends only the pairs at exactly d, by all known paths: a chain of a thousand links takes ten
-    passes. In a dense tangle that would find the same pairs over and over. So the candidates are counted first,
-    and if they are too many the pass goes just one link further.
+    A *link* leads from all its input nodes to all its output nodes: ``inputs`` has distinct pairs of ``source`` and
+    ``link``, and ``outputs`` of ``link`` and ``target``.
     """
     inputs, outputs = reusable(inputs), reusable(outputs)
     differs = F.col("source") != F.col("target")
@@ -31,39 +29,56 @@ def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     def through_links(entered: DataFrame, depth: int) -> DataFrame:
         return many_to_many_join(entered, outputs, "link").select("source", "target", F.lit(depth).alias("depth"))
 
-    found, reach = [materialize(through_links(inputs, 1).where(differs).distinct())], 1
-    while True:
-        paths = union_all(found)
-        frontier = paths.where(F.col("depth") == reach).select("source", F.col("target").alias("via"))
-        onward = paths.select(F.col("source").alias("via"), "target", (F.col("depth") + reach).alias("depth"))
-        arrivals = hot_join(onward, frontier.groupBy("via").count(), "via", "left")
-        n_paths, n_candidates = arrivals.agg(F.count("*"), F.sum("count")).first()
-        if not n_candidates:
-            return paths
-        if n_candidates <= MAX_GROWTH * n_paths:
-            longer, reach = many_to_many_join(frontier, onward, "via").drop("via"), 2 * reach
+    paths, reach = materialize(through_links(inputs, 1).where(differs).distinct()), 1
+    while growth := _growth(paths, reach):
+        if growth <= MAX_GROWTH:
+            longer, reach = _extended(paths, reach, paths), 2 * reach
         else:
-            entered = many_to_many_join(frontier, inputs.withColumnRenamed("source", "via"), "via")
+            entered = many_to_many_join(_frontier(paths, reach), inputs.withColumnRenamed("source", "via"), "via")
             longer, reach = through_links(entered.drop("via").distinct(), reach + 1), reach + 1
-        found = _with_new_pairs(found, longer.where(differs))
+        paths = _shortest(paths, longer.where(differs))
+    return paths
 
 
-def reachable_from(starts: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """The ``shortest_paths`` from each ``source`` in ``starts`` only, and that node itself at the depth 0.
+def distances_from(starts: DataFrame, edges: DataFrame, max_depth: float = math.inf) -> DataFrame:
+    """Every ``target`` within ``max_depth`` edges of each distinct ``source`` in ``starts``, itself at ``depth`` 0.
 
-    The search goes breadth first from all starts at once, so no pair is ever formed that is not in the result.
+    ``edges`` has distinct pairs of ``source`` and ``target``. All starts advance together, by a table of the graph's
+    paths up to some stride. A costly doubling of that stride waits until the passes made without it have cost as much.
     """
-    inputs, outputs = reusable(inputs).withColumnRenamed("source", "target"), reusable(outputs)
-    found = [materialize(starts.select("source", F.col("source").alias("target"), F.lit(0).alias("depth")))]
-    while not found[-1].isEmpty():
-        entered = many_to_many_join(found[-1], inputs, "target").select("source", "link", "depth").distinct()
-        onward = many_to_many_join(entered, outputs, "link").withColumn("depth", F.col("depth") + 1)
-        found = _with_new_pairs(found, onward)
-    return union_all(found)
-
-
-def _with_new_pairs(found: list[DataFrame], candidates: DataFrame) -> list[DataFrame]:
-    """Store the candidates that are not yet among the pairs found, as one more table."""
-    known = [materialize(union_all(found))] if len(found) == MAX_TABLES else found
-    shortest = candidates.groupBy("source", "target").agg(F.min("depth").alias("depth"))
-    return [*known, materialize(shortest.join(union_all(known), ["source", "target"], "left_anti"))]
+    found = materialize(starts.select("source", F.col("source").alias("target"), F.lit(0).alias("depth")))
+    hops, stride, reach, n_passes = reusable(edges).withColumn("depth", F.lit(1)), 1, 0, 0
+    growth = _growth(hops, stride)
+    while reach < max_depth and not _frontier(found, reach).isEmpty():
+        if growth < MAX_GROWTH * n_passes and reach + stride < max_depth:
+            hops = _shortest(hops, _extended(hops, stride, hops).where(F.col("source") != F.col("target")))
+            stride, n_passes = 2 * stride, 0
+            growth = _growth(hops, stride)
+        found = _shortest(found, _extended(found, reach, hops).where(F.col("depth") <= max_depth))
+        reach, n_passes = reach + stride, n_passes + 1
+    return found
+
+
+def _frontier(paths: DataFrame, reach: int) -> DataFrame:
+    return paths.where(F.col("depth") == reach).select("source", F.col("target").alias("via"))
+
+
+def _extended(paths: DataFrame, reach: int, hops: DataFrame) -> DataFrame:
+    """The paths of exactly the depth ``reach``, each followed by every hop from its end."""
+    onward = hops.select(F.col("source").alias("via"), "target", (F.col("depth") + reach).alias("depth"))
+    return many_to_many_join(_frontier(paths, reach), onward, "via").drop("via")
+
+
+def _shortest(paths: DataFrame, candidates: DataFrame) -> DataFrame:
+    return materialize(paths.unionByName(candidates).groupBy("source", "target").agg(F.min("depth").alias("depth")))
+
+
+def _growth(paths: DataFrame, reach: int) -> float:
+    """How many candidates per path it would give to extend the ``paths`` by themselves."""
+    ends = F.array(
+        F.struct(F.col("source").alias("node"), F.lit(True).alias("leaves")),
+        F.when(F.col("depth") == reach, F.struct(F.col("target").alias("node"), F.lit(False).alias("leaves"))),
+    )
+    leaving, arriving = F.count_if("leaves"), F.count_if(~F.col("leaves"))
+    nodes = paths.select(F.inline(ends)).groupBy("node").agg(leaving.alias("paths"), (leaving * arriving).alias("more"))
+    return nodes.agg(F.zeroifnull(F.try_divide(F.sum("more"), F.sum("paths")))).first()[0]

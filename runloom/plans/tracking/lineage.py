@@ -1,13 +1,25 @@
 """Artifact lineage: a version derives from every version that was used by a run that logged it."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions.names import versioned
-from runloom.operators.closure import reachable_from, shortest_paths
+from runloom.operators.closure import distances_from, shortest_paths
 from runloom.operators.joins import many_to_many_join
+from runloom.sources.scratch import materialize
 from runloom.sources.tables import read_table
 
+DIRECTIONS = ("upstream", "downstream")
+
+
+def is_release() -> Column:
+    """Whether an artifact event logs a model version for production."""
+    is_logged_model = (F.col("action") == "log") & (F.col("artifact_type") == "model")
+    return is_logged_model & F.array_contains("aliases", "production")
+
 
 def touched_versions(artifact_events: DataFrame, action: str, name: str) -> DataFrame:
     """The distinct pairs of a run and a version, in the column ``name``, that it used or logged."""
@@ -27,17 +39,69 @@ def artifact_upstream_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.select(F.col("target").alias("node"), F.col("source").alias("ancestor"), "depth")
 
 
+def _place(direction: Column, kind: Column, node: Column) -> Column:
+    """A node as a walk in one direction meets it. So both directions form one graph, in which no path turns around."""
+    return F.struct(direction.alias("direction"), kind.alias("kind"), node.alias("node"))
+
+
+def lineage_edges(artifact_events: DataFrame, directions: Sequence[str]) -> DataFrame:
+    """The distinct edges; downstream they lead from a version to the runs that used it, and on to what those logged."""
+    direction = F.col("direction")
+    run = _place(direction, F.lit("run"), F.col("run_id"))
+    version = _place(direction, F.lit("artifact"), versioned("artifact", "version"))
+    enters_run = (F.col("action") == "use") == (direction == "downstream")
+    ends = {"source": F.when(enters_run, version).otherwise(run), "target": F.when(enters_run, run).otherwise(version)}
+    events = artifact_events.where(F.col("action").isin("use", "log"))
+    walked = events.withColumn("direction", F.explode(F.lit(list(directions))))
+    return materialize(walked.withColumns(ends).select(*ends).distinct())
+
+
+def trace_lineage(
+    artifact_events: DataFrame, starts: DataFrame, direction: str = "both", max_depth: int | None = None
+) -> DataFrame:
+    """Every run and version within ``max_depth`` edges ``upstream``, ``downstream`` or on ``both`` sides of ``starts``.
+
+    A start has a ``kind``, ``run`` or ``artifact``, and a ``node``: a run's id or ``ARTIFACT:vVERSION``. Each other
+    node comes with its fewest edges as ``distance``, and with the node ``via`` which a shortest path arrives, the
+    lowest of several. So the rows of one start and direction form a tree.
+    """
+    if direction not in (*DIRECTIONS, "both"):
+        raise ValueError(f"direction must be one of {DIRECTIONS} or 'both', not {direction!r}")
+    directions = [it for it in DIRECTIONS if direction in (it, "both")]
+    limit = math.inf if max_depth is None else max_depth
+    edges = lineage_edges(artifact_events, directions)
+    origin = _place(F.col("direction"), F.col("kind"), F.col("node")).alias("source")
+    origins = starts.withColumn("direction", F.explode(F.lit(directions))).select(origin).distinct()
+    # The last edge of every path is taken apart from the search, because it tells ``via``.
+    before = distances_from(origins, edges, limit - 1).where(F.col("depth") < limit)
+    arrivals = many_to_many_join(before.toDF("start", "source", "depth"), edges, "source")
+    nearest = F.min(F.struct((F.col("depth") + 1).alias("distance"), F.col("source.node").alias("via")))
+    reached = arrivals.where(F.col("start") != F.col("target")).groupBy("start", "target").agg(nearest.alias("nearest"))
+    start = (F.col("start")[name].alias(f"start_{name}") for name in ("kind", "node"))
+    return reached.select(*start, "target.*", "nearest.*")
+
+
+def release_lineage_graph(
+    spark: SparkSession, data_dir: str, direction: str = "both", max_depth: int | None = None
+) -> DataFrame:
+    """List every run and version upstream and downstream of each model that is now in production."""
+    events = read_table(spark, data_dir, "artifact_events")
+    current = events.where(is_release()).groupBy("artifact").agg(F.max("version").alias("version"))
+    starts = current.select(F.lit("artifact").alias("kind"), versioned("artifact", "version").alias("node"))
+    return trace_lineage(events, starts, direction, max_depth).drop("start_kind")
+
+
 def downstream_impact(artifact_events: DataFrame, artifact_type: str) -> DataFrame:
     """For each version of ``artifact_type``: the versions derived from it, and the runs that used any of these."""
-    nodes = artifact_events.where(F.col("artifact_type") == artifact_type)
-    nodes = nodes.select(versioned("artifact", "version").alias("source")).distinct()
-    affected = reachable_from(nodes, *run_links(artifact_events))
-    versions = affected.groupBy("source").agg(
-        (F.count("*") - 1).alias("n_descendants"), F.max("depth").alias("max_depth")
+    origin = _place(F.lit("downstream"), F.lit("artifact"), versioned("artifact", "version")).alias("source")
+    origins = artifact_events.where(F.col("artifact_type") == artifact_type).select(origin).distinct()
+    is_version = F.col("target.kind") == "artifact"
+    affected = distances_from(origins, lineage_edges(artifact_events, ["downstream"]))
+    return affected.groupBy(F.col("source.node").alias("node")).agg(
+        (F.count_if(is_version) - 1).alias("n_descendants"),
+        F.floor(F.max("depth") / 2).cast("int").alias("max_depth"),
+        F.count_if(~is_version).alias("n_runs"),
     )
-    users = many_to_many_join(affected, touched_versions(artifact_events, "use", "target"), "target")
-    runs = users.groupBy("source").agg(F.count_distinct("run_id").alias("n_runs"))
-    return versions.join(runs, "source", "left").fillna(0, "n_runs").withColumnRenamed("source", "node")
 
 
 def artifact_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -342,7 +342,7 @@ def odd_events(dice):
             "version": dice.randrange(11),
             "artifact_type": pick("model", "dataset"),
             "event_at": at(100 * dice.randrange(12)),
-            "aliases": pick(["best"], ["best", "best", None], ["v1"], [], None, None),
+            "aliases": pick(["best", "production"], ["best", "best", None], ["v1", "Production"], [], None, None),
             "description": pick("text", None),
         }
 

@@ -4,8 +4,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from runloom.operators import json_tree
-from runloom.operators.closure import reachable_from, shortest_paths
+from runloom.operators import closure, json_tree
+from runloom.operators.closure import distances_from, shortest_paths
 from tests.support import rows_of
 
 
@@ -29,10 +29,19 @@ def test_shortest_paths_equal_breadth_first_search(spark, hub_size):
     )
     assert rows_of(shortest_paths(inputs, outputs)) == sorted(expected)
     starts = [30, 100, 999] + [200, 215] * bool(hub_size)
-    reached = reachable_from(spark.createDataFrame([(node,) for node in starts], ["source"]), inputs, outputs)
+    edges = inputs.join(outputs, "link").drop("link").distinct()
+    reached = distances_from(spark.createDataFrame([(node,) for node in starts], ["source"]), edges)
     assert rows_of(reached) == sorted([(node, node, 0) for node in starts] + [it for it in expected if it[0] in starts])
 
 
+def test_a_chain_of_a_thousand_edges_takes_ten_passes(monkeypatch, spark):
+    tables, shortest = [], closure._shortest
+    monkeypatch.setattr(closure, "_shortest", lambda *paths: tables.append(paths) or shortest(*paths))
+    edges = spark.range(1000).selectExpr("id as source", "id + 1 as target")
+    reached = distances_from(spark.range(1).toDF("source"), edges)
+    assert rows_of(reached) == [(0, node, node) for node in range(1001)] and len(tables) <= 2 * 10
+
+
 def test_the_walk_reaches_any_depth_and_keeps_document_order(spark):
     deep = "end"
     for _ in range(12):
