@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from runloom.functions.common import ColumnOrName, quotient, to_column
 
 
-def shuffle_key(seed: int, *key: ColumnOrName) -> Column:
+def shuffle_key(seed: int | Column, *key: ColumnOrName) -> Column:
     """The MD5 of ``SEED:KEY:...``. Sorting by it shuffles rows in a way that any other system can repeat."""
-    return F.md5(F.concat_ws(":", F.lit(str(seed)), *(to_column(part).cast("string") for part in key)))
+    parts = seed if isinstance(seed, Column) else F.lit(str(seed)), *key
+    return F.md5(F.concat_ws(":", *(to_column(part).cast("string") for part in parts)))
 
 
-def portable_uniform(seed: int, *key: ColumnOrName) -> Column:
+def portable_uniform(seed: int | Column, *key: ColumnOrName) -> Column:
     """A draw from [0, 1): the first 32 bits of ``shuffle_key``."""
     return F.conv(F.substring(shuffle_key(seed, *key), 1, 8), 16, 10).cast("double") / 2.0**32
 

@@ -1,6 +1,7 @@
 """Hyperparameter sweeps: search spaces, proposals, pruning, outcomes and worker commands."""
 
 from runloom.plans.sweeps.commands import alive_runs_by_worker, sweep_command_dispatch, unstarted_commanded_runs
+from runloom.plans.sweeps.conditional import conditional_random_trials
 from runloom.plans.sweeps.configured_pruning import sweep_configured_pruning
 from runloom.plans.sweeps.misconfiguration import misconfigured_run_streaks, missing_metric_report
 from runloom.plans.sweeps.proposals import sweep_model_based_trials
@@ -34,6 +35,7 @@ from runloom.plans.sweeps.validation import sweep_config_validation
 
 __all__ = [
     "alive_runs_by_worker",
+    "conditional_random_trials",
     "conditional_trials",
     "evolutionary_selection",
     "grid_trials",
