@@ -6,6 +6,7 @@ from runloom.plans.evals.log import eval_log_ingest
 from runloom.plans.evals.model_specs import eval_model_spec_resolution
 from runloom.plans.evals.payloads import eval_events_by_type, eval_payload_leaves
 from runloom.plans.evals.registry import eval_dataset_files, eval_model_versions, eval_name_resolution
+from runloom.plans.evals.regressions import eval_run_regressions
 from runloom.plans.evals.results import (
     approx_distinct_prompts,
     eval_model_cost_ranking,
@@ -42,6 +43,7 @@ __all__ = [
     "eval_name_resolution",
     "eval_payload_leaves",
     "eval_run_end_to_end",
+    "eval_run_regressions",
     "eval_run_summary",
     "eval_sample_table",
     "prompt_experiment_grid",

@@ -21,6 +21,9 @@ from runloom.sources.store import Store
 from runloom.sources.tables import read_table, read_tables
 
 SCORING_TYPES = ("match", "metrics")
+SCORE_COLUMNS = """
+    run_id sample_id match_line metrics_line eval_name model registry_version correct choice score tokens
+    completion_cost""".split()
 
 # A sketch of 2^14 registers has a standard error of about 0.8 percent.
 SKETCH_BITS = 14
@@ -82,6 +85,11 @@ def sample_table(lines: DataFrame, runs: DataFrame, rates: Rates) -> DataFrame:
     levels = levels_side_by_side(log.events_of(lines, "sampling"), SAMPLE_KEY, "line_no", GRADING_LEVELS)
     table = hot_join(scored_samples(lines, context), levels, SAMPLE_KEY)
     table = hot_join(table, context.drop("n_scoring_types"), "run_id")
+    return with_transcripts(table).withColumn("completion_cost", completion_cost("tokens", "model", rates))
+
+
+def with_transcripts(table: DataFrame) -> DataFrame:
+    """Replace the messages of each grading level by its transcript, also rendered as Markdown and HTML."""
     for level in GRADING_LEVELS:
         # The verdict is on the answer itself, not on what the graders said about it.
         verdict = F.lit(None) if level else log.verdict()
@@ -92,7 +100,7 @@ def sample_table(lines: DataFrame, runs: DataFrame, rates: Rates) -> DataFrame:
         }
         table = table.withColumn(f"{level}transcript", F.when(F.col(f"{level}prompt").isNotNull(), transcript))
         table = table.withColumns(rendered).drop(f"{level}messages")
-    return table.withColumn("completion_cost", completion_cost("tokens", "model", rates))
+    return table
 
 
 def eval_sample_table(spark: SparkSession, data_dir: str, config: ResultsConfig = ResultsConfig()) -> DataFrame:
@@ -103,19 +111,7 @@ def eval_sample_table(spark: SparkSession, data_dir: str, config: ResultsConfig
     """
     raw, runs = read_tables(spark, data_dir, "eval_log", "runs")
     table = publish_sample_table(config.open_store(spark), log.distinct_lines(raw), runs, config.rates)
-    return table.select(
-        *SAMPLE_KEY,
-        "match_line",
-        "metrics_line",
-        "eval_name",
-        "model",
-        "registry_version",
-        "correct",
-        "choice",
-        "score",
-        "tokens",
-        "completion_cost",
-    )
+    return table.select(*SCORE_COLUMNS)
 
 
 def table_totals(events: DataFrame) -> DataFrame:

@@ -29,10 +29,10 @@ class LeaderboardConfig(JobConfig):
     n_batches: int = 2
 
 
-def leaderboard_entries(task_results: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per successful result and value in its summary; ``result`` sorts results by time."""
+def leaderboard_entries(task_results: DataFrame, runs: DataFrame, section: str = SCORER) -> DataFrame:
+    """One row per successful result and value in that ``section`` of its summary; ``result`` sorts results by time."""
     opted_in = with_settings(runs, "create_leaderboard boolean").where(or_else("create_leaderboard", True))
-    scorers = variant.field(F.try_parse_json("summary"), SCORER, f"map<string,{variant.MEMBERS}>")
+    scorers = variant.field(F.try_parse_json("summary"), section, f"map<string,{variant.MEMBERS}>")
     return (
         task_results.where(F.col("success") & F.isnotnull("evaluation_ref"))
         .transform(hot_join, opted_in.select("run_id", *PROJECT), "run_id")
@@ -87,11 +87,15 @@ def leaderboard_column_merge(
     )
 
 
-def rank_models(entries: DataFrame) -> DataFrame:
-    """Each model's latest ``value`` in each column, and its ``model_rank`` there; equal values share a rank."""
+def latest_values(entries: DataFrame) -> DataFrame:
+    """Each model's latest ``value`` in each column."""
     latest = F.max(F.struct("result", "value"))["value"].alias("value")
-    cells = entries.where(F.isnotnull("value")).groupBy(*COLUMN_KEY, "model").agg(latest)
-    return rank_rows(cells, COLUMN_KEY, -F.col("value"), ["model"], "model_rank")
+    return entries.where(F.isnotnull("value")).groupBy(*COLUMN_KEY, "model").agg(latest)
+
+
+def rank_models(entries: DataFrame) -> DataFrame:
+    """The ``latest_values``, each with its ``model_rank`` in its column; equal values share a rank."""
+    return rank_rows(latest_values(entries), COLUMN_KEY, -F.col("value"), ["model"], "model_rank")
 
 
 def leaderboard_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

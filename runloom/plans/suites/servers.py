@@ -25,10 +25,13 @@ def startup_windows(runs: DataFrame, seconds: int = STARTUP_SECONDS) -> DataFram
     return checkpoint_runs(runs).select("run_id", "created_at", deadline.alias("deadline"))
 
 
+def is_within_startup() -> Column:
+    return (F.col("probed_at") >= F.col("created_at")) & (F.col("probed_at") < F.col("deadline"))
+
+
 def startup_probes(probes: DataFrame, windows: DataFrame) -> DataFrame:
     """The probes that fall within their run's start-up window."""
-    within = (F.col("probed_at") >= F.col("created_at")) & (F.col("probed_at") < F.col("deadline"))
-    return hot_join(probes, windows, "run_id").where(within).select(*probes.columns)
+    return hot_join(probes, windows, "run_id").where(is_within_startup()).select(*probes.columns)
 
 
 def probe_gaps(probes: DataFrame, max_gap_seconds: float) -> DataFrame:
