@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+EPOCH = "1970-01-01"
+MICROS_PER_SECOND = 1_000_000
+
 
 def to_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -61,3 +64,13 @@ def failed_checks(checks: Mapping[str, Column]) -> Column:
 def timestamp(moment: datetime | str | None) -> Column:
     """A constant timestamp without a zone, as the input tables hold them."""
     return F.lit(moment and str(moment)).cast("timestamp_ntz")
+
+
+def to_micros(moment: ColumnOrName) -> Column:
+    """The microseconds from 1970 to a timestamp without a zone, whatever the session's time zone."""
+    return ((to_column(moment) - timestamp(EPOCH)).cast("decimal(20,6)") * MICROS_PER_SECOND).cast("bigint")
+
+
+def from_micros(micros: ColumnOrName) -> Column:
+    """The inverse of ``to_micros``."""
+    return timestamp(EPOCH) + F.expr("interval 1 microsecond") * to_column(micros)

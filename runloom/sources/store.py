@@ -3,9 +3,6 @@
 Spark writes every change to a new folder, ``NAME/data/...``. Only then is a manifest ``NAME/versions/vN.json``
 added, which lists the folders that make up version N. So a reader never sees half a write, a failed job
 changes nothing, and no version is ever rewritten or removed. A dataset has one writer at a time.
-
-A dataset may name columns to ``bucket_by``. Its large folders then have a subfolder per hash bucket of those columns,
-so that looking up a few keys reads a few buckets, however large the dataset has grown.
 """
 
 import json
@@ -13,19 +10,18 @@ import re
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runloom.functions.variant import EXACT_TIMES
 from runloom.operators.rows import no_rows
-from runloom.session import source_sizes
 from runloom.sources.arrow_ipc import read_ipc, write_ipc
 from runloom.sources.files import Folder
 
@@ -41,9 +37,6 @@ FILE_TYPES = (*SPARK_FORMATS, "ipc")
 # changes, and each row is copied only a few times.
 FOLD_PARTS = 16
 
-BUCKET_BYTES = 4 << 20
-MAX_BUCKETS = 1 << 16
-
 CONCURRENT_WRITES = 8
 
 
@@ -53,10 +46,7 @@ class UnknownVersion(LookupError):
 
 @dataclass(frozen=True)
 class Manifest:
-    """What a version consists of. With a ``key``, rows of later parts replace those of earlier ones.
-
-    ``n_buckets`` has the number of buckets, a power of two, of each part that has more than one.
-    """
+    """What a version consists of. With a ``key``, rows of later parts replace those of earlier ones."""
 
     version: int
     parts: list[str]
@@ -65,8 +55,6 @@ class Manifest:
     key: Sequence[str] = ()
     batch_id: int | None = None
     n_writes: int = 1
-    bucket_by: Sequence[str] = ()
-    n_buckets: dict[str, int] = field(default_factory=dict)
 
 
 class Store:
@@ -106,43 +94,23 @@ class Store:
         """The latest version or, before there is one, an empty table that the optimizer knows to be empty."""
         return self.read(name) if self.latest_version(name) else no_rows(self.spark, schema)
 
-    def read_buckets(self, name: str, keys: DataFrame, label: str = "latest") -> DataFrame:
-        """The buckets in which ``keys`` lie. The rows of those keys are complete; others may be missing or outdated."""
-        manifest = self._manifest(name, self.resolve(name, label))
-        if not manifest.n_buckets:
-            return self._load(name, manifest)
-        touched = keys.select(_bucket(manifest.bucket_by, max(manifest.n_buckets.values()))).distinct()
-        return self._load(name, manifest, [bucket for (bucket,) in touched.collect()])
-
     def last_change(self, name: str) -> DataFrame:
         """The rows that the latest publish, append or upsert wrote."""
         latest = self._manifest(name, self.resolve(name))
         return self._load(name, replace(latest, parts=latest.parts[-1:]))
 
-    def save(
-        self,
-        name: str,
-        df: DataFrame,
-        file_type: str = "parquet",
-        partition_by: Sequence[str] = (),
-        bucket_by: Sequence[str] = (),
-    ) -> Manifest:
+    def save(self, name: str, df: DataFrame, file_type: str = "parquet", partition_by: Sequence[str] = ()) -> Manifest:
         """Make ``df`` the dataset's whole next version."""
-        manifest = Manifest(self.latest_version(name) + 1, [], file_type, df.schema.jsonValue(), bucket_by=bucket_by)
-        manifest = self._with_part(name, manifest, df, partition_by)
+        version = self.latest_version(name) + 1
+        manifest = Manifest(version, [self._write(name, df, file_type, partition_by)], file_type, df.schema.jsonValue())
         self._commit(name, manifest)
         return manifest
 
     def publish(
-        self,
-        name: str,
-        df: DataFrame,
-        file_type: str = "parquet",
-        partition_by: Sequence[str] = (),
-        bucket_by: Sequence[str] = (),
+        self, name: str, df: DataFrame, file_type: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """``save`` a version, and return it as read from its files."""
-        return self._load(name, self.save(name, df, file_type, partition_by, bucket_by))
+        return self._load(name, self.save(name, df, file_type, partition_by))
 
     def publish_all(self, **datasets: DataFrame) -> list[DataFrame]:
         """Publish several independent datasets as Parquet, side by side."""
@@ -154,21 +122,18 @@ class Store:
             started = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
             return [write.result() for write in started]
 
-    def append(self, name: str, df: DataFrame, batch_id: int | None = None, bucket_by: Sequence[str] = ()) -> None:
+    def append(self, name: str, df: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to the latest version; see ``upsert`` for ``batch_id``."""
-        self.upsert(name, df, (), batch_id, bucket_by)
+        self.upsert(name, df, (), batch_id)
 
-    def upsert(
-        self, name: str, df: DataFrame, key: Sequence[str], batch_id: int | None = None, bucket_by: Sequence[str] = ()
-    ) -> None:
+    def upsert(self, name: str, df: DataFrame, key: Sequence[str], batch_id: int | None = None) -> None:
         """Add rows, each replacing the stored row with its ``key``.
 
-        Only ``df`` is written; it gets its buckets when it is folded. The ``batch_id`` that the dataset took last is
-        skipped, so a stream may deliver that batch again after a failure.
+        Only ``df`` is written. The ``batch_id`` that the dataset took last is skipped, so a stream may deliver that
+        batch again after a failure.
         """
         version = self.latest_version(name)
-        empty = Manifest(0, [], "parquet", {}, n_writes=0, bucket_by=bucket_by)
-        latest = self._manifest(name, version) if version else empty
+        latest = self._manifest(name, version) if version else Manifest(0, [], "parquet", {}, n_writes=0)
         if batch_id is not None and latest.batch_id is not None:
             if batch_id == latest.batch_id:
                 return
@@ -184,22 +149,11 @@ class Store:
         carry = manifest.n_writes
         while carry and carry % FOLD_PARTS == 0:
             newest = self._load(name, replace(manifest, parts=manifest.parts[-FOLD_PARTS:]))
-            manifest = self._with_part(name, replace(manifest, parts=manifest.parts[:-FOLD_PARTS]), newest)
+            folded = self._write(name, newest, manifest.file_type)
+            manifest = replace(manifest, parts=[*manifest.parts[:-FOLD_PARTS], folded])
             carry //= FOLD_PARTS
         return manifest
 
-    def _with_part(self, name: str, manifest: Manifest, df: DataFrame, partition_by: Sequence[str] = ()) -> Manifest:
-        """Write ``df`` as one more part, in as many buckets as the size of its sources asks for."""
-        n_buckets = min(1 << (sum(source_sizes(df)) // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
-        sizes = {part: size for part, size in manifest.n_buckets.items() if part in manifest.parts}
-        if manifest.bucket_by and n_buckets > 1:
-            dealt = df.withColumn("bucket", _bucket(manifest.bucket_by, n_buckets)).hint("rebalance", "bucket")
-            part = self._write(name, dealt, manifest.file_type, ["bucket"])
-            sizes[part] = n_buckets
-        else:
-            part = self._write(name, df, manifest.file_type, partition_by)
-        return replace(manifest, parts=[*manifest.parts, part], n_buckets=sizes)
-
     def _manifests(self, name: str) -> Folder:
         return Folder(self.spark, f"{self._folder(name)}/versions")
 
@@ -229,38 +183,19 @@ class Store:
     def _commit(self, name: str, manifest: Manifest) -> None:
         self._manifests(name).create_text(f"v{manifest.version}.json", json.dumps(asdict(manifest)))
 
-    def _load(self, name: str, manifest: Manifest, buckets: Sequence[int] | None = None) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        by_part = [
-            paths
-            for part, path in zip(manifest.parts, self._paths(name, manifest))
-            if (paths := self._bucket_paths(path, manifest.n_buckets.get(part), buckets))
-        ]
-        if not by_part:
-            return no_rows(self.spark, schema)
-        if not manifest.key or len(by_part) == 1:
-            return self._scan([path for paths in by_part for path in paths], manifest.file_type, schema)
+    def _load(self, name: str, manifest: Manifest) -> DataFrame:
+        schema, paths = StructType.fromJson(manifest.schema), self._paths(name, manifest)
+        if not manifest.key or len(paths) == 1:
+            return self._scan(paths, manifest.file_type, schema)
         parts = (
-            self._scan(paths, manifest.file_type, schema).withColumn("_part", F.lit(place))
-            for place, paths in enumerate(by_part)
+            self._scan([path], manifest.file_type, schema).withColumn("_part", F.lit(place))
+            for place, path in enumerate(paths)
         )
         newest = [F.max_by(column, "_part").alias(column) for column in schema.names if column not in manifest.key]
         return reduce(DataFrame.union, parts).groupBy(*manifest.key).agg(F.max("_part"), *newest).select(schema.names)
 
-    def _bucket_paths(self, path: str, n_buckets: int | None, wanted: Sequence[int] | None) -> list[str]:
-        if n_buckets is None:
-            return [path]
-        if wanted is None:
-            return [f"{path}/bucket=*"]
-        names = {f"bucket={bucket % n_buckets}" for bucket in wanted}
-        return [f"{path}/{name}" for name in filter(Folder(self.spark, path).has, sorted(names))]
-
     def _scan(self, paths: list[str], file_type: str, schema: StructType) -> DataFrame:
         if file_type == "ipc":
             return reduce(DataFrame.union, (read_ipc(self.spark, path, schema) for path in paths))
         source, options = SPARK_FORMATS[file_type]
         return self.spark.read.format(source).options(**options).schema(schema).load(paths)
-
-
-def _bucket(columns: Sequence[str], n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*columns), F.lit(n_buckets))

@@ -1,85 +1,89 @@
 """Live evaluation logs: results per sample and totals per run, while the evaluations are still writing."""
 
+from collections.abc import Iterator, Mapping
+from operator import sub
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
-from runloom.functions.common import or_else
-from runloom.operators.rows import union_all
 from runloom.plans.evals import log
 from runloom.plans.evals.log import LINE_KEY, SAMPLE_KEY
 from runloom.sources.store import Store
 from runloom.streaming.runner import ReplayConfig, batch_writer, replay
-from runloom.streaming.state import StateTable
+from runloom.streaming.state import branch, combined, first_of_each, side_by_side, tuples_of, with_memory
 
+EVENT_TYPES = ("sampling", "match", "metrics")
+FIRST_LINES = tuple(f"{event_type}_line" for event_type in EVENT_TYPES)
 TOTALS = ("n_samples", "n_scored", "n_correct", "tokens")
-RUN_TOTALS = "run_id string, n_samples bigint, n_scored bigint, n_correct bigint, tokens bigint, finished boolean"
-SAMPLE_STATE = """
-    run_id string, sample_id string, sampling_line bigint, match_line bigint, metrics_line bigint,
-    tokens bigint, correct boolean, choice string"""
-
-# What a sample keeps of its first event of each type.
-KEPT_PAYLOAD = {"sampling": "tokens", "match": "correct", "metrics": "choice"}
-
-
-def log_facts(log_lines: DataFrame) -> DataFrame:
-    """Each line reduced to what the results need. Only a broken one keeps its text."""
-    line_numbers = (F.when(F.col("event_type") == it, F.col("line_no")).alias(f"{it}_line") for it in KEPT_PAYLOAD)
-    return log.parse_log(log_lines).select(
-        *LINE_KEY,
-        "kind",
-        F.when(F.col("kind").isin(*log.BROKEN_KINDS), F.col("line")).alias("line"),
-        F.when(F.col("is_event"), F.col("sample_id")).alias("sample_id"),
-        *line_numbers,
-        *KEPT_PAYLOAD.values(),
-        F.isnotnull("final_report").alias("finished"),
-    )
 
+FIRST_FACTS = "firsts map<string, struct<line_no: bigint, amount: bigint>>"
+CHANGE = f"run_id string, sample_id string, finished boolean, {', '.join(f'{it} long' for it in FIRST_LINES + TOTALS)}"
+
+
+def log_facts(lines: DataFrame) -> DataFrame:
+    """What the totals need of parsed lines: an event's tokens or verdict as its ``amount``, and that a report came."""
+
+    def fact(sample_id: Column, kind: Column, amount: Column) -> Column:
+        return F.struct(sample_id.alias("sample_id"), kind.alias("fact"), F.zeroifnull(amount).alias("amount"))
+
+    event = fact(F.col("sample_id"), F.col("event_type"), F.coalesce("tokens", log.verdict().cast("bigint")))
+    report = fact(F.lit(None), F.lit("final_report"), F.lit(0))
+    is_counted = F.col("is_event") & F.col("event_type").isin(*EVENT_TYPES)
+    facts = F.array_compact(F.array(F.when(is_counted, event), F.when(F.isnotnull("final_report"), report)))
+    return lines.select(*LINE_KEY, F.inline(facts))
 
-def first_events(events: DataFrame) -> DataFrame:
-    """Per sample, its first event of each type by line number, so that repeats and arrival order change nothing."""
-    return events.groupBy(*SAMPLE_KEY).agg(
-        *(F.min(f"{event_type}_line").alias(f"{event_type}_line") for event_type in KEPT_PAYLOAD),
-        *(F.min_by(name, f"{event_type}_line").alias(name) for event_type, name in KEPT_PAYLOAD.items()),
-    )
 
+def broken_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("kind").isin(*log.BROKEN_KINDS)).select(*LINE_KEY, "kind", "line")
 
-def _contributions(samples: DataFrame, sign: int) -> DataFrame:
-    """What answered samples add to their run's totals or, with a negative sign, take back."""
-    is_matched = F.isnotnull("match_line")
-    is_correct = F.when(is_matched, F.col("correct")).otherwise(F.col("choice") == "Y")
-    amounts: tuple[Column, ...] = (F.lit(1), is_matched | F.isnotnull("metrics_line"), is_correct, F.col("tokens"))
-    signed = ((or_else(amount.cast("bigint"), 0) * sign).alias(name) for name, amount in zip(TOTALS, amounts))
-    return samples.where(F.isnotnull("sampling_line")).select("run_id", *signed)
+
+def advance_sample(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[tuple]:
+    """Keep a sample's first fact of each kind by line number, and give the ``CHANGE`` that this makes to the totals."""
+    before = {kind: tuple(first) for kind, first in state.get[0].items()} if state.exists else {}
+    firsts = dict(before)
+    for kind, line_no, amount in tuples_of(frames, ["fact", "line_no", "amount"]):
+        firsts[kind] = min((line_no, amount), firsts.get(kind, (line_no, amount)))
+    if firsts != before:
+        state.update((firsts,))
+        lines = (firsts[kind][0] if kind in firsts else None for kind in EVENT_TYPES)
+        yield *key, "final_report" in firsts, *lines, *map(sub, _contribution(firsts), _contribution(before))
+
+
+def _contribution(firsts: Mapping[str, tuple[int, int]]) -> tuple[int, ...]:
+    if "sampling" not in firsts:
+        return (0,) * len(TOTALS)
+    verdict = firsts.get("match") or firsts.get("metrics")
+    return 1, int(verdict is not None), verdict[1] if verdict else 0, firsts["sampling"][1]
 
 
 def follow_eval_logs(log_lines: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``live_samples`` and ``live_totals`` up to date, and collect ``live_broken_lines``.
 
-    Totals move by the difference that the changed samples make, so a run is never summed up again.
+    A streaming aggregation adds up the changes of the samples, so a batch reads no table and sums up no run again.
     """
-    live_samples = StateTable(store, "live_samples", SAMPLE_STATE, SAMPLE_KEY)
-    live_totals = StateTable(store, "live_totals", RUN_TOTALS, ["run_id"])
-
-    def apply(facts: DataFrame, batch_id: int) -> None:
-        events = facts.where(F.isnotnull("sample_id"))
-        replaced = live_samples.rows_for(events)
-        samples = first_events(union_all([events, replaced]))
-        runs = facts.groupBy("run_id").agg(F.bool_or("finished").alias("finished"))
-        totals = (
-            union_all([live_totals.rows_for(runs), runs, _contributions(samples, 1), _contributions(replaced, -1)])
-            .groupBy("run_id")
-            .agg(*(or_else(F.sum(name), 0).alias(name) for name in TOTALS), F.bool_or("finished").alias("finished"))
-        )
-        # The totals come first, because they need the samples as they were before this batch.
-        live_totals.upsert(totals, batch_id)
-        broken = facts.where(F.isnotnull("line")).select(*LINE_KEY, "kind", "line").distinct()
+    lines = log.parse_log(log_lines)
+    facts = combined(log_facts(lines), lambda rows: first_of_each(rows.sort_by("line_no"), [*SAMPLE_KEY, "fact"]))
+    changes = with_memory(facts, SAMPLE_KEY, advance_sample, FIRST_FACTS, CHANGE, "append")
+    for_sample_and_run = changes.withColumn("sample_id", F.explode(F.array_distinct(F.array("sample_id", F.lit(None)))))
+    sums = for_sample_and_run.groupBy(*SAMPLE_KEY).agg(
+        *(F.min(name).alias(name) for name in FIRST_LINES),
+        *(F.sum(name).alias(name) for name in TOTALS),
+        F.bool_or("finished").alias("finished"),
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed, is_run = branch(batch, "sums"), F.isnull("sample_id")
+        samples, runs = changed.where(~is_run).drop("finished"), changed.where(is_run).drop("sample_id", *FIRST_LINES)
         store.concurrently(
-            lambda: live_samples.upsert(samples, batch_id),
-            lambda: store.upsert("live_broken_lines", broken, LINE_KEY, batch_id),
+            lambda: store.upsert("live_totals", runs, ["run_id"], batch_id),
+            lambda: store.upsert("live_samples", samples, SAMPLE_KEY, batch_id),
+            lambda: store.upsert("live_broken_lines", branch(batch, "broken").distinct(), LINE_KEY, batch_id),
         )
 
-    return batch_writer(log_facts(log_lines), store, "eval_logs", apply)
+    return batch_writer(side_by_side(sums=sums, broken=broken_lines(lines)), store, "eval_logs", apply)
 
 
 def stream_eval_totals(spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig()) -> DataFrame:

@@ -1,29 +1,32 @@
 """Live metric history: store it, close the trials that it belongs to, and prune those that fall behind."""
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from runloom.functions.common import is_finite, or_else
-from runloom.operators import ordered
 from runloom.operators.joins import hot_join
 from runloom.operators.quantiles import exact_quantiles
 from runloom.operators.rows import union_all
-from runloom.plans.sweeps.trials import is_alive, loss, objective_rows, read_study, reports_of
-from runloom.session import is_small
-from runloom.sources.scratch import reusable
+from runloom.plans.sweeps.trials import is_alive, loss, read_study, reports_of
+from runloom.sources.scratch import materialize, reusable
 from runloom.sources.store import Store
-from runloom.streaming.runner import ReplayConfig, batch_writer, replay, without_repeats
-from runloom.streaming.state import Journal, StateTable
+from runloom.sources.tables import read_table
+from runloom.streaming.event_time import EVENT_TIME, with_allowed_delay
+from runloom.streaming.runner import DelayConfig, ReplayConfig, batch_writer, replay, replay_in_time
+from runloom.streaming.state import Journal, combined, join_static, side_by_side, with_memory, without_repeats
 
 POINT_KEY = ["run_id", "step", "metric"]
 
-LIFECYCLE_STATE = """
-    run_id string, sign int, pruned_step bigint,
-    n_values bigint, best_value double, last_step bigint, last_value double"""
-PRUNING_STATE = "run_id string, sweep_id string, sign int, step bigint, best_value double, threshold double"
+TELLING_REPORTS = "steps array<bigint>, losses array<double>, limits array<double>"
+VERDICT = "run_id string, sweep_id string, step bigint, best_value double, threshold double"
 
 
 def follow_metric_history(points: DataFrame, store: Store) -> DataStreamWriter:
@@ -36,91 +39,91 @@ def stream_metric_history(spark: SparkSession, data_dir: str, config: ReplayConf
     """Store each logged value once, despite repeated and late deliveries, and describe the stored series."""
     store = config.open_store(spark)
     replay(spark, data_dir, "metric_history", store, config, lambda points: follow_metric_history(points, store))
-    return (
-        store.read("metric_points")
-        .groupBy("run_id", "metric")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.count_if(F.isnull("value")).alias("n_missing"),
-            F.max("step").alias("last_step"),
-            F.max_by("value", "step").alias("last_value"),
-        )
-    )
+    return describe_series(store.read("metric_points"))
 
 
-def new_points(points: DataFrame, trials: DataFrame) -> DataFrame:
-    """The stream's points without repeats; they include those for the metrics of ``trials``.
+def follow_recent_metrics(points: DataFrame, store: Store, delay_seconds: float) -> DataStreamWriter:
+    """Append every distinct point that comes within the allowed delay to ``timely_points``.
 
-    A stream is planned without adaptive execution, so a shuffle join within it would give a hot run to one task. The
-    real join therefore follows per batch. Only if the trials are few enough to broadcast are points sifted here.
+    A point is remembered only for that delay, so the state does not grow with the history. ``supervise`` reports the
+    rows that came later.
     """
-    if is_small(trials):
-        points = points.join(F.broadcast(trials), ["run_id", "metric"], "left_semi")
-    return without_repeats(points.select(*POINT_KEY, "value"), POINT_KEY)
+    distinct = with_allowed_delay(points, "logged_at", delay_seconds).dropDuplicatesWithinWatermark(POINT_KEY)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store.append("timely_points", batch.drop(EVENT_TIME), batch_id)
 
+    return batch_writer(distinct, store, "recent_metrics", apply, "append")
 
-def advance_lifecycles(states: StateTable, journal: Journal) -> DataFrame:
-    """The new states of the trials that got values.
 
-    Finite values merge into a state in any order. Only a NaN or infinite value from before the last counted step
-    undoes earlier work, and sends its trial back to the journal.
-    """
-    step, breaks_at = F.col("step"), F.when(~is_finite("value"), F.col("step"))
-    carried, values = journal.resume(states, breaks_at, "last_step")
-    singles = values.select(
-        "run_id",
-        "sign",
-        breaks_at.alias("pruned_step"),
-        F.lit(1).alias("n_values"),
-        F.col("value").alias("best_value"),
-        step.alias("last_step"),
-        F.col("value").alias("last_value"),
+def stream_recent_metrics(spark: SparkSession, data_dir: str, config: DelayConfig = DelayConfig()) -> DataFrame:
+    """Store each logged value once with bounded state, counting rows beyond the allowed delay; describe the series."""
+    store = config.open_store(spark)
+    follow = partial(follow_recent_metrics, store=store, delay_seconds=config.delay_seconds)
+    replay_in_time(read_table(spark, data_dir, "metric_history"), "logged_at", store, "recent_metrics", config, follow)
+    return describe_series(store.read("timely_points"))
+
+
+def describe_series(points: DataFrame) -> DataFrame:
+    return points.groupBy("run_id", "metric").agg(
+        F.count("*").alias("n_points"),
+        F.count_if(F.isnull("value")).alias("n_missing"),
+        F.max("step").alias("last_step"),
+        F.max_by("value", "step").alias("last_value"),
     )
-    parts = reusable(carried.unionByName(singles))
-    cuts = parts.where(F.isnotnull("pruned_step")).groupBy("run_id").agg(F.min("pruned_step").alias("cut"))
-    counts = or_else(F.col("last_step") < F.col("cut"), True)
-    counted_step = F.when(counts, F.col("last_step"))
-    return (
-        hot_join(parts, cuts, "run_id", "left")
-        .groupBy("run_id", "sign")
-        .agg(
-            F.min("pruned_step").alias("pruned_step"),
-            F.sum(F.when(counts, F.col("n_values")).otherwise(0)).alias("n_values"),
-            F.min_by("best_value", F.when(counts, F.col("best_value") * F.col("sign"))).alias("best_value"),
-            F.max(counted_step).alias("last_step"),
-            F.max_by("last_value", counted_step).alias("last_value"),
-        )
+
+
+def lifecycle_states(values: DataFrame) -> DataFrame:
+    """Each trial's first broken step and a summary of its finite values, which ``is_exact`` if none lies beyond it."""
+    finite_step = F.when(is_finite("value"), F.col("step"))
+    states = values.groupBy("run_id", "state").agg(
+        F.min(F.when(~is_finite("value"), F.col("step"))).alias("pruned_step"),
+        F.count(finite_step).alias("n_values"),
+        F.min_by("value", F.when(is_finite("value"), loss())).alias("best_value"),
+        F.max(finite_step).alias("last_step"),
+        F.max_by("value", finite_step).alias("last_value"),
     )
+    return states.withColumn("is_exact", or_else(F.col("last_step") < F.col("pruned_step"), True))
 
 
-def closing_records(trials: DataFrame, states: DataFrame) -> DataFrame:
-    """The record of each of ``trials`` that was pruned by a broken value or whose run has ended."""
+def _states_up_to_break(values: DataFrame) -> DataFrame:
+    breaks = values.where(~is_finite("value")).groupBy("run_id").agg(F.min("step").alias("break"))
+    return lifecycle_states(hot_join(values, breaks, "run_id").where(F.col("step") <= F.col("break")))
+
+
+def closing_records(states: DataFrame) -> DataFrame:
+    """The record of each trial that was pruned by a broken value or whose run has ended."""
     outcome = (
         F.when(F.isnotnull("pruned_step"), "PRUNED")
         .when(~is_alive() & (F.col("n_values") > 0), "COMPLETE")
         .when(~is_alive(), "FAIL")
     )
-    records = trials.join(states, "run_id", "left").select(
+    records = states.select(
         "run_id", outcome.alias("outcome"), or_else("n_values", 0).alias("n_values"), "best_value", "last_value"
     )
     return records.where(F.isnotnull("outcome"))
 
 
 def follow_run_lifecycle(points: DataFrame, trials: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep every trial's state in ``trial_states``, and one record per closed trial in ``closing_records``."""
-    known = StateTable.snapshot(store, "known_trials", trials.select("run_id", "metric", "sign", "state"), ["run_id"])
-    trials = store.read(known.name)
-    states = StateTable(store, "trial_states", LIFECYCLE_STATE, ["run_id"])
+    """Keep one record per closed trial in ``closing_records``.
+
+    Values merge into a streaming aggregate in any order. Only when a broken one turns out to lie before counted ones,
+    or a late one before the broken one, is that trial read again from the journal.
+    """
+    trials = materialize(trials.select("run_id", "metric", "sign", "state"))
+    values = join_static(points.where(F.isnotnull("value")).select(*POINT_KEY, "value"), trials, ["run_id", "metric"])
+    values = values.drop("metric")
+    journal = Journal(store, "trial_values", "run_id", _states_up_to_break)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        values = objective_rows(batch, known.rows_for(batch)).select("run_id", "sign", "step", "value")
-        journal = Journal.extend(store, "trial_values", ["run_id"], values, batch_id)
-        changed = states.upsert(advance_lifecycles(states, journal), batch_id)
-        # Trials that end without ever logging get their record with the first batch.
-        affected = known.rows_for(changed) if store.latest_version("closing_records") else trials
-        store.upsert("closing_records", closing_records(affected, changed), ["run_id"], batch_id)
+        states = journal.settle(batch, batch_id, matters=F.col("step") <= F.col("pruned_step"))
+        if not store.latest_version("closing_records"):
+            # Trials that end without ever logging get their record with the first batch.
+            states = union_all([states, trials.join(states, "run_id", "left_anti")])
+        store.upsert("closing_records", closing_records(states), ["run_id"], batch_id)
 
-    return batch_writer(new_points(points, trials), store, "run_lifecycle", apply)
+    stream = side_by_side(rows=values, states=lifecycle_states(without_repeats(values, ["run_id", "step"])))
+    return batch_writer(stream, store, "run_lifecycle", apply)
 
 
 def stream_run_lifecycle(spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig()) -> DataFrame:
@@ -146,40 +149,56 @@ def step_medians(history: DataFrame, trials: DataFrame, min_trials: int) -> Data
     )
 
 
-def advance_verdicts(states: StateTable, journal: Journal) -> DataFrame:
-    """The new states of the trials whose verdict the new reports can change.
+def advance_verdict(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[tuple]:
+    """A trial's ``VERDICT``: its first step behind the threshold or else, without a threshold, its last step.
 
-    A state is the trial's best value up to a step: the step where it was pruned, with the ``threshold`` it missed,
-    or else its last step. That is all that later reports need to know, so it takes part as one more report.
+    More reports can only improve the best value up to a step, so a step that is not behind never will be. The state
+    keeps those that are behind, the last one, and those up to the ``horizon`` that set a record. Repeats change nothing.
     """
-    carried, reports = journal.resume(states, F.col("step"), "step")
-    reports = union_all([reports, carried.withColumnRenamed("best_value", "value")])
-    followed = ordered.running(reports, ["run_id"], ["step"], {"best_loss": ordered.lowest(loss())})
-    is_behind = F.col("best_loss") > F.col("threshold") * F.col("sign")
-    state = F.struct(
-        "step",
-        (F.col("best_loss") * F.col("sign")).alias("best_value"),
-        F.when(is_behind, F.col("threshold")).alias("threshold"),
-    )
-    decisive = F.coalesce(F.min_by(state, F.when(is_behind, F.col("step"))), F.max_by(state, "step")).alias("state")
-    keys = ["run_id", "sweep_id", "sign"]
-    return followed.groupBy(*keys).agg(decisive).select(*keys, "state.*")
+    run_id, sweep_id, sign, horizon = key
+    kept = [np.array(it, kind) for it, kind in zip(state.get if state.exists else ([],) * 3, (np.int64, float, float))]
+    for frame in frames:
+        steps, losses, limits = (np.append(old, frame[name]) for old, name in zip(kept, ("step", "loss", "limit")))
+        order = np.lexsort((losses, steps))
+        order = order[np.unique(steps[order], return_index=True)[1]]
+        steps, best, limits = steps[order], np.minimum.accumulate(losses[order]), limits[order]
+        tells = (best > limits) | (steps == steps[-1]) | ((np.diff(best, prepend=np.inf) < 0) & (steps <= horizon))
+        kept = [steps[tells], best[tells], limits[tells]]
+    steps, best, limits = (it.tolist() for it in kept)
+    state.update((steps, best, limits))
+    at = next((at for at, limit in enumerate(limits) if best[at] > limit), -1)
+    yield run_id, sweep_id, steps[at], best[at] * sign, limits[at] * sign if best[at] > limits[at] else None
+
+
+def _best_of_each_slot(reports: pa.Table) -> pa.Table:
+    slot = [name for name in reports.column_names if name not in ("step", "loss")]
+    merged = reports.group_by(slot, use_threads=False).aggregate([("step", "max"), ("loss", "min")])
+    return merged.rename_columns({"step_max": "step", "loss_min": "loss"}).select(reports.column_names)
 
 
 def follow_pruning(points: DataFrame, trials: DataFrame, thresholds: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep a row per running trial in ``pruning_verdicts``; it has a ``threshold`` if the trial is to be stopped."""
-    trials = trials.where(F.col("state") == "running").select("run_id", "sweep_id", "metric", "sign")
-    running = StateTable.snapshot(store, "running_trials", trials, ["run_id"])
-    limits = StateTable.snapshot(store, "step_thresholds", thresholds, ["sweep_id", "step"])
-    verdicts = StateTable(store, "pruning_verdicts", PRUNING_STATE, ["run_id"])
+    """Keep a row per judged trial in ``pruning_verdicts``; it has a ``threshold`` if the trial is to be stopped.
+
+    A sweep's ``horizon`` is its last step with a threshold. A trial's reports beyond it are merged before the shuffle.
+    """
+    thresholds = materialize(thresholds)
+    horizons = thresholds.groupBy("sweep_id").agg(F.max("step").alias("horizon"))
+    key = ["run_id", "sweep_id", "sign", "horizon"]
+    judged = hot_join(trials.where(F.col("state") == "running"), horizons, "sweep_id").select(*key, "metric")
+    reports = join_static(points.where(is_finite("value")).select(*POINT_KEY, "value"), judged, ["run_id", "metric"])
+    reports = reports.join(thresholds, ["sweep_id", "step"], "left").select(
+        *key,
+        F.when(F.col("step") <= F.col("horizon"), F.col("step")).alias("slot"),
+        or_else(F.col("threshold") * F.col("sign"), float("inf")).alias("limit"),
+        "step",
+        loss().alias("loss"),
+    )
+    verdicts = with_memory(combined(reports, _best_of_each_slot), key, advance_verdict, TELLING_REPORTS, VERDICT)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        reports = reusable(objective_rows(batch, running.rows_for(batch)).drop("metric"))
-        reports = hot_join(reports, limits.rows_for(reports), limits.key, "left")
-        journal = Journal.extend(store, "live_reports", ["run_id"], reports, batch_id)
-        verdicts.upsert(advance_verdicts(verdicts, journal), batch_id)
+        store.upsert("pruning_verdicts", batch, ["run_id"], batch_id)
 
-    return batch_writer(new_points(points.where(is_finite("value")), store.read(running.name)), store, "pruning", apply)
+    return batch_writer(verdicts, store, "pruning", apply)
 
 
 def stream_prune(
@@ -192,4 +211,4 @@ def stream_prune(
     replay(
         spark, data_dir, "metric_history", store, config, lambda points: follow_pruning(points, trials, medians, store)
     )
-    return store.read("pruning_verdicts").where(F.isnotnull("threshold")).drop("sign")
+    return store.read("pruning_verdicts").where(F.isnotnull("threshold"))

@@ -1,20 +1,29 @@
-"""What the streaming jobs share: deduplication, a checkpointed writer, and replays."""
+"""Running the streaming jobs: their checkpointed writer, a log of their progress, and replays of stored tables."""
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.types import StructType
 
 from runloom.functions import seeded
+from runloom.functions.common import MICROS_PER_SECOND, from_micros, to_micros
+from runloom.operators.rows import union_all
 from runloom.plans.config import JobConfig
 from runloom.session import changed_settings, missing_defaults
 from runloom.sources.scratch import materialize, scratch_scope
-from runloom.sources.store import Store
-from runloom.sources.tables import SCHEMAS, read_table
+from runloom.sources.store import SPARK_FORMATS, Store
+from runloom.sources.tables import read_table
+from runloom.streaming.event_time import ARRIVALS
+
+Follow = Callable[[DataFrame], DataStreamWriter]
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -24,24 +33,21 @@ class ReplayConfig(JobConfig):
     n_deliveries: int = 3
 
 
-def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each row once, however late its repeats arrive; rows that agree in ``key`` are copies.
+@dataclass(frozen=True, kw_only=True)
+class DelayConfig(ReplayConfig):
+    """A row may arrive up to ``delay_seconds`` behind the latest one."""
 
-    Spark's streaming deduplication has no step before the shuffle, so a flood of copies of one row would all reach
-    one task. They are therefore thinned out first, within the batches that each task reads.
-    """
+    delay_seconds: float = 3600
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(len(batch))))
-            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
+def follow_files(spark: SparkSession, folder: str, schema: StructType | str, file_type: str = "parquet") -> DataFrame:
+    """The rows of the files that appear in a folder, as a stream."""
+    source, options = SPARK_FORMATS[file_type]
+    return spark.readStream.format(source).options(**options).schema(schema).load(folder)
 
 
 def batch_writer(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], object]
+    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], object], mode: str = "update"
 ) -> DataStreamWriter:
     """A writer that hands every micro-batch to ``apply``. Its checkpoint lies with the tables that it maintains.
 
@@ -53,29 +59,93 @@ def batch_writer(
         with scratch_scope(store.spark):
             apply(materialize(batch, store.spark), batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_and_tidy)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
 
 
+def supervise(query: StreamingQuery, store: Store, poll_seconds: int = 10) -> None:
+    """Wait for a query with an allowed delay to end, and keep a row per micro-batch in ``stream_progress``.
+
+    It tells how many rows came, and how many of those that the job needed were dropped for coming too late. Such
+    losses are logged as warnings too.
+    """
+    recorded = -1
+
+    def record() -> None:
+        nonlocal recorded
+        batches = [it for it in query.recentProgress if it.batchId > recorded and "addBatch" in it.durationMs]
+        if rows := list(map(_progress_row, batches)):
+            table = store.spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
+            store.upsert("stream_progress", table, ["query_id", "batch_id"])
+            recorded = batches[-1].batchId
+        if n_late := sum(row["n_late"] for row in rows):
+            logger.warning("stream %s dropped %d rows that came later than its allowed delay", query.id, n_late)
+
+    try:
+        while not query.awaitTermination(poll_seconds):
+            record()
+    finally:
+        record()
+
+
+def _progress_row(progress: StreamingQueryProgress) -> dict:
+    arrivals = progress.observedMetrics.get(ARRIVALS)
+    return {
+        "query_id": str(progress.id),
+        "batch_id": progress.batchId,
+        "watermark": progress.eventTime.get("watermark", ""),
+        "n_received": arrivals["n_received"] if arrivals else 0,
+        "n_late": sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators),
+        "n_states_freed": sum(operator.numRowsRemoved for operator in progress.stateOperators),
+    }
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
     table: str,
     store: Store,
     config: ReplayConfig,
-    follow: Callable[[DataFrame], DataStreamWriter],
+    follow: Follow,
+    file_type: str = "parquet",
 ) -> None:
-    """Backfill a streaming job from a stored table.
+    """Backfill a streaming job that takes rows however late from a stored table.
 
     The table's rows reach an inbox folder unchanged, in several deliveries of random rows. After each delivery the
     job starts from its checkpoint, takes what is new and stops, as it would on a schedule.
     """
-    inbox = f"{store.root}/_inbox/{table}"
     rows = read_table(spark, data_dir, table)
     delivery = F.floor(seeded.uniform(0, "_metadata.file_path", "_metadata.row_index") * config.n_deliveries)
-    writer = None
-    for number in range(config.n_deliveries):
-        rows.where(delivery == number).write.mode("append").parquet(inbox)
-        writer = writer or follow(spark.readStream.schema(SCHEMAS[table]).parquet(inbox)).trigger(availableNow=True)
-        with changed_settings(spark, missing_defaults(spark)):
-            writer.start().awaitTermination()
+    deliveries = [rows.where(delivery == number) for number in range(config.n_deliveries)]
+    _deliver(deliveries, f"{store.root}/_inbox/{table}.{file_type}", file_type, follow, StreamingQuery.awaitTermination)
+
+
+def replay_in_time(
+    rows: DataFrame, time: str, store: Store, name: str, config: DelayConfig, follow: Follow, linger_seconds: float = 0
+) -> None:
+    """Backfill a streaming job that has an allowed delay, and ``supervise`` it.
+
+    Each delivery is a period of time, and each row is held up by a random part of the delay. A heartbeat ends the
+    last one, so that the job finishes all that is due until ``linger_seconds`` after the latest row.
+    """
+    micros, delay = to_micros(time), int(config.delay_seconds * MICROS_PER_SECOND)
+    first, last = rows.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
+    arrival = micros - first + F.floor(seeded.uniform(0, *rows.columns) * delay)
+    delivery = F.least(F.floor(arrival / (last - first + delay + 1) * config.n_deliveries), F.lit(config.n_deliveries - 1))
+    deliveries = [rows.where(delivery == number) for number in range(config.n_deliveries)]
+    end = from_micros(F.lit(last + delay + int((linger_seconds + 1) * MICROS_PER_SECOND)))
+    deliveries[-1] = union_all([deliveries[-1], rows.sparkSession.range(0, 1, 1, 1).select(end.alias(time))])
+    _deliver(deliveries, f"{store.root}/_inbox/{name}", "parquet", follow, lambda query: supervise(query, store))
+
+
+def _deliver(
+    deliveries: Sequence[DataFrame], inbox: str, file_type: str, follow: Follow, wait: Callable[[StreamingQuery], object]
+) -> None:
+    spark, (source, options), writer = deliveries[0].sparkSession, SPARK_FORMATS[file_type], None
+    for rows in deliveries:
+        rows.write.mode("append").format(source).options(**options).save(inbox)
+        writer = writer or follow(follow_files(spark, inbox, rows.schema, file_type)).trigger(availableNow=True)
+        # What falls due with one delivery can wait for the next; only the last needs an extra batch for that.
+        flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(rows is deliveries[-1])}
+        with changed_settings(spark, missing_defaults(spark) | flush):
+            wait(writer.start())

@@ -1,69 +1,82 @@
 """Live health checks of model servers."""
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from runloom.functions.common import or_else, seconds_between, timestamp
-from runloom.operators.frames import merge_frames
+from runloom.functions.common import MICROS_PER_SECOND, or_else, seconds_between, timestamp
 from runloom.operators.joins import hot_join
+from runloom.operators.ordered import previous, running
 from runloom.operators.rows import union_all
 from runloom.plans.suites import servers
 from runloom.sources.scratch import materialize
 from runloom.sources.store import Store
-from runloom.sources.tables import read_table
-from runloom.streaming.runner import ReplayConfig, batch_writer, replay
-from runloom.streaming.state import Journal, StateTable
+from runloom.sources.tables import read_table, read_tables
+from runloom.streaming.event_time import EVENT_TIME, with_allowed_delay
+from runloom.streaming.runner import DelayConfig, ReplayConfig, batch_writer, replay, replay_in_time
+from runloom.streaming.state import join_static
+
+MAX_GAP_SECONDS = 15
 
 CLOCK = "stream string, before timestamp_ntz, now timestamp_ntz"
+STATUS = "run_id string, status string, wait_seconds double, n_failed bigint, deadline timestamp_ntz"
 
 
-def server_statuses(windows: DataFrame, probes: DataFrame, now: Column) -> DataFrame:
-    """The status of each run in ``windows``, from all the probes within its window and the stream's time ``now``."""
-    first_successes = probes.where(servers.is_success()).groupBy("run_id").agg(F.min("probed_at").alias("healthy_at"))
-    failures = (
-        probes.select("run_id", "probe_id", "probed_at")
-        .distinct()
-        .transform(hot_join, first_successes, "run_id", "left")
-        .groupBy("run_id", "healthy_at")
-        .agg(F.count_if(or_else(F.col("probed_at") < F.col("healthy_at"), True)).alias("n_failed"))
-    )
-    status = (
-        F.when(F.isnotnull("healthy_at"), "healthy")
-        .when(now >= F.col("deadline"), "timed_out")
-        .otherwise("waiting")
-    )
-    return merge_frames([windows, failures], ["run_id"], "left").select(
-        "run_id",
-        status.alias("status"),
-        seconds_between("created_at", "healthy_at").alias("wait_seconds"),
-        or_else("n_failed", 0).alias("n_failed"),
+@dataclass(frozen=True, kw_only=True)
+class SessionConfig(DelayConfig):
+    """A probe more than ``max_gap_seconds`` after the one before starts a new session."""
+
+    max_gap_seconds: float = MAX_GAP_SECONDS
+
+
+def startup_progress(probes: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per run, by streaming aggregation: its wait for the first success, its failures before that, its latest probe.
+
+    Only the failures within a run's start-up window are remembered. All other probes count towards a row without a run.
+    """
+    probed_at, within = F.col("probed_at"), servers.is_within_startup()
+    window = [F.when(within, F.col(name)).alias(name) for name in windows.columns]
+    failure = F.when(within & ~or_else(servers.is_success(), False), F.struct("probed_at", "probe_id"))
+    runs = join_static(probes, windows, ["run_id"], "left").groupBy(*window).agg(
+        F.min(F.when(servers.is_success(), probed_at)).alias("healthy_at"),
+        F.collect_set(failure).alias("failures"),
+        F.max(probed_at).alias("probed_at"),
     )
+    counted = F.filter("failures", lambda failure: or_else(failure["probed_at"] < F.col("healthy_at"), True))
+    wait = seconds_between("created_at", "healthy_at").alias("wait_seconds")
+    return runs.select("run_id", "deadline", wait, F.size(counted).cast("bigint").alias("n_failed"), "probed_at")
+
+
+def server_statuses(progress: DataFrame, now: Column) -> DataFrame:
+    """The ``STATUS`` of servers at the stream's time ``now``."""
+    status = F.when(F.isnotnull("wait_seconds"), "healthy").when(now >= F.col("deadline"), "timed_out")
+    n_failed = or_else("n_failed", 0).alias("n_failed")
+    return progress.select("run_id", status.otherwise("waiting").alias("status"), "wait_seconds", n_failed, "deadline")
 
 
 def follow_health_checks(probes: DataFrame, runs: DataFrame, store: Store) -> DataStreamWriter:
     """Keep a row per checkpoint run in ``server_statuses``.
 
-    A batch looks only at the servers that it has probes for and at those whose deadline it passes; the first also at
-    those without a status. Time is the latest probe of the whole stream, so a replay gives the live verdicts.
+    A batch writes only the servers that it has probes for and those whose deadline it passes; the first also those
+    without a status. Time is the latest probe of the whole stream, so a replay gives the live verdicts.
     """
-    # Sorted files let the search for passed deadlines skip all others by their statistics.
-    by_deadline = materialize(servers.startup_windows(runs).orderBy("deadline"))
-    by_run = StateTable.snapshot(store, "startup_windows", by_deadline, ["run_id"])
+    windows = materialize(servers.startup_windows(runs))
     version_at_start = store.latest_version("server_statuses")
-    unseen = by_deadline.join(store.read_or_empty("server_statuses", "run_id string"), "run_id", "left_anti")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         before, now = _advance_clock(store, batch, batch_id)
-        probed = by_run.rows_for(batch)
-        journal = Journal.extend(store, "startup_probes", ["run_id"], servers.startup_probes(batch, probed), batch_id)
-        passed = by_deadline.where((before.isNull() | (F.col("deadline") > before)) & (F.col("deadline") <= now))
-        is_first = store.latest_version("server_statuses") == version_at_start
-        affected = union_all([probed, passed, unseen] if is_first else [probed, passed]).distinct()
-        statuses = server_statuses(affected, journal.new_and_earlier_of(affected), now)
-        store.upsert("server_statuses", statuses, ["run_id"], batch_id)
+        statuses, probed = store.read_or_empty("server_statuses", STATUS), batch.where(F.isnotnull("run_id"))
+        due = statuses.where((before.isNull() | (F.col("deadline") > before)) & (F.col("deadline") <= now))
+        if store.latest_version("server_statuses") == version_at_start:
+            due = union_all([due, windows.join(statuses, "run_id", "left_anti")])
+        changed = server_statuses(union_all([probed, due.join(probed, "run_id", "left_anti")]), now)
+        # As part of the key, the deadline lets the search for passed ones skip files by their statistics.
+        store.upsert("server_statuses", changed.sortWithinPartitions("deadline"), ["run_id", "deadline"], batch_id)
 
-    return batch_writer(probes.drop("models"), store, "health_checks", apply)
+    return batch_writer(startup_progress(probes.drop("models"), windows), store, "health_checks", apply)
 
 
 def _advance_clock(store: Store, probes: DataFrame, batch_id: int) -> list[Column]:
@@ -80,4 +93,54 @@ def stream_health_monitor(spark: SparkSession, data_dir: str, config: ReplayConf
     store = config.open_store(spark)
     runs = read_table(spark, data_dir, "runs")
     replay(spark, data_dir, "server_probes", store, config, lambda probes: follow_health_checks(probes, runs, store))
-    return store.read("server_statuses")
+    return store.read("server_statuses").drop("deadline")
+
+
+def follow_probe_sessions(
+    probes: DataFrame, runs: DataFrame, store: Store, delay_seconds: float, max_gap_seconds: float = MAX_GAP_SECONDS
+) -> DataStreamWriter:
+    """Append each unbroken stretch of a checkpoint run's probes to ``probe_sessions`` once it can no longer grow.
+
+    The session then leaves the state store, as do its probes.
+    """
+    watched = materialize(servers.checkpoint_runs(runs).select("run_id"))
+    session = F.session_window(EVENT_TIME, f"{round(max_gap_seconds * MICROS_PER_SECOND)} microseconds")
+    sessions = (
+        with_allowed_delay(probes.drop("models"), "probed_at", delay_seconds)
+        .dropDuplicatesWithinWatermark(["probe_id"])
+        .groupBy("run_id", session)
+        .agg(
+            F.min_by("probe_id", F.struct("probed_at", "probe_id")).alias("first_probe_id"),
+            F.count("*").alias("n_probes"),
+            F.count_if(servers.is_success()).alias("n_healthy"),
+            F.min("probed_at").alias("started_at"),
+            F.max("probed_at").alias("ended_at"),
+        )
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store.append("probe_sessions", hot_join(batch, watched, "run_id", "left_semi"), batch_id)
+
+    return batch_writer(sessions.drop("session_window"), store, "probe_sessions", apply, "append")
+
+
+def describe_sessions(sessions: DataFrame) -> DataFrame:
+    """Each stored session with its duration, and with the gap since its run's previous one."""
+    return running(sessions, ["run_id"], ["started_at"], {"watched_until": previous("ended_at")}).select(
+        "first_probe_id",
+        "run_id",
+        "n_probes",
+        "n_healthy",
+        seconds_between("started_at", "ended_at").alias("duration_seconds"),
+        seconds_between("watched_until", "started_at").alias("gap_seconds"),
+    )
+
+
+def stream_probe_sessions(spark: SparkSession, data_dir: str, config: SessionConfig = SessionConfig()) -> DataFrame:
+    """Group live health checks into unbroken stretches per server, each with its health and the gap before it."""
+    store, gap = config.open_store(spark), config.max_gap_seconds
+    probes, runs = read_tables(spark, data_dir, "server_probes", "runs")
+    waiting = {"delay_seconds": config.delay_seconds, "max_gap_seconds": gap}
+    follow = partial(follow_probe_sessions, runs=runs, store=store, **waiting)
+    replay_in_time(probes.drop("models"), "probed_at", store, "probe_sessions", config, follow, linger_seconds=gap)
+    return describe_sessions(store.read("probe_sessions"))

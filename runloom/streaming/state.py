@@ -1,75 +1,117 @@
-"""The tables in which streams keep what they know. A batch reads only the buckets of the keys that it touches."""
+"""Building blocks of streams whose keyed state lies in Spark's state store."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from runloom.functions.common import or_else
 from runloom.operators.joins import hot_join
-from runloom.operators.rows import no_rows
+from runloom.operators.rows import union_all
+from runloom.session import is_small
 from runloom.sources.scratch import materialize
 from runloom.sources.store import Store
 
+STATIC_COPIES = 16
 
-@dataclass(frozen=True)
-class StateTable:
-    """A dataset that is looked up by ``key``: at ``version``, or else as it is now. Version 0 has no rows."""
 
-    store: Store
-    name: str
-    schema: StructType | str
-    key: Sequence[str]
-    version: int | None = None
-
-    @classmethod
-    def snapshot(cls, store: Store, name: str, df: DataFrame, key: Sequence[str]) -> "StateTable":
-        """Store a static table as it is now, so that no batch has to scan it."""
-        store.save(name, materialize(df), bucket_by=key)
-        return cls(store, name, df.schema, key, store.latest_version(name))
-
-    def rows_for(self, batch: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``batch``."""
-        version = self.store.latest_version(self.name) if self.version is None else self.version
-        if not version:
-            return no_rows(self.store.spark, self.schema)
-        keys = batch.select(*self.key).distinct()
-        stored = self.store.read_buckets(self.name, keys, f"v{version}")
-        return hot_join(stored, keys, self.key, "left_semi").select(stored.columns)
-
-    def upsert(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Replace rows by key, once even if the batch is delivered again. Returns the rows that the batch wrote."""
-        self.store.upsert(self.name, df, self.key, batch_id, self.key)
-        return self.store.last_change(self.name)
+def join_static(stream: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stream with a table as it is now.
+
+    A stateful stream is planned without adaptive execution, so nothing would split a hot key. A small table is
+    therefore broadcast; a large one is copied several times, and a key's rows are dealt out among the copies.
+    """
+    table = materialize(table)
+    if is_small(table):
+        return stream.join(F.broadcast(table), list(keys), how)
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(STATIC_COPIES - 1))))
+    dealt = stream.withColumn("_copy", F.pmod(F.hash(*stream.columns), F.lit(STATIC_COPIES)))
+    return dealt.join(copies.hint("merge"), [*keys, "_copy"], how).drop("_copy")
+
+
+def combined(stream: DataFrame, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Shrink the rows that each task reads. Only Spark's aggregations do that by themselves before their shuffle."""
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from combine(pa.table(batch)).to_batches()
+
+    return stream.mapInArrow(shrink, stream.schema)
+
+
+def first_of_each(rows: pa.Table, key: Sequence[str]) -> pa.Table:
+    """The first row of each ``key``."""
+    keys = rows.select(key).append_column("row", pa.array(np.arange(len(rows))))
+    return rows.take(keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"])
+
+
+def without_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once, however late or often its repeats arrive; rows that agree in ``key`` are copies."""
+    return combined(stream, lambda rows: first_of_each(rows, key)).dropDuplicates(list(key))
+
+
+def with_memory(
+    stream: DataFrame,
+    key: Sequence[str],
+    advance: Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterable[tuple]],
+    memory: str,
+    output: str,
+    mode: str = "update",
+    timeout: str = GroupStateTimeout.NoTimeout,
+) -> DataFrame:
+    """Call ``advance`` with each key, its new rows and its ``memory``. It yields rows of ``output``, as tuples."""
+    columns = pd.Index(StructType.fromDDL(output).names)
+
+    def apply(values: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if rows := list(advance(values, frames, state)):
+            yield pd.DataFrame(np.array(rows, object), columns=columns, dtype=object)
+
+    return stream.groupBy(*key).applyInPandasWithState(apply, output, memory, mode, timeout)
+
+
+def tuples_of(frames: Iterable[pd.DataFrame], columns: Sequence[str]) -> Iterator[tuple]:
+    """Some columns of all rows, as plain Python values."""
+    for frame in frames:
+        yield from zip(*(frame[name].tolist() for name in columns))
+
+
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that they share their batches and checkpoint. ``branch`` takes a batch apart."""
+    return union_all(stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+
+
+def branch(batch: DataFrame, name: str) -> DataFrame:
+    return batch.where(F.isnotnull(name)).select(f"{name}.*")
 
 
 @dataclass(frozen=True)
 class Journal:
-    """The rows that a stream has kept: those of the current batch, and the ``earlier`` ones."""
+    """The plain rows of a stream, for the rare key whose bounded state cannot undo what a late row overturns.
 
-    new: DataFrame
-    earlier: StateTable
+    ``recompute`` turns all the distinct rows of some keys into their states.
+    """
 
-    @classmethod
-    def extend(cls, store: Store, name: str, key: Sequence[str], batch: DataFrame, batch_id: int) -> "Journal":
-        """Append a micro-batch to the dataset ``name``, once even if the batch is delivered again."""
-        store.append(name, batch, batch_id, key)
-        return cls(store.last_change(name), StateTable(store, name, batch.schema, key, store.latest_version(name) - 1))
-
-    def new_and_earlier_of(self, keys: DataFrame) -> DataFrame:
-        """The new rows, and the earlier rows whose key occurs in ``keys``."""
-        return self.new.unionByName(self.earlier.rows_for(keys))
+    store: Store
+    name: str
+    key: str
+    recompute: Callable[[DataFrame], DataFrame]
 
-    def resume(self, states: StateTable, place: Column, reached: str) -> tuple[DataFrame, DataFrame]:
-        """The ``states`` that the new rows can build on, and the rows that are still to be worked in.
+    def settle(self, batch: DataFrame, batch_id: int, matters: Column | None = None) -> DataFrame:
+        """Keep the branch ``rows`` of a batch, and return its ``states``, recomputing those that are not ``is_exact``.
 
-        A key's state stands for its rows up to ``reached``. If all its new rows have a later ``place`` or none, the
-        state is carried on and only they are needed. A key that got a row from before that point starts again from
-        all its rows, which is what makes any lateness harmless.
+        Such a state is left out as unchanged if none of its new rows ``matters``. Most batches only write the journal.
         """
-        arrivals = self.new.groupBy(*states.key).agg(F.min(place).alias("_earliest"))
-        touched = materialize(states.rows_for(arrivals).join(arrivals, list(states.key)))
-        is_late = or_else(F.col("_earliest") < F.col(reached), False)
-        return touched.where(~is_late).drop("_earliest"), self.new_and_earlier_of(touched.where(is_late))
+        rows, states = branch(batch, "rows"), branch(batch, "states")
+        self.store.append(self.name, rows, batch_id)
+        exact, overturned = states.where("is_exact").drop("is_exact"), states.where(~F.col("is_exact"))
+        if matters is not None:
+            overturned = hot_join(rows, overturned, self.key).where(matters)
+        if overturned.isEmpty():
+            return exact
+        history = hot_join(self.store.read(self.name), overturned.select(self.key).distinct(), self.key, "left_semi")
+        return materialize(exact.unionByName(self.recompute(history.distinct()).select(exact.columns)))

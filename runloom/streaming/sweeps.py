@@ -1,106 +1,115 @@
 """The live state of sweeps: their commands, and the breaker that stops a misconfigured sweep."""
 
+from collections.abc import Iterator
+from functools import partial, reduce
+from typing import NamedTuple
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
-from runloom.functions.common import or_else
-from runloom.operators.joins import hot_join
+from runloom.functions.common import from_micros, or_else, to_micros
 from runloom.operators.rows import union_all
 from runloom.plans.sweeps import commands, misconfiguration
 from runloom.plans.sweeps.misconfiguration import FINISH_ORDER, MAX_STREAK
-from runloom.plans.sweeps.trials import single_objective_trials
+from runloom.sources.scratch import materialize
 from runloom.sources.store import Store
 from runloom.sources.tables import read_tables
-from runloom.streaming.runner import ReplayConfig, batch_writer, replay, without_repeats
-from runloom.streaming.state import Journal, StateTable
-
-COUNTS = ("n_started", "n_duplicates", "n_ignored")
-SWEEP_STATE = """
-    sweep_id string, state string, closed_by bigint, n_started bigint, n_duplicates bigint, n_ignored bigint,
-    closing struct<place: struct<issued_at: timestamp_ntz, command_id: bigint>, action: string>,
-    last struct<issued_at: timestamp_ntz, command_id: bigint>"""
-STOP = "sweep_id string, stopped boolean, finished_at timestamp_ntz, run_id string"
-BREAKER_STATE = """
-    sweep_id string, stopped boolean, n_runs bigint, streak int,
-    last struct<finished_at: timestamp_ntz, run_id: string>"""
+from runloom.streaming.runner import ReplayConfig, batch_writer, replay
+from runloom.streaming.state import Journal, branch, join_static, side_by_side, tuples_of, with_memory, without_repeats
 
+# A late ending is sorted in among this many of its sweep's latest ones. An even later one needs the journal.
+RECENT_ENDINGS = 4096
 
-def advance_sweeps(states: StateTable, journal: Journal, orders: Journal) -> DataFrame:
-    """The new states of the sweeps that got commands; ``orders`` keeps those that order a run, by sweep and run.
+BREAKER_MEMORY = """
+    settled struct<finished_at: bigint, run_id: string, n_runs: bigint, streak: int>,
+    recent array<struct<finished_at: bigint, run_id: string, is_good: boolean, strikes: int>>,
+    was_stopped boolean, is_exact boolean"""
+BREAKER_STATE = """
+    sweep_id string, finished_at bigint, run_id string, n_runs bigint, streak int, was_stopped boolean,
+    is_exact boolean"""
 
-    Counts are carried on, and an order counts the same whenever it arrives. Only a closing command from before the
-    ``last`` counted command undoes earlier work, and sends its sweep back to the journal.
-    """
+
+def running_sweep_states(stream: DataFrame) -> DataFrame:
+    """Each sweep's state by streaming aggregation. It ``is_exact`` while no command lies beyond the closing one."""
     place, action, closing = commands.command_order(), commands.closing_action(), F.col("closing")
-    carried, pending = journal.resume(states, F.when(action.isNotNull(), place), "last")
-    new_closing = F.struct(place.alias("place"), action.alias("action")).alias("closing")
-    new_closings = pending.where(action.isNotNull()).select("sweep_id", new_closing)
-    closings = union_all([carried, new_closings]).groupBy("sweep_id").agg(F.min("closing").alias("closing"))
-
-    counted = hot_join(orders.earlier.rows_for(orders.new), carried, "sweep_id", "left_semi")
-    rows = union_all([pending.withColumn("is_new", F.lit(True)), counted.withColumn("is_new", F.lit(False))])
-    is_new, is_ignored = F.col("is_new"), or_else(place > closing.place, False)
-    is_order = action.isNull() & ~is_ignored
-    starts = (F.bool_or(is_order & is_new) & ~F.bool_or(is_order & ~is_new)).cast("bigint")
-    by_run = hot_join(rows, closings, "sweep_id", "left").groupBy("sweep_id", "closing", "run_id").agg(
-        starts.alias("n_started"),
-        (F.count_if(is_order & is_new) - starts).alias("n_duplicates"),
-        F.count_if(is_ignored & is_new).alias("n_ignored"),
-        F.max(F.when(~is_ignored, place)).alias("last"),
+    closes = F.when(action.isNotNull(), F.struct(place.alias("place"), action.alias("action")))
+    distinct = without_repeats(stream, ["command_id"]).select("sweep_id", place.alias("place"), closes.alias("closing"))
+    started = without_repeats(stream.where(action.isNull()).select("sweep_id", "run_id"), ["sweep_id", "run_id"])
+    sweeps = union_all([distinct, started]).groupBy("sweep_id").agg(
+        F.min("closing").alias("closing"),
+        F.max("place").alias("last"),
+        (F.count("place") - F.count("closing")).alias("n_orders"),
+        F.count("run_id").alias("n_started"),
     )
-    sweeps = union_all([by_run, carried]).groupBy("sweep_id").agg(
-        *(F.sum(name).alias(name) for name in COUNTS), F.min("closing").alias("closing"), F.max("last").alias("last")
+    return sweeps.select(
+        "sweep_id",
+        F.when(closing.isNull(), "open").when(closing.action == "stop", "stopped").otherwise("failed").alias("state"),
+        closing.place.command_id.alias("closed_by"),
+        "n_started",
+        (F.col("n_orders") - F.col("n_started")).alias("n_duplicates"),
+        F.lit(0).cast("bigint").alias("n_ignored"),
+        or_else(closing.place == F.col("last"), True).alias("is_exact"),
     )
-    state = F.when(closing.isNull(), "open").when(closing.action == "stop", "stopped").otherwise("failed")
-    closed_by = closing.place.command_id.alias("closed_by")
-    return sweeps.select("sweep_id", state.alias("state"), closed_by, *COUNTS, "closing", "last")
 
 
 def follow_sweep_commands(stream: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``live_sweep_states`` up to date for the sweeps that get commands, and collect ``unknown_commands``."""
-    states = StateTable(store, "live_sweep_states", SWEEP_STATE, ["sweep_id"])
+    stream = stream.drop("args", "logs")
+    journal = Journal(store, "commands", "sweep_id", lambda rows: commands.sweep_states(commands.dispatch(rows)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        action = commands.closing_action()
-        journal, orders, _ = store.concurrently(
-            lambda: Journal.extend(store, "commands", ["sweep_id"], batch, batch_id),
-            lambda: Journal.extend(store, "run_orders", ["sweep_id", "run_id"], batch.where(action.isNull()), batch_id),
-            lambda: store.append("unknown_commands", batch.where(action == "fail_unknown_type"), batch_id),
-        )
-        states.upsert(advance_sweeps(states, journal, orders), batch_id)
+        unknown = branch(batch, "rows").where(commands.closing_action() == "fail_unknown_type")
+        store.upsert("unknown_commands", unknown.distinct(), ["command_id"], batch_id)
+        store.upsert("live_sweep_states", journal.settle(batch, batch_id), ["sweep_id"], batch_id)
 
-    return batch_writer(without_repeats(stream.drop("args", "logs"), ["command_id"]), store, "sweep_commands", apply)
+    return batch_writer(side_by_side(rows=stream, states=running_sweep_states(stream)), store, "sweep_commands", apply)
 
 
 def stream_sweep_commands(spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig()) -> DataFrame:
     """Follow the live commands and keep each sweep's state, starting every run only once."""
     store = config.open_store(spark)
     replay(spark, data_dir, "agent_commands", store, config, lambda stream: follow_sweep_commands(stream, store))
-    return store.read("live_sweep_states").drop("closing", "last")
+    return store.read("live_sweep_states")
 
 
-def advance_breakers(states: StateTable, journal: Journal, limit: int) -> DataFrame:
-    """The new states of the sweeps in which trials ended.
+class Streak(NamedTuple):
+    """A sweep's last counted ending, the number of its endings up to that one, and its streak there."""
 
-    A carried state takes part as a single ending that stands for all its runs and brings its streak as strikes.
-    """
-    place = F.struct(*FINISH_ORDER)
-    carried, endings = journal.resume(states, place, "last")
-    so_far = carried.select(
-        "sweep_id", "last.*", F.lit(False).alias("is_good"), F.col("streak").alias("strikes"), "n_runs"
-    )
-    streaks = misconfiguration.with_streaks(endings.withColumn("n_runs", F.lit(1)).unionByName(so_far), limit)
-    return (
-        streaks.where(~F.col("after_stop"))
-        .groupBy("sweep_id")
-        .agg(
-            F.bool_or("stops_sweep").alias("stopped"),
-            F.sum("n_runs").alias("n_runs"),
-            F.max_by("streak", place).cast("int").alias("streak"),
-            F.max(place).alias("last"),
-        )
-    )
+    finished_at: int = -(2**63)
+    run_id: str = ""
+    n_runs: int = 0
+    streak: int = 0
+
+
+def advance_breaker(
+    limit: int, n_recent: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[tuple]:
+    """A sweep's ``BREAKER_STATE``. Its latest endings stay open to reordering, and all before are ``settled``."""
+
+    def count(so_far: Streak, ending: tuple) -> Streak:
+        finished_at, run_id, is_good, strikes = ending
+        streak = 0 if is_good else so_far.streak + strikes
+        return so_far if so_far.streak >= limit else Streak(finished_at, run_id, so_far.n_runs + 1, streak)
+
+    settled, recent, was_stopped, is_exact = state.get if state.exists else (Streak(), [], False, True)
+    endings = sorted([*map(tuple, recent), *tuples_of(frames, [*FINISH_ORDER, "is_good", "strikes"])])
+    is_exact &= endings[0][:2] > settled[:2]
+    settled, recent = reduce(count, endings[:-n_recent], Streak(*settled)), endings[-n_recent:]
+    latest = reduce(count, recent, settled)
+    was_stopped |= latest.streak >= limit
+    state.update((settled, recent, was_stopped, is_exact))
+    yield *key, *latest, was_stopped, is_exact
+
+
+def breaker_states(endings: DataFrame, limit: int) -> DataFrame:
+    """The same from all of a sweep's endings. Whether it ever was stopped is then unknown, and so assumed."""
+    last = F.max(F.struct(*FINISH_ORDER, F.col("streak").cast("int").alias("streak"))).alias("last")
+    counted = misconfiguration.with_streaks(endings, limit).where(~F.col("after_stop"))
+    sweeps = counted.groupBy("sweep_id").agg(last, F.count("*").alias("n_runs"))
+    return sweeps.select("sweep_id", "last.*", "n_runs", F.lit(True).alias("was_stopped"))
 
 
 def follow_misconfigured_runs(
@@ -110,22 +119,25 @@ def follow_misconfigured_runs(
 
     A late good trial can withdraw a stop. Its record then stays, with ``stopped`` false and without a run.
     """
-    objectives = StateTable.snapshot(store, "objectives", sweeps.drop("parameters"), ["sweep_id"])
-    logged = StateTable.snapshot(store, "logged_metrics", misconfiguration.logged_metrics(history), ["run_id"])
-    states = StateTable(store, "breaker_states", BREAKER_STATE, ["sweep_id"])
-    stops = StateTable(store, "stopped_sweeps", STOP, ["sweep_id"])
+    ended = runs.where(F.isnotnull("sweep_id") & F.isnotnull("finished_at")).select("sweep_id", *FINISH_ORDER, "state")
+    trials = join_static(ended, sweeps.select("sweep_id", "metric").dropna(), ["sweep_id"])
+    endings = misconfiguration.judge_endings(trials, materialize(misconfiguration.logged_metrics(history)))
+    distinct = endings.dropDuplicates(["run_id"]).withColumn("finished_at", to_micros("finished_at"))
+    advance = partial(advance_breaker, limit, RECENT_ENDINGS)
+    states = with_memory(distinct, ["sweep_id"], advance, BREAKER_MEMORY, BREAKER_STATE)
+    journal = Journal(store, "trial_endings", "sweep_id", partial(breaker_states, limit=limit))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        trials = single_objective_trials(objectives.rows_for(batch), batch)
-        endings = misconfiguration.judge_endings(trials, logged.rows_for(batch))
-        journal = Journal.extend(store, "trial_endings", ["sweep_id"], endings, batch_id)
-        changed = states.upsert(advance_breakers(states, journal, limit), batch_id)
-        withdrawn = changed.where(~F.col("stopped")).join(stops.rows_for(changed), "sweep_id", "left_semi")
-        standing = changed.where("stopped").select("sweep_id", "stopped", "last.*")
-        stops.upsert(union_all([standing, withdrawn.select("sweep_id", "stopped")]), batch_id)
+        changed = journal.settle(batch, batch_id).withColumn("stopped", F.col("streak") >= limit)
+        changed = changed.withColumns({name: F.when(F.col("stopped"), F.col(name)) for name in FINISH_ORDER})
+        stops = changed.where("was_stopped").select("sweep_id", "stopped", *FINISH_ORDER)
+        store.concurrently(
+            lambda: store.upsert("breaker_states", changed.drop("was_stopped"), ["sweep_id"], batch_id),
+            lambda: store.upsert("stopped_sweeps", stops, ["sweep_id"], batch_id),
+        )
 
-    ended = runs.where(F.isnotnull("sweep_id") & F.isnotnull("finished_at")).select("sweep_id", *FINISH_ORDER, "state")
-    return batch_writer(ended.dropDuplicates(["run_id"]), store, "misconfigured_runs", apply)
+    stream = side_by_side(rows=endings, states=states.withColumn("finished_at", from_micros("finished_at")))
+    return batch_writer(stream, store, "misconfigured_runs", apply)
 
 
 def stream_misconfigured_breaker(
@@ -135,5 +147,5 @@ def stream_misconfigured_breaker(
     store = config.open_store(spark)
     sweeps, history = read_tables(spark, data_dir, "sweeps", "metric_history")
     replay(spark, data_dir, "runs", store, config, lambda runs: follow_misconfigured_runs(runs, sweeps, history, store))
-    stopped_by = F.when(F.col("stopped"), F.col("last.run_id")).alias("stopped_by")
-    return store.read("breaker_states").select("sweep_id", "stopped", stopped_by, "n_runs", "streak")
+    states = store.read("breaker_states")
+    return states.select("sweep_id", "stopped", F.col("run_id").alias("stopped_by"), "n_runs", "streak")

@@ -81,14 +81,3 @@ def test_an_ipc_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp
         assert arrow_location(spark, "/results/a") == "viewfs://cluster/results/a"
     finally:
         hadoop.set("fs.defaultFS", "file:///")
-
-
-def test_a_few_keys_read_only_their_buckets_of_a_large_dataset(monkeypatch, spark, store):
-    monkeypatch.setattr(store_module, "FOLD_PARTS", 2)
-    monkeypatch.setattr(store_module, "BUCKET_BYTES", 1000)
-    for batch_id, n_rows in enumerate((5000, 100, 2)):
-        store.upsert("data", spark.range(n_rows).withColumn("batch", F.lit(batch_id)), ["id"], batch_id, ["id"])
-    keys = spark.createDataFrame([(1,), (50,), (4000,)], "id long")
-    some, everything = store.read_buckets("data", keys), store.read("data")
-    assert rows_of(some.join(keys, "id")) == [(1, 2), (50, 1), (4000, 0)]
-    assert some.count() < 1500 and rows_of(everything.groupBy("batch").count()) == [(0, 4900), (1, 98), (2, 2)]

@@ -2,76 +2,23 @@
 
 import math
 import random
-from contextlib import contextmanager
-from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from runloom.plans import evals as eval_jobs
 from runloom.plans.sweeps import commands
 from runloom.plans.sweeps.trials import read_study
-from runloom.sources import store as store_module
 from runloom.sources.scratch import materialize
-from runloom.sources.store import Store
-from runloom.sources.tables import SCHEMAS, read_table, read_tables
-from runloom.streaming import evals, metrics, servers, sweeps
-from runloom.streaming.runner import batch_writer, without_repeats
+from runloom.sources.tables import read_table, read_tables
+from runloom.streaming import eval_results, evals, metrics, servers, sweeps
+from runloom.streaming.runner import batch_writer
+from runloom.streaming.state import join_static, without_repeats
 from tests.support import assert_same_rows, at, rows_of
 
 SWEEP = [{"sweep_id": "s", "metric": "loss", "goal": "minimize"}]
 
 
-@pytest.fixture
-def feed(spark, tables, tmp_path):
-    """Set up a job on a table's stream; the result delivers rows and runs the job from its checkpoint."""
-
-    def connect(table, follow):
-        inbox = tmp_path / "inbox"
-        inbox.mkdir()
-        writer = follow(spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))).trigger(availableNow=True)
-
-        def deliver(*rows):
-            if rows:
-                read_table(spark, tables(**{table: rows}), table).write.mode("append").parquet(str(inbox))
-            writer.start().awaitTermination()
-
-        return deliver
-
-    return connect
-
-
-@pytest.fixture
-def crashing_at(monkeypatch):
-    """A context in which the stream must fail when it comes to write a certain table."""
-    upsert = Store.upsert
-
-    @contextmanager
-    def crashing(table):
-        def write(store, name, *arguments):
-            if name == table:
-                raise OSError("crash")
-            return upsert(store, name, *arguments)
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-            patch.setattr(Store, "upsert", write)
-            yield
-
-    return crashing
-
-
-@pytest.fixture
-def scanned(monkeypatch):
-    """Make buckets tiny, and list the folders that the store reads."""
-    paths, scan = [], Store._scan
-    monkeypatch.setattr(store_module, "BUCKET_BYTES", 2000)
-    monkeypatch.setattr(Store, "_scan", lambda it, read, *more: paths.extend(read) or scan(it, read, *more))
-    return paths
-
-
-def buckets_of(table, paths):
-    return {path.rpartition("=")[2] for path in paths if f"{table}.parquet" in path}
-
-
 def points(values):
     return [{"run_id": "run", "step": step, "value": value} for step, value in values.items()]
 
@@ -118,7 +65,9 @@ def test_a_verdict_stands_against_later_steps_but_not_against_earlier_ones(spark
         assert rows_of(store.read("pruning_verdicts"), "step", "best_value", "threshold") == [verdict]
 
 
-def test_streaks_carry_over_batches_and_a_late_good_trial_withdraws_the_stop(spark, tables, feed, store):
+@pytest.mark.parametrize("n_recent", [1, 100])
+def test_streaks_carry_over_and_a_late_good_trial_withdraws_the_stop(monkeypatch, spark, tables, feed, store, n_recent):
+    monkeypatch.setattr(sweeps, "RECENT_ENDINGS", n_recent)
     history = [{"run_id": "r2", "step": 0, "value": math.nan}]
     static = read_tables(spark, tables(sweeps=SWEEP, metric_history=history), "sweeps", "metric_history")
     deliver = feed("runs", lambda stream: sweeps.follow_misconfigured_runs(stream, *static, store))
@@ -164,19 +113,15 @@ def test_commands_in_any_order_give_the_states_of_one_batch(spark, tables, feed,
     assert rows_of(store.read("live_sweep_states"), *columns) == rows_of(expected, *columns)
 
 
-def test_a_small_batch_reads_only_its_buckets_of_a_large_state(monkeypatch, feed, store, scanned):
+def test_totals_follow_a_late_line_without_reading_any_table(feed, store, tables_read):
     def samplings(numbers, line_no, tokens):
         event = {"type": "sampling", "data": {"usage_total_tokens": tokens}}
         return [{"run_id": "run", "line_no": 9 * i + line_no, "line": {**event, "sample_id": f"{i}"}} for i in numbers]
 
-    monkeypatch.setattr(store_module, "FOLD_PARTS", 2)
     deliver = feed("eval_log", lambda stream: evals.follow_eval_logs(stream, store))
-    for numbers in (range(1000), range(1000, 2000), [2000]):
-        deliver(*samplings(numbers, 5, 1))
-    scanned.clear()
+    deliver(*samplings(range(2001), 5, 1))
     deliver(*samplings([7], 1, 1000))
-    assert sum("live_samples.parquet/bucket=" in path for path in scanned) == 1 and not any("*" in it for it in scanned)
-    assert len(list(Path(store.locations("live_samples")[0]).glob("bucket=*"))) >= 8
+    assert not tables_read and store.last_change("live_samples").count() == 1
     assert rows_of(store.read("live_totals"), "n_samples", "tokens") == [(2001, 3000)]
 
 
@@ -186,25 +131,30 @@ def many_trials(spark, state):
     return spark.range(3000).selectExpr("concat_ws('', 'run', nullif(id, 0)) as run_id", *shared)
 
 
-def test_a_batch_is_judged_from_one_bucket_of_many_trials_and_thresholds(spark, feed, store, scanned):
+def test_a_long_trial_is_judged_from_a_few_remembered_reports(spark, feed, store, tables_read, state_of):
     trials = many_trials(spark, "running")
-    thresholds = spark.range(3000).selectExpr("'s' as sweep_id", "id as step", "double(id) as threshold")
+    thresholds = spark.range(10).selectExpr("'s' as sweep_id", "id as step", "double(id) as threshold")
     deliver = feed("metric_history", lambda stream: metrics.follow_pruning(stream, trials, thresholds, store))
-    scanned.clear()
-    deliver(*points({7: 8.0}))
+    deliver(*points({7: 8.0} | {step: -step for step in range(100, 30_000)}))
+    assert not tables_read and rows_of(state_of("pruning"), "value.groupState.steps") == [((7, 29_999),)]
     assert rows_of(store.read("pruning_verdicts"), "run_id", "step", "threshold") == [("run", 7, 7.0)]
-    for table in ("running_trials", "step_thresholds"):
-        assert [bucket.isdigit() for bucket in buckets_of(table, scanned)] == [True]
 
 
-def test_a_record_is_corrected_from_one_bucket_of_many_trials(spark, feed, store, scanned):
+def test_values_in_order_never_read_the_journal(spark, feed, store, tables_read):
     trials = many_trials(spark, "finished")
     deliver = feed("metric_history", lambda stream: metrics.follow_run_lifecycle(stream, trials, store))
-    deliver(*points({0: 2.0}))
-    scanned.clear()
-    deliver(*points({1: math.nan}))
-    assert [bucket.isdigit() for bucket in buckets_of("known_trials", scanned)] == [True]
-    assert rows_of(store.read("closing_records").groupBy("outcome").count()) == [("FAIL", 2999), ("PRUNED", 1)]
+    for values in ({0: 2.0}, {1: math.nan}, {2: 1.0}):
+        deliver(*points(values))
+    assert not tables_read
+    outcomes = store.read("closing_records").groupBy("outcome", "best_value").count()
+    assert rows_of(outcomes) == [("FAIL", None, 2999), ("PRUNED", 2.0, 1)]
+
+
+def test_a_hot_key_meets_a_large_static_table_in_many_tasks(spark, settings, tiny_blocks):
+    rows, table = spark.range(1000).selectExpr("id", "0L as key"), spark.range(9).selectExpr("id as key", "-id as value")
+    with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}):
+        shares = join_static(rows, table, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in shares) == 1000 and max(size for _, size in shares) < 400
 
 
 def test_any_probe_moves_the_clock_and_a_late_success_undoes_a_timeout(spark, tables, feed, store):
@@ -216,13 +166,46 @@ def test_any_probe_moves_the_clock_and_a_late_success_undoes_a_timeout(spark, ta
         ("run", 899, 204, ("healthy", 899, 1)),
     ]:
         deliver({"probe_id": seconds, "run_id": run_id, "probed_at": at(seconds), "status_code": code})
-        assert rows_of(store.read("server_statuses")) == [("run", *status)]
+        assert rows_of(store.read("server_statuses")) == [("run", *status, at(900))]
 
 
-def test_totals_survive_a_crash_between_two_tables(feed, store, crashing_at):
-    def line(line_no, event_type, **data):
-        return {"run_id": "run", "line_no": line_no, "line": {"sample_id": "a", "type": event_type, "data": data}}
+def line(line_no, event_type, sample_id="a", **data):
+    event = {"sample_id": sample_id, "type": event_type, "data": data}
+    return {"run_id": "run", "line_no": line_no, "logged_at": at(line_no), "line": event}
 
+
+def test_answers_meet_their_verdicts_whichever_comes_first(spark, tables, feed, store, crashing_at):
+    # The chat turns and the cut-off line are made up for the test.
+    prompt, broken = [{"role": "user", "content": "2+2?"}], {"run_id": "run", "line_no": 9, "line": '{"sample'}
+    pieces = [
+        [line(5, "sampling", sampled=["Y"]), line(8, "match", "b", correct=False), broken],
+        [line(6, "match", correct=True), line(7, "sampling", "b", sampled=["5"]), broken],
+        [line(1, "sampling", prompt=prompt, sampled=["4"], usage_total_tokens=500), line(3, "metrics", choice="Y")],
+    ]
+    folder = tables(runs=[{"run_id": "run", "config": {"model": {"name": "gpt-4"}}}], eval_log=sum(pieces, []))
+    runs = read_table(spark, folder, "runs")
+    deliver = feed("eval_log", lambda stream: eval_results.follow_eval_results(stream, runs, store))
+
+    def pairs():
+        return rows_of(store.read("live_results"), "sample_id", "verdict_line", "sampled", "wait_seconds")
+
+    deliver(*pieces[0])
+    assert pairs() == [("a", None, ("Y",), None)]
+    deliver(*pieces[1])
+    assert pairs() == [("a", 6, ("Y",), 1), ("b", 8, ("5",), 1)]
+    with crashing_at("live_results"):
+        deliver(*pieces[2], *pieces[1])
+    deliver()
+    assert pairs() == [("a", 3, ("4",), 2), ("a", 6, ("4",), 5), ("b", 8, ("5",), 1)]
+    graded = store.read("live_results").where("verdict_line = 6").first()
+    assert (graded.modelgraded_sampled, graded.completion_cost) == (["Y"], 0.03)
+    assert graded.markdown == "# user\n2+2?\n\n# assistant\n4\n\n"
+    assert rows_of(store.read("quarantined_lines"), "line_no") == [(9,)]
+    all_at_once = eval_jobs.eval_sample_table(spark, folder)
+    assert rows_of(eval_results.live_sample_table(store), *all_at_once.columns) == rows_of(all_at_once) != []
+
+
+def test_totals_survive_a_crash_between_two_tables(feed, store, crashing_at):
     deliver = feed("eval_log", lambda stream: evals.follow_eval_logs(stream, store))
     # The cut-off line is made up for the test.
     broken = {"run_id": "run", "line_no": 9, "line": '{"sample'}
