@@ -21,6 +21,8 @@ SEGMENT_LINES = 100_000
 SEGMENT_KEY = ["log"]
 SEGMENT_PATH = r"(?:\A|/)log=([^/]*)\.([0-9]+)/[^/]*\z"
 
+PIECE_PATH = r"([^/]*)\.([0-9]+)\.jsonl\z"
+
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read all JSON-lines files below a folder as ``path``, ``modified_at``, ``line_no`` (from 0) and ``line``.
@@ -64,6 +66,23 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def follow_log_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow growing logs as a stream of ``eval_log`` rows.
+
+    Whoever ships a log puts each piece of it into the folder as ``RUN_ID.FIRST.jsonl``, FIRST being the number of its
+    first line. Pieces may come in any order, and may overlap. A line's time is that of its file.
+    """
+    pieces = spark.readStream.text(folder, wholetext=True, pathGlobFilter="*.[0-9]*.jsonl")
+    run_id, first = (F.regexp_extract("path", PIECE_PATH, group) for group in (1, 2))
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    modified_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("logged_at")
+    return (
+        pieces.select(_path_within(spark, folder), modified_at, F.posexplode(lines).alias("place", "line"))
+        .where(F.col("path").rlike(PIECE_PATH))
+        .select(run_id.alias("run_id"), (first.cast("bigint") + F.col("place")).alias("line_no"), "logged_at", "line")
+    )
+
+
 def read_sample_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the sample files of evals as the table ``sample_lines``. A broken line is kept as a broken ``input``."""
     parsed = variant.parse_document("line", "struct<input: variant, ideal: string, response: variant>")

@@ -48,7 +48,7 @@ class Progress(NamedTuple):
 
 
 def advance_trial(silence: int, run_id: str, memory: tuple | None, events: list[tuple], now: int) -> Step:
-    """Take a trial's next ``trial_events``; its ending, or more than ``silence`` microseconds without one, closes it."""
+    """Take a trial's next ``trial_events``; its ending, or over ``silence`` microseconds without one, closes it."""
     progress, records = memory and Progress(*memory), []
 
     def close(outcome: str, time: int) -> None:

@@ -45,14 +45,22 @@ def gather_events(lines: DataFrame) -> DataFrame:
         lines.withColumn("sample_id", F.explode(owners))
         .groupBy(*SAMPLE_KEY)
         .agg(
-            F.sort_array(F.collect_set(F.when(of_sample & (event_type == "sampling"), sampling))).alias("samplings"),
-            F.sort_array(F.collect_set(F.when(of_sample & event_type.isin(*SCORING_TYPES), verdict))).alias("verdicts"),
+            _in_log_order(F.when(of_sample & (event_type == "sampling"), sampling)).alias("samplings"),
+            _in_log_order(F.when(of_sample & event_type.isin(*SCORING_TYPES), verdict)).alias("verdicts"),
             F.min_by(variant.field("spec", "eval_name"), spec_line).alias("eval_name"),
             *(F.bool_or(F.col("is_event") & (event_type == it)).alias(f"uses_{it}") for it in SCORING_TYPES),
         )
     )
 
 
+def _in_log_order(event: Column) -> Column:
+    """An aggregate: each line once. One that was shipped twice keeps the earlier of its times."""
+    events = F.sort_array(F.collect_set(event))
+    line_before = F.array_prepend(events["line_no"], F.lit(None).cast("bigint"))
+    firsts = F.zip_with(events, line_before, lambda it, line: F.when(~it["line_no"].eqNullSafe(line), it))
+    return F.array_compact(firsts)
+
+
 def pair_with_verdicts(samples: DataFrame, settings: DataFrame, rates: Rates) -> DataFrame:
     """One row per answered sample and verdict, with the grading levels side by side, the run's settings and the cost.
 

@@ -153,7 +153,7 @@ def advance_verdict(key: tuple, frames: Iterator[pd.DataFrame], state: GroupStat
     """A trial's ``VERDICT``: its first step behind the threshold or else, without a threshold, its last step.
 
     More reports can only improve the best value up to a step, so a step that is not behind never will be. The state
-    keeps those that are behind, the last one, and those up to the ``horizon`` that set a record. Repeats change nothing.
+    keeps those that are behind, the last one, and those up to the ``horizon`` that set a record. Repeats do no harm.
     """
     run_id, sweep_id, sign, horizon = key
     kept = [np.array(it, kind) for it, kind in zip(state.get if state.exists else ([],) * 3, (np.int64, float, float))]

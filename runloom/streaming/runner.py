@@ -12,7 +12,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from runloom.functions import seeded
-from runloom.functions.common import MICROS_PER_SECOND, from_micros, to_micros
+from runloom.functions.common import MICROS_PER_SECOND, from_micros, quotient, to_micros
 from runloom.operators.rows import union_all
 from runloom.plans.config import JobConfig
 from runloom.session import changed_settings, missing_defaults
@@ -131,16 +131,14 @@ def replay_in_time(
     micros, delay = to_micros(time), int(config.delay_seconds * MICROS_PER_SECOND)
     first, last = rows.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
     arrival = micros - first + F.floor(seeded.uniform(0, *rows.columns) * delay)
-    delivery = F.least(F.floor(arrival / (last - first + delay + 1) * config.n_deliveries), F.lit(config.n_deliveries - 1))
+    delivery = quotient(arrival, (last - first + delay) // config.n_deliveries + 1)
     deliveries = [rows.where(delivery == number) for number in range(config.n_deliveries)]
     end = from_micros(F.lit(last + delay + int((linger_seconds + 1) * MICROS_PER_SECOND)))
     deliveries[-1] = union_all([deliveries[-1], rows.sparkSession.range(0, 1, 1, 1).select(end.alias(time))])
     _deliver(deliveries, f"{store.root}/_inbox/{name}", "parquet", follow, lambda query: supervise(query, store))
 
 
-def _deliver(
-    deliveries: Sequence[DataFrame], inbox: str, file_type: str, follow: Follow, wait: Callable[[StreamingQuery], object]
-) -> None:
+def _deliver(deliveries: Sequence[DataFrame], inbox: str, file_type: str, follow: Follow, wait: Callable) -> None:
     spark, (source, options), writer = deliveries[0].sparkSession, SPARK_FORMATS[file_type], None
     for rows in deliveries:
         rows.write.mode("append").format(source).options(**options).save(inbox)

@@ -59,7 +59,7 @@ class SchedulerConfig(DelayConfig):
 
 
 class Study:
-    """One sweep's memory: the losses of its ``live`` trials, and by report number the sorted ones of complete ``peers``.
+    """One sweep's memory: the losses of ``live`` trials, and by report number the sorted ones of complete ``peers``.
 
     Of a closed trial only the id stays, by which its later events are ignored.
     """

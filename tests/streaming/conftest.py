@@ -42,7 +42,7 @@ def feed(spark, tables, tmp_path, store):
 
 @pytest.fixture
 def crashing_at(monkeypatch):
-    """A context in which the stream must fail when it has computed a change of a certain table, but not committed it."""
+    """A context in which the stream must fail when it has computed a change of a table, but not committed it."""
     commit = Store._commit
 
     @contextmanager

@@ -114,7 +114,7 @@ def feed_trials(spark, tables, feed, store):
 
 def test_a_trial_that_completes_mid_stream_changes_later_verdicts(feed_trials, store, crashing_at, state_of):
     deliver = feed_trials(scheduler.follow_sweeps, PruningRule(startup_trials=1))
-    deliver(report("a", 1, 6.0), report("b", 20, 2.0), report("c", 25, 5.0), report("d", 31, 5.0), runs=[ending("a", 2)])
+    deliver(*map(report, "abcd", (1, 20, 25, 31), (6.0, 2.0, 5.0, 5.0)), runs=[ending("a", 2)])
     assert rows_of(store.read("closed_trials"), "run_id") == [("a",)]
     # This ending arrives after d's report but precedes it, and lowers the median from 6 to 4.
     with crashing_at("closed_trials"):
@@ -156,7 +156,7 @@ def test_points_are_remembered_only_for_the_delay_and_later_ones_are_counted(fee
 
 def test_a_session_is_appended_once_it_cannot_grow(spark, tables, feed, store, state_of):
     def probes(*times):
-        return [{"probe_id": int(it), "run_id": "run", "probed_at": at(it), "status_code": 199 + int(it)} for it in times]
+        return [{"probe_id": int(s), "run_id": "run", "probed_at": at(s), "status_code": 199 + int(s)} for s in times]
 
     runs = read_table(spark, tables(runs=[{"run_id": "run", "job": "suite_checkpoint"}]), "runs")
     deliver = feed("server_probes", lambda stream: servers.follow_probe_sessions(stream, runs, store, 40), True)

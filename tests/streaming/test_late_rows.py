@@ -1,5 +1,6 @@
 """Streams under chosen deliveries: in order, late, repeated, and with a crash in the middle of a batch."""
 
+import json
 import math
 import random
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from runloom.plans import evals as eval_jobs
 from runloom.plans.sweeps import commands
 from runloom.plans.sweeps.trials import read_study
+from runloom.sources.raw_files import follow_log_pieces
 from runloom.sources.scratch import materialize
 from runloom.sources.tables import read_table, read_tables
 from runloom.streaming import eval_results, evals, metrics, servers, sweeps
@@ -151,7 +153,8 @@ def test_values_in_order_never_read_the_journal(spark, feed, store, tables_read)
 
 
 def test_a_hot_key_meets_a_large_static_table_in_many_tasks(spark, settings, tiny_blocks):
-    rows, table = spark.range(1000).selectExpr("id", "0L as key"), spark.range(9).selectExpr("id as key", "-id as value")
+    rows = spark.range(1000).selectExpr("id", "0L as key")
+    table = spark.range(9).selectExpr("id as key", "-id as value")
     with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}):
         shares = join_static(rows, table, ["key"]).groupBy(F.spark_partition_id()).count().collect()
     assert sum(size for _, size in shares) == 1000 and max(size for _, size in shares) < 400
@@ -205,6 +208,18 @@ def test_answers_meet_their_verdicts_whichever_comes_first(spark, tables, feed,
     assert rows_of(eval_results.live_sample_table(store), *all_at_once.columns) == rows_of(all_at_once) != []
 
 
+def test_raw_pieces_of_a_log_may_overlap_and_come_in_any_order(spark, tables, store, tmp_path):
+    inbox, runs = tmp_path / "logs", read_table(spark, tables(), "runs")
+    inbox.mkdir()
+    answer, verdict = (json.dumps(it["line"]) for it in (line(0, "sampling", sampled=["4"]), line(0, "match")))
+    writer = eval_results.follow_eval_results(follow_log_pieces(spark, str(inbox)), runs, store)
+    for first, text in ((11, f"\r\n{verdict}"), (10, f"{answer}\n\n{verdict}\n")):
+        (inbox / f"my run.v1.{first}.jsonl").write_text(text)
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert rows_of(store.read("live_results"), "run_id", "verdict_line", "sampled") == [("my run.v1", 12, ("4",))]
+    assert rows_of(store.read("quarantined_lines"), "line_no", "line") == [(11, "")]
+
+
 def test_totals_survive_a_crash_between_two_tables(feed, store, crashing_at):
     deliver = feed("eval_log", lambda stream: evals.follow_eval_logs(stream, store))
     # The cut-off line is made up for the test.
