@@ -21,7 +21,7 @@ def test_a_huge_tree_gives_the_same_trials_however_the_work_is_split(spark, sett
     tree = NETWORK_TREE
     for level in range(25):
         tree = {f"choice_{level}": {"stop": {}, **dict.fromkeys(range(30), tree)}}
-    caps = spark.createDataFrame([("s", 0, 600), ("t", 1, None), ("u", 1, -1)], "sweep_id string, seed long, run_cap int")
+    caps = spark.createDataFrame([("s", 0, 600), ("t", 1, None), ("u", 1, -1)], ["sweep_id", "seed", "run_cap"])
     expected = {("s", number): descend_by_hand(tree, f"0:s:{number}") for number in range(600)}
     for n_tasks in ("1", "5"):
         with settings({"spark.sql.shuffle.partitions": n_tasks}):
@@ -32,7 +32,8 @@ def test_a_huge_tree_gives_the_same_trials_however_the_work_is_split(spark, sett
 def test_a_tree_from_a_config_file_is_stored_with_a_row_per_trial(spark, tables, store):
     tree = yaml.safe_load("optimizer: {sgd: {momentum: 1..9}, adam: }")
     folder = tables(
-        sweeps=[{"sweep_id": sweep_id, "run_cap": 4} for sweep_id in "st"], sweep_settings=[{"sweep_id": "s", "seed": 0}]
+        sweeps=[{"sweep_id": sweep_id, "run_cap": 4} for sweep_id in "st"],
+        sweep_settings=[{"sweep_id": "s", "seed": 0}],
     )
     result = sweeps.conditional_random_trials(spark, folder, ConditionalSearchConfig(output_dir=store.root, tree=tree))
     same_tree = {"optimizer": {"sgd": {"momentum": range(1, 10)}, "adam": {}}}
