@@ -76,7 +76,8 @@ def test_classifiers_on_held_out_documents(spark, query, label, modulus, remaind
 
 
 @pytest.mark.parametrize(
-    "query, fold", [(queries.quality_scores, queries.QUALITY_HOLDOUT), (queries.toxicity_scores, queries.TOXICITY_HOLDOUT)]
+    "query, fold",
+    [(queries.quality_scores, queries.QUALITY_HOLDOUT), (queries.toxicity_scores, queries.TOXICITY_HOLDOUT)],
 )
 def test_held_out_labels_languages_and_sources_change_no_score(spark, tmp_path, query, fold):
     docs, labels = (queries.read_corpus_table(spark, SMALL, name) for name in ("documents", "labels"))
