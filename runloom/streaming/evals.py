@@ -1,26 +1,22 @@
 """Live evaluation logs: results per sample and totals per run, while the evaluations are still writing."""
 
-from collections.abc import Iterator, Mapping
-from operator import sub
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState
 
 from runloom.plans.evals import log
 from runloom.plans.evals.log import LINE_KEY, SAMPLE_KEY
 from runloom.sources.store import Store
 from runloom.streaming.runner import ReplayConfig, batch_writer, replay
-from runloom.streaming.state import branch, combined, first_of_each, side_by_side, tuples_of, with_memory
+from runloom.streaming.state import branch, combined, first_of_each, side_by_side
 
 EVENT_TYPES = ("sampling", "match", "metrics")
 FIRST_LINES = tuple(f"{event_type}_line" for event_type in EVENT_TYPES)
 TOTALS = ("n_samples", "n_scored", "n_correct", "tokens")
 
-FIRST_FACTS = "firsts map<string, struct<line_no: bigint, amount: bigint>>"
-CHANGE = f"run_id string, sample_id string, finished boolean, {', '.join(f'{it} long' for it in FIRST_LINES + TOTALS)}"
+# Spark distrusts an aggregation of an aggregation's updates, which could be counted twice or fall behind a watermark.
+# Here the updates are differences, and there is no watermark.
+CHAINED_AGGREGATIONS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def log_facts(lines: DataFrame) -> DataFrame:
@@ -40,23 +36,33 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("kind").isin(*log.BROKEN_KINDS)).select(*LINE_KEY, "kind", "line")
 
 
-def advance_sample(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[tuple]:
-    """Keep a sample's first fact of each kind by line number, and give the ``CHANGE`` that this makes to the totals."""
-    before = {kind: tuple(first) for kind, first in state.get[0].items()} if state.exists else {}
-    firsts = dict(before)
-    for kind, line_no, amount in tuples_of(frames, ["fact", "line_no", "amount"]):
-        firsts[kind] = min((line_no, amount), firsts.get(kind, (line_no, amount)))
-    if firsts != before:
-        state.update((firsts,))
-        lines = (firsts[kind][0] if kind in firsts else None for kind in EVENT_TYPES)
-        yield *key, "final_report" in firsts, *lines, *map(sub, _contribution(firsts), _contribution(before))
+def sample_changes(facts: DataFrame) -> DataFrame:
+    """For each sample that a batch has facts for: its ``FIRST_LINES``, and how much that batch changes its ``TOTALS``.
+
+    A fact is kept with the time of its batch, so the state tells how the sample stood before. Of each kind, a task
+    passes on only the first among thousands of lines, which keeps even a hot sample's state small.
+    """
+    firsts = combined(facts, lambda rows: first_of_each(rows.sort_by("line_no"), [*SAMPLE_KEY, "fact"]))
+    stamped = F.collect_set(F.struct("line_no", "fact", "amount", "batch")).alias("facts")
+    this_batch = {"batch": F.current_timestamp()}
+    samples = firsts.withColumns(this_batch).groupBy(*SAMPLE_KEY).agg(stamped).withColumns(this_batch)
+    now, before = F.col("facts"), F.filter("facts", lambda fact: fact["batch"] != F.col("batch"))
+    return samples.select(
+        *SAMPLE_KEY,
+        *(_first(now, kind)["line_no"].alias(name) for kind, name in zip(EVENT_TYPES, FIRST_LINES)),
+        *((new - old).alias(name) for name, new, old in zip(TOTALS, _totals(now), _totals(before))),
+        _first(now, "final_report").isNotNull().alias("finished"),
+    )
+
+
+def _first(facts: Column, kind: str) -> Column:
+    return F.array_min(F.filter(facts, lambda fact: fact["fact"] == kind))
 
 
-def _contribution(firsts: Mapping[str, tuple[int, int]]) -> tuple[int, ...]:
-    if "sampling" not in firsts:
-        return (0,) * len(TOTALS)
-    verdict = firsts.get("match") or firsts.get("metrics")
-    return 1, int(verdict is not None), verdict[1] if verdict else 0, firsts["sampling"][1]
+def _totals(facts: Column) -> list[Column]:
+    sampling, verdict = _first(facts, "sampling"), F.coalesce(_first(facts, "match"), _first(facts, "metrics"))
+    amounts = F.lit(1), verdict.isNotNull(), verdict["amount"], sampling["amount"]
+    return [F.zeroifnull(F.when(sampling.isNotNull(), amount.cast("bigint"))) for amount in amounts]
 
 
 def follow_eval_logs(log_lines: DataFrame, store: Store) -> DataStreamWriter:
@@ -65,8 +71,7 @@ def follow_eval_logs(log_lines: DataFrame, store: Store) -> DataStreamWriter:
     A streaming aggregation adds up the changes of the samples, so a batch reads no table and sums up no run again.
     """
     lines = log.parse_log(log_lines)
-    facts = combined(log_facts(lines), lambda rows: first_of_each(rows.sort_by("line_no"), [*SAMPLE_KEY, "fact"]))
-    changes = with_memory(facts, SAMPLE_KEY, advance_sample, FIRST_FACTS, CHANGE, "append")
+    changes = sample_changes(log_facts(lines))
     for_sample_and_run = changes.withColumn("sample_id", F.explode(F.array_distinct(F.array("sample_id", F.lit(None)))))
     sums = for_sample_and_run.groupBy(*SAMPLE_KEY).agg(
         *(F.min(name).alias(name) for name in FIRST_LINES),
@@ -83,7 +88,8 @@ def follow_eval_logs(log_lines: DataFrame, store: Store) -> DataStreamWriter:
             lambda: store.upsert("live_broken_lines", branch(batch, "broken").distinct(), LINE_KEY, batch_id),
         )
 
-    return batch_writer(side_by_side(sums=sums, broken=broken_lines(lines)), store, "eval_logs", apply)
+    stream = side_by_side(sums=sums, broken=broken_lines(lines))
+    return batch_writer(stream, store, "eval_logs", apply, settings=CHAINED_AGGREGATIONS)
 
 
 def stream_eval_totals(spark: SparkSession, data_dir: str, config: ReplayConfig = ReplayConfig()) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running the streaming jobs: their checkpointed writer, a log of their progress, and replays of stored tables."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -40,6 +40,18 @@ class DelayConfig(ReplayConfig):
     delay_seconds: float = 3600
 
 
+class ConfiguredWriter(DataStreamWriter):
+    """A writer whose query starts with the library's default settings and some of its own; the session keeps its."""
+
+    def __init__(self, stream: DataFrame, settings: Mapping[str, str]):
+        super().__init__(stream)
+        self.session, self.settings = stream.sparkSession, settings
+
+    def start(self, *arguments, **options) -> StreamingQuery:
+        with changed_settings(self.session, {**missing_defaults(self.session), **self.settings}):
+            return super().start(*arguments, **options)
+
+
 def follow_files(spark: SparkSession, folder: str, schema: StructType | str, file_type: str = "parquet") -> DataFrame:
     """The rows of the files that appear in a folder, as a stream."""
     source, options = SPARK_FORMATS[file_type]
@@ -47,7 +59,12 @@ def follow_files(spark: SparkSession, folder: str, schema: StructType | str, fil
 
 
 def batch_writer(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], object], mode: str = "update"
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[DataFrame, int], object],
+    mode: str = "update",
+    settings: Mapping[str, str] | None = None,
 ) -> DataStreamWriter:
     """A writer that hands every micro-batch to ``apply``. Its checkpoint lies with the tables that it maintains.
 
@@ -59,7 +76,7 @@ def batch_writer(
         with scratch_scope(store.spark):
             apply(materialize(batch, store.spark), batch_id)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(apply_and_tidy)
+    writer = ConfiguredWriter(stream, settings or {}).outputMode(mode).foreachBatch(apply_and_tidy)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
 
 
