@@ -7,6 +7,7 @@ one non-negative rate per document, by least squares between these totals and th
 Only built-in functions are used.
 """
 
+import json
 import math
 import warnings
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from runloom.llm.common import carried, document_key, hash_sample, once, stored, whole_text, with_carried, words_of
 from runloom.operators.rows import spread
 
+# A fit has converged short of its targets when so many steps leave this share of the loss.
+PLATEAU_STEPS = 5
+PLATEAU_SHARE = 0.95
+
 
 class TargetsMissed(UserWarning):
     """The fitted rates leave some domains with more or fewer tokens than were asked for."""
@@ -47,7 +52,7 @@ class DomainClassifier:
 class Mixture:
     """The wanted ``weights`` of domains, which share ``tokens``: by default as many as they have now.
 
-    Fitting ends when every target is met within the relative ``tolerance``, or when the rates have converged short of
+    Fitting ends when every target is met within the relative ``tolerance``, or when the loss has levelled off short of
     that. Rates and steps have no limit unless ``max_rate`` or ``max_steps`` sets one.
     """
 
@@ -99,7 +104,7 @@ def mixing_rates(
     Returns, per input row, the columns ``keep``, ``n_tokens`` (words), ``posteriors`` (in the classifier's order), the
     likeliest ``domain`` (the first on a tie), ``rate`` and ``n_copies``. Domains without a weight are not steered, and
     the weight of a domain that the classifier lacks is shared among the others. If the targets cannot be reached, the
-    rates come as close as they can, and a ``TargetsMissed`` warning gives the figures.
+    fit ends where the loss levels off, and a ``TargetsMissed`` warning gives the figures.
 
     A null or empty text has no tokens and takes the priors. Long texts are read whole. Repeated rows each count, and
     get the same rate and copies. Null ids are drawn by their text. An empty table gives an empty result. Other columns
@@ -142,35 +147,44 @@ def _fit_steps(members: DataFrame, domains: Sequence[str | None], mixture: Mixtu
     """Descend on the sum of ``(expected - target) ** 2 / available`` over the domains, from the rate 1.
 
     With documents weighted by their tokens, the gradient at a document is its posterior times one vector for all
-    documents, and the step size 1 is safe. So a step costs one aggregation, and only that vector needs to be kept.
-    The rates have converged when the projection leaves next to nothing of a step, in every domain.
+    documents. So a step costs one aggregation, and only that vector needs to be kept. The step size 1 is always safe,
+    but slow for domains that resemble each other. It is therefore taken from the curvature along the last step
+    (Barzilai and Borwein, 1988), and lowered again if it fails to lower the loss.
     """
-
-    def measure(steps: list[list[float]]) -> list[list[float]]:
-        """Each domain's expected tokens, and how many of them the last step added or took away."""
-        rates = {"rate": _rate(steps, mixture.max_rate), "before": _rate(steps[:-1], mixture.max_rate)}
-        tokens = [F.col("n_tokens") * F.col("posteriors")[k] for k in range(len(domains))]
-        factors = F.col("rate"), F.abs(F.col("rate") - F.col("before"))
-        totals = (F.array(*(F.zeroifnull(F.sum(factor * own)) for own in tokens)) for factor in factors)
-        return list(members.withColumns(rates).agg(*totals).first())
-
-    expected = available = measure([])[0]
+    expected = available = _measure(members, [], len(domains), mixture.max_rate)[0]
     weights = {k: mixture.weights[name] for k, name in enumerate(domains) if name in mixture.weights and available[k]}
     budget = sum(available[k] for k in weights) if mixture.tokens is None else mixture.tokens
     targets = {k: budget * weight / (sum(weights.values()) or 1) for k, weight in weights.items()}
-    steps, has_converged = [], False
     slack = {k: mixture.tolerance * (target or available[k]) for k, target in targets.items()}
+
+    def distance(totals: Sequence[float], others: Sequence[float] | Mapping[int, float]) -> float:
+        return sum((totals[k] - others[k]) ** 2 / available[k] for k in targets)
+
+    steps, size, losses = [], 1.0, [distance(expected, targets)]
     while missed := [k for k in targets if abs(expected[k] - targets[k]) > slack[k]]:
+        has_converged = len(steps) >= PLATEAU_STEPS and losses[-1] >= PLATEAU_SHARE * losses[-1 - PLATEAU_STEPS]
         if has_converged or len(steps) >= mixture.max_steps:
             figures = (f"{domains[k]} gets {expected[k]:.0f} tokens instead of {targets[k]:.0f}" for k in missed)
             warnings.warn("; ".join(figures), TargetsMissed, stacklevel=3)
             break
-        steps.append([(expected[k] - targets[k]) / available[k] if k in targets else 0.0 for k in range(len(domains))])
-        expected, moved = measure(steps)
-        has_converged = max(moved[k] / available[k] for k in targets) < mixture.tolerance * max(map(abs, steps[-1]))
+        step = [size * (total - targets[k]) / available[k] if k in targets else 0.0 for k, total in enumerate(expected)]
+        reached, moved = _measure(members, [*steps, step], len(domains), mixture.max_rate)
+        if size > 1 and distance(reached, targets) >= losses[-1]:
+            size = max(1.0, size / 4)
+            continue
+        size = max(1.0, moved / (distance(reached, expected) or math.inf))
+        steps, losses, expected = [*steps, step], [*losses, distance(reached, targets)], reached
     return steps
 
 
+def _measure(members: DataFrame, steps: list[list[float]], n_domains: int, max_rate: float) -> tuple[list, float]:
+    """Each domain's expected tokens after the steps, and the squared length of the last step, weighted by tokens."""
+    rated = members.withColumns({"rate": _rate(steps, max_rate), "before": _rate(steps[:-1], max_rate)})
+    totals = (F.sum(F.col("n_tokens") * F.col("rate") * F.col("posteriors")[k]) for k in range(n_domains))
+    moved = F.sum(F.col("n_tokens") * (F.col("rate") - F.col("before")) ** 2)
+    return rated.agg(F.array(*map(F.zeroifnull, totals)), moved).first()
+
+
 def _rate(steps: Sequence[Sequence[float]], max_rate: float) -> Column:
     """A document's rate after the steps, each followed by the projection onto the allowed range."""
 
@@ -178,7 +192,9 @@ def _rate(steps: Sequence[Sequence[float]], max_rate: float) -> Column:
         gradient = sum(F.col("posteriors")[k] * step[k] for k in range(len(steps[0])))
         return F.least(F.lit(float(max_rate)), F.greatest(F.lit(0.0), rate - gradient))
 
-    return F.aggregate(F.array(*map(_numbers, steps)), F.lit(1.0), descend) if steps else F.lit(min(1.0, max_rate))
+    first = F.lit(min(1.0, float(max_rate)))
+    listed = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
+    return F.aggregate(listed, first, descend) if steps else first
 
 
 def _bucket(word: Column, n_buckets: int) -> Column:

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -52,6 +53,12 @@ def test_scarce_domains_meet_their_targets_at_the_rates_of_plain_projected_gradi
     assert [row.rate for row in rows] @ tokens == pytest.approx(targets, rel=1e-4)
 
 
+def test_domains_that_resemble_each_other_take_few_steps(docs, classifier):
+    blurred = replace(classifier, log_likelihoods=(np.array(classifier.log_likelihoods) / 12).tolist())
+    rates = mixing_rates(docs, blurred, Mixture({"en": 0.5, "de": 0.27, "fr": 0.23}, tokens=30_000, max_steps=20))
+    assert expected_tokens(rates) == pytest.approx([15_000, 8100, 6900], rel=0.001)
+
+
 def test_rates_stop_at_their_bounds_when_targets_are_out_of_reach(docs, classifier):
     with pytest.warns(TargetsMissed, match="de gets"):
         rates = mixing_rates(docs, classifier, Mixture({"en": 0, "de": 1, "fr": 0}, max_rate=2), keep=["lang"])
@@ -76,8 +83,7 @@ def test_odd_rows_no_labels_and_empty_tables(spark, classifier):
     odd = documents(spark, [*ODD_TEXTS, prose(Random(1), 100_000, "de")], lang=None)
     odd = odd.union(odd).union(spark.createDataFrame([(None,) * 4], DOCUMENTS))
     mixture = Mixture({"en": 1, "de": 1}, max_steps=3)
-    with pytest.warns(TargetsMissed):
-        rates = mixing_rates(odd, classifier, mixture)
+    rates = mixing_rates(odd, classifier, mixture)
     assert rates.count() == odd.count() and rates.distinct().count() == odd.distinct().count()
     assert rates.where("doc_id = 0").first().posteriors == pytest.approx(np.exp(classifier.log_priors))
     unlabelled = classifier_of(odd, ["en", "de"])
