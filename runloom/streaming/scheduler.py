@@ -5,6 +5,7 @@ side by side.
 """
 
 import math
+from array import array
 from bisect import insort
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,7 +21,8 @@ from runloom.streaming.event_time import Step, in_time_order
 from runloom.streaming.runner import DelayConfig, batch_writer
 from runloom.streaming.trial_events import replay_trials, trial_events
 
-STUDY = "live: map<string, array<double>>, closed: array<string>, n_complete: bigint, peers: array<array<double>>"
+# Losses are kept as packed doubles, so that even a large study is loaded and saved by plain copying.
+STUDY = "live: map<string, binary>, closed: array<string>, n_complete: bigint, peers: array<binary>"
 CLOSING = """
     run_id string, sweep_id string, outcome string, closed_at bigint, n_reports bigint, last_value double,
     threshold double"""
@@ -65,16 +67,18 @@ class Study:
     """
 
     def __init__(self, rule: PruningRule, memory: tuple | None):
-        self.live, closed, self.n_complete, self.peers = memory or ({}, [], 0, [])
-        self.rule, self.closed = rule, set(closed)
+        live, closed, self.n_complete, peers = memory or ({}, [], 0, [])
+        self.rule, self.closed, self.peers = rule, set(closed), [array("d", packed) for packed in peers]
+        self.live = {run_id: array("d", packed) for run_id, packed in live.items()}
         self.best = {run_id: min(losses) for run_id, losses in self.live.items()}
 
     def memory(self) -> tuple:
-        return self.live, list(self.closed), self.n_complete, self.peers
+        live = {run_id: losses.tobytes() for run_id, losses in self.live.items()}
+        return live, list(self.closed), self.n_complete, [losses.tobytes() for losses in self.peers]
 
     def report(self, run_id: str, value: float, sign: int) -> float | None:
         """Take a trial's next report. Returns the threshold that it misses, if any."""
-        losses = self.live.setdefault(run_id, [])
+        losses = self.live.setdefault(run_id, array("d"))
         losses.append(value * sign)
         self.best[run_id] = min(self.best.get(run_id, math.inf), losses[-1])
         if self.n_complete >= self.rule.startup_trials and len(losses) <= len(self.peers):
@@ -83,7 +87,7 @@ class Study:
                 return allowed * sign
         return self.rule.broken_bound(value)
 
-    def close(self, run_id: str) -> list[float]:
+    def close(self, run_id: str) -> Sequence[float]:
         """Forget a trial, and return its losses."""
         self.closed.add(run_id)
         return self.live.pop(run_id, [])
@@ -91,7 +95,7 @@ class Study:
     def add_peer(self, losses: Sequence[float]) -> None:
         self.n_complete += 1
         if self.rule.percentile is not None:
-            self.peers.extend([] for _ in range(len(losses) - len(self.peers)))
+            self.peers.extend(array("d") for _ in range(len(losses) - len(self.peers)))
             for others, loss in zip(self.peers, losses):
                 insort(others, loss)
 

@@ -126,7 +126,7 @@ def test_a_trial_that_completes_mid_stream_changes_later_verdicts(feed_trials, s
         ("d", "PRUNED", at(31), 1, 5.0, 4.0),
     ]
     kept = state_of("sweep_scheduler").first().value.groupState
-    assert kept.memory.live == {"c": [5.0]} and not kept.waiting and n_late(store) == 1
+    assert kept.memory.live == {"c": np.float64(5).tobytes()} and not kept.waiting and n_late(store) == 1
 
 
 def test_closed_and_silent_runs_leave_no_state(feed_trials, store, state_of):
