@@ -4,7 +4,8 @@ Such vectors, scaled to length 1, lie within a distance epsilon of each other, a
 orthonormal axes. The vectors are sorted by their cells in a grid of that width over the leading principal axes. The
 sorted sequence is then joined with itself recursively: two intervals whose bounding boxes are more than epsilon apart
 are skipped, and the others are split. Spark runs this recursion down to blocks, and a task carries it on within its
-pair of blocks. How much is skipped depends on how much of the spread lies in the leading axes; the result does not.
+pair of blocks, down to single vectors that are too far from the other interval's box. How much is skipped grows with
+the number of vectors and with the share of the spread that lies in the leading axes; the result does not depend on it.
 
 Böhm, Braunmüller, Krebs and Kriegel, "Epsilon grid order", SIGMOD 2001.
 """
@@ -41,7 +42,7 @@ class Grid:
     ``leaf_vectors``.
     """
 
-    n_axes: int = 8
+    n_axes: int = 24
     max_components: int = 1024
     block_numbers: int = 1 << 21
     fan_out: int = 32
@@ -57,12 +58,23 @@ class Interval(NamedTuple):
     halves: tuple["Interval", ...]
 
     @classmethod
-    def of(cls, points: np.ndarray, start: int, end: int, leaf_size: int) -> "Interval":
-        middle = (start + end) // 2
-        bounds = [(start, middle), (middle, end)] if end - start > leaf_size else []
-        halves = tuple(cls.of(points, *half, leaf_size) for half in bounds)
+    def of(cls, points: np.ndarray, borders: np.ndarray, start: int, end: int, leaf_size: int) -> "Interval":
+        """Split near the middle, at the border between cells on the earliest axis, so that the halves lie apart.
+
+        ``borders`` has for each vector the first axis on which its cell differs from that of the vector before.
+        """
+        halves = ()
+        if (size := end - start) > leaf_size:
+            cuts = np.arange(start + 1 + size // 4, end - size // 4)
+            cut = cuts[np.argmin(borders[cuts] * size + np.abs(2 * cuts - start - end))]
+            halves = tuple(cls.of(points, borders, *half, leaf_size) for half in ((start, cut), (cut, end)))
         return cls(slice(start, end), points[start:end].min(axis=0), points[start:end].max(axis=0), halves)
 
+    def rows_near(self, other: "Interval", points: np.ndarray, reach: float) -> np.ndarray:
+        """Those of the rows that are not provably too far from the whole box of another interval."""
+        gaps = points[self.rows] - points[self.rows].clip(other.low, other.high)
+        return self.rows.start + np.flatnonzero(np.einsum("ij,ij->i", gaps, gaps) <= reach)
+
 
 def link_vectors(vectors: DataFrame, min_cosine: float, grid: Grid = Grid()) -> DataFrame:
     """Join ``vectors`` (``node``, ``n_copies``, and ``vector`` as packed doubles) with themselves.
@@ -81,14 +93,15 @@ def link_vectors(vectors: DataFrame, min_cosine: float, grid: Grid = Grid()) ->
         points = _directions(packed, len(axes)) @ axes
         return pa.FixedSizeListArray.from_arrays(points.ravel(), axes.shape[1]).cast(pa.list_(pa.float64()))
 
-    cells = F.transform("point", lambda x: F.floor(x / math.sqrt(reach)))
-    placed = vectors.withColumn("point", F.arrow_udf(project, "array<double>")("vector")).withColumn("cell", cells)
+    point = F.arrow_udf(project, "array<double>")("vector")
+    placed = vectors.withColumn("cell", F.transform(point, lambda x: F.floor(x / math.sqrt(reach)).cast("smallint")))
     ordered = number_rows(placed.withColumn("whole", F.lit(True)), ["whole"], ["cell", "node"], "place")
     sequence = stored(ordered.drop("whole", "cell").withColumn("block", quotient("place", block_size)))
 
-    pairs = near_blocks(sequence, math.ceil(n_vectors / block_size), axes.shape[1], reach, grid.fan_out)
+    n_blocks = math.ceil(n_vectors / block_size)
+    pairs = near_blocks(sequence.withColumn("point", point), n_blocks, axes.shape[1], reach, grid.fan_out)
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    dealt = many_to_many_join(sequence.drop("point"), sides, "block")
+    dealt = many_to_many_join(sequence, sides, "block")
     tasks = dealt.repartition(parallelism(vectors.sparkSession), "left", "right").groupBy("left", "right")
     return tasks.applyInArrow(lambda pair: _join_blocks(pair, axes, min_cosine, reach, grid.leaf_vectors), LINKS)
 
@@ -138,12 +151,12 @@ def near_blocks(sequence: DataFrame, n_blocks: int, n_axes: int, reach: float, f
     return pairs
 
 
-def near_leaves(left: Interval, right: Interval, reach: float) -> Iterator[tuple[slice, slice]]:
-    """The rows of each pair of leaves that is not provably too far apart, once."""
+def near_leaves(left: Interval, right: Interval, reach: float) -> Iterator[tuple[Interval, Interval]]:
+    """Each pair of leaves that is not provably too far apart, once."""
     if (np.maximum(left.low - right.high, right.low - left.high).clip(0) ** 2).sum() > reach:
         return
     if not left.halves and not right.halves:
-        yield left.rows, right.rows
+        yield left, right
         return
     for first in left.halves or [left]:
         for second in right.halves or [right]:
@@ -151,6 +164,32 @@ def near_leaves(left: Interval, right: Interval, reach: float) -> Iterator[tuple
                 yield from near_leaves(first, second, reach)
 
 
+def candidate_rows(
+    points: np.ndarray, n_left: int, n_right: int, reach: float, leaf_size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Join the first ``n_left`` with the last ``n_right`` of some points in grid order.
+
+    For each pair of leaves, gives the rows of either that have a point of the other within ``reach``. Single precision
+    is enough for that, with its rounding error added to the reach.
+    """
+    cells = np.floor(points / math.sqrt(reach))
+    borders = np.cumprod(cells == np.roll(cells, 1, axis=0), axis=1).sum(axis=1)
+    points, reach = points.astype(np.float32), reach + (points.shape[1] + 8) * 2.0**-20
+    squares = np.square(points).sum(axis=1, keepdims=True)
+    # The product of a row of the one matrix and a row of the other is the squared distance of their points.
+    ones = np.hstack([points, squares, np.ones_like(squares)])
+    others = np.hstack([-2 * points, np.ones_like(squares), squares])
+    left = Interval.of(points, borders, 0, n_left, leaf_size)
+    right = Interval.of(points, borders, len(points) - n_right, len(points), leaf_size)
+    for first, second in near_leaves(left, right, reach):
+        one, other = first.rows_near(second, points, reach), second.rows_near(first, points, reach)
+        is_near = ones[one] @ others[other].T <= reach
+        if first.rows == second.rows:
+            is_near &= one[:, None] < other
+        if is_near.any():
+            yield one[is_near.any(axis=1)], other[is_near.any(axis=0)]
+
+
 def by_length(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length among packed vectors: their rows, and the matrix that they form."""
     sizes = byte_lengths(packed)
@@ -177,23 +216,14 @@ def _join_blocks(pair: pa.Table, axes: np.ndarray, min_cosine: float, reach: flo
         if not is_left[rows].any() or not is_right[rows].any():
             continue
         norms = np.linalg.norm(matrix, axis=1)
-        directions = matrix / norms[:, None]
-        points, rough = directions[:, : len(axes)] @ axes[: matrix.shape[1]], directions.astype(np.float32)
-        left = Interval.of(points, 0, is_left[rows].sum(), leaf_size)
-        right = Interval.of(points, len(rows) - is_right[rows].sum(), len(rows), leaf_size)
-        for first, second in near_leaves(left, right, reach):
-            # Single precision rules out what misses by more than its rounding error, and doubles decide the rest.
-            may_link = rough[first] @ rough[second].T >= min_cosine - (matrix.shape[1] + 4) * 2.0**-23
-            if first == second:
-                may_link = np.triu(may_link, 1)
-            if len(one := np.flatnonzero(may_link.any(axis=1)) + first.start):
-                other = np.flatnonzero(may_link.any(axis=0)) + second.start
-                is_linked = matrix[one] @ matrix[other].T / np.outer(norms[one], norms[other]) >= min_cosine
-                is_linked &= one[:, None] < other
-                one, other = rows[one], rows[other]
-                n_links[one] += is_linked @ copies[other]
-                n_links[other] += copies[one] @ is_linked
-                roots = _united(roots, *(ranks[side[at]] for side, at in zip((one, other), is_linked.nonzero())))
+        points = matrix[:, : len(axes)] / norms[:, None] @ axes[: matrix.shape[1]]
+        for one, other in candidate_rows(points, is_left[rows].sum(), is_right[rows].sum(), reach, leaf_size):
+            is_linked = matrix[one] @ matrix[other].T / np.outer(norms[one], norms[other]) >= min_cosine
+            is_linked &= one[:, None] < other
+            one, other = rows[one], rows[other]
+            n_links[one] += is_linked @ copies[other]
+            n_links[other] += copies[one] @ is_linked
+            roots = _united(roots, *(ranks[side[at]] for side, at in zip((one, other), is_linked.nonzero())))
     return pa.table({"node": nodes, "n_links": n_links, "root": ascending[roots[ranks]]}).filter(n_links > 0)
 
 

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from runloom.llm.grid_join import Grid, Interval, near_blocks, near_leaves, principal_axes
+from runloom.llm.grid_join import Grid, Interval, candidate_rows, near_blocks, near_leaves, principal_axes
 from runloom.llm.near_vectors import near_duplicate_vectors
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashing_columns
@@ -52,5 +52,20 @@ def test_distant_intervals_are_skipped_by_spark_and_within_a_task(spark):
     neighbours = [(left, right) for left in range(16) for right in (left, left + 1) if right < 16]
     line = spark.range(64).selectExpr("id div 4 as block", "array(double(id)) as point")
     assert rows_of(near_blocks(line, n_blocks=16, n_axes=1, reach=1.0, fan_out=4)) == neighbours
-    whole = Interval.of(np.arange(64.0)[:, None], 0, 64, leaf_size=4)
-    assert sorted((one.start // 4, other.start // 4) for one, other in near_leaves(whole, whole, 1.0)) == neighbours
+    whole = Interval.of(np.arange(64.0)[:, None], np.zeros(64, int), 0, 64, leaf_size=4)
+    leaves = near_leaves(whole, whole, 1.0)
+    assert sorted((one.rows.start // 4, other.rows.start // 4) for one, other in leaves) == neighbours
+
+
+def test_vectors_are_skipped_even_without_a_leading_direction_and_no_near_pair_is(monkeypatch):
+    random, reach, kept, rows_near = np.random.default_rng(0), 0.1, [], Interval.rows_near
+    monkeypatch.setattr(Interval, "rows_near", lambda *given: kept.append(rows_near(*given)) or kept[-1])
+    points = random.normal(size=(1500, 16)) / 4
+    points = np.vstack([points, points + random.normal(size=points.shape) / 13])
+    points = points[np.lexsort(np.floor(points / math.sqrt(reach)).T[::-1])]
+    is_candidate = np.zeros((len(points),) * 2, bool)
+    for one, other in candidate_rows(points, len(points), len(points), reach, leaf_size=64):
+        is_candidate[np.ix_(one, other)] = True
+    is_near = np.triu([np.square(points - point).sum(axis=1) <= reach for point in points], 1)
+    n_compared = sum(len(one) * len(other) for one, other in zip(kept[::2], kept[1::2]))
+    assert is_near.sum() > 500 and is_candidate[is_near].all() and n_compared < 0.6 * math.comb(len(points), 2)
