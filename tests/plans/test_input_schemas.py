@@ -52,6 +52,7 @@ def test_a_further_schema_needs_no_code(spark, tables):
         "a": {"name": "net", "owner": 0, "bits": 16.0, "rate": "slow", "pools": [{"gpu.ids": [0]}]},
         "b": {"name": "Net", "bits": "16", "rate": 0, "pools": [{"gpu.ids": [0, 1.5]}, {}, 3]},
         "c": {"name": "Network", "owner": False, "bits": 0, "rate": 1.5},
+        # The cut-off config is made up for the test.
         "d": '{"name": ',
     }
     assert faults_of(spark, tables, "deploy", configs, {"deploy": json.dumps(DEPLOYMENT_SCHEMA)}) == [

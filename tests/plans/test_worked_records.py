@@ -64,6 +64,7 @@ def test_job_registry_entries(spark, tables):
 
 
 def test_parent_run_decoding(spark, tables):
+    # The ids, two of them corrupted, are made up for the test.
     texts = {"a": b"Run:v1:b:p:t", "b": b"Run:v1:B", "c": b"Run:v1::p", "d": b"Run:v1:a:\xff"}
     runs = [{"run_id": run_id, "parent_ref": b64encode(text).decode()} for run_id, text in texts.items()]
     decoded = rows_of(tracking.parent_run_decoding(spark, tables(runs=[*runs, {"run_id": "e"}])))

@@ -45,6 +45,18 @@ def test_settings_reach_nested_configs_and_name_functions(spark, tables, store):
     assert store.latest_version("sampling_events") == 1
 
 
+def test_trees_and_schemas_come_from_config_files(spark, tables, store):
+    runs = [{"run_id": "run", "job": "image_prompts", "config": {"model_id": "m", "prompts": ["a", ""], "fp_bits": 8}}]
+    folder = tables(sweeps=[{"sweep_id": "s", "run_cap": 30}], runs=runs)
+    examples = {"conditional_random_trials": "conditional_search", "job_schema_validation": "input_schemas"}
+    trials, faults = (
+        run_job(spark, job, folder, store.root, yaml.safe_load((ROOT / f"examples/{name}.yaml").read_text()))
+        for job, name in examples.items()
+    )
+    assert trials.select("param").distinct().count() == 5
+    assert rows_of(faults, "path", "rule") == [("fp_bits", "enum"), ("prompts[1]", "required")]
+
+
 def test_unknown_settings_are_rejected(spark, store):
     with pytest.raises(ValueError, match="no settings .*patients"):
         run_job(spark, "prune_patient", "anywhere", store.root, {"patients": 2})
