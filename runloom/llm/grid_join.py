@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from runloom.functions.common import quotient
 from runloom.llm.batches import byte_lengths, flat_bytes
 from runloom.llm.common import stored
-from runloom.operators.joins import hot_join, many_to_many_join
+from runloom.operators.joins import hot_join
 from runloom.operators.ordered import number_rows
+from runloom.operators.rows import union_all
 from runloom.session import parallelism
 
 LINKS = "node long, n_links long, root long"
@@ -32,6 +33,8 @@ LINKS = "node long, n_links long, root long"
 # Rounding cannot move a squared distance between projections by this much.
 SLACK = 1e-9
 
+SINGLE, DOUBLE = np.dtype(np.float32), np.dtype(np.float64)
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -39,7 +42,7 @@ class Grid:
 
     There are ``n_axes`` principal axes, which lie within the first ``max_components`` components. A block holds at most
     ``block_numbers`` components in all. Spark splits an interval into ``fan_out`` parts, and a task halves it down to
-    ``leaf_vectors``.
+    ``leaf_vectors``. Pairs of blocks are joined in waves, each of which shuffles about ``wave_copies`` of a block.
     """
 
     n_axes: int = 24
@@ -47,6 +50,7 @@ class Grid:
     block_numbers: int = 1 << 21
     fan_out: int = 32
     leaf_vectors: int = 512
+    wave_copies: int = 2
 
 
 class Interval(NamedTuple):
@@ -76,21 +80,22 @@ class Interval(NamedTuple):
         return self.rows.start + np.flatnonzero(np.einsum("ij,ij->i", gaps, gaps) <= reach)
 
 
-def link_vectors(vectors: DataFrame, min_cosine: float, grid: Grid = Grid()) -> DataFrame:
-    """Join ``vectors`` (``node``, ``n_copies``, and ``vector`` as packed doubles) with themselves.
+def link_vectors(vectors: DataFrame, min_cosine: float, grid: Grid = Grid(), kind: np.dtype = DOUBLE) -> DataFrame:
+    """Join ``vectors`` (``node``, ``n_copies``, and ``vector`` as packed numbers of one ``kind``) with themselves.
 
     The pairs themselves are never listed. Each pair of blocks gives one row of ``LINKS`` per vector that is linked in
-    it: the copies of its partners there, and the smallest node that it reaches there.
+    it: the copies of its partners there, and the smallest node that it reaches there. The result is stored.
     """
-    n_vectors, width = vectors.agg(F.count("*"), quotient(F.zeroifnull(F.max(F.length("vector"))), 8)).first()
-    axes = principal_axes(vectors, max(1, min(width, grid.max_components)), grid.n_axes)
+    n_vectors, n_bytes = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.length("vector")))).first()
+    width = n_bytes // kind.itemsize
+    axes = principal_axes(vectors, max(1, min(width, grid.max_components)), grid.n_axes, kind)
     reach = 2 * (1 - min_cosine) + SLACK
     # Blocks are as large as a task can hold, which keeps their copies few, unless cores would then be idle.
     for_cores = math.ceil(n_vectors / math.isqrt(4 * vectors.sparkSession.sparkContext.defaultParallelism))
     block_size = max(grid.leaf_vectors, min(grid.block_numbers // max(width, 1), for_cores))
 
     def project(packed: pa.Array) -> pa.Array:
-        points = _directions(packed, len(axes)) @ axes
+        points = _directions(packed, kind, len(axes)) @ axes
         return pa.FixedSizeListArray.from_arrays(points.ravel(), axes.shape[1]).cast(pa.list_(pa.float64()))
 
     point = F.arrow_udf(project, "array<double>")("vector")
@@ -101,18 +106,26 @@ def link_vectors(vectors: DataFrame, min_cosine: float, grid: Grid = Grid()) ->
     n_blocks = math.ceil(n_vectors / block_size)
     pairs = near_blocks(sequence.withColumn("point", point), n_blocks, axes.shape[1], reach, grid.fan_out)
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    dealt = many_to_many_join(sequence, sides, "block")
-    tasks = dealt.repartition(parallelism(vectors.sparkSession), "left", "right").groupBy("left", "right")
-    return tasks.applyInArrow(lambda pair: _join_blocks(pair, axes, min_cosine, reach, grid.leaf_vectors), LINKS)
+    n_waves = max(1, math.ceil(sides.count() / max(n_blocks, 1) / grid.wave_copies))
+
+    def join(pair: pa.Table) -> pa.Table:
+        return _join_blocks(pair, kind, axes, min_cosine, reach, grid.leaf_vectors)
+
+    def links_of(wave: int) -> DataFrame:
+        dealt = hot_join(sequence, sides.where((F.col("left") + F.col("right")) % n_waves == wave), "block")
+        tasks = dealt.repartition(parallelism(vectors.sparkSession), "left", "right").groupBy("left", "right")
+        return stored(tasks.applyInArrow(join, LINKS))
+
+    return union_all(map(links_of, range(n_waves)))
 
 
-def principal_axes(vectors: DataFrame, width: int, n_axes: int) -> np.ndarray:
+def principal_axes(vectors: DataFrame, width: int, n_axes: int, kind: np.dtype = DOUBLE) -> np.ndarray:
     """As columns, the leading principal axes of the directions of all vectors, within their first components."""
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((width + 1, width + 1))
         for batch in batches:
-            extended = np.pad(_directions(batch["vector"], width), [(0, 0), (0, 1)], constant_values=1)
+            extended = np.pad(_directions(batch["vector"], kind, width), [(0, 0), (0, 1)], constant_values=1)
             products += extended.T @ extended
         entries = np.flatnonzero(np.tril(products))
         yield pa.record_batch({"entry": entries, "total": products.flat[entries]})
@@ -190,29 +203,31 @@ def candidate_rows(
             yield one[is_near.any(axis=1)], other[is_near.any(axis=0)]
 
 
-def by_length(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length among packed vectors: their rows, and the matrix that they form."""
+def by_length(packed: pa.Array, kind: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length among packed vectors: their rows, and the matrix of doubles that they form."""
     sizes = byte_lengths(packed)
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
-        yield rows, flat_bytes(packed.take(rows))[0].view(np.float64).reshape(len(rows), -1)
+        yield rows, flat_bytes(packed.take(rows))[0].view(kind).astype(DOUBLE, copy=False).reshape(len(rows), -1)
 
 
-def _directions(packed: pa.Array, width: int) -> np.ndarray:
+def _directions(packed: pa.Array, kind: np.dtype, width: int) -> np.ndarray:
     """The vectors scaled to length 1, and then cut or padded to ``width`` components."""
     directions = np.zeros((len(packed), width))
-    for rows, matrix in by_length(packed):
+    for rows, matrix in by_length(packed, kind):
         directions[rows, : matrix.shape[1]] = matrix[:, :width] / np.linalg.norm(matrix, axis=1, keepdims=True)
     return directions
 
 
-def _join_blocks(pair: pa.Table, axes: np.ndarray, min_cosine: float, reach: float, leaf_size: int) -> pa.Table:
+def _join_blocks(
+    pair: pa.Table, kind: np.dtype, axes: np.ndarray, min_cosine: float, reach: float, leaf_size: int
+) -> pa.Table:
     pair = pair.sort_by("place")
     nodes, copies = pair["node"].to_numpy(), pair["n_copies"].to_numpy()
     is_left, is_right = (pair["block"].to_numpy() == pair[side].to_numpy() for side in ("left", "right"))
     ascending = np.sort(nodes)
     ranks, roots, n_links = ascending.searchsorted(nodes), np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for rows, matrix in by_length(pair["vector"].combine_chunks()):
+    for rows, matrix in by_length(pair["vector"].combine_chunks(), kind):
         if not is_left[rows].any() or not is_right[rows].any():
             continue
         norms = np.linalg.norm(matrix, axis=1)

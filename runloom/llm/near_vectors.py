@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runloom.llm.batches import from_flat_bytes, offsets_of
 from runloom.llm.common import passing_tables, stored
 from runloom.llm.components import connected_components
-from runloom.llm.grid_join import Grid, link_vectors
+from runloom.llm.grid_join import DOUBLE, SINGLE, Grid, link_vectors
 from runloom.operators.joins import hot_join
 
 
@@ -23,29 +23,30 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.95, grid
 
     A vector that is null, empty or zero, or holds a null, NaN or infinite component, links with nothing, and vectors
     of different lengths do not link with each other. Rows that share an id count once, with the usable vector whose
-    bytes sort last. Rows with a null id are left out and other columns ignored. An empty table gives an empty result.
+    digest is last. Rows with a null id are left out and other columns ignored. An empty table gives an empty result.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be between -1 and 1")
-    values = F.col("embedding").cast("array<double>")
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    values = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
     is_usable = F.forall(values, lambda x: F.abs(x) < math.inf) & F.exists(values, lambda x: x != 0)
     packed = F.arrow_udf(_packed, "binary")(F.when(is_usable, values)).alias("vector")
     given = embeddings.where(F.isnotnull("vec_id")).select(F.col("vec_id").cast("long"), packed)
-    digest = F.unhex(F.sha2("vector", 256))
+    given = given.withColumn("digest", F.when(F.length("vector") > 0, F.unhex(F.sha2("vector", 256))))
 
     with passing_tables(embeddings.sparkSession) as lasting:
-        members = stored(given.groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("digest", digest))
-        copies = members.where(F.length("vector") > 0).groupBy("digest", "vector")
-        distinct = stored(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies")))
-        links = stored(link_vectors(distinct.drop("digest"), min_cosine, grid))
+        members = stored(given.groupBy("vec_id").agg(F.max("digest").alias("digest")))
+        copies = members.dropna().groupBy("digest")
+        classes = stored(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies")))
+        distinct = given.drop("vec_id").dropDuplicates(["digest"]).join(classes, "digest").drop("digest")
+        links = link_vectors(stored(distinct), min_cosine, grid, SINGLE if is_single else DOUBLE)
         groups = (
-            distinct.drop("vector")
-            .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+            classes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
             .join(connected_components(links.where(F.col("root") < F.col("node"))), "node", "left")
         )
         component = F.coalesce("root", "node", "vec_id")
         return lasting(
-            hot_join(members.drop("vector"), groups, "digest", "left").select(
+            hot_join(members, groups, "digest", "left").select(
                 "vec_id",
                 (F.zeroifnull("n_links") + F.zeroifnull(F.col("n_copies") - 1)).alias("n_links"),
                 component.alias("component_id"),
@@ -55,9 +56,10 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.95, grid
 
 
 def _packed(vectors: pa.Array) -> pa.Array:
-    """Each vector's doubles as bytes, none for null. An exact scaling by a power of two keeps their squares finite."""
+    """Each vector as bytes, none for null. Doubles are scaled by a power of two, which keeps their squares finite."""
     lengths, values = vectors.value_lengths().fill_null(0).to_numpy(), vectors.flatten().to_numpy()
     offsets = offsets_of(lengths)
-    exponents = np.frexp(np.maximum.reduceat(np.abs(values), offsets[:-1][lengths > 0]))[1]
-    scaled = np.ldexp(values, -np.repeat(exponents, lengths[lengths > 0]))
-    return from_flat_bytes(scaled.view(np.uint8), 8 * offsets, pa.binary())
+    if values.dtype == DOUBLE:
+        exponents = np.frexp(np.maximum.reduceat(np.abs(values), offsets[:-1][lengths > 0]))[1]
+        values = np.ldexp(values, -np.repeat(exponents, lengths[lengths > 0]))
+    return from_flat_bytes(values.view(np.uint8), values.itemsize * offsets, pa.binary())

@@ -10,7 +10,7 @@ from tests.llm.corpus import with_clashing_columns
 from tests.support import rows_of
 
 ODD_VECTORS = [None, [], [0.0] * 5, [0.0] * 5, [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [2.0], [3.0]]
-TINY_GRID = Grid(n_axes=2, max_components=4, block_numbers=150, fan_out=4, leaf_vectors=6)
+TINY_GRID = Grid(n_axes=2, max_components=4, block_numbers=150, fan_out=4, leaf_vectors=6, wave_copies=4)
 
 
 def groups(spark, rows, **options):
