@@ -4,7 +4,6 @@ A segment has features of its opening and of its closing, which it shares with o
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +24,24 @@ ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 POWERS = np.cumprod(np.full(64, ODD_MULTIPLIER), dtype=np.uint32)
 
 
+def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The kind, lower case and shape of each character of the basic plane; all beyond it count as its last, a mark."""
+
+    def describe(character: str) -> tuple[int, int, int]:
+        if character.isalnum():
+            kind = DIGIT if character.isdigit() else UPPER if character.isupper() else LOWER
+            return kind, ord(character.lower()[0]), ord("0" if kind == DIGIT else "a")
+        if character.isspace() and character != "\n":
+            return SPACE, 0, 0
+        return JOINER if character in JOINERS else MARK, ord(character), ord(character)
+
+    kinds, lower, shapes = np.array([describe(chr(code)) for code in range(1 << 16)], np.uint32).T.copy()
+    return kinds.astype(np.uint8), lower, shapes
+
+
+CHARACTER_TABLES = _character_tables()
+
+
 class Tokens(NamedTuple):
     """Per token: its place, and hashes of its lower case, its start, its rough form and its exact shape."""
 
@@ -75,7 +92,7 @@ def tokenize(text: str, taken: Sequence[Span]) -> Tokens:
     Line ends, and tokens that overlap a ``taken`` span, are barred from all segments.
     """
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    kinds, lower, shapes = (table.take(codes, mode="clip") for table in _character_tables())
+    kinds, lower, shapes = (table.take(codes, mode="clip") for table in CHARACTER_TABLES)
     in_word = kinds & (LOWER | UPPER | DIGIT) > 0
     in_word[1:-1] |= (kinds[1:-1] == JOINER) & in_word[:-2] & in_word[2:]
     is_cut = np.pad(~(in_word[:-1] & in_word[1:]), 1, constant_values=True)
@@ -98,22 +115,6 @@ def tokenize(text: str, taken: Sequence[Span]) -> Tokens:
     return Tokens(starts, ends, word, prefix, form, shape, n_digits, is_barred)
 
 
-@cache
-def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The kind, lower case and shape of each character of the basic plane; all beyond it count as its last, a mark."""
-
-    def describe(character: str) -> tuple[int, int, int]:
-        if character.isalnum():
-            kind = DIGIT if character.isdigit() else UPPER if character.isupper() else LOWER
-            return kind, ord(character.lower()[0]), ord("0" if kind == DIGIT else "a")
-        if character.isspace() and character != "\n":
-            return SPACE, 0, 0
-        return JOINER if character in JOINERS else MARK, ord(character), ord(character)
-
-    kinds, lower, shapes = np.array([describe(chr(code)) for code in range(1 << 16)], np.uint32).T.copy()
-    return kinds.astype(np.uint8), lower, shapes
-
-
 def _numbered(columns: Sequence[np.ndarray], first: int) -> np.ndarray:
     """The feature numbers of hashed values, with a row for each kind of feature."""
     return np.stack([_pair(_pair(column, kind), 0) >> 32 - FEATURE_BITS for kind, column in enumerate(columns, first)])

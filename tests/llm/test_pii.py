@@ -1,6 +1,8 @@
 """All names, addresses, numbers and credentials in these tests are made up."""
 
 import math
+import subprocess
+import sys
 from itertools import pairwise
 from random import Random
 
@@ -8,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from runloom.llm import pii_tagger
@@ -122,6 +125,11 @@ def test_spans_do_not_depend_on_neighbours_or_on_where_tokens_are_cut(monkeypatc
     assert tagger.spans(texts, [[]] * len(texts)) == alone
 
 
+def test_the_tagger_runs_where_the_package_is_not_installed(tagger, tmp_path):
+    program = "import pickle, sys; sys.modules['runloom'] = None; assert pickle.load(sys.stdin.buffer)(['a'], [[]])"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(tagger.spans), cwd=tmp_path, check=True)
+
+
 def test_the_model_adds_to_the_patterns_and_leaves_clean_texts_alone(spark, tagger):
     letter = "😀 write to Dr. Ada Quill at ada@example.org or use password=3f9a0c1d2e4b5a6978 from 10.0.0.1 today"
     clean = [*ODD_TEXTS, "Licensed under the Apache License, Version 2.0.\nThe end", "4111 1111 1111 1112 at 300.1.1.1"]
