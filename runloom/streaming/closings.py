@@ -1,6 +1,7 @@
 """Close each trial when its run ends, and keep nothing of it afterwards."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -47,7 +48,7 @@ class Progress(NamedTuple):
         return "PRUNED" if self.is_broken else "COMPLETE" if self.n_values else "FAIL"
 
 
-def advance_trial(silence: int, run_id: str, memory: tuple | None, events: list[tuple], now: int) -> Step:
+def advance_trial(silence: int, run_id: str, memory: tuple | None, events: Iterable[tuple], now: int) -> Step:
     """Take a trial's next ``trial_events``; its ending, or over ``silence`` microseconds without one, closes it."""
     progress, records = memory and Progress(*memory), []
 
@@ -98,5 +99,6 @@ def stream_run_closings(spark: SparkSession, data_dir: str, config: ClosingConfi
     """
     store = config.open_store(spark)
     waiting = {"delay_seconds": config.delay_seconds, "silence_seconds": config.silence_seconds}
-    replay_trials(spark, data_dir, store, "closings", config, partial(follow_run_closings, store=store, **waiting))
+    follow = partial(follow_run_closings, store=store, **waiting)
+    replay_trials(spark, data_dir, store, "closings", config, follow, key="run_id")
     return store.read("run_closings")

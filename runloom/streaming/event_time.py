@@ -5,22 +5,24 @@ while nothing happens, and is otherwise ignored.
 """
 
 import math
-from bisect import bisect_right
-from collections.abc import Callable, Iterator
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from runloom.functions.common import to_micros
-from runloom.streaming.state import tuples_of, with_memory
+from runloom.streaming.state import with_memory
 
 EVENT_TIME = "event_time"
 ARRIVALS = "arrivals"
 
+UNPACKED_AT_ONCE = 4096
+
 
 class Step(NamedTuple):
     """What a key's events led to: ``rows`` to put out, its ``memory`` if any, and when to look at it again unasked."""
@@ -30,6 +32,9 @@ class Step(NamedTuple):
     alarm: int | None = None
 
 
+Advance = Callable[[str, tuple | None, Iterable[tuple], int], Step]
+
+
 def with_allowed_delay(stream: DataFrame, time: str, delay_seconds: float) -> DataFrame:
     """Add ``EVENT_TIME``. The next stateful step drops and counts the rows that are more than the delay behind."""
     # Spark drops a row that lies exactly on the watermark, hence the extra millisecond.
@@ -39,32 +44,44 @@ def with_allowed_delay(stream: DataFrame, time: str, delay_seconds: float) -> Da
     return timed.observe(ARRIVALS, F.count("run_id").alias("n_received")).where(F.isnotnull("run_id"))
 
 
-def in_time_order(
-    events: DataFrame, key: str, advance: Callable[[str, tuple | None, list, int], Step], memory: str, output: str
-) -> DataFrame:
+def in_time_order(events: DataFrame, key: str, advance: Advance, memory: str, output: str) -> DataFrame:
     """Hand the events of each ``key`` to ``advance`` in the order of time, whatever the order of their arrival.
 
     An event is a tuple: its time in microseconds, and then its other columns, which settle ties and are never null.
     It waits in the key's state until the watermark passes it; a timeout sees to that if the key gets no more rows.
     ``advance`` is given the key, its ``memory``, the events that are due, and the time up to which all are known. A key
     without memory and waiting events leaves the state store.
+
+    Events are sorted and kept as Arrow columns, so a busy key's state is loaded and saved by plain copying, and only a
+    few thousand of its events are Python objects at any time.
     """
     others = [name for name in events.columns if name not in (key, EVENT_TIME)]
     events = events.select(key, EVENT_TIME, F.unix_micros(EVENT_TIME).alias("micros"), *others)
+    layout = to_arrow_schema(events.drop(key, EVENT_TIME).schema)
+    names, order = layout.names, [(name, "ascending") for name in layout.names]
 
     def release(values: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> list[tuple]:
-        waiting, remembered = state.get if state.exists else ([], None)
-        arrived = [] if state.hasTimedOut else tuples_of(frames, ["micros", *others])
-        waiting, now = sorted([*map(tuple, waiting), *arrived]), state.getCurrentWatermarkMs() * 1000
-        n_due = bisect_right(waiting, now, key=itemgetter(0))
-        step, waiting = advance(values[0], remembered, waiting[:n_due], now), waiting[n_due:]
-        if waiting or step.memory:
-            state.update((waiting, step.memory))
+        packed, remembered = state.get if state.exists else (None, None)
+        parts = [pa.ipc.read_record_batch(pa.py_buffer(packed), layout)] if packed else []
+        if not state.hasTimedOut:
+            parts += (pa.record_batch([frame[name].to_numpy() for name in names], schema=layout) for frame in frames)
+            parts = [pa.concat_batches(parts).sort_by(order)]
+        known, now = parts[0] if parts else pa.RecordBatch.from_pylist([], layout), state.getCurrentWatermarkMs() * 1000
+        n_due = int(known["micros"].to_numpy().searchsorted(now, "right"))
+        step, waiting = advance(values[0], remembered, _unpacked(known[:n_due]), now), known[n_due:]
+        if len(waiting) or step.memory:
+            state.update((waiting.serialize().to_pybytes() if len(waiting) else None, step.memory))
         else:
             state.remove()
-        if alarms := [time for time in (step.alarm, waiting[0][0] if waiting else None) if time is not None]:
+        if alarms := [time for time in (step.alarm, *waiting["micros"][:1].to_pylist()) if time is not None]:
             state.setTimeoutTimestamp(max(min(alarms) // 1000, 1))
         return step.rows
 
-    kept = f"waiting array<{events.drop(key, EVENT_TIME).schema.simpleString()}>, memory struct<{memory}>"
+    kept = f"waiting binary, memory struct<{memory}>"
     return with_memory(events, [key], release, kept, output, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _unpacked(events: pa.RecordBatch) -> Iterator[tuple]:
+    for start in range(0, len(events), UNPACKED_AT_ONCE):
+        columns = events.slice(start, UNPACKED_AT_ONCE).columns
+        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))

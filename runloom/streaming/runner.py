@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from runloom.functions import seeded
 from runloom.functions.common import MICROS_PER_SECOND, from_micros, quotient, to_micros
+from runloom.operators.joins import hot_join
 from runloom.operators.rows import union_all
 from runloom.plans.config import JobConfig
 from runloom.session import changed_settings, missing_defaults
@@ -23,6 +25,9 @@ from runloom.streaming.event_time import ARRIVALS
 
 Follow = Callable[[DataFrame], DataStreamWriter]
 
+# The period of a delivery can be cut into this many parts at most.
+TICKS_PER_DELIVERY = 1 << 14
+
 logger = logging.getLogger(__name__)
 
 
@@ -35,9 +40,13 @@ class ReplayConfig(JobConfig):
 
 @dataclass(frozen=True, kw_only=True)
 class DelayConfig(ReplayConfig):
-    """A row may arrive up to ``delay_seconds`` behind the latest one."""
+    """A row may arrive up to ``delay_seconds`` behind the latest one.
+
+    Where one task takes all rows of a key, a replay makes further deliveries to give it ``max_key_rows`` at a time.
+    """
 
     delay_seconds: float = 3600
+    max_key_rows: int = 1_000_000
 
 
 class ConfiguredWriter(DataStreamWriter):
@@ -138,23 +147,54 @@ def replay(
 
 
 def replay_in_time(
-    rows: DataFrame, time: str, store: Store, name: str, config: DelayConfig, follow: Follow, linger_seconds: float = 0
+    rows: DataFrame,
+    time: str,
+    store: Store,
+    name: str,
+    config: DelayConfig,
+    follow: Follow,
+    linger_seconds: float = 0,
+    keys: DataFrame | None = None,
 ) -> None:
     """Backfill a streaming job that has an allowed delay, and ``supervise`` it.
 
     Each delivery is a period of time, and each row is held up by a random part of the delay. A heartbeat ends the
-    last one, so that the job finishes all that is due until ``linger_seconds`` after the latest row.
+    last one, so that the job finishes all that is due until ``linger_seconds`` after the latest row. If the job takes
+    the rows of a key in one task, ``keys`` gives the ``key`` of each ``run_id``; periods get shorter where one is busy.
     """
     micros, delay = to_micros(time), int(config.delay_seconds * MICROS_PER_SECOND)
-    first, last = rows.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
+    n_rows, first, last = rows.agg(F.count("*"), F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
     arrival = micros - first + F.floor(seeded.uniform(0, *rows.columns) * delay)
-    delivery = quotient(arrival, (last - first + delay) // config.n_deliveries + 1)
-    deliveries = [rows.where(delivery == number) for number in range(config.n_deliveries)]
+    n_ticks, tick, loads = config.n_deliveries * TICKS_PER_DELIVERY, F.col("_tick"), {}
+    timed = rows.withColumn("_tick", quotient(arrival, (last - first + delay) // n_ticks + 1))
+    if keys is not None and n_rows > config.max_key_rows:
+        by_run = hot_join(timed.groupBy("run_id", tick).count(), keys, "run_id")
+        loads = dict(by_run.groupBy("key", tick).agg(F.sum("count").alias("load")).groupBy(tick).max("load").collect())
+    borders = delivery_borders(loads, config.n_deliveries, config.max_key_rows)
+    if len(borders) > config.n_deliveries + 1:
+        # Sorted once, the table is not read whole for each of many deliveries.
+        timed = materialize(timed.orderBy(tick))
+    deliveries = [timed.where(tick.between(start, end - 1)).drop(tick) for start, end in pairwise(borders)]
     end = from_micros(F.lit(last + delay + int((linger_seconds + 1) * MICROS_PER_SECOND)))
     deliveries[-1] = union_all([deliveries[-1], rows.sparkSession.range(0, 1, 1, 1).select(end.alias(time))])
     _deliver(deliveries, f"{store.root}/_inbox/{name}", "parquet", follow, lambda query: supervise(query, store))
 
 
+def delivery_borders(loads: Mapping[int, int], n_deliveries: int, max_load: int) -> list[int]:
+    """The ticks between equal periods, and further ones before the ``loads`` of a period exceed ``max_load``.
+
+    Only a single tick can be heavier than that, and it then shares its period with no other load.
+    """
+    borders, load = [], 0
+    for tick in range(n_deliveries * TICKS_PER_DELIVERY + 1):
+        more = loads.get(tick, 0)
+        if tick % TICKS_PER_DELIVERY == 0 or (load and more and load + more > max_load):
+            borders.append(tick)
+            load = 0
+        load += more
+    return borders
+
+
 def _deliver(deliveries: Sequence[DataFrame], inbox: str, file_type: str, follow: Follow, wait: Callable) -> None:
     spark, (source, options), writer = deliveries[0].sparkSession, SPARK_FORMATS[file_type], None
     for rows in deliveries:

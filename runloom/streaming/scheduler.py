@@ -7,7 +7,7 @@ side by side.
 import math
 from array import array
 from bisect import insort
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -100,7 +100,7 @@ class Study:
                 insort(others, loss)
 
 
-def advance_study(rule: PruningRule, sweep_id: str, memory: tuple | None, events: list[tuple], now: int) -> Step:
+def advance_study(rule: PruningRule, sweep_id: str, memory: tuple | None, events: Iterable[tuple], now: int) -> Step:
     """Take a sweep's next ``trial_events``, and give a ``CLOSING`` for each trial that they close."""
     study, records = Study(rule, memory), []
     for time, is_ending, run_id, _, value, sign in events:
@@ -136,5 +136,5 @@ def stream_sweep_scheduler(
     """Prune every sweep's trials against those that are complete at that moment, and close each trial once."""
     store = config.open_store(spark)
     follow = partial(follow_sweeps, store=store, delay_seconds=config.delay_seconds, rule=config.rule)
-    replay_trials(spark, data_dir, store, "sweep_scheduler", config, follow)
+    replay_trials(spark, data_dir, store, "sweep_scheduler", config, follow, key="sweep_id")
     return store.read("closed_trials")

@@ -45,8 +45,10 @@ def replay_trials(
     name: str,
     config: DelayConfig,
     follow: Callable[[DataFrame, DataFrame], DataStreamWriter],
+    key: str,
 ) -> None:
-    """Replay the stored ``run_events`` through a job that takes their stream and the trials."""
+    """Replay the stored ``run_events`` through a job that takes their stream and the trials, with state per ``key``."""
     history, trials = read_study(spark, data_dir)
     events = run_events(history, read_table(spark, data_dir, "runs"))
-    replay_in_time(events, "happened_at", store, name, config, lambda stream: follow(stream, trials))
+    keys = trials.select("run_id", F.col(key).alias("key"))
+    replay_in_time(events, "happened_at", store, name, config, lambda stream: follow(stream, trials), keys=keys)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from runloom.plans.sweeps.trials import read_study
 from runloom.sources.tables import read_table
 from runloom.streaming import closings, metrics, scheduler, servers
+from runloom.streaming.runner import TICKS_PER_DELIVERY, delivery_borders
 from runloom.streaming.scheduler import PruningRule, SchedulerConfig, advance_study
 from runloom.streaming.trial_events import run_events
 from tests.support import assert_same_rows, at, data_dir, rows_of, run_sql
@@ -144,6 +145,26 @@ def test_closed_and_silent_runs_leave_no_state(feed_trials, store, state_of):
     assert state_of("closings").isEmpty() and state_of("closings", 1).isEmpty()
 
 
+def test_a_busy_trial_is_replayed_in_bounded_batches(spark, tables, store):
+    history = [report("busy", seconds, abs(seconds - 7000.0)) for seconds in range(14_000)]
+    runs = [{**ending(run_id, 14_000), "sweep_id": "s"} for run_id in ("busy", "idle")]
+    folder = tables(sweeps=[{"sweep_id": "s", "metric": "loss", "goal": "minimize"}], runs=runs, metric_history=history)
+    config = closings.ClosingConfig(n_deliveries=1, delay_seconds=100, max_key_rows=5000, output_dir=store.root)
+    assert rows_of(closings.stream_run_closings(spark, folder, config).drop("closed_at")) == [
+        ("busy", "COMPLETE", 14_000, 0.0, 6999.0),
+        ("idle", "FAIL", 0, None, None),
+    ]
+    sizes = [size for (size,) in rows_of(store.read("stream_progress"), "n_received") if size]
+    assert len(sizes) == 3 and max(sizes) <= 5000 and sum(sizes) == 14_002
+
+
+def test_periods_are_cut_where_their_load_would_exceed_the_bound():
+    middle = TICKS_PER_DELIVERY
+    assert delivery_borders({}, 2, 10) == [0, middle, 2 * middle]
+    loads = {1: 6, 2: 4, 5: 1, 7: 99, 9: 3, middle - 1: 7, middle: 10}
+    assert delivery_borders(loads, 2, 10) == [0, 5, 7, 9, middle, 2 * middle]
+
+
 def test_points_are_remembered_only_for_the_delay_and_later_ones_are_counted(feed, store, state_of, caplog):
     deliver = feed("metric_history", lambda stream: metrics.follow_recent_metrics(stream, store, 10), True)
     deliver(*(report("a", seconds) for seconds in range(0, 101, 4)))
