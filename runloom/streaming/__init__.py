@@ -11,6 +11,7 @@ as time passes, and counts the rows that come later.
 from runloom.streaming.closings import stream_run_closings
 from runloom.streaming.eval_results import stream_eval_results, stream_sample_table
 from runloom.streaming.evals import stream_eval_totals
+from runloom.streaming.grading import stream_grading_deadlines
 from runloom.streaming.metrics import stream_metric_history, stream_prune, stream_recent_metrics, stream_run_lifecycle
 from runloom.streaming.releases import stream_release_notices
 from runloom.streaming.scheduler import stream_sweep_scheduler
@@ -20,6 +21,7 @@ from runloom.streaming.sweeps import stream_misconfigured_breaker, stream_sweep_
 __all__ = [
     "stream_eval_results",
     "stream_eval_totals",
+    "stream_grading_deadlines",
     "stream_health_monitor",
     "stream_metric_history",
     "stream_misconfigured_breaker",
