@@ -40,7 +40,7 @@ STUDY = """
 def linear_classifier(batches: Batches, params: Mapping[str, str]) -> Iterator[tuple[float, float]]:
     """The default training job: a fresh linear classifier, trained with Adam at the trial's learning rate."""
     for weights in curves.adam_epochs(batches, float(params["learning_rate"])):
-        yield batches.sums([curves.VALIDATION_BATCH], weights).means()
+        yield batches.sums([curves.VALIDATION_BATCH], weights).validation.means()
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, islice
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,11 @@ class CurveConfig(TrainingConfig):
     validation_percent: int = splits.VALIDATION_PERCENT
 
 
+class Subsets(NamedTuple):
+    train: Sums
+    validation: Sums
+
+
 @dataclass(frozen=True)
 class Batches:
     """Stored examples with ``features`` and a ``label``, in a folder per ``batch``. Features count over ``scale``."""
@@ -64,10 +70,12 @@ class Batches:
     def size(self, batches: list[int]) -> int:
         return sum(self.sizes.get(batch, 0) for batch in batches)
 
-    def sums(self, batches: list[int], weights: np.ndarray) -> Sums:
-        """The sums of ``softmax_sums`` over some batches; only their folders are read."""
+    def sums(self, batches: list[int], weights: np.ndarray) -> Subsets:
+        """The ``softmax_sums`` of some batches, by subset and in one pass; only their folders are read."""
         n_tasks = max(1, math.ceil(self.size(batches) / EXAMPLES_PER_TASK))
-        return softmax_sums(self.examples.where(F.col("batch").isin(batches)).coalesce(n_tasks), weights, self.scale)
+        group = (F.col("batch") == VALIDATION_BATCH).cast("int").alias("group")
+        shards = self.examples.where(F.col("batch").isin(batches)).select("features", "label", group)
+        return Subsets(*softmax_sums(shards, weights, self.scale, len(Subsets._fields), n_tasks))
 
 
 def numbered_examples(images: DataFrame, validation_percent: int) -> DataFrame:
@@ -85,7 +93,7 @@ def adam_epochs(batches: Batches, learning_rate: float) -> Iterator[np.ndarray]:
     steps_taken = count(1)
     while True:
         for batch, taken in zip(batches.steps(), steps_taken):
-            sums = batches.sums([batch], weights)
+            sums = batches.sums([batch], weights).train
             gradient = sums.gradient / sums.n_examples
             mean = DECAYS[0] * mean + (1 - DECAYS[0]) * gradient
             square = DECAYS[1] * square + (1 - DECAYS[1]) * gradient**2
@@ -104,7 +112,7 @@ def image_training_curves(spark: SparkSession, data_dir: str, config: CurveConfi
     n_epochs = config.epochs if len(batches.steps()) == config.steps_per_epoch else 0
     rows = []
     for epoch, weights in enumerate(islice(adam_epochs(batches, config.learning_rate), n_epochs)):
-        train, validation = (batches.sums(subset, weights) for subset in (batches.steps(), [VALIDATION_BATCH]))
+        train, validation = batches.sums(list(batches.sizes), weights)
         rows.append((epoch, train.n_examples, validation.n_examples, *train.means(), *validation.means()))
     curves = spark.createDataFrame(rows, CURVES)
     logged = curves.drop("n_train", "n_validation").withColumnsRenamed(LOGGED_NAMES)

@@ -1,5 +1,6 @@
 """Synchronous data-parallel training: every shard works out its gradient, and all shards step with the average."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,6 +20,9 @@ from runloom.sources.tables import read_table
 N_CLASSES = len(GARMENT_CLASSES)
 PROGRESS = pa.schema({"epoch": pa.int32(), "n_examples": pa.int64(), "loss": pa.float64(), "weight_norm": pa.float64()})
 
+# The sums of up to this many tasks are collected as they are, which saves a short step its shuffle.
+FEW_TASKS = 16
+
 
 @dataclass(frozen=True, kw_only=True)
 class DataParallelConfig(TrainingConfig):
@@ -44,42 +48,50 @@ def labelled_images(images: DataFrame) -> DataFrame:
     return training_images(images).where(F.col("label").between(0, N_CLASSES - 1) & is_whole_image())
 
 
-def softmax_sums(shards: DataFrame, weights: np.ndarray, scale: float) -> Sums:
-    """Sum over examples of ``features``, divided by ``scale``, and ``label``. The last weights are the intercepts.
+def softmax_sums(
+    shards: DataFrame, weights: np.ndarray, scale: float, n_groups: int = 1, n_tasks: int | None = None
+) -> list[Sums]:
+    """For each ``group``, numbered from 0, sum over its examples of ``features``, divided by ``scale``, and ``label``.
 
-    Each task sends on one vector of the model's size. These are added up entry by entry in a shuffle, so only
-    one such vector is ever collected, however many shards there are.
+    The last weights are the intercepts. Each task sends on one vector of the model's size per group. Unless the work
+    is limited to a few ``n_tasks``, these are added up entry by entry in a shuffle, so what is collected does not grow
+    with the shards.
     """
+    shape = n_groups, 3 + weights.size
 
     def shard_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_examples, n_correct, loss, gradient = 0, 0, 0.0, np.zeros_like(weights)
+        sums = np.zeros(shape)
         for batch in batches:
-            features = batch["features"].flatten().to_numpy().reshape(len(batch), -1) / scale
-            truth = np.arange(len(batch)), batch["label"].to_numpy()
-            logits = features @ weights[:-1] + weights[-1]
-            log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-            errors = np.exp(log_probabilities)
-            errors[truth] -= 1
-            n_examples += len(batch)
-            n_correct += np.count_nonzero(logits.argmax(axis=1) == truth[1])
-            loss -= log_probabilities[truth].sum()
-            gradient += np.vstack([features.T @ errors, errors.sum(axis=0)])
-        sums = np.concatenate([[n_examples, n_correct, loss], gradient.ravel()])
-        yield pa.record_batch({"entry": np.arange(len(sums)), "amount": sums})
-
-    totals = shards.mapInArrow(shard_sums, "entry bigint, amount double").groupBy("entry").sum("amount").toArrow()
-    sums = np.zeros(3 + weights.size)
-    sums[totals[0].to_numpy()] = totals[1].to_numpy()
-    return Sums(int(sums[0]), int(sums[1]), float(sums[2]), sums[3:].reshape(weights.shape))
+            features = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
+            labels, groups = batch["label"].to_numpy(), batch["group"].to_numpy()
+            for group in np.unique(groups):
+                sums[group] += _flat_sums(features[groups == group] / scale, labels[groups == group], weights)
+        yield pa.record_batch({"entry": np.arange(sums.size), "amount": sums.ravel()})
+
+    parts = (shards.coalesce(n_tasks) if n_tasks else shards).mapInArrow(shard_sums, "entry bigint, amount double")
+    totals = (parts if n_tasks and n_tasks <= FEW_TASKS else parts.groupBy("entry").sum("amount")).toArrow()
+    sums = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), math.prod(shape)).reshape(shape)
+    return [Sums(int(row[0]), int(row[1]), float(row[2]), row[3:].reshape(weights.shape)) for row in sums]
+
+
+def _flat_sums(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The fields of ``Sums`` as one vector."""
+    truth = np.arange(len(labels)), labels
+    logits = features @ weights[:-1] + weights[-1]
+    log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+    errors = np.exp(log_probabilities)
+    errors[truth] -= 1
+    totals = len(labels), np.count_nonzero(logits.argmax(axis=1) == labels), -log_probabilities[truth].sum()
+    return np.concatenate([totals, (features.T @ errors).ravel(), errors.sum(axis=0)])
 
 
 def train_softmax(examples: DataFrame, epochs: int, learning_rate: float) -> tuple[np.ndarray, pa.Table]:
     """Make one full gradient step per epoch, from zero weights; return the weights and the ``PROGRESS`` table."""
     weights, progress = np.zeros((N_PIXELS + 1, N_CLASSES)), []
-    shards = spread(examples.select(F.col("pixels").alias("features"), "label")).persist()
+    shards = spread(examples.select(F.col("pixels").alias("features"), "label", F.lit(0).alias("group"))).persist()
     try:
         for epoch in range(epochs + 1):
-            n_examples, _, loss, gradient = softmax_sums(shards, weights, MAX_PIXEL)
+            n_examples, _, loss, gradient = softmax_sums(shards, weights, MAX_PIXEL)[0]
             if not n_examples:
                 break
             progress.append(dict(zip(PROGRESS.names, (epoch, n_examples, loss / n_examples, np.linalg.norm(weights)))))
