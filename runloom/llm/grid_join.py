@@ -6,6 +6,7 @@ sorted sequence is then joined with itself recursively: two intervals whose boun
 are skipped, and the others are split. Spark runs this recursion down to blocks, and a task carries it on within its
 pair of blocks, down to single vectors that are too far from the other interval's box. How much is skipped grows with
 the number of vectors and with the share of the spread that lies in the leading axes; the result does not depend on it.
+The opposite case is cheap too: leaves of near copies that are provably all linked are counted without a cosine.
 
 Böhm, Braunmüller, Krebs and Kriegel, "Epsilon grid order", SIGMOD 2001.
 """
@@ -219,6 +220,12 @@ def _directions(packed: pa.Array, kind: np.dtype, width: int) -> np.ndarray:
     return directions
 
 
+def are_all_near(ones: np.ndarray, others: np.ndarray, reach: float) -> bool:
+    """Whether the triangle inequality puts every pair of directions within ``reach``, as in a crowd of near copies."""
+    centre = ones.mean(axis=0)
+    return sum(np.linalg.norm(side - centre, axis=1).max() for side in (ones, others)) ** 2 <= reach
+
+
 def _join_blocks(
     pair: pa.Table, kind: np.dtype, axes: np.ndarray, min_cosine: float, reach: float, leaf_size: int
 ) -> pa.Table:
@@ -231,14 +238,21 @@ def _join_blocks(
         if not is_left[rows].any() or not is_right[rows].any():
             continue
         norms = np.linalg.norm(matrix, axis=1)
-        points = matrix[:, : len(axes)] / norms[:, None] @ axes[: matrix.shape[1]]
+        directions = matrix / norms[:, None]
+        points = directions[:, : len(axes)] @ axes[: matrix.shape[1]]
         for one, other in candidate_rows(points, is_left[rows].sum(), is_right[rows].sum(), reach, leaf_size):
+            first, second = rows[one], rows[other]
+            if one[-1] < other[0] and are_all_near(directions[one], directions[other], reach - 2 * SLACK):
+                n_links[first] += copies[second].sum()
+                n_links[second] += copies[first].sum()
+                roots = _united(roots, *np.broadcast_arrays(ranks[first[0]], ranks[np.append(first, second)]))
+                continue
             is_linked = matrix[one] @ matrix[other].T / np.outer(norms[one], norms[other]) >= min_cosine
             is_linked &= one[:, None] < other
-            one, other = rows[one], rows[other]
-            n_links[one] += is_linked @ copies[other]
-            n_links[other] += copies[one] @ is_linked
-            roots = _united(roots, *(ranks[side[at]] for side, at in zip((one, other), is_linked.nonzero())))
+            n_links[first] += np.einsum("ij,j->i", is_linked, copies[second])
+            n_links[second] += np.einsum("ij,i->j", is_linked, copies[first])
+            is_new = is_linked & (roots[ranks[first], None] != roots[ranks[second]])
+            roots = _united(roots, *(ranks[side[at]] for side, at in zip((first, second), is_new.nonzero())))
     return pa.table({"node": nodes, "n_links": n_links, "root": ascending[roots[ranks]]}).filter(n_links > 0)
 
 

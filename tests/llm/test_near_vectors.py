@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from runloom.llm.grid_join import Grid, Interval, candidate_rows, near_blocks, near_leaves, principal_axes
+from runloom.llm.grid_join import Grid, Interval, are_all_near, candidate_rows, near_blocks, near_leaves, principal_axes
 from runloom.llm.near_vectors import near_duplicate_vectors
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashing_columns
@@ -31,6 +31,21 @@ def test_groups_equal_those_of_all_pairs(request, spark, grid):
     assert groups(spark, by_id.items(), grid=grid) == brute_force.cosine_groups(by_id, 0.95)
 
 
+def test_crowds_of_near_copies_keep_every_link(spark):
+    random = np.random.default_rng(1)
+    centre = random.normal(size=16)
+    tight, fringe = (centre + random.normal(size=(size, 16)) * noise for size, noise in ((200, 0.01), (100, 0.2)))
+    vectors = np.vstack([tight, tight[:30], fringe, -tight[:50], random.normal(size=(100, 16))]).tolist()
+    by_id = dict(zip(random.permutation(len(vectors)).tolist(), vectors))
+    assert groups(spark, by_id.items(), grid=Grid(leaf_vectors=16)) == brute_force.cosine_groups(by_id, 0.95)
+
+
+def test_one_outlier_keeps_a_crowd_from_counting_as_all_near():
+    crowd = np.random.default_rng(0).normal(size=(40, 8)) / 100
+    assert are_all_near(crowd[:20], crowd[20:], 0.1)
+    assert not are_all_near(crowd[:20], np.vstack([crowd[20:], crowd[0] + 0.32 * np.eye(8)[0]]), 0.1)
+
+
 def test_the_threshold_itself_links_at_any_scale_and_repeated_rows_count_once(spark):
     axis, at_threshold, just_below = [1.0, 0, 0, 0, 0], [19.0, 5, 3, 2, 1], [19.0, -5, -3, -2, -1.0000001]
     rows = [(1, axis, 2.0**-700), (2, at_threshold, 2.0**700), (3, just_below, 1.0), (None, axis, 1.0)] * 2
