@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runloom.functions.common import is_blank, is_finite, size_of
-from runloom.operators.joins import hot_join
+from runloom.operators.joins import hot_join, salted_join
+from runloom.session import is_small
 from runloom.sources.tables import read_tables
 
 ALIVE_STATES = ("pending", "running")
 
+MAX_LISTED_METRICS = 1000
+
 
 def is_alive() -> Column:
     return F.col("state").isin(*ALIVE_STATES)
@@ -42,9 +45,18 @@ def read_study(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return history, single_objective_trials(sweeps, runs)
 
 
+def may_be_objective(trials: DataFrame) -> Column:
+    """A test that spares a join the rows whose ``metric`` no trial optimises. With very many names, all rows pass."""
+    names = [name for (name,) in trials.select("metric").distinct().take(MAX_LISTED_METRICS + 1)]
+    return F.col("metric").isin(names) if len(names) <= MAX_LISTED_METRICS else F.lit(True)
+
+
 def objective_rows(history: DataFrame, trials: DataFrame) -> DataFrame:
     """The history rows with a value for their trial's own metric, joined to the trial; repeats are still in."""
-    return hot_join(history.where(F.isnotnull("value")), trials, ["run_id", "metric"])
+    values = history.where(F.isnotnull("value"))
+    if not is_small(history):
+        values = values.where(may_be_objective(trials))
+    return salted_join(values, trials, ["run_id", "metric"], ["step"])
 
 
 def reports_of(history: DataFrame, trials: DataFrame, *columns: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from runloom.operators.joins import hot_join, many_to_many_join
+from runloom.operators.joins import hot_join, many_to_many_join, salted_join
 from tests.support import rows_of
 
 # Makes a few thousand rows behave as billions do: too many to broadcast, and enough to count as skew.
@@ -36,3 +36,10 @@ def test_the_matches_of_a_key_that_is_large_on_both_sides_come_from_many_tasks(s
     expected = [(key, a, b) for key, (n, m) in sizes.items() if key for a in range(n) for b in range(m)]
     assert [row[:3] for row in joined] == sorted(expected)
     assert len({task for key, *_, task in joined if key == "wide left"}) >= 4
+
+
+@pytest.mark.parametrize("n_rows", [0, 3000])
+def test_a_salted_join_equals_the_plain_one(spark, tiny_blocks, n_rows):
+    left = spark.range(3000).where(F.col("id") < n_rows).selectExpr("id", "if(id < 2000, 0, nullif(id % 9, 8)) as key")
+    right = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (None, "d"), (99, "e")], "key long, name string")
+    assert rows_of(salted_join(left, right, "key", ["id"])) == rows_of(left.join(right, "key"))
