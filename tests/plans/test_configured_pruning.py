@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from runloom.plans import sweeps
+from runloom.plans.sweeps import configured_pruning
 from runloom.session import BLOCK_ROWS
 from tests.plans.test_sweeps import LOSS, curve
 from tests.support import assert_same_rows, at, rows_of
@@ -105,3 +106,33 @@ def test_each_sweep_has_its_own_settings_and_bad_ones_take_the_default(spark, ta
         ("patient", 4, 2.0),
         ("strict", 0, 1.0),
     ]
+
+
+def test_a_chain_of_dependent_verdicts_is_settled_in_one_pass(monkeypatch, spark, settings, tables):
+    # Each trial would pass if the one before it had not been pruned.
+    losses = [0.0, *(float(loss) for loss in range(30, 0, -1))]
+    folder = tables(
+        sweeps=[{"sweep_id": "s", "pruner": "percentile", **LOSS}],
+        sweep_settings=[{"sweep_id": "s", "percentile": 100, "startup_trials": 1}],
+        runs=[{"run_id": f"r{no}", "sweep_id": "s", "finished_at": at(2 * no + 1)} for no in range(len(losses))],
+        metric_history=[row for no, loss in enumerate(losses) for row in curve(f"r{no}", loss, start=2 * no)],
+    )
+    stored, materialize = [], configured_pruning.materialize
+    monkeypatch.setattr(configured_pruning, "materialize", lambda df: stored.append(df) or materialize(df))
+    with settings({BLOCK_ROWS: "5"}):
+        verdicts = sweeps.sweep_configured_pruning(spark, folder).where("pruned")
+        assert rows_of(verdicts, "run_id", "threshold") == sorted((f"r{no}", 0.0) for no in range(1, 31))
+    assert len(stored) == 1
+
+
+@pytest.mark.parametrize("q", [0, 0.25, 1 / 3, 0.5, 1])
+def test_the_quantile_follows_peers_that_come_and_go(q):
+    chance, peers, losses = random.Random(2), configured_pruning.Peers(q), []
+    for _ in range(2000):
+        if losses and chance.random() < 0.47:
+            peers.remove(losses.pop(chance.randrange(len(losses))))
+        else:
+            losses.append(float(chance.randrange(-6, 6)))
+            peers.add(losses[-1])
+        if losses and chance.random() < 0.3:
+            assert peers.limit() == pytest.approx(np.quantile(losses, q))
