@@ -1,8 +1,10 @@
 """Running the streaming jobs: their checkpointed writer, a log of their progress, and replays of stored tables."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -17,7 +19,8 @@ from runloom.functions.common import MICROS_PER_SECOND, from_micros, quotient, t
 from runloom.operators.joins import hot_join
 from runloom.operators.rows import union_all
 from runloom.plans.config import JobConfig
-from runloom.session import changed_settings, missing_defaults
+from runloom.session import changed_settings, missing_defaults, parallelism
+from runloom.sources.files import Folder, TemporaryFolder
 from runloom.sources.scratch import materialize, scratch_scope
 from runloom.sources.store import SPARK_FORMATS, Store
 from runloom.sources.tables import read_table
@@ -28,6 +31,15 @@ Follow = Callable[[DataFrame], DataStreamWriter]
 # The period of a delivery can be cut into this many parts at most.
 TICKS_PER_DELIVERY = 1 << 14
 
+# Deliveries are planned on a sample that has this many rows of a key's full load. All rows are delivered.
+SAMPLES_PER_LOAD = 10_000
+
+# Each partition of the state is opened and saved in every batch, so a replay takes no more than its rows keep busy.
+ROWS_PER_PARTITION = 500_000
+
+# A task writes this many deliveries side by side before it resorts to sorting its rows.
+OPEN_DELIVERIES = 64
+
 logger = logging.getLogger(__name__)
 
 
@@ -142,8 +154,14 @@ def replay(
     """
     rows = read_table(spark, data_dir, table)
     delivery = F.floor(seeded.uniform(0, "_metadata.file_path", "_metadata.row_index") * config.n_deliveries)
-    deliveries = [rows.where(delivery == number) for number in range(config.n_deliveries)]
-    _deliver(deliveries, f"{store.root}/_inbox/{table}.{file_type}", file_type, follow, StreamingQuery.awaitTermination)
+    inbox, (source, options) = f"{store.root}/_inbox/{table}.{file_type}", SPARK_FORMATS[file_type]
+
+    def deliver(number: int) -> None:
+        rows.where(delivery == number).write.mode("append").format(source).options(**options).save(inbox)
+
+    deliveries = [partial(deliver, number) for number in range(config.n_deliveries)]
+    stream = partial(follow_files, spark, inbox, rows.schema, file_type)
+    _deliver(spark, deliveries, lambda: follow(stream()), StreamingQuery.awaitTermination, {})
 
 
 def replay_in_time(
@@ -160,24 +178,45 @@ def replay_in_time(
 
     Each delivery is a period of time, and each row is held up by a random part of the delay. A heartbeat ends the
     last one, so that the job finishes all that is due until ``linger_seconds`` after the latest row. If the job takes
-    the rows of a key in one task, ``keys`` gives the ``key`` of each ``run_id``; periods get shorter where one is busy.
+    the rows of a key in one task, ``keys`` gives the ``key`` of the rows that match its other columns; periods get
+    shorter where one is busy. The rows are written once, however many deliveries there are.
     """
-    micros, delay = to_micros(time), int(config.delay_seconds * MICROS_PER_SECOND)
+    spark, micros, delay = rows.sparkSession, to_micros(time), int(config.delay_seconds * MICROS_PER_SECOND)
     n_rows, first, last = rows.agg(F.count("*"), F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
     arrival = micros - first + F.floor(seeded.uniform(0, *rows.columns) * delay)
-    n_ticks, tick, loads = config.n_deliveries * TICKS_PER_DELIVERY, F.col("_tick"), {}
-    timed = rows.withColumn("_tick", quotient(arrival, (last - first + delay) // n_ticks + 1))
-    if keys is not None and n_rows > config.max_key_rows:
-        by_run = hot_join(timed.groupBy("run_id", tick).count(), keys, "run_id")
-        loads = dict(by_run.groupBy("key", tick).agg(F.sum("count").alias("load")).groupBy(tick).max("load").collect())
-    borders = delivery_borders(loads, config.n_deliveries, config.max_key_rows)
-    if len(borders) > config.n_deliveries + 1:
-        # Sorted once, the table is not read whole for each of many deliveries.
-        timed = materialize(timed.orderBy(tick))
-    deliveries = [timed.where(tick.between(start, end - 1)).drop(tick) for start, end in pairwise(borders)]
+    n_ticks = config.n_deliveries * TICKS_PER_DELIVERY
+    timed = rows.where(F.isnotnull(time)).withColumn("_tick", quotient(arrival, (last - first + delay) // n_ticks + 1))
+    loads = busy_loads(timed, keys, config.max_key_rows) if keys is not None and n_rows > config.max_key_rows else {}
+    periods = list(pairwise(delivery_borders(loads, config.n_deliveries, config.max_key_rows)))
+    by_tick = F.flatten(F.array(*(F.array_repeat(F.lit(n), end - start) for n, (start, end) in enumerate(periods))))
     end = from_micros(F.lit(last + delay + int((linger_seconds + 1) * MICROS_PER_SECOND)))
-    deliveries[-1] = union_all([deliveries[-1], rows.sparkSession.range(0, 1, 1, 1).select(end.alias(time))])
-    _deliver(deliveries, f"{store.root}/_inbox/{name}", "parquet", follow, lambda query: supervise(query, store))
+    heartbeat = spark.range(0, 1, 1, 1).select(end.alias(time), F.lit(len(periods) - 1).alias("_delivery"))
+    dealt = union_all([timed.withColumn("_delivery", by_tick[F.col("_tick")]).drop("_tick"), heartbeat])
+
+    n_partitions = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / len(periods) / ROWS_PER_PARTITION))
+    settings = {"spark.sql.shuffle.partitions": str(min(parallelism(spark), n_partitions))}
+    if len(periods) > config.n_deliveries:
+        # Without a snapshot, each of the many restarts would redo the changes of the batches before it.
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "false"
+    inbox, staged = Folder(spark, f"{store.root}/_inbox/{name}"), TemporaryFolder(spark, f"{store.root}/_inbox")
+    try:
+        with changed_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DELIVERIES)}):
+            dealt.write.mode("append").partitionBy("_delivery").parquet(staged.path)
+        parts = filter(staged.has, (f"_delivery={number}" for number in range(len(periods))))
+        deliveries = [partial(staged.hand_over, part, inbox) for part in parts]
+        stream = partial(follow_files, spark, f"{inbox.path}/*", rows.schema)
+        _deliver(spark, deliveries, lambda: follow(stream()), lambda query: supervise(query, store), settings)
+    finally:
+        staged.remove()
+
+
+def busy_loads(timed: DataFrame, keys: DataFrame, max_load: int) -> dict[int, int]:
+    """By ``_tick``, about the most rows that it has of any key with more than ``max_load`` rows in all."""
+    fraction = min(1.0, SAMPLES_PER_LOAD / max(max_load, 1))
+    sample = hot_join(timed.sample(fraction, seed=0), keys, keys.drop("key").columns)
+    counts = materialize(sample.groupBy("key", "_tick").agg((F.count("*") / fraction).alias("load")))
+    busy = counts.groupBy("key").agg(F.sum("load").alias("total")).where(F.col("total") > max_load)
+    return dict(hot_join(counts, busy, "key", "left_semi").groupBy("_tick").agg(F.ceil(F.max("load"))).collect())
 
 
 def delivery_borders(loads: Mapping[int, int], n_deliveries: int, max_load: int) -> list[int]:
@@ -195,12 +234,18 @@ def delivery_borders(loads: Mapping[int, int], n_deliveries: int, max_load: int)
     return borders
 
 
-def _deliver(deliveries: Sequence[DataFrame], inbox: str, file_type: str, follow: Follow, wait: Callable) -> None:
-    spark, (source, options), writer = deliveries[0].sparkSession, SPARK_FORMATS[file_type], None
-    for rows in deliveries:
-        rows.write.mode("append").format(source).options(**options).save(inbox)
-        writer = writer or follow(follow_files(spark, inbox, rows.schema, file_type)).trigger(availableNow=True)
+def _deliver(
+    spark: SparkSession,
+    deliveries: Sequence[Callable[[], None]],
+    connect: Callable[[], DataStreamWriter],
+    wait: Callable,
+    settings: dict[str, str],
+) -> None:
+    writer = None
+    for deliver in deliveries:
+        deliver()
+        writer = writer or connect().trigger(availableNow=True)
         # What falls due with one delivery can wait for the next; only the last needs an extra batch for that.
-        flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(rows is deliveries[-1])}
-        with changed_settings(spark, missing_defaults(spark) | flush):
+        flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(deliver is deliveries[-1])}
+        with changed_settings(spark, missing_defaults(spark) | settings | flush):
             wait(writer.start())

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from runloom.functions.common import from_micros, is_finite
 from runloom.sources.store import Store
-from runloom.streaming.event_time import Step, in_time_order
+from runloom.streaming.event_time import TIME_ORDER_SETTINGS, Step, in_time_order
 from runloom.streaming.runner import DelayConfig, batch_writer
 from runloom.streaming.trial_events import replay_trials, trial_events
 
@@ -127,7 +127,8 @@ def follow_sweeps(
     reports_and_endings = trial_events(events, trials, delay_seconds).where(is_finite("value"))
     closings = in_time_order(reports_and_endings, "sweep_id", partial(advance_study, rule), STUDY, CLOSING)
     records = closings.withColumn("closed_at", from_micros(F.col("closed_at")))
-    return batch_writer(records, store, "sweep_scheduler", partial(store.append, "closed_trials"), "append")
+    append = partial(store.append, "closed_trials")
+    return batch_writer(records, store, "sweep_scheduler", append, "append", TIME_ORDER_SETTINGS)
 
 
 def stream_sweep_scheduler(

@@ -20,17 +20,19 @@ from runloom.sources.store import Store
 STATIC_COPIES = 16
 
 
-def join_static(stream: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_static(
+    stream: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", n_copies: int = STATIC_COPIES
+) -> DataFrame:
     """Join a stream with a table as it is now.
 
     A stateful stream is planned without adaptive execution, so nothing would split a hot key. A small table is
-    therefore broadcast; a large one is copied several times, and a key's rows are dealt out among the copies.
+    therefore broadcast; a large one is shuffled in ``n_copies``, and a key's rows are dealt out among the copies.
     """
     table = materialize(table)
     if is_small(table):
         return stream.join(F.broadcast(table), list(keys), how)
-    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(STATIC_COPIES - 1))))
-    dealt = stream.withColumn("_copy", F.pmod(F.hash(*stream.columns), F.lit(STATIC_COPIES)))
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+    dealt = stream.withColumn("_copy", F.pmod(F.hash(*stream.columns), F.lit(n_copies)))
     return dealt.join(copies.hint("merge"), [*keys, "_copy"], how).drop("_copy")
 
 

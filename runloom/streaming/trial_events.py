@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from runloom.operators.rows import union_all
-from runloom.plans.sweeps.trials import read_study
+from runloom.plans.sweeps.trials import may_be_objective, read_study
 from runloom.sources.store import Store
 from runloom.sources.tables import read_table
 from runloom.streaming.event_time import EVENT_TIME, with_allowed_delay
@@ -27,10 +27,11 @@ def trial_events(events: DataFrame, trials: DataFrame, delay_seconds: float) ->
 
     Repeats are dropped, and remembered only for the allowed delay. An ending has 0 as its step and value.
     """
-    timely = with_allowed_delay(events, "happened_at", delay_seconds)
+    timely = with_allowed_delay(events, "happened_at", delay_seconds).where(F.col("is_ending") | may_be_objective(trials))
     objectives = trials.select("run_id", "sweep_id", "sign", F.col("metric").alias("objective"))
+    # A trial's events meet in one task anyway, so copies of the trials would only add to every batch's shuffle.
     return (
-        join_static(timely, objectives, ["run_id"])
+        join_static(timely, objectives, ["run_id"], n_copies=1)
         .where(F.col("is_ending") | ((F.col("metric") == F.col("objective")) & F.isnotnull("value")))
         .withColumns({name: F.zeroifnull(name) for name in ("step", "value")})
         .select("sweep_id", EVENT_TIME, "is_ending", "run_id", "step", "value", "sign")
@@ -50,5 +51,5 @@ def replay_trials(
     """Replay the stored ``run_events`` through a job that takes their stream and the trials, with state per ``key``."""
     history, trials = read_study(spark, data_dir)
     events = run_events(history, read_table(spark, data_dir, "runs"))
-    keys = trials.select("run_id", F.col(key).alias("key"))
+    keys = trials.select("run_id", "metric", F.col(key).alias("key"))
     replay_in_time(events, "happened_at", store, name, config, lambda stream: follow(stream, trials), keys=keys)
