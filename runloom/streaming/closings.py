@@ -4,6 +4,8 @@ import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +14,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from runloom.functions.common import MICROS_PER_SECOND, from_micros
 from runloom.sources.store import Store
-from runloom.streaming.event_time import Step, in_time_order
+from runloom.streaming.event_time import TIME_ORDER_SETTINGS, Step, in_time_order
 from runloom.streaming.runner import DelayConfig, batch_writer
 from runloom.streaming.trial_events import replay_trials, trial_events
 
 SILENCE_SECONDS = 7 * 24 * 3600
 
 PROGRESS = "heard_at: bigint, is_broken: boolean, n_values: bigint, best_value: double, last_value: double"
+SHARD = f"live: map<string, struct<{PROGRESS}>>"
 CLOSING = "run_id string, outcome string, closed_at bigint, n_values bigint, best_value double, last_value double"
 
 
 @dataclass(frozen=True, kw_only=True)
 class ClosingConfig(DelayConfig):
-    """A trial that gives no sign of life for more than ``silence_seconds`` is given up."""
+    """A trial that gives no sign of life for more than ``silence_seconds`` is given up.
+
+    A replay's batches hold very many trials, so these share ``n_shards`` rows of state.
+    """
 
     silence_seconds: float = SILENCE_SECONDS
+    n_shards: int | None = 256
 
 
 class Progress(NamedTuple):
@@ -70,17 +77,47 @@ def advance_trial(silence: int, run_id: str, memory: tuple | None, events: Itera
     return Step(records, progress, progress and progress.heard_at + silence)
 
 
+def advance_shard(silence: int, shard: int, memory: tuple | None, events: Iterable[tuple], now: int) -> Step:
+    """Do ``advance_trial`` for all the trials that share a row of state; their events carry their ``run_id``."""
+    live, records = dict(memory[0]) if memory else {}, []
+
+    def advance(run_id: str, own: Iterable[tuple], until: float) -> int | None:
+        step = advance_trial(silence, run_id, live.pop(run_id, None), own, until)
+        records.extend(step.rows)
+        if step.memory:
+            live[run_id] = step.memory
+        return step.alarm
+
+    for run_id, own in groupby(events, itemgetter(2)):
+        # More events of this trial may follow, so the clock must not give it up yet.
+        advance(run_id, (event[:2] + event[3:] for event in own), -math.inf)
+    alarms = [alarm for run_id in list(live) if (alarm := advance(run_id, (), now)) is not None]
+    return Step(records, (live,) if live else None, min(alarms, default=None))
+
+
 def follow_run_closings(
-    events: DataFrame, trials: DataFrame, store: Store, delay_seconds: float, silence_seconds: float = SILENCE_SECONDS
+    events: DataFrame,
+    trials: DataFrame,
+    store: Store,
+    delay_seconds: float,
+    silence_seconds: float = SILENCE_SECONDS,
+    n_shards: int | None = None,
 ) -> DataStreamWriter:
     """From a stream of ``run_events``, append one record to ``run_closings`` for each of ``trials`` that ends.
 
     The state store holds live trials only. One that falls silent, as after a crash that nobody reported, moves to
     ``silent_runs`` with its values so far. If it is heard of again, it starts afresh; so do values after an ending.
+
+    Each trial has its own row of state, and each row that a batch touches costs some milliseconds. Where batches hold
+    many thousands of trials, let them share ``n_shards`` rows. That number must stay the same for a checkpoint.
     """
-    advance = partial(advance_trial, int(silence_seconds * MICROS_PER_SECOND))
+    silence = int(silence_seconds * MICROS_PER_SECOND)
     timely = trial_events(events, trials, delay_seconds).drop("sweep_id")
-    records = in_time_order(timely, "run_id", advance, PROGRESS, CLOSING)
+    if n_shards:
+        sharded = timely.withColumn("shard", F.pmod(F.xxhash64("run_id"), F.lit(n_shards)))
+        records = in_time_order(sharded, "shard", partial(advance_shard, silence), SHARD, CLOSING)
+    else:
+        records = in_time_order(timely, "run_id", partial(advance_trial, silence), PROGRESS, CLOSING)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         is_silent = F.col("outcome") == "SILENT"
@@ -89,7 +126,8 @@ def follow_run_closings(
             lambda: store.append("silent_runs", batch.where(is_silent).drop("outcome"), batch_id),
         )
 
-    return batch_writer(records.withColumn("closed_at", from_micros("closed_at")), store, "closings", apply, "append")
+    timed = records.withColumn("closed_at", from_micros("closed_at"))
+    return batch_writer(timed, store, "closings", apply, "append", TIME_ORDER_SETTINGS)
 
 
 def stream_run_closings(spark: SparkSession, data_dir: str, config: ClosingConfig = ClosingConfig()) -> DataFrame:
@@ -99,6 +137,6 @@ def stream_run_closings(spark: SparkSession, data_dir: str, config: ClosingConfi
     """
     store = config.open_store(spark)
     waiting = {"delay_seconds": config.delay_seconds, "silence_seconds": config.silence_seconds}
-    follow = partial(follow_run_closings, store=store, **waiting)
+    follow = partial(follow_run_closings, store=store, n_shards=config.n_shards, **waiting)
     replay_trials(spark, data_dir, store, "closings", config, follow, key="run_id")
     return store.read("run_closings")
