@@ -23,6 +23,9 @@ N_PIXELS = IMAGE_SIDE**2
 MAX_PIXEL = 255
 POOL_SIDE = 4
 
+# Filtering an image takes some thirty times its own size, so a task works through its batch a few images at a time.
+IMAGES_AT_ONCE = 128
+
 # A float holds this many binary digits exactly, so a draw below 1 stays below 1.
 FLOAT_BITS = 24
 
@@ -84,19 +87,25 @@ def edge_maps(pixels: Column) -> Column:
 
     @F.pandas_udf("array<float>")
     def convolve(batch: pd.Series) -> pd.Series:
-        images = np.stack(batch.to_numpy()).reshape(-1, IMAGE_SIDE, IMAGE_SIDE)
-        around = sliding_window_view(np.pad(images, ((0, 0), (1, 1), (1, 1))), (3, 3), axis=(1, 2))
-        clean = np.sort(around.reshape(*images.shape, 9))[..., 4].astype(np.float32)
-        clean /= np.maximum(clean.max(axis=(1, 2), keepdims=True), 1)
-        down, across = np.gradient(clean, axis=(1, 2))
-        n_patches = IMAGE_SIDE // POOL_SIDE
-        maps = np.stack([clean, down, -down, across, -across], axis=1)
-        pooled = maps.reshape(len(images), -1, POOL_SIDE, n_patches, POOL_SIDE).max(axis=(2, 4), initial=0)
-        return pd.Series(list(pooled.reshape(len(images), -1)))
+        images = batch.to_numpy()
+        parts = (images[start : start + IMAGES_AT_ONCE] for start in range(0, len(images), IMAGES_AT_ONCE))
+        return pd.Series([maps for part in parts for maps in _pooled_edges(np.stack(part))])
 
     return convolve(pixels)
 
 
+def _pooled_edges(pixels: np.ndarray) -> np.ndarray:
+    images = pixels.reshape(-1, IMAGE_SIDE, IMAGE_SIDE)
+    around = sliding_window_view(np.pad(images, ((0, 0), (1, 1), (1, 1))), (3, 3), axis=(1, 2))
+    clean = np.sort(around.reshape(*images.shape, 9))[..., 4].astype(np.float32)
+    clean /= np.maximum(clean.max(axis=(1, 2), keepdims=True), 1)
+    down, across = np.gradient(clean, axis=(1, 2))
+    n_patches = IMAGE_SIDE // POOL_SIDE
+    maps = np.stack([clean, down, -down, across, -across], axis=1)
+    pooled = maps.reshape(len(images), -1, POOL_SIDE, n_patches, POOL_SIDE).max(axis=(2, 4), initial=0)
+    return pooled.reshape(len(images), -1)
+
+
 def fake_examples(keys: DataFrame, key: str, n_features: int, n_classes: int, seed: int) -> DataFrame:
     """A uniformly drawn ``label`` and ``features`` for each ``key``, determined by the seed and that key alone."""
     features = F.transform(

@@ -1,10 +1,12 @@
 import math
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from runloom import stand_ins
 from runloom.plans import training
@@ -12,7 +14,7 @@ from runloom.plans.config import JobConfig
 from runloom.plans.training.classifiers import ImageTrainingConfig, TextTrainingConfig
 from runloom.plans.training.curves import CurveConfig
 from runloom.plans.training.data_parallel import DataParallelConfig
-from runloom.plans.training.features import fake_examples
+from runloom.plans.training.features import edge_maps, fake_examples
 from runloom.plans.training.image_prompts import GenerationConfig
 from runloom.plans.training.splits import ShardConfig, read_shard
 from tests.support import assert_same_rows, data_dir, rows_of
@@ -219,3 +221,16 @@ def test_unsupported_image_requests_are_quarantined(spark, store, image_requests
     assert rows_of(pairs, "position", "prompt", "image") == [(0, "cat", "a"), (1, None, "b")]
     problems = ("fp_bits", "scheduler")
     assert rows_of(store.read("rejected_requests"), "run_id", "problems") == [("bad", problems), ("empty", problems)]
+
+
+def test_edge_maps_of_a_batch_take_little_more_memory_than_its_pixels(monkeypatch):
+    monkeypatch.setattr(F, "pandas_udf", lambda data_type: lambda function: function)
+    images = np.random.default_rng(3).integers(0, 256, (5000, 784), np.int16)
+    tracemalloc.start()
+    try:
+        maps = edge_maps(pd.Series(list(images)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(maps) == len(images) and peak < 3 * images.nbytes
+    assert all(np.array_equal(maps[i], edge_maps(pd.Series([images[i]]))[0]) for i in (0, 127, 128, 4999))
