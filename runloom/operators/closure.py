@@ -10,12 +10,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runloom.operators.joins import many_to_many_join
+from runloom.operators.joins import hot_join, many_to_many_join
 from runloom.sources.scratch import materialize, reusable
 
 # Doubling the stride may produce at most this many candidates per known path.
 MAX_GROWTH = 8
 
+# The numbers of a frontier of up to this many nodes go to every task, so that only the hops from them are shuffled.
+MAX_BROADCAST_NODES = 500_000
+
 
 def shortest_paths(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Every pair of different nodes ``source`` and ``target`` joined by a path, with its fewest links as ``depth``.
@@ -45,16 +48,39 @@ def distances_from(starts: DataFrame, edges: DataFrame, max_depth: float = math.
 
     ``edges`` has distinct pairs of ``source`` and ``target``. All starts advance together, by a table of the graph's
     paths up to some stride. A costly doubling of that stride waits until the passes made without it have cost as much.
+    The search runs on numbers that stand for the nodes, so their names are not shuffled with every pass.
     """
-    found = materialize(starts.select("source", F.col("source").alias("target"), F.lit(0).alias("depth")))
-    hops, stride, reach, n_passes = reusable(edges).withColumn("depth", F.lit(1)), 1, 0, 0
+    starts, edges = reusable(starts.select("source")), reusable(edges)
+    names = edges.select(F.explode(F.array("source", "target"))).union(starts).toDF("name").distinct()
+    nodes = materialize(names.withColumn("number", F.monotonically_increasing_id()))
+    numbered = materialize(_translated(edges, nodes, "source", "target"))
+    found = _search(_translated(starts, nodes, "source"), numbered, max_depth).where(F.col("depth") > 0)
+    return _unmoved(starts).unionByName(_translated(found, nodes.select("number", "name"), "source", "target"))
+
+
+def _translated(df: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
+    """Look the values of ``columns`` up in the first column of ``dictionary``, and replace them by its second."""
+    for column in columns:
+        df = hot_join(df, dictionary.toDF(column, "_new"), column).drop(column).withColumnRenamed("_new", column)
+    return df
+
+
+def _unmoved(starts: DataFrame) -> DataFrame:
+    return starts.select("source", F.col("source").alias("target"), F.lit(0).alias("depth"))
+
+
+def _search(starts: DataFrame, edges: DataFrame, max_depth: float) -> DataFrame:
+    found = materialize(_unmoved(starts))
+    hops, stride, reach, n_passes = edges.withColumn("depth", F.lit(1)), 1, 0, 0
     growth = _growth(hops, stride)
-    while reach < max_depth and not _frontier(found, reach).isEmpty():
+    while reach < max_depth and (n_ends := _frontier(found, reach).count()):
         if growth < MAX_GROWTH * n_passes and reach + stride < max_depth:
             hops = _shortest(hops, _extended(hops, stride, hops).where(F.col("source") != F.col("target")))
             stride, n_passes = 2 * stride, 0
             growth = _growth(hops, stride)
-        found = _shortest(found, _extended(found, reach, hops).where(F.col("depth") <= max_depth))
+        ends = _frontier(found, reach).select(F.col("via").alias("source"))
+        onward = hops.join(F.broadcast(ends), "source", "left_semi") if n_ends <= MAX_BROADCAST_NODES else hops
+        found = _shortest(found, _extended(found, reach, onward).where(F.col("depth") <= max_depth))
         reach, n_passes = reach + stride, n_passes + 1
     return found
 

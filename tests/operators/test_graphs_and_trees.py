@@ -42,6 +42,16 @@ def test_a_chain_of_a_thousand_edges_takes_ten_passes(monkeypatch, spark):
     assert rows_of(reached) == [(0, node, node) for node in range(1001)] and len(tables) <= 2 * 10
 
 
+def test_a_pass_joins_numbers_and_only_the_hops_from_its_frontier(monkeypatch, spark):
+    joined, extended = [], closure._extended
+    monkeypatch.setattr(closure, "_extended", lambda *arguments: joined.append(arguments[-1]) or extended(*arguments))
+    edges = spark.range(500).selectExpr("concat('data', id) as source", "concat('model', id) as target")
+    starts = spark.createDataFrame([("data7",), ("unknown",)], ["source"])
+    reached = rows_of(distances_from(starts, edges))
+    assert reached == [("data7", "data7", 0), ("data7", "model7", 1), ("unknown", "unknown", 0)]
+    assert joined[0].count() == 1 and all(dict(hops.dtypes)["target"] == "bigint" for hops in joined)
+
+
 def test_the_walk_reaches_any_depth_and_keeps_document_order(spark):
     deep = "end"
     for _ in range(12):
