@@ -16,17 +16,21 @@ from runloom.plans.evals import log, registry
 from runloom.plans.evals.completions import ChatModel, complete, sampling_payload
 from runloom.plans.evals.results import ResultsConfig, publish_sample_table
 from runloom.plans.evals.samples import lines_for, with_messages
-from runloom.sources.raw_files import SEGMENT_KEY, log_segments, read_log_files
+from runloom.sources.raw_files import SEGMENT_KEY, log_bundles, log_segments, read_log_files
 from runloom.sources.scratch import materialize, reusable
 from runloom.sources.tables import read_tables
 
 
 @dataclass(frozen=True, kw_only=True)
 class EvaluationConfig(ResultsConfig):
-    """``model`` answers for all runs: each request carries its run's model name, and ``options``."""
+    """``model`` answers for all runs: each request carries its run's model name, and ``options``.
+
+    The logs of up to ``max_log_folders`` runs get a folder each. Those of more runs share a few large files.
+    """
 
     model: ChatModel = ChatModel(stand_ins.first_choice_model)
     options: Mapping[str, Any] = field(default_factory=dict)
+    max_log_folders: int = 1000
 
 
 def prompts_for(requests: DataFrame, sample_lines: DataFrame) -> DataFrame:
@@ -85,7 +89,10 @@ def eval_run_end_to_end(spark: SparkSession, data_dir: str, config: EvaluationCo
 
     prompts = prompts_for(requests.drop("requested_prompt", "registry_version"), sample_lines)
     answers = materialize(complete(prompts, F.struct("model", "messages"), config.model, config.options))
-    store.save("results", log_segments(evaluation_log(answers)), "jsonl", SEGMENT_KEY)
+    if answers.select("run_id").distinct().count() <= config.max_log_folders:
+        store.save("results", log_segments(evaluation_log(answers)), "jsonl", SEGMENT_KEY)
+    else:
+        store.save("results", log_bundles(evaluation_log(answers)), "jsonl")
     logs = read_log_files(spark, *store.locations("results")).drop("logged_at")
     table = publish_sample_table(store, log.parse_log(logs), runs, config.rates)
     totals = table.groupBy("run_id", "model").agg(

@@ -21,6 +21,10 @@ SEGMENT_LINES = 100_000
 SEGMENT_KEY = ["log"]
 SEGMENT_PATH = r"(?:\A|/)log=([^/]*)\.([0-9]+)/[^/]*\z"
 
+# A bundle is a file with the logs of many runs. Each of its lines opens with its run and its number.
+BUNDLE_FILES = "part-*.json"
+BUNDLE_OPENING = r'\A(\{"run_id":"(?:[^"\\]++|\\.)*+","line_no":[0-9]+),?'
+
 PIECE_PATH = r"([^/]*)\.([0-9]+)\.jsonl\z"
 
 
@@ -52,8 +56,27 @@ def log_segments(records: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions(*SEGMENT_KEY, "line_no").drop("run_id", "line_no")
 
 
+def log_bundles(records: DataFrame) -> DataFrame:
+    """Arrange such records for writing as JSON lines in a file per task, however many runs there are."""
+    segment = quotient("line_no", SEGMENT_LINES)
+    dealt = records.repartition(parallelism(records.sparkSession), "run_id", segment)
+    place = ["run_id", "line_no"]
+    return dealt.sortWithinPartitions(*place).select(*place, *records.drop(*place).columns)
+
+
+def _read_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    opening = F.concat(F.regexp_extract("value", BUNDLE_OPENING, 1), F.lit("}"))
+    return spark.read.text(folder, pathGlobFilter=BUNDLE_FILES).select(
+        F.inline(F.array(F.from_json(opening, "run_id string, line_no bigint"))),
+        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("logged_at"),
+        F.regexp_replace("value", BUNDLE_OPENING, "{").alias("line"),
+    )
+
+
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read logs as the table ``eval_log``: one ``RUN_ID.jsonl`` file per run, or the folders of ``log_segments``."""
+    """Read logs as the table ``eval_log``: one ``RUN_ID.jsonl`` file per run, ``log_segments`` or ``log_bundles``."""
+    if Folder(spark, folder).has_any(BUNDLE_FILES):
+        return _read_bundles(spark, folder)
     segment = F.regexp_extract("path", SEGMENT_PATH, 2).try_cast("bigint")
     # The id is encoded once by ``log_segments``, and once more by Spark for the folder's name.
     in_folder = F.url_decode(F.url_decode(F.regexp_extract("path", SEGMENT_PATH, 1)))

@@ -169,6 +169,18 @@ def test_an_evaluation_runs_through_the_supplied_model(spark, requests, store):
     assert report == {"final_report": {"accuracy": 1}}
 
 
+def test_the_logs_of_many_runs_share_files_and_read_back_the_same(spark, requests, store):
+    def evaluate(max_log_folders):
+        config = EvaluationConfig(output_dir=store.root, max_log_folders=max_log_folders)
+        totals = rows_of(evals.eval_run_end_to_end(spark, requests, config))
+        lines = rows_of(read_log_files(spark, *store.locations("results")).drop("logged_at"))
+        return totals, lines, rows_of(store.read("eval_samples"))
+
+    in_folders = evaluate(2)
+    assert evaluate(1) == in_folders and all(in_folders)
+    assert not any(path.is_dir() for path in Path(store.locations("results")[0]).iterdir())
+
+
 def test_completions_are_recorded_and_other_inputs_set_aside(spark, requests, store):
     default = CompletionConfig().model
     config = CompletionConfig(output_dir=store.root, model=ChatModel(default.call, {"max_tokens": 2}, batch_size=1))

@@ -40,6 +40,16 @@ def test_a_long_log_is_written_in_segments_and_read_back_in_order(monkeypatch, s
     assert len(written.inputFiles()) == 5
 
 
+def test_bundled_logs_take_a_file_per_task_whatever_their_ids(spark, store):
+    run_ids = ["", "é a/b+%=", 'a\\","line_no":7,\n', *(f"run{number}" for number in range(200))]
+    rows = [(run_id, i, i) for run_id in run_ids for i in range(3)]
+    records = spark.createDataFrame(rows[::-1], "run_id string, line_no long, event_id long")
+    written = store.publish("logs", raw_files.log_bundles(records), "jsonl")
+    log = read_log_files(spark, *store.locations("logs"))
+    assert rows_of(log.drop("logged_at")) == sorted((run_id, i, f'{{"event_id":{i}}}') for run_id, i, _ in rows)
+    assert log.dtypes == spark.createDataFrame([], SCHEMAS["eval_log"]).dtypes and len(written.inputFiles()) == 4
+
+
 def test_reading_a_table_changes_no_setting(spark):
     session = spark.newSession()
     read_table(session, data_dir("sf0.001"), "runs")
