@@ -3,7 +3,7 @@
 import json
 
 import yaml
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runloom.functions import variant
@@ -57,11 +57,16 @@ def log_segments(records: DataFrame) -> DataFrame:
 
 
 def log_bundles(records: DataFrame) -> DataFrame:
-    """Arrange such records for writing as JSON lines in a file per task, however many runs there are."""
-    segment = quotient("line_no", SEGMENT_LINES)
-    dealt = records.repartition(parallelism(records.sparkSession), "run_id", segment)
-    place = ["run_id", "line_no"]
-    return dealt.sortWithinPartitions(*place).select(*place, *records.drop(*place).columns)
+    """Arrange such records for writing as JSON lines in a file per task, however many runs there are.
+
+    A line is numbered by its place in its segment, as it would be in a file of its own.
+    """
+    segment, fields = ["run_id", "_segment"], records.drop("run_id", "line_no").columns
+    cut = records.withColumn("_segment", quotient("line_no", SEGMENT_LINES))
+    dealt = cut.repartition(parallelism(records.sparkSession), *segment)
+    placed = dealt.withColumn("_place", F.row_number().over(Window.partitionBy(*segment).orderBy("line_no")))
+    line_no = (F.col("_segment") * SEGMENT_LINES + F.col("_place") - 1).alias("line_no")
+    return placed.sortWithinPartitions(*segment, "line_no").select("run_id", line_no, *fields)
 
 
 def _read_bundles(spark: SparkSession, folder: str) -> DataFrame:
