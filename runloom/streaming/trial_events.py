@@ -27,7 +27,9 @@ def trial_events(events: DataFrame, trials: DataFrame, delay_seconds: float) ->
 
     Repeats are dropped, and remembered only for the allowed delay. An ending has 0 as its step and value.
     """
-    timely = with_allowed_delay(events, "happened_at", delay_seconds).where(F.col("is_ending") | may_be_objective(trials))
+    timely = with_allowed_delay(events, "happened_at", delay_seconds).where(
+        F.col("is_ending") | may_be_objective(trials)
+    )
     objectives = trials.select("run_id", "sweep_id", "sign", F.col("metric").alias("objective"))
     # A trial's events meet in one task anyway, so copies of the trials would only add to every batch's shuffle.
     return (
