@@ -12,7 +12,7 @@ from runloom.operators import ordered
 from runloom.operators.joins import hot_join
 from runloom.operators.quantiles import exact_quantiles, peer_quantile_as_of
 from runloom.operators.rows import union_all
-from runloom.plans.sweeps.trials import is_alive, loss, objective_rows, read_study, reports_of
+from runloom.plans.sweeps.trials import is_alive, loss, objective_rows, read_study, reports_of, without_repeats
 from runloom.sources.scratch import materialize
 
 MAX_REPORT_NO = 2**63 - 1
@@ -137,8 +137,8 @@ def threshold_verdicts(history: DataFrame, trials: DataFrame, bounds: Bounds) ->
     The fields of ``bounds`` may be columns of ``trials``.
     """
     own = {name: F.lit(value) for name, value in vars(bounds).items()}
-    values = objective_rows(history, trials.withColumns(own)).select("run_id", "sweep_id", "step", "value", *own)
-    numbered = ordered.number_rows(values.distinct(), ["run_id"], ["step"], "report_no")
+    values = without_repeats(objective_rows(history, trials.withColumns(own)), "sweep_id", "value", *own)
+    numbered = ordered.number_rows(values, ["run_id"], ["step"], "report_no")
     broken = numbered.withColumn("reason", Bounds(*map(F.col, own)).violation()).where(F.isnotnull("reason"))
     bound = F.when(F.col("reason") == "below", F.col("lower")).when(F.col("reason") == "above", F.col("upper"))
     return first_verdicts(broken, "report_no", "step", "reason", bound.alias("bound"))

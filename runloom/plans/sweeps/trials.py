@@ -56,13 +56,20 @@ def objective_rows(history: DataFrame, trials: DataFrame) -> DataFrame:
     values = history.where(F.isnotnull("value"))
     if not is_small(history):
         values = values.where(may_be_objective(trials))
-    return salted_join(values, trials, ["run_id", "metric"], ["step"])
+    joined = salted_join(values, trials.withColumnRenamed("metric", "_wanted"), "run_id", ["step"], keep_tile=True)
+    # Spark would make a plain equality one more join key, and shuffle both sides again for it.
+    return joined.where(F.array_contains(F.array("_wanted"), F.col("metric"))).drop("_wanted")
+
+
+def without_repeats(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct ``run_id``, ``step`` and ``columns`` of ``objective_rows``, found in the tasks that joined them."""
+    return rows.select("_tile", "run_id", "step", *columns).distinct().drop("_tile")
 
 
 def reports_of(history: DataFrame, trials: DataFrame, *columns: str) -> DataFrame:
     """Each trial's reports, the finite values of its metric, once each, with its ``sign`` and further ``columns``."""
     finite = objective_rows(history.where(is_finite("value")), trials)
-    return finite.select("run_id", "step", "value", "sign", *columns).distinct()
+    return without_repeats(finite, "value", "sign", *columns)
 
 
 def trial_results(history: DataFrame, trials: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Pruning when one trial holds most of the metric history."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,3 +27,15 @@ def test_no_task_joins_most_of_a_busy_trial(monkeypatch, spark, tables, settings
         assert_matches_sql(getattr(sweeps, name)(spark, folder), equivalent_sql(name), folder)
         shares = [size for _, size in joined[0].groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 3046 and max(shares) < 1000
+
+
+def test_repeats_of_a_busy_trial_are_dropped_in_small_tasks(spark, tables, tiny_blocks):
+    logged = curve("busy", *map(float, range(4000)))
+    folder = tables(
+        sweeps=[{"sweep_id": "s", **LOSS}, {"sweep_id": "t", "metric": "other"}],
+        runs=[{"run_id": "busy", "sweep_id": "s"}] * 2 + [{"run_id": "idle", "sweep_id": "t"}],
+        metric_history=[*logged, *logged[::4], {**logged[0], "metric": "other", "value": -1.0}],
+    )
+    reports = trials.reports_of(*trials.read_study(spark, folder)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.value for row in reports) == list(range(4000))
+    assert max(Counter(row.task for row in reports).values()) < 600
