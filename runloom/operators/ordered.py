@@ -6,10 +6,11 @@ reduced to one summary row, and the summaries of the blocks before it give a blo
 sample decides only how the work is divided: the result is always that of the plain window.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runloom.functions.common import ColumnOrName, or_else, to_column
@@ -22,6 +23,9 @@ MAX_CUTS = 16_384
 BLOCKS_PER_TASK = 4
 SAMPLES_PER_BLOCK = 16
 
+# Tasks are added where each would otherwise sort more than this many times ``block_rows`` rows.
+MAX_TASK_LOAD = 10
+
 
 @dataclass(frozen=True)
 class Running:
@@ -83,11 +87,13 @@ def running(
     """
     if not is_small(df):
         df = materialize(df)
-        blocks = cut_into_blocks(df, keys, order)
+        n_rows = df.count()
+        blocks = cut_into_blocks(df, keys, order, n_rows)
         if blocks is not None:
             for columns in passes:
-                blocks = _run_in_blocks(blocks, keys, order, columns)
+                blocks = _run_in_blocks(blocks, keys, order, columns, n_rows)
             return blocks.drop("_block", "_is_cut")
+        df = _deal(df, keys, n_rows)
     for columns in passes:
         df = df.withColumns({name: _windowed(spec, keys, order) for name, spec in columns.items()})
     return df
@@ -132,13 +138,25 @@ def first_rows(
     return numbered.where(place <= n).withColumn(name, place.cast("int")).drop("_n_rows")
 
 
-def cut_into_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame | None:
+def cut_into_blocks(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n_rows: int | None = None
+) -> DataFrame | None:
     """Add ``_block``, which rises along ``order`` within the groups marked ``_is_cut``; None if no group is large."""
     place = F.struct(F.xxhash64(*keys).alias("group"), _position(order).alias("position"))
-    cuts = _choose_cuts(df, place)
+    cuts = _choose_cuts(df, place, df.count() if n_rows is None else n_rows)
     return _assign_blocks(df, place, cuts) if cuts else None
 
 
+def _task_count(spark: SparkSession, n_rows: int) -> int:
+    return max(parallelism(spark), math.ceil(n_rows / (MAX_TASK_LOAD * block_rows(spark))))
+
+
+def _deal(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle for a window over ``keys``, if the session's own number of partitions is too low for ``n_rows``."""
+    n_tasks = _task_count(df.sparkSession, n_rows)
+    return df.repartition(n_tasks, *keys) if n_tasks > parallelism(df.sparkSession) else df
+
+
 def _position(order: Sequence[ColumnOrName]) -> Column:
     return F.struct(*(to_column(column).alias(f"_{i}") for i, column in enumerate(order)))
 
@@ -151,11 +169,10 @@ def _windowed(spec: Running | Neighbour, keys: Sequence[str], order: Sequence[Co
     return spec.aggregate(spec.value).over(window.rowsBetween(Window.unboundedPreceding, end))
 
 
-def _choose_cuts(df: DataFrame, place: Column) -> list[Row]:
+def _choose_cuts(df: DataFrame, place: Column, n_rows: int) -> list[Row]:
     """Where to cut large groups: at most ``MAX_CUTS`` sorted rows, each with a ``group`` and a ``place`` as JSON."""
     spark = df.sparkSession
-    n_rows = df.count()
-    size = max(block_rows(spark), n_rows // min(BLOCKS_PER_TASK * parallelism(spark), MAX_CUTS // 2))
+    size = max(block_rows(spark), n_rows // min(BLOCKS_PER_TASK * _task_count(spark, n_rows), MAX_CUTS // 2))
     if n_rows <= size:
         return []
     spacing = min(SAMPLES_PER_BLOCK, size)
@@ -183,7 +200,11 @@ def _assign_blocks(df: DataFrame, place: Column, cuts: Sequence[Row]) -> DataFra
 
 
 def _run_in_blocks(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: Mapping[str, Running | Neighbour]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    columns: Mapping[str, Running | Neighbour],
+    n_rows: int,
 ) -> DataFrame:
     block_keys = [*keys, "_block"]
     blocks = Window.partitionBy(*keys).orderBy("_block")
@@ -207,5 +228,6 @@ def _run_in_blocks(
         .agg(*summaries)
         .select(F.struct(*block_keys).alias("_for"), F.struct(*carried).alias("_carry"))
     )
-    joined = df.withColumn("_for", F.struct(*block_keys)).join(F.broadcast(carries), "_for", "left")
+    dealt = _deal(df, block_keys, n_rows)
+    joined = dealt.withColumn("_for", F.struct(*block_keys)).join(F.broadcast(carries), "_for", "left")
     return joined.withColumns(results).drop("_for", "_carry")

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -60,6 +61,14 @@ def test_hot_groups_are_cut_evenly_and_small_ones_not_at_all(df, tiny_blocks):
     assert sum(key == "cold0" for key, _ in sizes) == 1
 
 
+@pytest.mark.parametrize("n_groups", [1, 1000])
+def test_many_rows_are_sorted_in_more_tasks_than_the_session_has(spark, tiny_blocks, n_groups):
+    rows = spark.range(8000).withColumn("key", F.col("id") % n_groups)
+    numbered = ordered.number_rows(rows, ["key"], ["id"], "number").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.number) for row in numbered) == [(i, i // n_groups) for i in range(8000)]
+    assert max(Counter(row.task for row in numbered).values()) < 1500
+
+
 def test_a_tie_that_spans_blocks_shares_its_rank(spark, tiny_blocks):
     scores = [0] * 5 + [1] * 200 + [2] * 3
     df = spark.createDataFrame([("key", i, score) for i, score in enumerate(scores)], "key string, id int, score int")
