prune_median_as_of: take table sizes while writing them

Symptom: prune_median_as_of read 29.0 million rows for a history of 4.4 million, mostly from its own intermediate tables.
Evidence: each of its five windows stored its input, then counted it and sampled it in two more scans, and another scan found the highest rank; 58 stages and 33 scans at ten times sf0.1.
Fix: sizes are observed during the write that happens anyway. Running values no longer count their input, and the median's passes are stored and sampled only if those sizes allow a group large enough to need splitting.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1141 -> 871 s, shuffle 2.92 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.59 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 4876 -> 3011 s, shuffle 17.70 -> 13.80 GB, spill 0.47 -> 0.68 GB, read 22.72 -> 15.36 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 872 -> 973 MB; with hot keys, at 1 GB of input CPU 1319 -> 1065 s, shuffle 3.09 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 3.20 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from runloom.functions.common import ColumnOrName, or_else, to_column
 from runloom.functions.variant import EXACT_TIMES
 from runloom.session import block_rows, is_small, parallelism
-from runloom.sources.scratch import materialize
+from runloom.sources.scratch import materialize_measured
 
 # There are never more cuts than this, which bounds the cut list and the summaries that go to every task.
 MAX_CUTS = 16_384
@@ -49,6 +49,14 @@ class Neighbour:
     lag: int
 
 
+@dataclass(frozen=True)
+class Extent:
+    """Upper bounds on the rows of a table, and on those of its largest group."""
+
+    n_rows: int
+    group_rows: int
+
+
 def total(value: ColumnOrName) -> Running:
     """The sum so far; nulls count as 0."""
     return Running(or_else(value, 0), F.sum, lambda carried, own: or_else(carried, 0) + own)
@@ -78,16 +86,23 @@ def following(value: ColumnOrName) -> Neighbour:
 
 
 def running(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *passes: Mapping[str, Running | Neighbour]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    *passes: Mapping[str, Running | Neighbour],
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Add running values, taken along the ascending ``order`` within each group of ``keys``.
 
     ``order`` must tell the rows of a group apart. Each of ``passes`` names new columns and may use the
-    columns of the passes before it.
+    columns of the passes before it. If a known ``extent`` rules out large groups, the rows are neither stored nor
+    sampled.
     """
-    if not is_small(df):
-        df = materialize(df)
-        n_rows = df.count()
+    if extent and extent.group_rows <= block_rows(df.sparkSession):
+        df = _deal(df, keys, extent.n_rows)
+    elif not is_small(df):
+        df, sizes = materialize_measured(df, n_rows=F.count("*"))
+        n_rows = sizes["n_rows"]
         blocks = cut_into_blocks(df, keys, order, n_rows)
         if blocks is not None:
             for columns in passes:

@@ -13,7 +13,7 @@ from runloom.functions.common import or_else, quotient
 from runloom.operators import ordered
 from runloom.operators.joins import hot_join
 from runloom.operators.rows import union_all
-from runloom.sources.scratch import materialize
+from runloom.sources.scratch import materialize_measured
 
 MAX_FAN_OUT = 32
 
@@ -71,10 +71,13 @@ def peer_quantile_as_of(
     known, left, asked = F.col("_known_at"), F.col(left_at) if left_at else F.lit(None), F.col(asked_at)
     timed = df.withColumn("_known_at", F.when(or_else(left > F.col(known_at), True), F.col(known_at)))
     standings = {"_place": ordered.count(), "_opened_at": ordered.lowest(known).over_group()}
-    ranked = materialize(
+    ranked, sizes = materialize_measured(
         ordered.running(timed, keys, [known.isNull(), value, member], standings)
         .where(F.col("_opened_at").isNotNull())
-        .withColumn("_rank", F.when(known.isNotNull(), F.col("_place") - 1))
+        .withColumn("_rank", F.when(known.isNotNull(), F.col("_place") - 1)),
+        n_rows=F.count("*"),
+        group_rows=F.zeroifnull(F.max("_place")),
+        n_ranks=F.zeroifnull(F.max("_rank")) + 1,
     )
     peers = ranked.where(F.col("_rank").isNotNull())
     arrivals = union_all(
@@ -85,8 +88,10 @@ def peer_quantile_as_of(
     searches = ranked.where(F.col("_opened_at") < asked).select(
         *keys, member, asked.alias("_time"), F.when(is_own_peer, F.col("_rank")).alias("_own_rank")
     )
-    n_ranks = peers.agg(F.max("_place")).first()[0] or 1
-    found = _select_ranks(arrivals, searches, keys, member, q, n_ranks)
+    # A row arrives, may leave, and searches for up to two ranks.
+    n_events = 4 if left_at else 3
+    extent = ordered.Extent(n_events * sizes["n_rows"], n_events * sizes["group_rows"])
+    found = _select_ranks(arrivals, searches, keys, member, q, sizes["n_ranks"], extent)
     quantiles = (
         hot_join(found, peers.select(*keys, "_rank", value), [*keys, "_rank"])
         .groupBy(*keys, member)
@@ -96,7 +101,13 @@ def peer_quantile_as_of(
 
 
 def _select_ranks(
-    arrivals: DataFrame, searches: DataFrame, keys: Sequence[str], member: str, q: float | Column, n_ranks: int
+    arrivals: DataFrame,
+    searches: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    q: float | Column,
+    n_ranks: int,
+    extent: ordered.Extent,
 ) -> DataFrame:
     """For each search, the one or two ranks on which quantile ``q`` of the earlier arrivals rests.
 
@@ -108,7 +119,7 @@ def _select_ranks(
     below, digit = F.col("_below"), F.col("_digit")
     for level in range(n_levels):
         width = fan_out ** (n_levels - level - 1)
-        searches = _count_below(arrivals, searches, keys, member, width, fan_out)
+        searches = _count_below(arrivals, searches, keys, member, width, fan_out, extent)
         if level == 0:
             position = (below[fan_out - 1] - 1) * q
             searches = (
@@ -126,7 +137,13 @@ def _select_ranks(
 
 
 def _count_below(
-    arrivals: DataFrame, searches: DataFrame, keys: Sequence[str], member: str, width: int, fan_out: int
+    arrivals: DataFrame,
+    searches: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    width: int,
+    fan_out: int,
+    extent: ordered.Extent,
 ) -> DataFrame:
     """Add ``_below``: how many earlier arrivals of others lie in the first 1, 2, ... children of the node."""
     arrivals = arrivals.withColumns(
@@ -136,7 +153,7 @@ def _count_below(
     counts = {name: ordered.total(F.when(F.col("_offset") < end, F.col("_change"))) for name, end in ends.items()}
     # A search has no rank, so it sorts before the arrivals of its own instant.
     order = ["_time", "_rank", member, "_wanted"]
-    counted = ordered.running(union_all([searches, arrivals]), [*keys, "_node"], order, counts)
+    counted = ordered.running(union_all([searches, arrivals]), [*keys, "_node"], order, counts, extent=extent)
     own_offset = F.col("_own_rank") - F.col("_node") * (width * fan_out)
     others = [F.col(name) - or_else(own_offset.between(0, end - 1).cast("int"), 0) for name, end in ends.items()]
     return counted.where(F.col("_rank").isNull()).select(*searches.columns, F.array(*others).alias("_below"))

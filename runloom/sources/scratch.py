@@ -8,7 +8,7 @@ from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from runloom.session import is_small
 from runloom.sources.files import TemporaryFolder
@@ -58,6 +58,13 @@ def materialize(df: DataFrame, spark: SparkSession | None = None, partition_by:
     return table.select(df.columns) if partition_by else table
 
 
+def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize`` a frame, and take the named ``aggregates`` while its rows are written, which spares a scan."""
+    measures = Observation()
+    table = materialize(df.observe(measures, *(aggregate.alias(name) for name, aggregate in aggregates.items())))
+    return table, measures.get
+
+
 def reusable(df: DataFrame) -> DataFrame:
     """Prepare ``df`` for being read several times: store it, unless computing it again is cheaper."""
     return df if is_small(df) else materialize(df)

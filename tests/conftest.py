@@ -2,6 +2,7 @@ from functools import partial
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from runloom.session import BLOCK_ROWS, SMALL_INPUT_BYTES, build_session, changed_settings
 from runloom.sources.store import Store
@@ -46,6 +47,14 @@ def eight_tasks(settings):
         yield
 
 
+@pytest.fixture
+def frames_written(monkeypatch):
+    """The frames that are written to files, intermediate tables included."""
+    frames, start = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, df: frames.append(df) or start(writer, df))
+    return frames
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     """Write input tables from rows, and return their folder."""

@@ -69,6 +69,21 @@ def test_many_rows_are_sorted_in_more_tasks_than_the_session_has(spark, tiny_blo
     assert max(Counter(row.task for row in numbered).values()) < 1500
 
 
+def test_rows_are_not_read_again_to_count_them(monkeypatch, df, events, tiny_blocks):
+    monkeypatch.setattr(type(df), "count", lambda _: pytest.fail("the rows were counted in a scan of their own"))
+    assert len(ordered.number_rows(df, ["key"], ["id"], "number").collect()) == len(events)
+
+
+@pytest.mark.parametrize(("n_groups", "n_written"), [(1, 1), (1000, 0)])
+def test_rows_of_known_extent_are_stored_only_to_cut_a_group(spark, tiny_blocks, frames_written, n_groups, n_written):
+    rows, extent = spark.range(8000).withColumn("key", F.col("id") % n_groups), ordered.Extent(8000, 8000 // n_groups)
+    placed = ordered.running(rows, ["key"], ["id"], {"place": ordered.count()}, extent=extent)
+    placed = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert len(frames_written) == n_written
+    assert sorted((row.id, row.place) for row in placed) == [(i, i // n_groups + 1) for i in range(8000)]
+    assert max(Counter(row.task for row in placed).values()) < 1500
+
+
 def test_a_tie_that_spans_blocks_shares_its_rank(spark, tiny_blocks):
     scores = [0] * 5 + [1] * 200 + [2] * 3
     df = spark.createDataFrame([("key", i, score) for i, score in enumerate(scores)], "key string, id int, score int")

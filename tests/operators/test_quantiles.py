@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from runloom.operators.quantiles import exact_quantiles, peer_quantile_as_of
-from tests.support import assert_same_rows
+from runloom.session import SMALL_INPUT_BYTES
+from tests.support import assert_same_rows, rows_of
 
 
 def test_exact_quantiles_equal_numpy(spark, tiny_blocks):
@@ -46,3 +47,21 @@ def test_peer_quantiles_equal_a_search_through_all_pairs(request, spark, q, spli
     df = spark.createDataFrame(rows, "key string, member int, value double, known int, asked int")
     result = peer_quantile_as_of(df, ["key"], "member", "value", "known", "asked", q, "quantile")
     assert_same_rows(result.collect(), expected)
+
+
+def test_peer_groups_that_fit_a_task_are_stored_only_for_ranking(spark, settings, frames_written):
+    rows = spark.range(100).selectExpr("0 as key", "id", "double(id) as value", "id as known", "id as asked")
+    with settings({SMALL_INPUT_BYTES: "0"}):
+        result = peer_quantile_as_of(rows, ["key"], "id", "value", "known", "asked", 0.5, "median")
+    assert rows_of(result, "id", "median") == [(i, (i - 1) / 2) for i in range(1, 100)]
+    assert len(frames_written) == 2
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [[], [("a", 0, 1.0, None, 5), ("a", 1, 2.0, None, 5)], [(None, 0, 1.0, 1, 5), (None, 1, 2.0, 1, 5)]],
+    ids=["no rows", "nothing known", "no key"],
+)
+def test_no_peers_give_no_rows(spark, tiny_blocks, rows):
+    df = spark.createDataFrame(rows, "key string, member int, value double, known int, asked int")
+    assert peer_quantile_as_of(df, ["key"], "member", "value", "known", "asked", 0.5, "median").isEmpty()
