prune_median_as_of: spare small sweeps the passes of a large one

Symptom: one busy sweep made the reports of all sweeps go through every pass of the median search.
Evidence: at ten times sf0.1 the three passes shuffled 0.93, 1.13 and 1.13 million rows, though a small group learns nothing in the early ones.
Fix: a group joins the search at the first pass that its size needs, and each pass takes peers and new searches from one scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1141 -> 871 s, shuffle 2.92 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.59 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 4876 -> 3011 s, shuffle 17.70 -> 13.80 GB, spill 0.47 -> 0.68 GB, read 22.72 -> 15.36 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 872 -> 973 MB; with hot keys, at 1 GB of input CPU 1319 -> 1065 s, shuffle 3.09 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 3.20 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -66,11 +66,15 @@ def peer_quantile_as_of(
 
     Rows are never paired with their peers. The values of a group are ranked once, and every row then finds the
     rank it needs digit by digit (radix selection): running counts in time order tell how many peers it has
-    under each next digit. A group of a million rows takes four such passes.
+    under each next digit. A group of a million rows takes four such passes; smaller ones skip their leading zeros.
     """
     known, left, asked = F.col("_known_at"), F.col(left_at) if left_at else F.lit(None), F.col(asked_at)
     timed = df.withColumn("_known_at", F.when(or_else(left > F.col(known_at), True), F.col(known_at)))
-    standings = {"_place": ordered.count(), "_opened_at": ordered.lowest(known).over_group()}
+    standings = {
+        "_place": ordered.count(),
+        "_group_rows": ordered.count().over_group(),
+        "_opened_at": ordered.lowest(known).over_group(),
+    }
     ranked, sizes = materialize_measured(
         ordered.running(timed, keys, [known.isNull(), value, member], standings)
         .where(F.col("_opened_at").isNotNull())
@@ -79,21 +83,27 @@ def peer_quantile_as_of(
         group_rows=F.zeroifnull(F.max("_place")),
         n_ranks=F.zeroifnull(F.max("_rank")) + 1,
     )
-    peers = ranked.where(F.col("_rank").isNotNull())
-    arrivals = union_all(
-        peers.where(time.isNotNull()).select(*keys, member, time.alias("_time"), "_rank", F.lit(sign).alias("_change"))
-        for time, sign in ((known, 1), (left, -1))
+    # A row arrives as a peer (1), may leave (-1), and searches for its quantile (0).
+    changes = [1, -1, 0] if left_at else [1, 0]
+    change, rank = F.col("_change"), F.col("_rank")
+    time = (
+        F.when(change == 1, known)
+        .when((change == -1) & known.isNotNull(), left)
+        .when((change == 0) & (F.col("_opened_at") < asked), asked)
     )
-    is_own_peer = (known < asked) & or_else(left >= asked, True)
-    searches = ranked.where(F.col("_opened_at") < asked).select(
-        *keys, member, asked.alias("_time"), F.when(is_own_peer, F.col("_rank")).alias("_own_rank")
+    is_own_peer = (change == 0) & (known < asked) & or_else(left >= asked, True)
+    events = (
+        ranked.withColumn("_change", F.explode(F.lit(changes)))
+        .withColumns({"_time": time, "_own_rank": F.when(is_own_peer, rank), "_rank": F.when(change != 0, rank)})
+        .where(F.isnotnull("_time"))
+        .select(*keys, member, "_group_rows", "_time", "_change", "_rank", "_own_rank")
     )
-    # A row arrives, may leave, and searches for up to two ranks.
-    n_events = 4 if left_at else 3
+    # A search splits in two if its quantile lies between two ranks.
+    n_events = len(changes) + 1
     extent = ordered.Extent(n_events * sizes["n_rows"], n_events * sizes["group_rows"])
-    found = _select_ranks(arrivals, searches, keys, member, q, sizes["n_ranks"], extent)
+    found = _select_ranks(events, keys, member, q, sizes["n_ranks"], extent)
     quantiles = (
-        hot_join(found, peers.select(*keys, "_rank", value), [*keys, "_rank"])
+        hot_join(found, ranked.where(rank.isNotNull()).select(*keys, "_rank", value), [*keys, "_rank"])
         .groupBy(*keys, member)
         .agg(interpolate(F.min(value), F.max(value), F.max("_fraction")).alias(name))
     )
@@ -101,59 +111,51 @@ def peer_quantile_as_of(
 
 
 def _select_ranks(
-    arrivals: DataFrame,
-    searches: DataFrame,
-    keys: Sequence[str],
-    member: str,
-    q: float | Column,
-    n_ranks: int,
-    extent: ordered.Extent,
+    events: DataFrame, keys: Sequence[str], member: str, q: float | Column, n_ranks: int, extent: ordered.Extent
 ) -> DataFrame:
     """For each search, the one or two ranks on which quantile ``q`` of the earlier arrivals rests.
 
-    A search sits in a ``_node``, a stretch of ranks, and wants the arrival at index ``_wanted`` within it.
+    In ``events`` a ``_rank`` arrives or leaves, as ``_change`` says; those without a rank are searches. A search under
+    way sits in a ``_node``, a stretch of ranks, and wants the arrival at index ``_wanted`` within it.
     """
     n_levels = max(1, math.ceil(math.log(n_ranks, MAX_FAN_OUT)))
     fan_out = next(size for size in range(2, MAX_FAN_OUT + 2) if size**n_levels >= n_ranks)
-    searches = searches.withColumns({"_node": F.lit(0).cast("bigint"), "_wanted": F.lit(0).cast("bigint")})
-    below, digit = F.col("_below"), F.col("_digit")
+    events = events.withColumns({"_wanted": F.lit(None).cast("bigint"), "_fraction": F.lit(None).cast("double")})
+    group_rows, below, digit, wanted = map(F.col, ("_group_rows", "_below", "_digit", "_wanted"))
+    # The first pass of a search counts all its peers, which tells it the indexes that it wants.
+    position = (below[fan_out - 1] - 1) * q
+    indexes = F.when(wanted.isNull(), F.sequence(F.floor(position), F.ceil(position))).otherwise(F.array(wanted))
+    descent = {"_node": F.col("_node") * fan_out + digit, "_wanted": wanted - or_else(F.get(below, digit - 1), 0)}
+    searches = None
     for level in range(n_levels):
         width = fan_out ** (n_levels - level - 1)
-        searches = _count_below(arrivals, searches, keys, member, width, fan_out, extent)
-        if level == 0:
-            position = (below[fan_out - 1] - 1) * q
-            searches = (
-                searches.where(below[fan_out - 1] > 0)
-                .withColumn("_fraction", position - F.floor(position))
-                .withColumn("_wanted", F.explode(F.sequence(F.floor(position), F.ceil(position))))
-            )
-        descent = {
-            "_node": F.col("_node") * fan_out + digit,
-            "_wanted": F.col("_wanted") - or_else(F.get(below, digit - 1), 0),
-        }
-        searches = searches.withColumn("_digit", F.size(F.filter(below, lambda n: n <= F.col("_wanted"))))
-        searches = searches.withColumns(descent).drop("_below", "_digit")
+        # A group of up to ``width`` rows has all its ranks in the first child, so it starts at a later level.
+        due = events.where(group_rows > width) if width > 1 else events
+        due = due.withColumn("_node", F.zeroifnull(quotient("_rank", width * fan_out)))
+        if searches is not None:
+            due = union_all([searches, due.where(F.isnotnull("_rank") | (group_rows <= width * fan_out))])
+        searches = (
+            _count_below(due.drop("_group_rows"), keys, member, width, fan_out, extent)
+            .where(below[fan_out - 1] > 0)
+            .withColumn("_fraction", F.coalesce("_fraction", position - F.floor(position)))
+            .withColumn("_wanted", F.explode(indexes))
+            .withColumn("_digit", F.size(F.filter(below, lambda n: n <= wanted)))
+            .withColumns(descent)
+            .drop("_below", "_digit")
+        )
     return searches.select(*keys, member, "_fraction", F.col("_node").alias("_rank"))
 
 
 def _count_below(
-    arrivals: DataFrame,
-    searches: DataFrame,
-    keys: Sequence[str],
-    member: str,
-    width: int,
-    fan_out: int,
-    extent: ordered.Extent,
+    events: DataFrame, keys: Sequence[str], member: str, width: int, fan_out: int, extent: ordered.Extent
 ) -> DataFrame:
-    """Add ``_below``: how many earlier arrivals of others lie in the first 1, 2, ... children of the node."""
-    arrivals = arrivals.withColumns(
-        {"_node": quotient("_rank", width * fan_out), "_offset": F.pmod("_rank", F.lit(width * fan_out))}
-    )
+    """The searches, with ``_below``: how many earlier arrivals of others lie in the node's first 1, 2, ... children."""
+    offset = F.pmod("_rank", F.lit(width * fan_out))
     ends = {f"_below_{child}": width * (child + 1) for child in range(fan_out)}
-    counts = {name: ordered.total(F.when(F.col("_offset") < end, F.col("_change"))) for name, end in ends.items()}
+    counts = {name: ordered.total(F.when(offset < end, F.col("_change"))) for name, end in ends.items()}
     # A search has no rank, so it sorts before the arrivals of its own instant.
     order = ["_time", "_rank", member, "_wanted"]
-    counted = ordered.running(union_all([searches, arrivals]), [*keys, "_node"], order, counts, extent=extent)
+    counted = ordered.running(events, [*keys, "_node"], order, counts, extent=extent)
     own_offset = F.col("_own_rank") - F.col("_node") * (width * fan_out)
     others = [F.col(name) - or_else(own_offset.between(0, end - 1).cast("int"), 0) for name, end in ends.items()]
-    return counted.where(F.col("_rank").isNull()).select(*searches.columns, F.array(*others).alias("_below"))
+    return counted.where(F.col("_rank").isNull()).withColumn("_below", F.array(*others)).drop("_rank", "_change", *ends)

@@ -2,7 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from runloom.operators import quantiles
 from runloom.operators.quantiles import exact_quantiles, peer_quantile_as_of
 from runloom.session import SMALL_INPUT_BYTES
 from tests.support import assert_same_rows, rows_of
@@ -65,3 +67,41 @@ def test_peer_groups_that_fit_a_task_are_stored_only_for_ranking(spark, settings
 def test_no_peers_give_no_rows(spark, tiny_blocks, rows):
     df = spark.createDataFrame(rows, "key string, member int, value double, known int, asked int")
     assert peer_quantile_as_of(df, ["key"], "member", "value", "known", "asked", 0.5, "median").isEmpty()
+
+
+def test_small_groups_skip_the_passes_that_only_a_large_one_needs(spark, tiny_blocks, frames_written):
+    columns = "if(id < 100, 0, id - id % 4) as key", "id", "double(id) as value", "id as known", "id as asked"
+    rows = spark.range(500).selectExpr(*columns)
+    result = peer_quantile_as_of(rows, ["key"], "id", "value", "known", "asked", 0.5, "median")
+    expected = [(key, i, (key + i - 1) / 2) for key, i in rows_of(rows, "key", "id") if i > key]
+    assert rows_of(result, "key", "id", "median") == expected
+    passes = [frame for frame in frames_written if "_node" in frame.columns]
+    assert [frame.select("key").distinct().count() for frame in passes] == [1, 101]
+
+
+def test_groups_of_every_size_find_the_peers_that_have_not_left(monkeypatch, spark):
+    monkeypatch.setattr(quantiles, "MAX_FAN_OUT", 3)
+    chance = random.Random(4)
+
+    def moment(start, end):
+        return None if chance.random() < 0.1 else chance.randrange(start, end)
+
+    rows = [
+        (size, member, chance.randrange(20) / 4, moment(0, 10), moment(0, 20), moment(5, 40))
+        for size in range(1, 30)
+        for member in range(size)
+    ]
+    expected = []
+    for row in rows:
+        key, member, _, _, asked, _ = row
+        peers = [
+            value
+            for other_key, other, value, known, _, left in rows
+            if other_key == key and other != member and None not in (known, asked) and known < asked
+            if left is None or left >= asked
+        ]
+        if peers:
+            expected.append((*row, float(np.quantile(peers, key % 3 / 2))))
+    df = spark.createDataFrame(rows, "key int, member int, value double, known int, asked int, left int")
+    result = peer_quantile_as_of(df, ["key"], "member", "value", "known", "asked", F.col("key") % 3 / 2, "q", "left")
+    assert_same_rows(result.collect(), expected)
