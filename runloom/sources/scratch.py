@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from runloom.session import is_small
-from runloom.sources.files import TemporaryFolder
+from runloom.sources.files import Folder, TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -65,6 +65,19 @@ def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame
     return table, measures.get
 
 
+def move_table(table: DataFrame, target: Folder) -> bool:
+    """Move what ``materialize`` returned in this ``scratch_scope`` to a new folder; ``table`` is then unreadable.
+
+    Returns False and leaves the files for any other frame, or if they cannot be renamed to ``target``.
+    """
+    scope, files = _scope.get(), table.inputFiles()
+    if not scope or not files:
+        return False
+    name, reader = files[0].split("/")[-2], table.sparkSession.read.schema(table.schema)
+    is_own = scope.has(name) and table.sameSemantics(reader.parquet(f"{scope.path}/{name}"))
+    return is_own and scope.try_rename(name, target)
+
+
 def reusable(df: DataFrame) -> DataFrame:
     """Prepare ``df`` for being read several times: store it, unless computing it again is cheaper."""
     return df if is_small(df) else materialize(df)

@@ -24,6 +24,7 @@ from runloom.functions.variant import EXACT_TIMES
 from runloom.operators.rows import no_rows
 from runloom.sources.arrow_ipc import read_ipc, write_ipc
 from runloom.sources.files import Folder
+from runloom.sources.scratch import move_table
 
 # File types, each with the Spark format and the options under which values survive a write and a read.
 SPARK_FORMATS = {
@@ -122,15 +123,18 @@ class Store:
             started = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
             return [write.result() for write in started]
 
-    def append(self, name: str, df: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to the latest version; see ``upsert`` for ``batch_id``."""
-        self.upsert(name, df, (), batch_id)
+    def append(self, name: str, df: DataFrame, batch_id: int | None = None, move: bool = False) -> None:
+        """Add rows to the latest version; see ``upsert`` for ``batch_id`` and ``move``."""
+        self.upsert(name, df, (), batch_id, move)
 
-    def upsert(self, name: str, df: DataFrame, key: Sequence[str], batch_id: int | None = None) -> None:
+    def upsert(
+        self, name: str, df: DataFrame, key: Sequence[str], batch_id: int | None = None, move: bool = False
+    ) -> None:
         """Add rows, each replacing the stored row with its ``key``.
 
         Only ``df`` is written. The ``batch_id`` that the dataset took last is skipped, so a stream may deliver that
-        batch again after a failure.
+        batch again after a failure. With ``move`` the caller is done with ``df``: if it is an intermediate table, its
+        files are taken over where possible instead of being read and written again.
         """
         version = self.latest_version(name)
         latest = self._manifest(name, version) if version else Manifest(0, [], "parquet", {}, n_writes=0)
@@ -140,7 +144,7 @@ class Store:
             if batch_id < latest.batch_id:
                 raise ValueError(f"dataset {name!r} is ahead of batch {batch_id}; the stream has lost its checkpoint")
         folded = self._folded(name, latest)
-        parts = [*folded.parts, self._write(name, df, latest.file_type)]
+        parts = [*folded.parts, self._write(name, df, latest.file_type, move=move)]
         changed = replace(folded, parts=parts, schema=df.schema.jsonValue(), key=key, batch_id=batch_id)
         self._commit(name, replace(changed, version=version + 1, n_writes=latest.n_writes + 1))
 
@@ -168,11 +172,15 @@ class Store:
     def _paths(self, name: str, manifest: Manifest) -> list[str]:
         return [f"{self._folder(name)}/{part}" for part in manifest.parts]
 
-    def _write(self, name: str, df: DataFrame, file_type: str = "parquet", partition_by: Sequence[str] = ()) -> str:
+    def _write(
+        self, name: str, df: DataFrame, file_type: str = "parquet", partition_by: Sequence[str] = (), move: bool = False
+    ) -> str:
         if file_type not in FILE_TYPES:
             raise ValueError(f"unknown file type {file_type!r}; choose from {FILE_TYPES}")
         part = f"data/{uuid4().hex}/{name}.{file_type}"
         path = f"{self._folder(name)}/{part}"
+        if move and file_type == "parquet" and move_table(df, Folder(self.spark, path)):
+            return part
         if file_type == "ipc":
             write_ipc(df, path)
         else:

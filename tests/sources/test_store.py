@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from runloom.sources import store as store_module
 from runloom.sources.arrow_ipc import arrow_location
+from runloom.sources.files import TemporaryFolder
+from runloom.sources.scratch import materialize, scratch_scope
 from runloom.sources.store import FILE_TYPES, UnknownVersion
 from tests.support import assert_same_rows, rows_of
 
@@ -81,3 +83,24 @@ def test_an_ipc_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp
         assert arrow_location(spark, "/results/a") == "viewfs://cluster/results/a"
     finally:
         hadoop.set("fs.defaultFS", "file:///")
+
+
+def test_only_a_whole_intermediate_table_of_the_scope_is_moved(spark, store, pairs):
+    published, outer = store.publish("other", pairs(("a", 1))), materialize(pairs(("b", 2)))
+    with scratch_scope(spark):
+        own = materialize(pairs(("c", 3), ("d", 4)))
+        for frame in (published, outer, own.where("value = 3"), pairs(("e", 5)), own):
+            store.append("pairs", frame, move=True)
+        assert not any(Path(file.removeprefix("file:")).exists() for file in own.inputFiles())
+    assert rows_of(store.read("pairs"), "value") == [(1,), (2,), (3,), (3,), (4,), (5,)]
+    assert rows_of(published.union(outer)) == [("a", 1), ("b", 2)]
+
+
+def test_a_table_that_cannot_be_moved_is_written(monkeypatch, spark, store, pairs):
+    store.save("lines", pairs(), "jsonl")
+    with scratch_scope(spark):
+        own = materialize(pairs(("a", 1)))
+        store.append("lines", own, move=True)
+        monkeypatch.setattr(TemporaryFolder, "try_rename", lambda *_: False)
+        store.append("far", own, move=True)
+    assert rows_of(store.read("lines")) == rows_of(store.read("far")) == [("a", 1)]

@@ -1,8 +1,12 @@
 """A micro-batch reads and writes only what its tables need, and odd rows still end up in them."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from runloom.sources.store import Store
 from runloom.sources.tables import read_table
-from runloom.streaming import eval_results
-from tests.streaming.test_late_rows import line
+from runloom.streaming import eval_results, metrics
+from tests.streaming.test_late_rows import line, points
 from tests.support import rows_of
 
 # The prompt and the cut-off config are made up for the test.
@@ -40,3 +44,29 @@ def test_answers_are_listed_whatever_their_run_states(spark, tables, feed, store
         *[("twice", None, None, None)] * 2,
         ("unknown", None, None, None),
     ]
+
+
+def test_a_batch_of_points_is_written_once(feed, store, frames_written):
+    deliver = feed("metric_history", lambda stream: metrics.follow_metric_history(stream, store))
+    deliver(*points({0: 1.0, 1: 2.0}))
+    assert len(frames_written) == 2, "the delivery to the inbox, and the batch"
+    assert rows_of(store.read("metric_points"), "step", "value") == [(0, 1.0), (1, 2.0)]
+
+
+def test_odd_points_are_stored_once_despite_crashes_around_the_commit(monkeypatch, feed, store, crashing_at):
+    deliver = feed("metric_history", lambda stream: metrics.follow_metric_history(stream, store))
+    odd, commit = [*points({0: None, None: 1.0}), {"run_id": None, "step": 0, "value": 2.0}], Store._commit
+
+    def commit_and_crash(*arguments):
+        commit(*arguments)
+        raise OSError("crash")
+
+    with crashing_at("metric_points"):
+        deliver(*odd, *odd)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        patch.setattr(Store, "_commit", commit_and_crash)
+        deliver()
+    deliver(*odd)
+    assert store.last_change("metric_points").isEmpty()
+    stored = rows_of(store.read("metric_points"), "run_id", "step", "value")
+    assert stored == [(None, 0, 2.0), ("run", None, 1.0), ("run", 0, None)]
