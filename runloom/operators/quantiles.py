@@ -57,12 +57,14 @@ def peer_quantile_as_of(
     q: float | Column,
     name: str,
     left_at: str | None = None,
+    extent: ordered.Extent | None = None,
 ) -> DataFrame:
     """Give each row the exact quantile of its peers' values, as they stood when the row asked.
 
     ``df`` has one row per group of ``keys`` and ``member``. A row's peers are the group's other rows whose
     ``known_at`` is strictly before its ``asked_at``, unless their ``left_at`` is so too. Rows without peers are left
     out, and so are those with a null ``asked_at``, which only serve as peers. ``q`` may be an expression over ``keys``.
+    If a known ``extent`` of ``df`` rules out large groups, its rows are ranked without being stored and sampled first.
 
     Rows are never paired with their peers. The values of a group are ranked once, and every row then finds the
     rank it needs digit by digit (radix selection): running counts in time order tell how many peers it has
@@ -76,7 +78,7 @@ def peer_quantile_as_of(
         "_opened_at": ordered.lowest(known).over_group(),
     }
     ranked, sizes = materialize_measured(
-        ordered.running(timed, keys, [known.isNull(), value, member], standings)
+        ordered.running(timed, keys, [known.isNull(), value, member], standings, extent=extent)
         .where(F.col("_opened_at").isNotNull())
         .withColumn("_rank", F.when(known.isNotNull(), F.col("_place") - 1)),
         n_rows=F.count("*"),
@@ -100,8 +102,8 @@ def peer_quantile_as_of(
     )
     # A search splits in two if its quantile lies between two ranks.
     n_events = len(changes) + 1
-    extent = ordered.Extent(n_events * sizes["n_rows"], n_events * sizes["group_rows"])
-    found = _select_ranks(events, keys, member, q, sizes["n_ranks"], extent)
+    event_extent = ordered.Extent(n_events * sizes["n_rows"], n_events * sizes["group_rows"])
+    found = _select_ranks(events, keys, member, q, sizes["n_ranks"], event_extent)
     quantiles = (
         hot_join(found, ranked.where(rank.isNotNull()).select(*keys, "_rank", value), [*keys, "_rank"])
         .groupBy(*keys, member)
